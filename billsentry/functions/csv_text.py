@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # Every quantifier is possessive, so matching needs linear time and no stack at any length.
 _QUOTED = r'(?:"(?:[^"]++|"")*+")?+'
 _FIELD = rf"{_QUOTED}(?:[^,\r\n]++|\r(?!\n))*+"
-_NEXT_RECORD = rf"\G(?:\A﻿)?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+_NEXT_RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 _NEXT_FIELD = rf"({_QUOTED}[^,]*+),"
 
 
@@ -26,6 +26,16 @@ def first_record(text: Column) -> Column:
     return F.nullif(F.regexp_extract(text, _NEXT_RECORD, 1), F.lit(""))
 
 
+def has_odd_quotes(line: Column) -> Column:
+    """Whether a line is the first or last of a record that spans several."""
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+
+
+def ends_in_open_field(line: Column) -> Column:
+    """Whether the first line of a record stops inside a properly opened quoted field."""
+    return line.rlike(r'\A(?:(?:"(?:[^"]++|"")*+"|[^,"]*+),)*+"(?:[^"]++|"")*+\z')
+
+
 def fields(record: Column) -> Column:
     """The fields of a record, still in their quotes."""
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD), 1)

@@ -56,9 +56,9 @@ class VendorHistory:
         near the edge that moved. That is how a silent vendor gains overdue alerts.
         """
         earlier, added = self._table.add(vendor_days(headers), label)
-        stored = self._table.partials()
-        before, now = _fixed_calendars(earlier, stored)
-        at_edges = stored.where(self._near_moved_edge(before, now))
+        before = Calendar.of(earlier)
+        now = before.widened(Calendar.of(added))
+        at_edges = earlier.where(self._near_moved_edge(before, now))
         vendors = attributed(added.unionByName(at_edges)).select(VENDOR).distinct()
         return AffectedVendors(vendors, self._table.read(only=vendors), now)
 
@@ -108,11 +108,3 @@ def _fold_service_ends(facts: DataFrame) -> DataFrame:
         .agg(F.max("period_end_date").alias("period_end_date"))
     )
     return facts.where(dated).unionByName(ends, allowMissingColumns=True)
-
-
-def _fixed_calendars(*tables: DataFrame) -> list[Calendar]:
-    """Each table's calendar as constants, so that a check of unmoved edges costs no scan."""
-    extremes = F.struct(F.min("invoice_date"), F.max("invoice_date"))
-    one_row = tables[0].sparkSession.range(1, numPartitions=1)
-    spans = one_row.select(*(table.agg(extremes).scalar() for table in tables)).first()
-    return [Calendar.covering(*(F.lit(day).cast("date") for day in span)) for span in spans]

@@ -7,8 +7,9 @@ vendor is bounded by the calendar, so it does not matter how many invoices one v
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from billsentry.functions.money import total
+from billsentry.functions.money import or_zero, total
 from billsentry.functions.periods import MONTH, Grain
+from billsentry.operators.joins import spread
 from billsentry.schema import TOTAL, VENDOR
 from billsentry.session import shuffle_partitions
 
@@ -56,7 +57,18 @@ def attributed(rows: DataFrame) -> DataFrame:
 
 def vendor_timelines(days: DataFrame) -> DataFrame:
     """Attributed vendor days, placed so that all further per-vendor steps share one shuffle."""
-    return attributed(days).repartition(VENDOR)
+    return spread(attributed(days), VENDOR)
+
+
+def shared_timelines(days: DataFrame) -> DataFrame:
+    """:func:`vendor_timelines` for several rules in one plan, which then compute it only once.
+
+    Spark reuses a shuffle only between readers that need the very same columns. Each row crosses
+    it inside a one-element array, so that column pruning cannot make the readers differ.
+    """
+    cells = F.struct(*(name for name in days.columns if name != VENDOR))
+    packed = attributed(days).select(VENDOR, F.array(cells).alias("day"))
+    return spread(packed, VENDOR).select(VENDOR, F.inline_outer("day"))
 
 
 def days_since_previous(*partition: Column | str) -> Column:
@@ -65,6 +77,20 @@ def days_since_previous(*partition: Column | str) -> Column:
     return F.datediff("invoice_date", F.lag("invoice_date").over(earlier))
 
 
+def spend_in_months(first: int, last: int) -> Column:
+    """Window expression: the vendor's spend from ``first`` to ``last`` months after the row's.
+
+    Rows need ``spend`` and ``month_index``. The result is a difference of running totals, since
+    a sliding frame would be summed anew for each row.
+    """
+    by_month = Window.partitionBy(VENDOR).orderBy("month_index")
+
+    def spend_through(month: int) -> Column:
+        return or_zero(F.sum("spend").over(by_month.rangeBetween(Window.unboundedPreceding, month)))
+
+    return (spend_through(last) - spend_through(first - 1)).cast(TOTAL)
+
+
 def invoice_gaps(headers: DataFrame) -> DataFrame:
     """Every header with ``gap_days``, the days since its vendor's previous one.
 

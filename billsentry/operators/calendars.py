@@ -10,20 +10,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billsentry.functions.money import or_zero
-from billsentry.functions.periods import MONTH, Grain
-from billsentry.operators.activity import vendor_periods
+from billsentry.functions.periods import MONTH, Grain, month_index
+from billsentry.operators.activity import spend_in_months, vendor_periods
 from billsentry.operators.joins import spread
 from billsentry.schema import VENDOR
 
 
-def earliest_invoice_date(rows: DataFrame) -> Column:
-    """Scalar subquery: the table's earliest ``invoice_date``."""
-    return rows.agg(F.min("invoice_date")).scalar()
+def invoice_date_range(rows: DataFrame) -> tuple[Column, Column]:
+    """The table's earliest and latest ``invoice_date`` as constants, null if it has none.
+
+    This runs one scan of that column. As constants, the dates fold into every filter on them.
+    """
+    earliest, latest = rows.agg(F.min("invoice_date"), F.max("invoice_date")).first()
+    return F.lit(earliest).cast("date"), F.lit(latest).cast("date")
 
 
 def latest_invoice_date(rows: DataFrame) -> Column:
-    """Scalar subquery: the table's latest ``invoice_date``, which reports treat as today."""
-    return rows.agg(F.max("invoice_date")).scalar()
+    """The table's latest ``invoice_date``, which reports treat as today."""
+    return invoice_date_range(rows)[1]
 
 
 @dataclass(frozen=True)
@@ -34,14 +38,17 @@ class Calendar:
     horizon: Column
 
     @classmethod
-    def covering(cls, earliest: Column, latest: Column) -> "Calendar":
-        """From the first day of the earliest month through the first day after the latest."""
+    def of(cls, rows: DataFrame) -> "Calendar":
+        """From the first day of the earliest month through the first day after the latest.
+
+        ``rows`` are headers or vendor days; those without a vendor count too.
+        """
+        earliest, latest = invoice_date_range(rows)
         return cls(MONTH.start(earliest), MONTH.shift(MONTH.start(latest), 1))
 
-    @classmethod
-    def of(cls, rows: DataFrame) -> "Calendar":
-        """The calendar of headers or vendor days; rows without a vendor count too."""
-        return cls.covering(earliest_invoice_date(rows), latest_invoice_date(rows))
+    def widened(self, other: "Calendar") -> "Calendar":
+        """The calendar of both tables together."""
+        return Calendar(F.least(self.start, other.start), F.greatest(self.horizon, other.horizon))
 
     def first_period(self, grain: Grain) -> Column:
         """The first period that begins on the calendar; one that began earlier is left out."""
@@ -51,16 +58,11 @@ class Calendar:
 def vendor_calendar(headers: DataFrame, grain: Grain | None = None) -> DataFrame:
     """Every vendor with every period of the calendar, or with every day if ``grain`` is None."""
     calendar = Calendar.of(headers)
-    first = calendar.first_period(grain) if grain else calendar.start
-    series = grain.series("first", "last") if grain else F.sequence("first", "last")
-    vendors = headers.select(VENDOR).distinct().where(F.col(VENDOR).isNotNull())
-    return (
-        spread(vendors, VENDOR)
-        .withColumns({"first": first, "last": calendar.horizon})
-        .select(
-            VENDOR,
-            F.explode(F.when(F.col("first") <= F.col("last"), series)).alias("period_start"),
-        )
+    first, last = calendar.first_period(grain) if grain else calendar.start, calendar.horizon
+    series = grain.series(first, last) if grain else F.sequence(first, last)
+    vendors = headers.select(VENDOR).dropna().distinct()
+    return spread(vendors, VENDOR).withColumn(
+        "period_start", F.explode(F.when(first <= last, series))
     )
 
 
@@ -71,11 +73,12 @@ def monthly_spend(headers: DataFrame) -> DataFrame:
 
 def trailing_spend_average(headers: DataFrame, months: int = 12) -> DataFrame:
     """:func:`monthly_spend` with its moving average, null until the window is full."""
-    ordered = Window.partitionBy(VENDOR).orderBy("period_start")
-    trailing = F.sum("spend").over(ordered.rowsBetween(1 - months, 0))
-    full = F.row_number().over(ordered) >= months
-    return monthly_spend(headers).withColumn(
-        "avg_spend", F.when(full, trailing.cast("double") / months)
+    full = F.row_number().over(Window.partitionBy(VENDOR).orderBy("month_index")) >= months
+    average = spend_in_months(1 - months, 0).cast("double") / months
+    return (
+        monthly_spend(headers)
+        .withColumn("month_index", month_index("period_start"))
+        .select(VENDOR, "period_start", "spend", F.when(full, average).alias("avg_spend"))
     )
 
 

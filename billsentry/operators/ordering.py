@@ -5,34 +5,43 @@ spans as many tasks as its size calls for.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from billsentry.session import materialize
+from billsentry.session import materialize, shuffle_partitions
+
+# monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
+_PARTITION_ROWS = 1 << 33
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Add ``name``, which runs from 0 to n-1 in the given order.
+    """Add ``name``, which runs from 0 to n-1 in the given order."""
+    return number_runs(rows, order, F.lit(1), name).drop("step")
+
 
-    The rows are sorted into blocks and stored, so the numbers cannot change on a retry. Only one
-    count per block is collected. Ties are split by the partition they came from, which keeps a
-    mass of equal rows as spread out as it was.
+def number_runs(
+    runs: DataFrame, order: Sequence[Column | str], length: Column, name: str
+) -> DataFrame:
+    """Expand each row into ``length`` rows, with ``step`` from 0, and number all of them in order.
+
+    The rows are sorted into blocks and stored before they are expanded, so the numbers cannot
+    change on a retry. Only one count per block is collected. Ties are split by the partition
+    they came from, which keeps a mass of equal rows as spread out as it was.
     """
-    placed = materialize(
-        rows.withColumn("_origin", F.spark_partition_id())
-        .orderBy(*order, "_origin")
-        .drop("_origin")
-        .withColumns({"_block": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()})
+    blocks = materialize(
+        runs.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(shuffle_partitions(runs.sparkSession), *order, "_origin")
+        .sortWithinPartitions(*order)
+        .select(*runs.columns, F.spark_partition_id().alias("_block"))
+    )
+    sizes = dict(blocks.groupBy("_block").agg(F.sum(length)).collect())
+    starts = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=0)
+    number = F.lit(list(starts))[F.col("_block")] + F.monotonically_increasing_id() % _PARTITION_ROWS
+    return blocks.withColumn("step", F.explode(F.sequence(F.lit(0), length - 1))).select(
+        *runs.columns, "step", number.alias(name)
     )
-    blocks = sorted(placed.groupBy("_block").agg(F.min("_slot"), F.count("*")).collect())
-    shifts = [0] * (blocks[-1][0] + 1 if blocks else 1)
-    rows_before = 0
-    for block, first_slot, size in blocks:
-        shifts[block] = rows_before - first_slot
-        rows_before += size
-    number = F.col("_slot") + F.lit(shifts)[F.col("_block")]
-    return placed.select(*rows.columns, number.alias(name))
 
 
 def with_neighbour(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from billsentry.functions.periods import MONTH, QUARTER
-from billsentry.operators.activity import attributed, vendor_days, vendor_periods
+from billsentry.operators.activity import attributed, shared_timelines, vendor_days, vendor_periods
 from billsentry.operators.calendars import Calendar, latest_invoice_date
 from billsentry.operators.current import current_headers
 from billsentry.rules.overdue import overdue_spells
@@ -19,24 +19,25 @@ def overdue_episodes(headers: DataFrame, settings: RuleSettings = DEFAULT_SETTIN
     The ``outcome`` is ``late`` if the next invoice came in the same period, ``skipped`` if it
     came in a later one and ``silent`` if none came.
     """
-    days, calendar = vendor_days(headers), Calendar.of(headers)
+    days, calendar = shared_timelines(vendor_days(headers)), Calendar.of(headers)
     monthly, quarterly = (
-        overdue_spells(days, calendar, grain, settings).select(
-            VENDOR,
-            F.lit(grain.name).alias("grain"),
-            "period_start",
-            "first_alert_date",
-            "last_alert_date",
-            (F.datediff("last_alert_date", "first_alert_date") + 1).alias("alert_days"),
-            "next_invoice_date",
-            F.when(F.col("next_invoice_date").isNull(), "silent")
-            .when(grain.start("next_invoice_date") == F.col("period_start"), "late")
-            .otherwise("skipped")
-            .alias("outcome"),
-        )
-        for grain in (MONTH, QUARTER)
+        overdue_spells(days, calendar, grain, settings) for grain in (MONTH, QUARTER)
+    )
+    outcome = (
+        F.when(F.col("next_invoice_date").isNull(), "silent")
+        .when(F.expr("trunc(next_invoice_date, grain) = period_start"), "late")
+        .otherwise("skipped")
+    )
+    return monthly.unionByName(quarterly).select(
+        VENDOR,
+        "grain",
+        "period_start",
+        "first_alert_date",
+        "last_alert_date",
+        "alert_days",
+        "next_invoice_date",
+        outcome.alias("outcome"),
     )
-    return monthly.unionByName(quarterly)
 
 
 def missing_bill_estimate(headers: DataFrame) -> DataFrame:

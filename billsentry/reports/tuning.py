@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from billsentry.functions.money import or_zero, total
 from billsentry.functions.periods import MONTH, month_index
-from billsentry.operators.activity import vendor_days, vendor_timelines
+from billsentry.operators.activity import spend_in_months, vendor_days, vendor_timelines
 from billsentry.operators.calendars import Calendar
 from billsentry.operators.service import prepaid_headers
 from billsentry.rules.alert import AlertType
@@ -56,15 +56,13 @@ def month_to_date_first_crossing(
     ``holds_at_month_end`` tells whether the whole month still trips it.
     """
     in_month = Window.partitionBy(VENDOR, "period_start").orderBy("invoice_date")
-    by_month = Window.partitionBy(VENDOR).orderBy(month_index("period_start"))
-    window_spend = F.sum("spend").over(by_month.rangeBetween(1 - settings.average_months, 0))
-    month_spend = F.sum("spend").over(by_month.rangeBetween(0, 0))
     trips = is_large(F.col("mtd_spend"), F.col("mtd_spend") + F.col("earlier_spend"), settings)
     tripped_on = F.when(F.col("trips"), F.col("invoice_date"))
     return (
         vendor_timelines(vendor_days(headers))
         .withColumn("period_start", MONTH.start("invoice_date"))
-        .withColumn("earlier_spend", or_zero(window_spend) - or_zero(month_spend))
+        .withColumn("month_index", month_index("invoice_date"))
+        .withColumn("earlier_spend", spend_in_months(1 - settings.average_months, -1))
         .withColumn("mtd_spend", or_zero(F.sum("spend").over(in_month)))
         .withColumn("trips", trips)
         .where(F.col("period_start") >= first_judged_month(Calendar.of(headers), settings))

@@ -1,66 +1,92 @@
-"""The alerts of all five rules as one feed."""
+"""The alerts of all five rules as one feed.
+
+The four rules that judge a vendor's history share one summary of the headers and one shuffle.
+"""
 
 from collections.abc import Iterable
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billsentry.functions.periods import MONTH, QUARTER
-from billsentry.operators.activity import vendor_days
+from billsentry.functions.periods import MONTH, QUARTER, Grain
+from billsentry.operators.activity import shared_timelines, vendor_days
 from billsentry.operators.calendars import Calendar
-from billsentry.operators.ordering import number_rows
+from billsentry.operators.ordering import number_runs
 from billsentry.rules.accrual import accrual_alerts
+from billsentry.rules.alert import AlertType, alert_columns
 from billsentry.rules.increase import increase_alerts
-from billsentry.rules.overdue import overdue_alerts
+from billsentry.rules.overdue import overdue_alerts, overdue_spells, overdue_text
 from billsentry.rules.settings import DEFAULT_SETTINGS, RuleSettings
 from billsentry.rules.silence import silence_alerts
-from billsentry.schema import VENDOR
+from billsentry.schema import ALERT_COLUMNS, VENDOR
 from billsentry.session import materialize
 
 FEED_ORDER = ("rule", VENDOR, "alert_date", "invoice_id")
+RUN_DAYS = 7
 
 
 def alert_feed(
     headers: DataFrame, lines: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Every alert for typed headers and lines, equal ones included."""
-    return _union(_all_rules(headers, lines, settings).values())
-
-
-def numbered_feed(
-    headers: DataFrame, lines: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS
-) -> DataFrame:
-    """:func:`alert_feed` with ``alert_id`` 0 to n-1, by rule, vendor, date and invoice id."""
-    rules = _all_rules(headers, lines, settings)
-    tagged = _union(alerts.withColumn("rule", F.lit(rule)) for rule, alerts in rules.items())
-    order = [F.asc_nulls_last(name) for name in FEED_ORDER]
-    return number_rows(tagged, order, "alert_id").drop("rule")
+    by_vendor = vendor_history_alerts(vendor_days(headers), Calendar.of(headers), settings)
+    return by_vendor.unionByName(accrual_alerts(headers, lines, settings))
 
 
 def vendor_history_alerts(
     days: DataFrame, calendar: Calendar, settings: RuleSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """The alerts of every rule but the accrual rule. ``days`` is read once per rule."""
-    return _union(_vendor_rules(days, calendar, settings).values())
+    """The alerts of every rule but the accrual rule, from vendor days."""
+    days = shared_timelines(days)
+    return _union(
+        [
+            silence_alerts(days, settings),
+            increase_alerts(days, calendar, settings),
+            overdue_alerts(days, calendar, MONTH, settings),
+            overdue_alerts(days, calendar, QUARTER, settings),
+        ]
+    )
 
 
-def _all_rules(headers: DataFrame, lines: DataFrame, settings: RuleSettings) -> dict[int, DataFrame]:
-    days = materialize(vendor_days(headers))
-    accruals = {2: accrual_alerts(headers, lines, settings)}
-    return _vendor_rules(days, Calendar.of(days), settings) | accruals
-
-
-def _vendor_rules(
-    days: DataFrame, calendar: Calendar, settings: RuleSettings
-) -> dict[int, DataFrame]:
-    return {
-        1: silence_alerts(days, settings),
-        3: increase_alerts(days, calendar, settings),
-        4: overdue_alerts(days, calendar, MONTH, settings),
-        5: overdue_alerts(days, calendar, QUARTER, settings),
-    }
+def numbered_feed(
+    headers: DataFrame, lines: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """:func:`alert_feed` with ``alert_id`` 0 to n-1, by rule, vendor, date and invoice id.
+
+    Most alerts are the days of overdue spells. These are sorted as runs of a few days, short
+    enough to keep the tasks even, and the days and their texts are only produced afterwards.
+    """
+    days, calendar = shared_timelines(vendor_days(headers)), Calendar.of(headers)
+
+    def overdue_runs(grain: Grain) -> DataFrame:
+        starts = F.sequence("first_alert_date", "last_alert_date", F.lit(timedelta(RUN_DAYS)))
+        length = F.least(F.datediff("last_alert_date", "day") + 1, F.lit(RUN_DAYS))
+        first_alert = alert_columns(AlertType.NO_INVOICE_RECEIVED, "day", text=F.lit(None))
+        return (
+            overdue_spells(days, calendar, grain, settings)
+            .withColumn("day", F.explode(starts))
+            .select(*first_alert, length.alias("length"), "usual_day", "grain")
+        )
+
+    rules = [
+        silence_alerts(days, settings),
+        accrual_alerts(headers, lines, settings),
+        increase_alerts(days, calendar, settings),
+        overdue_runs(MONTH),
+        overdue_runs(QUARTER),
+    ]
+    # Sorting samples its input first, which would otherwise run every rule twice.
+    runs = materialize(_union(rows.withColumn("rule", F.lit(n)) for n, rows in enumerate(rules)))
+    order = [F.asc_nulls_last(name) for name in FEED_ORDER]
+    day = F.date_add("alert_date", "step")
+    return (
+        number_runs(runs, order, F.coalesce("length", F.lit(1)), "alert_id")
+        .withColumns({"alert_date": day, "alert_text": F.coalesce("alert_text", overdue_text(day))})
+        .select(*ALERT_COLUMNS, "alert_id")
+    )
 
 
 def _union(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -3,17 +3,17 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billsentry.functions.money import number_text, percent, total
 from billsentry.functions.periods import MONTH, month_index
-from billsentry.operators.activity import vendor_timelines
+from billsentry.operators.activity import spend_in_months, vendor_timelines
 from billsentry.operators.calendars import Calendar
 from billsentry.rules import messages
 from billsentry.rules.alert import AlertType, alert_columns
 from billsentry.rules.settings import DEFAULT_SETTINGS, RuleSettings, SpendTier
-from billsentry.schema import TOTAL, VENDOR
+from billsentry.schema import VENDOR
 
 
 def is_large(spend: Column, window_spend: Column, settings: RuleSettings) -> Column:
@@ -42,18 +42,14 @@ def large_months(
 ) -> DataFrame:
     """The vendor months that trip the rule, with ``spend`` and ``window_spend``.
 
-    Idle months add nothing and cannot fire, so a range window over billed months is enough.
+    Idle months add nothing and cannot fire, so they are never filled in.
     """
-    window = (
-        Window.partitionBy(VENDOR)
-        .orderBy(month_index("period_start"))
-        .rangeBetween(1 - settings.average_months, 0)
-    )
     return (
         vendor_timelines(days)
         .groupBy(VENDOR, MONTH.start("invoice_date").alias("period_start"))
         .agg(total("spend").alias("spend"))
-        .withColumn("window_spend", F.sum("spend").over(window).cast(TOTAL))
+        .withColumn("month_index", month_index("period_start"))
+        .withColumn("window_spend", spend_in_months(1 - settings.average_months, 0))
         .where(F.col("period_start") >= first_judged_month(calendar, settings))
         .where(is_large(F.col("spend"), F.col("window_spend"), settings))
     )

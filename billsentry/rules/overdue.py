@@ -1,6 +1,6 @@
 """Rules 4 and 5: the bill of a regular monthly or quarterly vendor is overdue."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billsentry.functions.periods import Grain
@@ -39,13 +39,15 @@ def overdue_spells(
         .where(F.col("streak_start") >= calendar.start)
         .select(
             VENDOR,
+            F.lit(grain.name).alias("grain"),
             expected.alias("period_start"),
             "usual_day",
             F.date_add(expected, "usual_day").alias("first_alert_date"),
             F.least(F.date_sub(over_by, 1), calendar.horizon).alias("last_alert_date"),
             "next_invoice_date",
         )
-        .where(F.col("first_alert_date") <= F.col("last_alert_date"))
+        .withColumn("alert_days", F.datediff("last_alert_date", "first_alert_date") + 1)
+        .where(F.col("alert_days") > 0)
     )
 
 
@@ -53,15 +55,19 @@ def overdue_alerts(
     days: DataFrame, calendar: Calendar, grain: Grain, settings: RuleSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """One alert for each day of each overdue spell."""
-    text = messages.render(
-        messages.OVERDUE,
-        vendor=F.col(VENDOR),
-        usual_day=F.col("usual_day"),
-        grain=F.lit(grain.name),
-        day=F.col("day"),
-    )
     return (
         overdue_spells(days, calendar, grain, settings)
         .withColumn("day", F.explode(F.sequence("first_alert_date", "last_alert_date")))
-        .select(alert_columns(AlertType.NO_INVOICE_RECEIVED, "day", text))
+        .select(alert_columns(AlertType.NO_INVOICE_RECEIVED, "day", overdue_text(F.col("day"))))
+    )
+
+
+def overdue_text(day: Column) -> Column:
+    """The text of a spell's alert on ``day``."""
+    return messages.render(
+        messages.OVERDUE,
+        vendor=F.col(VENDOR),
+        usual_day=F.col("usual_day"),
+        grain=F.col("grain"),
+        day=day,
     )

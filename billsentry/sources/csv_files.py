@@ -3,13 +3,15 @@
 import csv
 from collections import defaultdict
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from billsentry.functions import csv_text
 from billsentry.functions.cells import typed
+from billsentry.operators.joins import lookup
 from billsentry.schema import HEADER_CELLS, LINE_CELLS, text_schema
+from billsentry.session import materialize
 
 _DIALECT = {
     "header": True,
@@ -39,13 +41,18 @@ class MissingColumnsError(ValueError):
 
 
 def read_export(
-    spark: SparkSession, folder: str, layout: CsvLayout, dates: bool = True
+    spark: SparkSession,
+    folder: str,
+    layout: CsvLayout,
+    dates: bool = True,
+    max_task_bytes: int = 1 << 30,
 ) -> DataFrame:
     """The typed rows of ``<folder>/<file name>``, which is one CSV file or a folder of them.
 
     Spark binds CSV columns by position, so files are grouped by their header and each group is
     bound by name. Further columns are ignored, and of a repeated name the first counts. With
-    ``dates=False`` the dates stay text.
+    ``dates=False`` the dates stay text. No uncompressed file above ``max_task_bytes`` is left
+    to a single task.
 
     Raises:
         MissingColumnsError: If any file lacks a required column.
@@ -53,23 +60,25 @@ def read_export(
     path = f"{folder}/{layout.file_name}"
     groups = defaultdict(list)
     for file in _describe_files(spark, path).collect():
-        groups[file.header, file.multiline].append(file.path)
+        is_large = file.multiline and file.file_size > max_task_bytes
+        groups[file.header, file.multiline, is_large].append(file.file_path)
 
-    parts = []
-    for (header, multiline), files in groups.items():
+    table = spark.createDataFrame([], text_schema(layout.columns)).limit(0)
+    for (header, multiline, is_large), files in groups.items():
         names = next(csv.reader([header]))
-        absent = sorted(set(layout.required) - set(names))
-        if absent:
+        if absent := sorted(set(layout.required) - set(names)):
             raise MissingColumnsError(f"{files[0]} lacks the columns {', '.join(absent)}")
-        rows = read_csv(spark, path, text_schema(f"c{i}" for i in range(len(names))), multiline)
-        if len(groups) > 1:
-            rows = rows.where(F.col("_metadata.file_path").isin(files))
-        present = [name for name in layout.columns if name in names]
-        parts.append(rows.select(*(rows[names.index(name)].alias(name) for name in present)))
-
-    declared = spark.createDataFrame([], text_schema(layout.columns)).limit(0)
-    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts, declared)
-    return typed(rows, dates)
+        columns = [
+            name if name in layout.columns and names.index(name) == place else f"unused_{place}"
+            for place, name in enumerate(names)
+        ]
+        in_group = F.col("_metadata.file_path").isin(files) if len(groups) > 1 else F.lit(True)
+        if is_large:
+            rows = _read_stitched(spark, path, in_group, columns)
+        else:
+            rows = read_csv(spark, path, text_schema(columns), multiline).where(in_group)
+        table = table.unionByName(rows, allowMissingColumns=True).select(*layout.columns)
+    return typed(table, dates)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, multiline: bool = True) -> DataFrame:
@@ -83,23 +92,68 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def _describe_files(spark: SparkSession, path: str) -> DataFrame:
-    """Each non-empty file's header, and whether any of its fields spans lines.
-
-    Only a file without such fields can be split between tasks.
-    """
-    line = F.col("value")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    """Each non-empty file's header and size, and whether any of its fields spans lines."""
+    odd = csv_text.has_odd_quotes(F.col("value"))
     return (
         spark.read.text(path)
-        .where(line != "")
-        .groupBy(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("offset"),
-        )
-        .agg(F.first(line).alias("first_line"), F.collect_set(quotes % 2).alias("parities"))
-        .groupBy("path")
+        .where(F.col("value") != "")
+        .groupBy("_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start")
+        # A set of at most two booleans keeps this a hash aggregate; bool_or would sort the lines.
+        .agg(F.first("value").alias("first_line"), F.collect_set(odd).alias("odd"))
+        .groupBy("file_path", "file_size")
         .agg(
-            F.min_by("first_line", "offset").alias("header"),
-            F.bool_or(F.array_contains("parities", 1)).alias("multiline"),
+            F.min_by("first_line", "file_block_start").alias("header"),
+            F.bool_or(F.array_contains("odd", True)).alias("multiline"),
+        )
+    )
+
+
+def _read_stitched(spark: SparkSession, path: str, wanted: Column, columns: list[str]) -> DataFrame:
+    """Read large files with line breaks in fields, which Spark would give to one task each.
+
+    The files are read in splits as plain lines. Lines with an odd number of quotes alternately
+    open and close a multi-line record, so their running count tells which lines belong together.
+    """
+    split = ["file_path", "file_block_start"]
+    lines = materialize(
+        spark.read.text(path, lineSep="\n")
+        .where(wanted)
+        .select(
+            *(f"_metadata.{name}" for name in split),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("line"),
+            csv_text.has_odd_quotes(F.col("value")).alias("odd"),
         )
     )
+    in_file = Window.partitionBy("file_path").orderBy("file_block_start")
+    carried = (
+        lines.groupBy(split)
+        .agg(F.count_if("odd").alias("own"))
+        .select(*split, (F.sum("own").over(in_file) - F.col("own")).alias("carried"))
+    )
+
+    in_split = Window.partitionBy(split).orderBy("place")
+    filled = ~F.col("line").isin("", "\r")
+    marked = (
+        lookup(lines, carried, split)
+        .withColumn("odd_lines", F.col("carried") + F.count_if("odd").over(in_split))
+        .withColumn("filled_lines", F.count_if(filled).over(in_split))
+        .where((F.col("file_block_start") > 0) | (F.col("filled_lines") > 1))
+    )
+
+    is_open = F.col("odd_lines") % 2 == 1
+    is_piece = is_open | F.col("odd")
+    stray_quote = is_open & F.col("odd") & ~csv_text.ends_in_open_field(F.col("line"))
+    complaint = F.format_string("Broken quoting in %s: %s", "file_path", "line")
+    piece = F.when(stray_quote, F.raise_error(complaint)).otherwise(F.col("line")).alias("line")
+    pieces = F.sort_array(F.collect_list(F.struct("file_block_start", "place", piece)))
+    stitched = (
+        marked.where(is_piece)
+        .groupBy("file_path", F.expr("(odd_lines + 1) div 2"))
+        .agg(F.array_join(pieces["line"], "\n").alias("line"))
+    )
+    records = marked.where(~is_piece & filled).select("line").union(stitched.select("line"))
+    fields = csv_text.fields(F.regexp_replace("line", r"\r\z", ""))
+    return records.select(fields.alias("fields")).select(
+        *(csv_text.unquote(F.get("fields", place)).alias(name) for place, name in enumerate(columns))
+    )
