@@ -39,9 +39,12 @@ class InvoiceTable:
         """Start the table with the current header of each invoice, unless that is done."""
         self._table.upsert(_as_versions(current_headers(headers)), "headers")
 
+    def is_loaded(self) -> bool:
+        return self._table.has("headers")
+
     def merge(self, corrections: DataFrame, batch: str) -> None:
         """Apply the corrections that outrank what is stored. ``batch`` names this set of them."""
-        if not self._table.has("headers"):
+        if not self.is_loaded():
             raise ValueError("Load the invoice headers before merging corrections.")
         touched = corrections.select("invoice_id").distinct()
         stored = lookup(self._table.read(), touched, ["invoice_id"], "semi")

@@ -14,6 +14,8 @@ FACETS = ("amount", "timing", "terms", "service", "items")
 # A vendor's own spread is blended with that of all vendors, which weighs this many invoices.
 PRIOR_INVOICES = 3
 MIN_VARIANCE = 0.01
+# Heavy tails, so that one extreme facet does not drown an invoice that is odd in several.
+TAIL_FREEDOM = 4
 
 
 def rank_unusual_invoices(headers: DataFrame, lines: DataFrame) -> DataFrame:
@@ -105,8 +107,6 @@ def _surprise(facet: str, prior_variance: float) -> Column:
     n = usual["n"]
     own_squares = (F.col(facet) - usual["mean"]) ** 2 * n / (n - 1)
     other_squares = F.greatest(usual["squares"] - own_squares, F.lit(0.0))
-    freedom = PRIOR_INVOICES + n - 2
-    surprise = (freedom + 1) / 2 * F.log1p(
-        own_squares / (other_squares + PRIOR_INVOICES * prior_variance)
-    )
+    variance = (other_squares + PRIOR_INVOICES * prior_variance) / (PRIOR_INVOICES + n - 2)
+    surprise = (TAIL_FREEDOM + 1) / 2 * F.log1p(own_squares / variance / TAIL_FREEDOM)
     return F.coalesce(F.when(n > 1, F.round(surprise, 4)), F.lit(0.0))

@@ -45,6 +45,7 @@ def stream_no_invoice_received(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay_through(OverdueAlerts, spark, data_dir)
 
 
-def _replay_through(job: type[StreamingJob], spark: SparkSession, data_dir: str) -> DataFrame:
-    arrivals = [replay(Ledger(spark, data_dir), table) for table in job.inputs]
-    return job(spark, work_folder(spark, "stream")).catch_up(*arrivals)
+def _replay_through(kind: type[StreamingJob], spark: SparkSession, data_dir: str) -> DataFrame:
+    job = kind(spark, work_folder(spark, "stream"))
+    job.run(*(replay(Ledger(spark, data_dir), table) for table in job.inputs))
+    return job.read()

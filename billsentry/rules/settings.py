@@ -1,17 +1,18 @@
 """The thresholds of the alert rules."""
 
+import tomllib
 from dataclasses import dataclass
 from decimal import Decimal
 
 from billsentry.functions.periods import MONTH, QUARTER, Grain
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class SpendTier:
-    """Spend strictly between ``above`` and ``below`` alerts beyond ``multiple`` times its average."""
+    """Spend strictly within the bounds alerts when it exceeds ``multiple`` times its average."""
 
     above: Decimal
-    below: Decimal | None
+    below: Decimal | None = None
     multiple: Decimal
 
 
@@ -19,7 +20,7 @@ class SpendTier:
 DEFAULT_TIERS = (
     SpendTier(above=Decimal(0), below=Decimal(1_000), multiple=Decimal(5)),
     SpendTier(above=Decimal(1_000), below=Decimal(10_000), multiple=Decimal(2)),
-    SpendTier(above=Decimal(10_000), below=None, multiple=Decimal("0.5")),
+    SpendTier(above=Decimal(10_000), multiple=Decimal("0.5")),
 )
 
 
@@ -50,6 +51,14 @@ class RuleSettings:
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1")
 
+    @classmethod
+    def from_toml(cls, text: str) -> "RuleSettings":
+        """Settings from TOML whose keys are the attribute names; absent ones keep their default."""
+        values = tomllib.loads(text, parse_float=Decimal)
+        if "spend_tiers" in values:
+            values["spend_tiers"] = tuple(SpendTier(**tier) for tier in values["spend_tiers"])
+        return cls(**values)
+
     def streak(self, grain: Grain) -> int:
         return {MONTH: self.monthly_streak, QUARTER: self.quarterly_streak}[grain]
 

@@ -8,7 +8,7 @@ batch rule over all rows so far.
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billsentry.functions.cells import typed
@@ -18,7 +18,6 @@ from billsentry.operators.calendars import Calendar
 from billsentry.rules.accrual import accrual_alerts
 from billsentry.rules.increase import increase_alerts
 from billsentry.rules.overdue import overdue_alerts
-from billsentry.rules.settings import DEFAULT_SETTINGS, RuleSettings
 from billsentry.rules.silence import silence_alerts
 from billsentry.schema import ALERT_SCHEMA, VENDOR
 from billsentry.streaming.job import StreamingJob
@@ -30,11 +29,6 @@ class VendorAlerts(StreamingJob):
     schema = ALERT_SCHEMA
     keys = (VENDOR,)
 
-    def __init__(self, spark: SparkSession, folder: str, settings: RuleSettings = DEFAULT_SETTINGS):
-        super().__init__(spark, folder)
-        self.settings = settings
-        self._history = VendorHistory(spark, f"{folder}/vendor_days", settings)
-
     @abstractmethod
     def rule(self, days: DataFrame, calendar: Calendar) -> DataFrame:
         """The alerts of the vendors whose whole history is in ``days``."""
@@ -43,7 +37,8 @@ class VendorAlerts(StreamingJob):
         return typed(invoices.select("invoice_id", VENDOR, "invoice_date", "total_amount"))
 
     def store(self, batch: DataFrame, label: str) -> None:
-        affected = self._history.absorb(batch, label)
+        history = VendorHistory(self.spark, f"{self.folder}/vendor_days", self.settings)
+        affected = history.absorb(batch, label)
         alerts = self.rule(affected.days, affected.calendar)
         self.table.upsert(alerts, label, clear=affected.vendors)
 
@@ -84,15 +79,10 @@ class AccrualAlerts(StreamingJob):
     schema = ALERT_SCHEMA
     keys = ("invoice_id",)
 
-    def __init__(self, spark: SparkSession, folder: str, settings: RuleSettings = DEFAULT_SETTINGS):
-        super().__init__(spark, folder)
-        self.settings = settings
-        self._history = ServiceHistory(spark, f"{folder}/service_ends")
-
     def transform(self, invoices: DataFrame, lines: DataFrame) -> DataFrame:
         return service_facts(typed(invoices), typed(lines))
 
     def store(self, batch: DataFrame, label: str) -> None:
-        affected = self._history.absorb(batch, label)
+        affected = ServiceHistory(self.spark, f"{self.folder}/service_ends").absorb(batch, label)
         alerts = accrual_alerts(affected.headers, affected.lines, self.settings)
         self.table.upsert(alerts, label, clear=affected.ids)

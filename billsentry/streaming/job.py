@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from billsentry.rules.settings import DEFAULT_SETTINGS, RuleSettings
 from billsentry.sources.tables import KeyedTable
 
 # No row is too late to count, so there is no watermark and state must be able to outgrow memory.
@@ -30,9 +31,10 @@ class StreamingJob(ABC):
     schema: str
     keys: tuple[str, ...]
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, settings: RuleSettings = DEFAULT_SETTINGS):
         self.spark = spark
         self.folder = folder
+        self.settings = settings
         self.table = KeyedTable(spark, f"{folder}/table", self.schema, self.keys)
 
     @abstractmethod
@@ -52,16 +54,15 @@ class StreamingJob(ABC):
             )
         return [query]
 
-    def catch_up(self, *arrivals: DataFrame) -> DataFrame:
-        """Process all that has arrived, then return :meth:`read`."""
-        queries = self.start(*arrivals)
+    def run(self, *arrivals: DataFrame, every: str | None = None) -> None:
+        """:meth:`start`, and wait until the job is done or any of its queries fails."""
+        queries = self.start(*arrivals, every=every)
         try:
-            for query in queries:
-                query.awaitTermination()
+            while queries:
+                queries = [query for query in queries if not query.awaitTermination(timeout=1)]
         finally:
             for query in queries:
                 query.stop()
-        return self.read()
 
     def read(self) -> DataFrame:
         """The stored result as of the last finished batch."""
