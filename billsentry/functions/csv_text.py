@@ -26,6 +26,11 @@ def first_record(text: Column) -> Column:
     return F.nullif(F.regexp_extract(text, _NEXT_RECORD, 1), F.lit(""))
 
 
+def is_blank(line: Column) -> Column:
+    """Whether a line, cut at LF, is empty."""
+    return line.isin("", "\r")
+
+
 def has_odd_quotes(line: Column) -> Column:
     """Whether a line is the first or last of a record that spans several."""
     return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1

@@ -46,7 +46,7 @@ def segment_vendors(headers: DataFrame, segments: int = 6, seed: int = 0) -> Dat
     Segments are numbered from the vendors that bill least often to those that bill most often.
     """
     vendors = materialize(vendor_features(headers).sortWithinPartitions(VENDOR))
-    if vendors.isEmpty():
+    if vendors.select(FEATURES).distinct().limit(2).count() < 2:
         return vendors.withColumn("segment", F.lit(0))
     model = Pipeline(
         stages=[

@@ -7,8 +7,8 @@ from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULTS = {
+    "spark.app.name": "billsentry",
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Above 2,000 shuffle partitions Spark averages block sizes, which would hide a hot key.
@@ -22,8 +22,10 @@ DEFAULTS = {
 
 
 def build_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
-    """A session with ``DEFAULTS``, overridden by ``config``."""
-    conf = SparkConf().setAppName("billsentry").setAll(list((DEFAULTS | (config or {})).items()))
+    """A session with ``config``. ``DEFAULTS`` fill in what it does not set."""
+    conf = SparkConf().setAll(list((config or {}).items()))
+    for key, value in DEFAULTS.items():
+        conf.setIfMissing(key, value)
     if master:
         conf.setMaster(master)
     return SparkSession.builder.config(conf=conf).getOrCreate()

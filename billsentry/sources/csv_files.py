@@ -2,16 +2,17 @@
 
 import csv
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from billsentry.functions import csv_text
 from billsentry.functions.cells import typed
-from billsentry.operators.joins import lookup
 from billsentry.schema import HEADER_CELLS, LINE_CELLS, text_schema
-from billsentry.session import materialize
+from billsentry.sources.csv_stitching import stitch_records
 
 _DIALECT = {
     "header": True,
@@ -60,21 +61,22 @@ def read_export(
     path = f"{folder}/{layout.file_name}"
     groups = defaultdict(list)
     for file in _describe_files(spark, path).collect():
-        is_large = file.multiline and file.file_size > max_task_bytes
-        groups[file.header, file.multiline, is_large].append(file.file_path)
+        names = _column_names(spark, path, file)
+        if absent := sorted(set(layout.required) - set(names)):
+            raise MissingColumnsError(f"{file.file_path} lacks the columns {', '.join(absent)}")
+        # Spark reads a multi-line file in one task, and rewrites CRLF in fields if lines end in it.
+        stitch = file.multiline and (file.crlf or file.file_size > max_task_bytes)
+        groups[names, file.multiline, stitch].append(file.file_path)
 
     table = spark.createDataFrame([], text_schema(layout.columns)).limit(0)
-    for (header, multiline, is_large), files in groups.items():
-        names = next(csv.reader([header]))
-        if absent := sorted(set(layout.required) - set(names)):
-            raise MissingColumnsError(f"{files[0]} lacks the columns {', '.join(absent)}")
+    for (names, multiline, stitch), files in groups.items():
         columns = [
             name if name in layout.columns and names.index(name) == place else f"unused_{place}"
             for place, name in enumerate(names)
         ]
         in_group = F.col("_metadata.file_path").isin(files) if len(groups) > 1 else F.lit(True)
-        if is_large:
-            rows = _read_stitched(spark, path, in_group, columns)
+        if stitch:
+            rows = stitch_records(_read_lines(spark, path).where(in_group), columns)
         else:
             rows = read_csv(spark, path, text_schema(columns), multiline).where(in_group)
         table = table.unionByName(rows, allowMissingColumns=True).select(*layout.columns)
@@ -91,69 +93,41 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_DIALECT).csv(path)
 
 
+def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path, lineSep="\n")
+
+
 def _describe_files(spark: SparkSession, path: str) -> DataFrame:
-    """Each non-empty file's header and size, and whether any of its fields spans lines."""
-    odd = csv_text.has_odd_quotes(F.col("value"))
+    """Per non-empty file: its first line, and whether fields hold line breaks or lines end in CRLF."""
+    line = F.col("value")
+    inner_return = line.contains("\r") & line.rlike(r"\r(?!\z)")
+    trait = F.when(csv_text.has_odd_quotes(line) | inner_return, "multiline").when(
+        line.endswith("\r"), "crlf"
+    )
     return (
-        spark.read.text(path)
-        .where(F.col("value") != "")
+        _read_lines(spark, path)
+        .where(~csv_text.is_blank(line))
         .groupBy("_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start")
-        # A set of at most two booleans keeps this a hash aggregate; bool_or would sort the lines.
-        .agg(F.first("value").alias("first_line"), F.collect_set(odd).alias("odd"))
+        .agg(F.first(line).alias("first_line"), F.collect_set(trait).alias("traits"))
         .groupBy("file_path", "file_size")
         .agg(
-            F.min_by("first_line", "file_block_start").alias("header"),
-            F.bool_or(F.array_contains("odd", True)).alias("multiline"),
+            F.min_by("first_line", "file_block_start").alias("first_line"),
+            F.bool_or(F.array_contains("traits", "multiline")).alias("multiline"),
+            F.bool_or(F.array_contains("traits", "crlf")).alias("crlf"),
         )
     )
 
 
-def _read_stitched(spark: SparkSession, path: str, wanted: Column, columns: list[str]) -> DataFrame:
-    """Read large files with line breaks in fields, which Spark would give to one task each.
+def _column_names(spark: SparkSession, path: str, file: Row) -> tuple[str, ...]:
+    """The file's header. More than its first line is fetched only if a name holds a line break."""
 
-    The files are read in splits as plain lines. Lines with an odd number of quotes alternately
-    open and close a multi-line record, so their running count tells which lines belong together.
-    """
-    split = ["file_path", "file_block_start"]
-    lines = materialize(
-        spark.read.text(path, lineSep="\n")
-        .where(wanted)
-        .select(
-            *(f"_metadata.{name}" for name in split),
-            F.monotonically_increasing_id().alias("place"),
-            F.col("value").alias("line"),
-            csv_text.has_odd_quotes(F.col("value")).alias("odd"),
-        )
-    )
-    in_file = Window.partitionBy("file_path").orderBy("file_block_start")
-    carried = (
-        lines.groupBy(split)
-        .agg(F.count_if("odd").alias("own"))
-        .select(*split, (F.sum("own").over(in_file) - F.col("own")).alias("carried"))
-    )
-
-    in_split = Window.partitionBy(split).orderBy("place")
-    filled = ~F.col("line").isin("", "\r")
-    marked = (
-        lookup(lines, carried, split)
-        .withColumn("odd_lines", F.col("carried") + F.count_if("odd").over(in_split))
-        .withColumn("filled_lines", F.count_if(filled).over(in_split))
-        .where((F.col("file_block_start") > 0) | (F.col("filled_lines") > 1))
-    )
+    def lines() -> Iterator[str]:
+        yield file.first_line
+        rows = _read_lines(spark, path).where(F.col("_metadata.file_path") == file.file_path)
+        filled = rows.where(~csv_text.is_blank(F.col("value")))
+        for read in count(1):
+            if not (row := filled.offset(read).first()):
+                return
+            yield row.value
 
-    is_open = F.col("odd_lines") % 2 == 1
-    is_piece = is_open | F.col("odd")
-    stray_quote = is_open & F.col("odd") & ~csv_text.ends_in_open_field(F.col("line"))
-    complaint = F.format_string("Broken quoting in %s: %s", "file_path", "line")
-    piece = F.when(stray_quote, F.raise_error(complaint)).otherwise(F.col("line")).alias("line")
-    pieces = F.sort_array(F.collect_list(F.struct("file_block_start", "place", piece)))
-    stitched = (
-        marked.where(is_piece)
-        .groupBy("file_path", F.expr("(odd_lines + 1) div 2"))
-        .agg(F.array_join(pieces["line"], "\n").alias("line"))
-    )
-    records = marked.where(~is_piece & filled).select("line").union(stitched.select("line"))
-    fields = csv_text.fields(F.regexp_replace("line", r"\r\z", ""))
-    return records.select(fields.alias("fields")).select(
-        *(csv_text.unquote(F.get("fields", place)).alias(name) for place, name in enumerate(columns))
-    )
+    return tuple(next(csv.reader(f"{line}\n" for line in lines())))

@@ -1,0 +1,73 @@
+"""Reading a CSV file with line breaks in its fields by many tasks at once.
+
+The file is read in splits as plain lines. Lines with an odd number of quotes alternately open
+and close a multi-line record, so their running count through the file tells which lines belong
+together. That count is summed within each split and carried over from the splits before.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from billsentry.functions import csv_text
+from billsentry.operators.joins import lookup
+from billsentry.session import materialize
+
+_SPLIT = ["file_path", "file_block_start"]
+
+
+def stitch_records(text: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The data records, as ``columns``, of files read with ``spark.read.text(lineSep="\\n")``.
+
+    A quote inside an unquoted field would merge records, so it fails the job instead.
+    """
+    lines = _count_odd_lines(text)
+    line = F.col("line")
+    is_open = F.col("odd_lines") % 2 == 1
+    is_piece = is_open | F.col("odd")
+
+    stray_quote = is_open & F.col("odd") & ~csv_text.ends_in_open_field(line)
+    complaint = F.format_string("Broken quoting in %s: %s", "file_path", line)
+    piece = F.when(stray_quote, F.raise_error(complaint)).otherwise(line).alias("line")
+    pieces = F.sort_array(F.collect_list(F.struct("file_block_start", "place", piece)))
+    stitched = (
+        lines.where(is_piece)
+        .groupBy("file_path", F.expr("(odd_lines + 1) div 2"))
+        .agg(F.array_join(pieces["line"], "\n").alias("line"), F.bool_or("leads").alias("leads"))
+    )
+
+    whole = lines.where(~is_piece & ~csv_text.is_blank(line))
+    return (
+        whole.select(line, "leads")
+        .union(stitched.select(line, "leads"))
+        .where(~F.col("leads"))
+        .select(csv_text.fields(F.regexp_replace(line, r"\r\z", "")).alias("fields"))
+        .select(*(csv_text.unquote(F.get("fields", n)).alias(name) for n, name in enumerate(columns)))
+    )
+
+
+def _count_odd_lines(text: DataFrame) -> DataFrame:
+    """Each line with the ``odd_lines`` of its file so far, and whether it ``leads`` the file."""
+    lines = materialize(
+        text.select(
+            *(f"_metadata.{name}" for name in _SPLIT),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("line"),
+            csv_text.has_odd_quotes(F.col("value")).alias("odd"),
+        )
+    )
+    in_file = Window.partitionBy("file_path").orderBy("file_block_start")
+    carried = (
+        lines.groupBy(_SPLIT)
+        .agg(F.count_if("odd").alias("own"))
+        .select(*_SPLIT, (F.sum("own").over(in_file) - F.col("own")).alias("carried"))
+    )
+    in_split = Window.partitionBy(_SPLIT).orderBy("place")
+    filled_lines = F.count_if(~csv_text.is_blank(F.col("line"))).over(in_split)
+    return lookup(lines, carried, _SPLIT).withColumns(
+        {
+            "odd_lines": F.col("carried") + F.count_if("odd").over(in_split),
+            "leads": (F.col("file_block_start") == 0) & (filled_lines == 1),
+        }
+    )

@@ -124,7 +124,7 @@ def _uploads(random: Random, headers: list[dict], lines: list[dict]) -> list[dic
         ("invoice.csv", files[4][1]),
         ("Invoice.csv", files[2][1]),
         ("invoice.csv", ",".join(HEADER_CELLS)),
-        *(("invoice.csv", text) for text in (None, None, "", "﻿\r\n\n", '""')),
+        *(("invoice.csv", text) for text in (None, None, "", "\N{BYTE ORDER MARK}\r\n\n", '""')),
     ]
     return [
         {"upload_id": 100 - number, "file_name": name, "file_text": text}
@@ -135,7 +135,7 @@ def _uploads(random: Random, headers: list[dict], lines: list[dict]) -> list[dic
 def _csv(random: Random, rows: list[dict], columns: tuple[str, ...]) -> str:
     names = [*random.sample([*columns, "note"], len(columns) + 1), "invoice_id"]
     text = io.StringIO()
-    text.write(random.choice(["", "﻿", "\n"]))
+    text.write(random.choice(["", "\N{BYTE ORDER MARK}", "\n"]))
     csv.writer(text, quoting=random.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])).writerow(names)
     for row in rows:
         fields = [row.get(name) for name in names[:-1]] + ["shadowed", "surplus"]
