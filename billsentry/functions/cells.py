@@ -18,10 +18,17 @@ MISSING_TOKENS = (
 EARLIEST_DATE = date(1677, 9, 22)
 LATEST_DATE = date(2262, 4, 11)
 
-_DATE = r"^\d{4}-\d{1,2}-\d{1,2}\z"
-_NUMBER = r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
+# The same range as yyyy-M-d text. Checking it in the pattern saves casting each cell three times.
+_WHOLE_YEARS = r"(?:2[01]\d\d|22[0-5]\d|226[01]|1[7-9]\d\d|16[89]\d|167[89])-\d\d?-\d\d?"
+_FIRST_YEAR = r"1677-(?:0?9-(?:2[2-9]|30)|1[0-2]-\d\d?)"
+_LAST_YEAR = r"2262-(?:0?[1-3]-\d\d?|0?4-(?:0?\d|1[01]))"
+_DATE = rf"^(?:{_WHOLE_YEARS}|{_FIRST_YEAR}|{_LAST_YEAR})\z"
+
+_MANTISSA = r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++)"
+_PLAIN_NUMBER = rf"{_MANTISSA} *+\z"
+_SCIENTIFIC_NUMBER = rf"{_MANTISSA}[eE][+-]?\d++ *+\z"
 # Zero times any power, or a vanishing power: a decimal cast rejects these or takes minutes.
-_ZERO_WITH_EXPONENT = r"^[^1-9]*[eE]|[eE]-0*+\d{5}"
+_SCIENTIFIC_ZERO = r"^[^1-9]*[eE]|[eE]-0*+\d{5}"
 
 
 def text_cell(cell: Column) -> Column:
@@ -31,13 +38,18 @@ def text_cell(cell: Column) -> Column:
 
 def date_cell(cell: Column) -> Column:
     """The day named by ``yyyy-M-d`` text with nothing around it."""
-    return F.when(cell.rlike(_DATE), _supported_day(cell))
+    return F.when(cell.rlike(_DATE), cell.try_cast("date"))
 
 
 def amount_cell(cell: Column) -> Column:
     """Dollars with optional sign, point and exponent, in cents rounded half away from zero."""
-    amount = F.when(cell.rlike(_ZERO_WITH_EXPONENT), "0").otherwise(cell).try_cast(AMOUNT)
-    return F.when(cell.rlike(_NUMBER), amount)
+    return (
+        F.when(cell.rlike(_PLAIN_NUMBER), cell)
+        .when(~cell.rlike(_SCIENTIFIC_NUMBER), None)
+        .when(cell.rlike(_SCIENTIFIC_ZERO), "0")
+        .otherwise(cell)
+        .try_cast(AMOUNT)
+    )
 
 
 def is_date_column(name: str) -> bool:

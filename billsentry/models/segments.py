@@ -52,7 +52,8 @@ def segment_vendors(headers: DataFrame, segments: int = 6, seed: int = 0) -> Dat
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="unscaled"),
             StandardScaler(inputCol="unscaled", outputCol="features", withMean=True),
-            KMeans(k=segments, seed=seed, maxIter=50, tol=5e-3),
+            # The block solver fails when there are fewer distinct vendors than segments.
+            KMeans(k=segments, seed=seed, maxIter=50, tol=5e-3, solver="row"),
         ]
     ).fit(vendors)
     centres = [tuple(centre) for centre in model.stages[-1].clusterCenters()]

@@ -1,7 +1,13 @@
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-from billsentry.functions.cells import MISSING_TOKENS, parse_dates, typed
+from billsentry.functions.cells import (
+    EARLIEST_DATE,
+    LATEST_DATE,
+    MISSING_TOKENS,
+    parse_dates,
+    typed,
+)
 
 # The malformed cells below are made up for the tests.
 DATES = {
@@ -44,6 +50,17 @@ def test_dates(spark):
     assert dict(zip(DATES, typed_values(spark, "due_date", DATES))) == DATES
 
 
+def test_exactly_the_supported_days_are_accepted(spark):
+    days = [date(year, 6, 15) for year in range(1, 10_000)]
+    days += [edge + timedelta(n) for edge in (EARLIEST_DATE, LATEST_DATE) for n in range(-400, 400)]
+    expected = {
+        text: day if EARLIEST_DATE <= day <= LATEST_DATE else None
+        for day in days
+        for text in (day.isoformat(), f"{day.year:04d}-{day.month}-{day.day}")
+    }
+    assert dict(zip(expected, typed_values(spark, "due_date", expected))) == expected
+
+
 def test_amounts(spark):
     expected = {cell: amount and Decimal(amount) for cell, amount in AMOUNTS.items()}
     assert dict(zip(AMOUNTS, typed_values(spark, "total_amount", AMOUNTS))) == expected
@@ -56,7 +73,7 @@ def test_only_exact_tokens_are_missing(spark):
 
 
 def test_dates_can_stay_text(spark):
-    rows = spark.createDataFrame([("TBD", "NA", "5")], "invoice_date string, due_date string, total_amount string")
+    rows = spark.createDataFrame([("TBD", "NA", "5")], ["invoice_date", "due_date", "total_amount"])
     assert tuple(typed(rows, dates=False).first()) == ("TBD", None, Decimal(5))
 
 
