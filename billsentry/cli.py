@@ -1,5 +1,6 @@
 """The command line: ``python -m billsentry COMMAND INPUT_DIR OUTPUT_DIR``."""
 
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from pathlib import Path
@@ -16,8 +17,9 @@ from billsentry.plans.catalog import QUERIES
 from billsentry.rules.feed import alert_feed
 from billsentry.rules.settings import DEFAULT_SETTINGS, RuleSettings
 from billsentry.session import build_session
+from billsentry.sources.csv_files import MissingColumnsError
 from billsentry.sources.ledger import Ledger
-from billsentry.sources.versions import VersionedFolder
+from billsentry.sources.versions import publish_table
 from billsentry.streaming import alerts, totals
 from billsentry.streaming.arrivals import read_arrivals
 
@@ -35,7 +37,12 @@ STREAMS = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print where its result is."""
     args = _parser().parse_args(argv)
-    print(args.run(build_session(), args) or args.output_dir)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("billsentry").setLevel(logging.INFO)
+    try:
+        print(args.run(build_session(), args) or args.output_dir)
+    except MissingColumnsError as error:
+        raise SystemExit(f"billsentry: {error}") from error
 
 
 def _alerts(spark: SparkSession, args: Namespace) -> str:
@@ -93,9 +100,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> str:
     """Write the result of a named query as Parquet."""
-    with VersionedFolder(spark, args.output_dir).publishing(args.name) as version:
-        QUERIES[args.name](spark, args.input_dir).write.parquet(version.path)
-    return version.path
+    return publish_table(QUERIES[args.name](spark, args.input_dir), args.output_dir, args.name)
 
 
 def _parser() -> ArgumentParser:

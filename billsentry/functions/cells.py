@@ -1,6 +1,7 @@
 """Typing of exported text cells. A bad value becomes null; no row is ever dropped."""
 
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,6 +57,7 @@ def is_date_column(name: str) -> bool:
     return name.endswith("_date")
 
 
+@cache
 def typed_column(name: str, stored_as: str = "string") -> Column:
     """The typed value of a column. Its name decides whether it is a date, an amount or text."""
     cell = F.col(f"`{name}`")

@@ -12,14 +12,15 @@ from billsentry.operators.joins import lookup
 from billsentry.operators.ordering import number_rows, with_neighbour
 from billsentry.schema import HEADER_CELLS, HEADER_SCHEMA, VENDOR
 from billsentry.sources.tables import KeyedTable
-from billsentry.sources.versions import VersionedFolder
+from billsentry.sources.versions import publish_table
 
 PRECEDENCE = ("corrected_at", "correction_id")
 
 
 def corrected_headers(headers: DataFrame, corrections: DataFrame) -> DataFrame:
     """One header per invoice that stands after all corrections."""
-    return _standing(_deciding(_as_versions(current_headers(headers)).unionByName(corrections)))
+    versions = _as_versions(headers).unionByName(corrections, allowMissingColumns=True)
+    return _standing(_deciding(versions, "received_at"))
 
 
 class InvoiceTable:
@@ -97,9 +98,7 @@ def correction_history(headers: DataFrame, corrections: DataFrame) -> DataFrame:
 
 def publish_history(headers: DataFrame, corrections: DataFrame, table_dir: str) -> str:
     """Write :func:`correction_history` as the new version of a Parquet table."""
-    with VersionedFolder(headers.sparkSession, table_dir).publishing("history") as version:
-        correction_history(headers, corrections).write.parquet(version.path)
-    return version.path
+    return publish_table(correction_history(headers, corrections), table_dir, "history")
 
 
 def _as_versions(headers: DataFrame) -> DataFrame:
@@ -113,11 +112,12 @@ def _as_versions(headers: DataFrame) -> DataFrame:
     )
 
 
-def _deciding(versions: DataFrame) -> DataFrame:
+def _deciding(versions: DataFrame, *tie_breaks: str) -> DataFrame:
+    version = F.struct(*PRECEDENCE, *tie_breaks, "voided", *HEADER_CELLS[1:])
     return (
         versions.where(F.col("invoice_id").isNotNull())
         .groupBy("invoice_id")
-        .agg(F.max(F.struct(*PRECEDENCE, "voided", *HEADER_CELLS[1:])).alias("version"))
+        .agg(F.max(version).alias("version"))
         .select("invoice_id", "version.*")
     )
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from billsentry.jobs.uploads import write_rejects
 from billsentry.rules.feed import numbered_feed
 from billsentry.rules.settings import DEFAULT_SETTINGS, RuleSettings
 from billsentry.schema import FEED_SCHEMA
@@ -49,7 +50,7 @@ def run_upload_job(
     lines = UploadedRecords.of(uploads, LINE_ITEM_CSV).materialized()
     rejects = rejected_files(uploads).unionByName(headers.rejected()).unionByName(lines.rejected())
     with VersionedFolder(uploads.sparkSession, output_dir).publishing("feed") as version:
-        rejects.write.parquet(f"{version.path}/quarantine")
+        write_rejects(rejects, version.path)
         write_csv(numbered_feed(headers.rows(), lines.rows(), settings), f"{version.path}/alerts")
     return version.path
 
@@ -58,8 +59,3 @@ def read_feed(spark: SparkSession, output_dir: str) -> DataFrame:
     """The feed that the latest finished run published."""
     version = VersionedFolder(spark, output_dir).current()
     return read_csv(spark, f"{version.path}/alerts", FEED_SCHEMA)
-
-
-def read_rejected_uploads(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The files and records that the latest finished upload job set aside."""
-    return spark.read.parquet(f"{VersionedFolder(spark, output_dir).current().path}/quarantine")

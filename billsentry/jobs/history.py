@@ -19,8 +19,11 @@ from billsentry.operators.activity import (
 )
 from billsentry.operators.calendars import Calendar
 from billsentry.operators.joins import lookup
+from billsentry.operators.service import prepaid_headers
+from billsentry.rules.accrual import accrual_columns
 from billsentry.rules.settings import RuleSettings
-from billsentry.schema import VENDOR
+from billsentry.schema import ALERT_COLUMNS, VENDOR
+from billsentry.session import materialize
 from billsentry.sources.tables import SummaryTable
 
 
@@ -35,11 +38,10 @@ class AffectedVendors:
 
 @dataclass(frozen=True)
 class AffectedInvoices:
-    """The ``ids`` to judge again, with all their ``headers`` and the ends of their ``lines``."""
+    """The ``ids`` in a batch, and all their distinct accrual ``alerts`` with their ``copies``."""
 
     ids: DataFrame
-    headers: DataFrame
-    lines: DataFrame
+    alerts: DataFrame
 
 
 class VendorHistory:
@@ -77,34 +79,43 @@ class VendorHistory:
 class ServiceHistory:
     """Stored header dates and service ends, the input of the accrual rule."""
 
-    _SCHEMA = f"invoice_id string, {VENDOR} string, invoice_date date, period_end_date date"
+    _SCHEMA = (
+        f"invoice_id string, {VENDOR} string, invoice_date date, "
+        "period_end_date date, copies bigint"
+    )
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = SummaryTable(spark, path, self._SCHEMA, _fold_service_ends)
+    def __init__(self, spark: SparkSession, path: str, settings: RuleSettings):
+        self._table = SummaryTable(spark, path, self._SCHEMA, _merge_service_facts)
+        self._settings = settings
 
     def absorb(self, facts: DataFrame, label: str) -> AffectedInvoices:
         """Take in a batch of :func:`service_facts`, once per label."""
-        _, added = self._table.add(_fold_service_ends(facts), label)
+        _, added = self._table.add(_merge_service_facts(facts), label)
         ids = added.select("invoice_id").distinct()
-        known = lookup(self._table.partials(), ids, ["invoice_id"], "semi")
+        known = materialize(self._table.partials(only=ids))
         dated = F.col("invoice_date").isNotNull()
-        return AffectedInvoices(ids, known.where(dated), known.where(~dated))
+        alerts = (
+            prepaid_headers(known.where(dated), known.where(~dated), self._settings.accrual_days)
+            .select(*accrual_columns(), "copies")
+            .groupBy(*ALERT_COLUMNS)
+            .agg(F.sum("copies").alias("copies"))
+        )
+        return AffectedInvoices(ids, alerts)
 
 
 def service_facts(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Typed headers and lines as one table. A line counts like a header without a date."""
-    return headers.select("invoice_id", VENDOR, "invoice_date", "period_end_date").unionByName(
-        lines.select("invoice_id", "period_end_date"), allowMissingColumns=True
+    return (
+        headers.select("invoice_id", VENDOR, "invoice_date", "period_end_date")
+        .unionByName(lines.select("invoice_id", "period_end_date"), allowMissingColumns=True)
+        .where(F.col("invoice_id").isNotNull())
+        .where(F.coalesce("invoice_date", "period_end_date").isNotNull())
+        .withColumn("copies", F.lit(1))
     )
 
 
-def _fold_service_ends(facts: DataFrame) -> DataFrame:
-    """Keep dated headers, which can each alert; of all other rows only an id's latest end."""
-    facts = facts.where(F.col("invoice_id").isNotNull())
-    dated = F.col("invoice_date").isNotNull()
-    ends = (
-        facts.where(~dated & F.col("period_end_date").isNotNull())
-        .groupBy("invoice_id")
-        .agg(F.max("period_end_date").alias("period_end_date"))
+def _merge_service_facts(facts: DataFrame) -> DataFrame:
+    """Count the headers that would give the same alert, and fold an id's lines into one row."""
+    return facts.groupBy("invoice_id", VENDOR, "invoice_date").agg(
+        F.max("period_end_date").alias("period_end_date"), F.sum("copies").alias("copies")
     )
-    return facts.where(dated).unionByName(ends, allowMissingColumns=True)

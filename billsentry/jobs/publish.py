@@ -6,7 +6,7 @@ from enum import IntEnum
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billsentry.operators.joins import number_copies
+from billsentry.operators.joins import count_copies, expand_copies
 from billsentry.rules.alert import AlertType, Location, has_type
 from billsentry.schema import ALERT_COLUMNS, ALERT_SCHEMA
 from billsentry.sources.versions import VersionedFolder
@@ -27,7 +27,7 @@ def identify_alerts(alerts: DataFrame) -> DataFrame:
     shuffled to be counted.
     """
     repeatable = has_type(AlertType.ACCRUAL_ALERT)
-    copies = number_copies(alerts.where(repeatable), "copy").unionByName(
+    copies = expand_copies(count_copies(alerts.where(repeatable))).unionByName(
         alerts.where(~repeatable).withColumn("copy", F.lit(0))
     )
     parts = (F.col(name).cast("string") for name in (*ALERT_COLUMNS, "copy"))

@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from billsentry.jobs.history import ServiceHistory, VendorHistory, service_facts
 from billsentry.operators.joins import lookup
-from billsentry.rules.accrual import accrual_alerts
 from billsentry.rules.alert import AlertType, has_type
 from billsentry.rules.feed import vendor_history_alerts
 from billsentry.rules.settings import DEFAULT_SETTINGS, RuleSettings
 from billsentry.schema import ALERT_COLUMNS, ALERT_SCHEMA, VENDOR
 from billsentry.session import materialize
-from billsentry.sources.tables import BASE_LABEL, KeyedTable
+from billsentry.sources.tables import KeyedTable
 
 _SCHEMA = f"{ALERT_SCHEMA}, copies_before bigint, copies_after bigint, changed_by string"
 
@@ -28,7 +27,7 @@ class AlertStore:
     ):
         self._settings = settings
         self._vendors = VendorHistory(spark, f"{store_dir}/vendor_days", settings)
-        self._services = ServiceHistory(spark, f"{store_dir}/service_ends")
+        self._services = ServiceHistory(spark, f"{store_dir}/service_ends", settings)
         self._alerts = KeyedTable(spark, f"{store_dir}/alerts", _SCHEMA, ALERT_COLUMNS)
 
     def refresh(self, new_headers: DataFrame, new_lines: DataFrame, delivery: str) -> None:
@@ -43,9 +42,8 @@ class AlertStore:
         vendors = self._vendors.absorb(new_headers, label)
         invoices = self._services.absorb(service_facts(new_headers, new_lines), label)
 
-        fresh = vendor_history_alerts(
-            materialize(vendors.days), vendors.calendar, self._settings
-        ).unionByName(accrual_alerts(invoices.headers, invoices.lines, self._settings))
+        by_vendor = vendor_history_alerts(vendors.days, vendors.calendar, self._settings)
+        fresh = by_vendor.withColumn("copies", F.lit(1)).unionByName(invoices.alerts)
 
         standing = self._alerts.read().where(F.col("copies_after") > 0)
         by_invoice = has_type(AlertType.ACCRUAL_ALERT)
@@ -62,8 +60,7 @@ class AlertStore:
         The status is ``withdrawn`` without copies, ``added`` if the latest refresh raised the
         alert, and ``kept`` otherwise.
         """
-        labels = (version.label for version in self._alerts.folder.newest_first())
-        latest = next((label for label in labels if label != BASE_LABEL), None)
+        latest = self._alerts.latest_label()
         after = F.col("copies_after")
         before = F.when(F.col("changed_by") == latest, F.col("copies_before")).otherwise(after)
         status = F.when(after == 0, "withdrawn").when(before == 0, "added").otherwise("kept")
@@ -74,14 +71,12 @@ class AlertStore:
 
 def _changed_counts(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """The distinct alerts whose number of copies differs between the store and a fresh run."""
-    tallies = stored.select(*ALERT_COLUMNS, F.col("copies_after").alias("stored")).unionByName(
-        fresh, allowMissingColumns=True
-    )
+    alert = F.struct(*ALERT_COLUMNS).alias("alert")
+    # The hash leads the join key because a number sorts much faster than a struct.
+    keys = [F.xxhash64(*ALERT_COLUMNS).alias("hash"), alert]
     return (
-        tallies.groupBy(*ALERT_COLUMNS)
-        .agg(
-            F.coalesce(F.sum("stored"), F.lit(0)).alias("copies_before"),
-            F.count_if(F.col("stored").isNull()).alias("copies_after"),
-        )
+        stored.select(*keys, F.col("copies_after").alias("copies_before"))
+        .join(fresh.select(*keys, F.col("copies").alias("copies_after")), ["hash", "alert"], "full")
+        .select("alert.*", *(F.zeroifnull(n).alias(n) for n in ("copies_before", "copies_after")))
         .where(F.col("copies_before") != F.col("copies_after"))
     )

@@ -24,15 +24,14 @@ def forecast_spend(headers: DataFrame, first_month: date, last_month: date) -> D
     cases = materialize(
         vendor_lookbacks(headers)
         .where(month <= last_month)
-        .withColumns({f"log_{age}": _log_spend(age) for age in (0, *AGES)})
         .withColumn("billed_months", sum(map(billed, AGES)))
-        .withColumn("level", sum(F.col(f"log_{age}") for age in AGES) / F.col("billed_months"))
+        .withColumn("level", sum(map(_log_spend, AGES)) / F.col("billed_months"))
         .select(
             VENDOR,
             month,
-            F.col("spend_0").alias("actual_spend"),
-            (sum(F.col(f"spend_{age}") for age in AGES).cast("double") / LOOKBACK).alias("average"),
-            F.col("log_0").alias("label"),
+            F.col("spend").alias("actual_spend"),
+            (F.col("earlier_spend").cast("double") / LOOKBACK).alias("average"),
+            F.col("log_spend").alias("label"),
             array_to_vector(F.array(*_features())).alias("features"),
         )
     )
@@ -52,7 +51,7 @@ def forecast_spend(headers: DataFrame, first_month: date, last_month: date) -> D
 
 
 def _log_spend(age: int) -> Column:
-    return F.log1p(F.greatest(F.col(f"spend_{age}").cast("double"), F.lit(0.0)))
+    return F.col(f"log_spend_{age}")
 
 
 def _features() -> list[Column]:
@@ -74,4 +73,4 @@ def _features() -> list[Column]:
         billed(12) / F.col("billed_months"),
         frequency * frequency,
     ]
-    return [F.col(f"log_{age}") for age in AGES] + [F.col("level") * sign for sign in rhythms]
+    return [*map(_log_spend, AGES), *(F.col("level") * sign for sign in rhythms)]

@@ -6,18 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billsentry.operators.current import current_lines, received_before
-from billsentry.operators.joins import lookup
+from billsentry.operators.joins import lookup, spread
 from billsentry.schema import ITEM
 from billsentry.session import materialize
 
-SMOOTHING = 0.05
+# An item that holds no more than this share of a term's lines is put down to wrong labels. So a
+# term votes for fewer than twenty items, however common it is.
+NOISE_SHARE = 0.05
 
 
 def map_line_items(lines: DataFrame, learn_before: date) -> DataFrame:
     """Predict the item of every current described line that is unmapped or newer than the model.
 
     The model learns from the mapped lines received before ``learn_before``. Training and scoring
-    both work on distinct wordings, which are far fewer than lines.
+    both work on distinct wordings, which are far fewer than lines. A wording that says nothing
+    gets the commonest item.
     """
     described = materialize(
         current_lines(lines, through="received_at")
@@ -30,10 +33,21 @@ def map_line_items(lines: DataFrame, learn_before: date) -> DataFrame:
         )
     )
     examples = materialize(described.where("teaches").groupBy("wording", ITEM).count())
-    wanted = described.where(~F.col("teaches"))
-    predictions = classify_wordings(wanted.select("wording").distinct(), examples)
     commonest = examples.groupBy(ITEM).agg(F.sum("count").alias("score")).agg(_best()).scalar()
-    return lookup(wanted, predictions, ["wording"], "left").select(
+
+    # The digest stands in for a wording, which may be long, on each of its terms.
+    wanted = described.where(~F.col("teaches")).withColumn("digest", F.md5("wording"))
+    mentions = wanted.select("digest", "wording").distinct().select("digest", _each_term())
+    predictions = (
+        spread(lookup(mentions, term_votes(examples), ["term"]), "digest")
+        .select("digest", F.inline("votes"))
+        .groupBy("digest", ITEM)
+        # Rounding keeps the order in which the shares are added from deciding a tie.
+        .agg(F.round(F.sum("share"), 6).alias("score"))
+        .groupBy("digest")
+        .agg(_best().alias("predicted_item_id"))
+    )
+    return lookup(wanted, predictions, ["digest"], "left").select(
         "line_item_id", ITEM, F.coalesce("predicted_item_id", commonest).alias("predicted_item_id")
     )
 
@@ -43,42 +57,37 @@ def wording(description: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(description), r"\P{L}+", " "))
 
 
-def classify_wordings(wordings: DataFrame, examples: DataFrame) -> DataFrame:
-    """Multinomial naive Bayes as joins, so neither vocabulary nor model has to fit in memory.
+def term_votes(examples: DataFrame) -> DataFrame:
+    """The model: each ``term`` with its ``votes``, the items and their shares of its lines.
 
-    ``examples`` counts lines by wording and item. A wording is scored against the items with
-    which it shares a term, and left out if there are none. Wrong labels are outvoted.
+    ``examples`` counts lines by wording and item. The model is a table that is joined, so the
+    vocabulary need not fit in memory. One line is added to each total, which makes rare terms
+    weigh less.
     """
-    terms = materialize(
-        examples.withColumn("term", F.explode(_terms()))
+    counts = (
+        examples.select(_each_term(), ITEM, "count")
         .groupBy("term", ITEM)
         .agg(F.sum("count").alias("count"))
     )
-    vocabulary = terms.agg(F.count_distinct("term")).scalar()
-    items = examples.groupBy(ITEM).agg(
-        F.log(F.sum("count")).alias("prior"),
-        F.sum(F.col("count") * F.size(_terms())).alias("term_total"),
-    )
-    evidence = (
-        wordings.select("wording", F.size(_terms()).alias("terms"), F.explode(_terms()).alias("term"))
-        .join(terms, "term")
-        .groupBy("wording", "terms", ITEM)
-        .agg(F.sum(F.log1p(F.col("count") / SMOOTHING)).alias("evidence"))
-    )
-    unseen_term = F.log(SMOOTHING / (F.col("term_total") + SMOOTHING * vocabulary))
-    # Rounding keeps the order in which partial sums arrive from deciding a tie.
-    score = F.round(F.col("prior") + F.col("evidence") + F.col("terms") * unseen_term, 6)
+    totals = counts.groupBy("term").agg(F.sum("count").alias("total"))
     return (
-        lookup(evidence, items, [ITEM])
-        .withColumn("score", score)
-        .groupBy("wording")
-        .agg(_best().alias("predicted_item_id"))
+        lookup(counts, totals, ["term"])
+        .withColumn("share", F.col("count") / (F.col("total") + 1))
+        .where(F.col("share") > NOISE_SHARE)
+        .groupBy("term")
+        .agg(F.collect_list(F.struct(ITEM, "share")).alias("votes"))
     )
 
 
-def _terms() -> Column:
-    """Each word, and the wording as a whole, which settles those that were seen before."""
-    return F.array_append(F.array_distinct(F.split("wording", " ")), F.concat(F.lit("="), "wording"))
+def _each_term() -> Column:
+    """One row for the whole wording, each of its words and each pair of neighbouring words.
+
+    Words lose the vowels after their first letter, as they do when vendors abbreviate them.
+    """
+    short = F.regexp_replace("wording", r"(?<=\S)[aeiou]+", "")
+    pairs = F.regexp_extract_all(short, F.lit(r"(?<!\S)(?=(\S++ \S++))"), 1)
+    terms = F.concat(F.array(F.concat(F.lit("="), "wording")), F.split(short, " "), pairs)
+    return F.explode(F.array_distinct(terms)).alias("term")
 
 
 def _best() -> Column:

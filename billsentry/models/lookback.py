@@ -1,10 +1,11 @@
 """The twelve months before each vendor month, from which the monthly models learn."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from billsentry.functions.money import total
-from billsentry.operators.activity import attributed, vendor_periods
+from billsentry.functions.money import or_zero
+from billsentry.functions.periods import MONTH, month_index
+from billsentry.operators.activity import attributed, spend_in_months, vendor_periods
 from billsentry.operators.joins import spread
 from billsentry.schema import VENDOR
 
@@ -15,29 +16,52 @@ AGES = range(1, LOOKBACK + 1)
 def vendor_lookbacks(headers: DataFrame) -> DataFrame:
     """One row per vendor and month that follows a billed month by at most ``LOOKBACK``.
 
-    ``spend_<n>`` and ``rows_<n>`` describe the month ``n`` months earlier; those for 0 are the
-    outcome and must not become features. ``silent_days`` runs from the last earlier invoice to
-    the month's first day.
+    ``spend``, ``log_spend`` and ``rows`` describe the month itself, so they are outcomes and must
+    not become features. ``log_spend_<n>`` and ``rows_<n>`` describe the month ``n`` months
+    earlier, and ``earlier_spend`` all of those together. ``silent_days`` runs from the last
+    earlier invoice to the month's first day.
     """
-
-    def at(age: int, name: str) -> Column:
-        return F.when(F.col("age") == age, F.col(name))
-
-    last_invoice = F.max(F.when(F.col("age") > 0, F.col("last_invoice_date")))
+    ordered = Window.partitionBy(VENDOR).orderBy("month_index")
+    last_invoice = F.lag("last_invoice_date").over(ordered)
+    earlier = (
+        F.lag(name, age, 0).over(ordered).alias(f"{name}_{age}")
+        for name in ("log_spend", "rows")
+        for age in AGES
+    )
     return (
-        spread(vendor_periods(attributed(headers)), VENDOR)
-        .withColumn("age", F.explode(F.lit([0, *AGES])))
-        .withColumn("period_start", F.add_months("period_start", "age"))
-        .groupBy(VENDOR, "period_start")
-        .agg(
-            F.datediff("period_start", last_invoice).alias("silent_days"),
-            *(total(at(age, "spend")).alias(f"spend_{age}") for age in (0, *AGES)),
-            *(F.max(at(age, "invoice_rows")).alias(f"rows_{age}") for age in (0, *AGES)),
+        _with_idle_months(spread(vendor_periods(attributed(headers)), VENDOR))
+        .withColumn("log_spend", F.log1p(F.greatest(F.col("spend").cast("double"), F.lit(0.0))))
+        .withColumn("month_index", month_index("period_start"))
+        .select(
+            "*",
+            *earlier,
+            spend_in_months(-LOOKBACK, -1).alias("earlier_spend"),
+            last_invoice.alias("last_earlier_date"),
         )
-        .where(F.col("silent_days").isNotNull())
+        .where(F.col("last_earlier_date") >= MONTH.shift("period_start", -LOOKBACK))
+        .withColumn("silent_days", F.datediff("period_start", "last_earlier_date"))
     )
 
 
 def billed(age: int) -> Column:
     """1 if the vendor billed ``age`` months earlier, else 0."""
-    return F.col(f"rows_{age}").isNotNull().cast("double")
+    return F.signum(f"rows_{age}")
+
+
+def _with_idle_months(months: DataFrame) -> DataFrame:
+    """Follow each billed month with the idle ones that can still look back on it."""
+    next_billed = F.lead("billed").over(Window.partitionBy(VENDOR).orderBy("billed"))
+    last_idle = F.least(MONTH.shift(next_billed, -1), MONTH.shift("billed", LOOKBACK))
+    is_billed = F.col("period_start") == F.col("billed")
+    return (
+        months.withColumnRenamed("period_start", "billed")
+        .withColumn("last_idle", last_idle)
+        .withColumn("period_start", F.explode(MONTH.series("billed", "last_idle")))
+        .select(
+            VENDOR,
+            "period_start",
+            "last_invoice_date",
+            or_zero(F.when(is_billed, F.col("spend"))).alias("spend"),
+            F.when(is_billed, F.col("invoice_rows")).otherwise(0).alias("rows"),
+        )
+    )

@@ -25,7 +25,8 @@ def missed_bill_risk(headers: DataFrame, first_month: date, last_month: date) ->
     cases = materialize(
         vendor_lookbacks(headers)
         .where((month <= last_month) & (sum(map(billed, STREAK)) == len(STREAK)))
-        .select(VENDOR, month, (1 - billed(0)).alias("label"), F.array(*_traits()).alias("traits"))
+        .withColumns({"label": 1 - F.signum("rows"), "traits": F.array(*_traits())})
+        .select(VENDOR, month, "label", "traits")
     )
     features = array_to_vector(F.col("traits"))
     training = materialize(cases.where(month < first_month).groupBy("label", "traits").count())

@@ -17,6 +17,8 @@ MIN_VARIANCE = 0.01
 # Heavy tails, so that one extreme facet does not drown an invoice that is odd in several.
 TAIL_FREEDOM = 4
 
+_BILL = ("invoice_id", VENDOR, "invoice_date", "total_amount")
+
 
 def rank_unusual_invoices(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Every current header that has a vendor, ranked from the most unusual.
@@ -49,12 +51,12 @@ def rank_unusual_invoices(headers: DataFrame, lines: DataFrame) -> DataFrame:
         F.struct(F.col(f"{facet}_score").alias("score"), F.lit(facet).alias("facet"))
         for facet in FACETS
     )
-    scored = (
+    scored = materialize(
         lookup(measured, profiles, [VENDOR])
         .withColumns(scores)
-        .withColumn("score", F.round(sum(map(F.col, scores)), 4))
+        .withColumn("score", _rounded(sum(map(F.col, scores))))
         .withColumn("main_reason", F.when(F.col("score") > 0, F.greatest(*reasons)["facet"]))
-        .select("invoice_id", VENDOR, "invoice_date", "total_amount", "score", "main_reason", *scores)
+        .select(*_BILL, "score", "main_reason", *scores)
     )
     ranked = number_rows(scored, [F.desc("score"), "invoice_id"], "position")
     return ranked.select((F.col("position") + 1).alias("unusual_rank"), *scored.columns)
@@ -72,7 +74,7 @@ def _measure(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
     owners = bills.select("invoice_id", VENDOR)
     purchases = current_lines(lines, through=ITEM).select("invoice_id", ITEM).dropna().distinct()
-    purchases = lookup(purchases, owners, ["invoice_id"])
+    purchases = materialize(lookup(purchases, owners, ["invoice_id"]))
     habits = purchases.groupBy(VENDOR, ITEM).agg(F.count("invoice_id").alias("times_bought"))
     rarity = (
         lookup(purchases, habits, [VENDOR, ITEM])
@@ -83,10 +85,7 @@ def _measure(headers: DataFrame, lines: DataFrame) -> DataFrame:
         lookup(bills, gaps, [VENDOR, "invoice_date"], "left")
         .join(rarity, "invoice_id", "left")
         .select(
-            "invoice_id",
-            VENDOR,
-            "invoice_date",
-            "total_amount",
+            *_BILL,
             F.asinh("total_amount").alias("amount"),
             F.asinh("gap_days").alias("timing"),
             F.asinh(F.datediff("due_date", "invoice_date")).alias("terms"),
@@ -109,4 +108,9 @@ def _surprise(facet: str, prior_variance: float) -> Column:
     other_squares = F.greatest(usual["squares"] - own_squares, F.lit(0.0))
     variance = (other_squares + PRIOR_INVOICES * prior_variance) / (PRIOR_INVOICES + n - 2)
     surprise = (TAIL_FREEDOM + 1) / 2 * F.log1p(own_squares / variance / TAIL_FREEDOM)
-    return F.coalesce(F.when(n > 1, F.round(surprise, 4)), F.lit(0.0))
+    return F.coalesce(F.when(n > 1, _rounded(surprise)), F.lit(0.0))
+
+
+def _rounded(score: Column) -> Column:
+    """Four decimals, so that the order of summation decides no rank. Cheaper than ``round``."""
+    return F.rint(score * 1e4) / 1e4

@@ -16,18 +16,12 @@ from billsentry.operators.joins import spread
 from billsentry.schema import VENDOR
 
 
-def invoice_date_range(rows: DataFrame) -> tuple[Column, Column]:
-    """The table's earliest and latest ``invoice_date`` as constants, null if it has none.
+def latest_invoice_date(rows: DataFrame) -> Column:
+    """The table's latest ``invoice_date``, which reports treat as today.
 
-    This runs one scan of that column. As constants, the dates fold into every filter on them.
+    As a subquery it shares any shuffle behind ``rows`` with the rest of the plan.
     """
-    earliest, latest = rows.agg(F.min("invoice_date"), F.max("invoice_date")).first()
-    return F.lit(earliest).cast("date"), F.lit(latest).cast("date")
-
-
-def latest_invoice_date(rows: DataFrame) -> Column:
-    """The table's latest ``invoice_date``, which reports treat as today."""
-    return invoice_date_range(rows)[1]
+    return rows.agg(F.max("invoice_date")).scalar()
 
 
 @dataclass(frozen=True)
@@ -41,9 +35,11 @@ class Calendar:
     def of(cls, rows: DataFrame) -> "Calendar":
         """From the first day of the earliest month through the first day after the latest.
 
-        ``rows`` are headers or vendor days; those without a vendor count too.
+        ``rows`` are headers or vendor days; those without a vendor count too. This runs one scan
+        of their dates, so that the bounds are constants that fold into every filter on them.
         """
-        earliest, latest = invoice_date_range(rows)
+        bounds = rows.agg(F.min("invoice_date"), F.max("invoice_date")).first()
+        earliest, latest = (F.lit(day).cast("date") for day in bounds)
         return cls(MONTH.start(earliest), MONTH.shift(MONTH.start(latest), 1))
 
     def widened(self, other: "Calendar") -> "Calendar":

@@ -13,14 +13,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
     Adaptive execution splits an oversized join partition only if both sides come straight from
     a shuffle and no later step relies on their partitioning. A table that was just aggregated
-    by ``keys`` needs no shuffle, so a plain join would send a hot key to one task. Joining on
-    the keys packed into a struct meets both conditions. Spark still broadcasts ``table`` when
-    its size is below the session's threshold.
+    by ``keys`` needs no shuffle, so a plain join would send a hot key to one task. A null-safe
+    join partitions on expressions of its own, which meets both conditions. Spark still
+    broadcasts ``table`` when its size is below the session's threshold.
 
     Null keys match each other.
     """
-    packed = table.withColumn("_key", F.struct(*keys)).drop(*keys)
-    return rows.join(packed, F.struct(*keys) == F.col("_key"), how).drop("_key")
+    aliases = {key: f"_{key}" for key in keys}
+    same_keys = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    return rows.join(table.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -31,18 +32,18 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
-def number_copies(rows: DataFrame, name: str, chunk_rows: int = 10_000) -> DataFrame:
-    """Number the copies of each row from 0, however many there are.
+def count_copies(rows: DataFrame) -> DataFrame:
+    """The distinct rows, each with its number of ``copies``."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
-    Copies are counted instead of sorted, then written out again in chunks spread over the tasks.
+
+def expand_copies(counted: DataFrame, chunk_rows: int = 10_000) -> DataFrame:
+    """Undo :func:`count_copies`, numbering the copies of each row from 0 as ``copy``.
+
+    A row with very many copies is written out in chunks that are spread over the tasks.
     """
-    last = F.col("_copies") - 1
-    chunks = (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_from", F.explode(F.sequence(F.lit(0), last, F.lit(chunk_rows))))
-    )
+    columns = [name for name in counted.columns if name != "copies"]
+    last = F.col("copies") - 1
+    chunks = counted.withColumn("_from", F.explode(F.sequence(F.lit(0), last, F.lit(chunk_rows))))
     numbers = F.sequence("_from", F.least(F.col("_from") + chunk_rows - 1, last))
-    return spread(chunks, *rows.columns, "_from").select(
-        *rows.columns, F.explode(numbers).alias(name)
-    )
+    return spread(chunks, *columns, "_from").select(*columns, F.explode(numbers).alias("copy"))

@@ -46,10 +46,10 @@ def linked_vendor_groups(headers: DataFrame, links: DataFrame) -> DataFrame:
     return lookup(grouped, sizes, ["group_vendor_id"], "left").fillna({"group_size": 1})
 
 
-def under_group_ids(headers: DataFrame, links: DataFrame) -> DataFrame:
-    """The headers with each vendor replaced by the smallest id of its group."""
+def under_group_ids(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows with each vendor among :func:`group_members` replaced by its group's id."""
     return (
-        lookup(headers, group_members(links), [VENDOR], "left")
+        lookup(rows, members, [VENDOR], "left")
         .withColumn(VENDOR, F.coalesce("group_vendor_id", VENDOR))
         .drop("group_vendor_id")
     )

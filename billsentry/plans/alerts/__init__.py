@@ -9,7 +9,7 @@ from billsentry.operators import vendor_groups
 from billsentry.operators.activity import vendor_days
 from billsentry.operators.calendars import Calendar
 from billsentry.rules.accrual import accrual_alerts
-from billsentry.rules.feed import alert_feed, numbered_feed
+from billsentry.rules.feed import alert_feed, numbered_feed, vendor_group_feed
 from billsentry.rules.increase import increase_alerts
 from billsentry.rules.overdue import overdue_alerts
 from billsentry.rules.silence import silence_alerts
@@ -83,4 +83,4 @@ def linked_vendor_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def alerts_by_vendor_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """All five rules per linked business, so that a change of vendor id raises no false alerts."""
     ledger = Ledger(spark, data_dir)
-    return alert_feed(vendor_groups.under_group_ids(ledger.headers, ledger.links), ledger.lines)
+    return vendor_group_feed(ledger.headers, ledger.lines, ledger.links)

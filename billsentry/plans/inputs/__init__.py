@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from billsentry.functions import cells
 from billsentry.jobs.quarantine import quarantine_headers, read_quarantined_headers
+from billsentry.jobs.uploads import load_uploads
 from billsentry.reports import quality
 from billsentry.schema import HEADER_CELLS, LINE_CELLS
 from billsentry.session import work_folder
@@ -30,17 +31,19 @@ def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_invoices(spark: SparkSession, data_dir: str, dates: bool = True) -> DataFrame:
     """The records of all uploaded invoice files as one typed table.
 
-    :func:`rejected_uploads` reports what was left out. With ``dates=False`` dates stay text.
+    What is left out is reported in the shared folder. With ``dates=False`` dates stay text.
     """
-    return UploadedRecords.of(Ledger(spark, data_dir).uploads, INVOICE_CSV).rows(dates)
+    report_dir = work_folder(spark, "upload-report")
+    return load_uploads(Ledger(spark, data_dir).uploads, INVOICE_CSV, report_dir, dates)
 
 
 def read_line_items(spark: SparkSession, data_dir: str, dates: bool = True) -> DataFrame:
     """The records of all uploaded line item files as one typed table.
 
-    :func:`rejected_uploads` reports what was left out. With ``dates=False`` dates stay text.
+    What is left out is reported in the shared folder. With ``dates=False`` dates stay text.
     """
-    return UploadedRecords.of(Ledger(spark, data_dir).uploads, LINE_ITEM_CSV).rows(dates)
+    report_dir = work_folder(spark, "upload-report")
+    return load_uploads(Ledger(spark, data_dir).uploads, LINE_ITEM_CSV, report_dir, dates)
 
 
 def rejected_uploads(spark: SparkSession, data_dir: str) -> DataFrame:

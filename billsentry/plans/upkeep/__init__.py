@@ -1,5 +1,6 @@
 """Queries that store a table, apply later rows or corrections to it, and read it back."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,17 +12,25 @@ from billsentry.jobs.refresh import AlertStore
 from billsentry.operators.current import received_before
 from billsentry.reports.alert_views import feed_difference
 from billsentry.rules.feed import alert_feed
-from billsentry.session import work_folder
+from billsentry.session import materialize, work_folder
 from billsentry.sources.ledger import Ledger
 
 
-def apply_invoice_corrections(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """The stored table of current invoices after the corrections are merged in, batch by batch."""
+def apply_invoice_corrections(
+    spark: SparkSession,
+    data_dir: str,
+    cutoffs: Sequence[date] = (date(2023, 1, 1), date(2024, 1, 1)),
+) -> DataFrame:
+    """The stored table of current invoices after all corrections are merged in, batch by batch.
+
+    A new batch starts with the corrections made on each of the ``cutoffs``.
+    """
     ledger = Ledger(spark, data_dir)
     table = InvoiceTable(spark, work_folder(spark, "invoices"))
     table.load(ledger.headers)
-    for batch in range(batches):
-        table.merge(ledger.corrections.where(F.pmod("correction_id", batches) == batch), str(batch))
+    passed = sum(((F.to_date("corrected_at") >= day).cast("int") for day in cutoffs), F.lit(0))
+    for batch in range(len(cutoffs) + 1):
+        table.merge(ledger.corrections.where(passed == batch), str(batch))
     return table.read()
 
 
@@ -35,7 +44,7 @@ def invoice_correction_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def correction_alert_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that vanish or appear once redeliveries are dropped and corrections applied."""
     ledger = Ledger(spark, data_dir)
-    corrected = corrected_headers(ledger.headers, ledger.corrections)
+    corrected = materialize(corrected_headers(ledger.headers, ledger.corrections))
     return feed_difference(
         alert_feed(ledger.headers, ledger.lines), alert_feed(corrected, ledger.lines)
     )

@@ -1,21 +1,20 @@
 """Checks on the inputs, whose faults the alert rules pass over in silence."""
 
 from collections.abc import Mapping
+from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billsentry.functions.cells import is_date_column, text_cell, typed_column
+from billsentry.functions.cells import amount_cell, date_cell, is_date_column, text_cell
 from billsentry.operators.current import current_headers, current_lines
 from billsentry.schema import ITEM, TOTAL
 
 
 def input_quality(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
     """Missing, invalid and distinct values and the date range of every text column."""
-    first, *others = (_column_quality(name, rows) for name, rows in raw_tables.items())
-    for other in others:
-        first = first.unionByName(other)
-    return first
+    return reduce(DataFrame.unionByName, starmap(_column_quality, raw_tables.items()))
 
 
 def line_reconciliation(headers: DataFrame, lines: DataFrame) -> DataFrame:
@@ -72,39 +71,37 @@ def mapping_conflicts(lines: DataFrame) -> DataFrame:
 
 
 def _column_quality(table: str, raw: DataFrame) -> DataFrame:
-    """All columns are profiled in one scan, as one long table of cells."""
+    """All columns are profiled in one scan. Equal cells are counted first and typed only once."""
     names = [name for name, stored_as in raw.dtypes if stored_as == "string"]
-
-    def cell(place: int, name: str) -> Column:
-        return F.struct(
-            F.lit(place).alias("place"),
-            typed_column(name).cast("string").alias("value"),
-            text_cell(F.col(name)).isNull().alias("is_missing"),
-        )
+    cell, name = F.col("cell"), F.col("column_name")
+    is_date, is_amount = name.isin(*filter(is_date_column, names)), name == "total_amount"
+    is_text, is_missing = ~is_date & ~is_amount, text_cell(cell).isNull()
+    # Different spellings can give one date or amount, while different texts stay different.
+    value = F.coalesce(F.unix_date("day"), "amount")
 
     def cells_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")))
 
-    is_date = F.lit([is_date_column(name) for name in names])[F.col("place")]
-    day = F.when(is_date, F.col("value")).cast("date")
     profile = (
-        raw.select(F.inline(F.array(*(cell(*named) for named in enumerate(names)))))
-        .groupBy("place", "value", "is_missing")
+        raw.select(F.posexplode(F.array(*names)).alias("place", "cell"))
+        .groupBy("place", "cell")
         .count()
-        .groupBy("place")
+        .withColumn("column_name", F.lit(names)[F.col("place")])
+        .withColumn("day", F.when(is_date, date_cell(cell)))
+        .withColumn("amount", F.when(is_amount, amount_cell(cell)))
+        .groupBy(name)
         .agg(
             F.sum("count").alias("row_count"),
-            cells_where(F.col("is_missing")).alias("missing"),
-            cells_where(F.col("value").isNull() & ~F.col("is_missing")).alias("invalid"),
-            F.count("value").alias("distinct_values"),
-            F.min(day).alias("earliest"),
-            F.max(day).alias("latest"),
+            cells_where(is_missing).alias("missing"),
+            cells_where(~is_text & ~is_missing & value.isNull()).alias("invalid"),
+            (F.count_if(is_text & ~is_missing) + F.count_distinct(value)).alias("distinct_values"),
+            F.min("day").alias("earliest"),
+            F.max("day").alias("latest"),
         )
     )
-    columns = raw.sparkSession.tvf.posexplode(F.lit(names)).toDF("place", "column_name")
+    columns = raw.sparkSession.tvf.explode(F.lit(names)).toDF("column_name")
     return (
-        columns.join(profile, "place", "left")
+        columns.join(profile, "column_name", "left")
         .select(F.lit(table).alias("table_name"), "*")
-        .drop("place")
         .fillna(0)
     )

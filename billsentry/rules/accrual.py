@@ -14,11 +14,11 @@ def accrual_alerts(
     headers: DataFrame, lines: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """One alert per prepaid header row. This is the only rule whose alerts can repeat."""
-    return prepaid_headers(headers, lines, settings.accrual_days).select(
-        alert_columns(AlertType.ACCRUAL_ALERT, "invoice_date", _text())
-    )
+    return prepaid_headers(headers, lines, settings.accrual_days).select(accrual_columns())
 
 
-def _text() -> Column:
+def accrual_columns() -> list[Column]:
+    """The alert for a row of :func:`prepaid_headers`."""
     vendor = F.coalesce(VENDOR, F.lit(messages.UNKNOWN_VENDOR))
-    return messages.render(messages.ACCRUAL, vendor=vendor, end=F.col("latest_period_end_date"))
+    text = messages.render(messages.ACCRUAL, vendor=vendor, end=F.col("latest_period_end_date"))
+    return alert_columns(AlertType.ACCRUAL_ALERT, "invoice_date", text)

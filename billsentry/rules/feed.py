@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billsentry.functions.periods import MONTH, QUARTER, Grain
-from billsentry.operators.activity import shared_timelines, vendor_days
+from billsentry.operators.activity import merge_vendor_days, shared_timelines, vendor_days
 from billsentry.operators.calendars import Calendar
 from billsentry.operators.ordering import number_runs
-from billsentry.rules.accrual import accrual_alerts
+from billsentry.operators.service import prepaid_headers
+from billsentry.operators.vendor_groups import group_members, under_group_ids
+from billsentry.rules.accrual import accrual_alerts, accrual_columns
 from billsentry.rules.alert import AlertType, alert_columns
 from billsentry.rules.increase import increase_alerts
 from billsentry.rules.overdue import overdue_alerts, overdue_spells, overdue_text
@@ -35,6 +37,23 @@ def alert_feed(
     return by_vendor.unionByName(accrual_alerts(headers, lines, settings))
 
 
+def vendor_group_feed(
+    headers: DataFrame,
+    lines: DataFrame,
+    links: DataFrame,
+    settings: RuleSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """:func:`alert_feed` with linked vendor ids treated as one vendor, under the smallest of them.
+
+    Ids are replaced in the vendor days and the prepaid headers, which are fewer than all headers.
+    """
+    members = group_members(links)
+    days = merge_vendor_days(under_group_ids(vendor_days(headers), members))
+    prepaid = under_group_ids(prepaid_headers(headers, lines, settings.accrual_days), members)
+    by_vendor = vendor_history_alerts(days, Calendar.of(headers), settings)
+    return by_vendor.unionByName(prepaid.select(accrual_columns()))
+
+
 def vendor_history_alerts(
     days: DataFrame, calendar: Calendar, settings: RuleSettings = DEFAULT_SETTINGS
 ) -> DataFrame:

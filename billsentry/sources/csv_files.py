@@ -56,7 +56,7 @@ def read_export(
     to a single task.
 
     Raises:
-        MissingColumnsError: If any file lacks a required column.
+        MissingColumnsError: If any file lacks a required column, or all are empty.
     """
     path = f"{folder}/{layout.file_name}"
     groups = defaultdict(list)
@@ -67,6 +67,8 @@ def read_export(
         # Spark reads a multi-line file in one task, and rewrites CRLF in fields if lines end in it.
         stitch = file.multiline and (file.crlf or file.file_size > max_task_bytes)
         groups[names, file.multiline, stitch].append(file.file_path)
+    if not groups:
+        raise MissingColumnsError(f"{path} has no header; it needs {', '.join(layout.required)}")
 
     table = spark.createDataFrame([], text_schema(layout.columns)).limit(0)
     for (names, multiline, stitch), files in groups.items():
@@ -98,7 +100,7 @@ def _read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _describe_files(spark: SparkSession, path: str) -> DataFrame:
-    """Per non-empty file: its first line, and whether fields hold line breaks or lines end in CRLF."""
+    """Per non-empty file: its first line, and whether fields span lines or lines end in CRLF."""
     line = F.col("value")
     inner_return = line.contains("\r") & line.rlike(r"\r(?!\z)")
     trait = F.when(csv_text.has_odd_quotes(line) | inner_return, "multiline").when(

@@ -2,10 +2,14 @@
 
 Each batch is published as one version of a :class:`VersionedFolder` and holds only what the
 batch changes, so writing costs in proportion to the batch. A batch carries a label, and a label
-that is already published is skipped: that is what makes a stopped job safe to rerun. Once enough
-batches have piled up they are folded into a new base version.
+that is already published is skipped: that is what makes a stopped job safe to rerun.
+
+Once enough batches have piled up, the recent ones are folded into a version such as
+``000040-_since.7``, which stands for versions 7 to 39.
 """
 
+import logging
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +18,13 @@ from pyspark.sql import functions as F
 from billsentry.operators.joins import lookup
 from billsentry.sources.versions import Version, VersionedFolder
 
-BASE_LABEL = "_base"
+log = logging.getLogger(__name__)
+
 COMPACT_AFTER = 32
+_FOLD = "_since."
 
 
-class BatchedTable:
+class BatchedTable(ABC):
     """The bookkeeping that :class:`KeyedTable` and :class:`SummaryTable` share."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, compact_after: int):
@@ -27,25 +33,35 @@ class BatchedTable:
         self._stored_schema = f"{schema}, _version bigint, _cleared boolean"
         self._compact_after = compact_after
 
-    def read(self) -> DataFrame:
-        """The table as it stands now. Later batches do not change the returned frame."""
-        raise NotImplementedError
+    @abstractmethod
+    def _fold(self, versions: Sequence[Version]) -> DataFrame:
+        """The rows of one batch that has the effect of these consecutive ones."""
 
     def has(self, label: str) -> bool:
         """Whether the batch with this label is already in the table."""
         return self.folder.find(label) is not None
 
-    def compact(self) -> None:
-        """Fold all batches into one version. Reads no longer touch the earlier ones."""
-        self._publish(self.read(), BASE_LABEL)
+    def latest_label(self) -> str | None:
+        """The label of the last batch, if there was one."""
+        labels = (version.label for version in self.folder.newest_first())
+        return next((label for label in labels if not label.startswith(_FOLD)), None)
 
     def _add(self, rows: DataFrame, label: str) -> Version:
         if done := self.folder.find(label):
+            log.info("%s is already published", done.path)
             return done
-        if len(self._live_versions()) > self._compact_after:
-            self.compact()
+        if len(live := self._live_versions()) > self._compact_after:
+            self._compact(live)
         return self._publish(rows, label)
 
+    def _compact(self, live: Sequence[Version]) -> None:
+        """A version larger than all later ones together is left alone, so rewrites are rare."""
+        sizes = [self.folder.size(version) for version in live]
+        first = 0
+        while first < len(live) - 2 and sizes[first] > sum(sizes[first + 1 :]):
+            first += 1
+        self._publish(self._fold(live[first:]), f"{_FOLD}{_covers_from(live[first])}")
+
     def _publish(self, rows: DataFrame, label: str) -> Version:
         with self.folder.publishing(label) as version:
             number = F.lit(version.number).cast("bigint")
@@ -53,13 +69,13 @@ class BatchedTable:
         return version
 
     def _live_versions(self, before: Version | None = None) -> list[Version]:
-        """The latest base and the batches since, oldest first."""
+        """The versions that no fold has replaced, oldest first."""
         live = []
-        for version in self.folder.newest_first():
-            if before is None or version < before:
+        for version in self.folder.attempts():
+            replaced = before is not None and version.number >= _covers_from(before)
+            if not replaced and self.folder.is_published(version):
                 live.insert(0, version)
-                if version.label == BASE_LABEL:
-                    break
+                before = version
         return live
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
@@ -91,7 +107,10 @@ class KeyedTable(BatchedTable):
         self._add(rows, label)
 
     def read(self) -> DataFrame:
-        versions = self._live_versions()
+        """The table as it stands now. Later batches do not change the returned frame."""
+        return self._fold(self._live_versions()).where(F.col("_cleared").isNull()).drop("_cleared")
+
+    def _fold(self, versions: Sequence[Version]) -> DataFrame:
         rows = self._scan(versions)
         if len(versions) > 1:
             rewritten = self._scan(versions[1:]).groupBy(self.keys)
@@ -99,7 +118,7 @@ class KeyedTable(BatchedTable):
             rows = lookup(rows, newest, self.keys, "left").where(
                 F.col("_version") == F.coalesce("_newest", "_version")
             )
-        return rows.where(F.col("_cleared").isNull()).drop("_version", "_cleared", "_newest")
+        return rows.drop("_version", "_newest")
 
 
 class SummaryTable(BatchedTable):
@@ -125,14 +144,23 @@ class SummaryTable(BatchedTable):
         version = self._add(partials, label)
         return self._partials(self._live_versions(before=version)), self._partials([version])
 
-    def partials(self) -> DataFrame:
-        """All stored rows, not merged."""
-        return self._partials(self._live_versions())
+    def partials(self, only: DataFrame | None = None) -> DataFrame:
+        """The stored rows, not merged: all, or those that match a distinct row of ``only``."""
+        rows = self._partials(self._live_versions())
+        return rows if only is None else lookup(rows, only, only.columns, "semi")
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The merged rows, or just those that match one of the distinct rows of ``only``."""
-        rows = self.partials()
-        return self._merge(rows if only is None else lookup(rows, only, only.columns, "semi"))
+        """:meth:`partials`, merged."""
+        return self._merge(self.partials(only))
 
     def _partials(self, versions: Sequence[Version]) -> DataFrame:
         return self._scan(versions).drop("_version", "_cleared")
+
+    def _fold(self, versions: Sequence[Version]) -> DataFrame:
+        return self._merge(self._partials(versions))
+
+
+def _covers_from(version: Version) -> int:
+    """The number of the oldest version that this one stands for."""
+    is_fold = version.label.startswith(_FOLD)
+    return int(version.label.removeprefix(_FOLD)) if is_fold else version.number

@@ -6,17 +6,20 @@ that stops leaves that output in force, and nothing is ever overwritten or delet
 one writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+log = logging.getLogger(__name__)
 
 MARKER = "_PUBLISHED"
 
 _LABEL = re.compile(r"[\w.-]+", re.ASCII)
-_VERSION = re.compile(rf"(\d{{6,}})-({_LABEL.pattern})", re.ASCII)
+_VERSION = re.compile(rf"/((\d{{6,}})-({_LABEL.pattern}))[,}}]", re.ASCII)
 
 
 @dataclass(frozen=True, order=True)
@@ -31,12 +34,13 @@ class VersionedFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._apache = spark._jvm.org.apache
+        self._hadoop_path = self._apache.hadoop.fs.Path
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def newest_first(self) -> Iterator[Version]:
         """The published versions."""
-        return filter(self._is_published, self._attempts())
+        return filter(self.is_published, self.attempts())
 
     def current(self) -> Version:
         """The version in force.
@@ -50,25 +54,44 @@ class VersionedFolder:
 
     def find(self, label: str) -> Version | None:
         """The published version with this label, by which a rerun recognises finished work."""
-        labelled = (version for version in self._attempts() if version.label == label)
-        return next(filter(self._is_published, labelled), None)
+        labelled = (version for version in self.attempts() if version.label == label)
+        return next(filter(self.is_published, labelled), None)
 
     @contextmanager
     def publishing(self, label: str) -> Iterator[Version]:
         """Hand out the next version to fill, and publish it unless the block raises."""
         if not _LABEL.fullmatch(label):
             raise ValueError(f"A label has only letters, digits, '.', '-' and '_': {label!r}")
-        number = max((version.number for version in self._attempts()), default=0) + 1
+        number = max((version.number for version in self.attempts()), default=0) + 1
         version = Version(number, label, f"{self.path}/{number:06d}-{label}")
         yield version
         self._files.create(self._hadoop_path(version.path, MARKER), False).close()
+        log.info("Published %s", version.path)
+
+    def size(self, version: Version) -> int:
+        """The bytes that a version takes."""
+        return self._files.getContentSummary(self._hadoop_path(version.path)).getLength()
 
-    def _attempts(self) -> list[Version]:
+    def attempts(self) -> list[Version]:
+        """All versions, published or not, newest first."""
         root = self._hadoop_path(self.path)
-        entries = self._files.listStatus(root) if self._files.exists(root) else []
-        names = (_VERSION.fullmatch(entry.getPath().getName()) for entry in entries)
-        found = (Version(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in names if name)
+        if not self._files.exists(root):
+            return []
+        # Fetched as one text, "{a,b}": a stream leaves many versions, and each JVM call is slow.
+        paths = self._apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(root))
+        listing = self._apache.commons.lang3.ArrayUtils.toString(paths)
+        found = (
+            Version(int(number), label, f"{self.path}/{name}")
+            for name, number, label in _VERSION.findall(listing)
+        )
         return sorted(found, reverse=True)
 
-    def _is_published(self, version: Version) -> bool:
+    def is_published(self, version: Version) -> bool:
         return self._files.exists(self._hadoop_path(version.path, MARKER))
+
+
+def publish_table(rows: DataFrame, table_dir: str, label: str) -> str:
+    """Write ``rows`` as Parquet to the next version of ``table_dir``, and return its path."""
+    with VersionedFolder(rows.sparkSession, table_dir).publishing(label) as version:
+        rows.write.parquet(version.path)
+    return version.path

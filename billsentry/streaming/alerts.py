@@ -15,7 +15,7 @@ from billsentry.functions.cells import typed
 from billsentry.functions.periods import MONTH, QUARTER
 from billsentry.jobs.history import ServiceHistory, VendorHistory, service_facts
 from billsentry.operators.calendars import Calendar
-from billsentry.rules.accrual import accrual_alerts
+from billsentry.operators.joins import expand_copies
 from billsentry.rules.increase import increase_alerts
 from billsentry.rules.overdue import overdue_alerts
 from billsentry.rules.silence import silence_alerts
@@ -73,16 +73,22 @@ class OverdueAlerts(VendorAlerts):
 
 
 class AccrualAlerts(StreamingJob):
-    """Prepaid invoices, from headers and lines that may arrive any time apart."""
+    """Prepaid invoices, from headers and lines that may arrive any time apart.
+
+    A later row can only extend an invoice's service, so its alerts are amended but never
+    withdrawn. Equal alerts are stored once, with their number.
+    """
 
     inputs = ("invoices", "invoice_lines")
-    schema = ALERT_SCHEMA
+    schema = f"{ALERT_SCHEMA}, copies bigint"
     keys = ("invoice_id",)
 
     def transform(self, invoices: DataFrame, lines: DataFrame) -> DataFrame:
         return service_facts(typed(invoices), typed(lines))
 
     def store(self, batch: DataFrame, label: str) -> None:
-        affected = ServiceHistory(self.spark, f"{self.folder}/service_ends").absorb(batch, label)
-        alerts = accrual_alerts(affected.headers, affected.lines, self.settings)
-        self.table.upsert(alerts, label, clear=affected.ids)
+        history = ServiceHistory(self.spark, f"{self.folder}/service_ends", self.settings)
+        self.table.upsert(history.absorb(batch, label).alerts, label)
+
+    def read(self) -> DataFrame:
+        return expand_copies(super().read()).drop("copy")

@@ -57,6 +57,12 @@ def test_an_absent_column_is_named_with_its_file(spark, tmp_path):
         read_export(spark, str(tmp_path), LINE_ITEM_CSV)
 
 
+def test_an_export_without_any_header_is_not_taken_for_one_without_rows(spark, tmp_path):
+    write_parts(tmp_path, "", "\n")
+    with pytest.raises(MissingColumnsError, match="has no header"):
+        read_export(spark, str(tmp_path), LINE_ITEM_CSV)
+
+
 def test_export_and_read_is_an_exact_round_trip(spark, messy, tmp_path):
     messy.export_csv(str(tmp_path))
     for layout, table in ((INVOICE_CSV, messy.headers), (LINE_ITEM_CSV, messy.lines)):

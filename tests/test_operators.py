@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from billsentry import typed
-from billsentry.operators.joins import number_copies
+from billsentry.operators.joins import count_copies, expand_copies
 from billsentry.operators.ordering import exact_medians, number_rows, number_runs, with_neighbour
 from billsentry.operators.vendor_groups import group_members
 from billsentry.schema import VENDOR
@@ -36,7 +36,7 @@ def test_neighbours_reach_across_chunks_but_not_across_groups(spark, step):
 
 def test_copies_are_numbered_across_chunks(spark):
     rows = spark.createDataFrame([("a",)] * 7 + [(None,)] * 3 + [("b",)], "value string")
-    assert bag(number_copies(rows, "copy", chunk_rows=3)) == Counter(
+    assert bag(expand_copies(count_copies(rows), chunk_rows=3)) == Counter(
         (value, copy) for value, copies in (("a", 7), (None, 3), ("b", 1)) for copy in range(copies)
     )
 

@@ -59,3 +59,20 @@ def test_summaries_add_up_each_batch_once(spark, tmp_path, frame, compact_after)
     assert bag(summed(earlier)) == {("a", 2): 1, ("one", 10): 1, ("two", 10): 1}
     assert bag(added) == {("a", 1): 1, ("three", 10): 1}
     assert bag(table.read(only=frame(("a", 0)).select("key"))) == {("a", 3): 1}
+
+
+def test_small_batches_are_folded_without_rewriting_a_large_one(spark, tmp_path, frame):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_after=2)
+    table.upsert(spark.range(20_000).selectExpr("string(id) AS key", "id AS value"), "large")
+    table.upsert(frame(("1", -1)), "first", clear=frame(("2", 0)))
+    for number in range(3):
+        table.upsert(frame(("3", -number)), f"later-{number}")
+
+    rows = table.read()
+    assert {file.split("/")[-2] for file in rows.inputFiles()} == {
+        "000001-large",
+        "000006-_since.2",
+        "000007-later-2",
+    }
+    assert sorted(rows.where("value < 5").collect()) == [("0", 0), ("1", -1), ("3", -2), ("4", 4)]
+    assert table.has("first") and table.latest_label() == "later-2"
