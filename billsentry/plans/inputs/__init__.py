@@ -83,3 +83,8 @@ def invoice_line_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 def line_item_mapping_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines that are mapped to more than one canonical item."""
     return quality.mapping_conflicts(Ledger(spark, data_dir).lines)
+
+
+def month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each month's invoices were one, two and more months later."""
+    return quality.month_completeness(Ledger(spark, data_dir).headers)

@@ -66,6 +66,16 @@ def day_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.day_threshold_sweep(ledger.headers, ledger.lines)
 
 
+def spend_multiple_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert counts of each tier of the spend rule under other multiples of the average."""
+    return tuning.spend_multiple_sweep(Ledger(spark, data_dir).headers)
+
+
+def overdue_grace_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overdue alerts and false alarms that remain after some days of grace."""
+    return tuning.overdue_grace_sweep(Ledger(spark, data_dir).headers)
+
+
 def spend_increase_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three items whose spend rose most behind each spend alert."""
     ledger = Ledger(spark, data_dir)
@@ -134,3 +144,8 @@ def vendor_lifecycle_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def clipped_spend_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's normal monthly spend, with extreme months dropped."""
     return vendors.clipped_spend_baseline(Ledger(spark, data_dir).headers)
+
+
+def spend_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vendors whose monthly spend has risen or fallen for good, as opposed to a single spike."""
+    return vendors.spend_level_shifts(Ledger(spark, data_dir).headers)

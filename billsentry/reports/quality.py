@@ -4,10 +4,12 @@ from collections.abc import Mapping
 from functools import reduce
 from itertools import starmap
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billsentry.functions.cells import amount_cell, date_cell, is_date_column, text_cell
+from billsentry.functions.money import or_zero
+from billsentry.functions.periods import MONTH, month_index
 from billsentry.operators.current import current_headers, current_lines
 from billsentry.schema import ITEM, TOTAL
 
@@ -70,6 +72,30 @@ def mapping_conflicts(lines: DataFrame) -> DataFrame:
     )
 
 
+def month_completeness(headers: DataFrame) -> DataFrame:
+    """How many of a month's headers, and how much spend, had arrived so many months later.
+
+    There is a row for each delay at which more arrived; early and migrated rows count at 0. This
+    tells how far back late rows still change the alerts, and so which months to backfill.
+    """
+    delay = F.greatest(month_index("received_at") - month_index("invoice_date"), F.lit(0))
+    month = Window.partitionBy("period_start")
+    so_far = month.orderBy("months_later")
+    arrived = F.sum("rows").over(so_far)
+    return (
+        headers.where(F.col("invoice_date").isNotNull())
+        .groupBy(MONTH.start("invoice_date").alias("period_start"), delay.alias("months_later"))
+        .agg(F.count("*").alias("rows"), F.sum("total_amount").alias("spend"))
+        .select(
+            "period_start",
+            "months_later",
+            arrived.alias("arrived_rows"),
+            (arrived / F.sum("rows").over(month)).alias("arrived_share"),
+            or_zero(F.sum("spend").over(so_far)).alias("arrived_spend"),
+        )
+    )
+
+
 def _column_quality(table: str, raw: DataFrame) -> DataFrame:
     """All columns are profiled in one scan. Equal cells are counted first and typed only once."""
     names = [name for name, stored_as in raw.dtypes if stored_as == "string"]

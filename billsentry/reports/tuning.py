@@ -1,6 +1,7 @@
 """What the rules would find under other thresholds or at other times."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,13 +11,16 @@ from billsentry.functions.periods import MONTH, month_index
 from billsentry.operators.activity import spend_in_months, vendor_days, vendor_timelines
 from billsentry.operators.calendars import Calendar
 from billsentry.operators.service import prepaid_headers
+from billsentry.reports.overdue import overdue_episodes
 from billsentry.rules.alert import AlertType
-from billsentry.rules.increase import first_judged_month, is_large
+from billsentry.rules.increase import first_judged_month, in_tier, is_large, judged_months
 from billsentry.rules.settings import DEFAULT_SETTINGS, RuleSettings
 from billsentry.rules.silence import returns_after_silence
-from billsentry.schema import VENDOR
+from billsentry.schema import AMOUNT, VENDOR
 
 DEFAULT_THRESHOLDS = (30, 45, 60, 90, 120, 180, 365)
+DEFAULT_MULTIPLES = tuple(map(Decimal, ("0.5", "1", "1.5", "2", "3", "5", "8")))
+DEFAULT_GRACES = (0, 3, 7, 14, 30)
 
 
 def day_threshold_sweep(
@@ -47,6 +51,57 @@ def day_threshold_sweep(
     )
 
 
+def spend_multiple_sweep(
+    headers: DataFrame,
+    multiples: Sequence[Decimal] = DEFAULT_MULTIPLES,
+    settings: RuleSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Alerts and vendors that each tier of the increase rule gives at each multiple.
+
+    A tier is named by its lower bound. Set against its ``judged_months``, the alerts show where
+    a multiple is so low that even flat spend trips it.
+    """
+    spend = F.col("spend")
+    tiers = (F.when(in_tier(spend, tier, settings), tier.above) for tier in settings.spend_tiers)
+    trips = spend * settings.average_months > F.col("window_spend") * F.col("multiple")
+    return (
+        judged_months(vendor_days(headers), Calendar.of(headers), settings)
+        .withColumn("tier_above", F.explode(F.array(*tiers).cast(f"array<{AMOUNT}>")))
+        .where(F.col("tier_above").isNotNull())
+        .withColumn("multiple", F.explode(F.lit(list(set(multiples))).cast("array<decimal(6,2)>")))
+        .groupBy("tier_above", "multiple")
+        .agg(
+            F.count("*").alias("judged_months"),
+            F.count_if(trips).alias("alerts"),
+            F.count_distinct(F.when(trips, F.col(VENDOR))).alias("vendor_count"),
+        )
+    )
+
+
+def overdue_grace_sweep(
+    headers: DataFrame,
+    graces: Sequence[int] = DEFAULT_GRACES,
+    settings: RuleSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """What remains of the overdue rules if they wait some days before their first alert.
+
+    ``false_alarms`` counts the remaining episodes whose bill still came within its period.
+    """
+    alerts = F.col("alert_days") - F.col("grace_days")
+    return (
+        overdue_episodes(headers, settings)
+        .withColumn("grace_days", F.explode(F.lit(sorted(set(graces)))))
+        .where(alerts > 0)
+        .groupBy("grain", "grace_days")
+        .agg(
+            F.sum(alerts).alias("alerts"),
+            F.count("*").alias("episodes"),
+            F.count_if(F.col("outcome") == "late").alias("false_alarms"),
+            F.count_distinct(VENDOR).alias("vendor_count"),
+        )
+    )
+
+
 def month_to_date_first_crossing(
     headers: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from billsentry.operators.activity import (
     vendor_periods,
 )
 from billsentry.operators.calendars import with_running_totals
+from billsentry.operators.current import current_headers
 from billsentry.rules.settings import DEFAULT_SETTINGS, RuleSettings
 from billsentry.schema import VENDOR
 from billsentry.session import materialize
@@ -136,3 +137,41 @@ def clipped_spend_baseline(headers: DataFrame, deviations: Decimal = Decimal("2.
             spends[F.col("clipped.first") + F.col("clipped.kept") - 1].alias("high_spend"),
         )
     )
+
+
+def spend_level_shifts(headers: DataFrame, significance: float = 0.05) -> DataFrame:
+    """Vendors whose monthly spend has moved to a new level for good, and since when.
+
+    This is the rank test of Pettitt, "A Non-Parametric Approach to the Change-Point Problem"
+    (1979), on the billed months of current headers. A single spike, which is enough for a spend
+    alert, hardly moves it. Of equally good splits the earliest counts.
+    """
+    vendor = Window.partitionBy(VENDOR)
+    # The vendor's months below this one, less those above it.
+    upwards, downwards = vendor.orderBy("spend"), vendor.orderBy(F.desc("spend"))
+    standing = F.rank().over(upwards) - F.rank().over(downwards)
+    earlier = vendor.orderBy("period_start").rowsBetween(Window.unboundedPreceding, -1)
+    split = F.struct((-F.abs("rise")).alias("order"), F.col("period_start").alias("month"), "rise")
+    months = F.count("*").over(vendor)
+    p_value = 2 * F.exp(-6 * F.col("split.rise") ** 2 / (months**3 + months**2))
+    shifted = F.col("period_start") >= F.col("split.month")
+    return (
+        vendor_periods(attributed(current_headers(headers)))
+        .withColumn("standing", standing)
+        .withColumn("rise", F.zeroifnull(-F.sum("standing").over(earlier)))
+        .withColumn("split", F.min(split).over(vendor))
+        .withColumn("p_value", p_value)
+        .where(F.col("p_value") < significance)
+        .groupBy(
+            VENDOR,
+            F.col("split.month").alias("shift_month"),
+            F.when(F.col("split.rise") > 0, "up").otherwise("down").alias("direction"),
+            "p_value",
+        )
+        .agg(
+            F.count_if(~shifted).alias("months_before"),
+            F.count_if(shifted).alias("months_since"),
+            F.median(F.when(~shifted, F.col("spend"))).alias("median_before"),
+            F.median(F.when(shifted, F.col("spend"))).alias("median_since"),
+        )
+    )

@@ -16,20 +16,23 @@ from billsentry.rules.settings import DEFAULT_SETTINGS, RuleSettings, SpendTier
 from billsentry.schema import VENDOR
 
 
+def in_tier(spend: Column, tier: SpendTier, settings: RuleSettings) -> Column:
+    """Whether ``spend`` is judged by this tier."""
+    large_enough = (spend >= settings.spend_floor) & (spend > tier.above)
+    return large_enough if tier.below is None else large_enough & (spend < tier.below)
+
+
 def is_large(spend: Column, window_spend: Column, settings: RuleSettings) -> Column:
     """Whether ``spend`` trips its tier, given the spend of the whole averaging window.
 
     The average is never divided out, so the comparison is exact.
     """
-
-    def trips(tier: SpendTier) -> Column:
-        in_tier = spend > tier.above
-        if tier.below is not None:
-            in_tier &= spend < tier.below
-        return in_tier & (spend * settings.average_months > window_spend * tier.multiple)
-
-    any_tier = reduce(or_, map(trips, settings.spend_tiers), F.lit(False))
-    return (spend >= settings.spend_floor) & any_tier
+    scaled = spend * settings.average_months
+    trips = (
+        in_tier(spend, tier, settings) & (scaled > window_spend * tier.multiple)
+        for tier in settings.spend_tiers
+    )
+    return reduce(or_, trips, F.lit(False))
 
 
 def first_judged_month(calendar: Calendar, settings: RuleSettings) -> Column:
@@ -37,10 +40,8 @@ def first_judged_month(calendar: Calendar, settings: RuleSettings) -> Column:
     return MONTH.shift(calendar.start, settings.average_months - 1)
 
 
-def large_months(
-    days: DataFrame, calendar: Calendar, settings: RuleSettings = DEFAULT_SETTINGS
-) -> DataFrame:
-    """The vendor months that trip the rule, with ``spend`` and ``window_spend``.
+def judged_months(days: DataFrame, calendar: Calendar, settings: RuleSettings) -> DataFrame:
+    """The billed vendor months that have a full window, with ``spend`` and ``window_spend``.
 
     Idle months add nothing and cannot fire, so they are never filled in.
     """
@@ -51,10 +52,17 @@ def large_months(
         .withColumn("month_index", month_index("period_start"))
         .withColumn("window_spend", spend_in_months(1 - settings.average_months, 0))
         .where(F.col("period_start") >= first_judged_month(calendar, settings))
-        .where(is_large(F.col("spend"), F.col("window_spend"), settings))
     )
 
 
+def large_months(
+    days: DataFrame, calendar: Calendar, settings: RuleSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The :func:`judged_months` that trip the rule."""
+    trips = is_large(F.col("spend"), F.col("window_spend"), settings)
+    return judged_months(days, calendar, settings).where(trips)
+
+
 def increase_alerts(
     days: DataFrame, calendar: Calendar, settings: RuleSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
