@@ -39,8 +39,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("billsentry").setLevel(logging.INFO)
+    spark = build_session(config={"spark.app.name": f"billsentry {args.command}"})
     try:
-        print(args.run(build_session(), args) or args.output_dir)
+        print(args.run(spark, args) or args.output_dir)
     except MissingColumnsError as error:
         raise SystemExit(f"billsentry: {error}") from error
 
@@ -105,7 +106,7 @@ def _query(spark: SparkSession, args: Namespace) -> str:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="billsentry", description="Alerts and reports over invoices.")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def add(name: str, run: Callable, uses_rules: bool = True) -> ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)

@@ -10,10 +10,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Every quantifier is possessive, so matching needs linear time and no stack at any length.
-_QUOTED = r'(?:"(?:[^"]++|"")*+")?+'
+_OPENED = r'"(?:[^"]++|"")*+'
+_QUOTED = rf'(?:{_OPENED}")?+'
 _FIELD = rf"{_QUOTED}(?:[^,\r\n]++|\r(?!\n))*+"
 _NEXT_RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 _NEXT_FIELD = rf"({_QUOTED}[^,]*+),"
+_UNFINISHED_RECORD = rf'\A(?:{_QUOTED}(?!")[^,]*+,)*+{_OPENED}\z'
 
 
 def records(text: Column) -> Column:
@@ -33,12 +35,13 @@ def is_blank(line: Column) -> Column:
 
 def has_odd_quotes(line: Column) -> Column:
     """Whether a line is the first or last of a record that spans several."""
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    return line.contains('"') & (quotes % 2 == 1)
 
 
 def ends_in_open_field(line: Column) -> Column:
     """Whether the first line of a record stops inside a properly opened quoted field."""
-    return line.rlike(r'\A(?:(?:"(?:[^"]++|"")*+"|[^,"]*+),)*+"(?:[^"]++|"")*+\z')
+    return line.contains('"') & line.rlike(_UNFINISHED_RECORD)
 
 
 def fields(record: Column) -> Column:
@@ -51,3 +54,8 @@ def unquote(field: Column) -> Column:
     """The value of a field."""
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def once(value: Column) -> Column:
+    """A costly value as a generated column, which is not copied into every filter on it."""
+    return F.explode(F.array(value))

@@ -1,4 +1,4 @@
-"""What the rules must remember of past invoices to judge new ones.
+"""What the rules must remember of past invoices to assess new ones.
 
 Incremental refreshes and alert streams keep these summaries instead of rereading old invoices.
 Taking in a batch tells them whose alerts it can have changed, and gives the full history of just
@@ -29,7 +29,7 @@ from billsentry.sources.tables import SummaryTable
 
 @dataclass(frozen=True)
 class AffectedVendors:
-    """The ``vendors`` to judge again, all their vendor ``days``, and everyone's ``calendar``."""
+    """The ``vendors`` to assess again, all their vendor ``days``, and everyone's ``calendar``."""
 
     vendors: DataFrame
     days: DataFrame
@@ -68,8 +68,8 @@ class VendorHistory:
         # An earlier start completes averaging windows and the first quarter. A later horizon
         # lengthens the spells that follow a bill in its old quarter or in the one before.
         day = F.col("invoice_date")
-        unjudged_months = max(self._settings.average_months, QUARTER.months) - 1
-        near_start = day < MONTH.shift(before.start, unjudged_months)
+        unassessed_months = max(self._settings.average_months, QUARTER.months) - 1
+        near_start = day < MONTH.shift(before.start, unassessed_months)
         near_horizon = day >= QUARTER.shift(QUARTER.start(before.horizon), -1)
         return ((now.start < before.start) & near_start) | (
             (now.horizon > before.horizon) & near_horizon
@@ -90,9 +90,9 @@ class ServiceHistory:
 
     def absorb(self, facts: DataFrame, label: str) -> AffectedInvoices:
         """Take in a batch of :func:`service_facts`, once per label."""
-        _, added = self._table.add(_merge_service_facts(facts), label)
+        earlier, added = self._table.add(_merge_service_facts(facts), label)
         ids = added.select("invoice_id").distinct()
-        known = materialize(self._table.partials(only=ids))
+        known = added.unionByName(materialize(lookup(earlier, ids, ["invoice_id"], "semi")))
         dated = F.col("invoice_date").isNotNull()
         alerts = (
             prepaid_headers(known.where(dated), known.where(~dated), self._settings.accrual_days)

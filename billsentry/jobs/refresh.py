@@ -9,7 +9,6 @@ from billsentry.rules.alert import AlertType, has_type
 from billsentry.rules.feed import vendor_history_alerts
 from billsentry.rules.settings import DEFAULT_SETTINGS, RuleSettings
 from billsentry.schema import ALERT_COLUMNS, ALERT_SCHEMA, VENDOR
-from billsentry.session import materialize
 from billsentry.sources.tables import KeyedTable
 
 _SCHEMA = f"{ALERT_SCHEMA}, copies_before bigint, copies_after bigint, changed_by string"
@@ -33,7 +32,7 @@ class AlertStore:
     def refresh(self, new_headers: DataFrame, new_lines: DataFrame, delivery: str) -> None:
         """Take in typed rows that no earlier refresh had, and store the alerts that change.
 
-        Only affected vendors and invoices are judged again. ``delivery`` names these rows:
+        Only affected vendors and invoices are assessed again. ``delivery`` names these rows:
         repeating a name finishes a refresh that stopped, and otherwise does nothing.
         """
         label = f"delivery-{delivery}"

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billsentry.sources.csv_files import CsvLayout
@@ -29,12 +29,12 @@ def load_uploads(
 
 def write_rejects(rejects: DataFrame, version_dir: str) -> None:
     """Write rejected files and records to the folder ``quarantine``, and warn if there are any."""
-    path, tally = f"{version_dir}/quarantine", Observation()
-    files = F.count_if(F.col("record_number").isNull()).alias("files")
-    rejects.observe(tally, files, F.count("record_number").alias("records")).write.parquet(path)
-    counts = tally.get
-    if any(counts.values()):
-        log.warning("%d files and %d records are in %s", counts["files"], counts["records"], path)
+    path = f"{version_dir}/quarantine"
+    rejects.write.parquet(path)
+    written = rejects.sparkSession.read.schema(rejects.schema).parquet(path)
+    entries, records = written.agg(F.count("*"), F.count("record_number")).first()
+    if entries:
+        log.warning("Set aside %d files and %d records in %s", entries - records, records, path)
 
 
 def read_rejected_uploads(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -31,6 +31,8 @@ BEATS = (
     Beat("half-yearly", months=6, days=182, slack_days=12, min_bills=3),
     Beat("yearly", months=12, days=365, slack_days=15, min_bills=2),
 )
+# A series that misses more bills than this in a row has ended.
+MAX_MISSED = 2
 BANDS_PER_DOUBLING = 3
 # Amounts belong to different price levels when they lie more than about threefold apart.
 LEVEL_GAP_BANDS = 5
@@ -38,20 +40,22 @@ LEVEL_GAP_BANDS = 5
 _LEVEL = [VENDOR, "price_level"]
 
 
-def recurring_series(headers: DataFrame, lines: DataFrame, min_regularity: float = 0.6) -> DataFrame:
+def recurring_series(
+    headers: DataFrame, lines: DataFrame, min_regularity: float = 0.6
+) -> DataFrame:
     """One row per recurring charge, with its cadence, usual amount and next expected date.
 
     A vendor's bills are first split into price levels. Each level is then read in two ways, as
     one series and as one series per item, and the reading that puts more bills on a beat wins.
-    ``regularity`` is the share of a series' gaps that are on its beat. The ``status`` is
-    ``on_schedule``, ``overdue`` or, after three missed bills, ``ended``.
+    ``regularity`` is the share of a series' gaps that span one beat or, as ``missed_bills``
+    counts, a few whole beats. The ``status`` is ``on_schedule``, ``overdue`` or ``ended``.
     """
     charges = materialize(_daily_charges(headers, lines))
     levelled = lookup(charges, _price_levels(charges), [VENDOR, "band"])
     candidates = materialize(
-        _candidates(levelled).where(
-            (F.col("regularity") >= min_regularity) & (F.col("bills") >= F.col("beat.min_bills"))
-        )
+        _candidates(levelled)
+        .where(F.col("regularity") >= min_regularity)
+        .where(F.col("on_beat") + 1 >= F.col("beat.min_bills"))
     )
     by_item = F.col("split_item").isNotNull()
     readings = candidates.groupBy(_LEVEL).agg(
@@ -65,7 +69,7 @@ def recurring_series(headers: DataFrame, lines: DataFrame, min_regularity: float
     days_late = F.datediff(latest_invoice_date(charges), next_date)
     status = (
         F.when(days_late <= beat.slack_days, "on_schedule")
-        .when(days_late <= 2 * beat.days + beat.slack_days, "overdue")
+        .when(days_late <= MAX_MISSED * beat.days + beat.slack_days, "overdue")
         .otherwise("ended")
     )
     return (
@@ -77,6 +81,7 @@ def recurring_series(headers: DataFrame, lines: DataFrame, min_regularity: float
             ITEM,
             beat.cadence.alias("cadence"),
             "bills",
+            "missed_bills",
             "regularity",
             "typical_amount",
             "first_invoice_date",
@@ -121,12 +126,6 @@ def _candidates(charges: DataFrame) -> DataFrame:
     """The best beat of each price level, whole (null ``split_item``) and per item."""
     series = [*_LEVEL, "split_item"]
     readings = F.array_distinct(F.array(F.lit(None), ITEM))
-
-    def fit(beat: Beat) -> Column:
-        hits = F.count_if(F.abs(F.col("gap_days") - beat.days) <= beat.slack_days)
-        fields = (F.lit(value).alias(name) for name, value in beat._asdict().items())
-        return F.struct(hits.alias("on_beat"), F.struct(*fields).alias("beat"))
-
     return (
         charges.withColumn("split_item", F.explode(readings))
         .groupBy(*series, "invoice_date")
@@ -136,11 +135,26 @@ def _candidates(charges: DataFrame) -> DataFrame:
         .agg(
             F.mode(F.col("charge")[ITEM], deterministic=True).alias(ITEM),
             F.count("*").alias("bills"),
+            F.count("gap_days").alias("gaps"),
             F.median("charge.amount").try_cast(AMOUNT).alias("typical_amount"),
             F.min("invoice_date").alias("first_invoice_date"),
             F.max("invoice_date").alias("last_invoice_date"),
-            F.greatest(*map(fit, BEATS)).alias("best"),
+            F.greatest(*map(_fit, BEATS)).alias("best"),
         )
         .select("*", "best.*")
-        .withColumn("regularity", F.try_divide("on_beat", F.col("bills") - 1))
+        .withColumn("regularity", F.try_divide(F.col("on_beat") + F.col("skips"), "gaps"))
+    )
+
+
+def _fit(beat: Beat) -> Column:
+    """Aggregate: how the gaps suit a beat. Skips get half the slack, as chance gives more."""
+    gap = F.col("gap_days")
+    beats = F.rint(gap / beat.days).cast("int")
+    error = F.abs(gap - beats * beat.days)
+    skips = beats.between(2, MAX_MISSED + 1) & (error <= beat.slack_days / 2)
+    return F.struct(
+        F.count_if((beats == 1) & (error <= beat.slack_days)).alias("on_beat"),
+        F.count_if(skips).alias("skips"),
+        F.sum(F.when(skips, beats - 1).otherwise(0)).alias("missed_bills"),
+        F.struct(*(F.lit(value).alias(key) for key, value in beat._asdict().items())).alias("beat"),
     )

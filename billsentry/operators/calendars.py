@@ -26,7 +26,7 @@ def latest_invoice_date(rows: DataFrame) -> Column:
 
 @dataclass(frozen=True)
 class Calendar:
-    """The days over which vendors are judged, the same for all. Null if no row has a date."""
+    """The days over which vendors are assessed, the same for all. Null if no row has a date."""
 
     start: Column
     horizon: Column
@@ -86,7 +86,7 @@ def period_activity(headers: DataFrame, grain: Grain) -> DataFrame:
 
 
 def billing_streak(headers: DataFrame, grain: Grain, streak: int) -> DataFrame:
-    """:func:`period_activity` with ``expected``: the ``streak`` periods before were all invoiced."""
+    """:func:`period_activity` with ``expected``: the ``streak`` periods before were invoiced."""
     before = Window.partitionBy(VENDOR).orderBy("period_start").rowsBetween(-streak, -1)
     return period_activity(headers, grain).withColumn(
         "expected", F.count("first_invoice_date").over(before) == streak

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billsentry.session import shuffle_partitions
+from billsentry.session import materialize, shuffle_partitions
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -24,6 +24,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
+def broadcast_if_small(table: DataFrame, max_rows: int = 500_000) -> DataFrame:
+    """Count a narrow summary of a large table, and mark it for broadcast if it is small.
+
+    Spark estimates a summary from its input, so on its own it would shuffle the other side of
+    the join before finding out.
+    """
+    table = materialize(table)
+    return F.broadcast(table) if table.count() <= max_rows else table
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Distribute rows over all tasks before each of them is expanded into many.
 

@@ -38,7 +38,8 @@ def number_runs(
     )
     sizes = dict(blocks.groupBy("_block").agg(F.sum(length)).collect())
     starts = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=0)
-    number = F.lit(list(starts))[F.col("_block")] + F.monotonically_increasing_id() % _PARTITION_ROWS
+    block_start = F.expr(f"array({', '.join(map(str, starts))})[_block]")
+    number = block_start + F.monotonically_increasing_id() % _PARTITION_ROWS
     return blocks.withColumn("step", F.explode(F.sequence(F.lit(0), length - 1))).select(
         *runs.columns, "step", number.alias(name)
     )

@@ -17,7 +17,7 @@ def prepaid_headers(headers: DataFrame, lines: DataFrame, min_days: int) -> Data
     """The headers whose id's service ends more than ``min_days`` after their invoice date.
 
     Adds ``latest_period_end_date`` and ``days_ahead``. Headers that share an id share its end and
-    are judged one by one. Ids whose earliest header does not qualify are dropped before the join.
+    are assessed one by one. Ids whose earliest header does not qualify are dropped before the join.
     """
     candidates = (
         _service_ends(headers, lines)

@@ -9,7 +9,7 @@ WITH running AS (
       AND period_start >= (SELECT start + INTERVAL 11 MONTH FROM ${calendar_span})
     GROUP BY ALL
 ),
-judged AS (
+assessed AS (
     SELECT *, mtd >= 100 AND mtd < 1000 AND 12 * mtd > 5 * year_spend
               OR mtd > 1000 AND mtd < 10000 AND 12 * mtd > 2 * year_spend
               OR mtd > 10000 AND 24 * mtd > year_spend AS trips
@@ -18,4 +18,4 @@ judged AS (
 SELECT canonical_vendor_id, period_start, min(day) FILTER (trips) AS crossing_date,
        arg_min(mtd, day) FILTER (trips) AS mtd_spend, arg_max(mtd, day) AS month_spend,
        arg_max(trips, day) AS holds_at_month_end
-FROM judged GROUP BY ALL HAVING bool_or(trips)
+FROM assessed GROUP BY ALL HAVING bool_or(trips)

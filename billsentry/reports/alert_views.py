@@ -80,6 +80,7 @@ def invoice_context(headers: DataFrame, alerts: DataFrame, recent_days: int = 30
         VENDOR, F.col("alert_date").alias("invoice_date"), "alert_date"
     )
     ordered = Window.partitionBy(VENDOR).orderBy(F.unix_date("invoice_date"))
+    recent = ordered.rangeBetween(-recent_days, 0)
     timeline = (
         attributed(headers)
         .select(VENDOR, "invoice_date")
@@ -94,7 +95,7 @@ def invoice_context(headers: DataFrame, alerts: DataFrame, recent_days: int = 30
             VENDOR,
             "invoice_date",
             "invoiced",
-            F.sum("alerts").over(ordered.rangeBetween(-recent_days, 0)).alias("recent_vendor_alerts"),
+            F.sum("alerts").over(recent).alias("recent_vendor_alerts"),
             F.max("alert_date").over(ordered).alias("last_vendor_alert_date"),
         )
         .where(F.col("invoiced") & F.col("last_vendor_alert_date").isNotNull())

@@ -13,7 +13,7 @@ from billsentry.operators.calendars import Calendar
 from billsentry.operators.service import prepaid_headers
 from billsentry.reports.overdue import overdue_episodes
 from billsentry.rules.alert import AlertType
-from billsentry.rules.increase import first_judged_month, in_tier, is_large, judged_months
+from billsentry.rules.increase import first_assessed_month, in_tier, is_large, assessed_months
 from billsentry.rules.settings import DEFAULT_SETTINGS, RuleSettings
 from billsentry.rules.silence import returns_after_silence
 from billsentry.schema import AMOUNT, VENDOR
@@ -58,20 +58,20 @@ def spend_multiple_sweep(
 ) -> DataFrame:
     """Alerts and vendors that each tier of the increase rule gives at each multiple.
 
-    A tier is named by its lower bound. Set against its ``judged_months``, the alerts show where
+    A tier is named by its lower bound. Set against its ``assessed_months``, the alerts show where
     a multiple is so low that even flat spend trips it.
     """
     spend = F.col("spend")
     tiers = (F.when(in_tier(spend, tier, settings), tier.above) for tier in settings.spend_tiers)
     trips = spend * settings.average_months > F.col("window_spend") * F.col("multiple")
     return (
-        judged_months(vendor_days(headers), Calendar.of(headers), settings)
+        assessed_months(vendor_days(headers), Calendar.of(headers), settings)
         .withColumn("tier_above", F.explode(F.array(*tiers).cast(f"array<{AMOUNT}>")))
         .where(F.col("tier_above").isNotNull())
         .withColumn("multiple", F.explode(F.lit(list(set(multiples))).cast("array<decimal(6,2)>")))
         .groupBy("tier_above", "multiple")
         .agg(
-            F.count("*").alias("judged_months"),
+            F.count("*").alias("assessed_months"),
             F.count_if(trips).alias("alerts"),
             F.count_distinct(F.when(trips, F.col(VENDOR))).alias("vendor_count"),
         )
@@ -120,7 +120,7 @@ def month_to_date_first_crossing(
         .withColumn("earlier_spend", spend_in_months(1 - settings.average_months, -1))
         .withColumn("mtd_spend", or_zero(F.sum("spend").over(in_month)))
         .withColumn("trips", trips)
-        .where(F.col("period_start") >= first_judged_month(Calendar.of(headers), settings))
+        .where(F.col("period_start") >= first_assessed_month(Calendar.of(headers), settings))
         .groupBy(VENDOR, "period_start")
         .agg(
             F.min(tripped_on).alias("crossing_date"),

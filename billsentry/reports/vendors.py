@@ -36,7 +36,8 @@ def cadence_profile(headers: DataFrame) -> DataFrame:
     months_into_run = F.dense_rank().over(Window.partitionBy(VENDOR, "run").orderBy(month))
 
     median = F.col("median_gap_days")
-    cadence = F.when(median.isNull(), "single").when(median < CADENCE_GAPS["monthly"][0], "frequent")
+    more_than_monthly = median < min(CADENCE_GAPS["monthly"])
+    cadence = F.when(median.isNull(), "single").when(more_than_monthly, "frequent")
     for name, (shortest, longest) in CADENCE_GAPS.items():
         cadence = cadence.when(median.between(shortest, longest), name)
 
@@ -112,9 +113,10 @@ def clipped_spend_baseline(headers: DataFrame, deviations: Decimal = Decimal("2.
             bound = int(limit * (count * sum(value * value for value in kept) - amount * amount))
             inside = [value for value in kept if (count * value - amount) ** 2 <= bound]
             if len(inside) in (0, count):
-                mean = amount / (100 * count)
-                return {"first": cents.index(kept[0]), "kept": count, "passes": passes, "mean": mean}
+                break
             kept, passes = inside, passes + 1
+        mean = amount / (100 * count)
+        return {"first": cents.index(kept[0]), "kept": count, "passes": passes, "mean": mean}
 
     @F.arrow_udf("first int, kept int, passes int, mean double")
     def clip_all(vendors: pa.Array) -> pa.Array:

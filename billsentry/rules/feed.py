@@ -1,6 +1,6 @@
 """The alerts of all five rules as one feed.
 
-The four rules that judge a vendor's history share one summary of the headers and one shuffle.
+The four rules that assess a vendor's history share one summary of the headers and one shuffle.
 """
 
 from collections.abc import Iterable

@@ -17,7 +17,7 @@ from billsentry.schema import VENDOR
 
 
 def in_tier(spend: Column, tier: SpendTier, settings: RuleSettings) -> Column:
-    """Whether ``spend`` is judged by this tier."""
+    """Whether ``spend`` is assessed by this tier."""
     large_enough = (spend >= settings.spend_floor) & (spend > tier.above)
     return large_enough if tier.below is None else large_enough & (spend < tier.below)
 
@@ -35,12 +35,12 @@ def is_large(spend: Column, window_spend: Column, settings: RuleSettings) -> Col
     return reduce(or_, trips, F.lit(False))
 
 
-def first_judged_month(calendar: Calendar, settings: RuleSettings) -> Column:
+def first_assessed_month(calendar: Calendar, settings: RuleSettings) -> Column:
     """The first month whose averaging window lies wholly on the calendar."""
     return MONTH.shift(calendar.start, settings.average_months - 1)
 
 
-def judged_months(days: DataFrame, calendar: Calendar, settings: RuleSettings) -> DataFrame:
+def assessed_months(days: DataFrame, calendar: Calendar, settings: RuleSettings) -> DataFrame:
     """The billed vendor months that have a full window, with ``spend`` and ``window_spend``.
 
     Idle months add nothing and cannot fire, so they are never filled in.
@@ -51,16 +51,16 @@ def judged_months(days: DataFrame, calendar: Calendar, settings: RuleSettings) -
         .agg(total("spend").alias("spend"))
         .withColumn("month_index", month_index("period_start"))
         .withColumn("window_spend", spend_in_months(1 - settings.average_months, 0))
-        .where(F.col("period_start") >= first_judged_month(calendar, settings))
+        .where(F.col("period_start") >= first_assessed_month(calendar, settings))
     )
 
 
 def large_months(
     days: DataFrame, calendar: Calendar, settings: RuleSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """The :func:`judged_months` that trip the rule."""
+    """The :func:`assessed_months` that trip the rule."""
     trips = is_large(F.col("spend"), F.col("window_spend"), settings)
-    return judged_months(days, calendar, settings).where(trips)
+    return assessed_months(days, calendar, settings).where(trips)
 
 
 def increase_alerts(

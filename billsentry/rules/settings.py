@@ -31,7 +31,7 @@ class RuleSettings:
     Attributes:
         silence_days: A bill alerts after more than this many days without one.
         accrual_days: A bill alerts when its service ends more than this many days after its date.
-        average_months: Months in the spend average, the judged month included.
+        average_months: Months in the spend average, the assessed month included.
         spend_floor: Monthly spend below this never alerts.
         spend_tiers: How far above the average spend must be, by its size.
         monthly_streak: Consecutive billed months after which the next bill is expected.

@@ -14,7 +14,7 @@ DAYS_PER_MONTH = 30
 
 
 def returns_after_silence(days: DataFrame, min_days: int) -> DataFrame:
-    """The vendor days that come more than ``min_days`` after the previous one, with ``gap_days``."""
+    """The vendor days more than ``min_days`` after the previous one, with ``gap_days``."""
     return (
         attributed(days)
         .withColumn("gap_days", days_since_previous(VENDOR))

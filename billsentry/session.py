@@ -1,13 +1,14 @@
 """Session defaults, and the shared folder in which jobs keep intermediate results."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULTS = {
-    "spark.app.name": "billsentry",
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -24,13 +25,12 @@ DEFAULTS = {
 
 
 def build_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
-    """A session with ``config``. ``DEFAULTS`` fill in what it does not set."""
-    conf = SparkConf().setAll(list((config or {}).items()))
-    for key, value in DEFAULTS.items():
-        conf.setIfMissing(key, value)
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """A session with ``config``. ``DEFAULTS`` fill in what neither it nor spark-submit sets."""
+    chosen = (config or {}) | ({"spark.master": master} if master else {})
+    # Submitted settings are known only to the JVM, so that has to be up before they are read.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(list(chosen.items())))
+    submitted = dict(SparkConf().getAll())
+    return SparkSession.builder.config(map=DEFAULTS | submitted | chosen).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,7 +44,7 @@ def shared_folder(spark: SparkSession) -> str:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured and context.master.split("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="billsentry-"))
+        context.setCheckpointDir(configured or _temporary_folder())
     return context.getCheckpointDir()
 
 
@@ -63,3 +63,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _temporary_folder() -> str:
+    """A new local folder that lasts as long as this process, so no invoice data lingers."""
+    folder = tempfile.mkdtemp(prefix="billsentry-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder

@@ -60,13 +60,16 @@ def read_export(
     """
     path = f"{folder}/{layout.file_name}"
     groups = defaultdict(list)
-    for file in _describe_files(spark, path).collect():
+    for file in _describe_files(spark, path, layout).collect():
         names = _column_names(spark, path, file)
         if absent := sorted(set(layout.required) - set(names)):
             raise MissingColumnsError(f"{file.file_path} lacks the columns {', '.join(absent)}")
-        # Spark reads a multi-line file in one task, and rewrites CRLF in fields if lines end in it.
-        stitch = file.multiline and (file.crlf or file.file_size > max_task_bytes)
-        groups[names, file.multiline, stitch].append(file.file_path)
+        multiline = "multiline" in file.traits
+        # Spark's reader drops NUL beside a quote. It leaves a multi-line file to one task, and
+        # rewrites CRLF in its fields if its lines end in that.
+        too_hard = "crlf" in file.traits or file.file_size > max_task_bytes
+        stitch = "nul" in file.traits or (multiline and too_hard)
+        groups[names, multiline, stitch].append(file.file_path)
     if not groups:
         raise MissingColumnsError(f"{path} has no header; it needs {', '.join(layout.required)}")
 
@@ -99,35 +102,44 @@ def _read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep="\n")
 
 
-def _describe_files(spark: SparkSession, path: str) -> DataFrame:
-    """Per non-empty file: its first line, and whether fields span lines or lines end in CRLF."""
+def _describe_files(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
+    """Per non-empty file: its first line, and the ``traits`` that decide how it can be read.
+
+    Only lines that name the layout's first column are carried through the aggregate, which makes
+    it much faster. So ``first_line`` is null if it is not one of them.
+    """
     line = F.col("value")
     inner_return = line.contains("\r") & line.rlike(r"\r(?!\z)")
-    trait = F.when(csv_text.has_odd_quotes(line) | inner_return, "multiline").when(
-        line.endswith("\r"), "crlf"
+    trait = (
+        F.when(line.contains("\0"), "nul")
+        .when(csv_text.ends_in_open_field(line) | inner_return, "multiline")
+        .when(line.endswith("\r"), "crlf")
     )
+    heading = F.when(line.contains(layout.required[0]), line)
+    file = ("_metadata.file_path", "_metadata.file_size")
     return (
         _read_lines(spark, path)
         .where(~csv_text.is_blank(line))
-        .groupBy("_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start")
-        .agg(F.first(line).alias("first_line"), F.collect_set(trait).alias("traits"))
+        .withColumn("place", F.monotonically_increasing_id())
+        .groupBy(*file, "_metadata.file_block_start", trait.alias("trait"), heading.alias("line"))
+        .agg(F.min("place").alias("place"))
         .groupBy("file_path", "file_size")
         .agg(
-            F.min_by("first_line", "file_block_start").alias("first_line"),
-            F.bool_or(F.array_contains("traits", "multiline")).alias("multiline"),
-            F.bool_or(F.array_contains("traits", "crlf")).alias("crlf"),
+            F.min_by("line", F.struct("file_block_start", "place")).alias("first_line"),
+            F.collect_set("trait").alias("traits"),
         )
     )
 
 
 def _column_names(spark: SparkSession, path: str, file: Row) -> tuple[str, ...]:
-    """The file's header. More than its first line is fetched only if a name holds a line break."""
+    """The file's header. Lines are fetched only if ``first_line`` does not hold all of it."""
 
     def lines() -> Iterator[str]:
-        yield file.first_line
+        known = [file.first_line] if file.first_line else []
+        yield from known
         rows = _read_lines(spark, path).where(F.col("_metadata.file_path") == file.file_path)
         filled = rows.where(~csv_text.is_blank(F.col("value")))
-        for read in count(1):
+        for read in count(len(known)):
             if not (row := filled.offset(read).first()):
                 return
             yield row.value

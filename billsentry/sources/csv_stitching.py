@@ -2,16 +2,19 @@
 
 The file is read in splits as plain lines. Lines with an odd number of quotes alternately open
 and close a multi-line record, so their running count through the file tells which lines belong
-together. That count is summed within each split and carried over from the splits before.
+together. Each task counts its own, and a small table carries the count from split to split. Only
+the lines of multi-line records are shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billsentry.functions import csv_text
-from billsentry.operators.joins import lookup
+from billsentry.operators.joins import broadcast_if_small, lookup
 from billsentry.session import materialize
 
 _SPLIT = ["file_path", "file_block_start"]
@@ -38,36 +41,59 @@ def stitch_records(text: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
     whole = lines.where(~is_piece & ~csv_text.is_blank(line))
+    record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    cells = (csv_text.unquote(F.get("fields", n)).alias(name) for n, name in enumerate(columns))
     return (
         whole.select(line, "leads")
         .union(stitched.select(line, "leads"))
         .where(~F.col("leads"))
-        .select(csv_text.fields(F.regexp_replace(line, r"\r\z", "")).alias("fields"))
-        .select(*(csv_text.unquote(F.get("fields", n)).alias(name) for n, name in enumerate(columns)))
+        .select(csv_text.once(csv_text.fields(record)).alias("fields"))
+        .select(*cells)
     )
 
 
 def _count_odd_lines(text: DataFrame) -> DataFrame:
     """Each line with the ``odd_lines`` of its file so far, and whether it ``leads`` the file."""
+    # Stored, because a second scan may cut other splits if executors have come or gone.
     lines = materialize(
         text.select(
             *(f"_metadata.{name}" for name in _SPLIT),
             F.monotonically_increasing_id().alias("place"),
             F.col("value").alias("line"),
             csv_text.has_odd_quotes(F.col("value")).alias("odd"),
-        )
+        ).withColumn("odd_in_task", _count_in_task(F.col("odd")))
     )
     in_file = Window.partitionBy("file_path").orderBy("file_block_start")
-    carried = (
+    filled_place = F.when(~csv_text.is_blank(F.col("line")), F.col("place"))
+    splits = (
         lines.groupBy(_SPLIT)
-        .agg(F.count_if("odd").alias("own"))
-        .select(*_SPLIT, (F.sum("own").over(in_file) - F.col("own")).alias("carried"))
+        .agg(
+            F.count_if("odd").alias("own"),
+            F.max("odd_in_task").alias("reached"),
+            F.min(filled_place).alias("first_place"),
+        )
+        .select(
+            *_SPLIT,
+            (F.sum("own").over(in_file) - F.col("reached")).alias("carried"),
+            F.first("first_place", ignorenulls=True).over(in_file).alias("header_place"),
+        )
     )
-    in_split = Window.partitionBy(_SPLIT).orderBy("place")
-    filled_lines = F.count_if(~csv_text.is_blank(F.col("line"))).over(in_split)
-    return lookup(lines, carried, _SPLIT).withColumns(
+    return lookup(lines, broadcast_if_small(splits), _SPLIT).withColumns(
         {
-            "odd_lines": F.col("carried") + F.count_if("odd").over(in_split),
-            "leads": (F.col("file_block_start") == 0) & (filled_lines == 1),
+            "odd_lines": F.col("carried") + F.col("odd_in_task"),
+            "leads": F.col("place") == F.col("header_place"),
         }
     )
+
+
+def _count_in_task(flag: Column) -> Column:
+    """How many of the task's rows so far have the flag. Unlike a window, this needs no shuffle."""
+
+    @F.arrow_udf("bigint")
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        so_far = 0
+        for flags in batches:
+            yield pc.cumulative_sum(flags.cast(pa.int64()), start=so_far)
+            so_far += flags.true_count
+
+    return count.asNondeterministic()(flag)

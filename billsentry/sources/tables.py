@@ -144,14 +144,10 @@ class SummaryTable(BatchedTable):
         version = self._add(partials, label)
         return self._partials(self._live_versions(before=version)), self._partials([version])
 
-    def partials(self, only: DataFrame | None = None) -> DataFrame:
-        """The stored rows, not merged: all, or those that match a distinct row of ``only``."""
+    def read(self, only: DataFrame) -> DataFrame:
+        """The merged rows that match one of the distinct rows of ``only``."""
         rows = self._partials(self._live_versions())
-        return rows if only is None else lookup(rows, only, only.columns, "semi")
-
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """:meth:`partials`, merged."""
-        return self._merge(self.partials(only))
+        return self._merge(lookup(rows, only, only.columns, "semi"))
 
     def _partials(self, versions: Sequence[Version]) -> DataFrame:
         return self._scan(versions).drop("_version", "_cleared")

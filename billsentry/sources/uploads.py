@@ -7,7 +7,7 @@ affects no other.
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billsentry.functions import csv_text
@@ -40,8 +40,8 @@ def inspect_files(uploads: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        uploads.withColumn("header", _once(csv_text.first_record(F.col("file_text"))))
-        .withColumn("header", _once(header))
+        uploads.withColumn("header", csv_text.once(csv_text.first_record(F.col("file_text"))))
+        .withColumn("header", csv_text.once(header))
         .withColumn("absent_columns", absent)
         .withColumn("status", status)
     )
@@ -155,11 +155,6 @@ def _data_records(files: DataFrame) -> DataFrame:
     )
     return (
         spread(records, "upload_id", F.expr(f"record_number div {RECORDS_PER_CHUNK}"))
-        .withColumn("fields", _once(csv_text.fields(F.col("record"))))
+        .withColumn("fields", csv_text.once(csv_text.fields(F.col("record"))))
         .withColumn("surplus", F.size("fields") - F.col("width"))
     )
-
-
-def _once(value: Column) -> Column:
-    # The optimizer copies a projected expression into every filter on it, but not a generated one.
-    return F.explode(F.array(value))

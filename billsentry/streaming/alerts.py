@@ -24,7 +24,7 @@ from billsentry.streaming.job import StreamingJob
 
 
 class VendorAlerts(StreamingJob):
-    """A rule that judges each vendor by its own billing history."""
+    """A rule that assesses each vendor by its own billing history."""
 
     schema = ALERT_SCHEMA
     keys = (VENDOR,)

@@ -36,7 +36,7 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
     if not all(found[name].equals(expected[name]) for name in exact):
         pairs = zip(found.select(exact).to_pylist(), expected.select(exact).to_pylist())
         first = next(((a, b) for a, b in pairs if a != b), None)
-        raise AssertionError(f"{len(found)} rows, expected {len(expected)}; first to differ: {first}")
+        raise AssertionError(f"{len(found)} rows for {len(expected)}; first to differ: {first}")
     for name in doubles:
         assert found[name].is_null().equals(expected[name].is_null())
         np.testing.assert_allclose(found[name].to_numpy(), expected[name].to_numpy(), rtol=1e-12)

@@ -2,6 +2,7 @@ import csv
 import gzip
 from datetime import date
 from decimal import Decimal
+from itertools import product
 
 import pytest
 
@@ -12,7 +13,8 @@ from billsentry.sources.csv_files import (
     MissingColumnsError,
     read_export,
 )
-from tests.builders import bag, configured
+from billsentry.sources.ledger import Ledger
+from tests.builders import bag, configured, write_tables
 
 NEEDED = "invoice_id,period_start_date,period_end_date"
 
@@ -69,6 +71,18 @@ def test_export_and_read_is_an_exact_round_trip(spark, messy, tmp_path):
         assert bag(read_export(spark, str(tmp_path), layout)) == bag(table.select(*layout.columns))
 
 
+@pytest.mark.parametrize("breaks", ["", "\r", "\r\n"])
+def test_any_text_survives_the_round_trip(spark, tmp_path, breaks):
+    # The unlikely ids are made up for the test.
+    signs = f'a ,"\\#\t\0\x85\u2028\N{BYTE ORDER MARK}{breaks}'
+    texts = ["".join(text) for length in (1, 2, 3) for text in product(signs, repeat=length)]
+    rows = [{"invoice_id": text, "description": text} for text in texts]
+    ledger = Ledger(spark, write_tables(tmp_path, invoice_lines=rows))
+    ledger.export_csv(str(tmp_path))
+    found = read_export(spark, str(tmp_path), LINE_ITEM_CSV)
+    assert bag(found) == bag(ledger.lines.select(*LINE_CELLS))
+
+
 @pytest.mark.parametrize("max_task_bytes", [5000, 1 << 30])
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_multi_line_records_survive_in_a_file_of_any_size(
@@ -90,8 +104,14 @@ def test_a_record_may_span_several_splits(spark, tmp_path):
         assert sorted(rows.select("description").collect()) == [(text,), ("plain",)]
 
 
-def test_a_stray_quote_in_a_large_file_fails_instead_of_merging_records(spark, tmp_path):
+def test_a_stray_quote_in_a_large_file_is_plain_text_and_merges_no_records(spark, tmp_path):
     write_parts(tmp_path, f'{NEEDED},description\na,,,5" disk\nb,,,plain\nc,,,3" disk\n')
+    rows = read_export(spark, str(tmp_path), LINE_ITEM_CSV, max_task_bytes=1)
+    assert [row.description for row in sorted(rows.collect())] == ['5" disk', "plain", '3" disk']
+
+
+def test_stray_quotes_among_multi_line_records_fail_instead_of_merging_them(spark, tmp_path):
+    write_parts(tmp_path, f'{NEEDED},description\na,,,5" disk\nb,,,"two\nlines"\nc,,,3" disk\n')
     with pytest.raises(Exception, match="Broken quoting"):
         read_export(spark, str(tmp_path), LINE_ITEM_CSV, max_task_bytes=1).collect()
 

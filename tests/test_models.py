@@ -69,7 +69,9 @@ def test_missed_bills_get_higher_and_calibrated_risks(ledger):
 def test_risk_cases_match_brute_force(messy, messy_bills):
     rows = missed_bill_risk(messy.headers, JANUARY, JUNE).collect()
     assert {row[:2]: row.missed for row in rows} == {
-        key: 0 not in spend for key, spend in held_out_months(messy_bills) if {1, 2, 3} <= set(spend)
+        key: 0 not in spend
+        for key, spend in held_out_months(messy_bills)
+        if {1, 2, 3} <= set(spend)
     }
     assert all(0 <= row.risk <= 1 for row in rows)
 
@@ -85,7 +87,9 @@ def test_a_prediction_does_not_see_its_own_month(messy, model):
 
 
 @pytest.mark.parametrize("model", [forecast_spend, missed_bill_risk])
-@pytest.mark.parametrize("days", ["2024-1-5 2024-2-5 2024-3-5", "2023-9-5 2023-10-5 2023-11-5 2023-12-5"])
+@pytest.mark.parametrize(
+    "days", ["2024-1-5 2024-2-5 2024-3-5", "2023-9-5 2023-10-5 2023-11-5 2023-12-5"]
+)
 def test_models_cope_with_next_to_no_history(spark, model, days):
     rows = model(headers_of(spark, bills(A=days)), JANUARY, JUNE).collect()
     assert rows and all(0 <= row[-1] <= 1 for row in rows)
@@ -93,7 +97,8 @@ def test_models_cope_with_next_to_no_history(spark, model, days):
 
 def test_item_mapping_is_accurate_on_later_lines(ledger):
     mapped = map_line_items(ledger.lines, JANUARY).where(F.col(ITEM).isNotNull())
-    assert mapped.agg(F.avg((F.col(ITEM) == F.col("predicted_item_id")).cast("int"))).first()[0] > 0.9
+    is_right = F.col(ITEM) == F.col("predicted_item_id")
+    assert mapped.agg(F.avg(is_right.cast("int"))).first()[0] > 0.9
 
 
 def test_item_mapping_outvotes_wrong_labels_and_ignores_a_lines_own(spark):
@@ -102,10 +107,9 @@ def test_item_mapping_outvotes_wrong_labels_and_ignores_a_lines_own(spark):
     rows = [
         {"line_item_id": str(number), "description": text, ITEM: item}
         for number, (text, item) in enumerate(taught)
-    ] + [
-        {"line_item_id": text, "description": text, ITEM: "own", "received_at": datetime(2024, 1, 1)}
-        for text in asked
     ]
+    new = {ITEM: "own", "received_at": datetime(2024, 1, 1)}
+    rows += [new | {"line_item_id": text, "description": text} for text in asked]
     rows += [{"line_item_id": "no description"}, {"line_item_id": "old", "description": "seat"}]
     found = map_line_items(lines_of(spark, rows), JANUARY)
     assert dict(found.drop(ITEM).collect()) == asked | {"old": "seat"}
@@ -142,7 +146,8 @@ def test_fewer_vendors_than_segments(spark):
         ("A", 0.0, 1.0, 0.0, 0.0, 0)
     ]
     few = headers_of(spark, bills(A="2020-01-01", B="2020-01-02", C="2020-01-01 2020-03-01"))
-    assert dict(segment_vendors(few).select(VENDOR, "segment").collect()) == {"A": 0, "B": 0, "C": 1}
+    segments = dict(segment_vendors(few).select(VENDOR, "segment").collect())
+    assert segments == {"A": 0, "B": 0, "C": 1}
 
 
 def charges(vendor, item, first, every, count, amount):
@@ -213,6 +218,15 @@ def test_planted_series_are_told_apart(spark):
     assert abs(licence.next_expected_date - date(2024, 3, 20)) <= timedelta(1)
 
 
+def test_a_series_with_many_skipped_bills_is_still_found(spark):
+    monthly = charges("patchy", "fee", date(2021, 1, 5), 30.4, 24, 100)
+    rows = [bill for number, bill in enumerate(monthly) if number % 3 != 1]
+    series = recurring_series(headers_of(spark, rows), lines_of(spark, rows))
+    assert series.select("cadence", "bills", "missed_bills", "regularity").collect() == [
+        ("monthly", 16, 8, 1.0)
+    ]
+
+
 def test_open_ended_models_cope_with_messy_rows(messy):
     ranked = rank_unusual_invoices(messy.headers, messy.lines).toPandas()
     assert ranked.invoice_id.is_unique and np.isfinite(ranked.score).all()

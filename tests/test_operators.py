@@ -69,7 +69,8 @@ def test_vendor_groups_are_the_connected_components(spark, edges_per_batch):
         groups.update(dict.fromkeys(merged, merged))
 
     pairs += [(chain[0], "NA"), ("NA", hub[0]), (None, rest[0]), *pairs[:20]]
-    links = raw_frame(spark, "vendor_links", [{VENDOR: a, "same_as_vendor_id": b} for a, b in pairs])
+    rows = [{VENDOR: one, "same_as_vendor_id": other} for one, other in pairs]
+    links = raw_frame(spark, "vendor_links", rows)
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(edges_per_batch)}):
         assert bag(group_members(typed(links))) == Counter(
             (name, min(group)) for name, group in groups.items() if name != min(group)

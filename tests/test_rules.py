@@ -180,7 +180,9 @@ def test_feed_numbers_do_not_depend_on_partitioning(messy):
 
 
 def test_settings_from_toml():
-    settings = RuleSettings.from_toml("silence_days = 45\nspend_tiers = [{above = 0, multiple = 1.1}]")
+    settings = RuleSettings.from_toml(
+        "silence_days = 45\nspend_tiers = [{above = 0, multiple = 1.1}]"
+    )
     tier = SpendTier(above=Decimal(0), multiple=Decimal("1.1"))
     assert settings == RuleSettings(silence_days=45, spend_tiers=(tier,))
     with pytest.raises(ValueError, match="monthly_streak"):
