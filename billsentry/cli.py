@@ -10,9 +10,10 @@ from pyspark.sql import SparkSession
 from billsentry.jobs.backfill import MonthlyFeed, MonthRange
 from billsentry.jobs.corrections import InvoiceTable
 from billsentry.jobs.feed import run_alert_job, run_upload_job
+from billsentry.jobs.history import SettingsChangedError
 from billsentry.jobs.publish import publish_alerts
 from billsentry.jobs.quarantine import quarantine_headers
-from billsentry.jobs.refresh import AlertStore
+from billsentry.jobs.refresh import AlertStore, UnfinishedRefreshError
 from billsentry.plans.catalog import QUERIES
 from billsentry.rules.feed import alert_feed
 from billsentry.rules.settings import DEFAULT_SETTINGS, RuleSettings
@@ -42,7 +43,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(config={"spark.app.name": f"billsentry {args.command}"})
     try:
         print(args.run(spark, args) or args.output_dir)
-    except MissingColumnsError as error:
+    except (MissingColumnsError, SettingsChangedError, UnfinishedRefreshError) as error:
         raise SystemExit(f"billsentry: {error}") from error
 
 

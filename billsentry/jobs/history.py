@@ -25,6 +25,24 @@ from billsentry.rules.settings import RuleSettings
 from billsentry.schema import ALERT_COLUMNS, VENDOR
 from billsentry.session import materialize
 from billsentry.sources.tables import SummaryTable
+from billsentry.sources.versions import VersionedFolder
+
+
+class SettingsChangedError(ValueError):
+    """Stored alerts were raised under other settings, so they cannot be brought up to date."""
+
+
+def pin_settings(spark: SparkSession, store_dir: str, settings: RuleSettings) -> None:
+    """Record the settings of a new store, and refuse any others later.
+
+    Only affected vendors are assessed again, so a change would leave a mix of old and new rules.
+    """
+    folder, fingerprint = VersionedFolder(spark, f"{store_dir}/settings"), settings.fingerprint()
+    pinned = next(folder.newest_first(), None)
+    if pinned is None:
+        folder.publish(folder.next_version(fingerprint))
+    elif pinned.label != fingerprint:
+        raise SettingsChangedError(f"{store_dir} was built with other settings; use a new folder")
 
 
 @dataclass(frozen=True)
@@ -51,6 +69,10 @@ class VendorHistory:
         self._table = SummaryTable(spark, path, VENDOR_DAY_SCHEMA, merge_vendor_days)
         self._settings = settings
 
+    def latest_label(self) -> str | None:
+        """The label of the last batch taken in."""
+        return self._table.latest_label()
+
     def absorb(self, headers: DataFrame, label: str) -> AffectedVendors:
         """Take in a batch of typed headers, once per label.
 

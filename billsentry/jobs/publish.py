@@ -49,8 +49,8 @@ def publish_alerts(alerts: DataFrame, table_dir: str) -> str:
     with VersionedFolder(spark, table_dir).publishing("alerts") as version:
         identify_alerts(alerts).write.parquet(version.path)
         written = spark.read.schema(PUBLISHED_SCHEMA).parquet(version.path)
-        if clash := written.groupBy("alert_id").count().where(F.col("count") > 1).first():
-            raise DuplicateAlertIdError(f"{clash['count']} alerts share the id {clash.alert_id}")
+        if clashes := written.groupBy("alert_id").count().where(F.col("count") > 1).count():
+            raise DuplicateAlertIdError(f"{clashes} ids occur more than once in {version.path}")
     return version.path
 
 

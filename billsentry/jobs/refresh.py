@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billsentry.jobs.history import ServiceHistory, VendorHistory, service_facts
+from billsentry.jobs.history import ServiceHistory, VendorHistory, pin_settings, service_facts
 from billsentry.operators.joins import lookup
 from billsentry.rules.alert import AlertType, has_type
 from billsentry.rules.feed import vendor_history_alerts
@@ -14,16 +14,20 @@ from billsentry.sources.tables import KeyedTable
 _SCHEMA = f"{ALERT_SCHEMA}, copies_before bigint, copies_after bigint, changed_by string"
 
 
+class UnfinishedRefreshError(RuntimeError):
+    """An earlier refresh stopped halfway and has to be run again first."""
+
+
 class AlertStore:
     """One row per distinct alert ever raised, with its number of copies; 0 once withdrawn.
 
     After any sequence of refreshes the standing alerts equal those of one run over all rows.
-    Use the same ``settings`` for the whole life of a store.
     """
 
     def __init__(
         self, spark: SparkSession, store_dir: str, settings: RuleSettings = DEFAULT_SETTINGS
     ):
+        self._store_dir = store_dir
         self._settings = settings
         self._vendors = VendorHistory(spark, f"{store_dir}/vendor_days", settings)
         self._services = ServiceHistory(spark, f"{store_dir}/service_ends", settings)
@@ -34,10 +38,19 @@ class AlertStore:
 
         Only affected vendors and invoices are assessed again. ``delivery`` names these rows:
         repeating a name finishes a refresh that stopped, and otherwise does nothing.
+
+        Raises:
+            SettingsChangedError: If the store was built with other settings.
+            UnfinishedRefreshError: If the refresh of another delivery is still unfinished.
         """
         label = f"delivery-{delivery}"
         if self._alerts.has(label):
             return
+        pin_settings(new_headers.sparkSession, self._store_dir, self._settings)
+        begun = self._vendors.latest_label()
+        if begun not in (label, self._alerts.latest_label()):
+            raise UnfinishedRefreshError(f"Run {begun} again before {label}")
+
         vendors = self._vendors.absorb(new_headers, label)
         invoices = self._services.absorb(service_facts(new_headers, new_lines), label)
 

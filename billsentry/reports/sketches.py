@@ -9,6 +9,9 @@ from billsentry.session import materialize, shuffle_partitions
 
 TRAILING_MONTHS = (1, 3, 12)
 PERCENTILES = (10, 50, 90, 99)
+# Every scan task yields a sketch per group. Merging them in bundles first spares one task from
+# merging all those of a group.
+TASKS_PER_BUNDLE = 1000
 
 
 def active_vendors(headers: DataFrame, log2_entries: int = 14) -> DataFrame:
@@ -20,12 +23,19 @@ def active_vendors(headers: DataFrame, log2_entries: int = 14) -> DataFrame:
     """
     months = materialize(
         headers.where(F.col("invoice_date").isNotNull())
-        .groupBy(MONTH.start("invoice_date").alias("month"))
+        .withColumn("bundle", _bundle())
+        .groupBy(MONTH.start("invoice_date").alias("month"), "bundle")
         .agg(
             F.count("*").alias("invoice_rows"),
-            F.theta_sketch_estimate(F.theta_sketch_agg("invoice_id", log2_entries)).alias("ids"),
+            F.theta_sketch_agg("invoice_id", log2_entries).alias("ids"),
             F.theta_sketch_agg(VENDOR, log2_entries).alias("vendors"),
         )
+        .groupBy("month")
+        .agg(
+            F.sum("invoice_rows").alias("invoice_rows"),
+            F.theta_sketch_estimate(F.theta_union_agg("ids", log2_entries)).alias("ids"),
+            F.theta_union_agg("vendors", log2_entries).alias("vendors"),
+        )
     )
 
     def within(window: int, name: str) -> Column:
@@ -63,13 +73,21 @@ def line_amount_quantiles(lines: DataFrame, sketch_size: int = 4096) -> DataFram
 
     return (
         lines.where(F.col(ITEM).isNotNull() & (F.col("total_amount") > 0))
-        .groupBy(ITEM)
+        .withColumn("bundle", _bundle())
+        .groupBy(ITEM, "bundle")
         .agg(
             F.count("*").alias("line_count"),
             F.min("total_amount").alias("min_amount"),
             F.max("total_amount").alias("max_amount"),
             F.kll_sketch_agg_bigint(cents, sketch_size).alias("sketch"),
         )
+        .groupBy(ITEM)
+        .agg(
+            F.sum("line_count").alias("line_count"),
+            F.min("min_amount").alias("min_amount"),
+            F.max("max_amount").alias("max_amount"),
+            F.kll_merge_agg_bigint("sketch", sketch_size).alias("sketch"),
+        )
         .select(ITEM, "line_count", "min_amount", *map(percentile, PERCENTILES), "max_amount")
     )
 
@@ -96,3 +114,7 @@ def frequent_charges(lines: DataFrame, min_share: float = 0.002) -> DataFrame:
         .where(F.col("description").isNotNull())
         .where(F.col("estimated_lines") / F.col("total_lines") >= min_share)
     )
+
+
+def _bundle() -> Column:
+    return F.floor(F.spark_partition_id() / TASKS_PER_BUNDLE)

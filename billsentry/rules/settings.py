@@ -1,7 +1,9 @@
 """The thresholds of the alert rules."""
 
+import hashlib
+import json
 import tomllib
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from decimal import Decimal
 
 from billsentry.functions.periods import MONTH, QUARTER, Grain
@@ -55,11 +57,23 @@ class RuleSettings:
     def from_toml(cls, text: str) -> "RuleSettings":
         """Settings from TOML whose keys are the attribute names; absent ones keep their default."""
         values = tomllib.loads(text, parse_float=Decimal)
+        if "spend_floor" in values:
+            values["spend_floor"] = Decimal(values["spend_floor"])
         if "spend_tiers" in values:
-            values["spend_tiers"] = tuple(SpendTier(**tier) for tier in values["spend_tiers"])
+            values["spend_tiers"] = tuple(
+                SpendTier(**{name: Decimal(number) for name, number in tier.items()})
+                for tier in values["spend_tiers"]
+            )
         return cls(**values)
 
+    def fingerprint(self) -> str:
+        """A short name for these settings. Adding a new setting with a default leaves it alone."""
+        defaults = asdict(RuleSettings())
+        changed = {name: value for name, value in asdict(self).items() if value != defaults[name]}
+        return hashlib.sha256(json.dumps(changed, default=str).encode()).hexdigest()[:16]
+
     def streak(self, grain: Grain) -> int:
+        """The billed periods in a row after which the next bill is expected."""
         return {MONTH: self.monthly_streak, QUARTER: self.quarterly_streak}[grain]
 
 

@@ -60,11 +60,19 @@ class VersionedFolder:
     @contextmanager
     def publishing(self, label: str) -> Iterator[Version]:
         """Hand out the next version to fill, and publish it unless the block raises."""
+        version = self.next_version(label)
+        yield version
+        self.publish(version)
+
+    def next_version(self, label: str) -> Version:
+        """A version that no run has written to yet."""
         if not _LABEL.fullmatch(label):
             raise ValueError(f"A label has only letters, digits, '.', '-' and '_': {label!r}")
         number = max((version.number for version in self.attempts()), default=0) + 1
-        version = Version(number, label, f"{self.path}/{number:06d}-{label}")
-        yield version
+        return Version(number, label, f"{self.path}/{number:06d}-{label}")
+
+    def publish(self, version: Version) -> None:
+        """Put a version in force."""
         self._files.create(self._hadoop_path(version.path, MARKER), False).close()
         log.info("Published %s", version.path)
 

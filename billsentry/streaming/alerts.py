@@ -10,10 +10,11 @@ from abc import abstractmethod
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from billsentry.functions.cells import typed
 from billsentry.functions.periods import MONTH, QUARTER
-from billsentry.jobs.history import ServiceHistory, VendorHistory, service_facts
+from billsentry.jobs.history import ServiceHistory, VendorHistory, pin_settings, service_facts
 from billsentry.operators.calendars import Calendar
 from billsentry.operators.joins import expand_copies
 from billsentry.rules.increase import increase_alerts
@@ -23,7 +24,15 @@ from billsentry.schema import ALERT_SCHEMA, VENDOR
 from billsentry.streaming.job import StreamingJob
 
 
-class VendorAlerts(StreamingJob):
+class AlertStream(StreamingJob):
+    """A stream of one rule. It resumes only under the settings with which it began."""
+
+    def start(self, *arrivals: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+        pin_settings(self.spark, self.folder, self.settings)
+        return super().start(*arrivals, every=every)
+
+
+class VendorAlerts(AlertStream):
     """A rule that assesses each vendor by its own billing history."""
 
     schema = ALERT_SCHEMA
@@ -72,7 +81,7 @@ class OverdueAlerts(VendorAlerts):
         return monthly.unionByName(quarterly)
 
 
-class AccrualAlerts(StreamingJob):
+class AccrualAlerts(AlertStream):
     """Prepaid invoices, from headers and lines that may arrive any time apart.
 
     A later row can only extend an invoice's service, so its alerts are amended but never

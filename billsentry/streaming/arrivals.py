@@ -17,6 +17,8 @@ def read_arrivals(
     return (
         spark.readStream.schema(RAW_SCHEMAS[table])
         .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+        # By default Spark skips a file that is moved in with a time stamp over a week old.
+        .option("maxFileAge", "36500d")
         .parquet(folder)
     )
 

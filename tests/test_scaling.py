@@ -83,6 +83,7 @@ def test_the_vendor_rules_share_one_scan_and_shuffle(messy):
         ("large_month_increase_mtd", {VENDOR, "invoice_date", "total_amount"}),
         ("no_invoice_received_monthly", {VENDOR, "invoice_date"}),
         ("latest_period_end", {"invoice_id", "period_end_date"}),
+        ("approx_line_amount_quantiles", {ITEM, "total_amount"}),
     ],
 )
 def test_a_query_reads_only_the_columns_it_needs(spark, messy_dir, name, columns):

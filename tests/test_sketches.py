@@ -4,6 +4,7 @@ import math
 from collections import Counter, defaultdict
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from billsentry import alert_feed
@@ -14,6 +15,12 @@ from billsentry.session import materialize
 from tests.builders import bag, bills, headers_of
 
 
+@pytest.fixture(autouse=True)
+def small_bundles(monkeypatch):
+    """Sketches are merged in several bundles, as they are on a large cluster."""
+    monkeypatch.setattr(sketches, "TASKS_PER_BUNDLE", 3)
+
+
 def test_active_vendors_in_sparse_months(spark):
     rows = bills(A="2020-01-05 2020-01-06 2021-01-01", B="2020-02-01 junk")
     headers = headers_of(spark, [*rows, rows[0], {"invoice_date": "2020-06-30"}])
