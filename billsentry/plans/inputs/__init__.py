@@ -85,6 +85,11 @@ def line_item_mapping_conflicts(spark: SparkSession, data_dir: str) -> DataFrame
     return quality.mapping_conflicts(Ledger(spark, data_dir).lines)
 
 
+def vendor_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vendor ids that are only another spelling of a more common one, as links to it."""
+    return quality.vendor_id_variants(Ledger(spark, data_dir).headers)
+
+
 def month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete each month's invoices were one, two and more months later."""
     return quality.month_completeness(Ledger(spark, data_dir).headers)

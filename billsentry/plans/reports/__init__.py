@@ -98,6 +98,11 @@ def duplicate_invoice_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     return suspects.duplicate_suspects(Ledger(spark, data_dir).headers)
 
 
+def credit_note_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each credit with the bill that it reverses, if any."""
+    return suspects.credit_matches(Ledger(spark, data_dir).headers)
+
+
 def invoice_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single invoices far above their vendor's typical amount."""
     return suspects.amount_outliers(Ledger(spark, data_dir).headers)

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 from itertools import starmap
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from billsentry.functions.cells import amount_cell, date_cell, is_date_column, t
 from billsentry.functions.money import or_zero
 from billsentry.functions.periods import MONTH, month_index
 from billsentry.operators.current import current_headers, current_lines
-from billsentry.schema import ITEM, TOTAL
+from billsentry.operators.joins import lookup
+from billsentry.schema import ITEM, TOTAL, VENDOR
 
 
 def input_quality(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -72,6 +74,27 @@ def mapping_conflicts(lines: DataFrame) -> DataFrame:
     )
 
 
+def vendor_id_variants(headers: DataFrame) -> DataFrame:
+    """Vendor ids that differ from a more common one only in case or surrounding spaces.
+
+    The rules take such an id for a vendor of its own, so the real one seems to miss a bill. Of
+    equally common spellings the smallest is the real one. The rows can serve as vendor links.
+    """
+    spellings = (
+        headers.where(F.col(VENDOR).isNotNull())
+        .groupBy(VENDOR)
+        .agg(F.count("*").alias("invoice_rows"))
+        .withColumn("plain", F.translate(F.trim(VENDOR), ascii_uppercase, ascii_lowercase))
+    )
+    commonest = F.min_by(VENDOR, F.struct(-F.col("invoice_rows"), VENDOR))
+    real = spellings.groupBy("plain").agg(commonest.alias("same_as_vendor_id"))
+    return (
+        lookup(spellings, real, ["plain"])
+        .where(F.col(VENDOR) != F.col("same_as_vendor_id"))
+        .select(VENDOR, "same_as_vendor_id", "invoice_rows")
+    )
+
+
 def month_completeness(headers: DataFrame) -> DataFrame:
     """How many of a month's headers, and how much spend, had arrived so many months later.
 

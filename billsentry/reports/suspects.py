@@ -1,6 +1,6 @@
 """Single invoices that deserve a second look."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from billsentry.operators.activity import attributed
@@ -38,6 +38,37 @@ def duplicate_suspects(headers: DataFrame, within_days: int = 7) -> DataFrame:
     )
 
 
+def credit_matches(headers: DataFrame) -> DataFrame:
+    """Each credit with the bill that it reverses, if there is one.
+
+    That is the vendor's latest bill of the same amount up to the credit's date; of several on
+    one day, the greatest id. A bill that is reversed only in a later month still counts for its
+    own, and can raise a spend alert there. The search runs over distinct days, not over pairs.
+    """
+    amount, alike = F.col("total_amount"), [VENDOR, "size"]
+    rows = materialize(
+        attributed(current_headers(headers)).select(
+            "invoice_id", VENDOR, "invoice_date", amount, F.abs(amount).alias("size")
+        )
+    )
+    credits = rows.where(amount < 0)
+    bill = F.when(amount > 0, F.struct("invoice_date", "invoice_id"))
+    latest_bills = (
+        lookup(rows, credits.select(alike).distinct(), alike, "semi")
+        .groupBy(*alike, "invoice_date")
+        .agg(F.max(bill).alias("bill"))
+        .withColumn("bill", F.max("bill").over(Window.partitionBy(alike).orderBy("invoice_date")))
+    )
+    return lookup(credits, latest_bills, [*alike, "invoice_date"]).select(
+        "invoice_id",
+        VENDOR,
+        "invoice_date",
+        amount,
+        F.col("bill.invoice_id").alias("reversed_invoice_id"),
+        F.col("bill.invoice_date").alias("reversed_invoice_date"),
+    )
+
+
 def amount_outliers(
     headers: DataFrame, min_bills: int = 8, multiple: int = 2, deviations: int = 5
 ) -> DataFrame:

@@ -53,7 +53,8 @@ def read_export(
     Spark binds CSV columns by position, so files are grouped by their header and each group is
     bound by name. Further columns are ignored, and of a repeated name the first counts. With
     ``dates=False`` the dates stay text. No uncompressed file above ``max_task_bytes`` is left
-    to a single task.
+    to a single task. A record with more fields than its header fails the job that reads it, as
+    its values have probably shifted.
 
     Raises:
         MissingColumnsError: If any file lacks a required column, or all are empty.
@@ -81,10 +82,12 @@ def read_export(
         ]
         in_group = F.col("_metadata.file_path").isin(files) if len(groups) > 1 else F.lit(True)
         if stitch:
-            rows = stitch_records(_read_lines(spark, path).where(in_group), columns)
+            rows = stitch_records(_read_lines(spark, path).where(in_group), [*columns, "surplus"])
         else:
-            rows = read_csv(spark, path, text_schema(columns), multiline).where(in_group)
-        table = table.unionByName(rows, allowMissingColumns=True).select(*layout.columns)
+            # With one column never selected, Spark does not treat each record as too short.
+            schema = text_schema([*columns, "surplus", "unused"])
+            rows = read_csv(spark, path, schema, multiline).where(in_group)
+        table = table.union(_refuse_surplus(rows, path, layout))
     return typed(table, dates)
 
 
@@ -98,6 +101,14 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_DIALECT).csv(path)
 
 
+def _refuse_surplus(rows: DataFrame, path: str, layout: CsvLayout) -> DataFrame:
+    """The layout's columns, with a check that no record has a field beyond its header."""
+    complaint = F.format_string("Too many fields in %s: %s", F.lit(path), layout.required[0])
+    return rows.where(F.assert_true(F.col("surplus").isNull(), complaint).isNull()).select(
+        *(name if name in rows.columns else F.lit(None).alias(name) for name in layout.columns)
+    )
+
+
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep="\n")
 

@@ -59,6 +59,13 @@ def test_an_absent_column_is_named_with_its_file(spark, tmp_path):
         read_export(spark, str(tmp_path), LINE_ITEM_CSV)
 
 
+@pytest.mark.parametrize("sound", ["a,,,5\n", '"a\n",,,5\n', '"a\n",,,5\r\n'])
+def test_a_record_with_too_many_fields_fails_the_read(spark, tmp_path, sound):
+    write_parts(tmp_path, f"{NEEDED},total_amount\n{sound}shifted,,,1,200.00\n")
+    with pytest.raises(Exception, match="Too many fields in .*line_item.csv: shifted"):
+        read_export(spark, str(tmp_path), LINE_ITEM_CSV).select("period_end_date").collect()
+
+
 def test_an_export_without_any_header_is_not_taken_for_one_without_rows(spark, tmp_path):
     write_parts(tmp_path, "", "\n")
     with pytest.raises(MissingColumnsError, match="has no header"):
