@@ -1,11 +1,12 @@
 """Joins and fan-outs that stay parallel when one key holds a large share of the rows."""
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billsentry.session import materialize, shuffle_partitions
+from billsentry.session import materialize, shuffle_partitions, splits_hot_joins
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -19,6 +20,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
     Null keys match each other.
     """
+    if not splits_hot_joins(rows.sparkSession):
+        warnings.warn("Hot join keys will not be split; apply billsentry.session.DEFAULTS.")
     aliases = {key: f"_{key}" for key in keys}
     same_keys = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())

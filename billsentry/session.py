@@ -8,6 +8,7 @@ import uuid
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -42,7 +43,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and context.master.split("[")[0] != "local":
+        if not configured and not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(configured or _temporary_folder())
     return context.getCheckpointDir()
@@ -60,9 +61,29 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks over which the session spreads a shuffle."""
+    """The number of tasks over which to spread a shuffle.
+
+    A local session that sets none gets one per core, as Spark's default only slows it down.
+    """
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    chosen = initial or spark.conf.get(SHUFFLE_PARTITIONS, None)
+    if not chosen and _is_local(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(chosen or spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def splits_hot_joins(spark: SparkSession) -> bool:
+    """Whether adaptive execution is on and can see an oversized join partition."""
+    switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    exact_up_to = int(spark.conf.get("spark.shuffle.minNumPartitionsToHighlyCompress", "2000"))
+    notes_outliers = float(spark.conf.get("spark.shuffle.accurateBlockSkewedFactor", "-1")) > 0
+    return all(spark.conf.get(switch).lower() == "true" for switch in switches) and (
+        notes_outliers or shuffle_partitions(spark) <= exact_up_to
+    )
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
 
 
 def _temporary_folder() -> str:

@@ -5,6 +5,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,14 @@ class MissingColumnsError(ValueError):
     """A CSV file lacks columns that the job needs."""
 
 
+class _Reading(NamedTuple):
+    """A file's header, and the reader that it needs."""
+
+    names: tuple[str, ...]
+    multiline: bool
+    stitch: bool
+
+
 def read_export(
     spark: SparkSession,
     folder: str,
@@ -60,20 +69,7 @@ def read_export(
         MissingColumnsError: If any file lacks a required column, or all are empty.
     """
     path = f"{folder}/{layout.file_name}"
-    groups = defaultdict(list)
-    for file in _describe_files(spark, path, layout).collect():
-        names = _column_names(spark, path, file)
-        if absent := sorted(set(layout.required) - set(names)):
-            raise MissingColumnsError(f"{file.file_path} lacks the columns {', '.join(absent)}")
-        multiline = "multiline" in file.traits
-        # Spark's reader drops NUL beside a quote. It leaves a multi-line file to one task, and
-        # rewrites CRLF in its fields if its lines end in that.
-        too_hard = "crlf" in file.traits or file.file_size > max_task_bytes
-        stitch = "nul" in file.traits or (multiline and too_hard)
-        groups[names, multiline, stitch].append(file.file_path)
-    if not groups:
-        raise MissingColumnsError(f"{path} has no header; it needs {', '.join(layout.required)}")
-
+    groups = _group_files(spark, path, layout, max_task_bytes)
     table = spark.createDataFrame([], text_schema(layout.columns)).limit(0)
     for (names, multiline, stitch), files in groups.items():
         columns = [
@@ -84,16 +80,14 @@ def read_export(
         if stitch:
             rows = stitch_records(_read_lines(spark, path).where(in_group), [*columns, "surplus"])
         else:
-            # With one column never selected, Spark does not treat each record as too short.
-            schema = text_schema([*columns, "surplus", "unused"])
-            rows = read_csv(spark, path, schema, multiline).where(in_group)
+            rows = _read_records(spark, path, columns, multiline).where(in_group)
         table = table.union(_refuse_surplus(rows, path, layout))
     return typed(table, dates)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, multiline: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """CSV files whose columns are known to be in the order of ``schema``."""
-    return spark.read.options(multiLine=multiline, **_DIALECT).schema(schema).csv(path)
+    return spark.read.options(multiLine=True, **_DIALECT).schema(schema).csv(path)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -101,10 +95,41 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_DIALECT).csv(path)
 
 
+def _group_files(
+    spark: SparkSession, path: str, layout: CsvLayout, max_task_bytes: int
+) -> dict[_Reading, list[str]]:
+    """Check each file's header, and group the files that can be read in the same way."""
+    files = _describe_files(spark, path, layout).collect()
+    if not files:
+        raise MissingColumnsError(f"{path} has no header; it needs {', '.join(layout.required)}")
+    any_multiline = any("multiline" in file.traits for file in files)
+
+    groups = defaultdict(list)
+    for file in files:
+        names = _column_names(spark, path, file)
+        if absent := sorted(set(layout.required) - set(names)):
+            raise MissingColumnsError(f"{file.file_path} lacks the columns {', '.join(absent)}")
+        # Spark's multi-line mode leaves a file to one task, and rewrites CRLF in its fields if
+        # its lines end in that. Either mode drops NUL beside a quote.
+        suits_multiline = file.file_size <= max_task_bytes and "crlf" not in file.traits
+        stitch = "nul" in file.traits or ("multiline" in file.traits and not suits_multiline)
+        groups[_Reading(names, any_multiline and suits_multiline, stitch)].append(file.file_path)
+    return groups
+
+
+def _read_records(spark: SparkSession, path: str, columns: list[str], multiline: bool) -> DataFrame:
+    """The records as ``columns``, and as ``surplus`` the first field beyond those."""
+    # Spark keeps the text of a record with too few or too many fields, unless it skips fields.
+    reader = spark.read.options(columnNameOfCorruptRecord="ragged", columnPruning=False, **_DIALECT)
+    rows = reader.csv(path, text_schema([*columns, "ragged"]), multiLine=multiline)
+    return rows.withColumn("surplus", F.get(csv_text.fields(F.col("ragged")), len(columns)))
+
+
 def _refuse_surplus(rows: DataFrame, path: str, layout: CsvLayout) -> DataFrame:
-    """The layout's columns, with a check that no record has a field beyond its header."""
+    """The layout's columns, with a check that no record has a value beyond its header."""
     complaint = F.format_string("Too many fields in %s: %s", F.lit(path), layout.required[0])
-    return rows.where(F.assert_true(F.col("surplus").isNull(), complaint).isNull()).select(
+    is_sound = F.when(F.col("surplus").rlike(r"\S"), F.raise_error(complaint)).otherwise(True)
+    return rows.where(is_sound).select(
         *(name if name in rows.columns else F.lit(None).alias(name) for name in layout.columns)
     )
 

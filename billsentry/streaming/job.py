@@ -3,11 +3,13 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from billsentry.rules.settings import DEFAULT_SETTINGS, RuleSettings
+from billsentry.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from billsentry.sources.tables import KeyedTable
 
 # No row is too late to count, so there is no watermark and state must be able to outgrow memory.
@@ -17,6 +19,8 @@ STATE_STORE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Defaults are set on the shared session while a query starts, so jobs start one at a time.
+_STARTING = Lock()
 
 
 class StreamingJob(ABC):
@@ -48,7 +52,8 @@ class StreamingJob(ABC):
     def start(self, *arrivals: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start on raw streams: a batch ``every`` interval, or else until caught up."""
         writer = self.transform(*arrivals).writeStream.foreachBatch(self._take_batch)
-        with _defaults(self.spark, STATE_STORE_DEFAULTS):
+        partitions = {SHUFFLE_PARTITIONS: str(shuffle_partitions(self.spark))}
+        with _STARTING, _defaults(self.spark, STATE_STORE_DEFAULTS | partitions):
             query = writer.trigger(**trigger(every)).start(
                 outputMode="update", checkpointLocation=f"{self.folder}/checkpoint"
             )

@@ -37,7 +37,7 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
         "",
     )
     rows = read_export(spark, str(tmp_path), LINE_ITEM_CSV)
-    assert rows.columns == list(LINE_CELLS)
+    assert (rows.columns, rows.count()) == (list(LINE_CELLS), 5)
     assert sorted(rows.collect()) == [
         ("a", None, None, date(2020, 1, 5), None, None, None),
         ("b", None, None, None, None, None, None),

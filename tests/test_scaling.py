@@ -68,6 +68,12 @@ def test_no_task_gets_a_whole_hot_group(spark, hot, operator):
     assert max(task_rows) < ROWS / 5
 
 
+def test_a_session_that_cannot_split_hot_keys_is_warned(spark):
+    with configured(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        with pytest.warns(UserWarning, match="Hot join keys"):
+            joined_to_own_counts(rows_with_hot(spark, VENDOR))
+
+
 def test_the_vendor_rules_share_one_scan_and_shuffle(messy):
     feed = alert_feed(messy.headers, messy.lines).where("alert_type != 2")
     feed.collect()

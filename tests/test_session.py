@@ -2,7 +2,7 @@ from unittest import mock
 
 import pytest
 
-from billsentry.session import shared_folder, work_folder
+from billsentry.session import SHUFFLE_PARTITIONS, shared_folder, shuffle_partitions, work_folder
 
 
 def session_on(master: str, configured: str | None):
@@ -28,3 +28,11 @@ def test_the_configured_folder_is_used():
 def test_work_folders_are_fresh_and_shared(spark):
     first, second = work_folder(spark, "feed"), work_folder(spark, "feed")
     assert first != second and first.startswith(shared_folder(spark))
+
+
+def test_a_local_session_spreads_over_its_cores_unless_told_otherwise(spark):
+    session = spark.newSession()
+    session.conf.set(SHUFFLE_PARTITIONS, "200")
+    assert shuffle_partitions(session) == 200
+    session.conf.unset(SHUFFLE_PARTITIONS)
+    assert shuffle_partitions(session) == spark.sparkContext.defaultParallelism
