@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from billsentry.operators.joins import lookup
 from billsentry.schema import VENDOR
-from billsentry.session import materialize
+from billsentry.session import stage_table
 
 
 def group_members(links: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def group_members(links: DataFrame) -> DataFrame:
     while True:
         # Shortcuts depend on row order, so they are stored before any shuffle could mix the
         # output of two attempts of a task.
-        edges = materialize(_shortcut_locally(edges.distinct()))
+        edges = stage_table(_shortcut_locally(edges.distinct()), "vendor-links")
         if _are_stars(edges):
             return edges.toDF(VENDOR, "group_vendor_id")
         edges = _small_star(_large_star(edges))

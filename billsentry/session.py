@@ -60,6 +60,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """:func:`materialize` for loops, as a Parquet table whose true size Spark knows.
+
+    A checkpoint inherits the size estimate of its plan. Every join multiplies that estimate, so
+    after a dozen passes it has millions of digits and planning takes minutes.
+    """
+    path = work_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which to spread a shuffle.
 

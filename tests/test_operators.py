@@ -72,6 +72,9 @@ def test_vendor_groups_are_the_connected_components(spark, edges_per_batch):
     rows = [{VENDOR: one, "same_as_vendor_id": other} for one, other in pairs]
     links = raw_frame(spark, "vendor_links", rows)
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(edges_per_batch)}):
-        assert bag(group_members(typed(links))) == Counter(
-            (name, min(group)) for name, group in groups.items() if name != min(group)
-        )
+        members = group_members(typed(links))
+    assert bag(members) == Counter(
+        (name, min(group)) for name, group in groups.items() if name != min(group)
+    )
+    # An estimate that grew with each pass would bring planning to a halt on long chains.
+    assert members._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1_000_000
