@@ -11,9 +11,9 @@ from billsentry.schema import ITEM, VENDOR
 from billsentry.session import materialize
 
 FACETS = ("amount", "timing", "terms", "service", "items")
-# A vendor's own spread is blended with that of all vendors, which weighs this many invoices.
+# A vendor's own spread is blended with a typical vendor's, which weighs this many invoices.
 PRIOR_INVOICES = 3
-MIN_VARIANCE = 0.01
+MIN_VARIANCE = 0.04
 # Heavy tails, so that one extreme facet does not drown an invoice that is odd in several.
 TAIL_FREEDOM = 4
 
@@ -41,12 +41,9 @@ def rank_unusual_invoices(headers: DataFrame, lines: DataFrame) -> DataFrame:
             )
         )
     )
-    pooled = profiles.agg(*(_pooled_variance(facet).alias(facet) for facet in FACETS)).first()
+    typical = profiles.agg(*(_typical_variance(facet).alias(facet) for facet in FACETS)).first()
 
-    scores = {
-        f"{facet}_score": _surprise(facet, max(pooled[facet] or 0.0, MIN_VARIANCE))
-        for facet in FACETS
-    }
+    scores = {f"{facet}_score": _surprise(facet, typical[facet]) for facet in FACETS}
     reasons = (
         F.struct(F.col(f"{facet}_score").alias("score"), F.lit(facet).alias("facet"))
         for facet in FACETS
@@ -63,7 +60,11 @@ def rank_unusual_invoices(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _measure(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """The facets of each invoice on a log scale, null where they cannot be told."""
+    """The facets of each invoice on a log scale, null where they cannot be told.
+
+    A credit counts by its size. With its sign it would widen the vendor's spread so much that no
+    bill could stand out.
+    """
     bills = materialize(current_headers(headers).where(F.col(VENDOR).isNotNull()))
     gaps = (
         attributed(bills)
@@ -86,18 +87,25 @@ def _measure(headers: DataFrame, lines: DataFrame) -> DataFrame:
         .join(rarity, "invoice_id", "left")
         .select(
             *_BILL,
-            F.asinh("total_amount").alias("amount"),
-            F.asinh("gap_days").alias("timing"),
-            F.asinh(F.datediff("due_date", "invoice_date")).alias("terms"),
-            F.asinh(F.datediff("period_end_date", "period_start_date")).alias("service"),
+            F.asinh(F.abs("total_amount")).alias("amount"),
+            _log_months(F.col("gap_days")).alias("timing"),
+            _log_months(F.datediff("due_date", "invoice_date")).alias("terms"),
+            _log_months(F.datediff("period_end_date", "period_start_date")).alias("service"),
             "items",
         )
     )
 
 
-def _pooled_variance(facet: str) -> Column:
+def _log_months(days: Column) -> Column:
+    """Linear below a month and logarithmic above, so that a day or two is never a large change."""
+    return F.asinh(days / 30)
+
+
+def _typical_variance(facet: str) -> Column:
+    """Aggregate: the geometric mean over vendors, which no single large vendor can sway."""
     usual = F.col(f"usual_{facet}")
-    return F.try_divide(F.sum(usual["squares"]), F.sum(F.greatest(usual["n"] - 1, F.lit(0))))
+    variance = F.when(usual["n"] > 1, usual["squares"] / (usual["n"] - 1))
+    return F.coalesce(F.exp(F.avg(F.log(variance + MIN_VARIANCE))), F.lit(MIN_VARIANCE))
 
 
 def _surprise(facet: str, prior_variance: float) -> Column:

@@ -13,7 +13,7 @@ from billsentry.operators.calendars import Calendar
 from billsentry.operators.service import prepaid_headers
 from billsentry.reports.overdue import overdue_episodes
 from billsentry.rules.alert import AlertType
-from billsentry.rules.increase import first_assessed_month, in_tier, is_large, assessed_months
+from billsentry.rules.increase import assessed_months, first_assessed_month, in_tier, is_large
 from billsentry.rules.settings import DEFAULT_SETTINGS, RuleSettings
 from billsentry.rules.silence import returns_after_silence
 from billsentry.schema import AMOUNT, VENDOR

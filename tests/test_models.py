@@ -189,6 +189,43 @@ def test_planted_oddities_rank_first_for_the_right_reason(spark):
     }
 
 
+@pytest.fixture(scope="module")
+def inflated_place(spark, sample_data) -> float:
+    """The median rank of sample invoices that are ten times too large, as a share of all."""
+    sample = Ledger(spark, str(sample_data / "sf0.01"))
+    # A slipped decimal point on every hundredth invoice is made up for the test.
+    slipped = F.pmod(F.xxhash64("invoice_id"), 100) == 0
+    amount = F.when(slipped, F.col("total_amount") * 10).otherwise(F.col("total_amount"))
+    ranked = rank_unusual_invoices(sample.headers.withColumn("total_amount", amount), sample.lines)
+    (median_rank,) = ranked.where(slipped).agg(F.median("unusual_rank")).first()
+    return median_rank / ranked.count()
+
+
+def test_credits_and_a_huge_vendor_do_not_hide_inflated_invoices(inflated_place):
+    assert inflated_place < 0.08
+
+
+@pytest.mark.xfail(strict=True, reason="A goal not yet met: four other facets share the top ranks")
+def test_inflated_invoices_rank_in_the_top_twentieth(inflated_place):
+    assert inflated_place < 0.05
+
+
+def test_series_foretell_held_out_bills(ledger):
+    known = ledger.headers.where(F.col("invoice_date") < JANUARY)
+    series = recurring_series(known, ledger.lines).where("status = 'on_schedule'")
+    expected = series.where(F.col("next_expected_date").between(JANUARY, JUNE)).collect()
+    billed = set(bag(ledger.headers.select(VENDOR, "invoice_date")))
+
+    def share_met(shift: int) -> float:
+        days = [timedelta(shift + slack) for slack in range(-3, 4)]
+        return np.mean(
+            [any((s[VENDOR], s.next_expected_date + n) in billed for n in days) for s in expected]
+        )
+
+    assert len(expected) > 500
+    assert share_met(0) > 0.6 > 0.3 > share_met(14)
+
+
 def test_planted_series_are_told_apart(spark):
     start = date(2021, 1, 5)
     rows = [

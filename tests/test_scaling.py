@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billsentry import alert_feed
+from billsentry import RuleSettings, alert_feed
+from billsentry.jobs.history import ServiceHistory, service_facts
 from billsentry.operators.activity import invoice_gaps
 from billsentry.operators.current import billed_lines
 from billsentry.operators.joins import count_copies, expand_copies, lookup
@@ -68,6 +69,14 @@ def test_no_task_gets_a_whole_hot_group(spark, hot, operator):
     assert max(task_rows) < ROWS / 5
 
 
+def test_copies_of_a_header_are_stored_as_a_count(spark, tmp_path):
+    copies = rows_with_hot(spark, "invoice_id", VENDOR).where("invoice_id = 'hot'")
+    history = ServiceHistory(spark, str(tmp_path), RuleSettings())
+    alerts = history.absorb(service_facts(copies, copies), "batch").alerts
+    assert [alert.copies for alert in alerts.collect()] == [ROWS // 3]
+    assert spark.read.parquet(f"{tmp_path}/*").count() == 2
+
+
 def test_a_session_that_cannot_split_hot_keys_is_warned(spark):
     with configured(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
         with pytest.warns(UserWarning, match="Hot join keys"):
