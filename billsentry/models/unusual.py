@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from billsentry.operators.activity import attributed, days_since_previous
 from billsentry.operators.current import current_headers, current_lines
-from billsentry.operators.joins import lookup
+from billsentry.operators.joins import broadcast_if_small, lookup
 from billsentry.operators.ordering import number_rows
 from billsentry.schema import ITEM, VENDOR
 from billsentry.session import materialize
@@ -49,7 +49,7 @@ def rank_unusual_invoices(headers: DataFrame, lines: DataFrame) -> DataFrame:
         for facet in FACETS
     )
     scored = materialize(
-        lookup(measured, profiles, [VENDOR])
+        lookup(measured, broadcast_if_small(profiles), [VENDOR])
         .withColumns(scores)
         .withColumn("score", _rounded(sum(map(F.col, scores))))
         .withColumn("main_reason", F.when(F.col("score") > 0, F.greatest(*reasons)["facet"]))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from billsentry.operators.activity import attributed
 from billsentry.operators.current import current_headers
-from billsentry.operators.joins import lookup
+from billsentry.operators.joins import broadcast_if_small, lookup
 from billsentry.operators.ordering import exact_medians, number_rows, with_neighbour
 from billsentry.schema import VENDOR
 from billsentry.session import materialize
@@ -84,9 +84,8 @@ def amount_outliers(
         .select("invoice_id", VENDOR, amount)
     )
     medians = exact_medians(bills, VENDOR, "total_amount", "median_amount")
-    compared = materialize(
-        lookup(bills, medians.where(F.col("group_size") >= min_bills).drop("group_size"), [VENDOR])
-    )
+    regulars = medians.where(F.col("group_size") >= min_bills).drop("group_size")
+    compared = materialize(lookup(bills, broadcast_if_small(regulars), [VENDOR]))
     distances = compared.withColumn("distance", F.abs(amount - median))
     spreads = exact_medians(distances, VENDOR, "distance", "median_deviation")
     return (
