@@ -66,6 +66,14 @@ def test_a_record_with_too_many_fields_fails_the_read(spark, tmp_path, sound):
         read_export(spark, str(tmp_path), LINE_ITEM_CSV).select("period_end_date").collect()
 
 
+def test_short_records_with_quoted_commas_are_never_taken_for_long_ones(spark, tmp_path):
+    # Several megabytes, so that some records straddle the end of the parser's buffer.
+    text = "a,b,c,d,e,f\n" * 9
+    write_parts(tmp_path, f"{NEEDED}\n" + f'"{text}"\n\n' * 40_000)
+    rows = read_export(spark, str(tmp_path), LINE_ITEM_CSV)
+    assert rows.groupBy("invoice_id").count().collect() == [(text, 40_000)]
+
+
 def test_an_export_without_any_header_is_not_taken_for_one_without_rows(spark, tmp_path):
     write_parts(tmp_path, "", "\n")
     with pytest.raises(MissingColumnsError, match="has no header"):
