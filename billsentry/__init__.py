@@ -1,5 +1,9 @@
 """Alerts, reports and models over vendor invoices, on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from billsentry.functions.cells import typed
 from billsentry.jobs.feed import read_feed, run_alert_job, run_upload_job
 from billsentry.rules.feed import alert_feed, numbered_feed
@@ -7,6 +11,9 @@ from billsentry.rules.settings import RuleSettings, SpendTier
 from billsentry.session import build_session
 from billsentry.sources.ledger import Ledger
 
+# Task functions travel with their code, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = [
     "Ledger",
     "RuleSettings",

@@ -1,37 +1,17 @@
-"""Groups of vendor ids that links show to be one business: the connected components."""
+"""Groups of vendor ids that links show to be one business."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from billsentry.operators.components import TASK_LINKS, component_members
 from billsentry.operators.joins import lookup
 from billsentry.schema import VENDOR
-from billsentry.session import stage_table
-
 
-def group_members(links: DataFrame) -> DataFrame:
-    """Each linked id but the smallest of its group, with that smallest as ``group_vendor_id``.
 
-    This is the alternating large-star and small-star method of Kiveris et al., "Connected
-    Components in MapReduce and Beyond" (2014). Its passes grow only polylogarithmically with the
-    length of a chain, it never adds edges, and no id's neighbours have to fit in one task. An
-    edge always points from the greater id to the smaller.
-    """
-    sides = (VENDOR, "same_as_vendor_id")
-    edges = links.where(F.col(VENDOR) != F.col("same_as_vendor_id")).select(
-        F.greatest(*sides).alias("high"), F.least(*sides).alias("low")
-    )
-    while True:
-        # Shortcuts depend on row order, so they are stored before any shuffle could mix the
-        # output of two attempts of a task.
-        edges = stage_table(_shortcut_locally(edges.distinct()), "vendor-links")
-        if _are_stars(edges):
-            return edges.toDF(VENDOR, "group_vendor_id")
-        edges = _small_star(_large_star(edges))
+def group_members(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
+    """Each linked id but the smallest of its group, with that smallest as ``group_vendor_id``."""
+    members = component_members(links.select(VENDOR, "same_as_vendor_id"), task_links)
+    return members.toDF(VENDOR, "group_vendor_id")
 
 
 def linked_vendor_groups(headers: DataFrame, links: DataFrame) -> DataFrame:
@@ -53,48 +33,3 @@ def under_group_ids(rows: DataFrame, members: DataFrame) -> DataFrame:
         .withColumn(VENDOR, F.coalesce("group_vendor_id", VENDOR))
         .drop("group_vendor_id")
     )
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Point each id's greater neighbours at the least id around it."""
-    least = edges.groupBy("high").agg(F.min("low")).toDF("low", "least")
-    return lookup(edges, least, ["low"], "left").select(
-        "high", F.coalesce("least", "low").alias("low")
-    )
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Point each id and its smaller neighbours at the least of them."""
-    least = edges.groupBy("high").agg(F.min("low").alias("least"))
-    moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return lookup(edges, least, ["high"]).select(moved.alias("high"), F.col("least").alias("low"))
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every id that points at another has no further edge."""
-    return (
-        edges.select(F.posexplode(F.array("low", "high")).alias("points", "id"))
-        .groupBy("id")
-        .agg(((F.max("points") == 1) & (F.count("*") > 1)).alias("unsettled"))
-        .where("unsettled")
-        .isEmpty()
-    )
-
-
-def _shortcut_locally(edges: DataFrame) -> DataFrame:
-    """Collapse the chains within each Arrow batch, as a combiner would. This saves passes."""
-
-    def shortcut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = pc.unique(pa.concat_arrays(batch.columns)).sort()
-            ends = np.array([pc.index_in(column, ids).to_numpy() for column in batch.columns])
-            root = np.arange(len(ids))
-            while (root[ends[0]] != root[ends[1]]).any():
-                roots = root[ends]
-                np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
-                while (root != root[root]).any():
-                    root = root[root]
-            moved = np.flatnonzero(root != np.arange(len(ids)))
-            yield pa.record_batch([ids.take(moved), ids.take(root[moved])], names=["high", "low"])
-
-    return edges.mapInArrow(shortcut, "high string, low string")

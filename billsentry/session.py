@@ -4,11 +4,14 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -61,14 +64,19 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def stage_table(rows: DataFrame, purpose: str) -> DataFrame:
-    """:func:`materialize` for loops, as a Parquet table whose true size Spark knows.
+    """:func:`materialize` for loops and large results, as a Parquet table.
 
-    A checkpoint inherits the size estimate of its plan. Every join multiplies that estimate, so
-    after a dozen passes it has millions of digits and planning takes minutes.
+    Spark knows the true size of a table, whereas a checkpoint inherits the estimate of its plan,
+    which every join multiplies. The shuffle files behind the table are released at once, so a job
+    of many steps needs disk for one step at a time.
     """
-    path = work_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = work_folder(spark, purpose)
+    # Parquet would buffer a hundred rows before it looks at their size, and one can be megabytes.
+    writer = rows.write.option("parquet.page.size.row.check.min", 1)
+    with _setting(spark, _SHUFFLE_CLEANUP, "true"):
+        writer.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -93,6 +101,16 @@ def splits_hot_joins(spark: SparkSession) -> bool:
     )
 
 
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 

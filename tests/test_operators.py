@@ -72,7 +72,7 @@ def test_vendor_groups_are_the_connected_components(spark, edges_per_batch):
     rows = [{VENDOR: one, "same_as_vendor_id": other} for one, other in pairs]
     links = raw_frame(spark, "vendor_links", rows)
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(edges_per_batch)}):
-        members = group_members(typed(links))
+        members = group_members(typed(links), edges_per_batch)
     assert bag(members) == Counter(
         (name, min(group)) for name, group in groups.items() if name != min(group)
     )
