@@ -42,6 +42,8 @@ _ENDED_BY = {
     "tr": {"tr"},
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses numbers of thousands of digits, and eight are already beyond any character.
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -75,7 +77,7 @@ def read_lines(html: str) -> tuple[list[Line], list[Element]]:
     Any string is read: elements may be left open, and stray end tags are ignored.
     """
     reader = _LineReader()
-    reader.feed(html)
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     reader.close()
     return reader.lines, reader.elements
 

@@ -112,8 +112,12 @@ def _article(lines: list[Line], elements: list[Element], content: np.ndarray) ->
 
 
 def _content_regions(lines: list[Line], content: np.ndarray) -> tuple[int, int]:
-    """For pages with no element around the article: the runs of sibling blocks that hold content."""
+    """For pages with no element around the article: the runs of sibling blocks that hold content.
+
+    Smoothing lifts the lines beside the article too, so a run has to hold a fair part of it.
+    """
     parents = [line.block if line.block.tag in _CONTAINERS else line.block.parent for line in lines]
     runs = run_offsets(np.array([id(parent) for parent in parents]))
-    filled = np.flatnonzero(np.add.reduceat(content, runs[:-1]))
+    held = np.add.reduceat(content, runs[:-1])
+    filled = np.flatnonzero(held >= held.max() / 5)
     return int(runs[filled[0]]), int(runs[filled[-1] + 1])
