@@ -20,15 +20,22 @@ class SparseVectors:
     offsets: np.ndarray
 
     @classmethod
-    def tf_idf(cls, terms: pa.ListArray, counts: pa.ListArray, idf: np.ndarray) -> "SparseVectors":
-        """Unit vectors of ``(1 + ln count) * idf``. Terms whose ``idf`` is zero are left out."""
+    def tf_idf(
+        cls, terms: pa.ListArray, counts: pa.ListArray, idf: np.ndarray, rest: float
+    ) -> "SparseVectors":
+        """Unit vectors of ``(1 + ln count) * idf``. Terms whose ``idf`` is zero are left out.
+
+        Each vector also has the weight ``rest`` in a dimension of its own, which counts for its
+        length but need not be stored, as no other vector shares it.
+        """
         offsets = offsets_of(terms.value_lengths().to_numpy())
         terms = terms.flatten().to_numpy().astype(np.int64)
         weights = (1 + np.log(counts.flatten().to_numpy())) * idf[terms]
         used = weights > 0
         terms, weights, offsets = terms[used], weights[used], offsets_of(used)[offsets]
         row = owners(offsets)
-        return cls(terms, weights / np.sqrt(np.bincount(row, weights * weights))[row], offsets)
+        lengths = np.sqrt(np.bincount(row, weights * weights) + rest * rest)
+        return cls(terms, weights / lengths[row], offsets)
 
     def __len__(self) -> int:
         return len(self.offsets) - 1

@@ -1,7 +1,9 @@
 """Toxicity scores from the votes of a document's nearest labelled examples.
 
-A few words make a long text toxic, so over the whole vocabulary its neighbours would be texts on the
-same topic. Vectors therefore span only the terms that the examples show to go with toxicity.
+A few words make a long text toxic, so over the whole vocabulary its neighbours would be texts on
+the same topic. Vectors therefore share only the terms that the examples show to go with toxicity.
+All other words of a text count as one term that is its alone. So a single stray match is a weak
+one, and as that term's weight is fixed, padding a text hides nothing.
 """
 
 from dataclasses import dataclass, replace
@@ -23,11 +25,14 @@ from billsentry.session import stage_table
 # A term counts if it is this many times likelier in toxic examples, with this G statistic.
 MIN_LIKELIHOOD_RATIO = 8.0
 MIN_G_STATISTIC = 16.0
+# The weight of the term that stands for the rest of a text: about that of five telling terms added.
+REST_WEIGHT = 25.0
 # The weight of the vote that the overall share of toxic examples casts for every document.
 PRIOR_VOTE = 0.1
 # One example in this many is set aside to calibrate the scores.
 CALIBRATION_SHARE = 4
 
+_CURVE_PULL = 0.05
 # Examples fall in four kinds: clean or toxic, and not set aside or set aside.
 _KINDS = ("clean", "toxic", "clean_aside", "toxic_aside")
 _SCORES = (
@@ -51,7 +56,7 @@ def toxicity_scores(
     which is toxic if any label says so. Document frequencies cover all of ``docs``.
 
     The nearest ``neighbours`` examples by exact cosine vote with the square of it, and a logistic
-    curve turns the vote into a probability. Ties go to the smaller id. The evidence is these
+    curve turns the vote into a probability. Ties go to the smaller digest. The evidence is these
     ``neighbours`` and the document's ``terms`` from the vocabulary.
 
     A score depends on the text alone. A text without such terms, such as a null or empty one, gets
@@ -68,7 +73,7 @@ def toxicity_scores(
         frequency[term] = documents
     idf = np.log((1 + counts.count()) / (1 + frequency)) + 1
 
-    indexed = _term_counts(examples, vocabulary).toArrow().sort_by([(key, "ascending") for key in KEY])
+    indexed = _term_counts(examples, vocabulary).toArrow().sort_by("digest")
     voters = _Voters(indexed, idf, neighbours)
     curve = replace(voters, idf=idf * terms["without_aside"].to_numpy()).calibration()
     return counts.mapInArrow(partial(_scores, voters, curve, vocabulary), _SCORES)
@@ -92,13 +97,16 @@ class _Voters:
 
     @cached_property
     def vectors(self) -> SparseVectors:
-        terms, counts = (self.examples[name].combine_chunks() for name in ("terms", "counts"))
-        return SparseVectors.tf_idf(terms, counts, self.idf)
+        return self.vectors_of(self.examples)
 
     @cached_property
     def index(self) -> BlockMaxIndex:
         return BlockMaxIndex(self.vectors, len(self.idf))
 
+    def vectors_of(self, counted: pa.Table) -> SparseVectors:
+        terms, counts = (counted[name].combine_chunks() for name in ("terms", "counts"))
+        return SparseVectors.tf_idf(terms, counts, self.idf, REST_WEIGHT)
+
     def odds(self, nearest: np.ndarray, cosines: np.ndarray) -> float:
         """The weight of the votes for toxic over that of the votes for clean."""
         weights, toxic = cosines * cosines, self.toxic[nearest]
@@ -122,16 +130,16 @@ class _Voters:
 def logistic_curve(log_odds: np.ndarray, outcomes: np.ndarray) -> tuple[float, float]:
     """Slope and intercept of Platt scaling, drawn towards leaving the odds as they are.
 
-    Steps use the greatest curvature that the loss can have, so they cannot overshoot. The slope
-    stays positive: calibration never reverses the order of the votes.
+    Each step minimises a quadratic bound on the loss, so none can overshoot. The slope stays
+    positive: calibration never reverses the order of the votes.
     """
     inputs = np.column_stack([log_odds, np.ones(len(log_odds))])
-    unchanged = np.array([1.0, 0.0])
-    step = np.linalg.inv(inputs.T @ inputs / 4 + np.eye(2))
-    curve = unchanged
-    for _ in range(500):
-        errors = (1 + np.tanh(inputs @ curve / 2)) / 2 - outcomes
-        curve = curve - step @ (inputs.T @ errors + curve - unchanged)
+    curve = unchanged = np.array([1.0, 0.0])
+    pulled = inputs.T @ (outcomes - 0.5) + _CURVE_PULL * unchanged
+    for _ in range(300):
+        margins = np.abs(inputs @ curve) + 1e-9
+        curvature = inputs.T * np.tanh(margins / 2) / (2 * margins) @ inputs
+        curve = np.linalg.solve(curvature + _CURVE_PULL * np.eye(2), pulled)
     return tuple(curve if curve[0] > 0 else unchanged)
 
 
@@ -156,22 +164,11 @@ def _examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFra
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Table:
-    """The vocabulary, and whether each term would be in it ``without_aside`` examples."""
-
-    def tally(batches: Batches) -> Batches:
-        for batch in text_portions(batches):
-            found = split_terms(batch["text"])
-            size = max(1, len(found.vocabulary))
-            row, term = np.divmod(np.unique_counts(owners(found.offsets) * size + found.codes)[0], size)
-            kinds = batch["kind"].to_numpy()[row]
-            yield pa.record_batch(
-                {"term": found.vocabulary}
-                | {
-                    name: np.bincount(term[kinds == kind], minlength=len(found.vocabulary))
-                    for kind, name in enumerate(_KINDS)
-                }
-            )
+    """The vocabulary, and whether each term would be in it ``without_aside`` examples.
 
+    Toxic examples count once per context of the term. Otherwise every rare word of a toxic text
+    with many near copies would seem telling.
+    """
     sizes = dict(examples.groupBy("kind").count().collect())
     n_clean, n_toxic, n_clean_aside, n_toxic_aside = (sizes.get(kind, 0) for kind in range(4))
     clean, toxic, clean_aside, toxic_aside = (F.sum(name) for name in _KINDS)
@@ -179,7 +176,13 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Table:
         toxic + toxic_aside, clean + clean_aside, n_toxic + n_toxic_aside, n_clean + n_clean_aside
     )
     return (
-        examples.mapInArrow(tally, "term string, " + ", ".join(f"{name} long" for name in _KINDS))
+        examples.mapInArrow(_tally, f"term string, context string, {' long, '.join(_KINDS)} long")
+        .groupBy("term", "context")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("clean", "clean_aside")),
+            F.max("toxic").alias("toxic"),
+            (F.max("toxic_aside") * (1 - F.max("toxic"))).alias("toxic_aside"),
+        )
         .groupBy("term")
         .agg(
             overall.alias("evidence"),
@@ -192,6 +195,32 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Table:
     )
 
 
+def _tally(batches: Batches) -> Batches:
+    """The clean examples with each term, and one row per term of a toxic one with its context."""
+    for batch in text_portions(batches):
+        found = split_terms(batch["text"])
+        size, owner = len(found.vocabulary), owners(found.offsets)
+        first = np.unique(owner * size + found.codes, return_index=True)[1]
+        kinds = batch["kind"].to_numpy()[owner[first]]
+        is_toxic = kinds % 2 == 1
+        yield pa.record_batch(
+            {"term": found.vocabulary, "context": pa.nulls(size, pa.string())}
+            | {
+                name: np.bincount(found.codes[first[(kinds == kind) & ~is_toxic]], minlength=size)
+                for kind, name in enumerate(_KINDS)
+            }
+        )
+        first, kinds = first[is_toxic], kinds[is_toxic]
+        ends = found.offsets[owner[first]], found.offsets[owner[first] + 1] - 1
+        before, term, after = (
+            found.vocabulary.take(found.codes[np.clip(first + step, *ends)]) for step in (-1, 0, 1)
+        )
+        yield pa.record_batch(
+            {"term": term, "context": pc.binary_join_element_wise(before, after, " ")}
+            | {name: (kinds == kind).astype(np.int64) for kind, name in enumerate(_KINDS)}
+        )
+
+
 def _evidence(toxic: Column, clean: Column, n_toxic: int, n_clean: int) -> Column:
     """The G statistic of a term in so many toxic and clean examples; 0 unless it leans toxic."""
 
@@ -205,7 +234,7 @@ def _evidence(toxic: Column, clean: Column, n_toxic: int, n_clean: int) -> Colum
 
 
 def _term_counts(texts: DataFrame, vocabulary: pa.Array) -> DataFrame:
-    """The rows with their text replaced by its ``terms`` from the vocabulary and their ``counts``."""
+    """Each text replaced by its ``terms`` from the vocabulary and their ``counts``."""
     size = max(1, len(vocabulary))
 
     def count(batches: Batches) -> Batches:
@@ -220,9 +249,8 @@ def _term_counts(texts: DataFrame, vocabulary: pa.Array) -> DataFrame:
                 .append_column("counts", as_lists(counts.astype(np.int32), offsets))
             )
 
-    return texts.mapInArrow(
-        count, f"{texts.drop('text').schema.toDDL()}, terms array<int>, counts array<int>"
-    )
+    kept = texts.drop("text").schema.toDDL()
+    return texts.mapInArrow(count, f"{kept}, terms array<int>, counts array<int>")
 
 
 def _scores(
@@ -231,8 +259,8 @@ def _scores(
     slope, intercept = curve
     ids = voters.examples["doc_id"].combine_chunks()
     for batch in filter(len, batches):
-        vectors = SparseVectors.tf_idf(batch["terms"], batch["counts"], voters.idf)
-        found = [voters.index.nearest(*vectors[row], voters.neighbours) for row in range(len(batch))]
+        vectors = voters.vectors_of(pa.table(batch))
+        found = [voters.index.nearest(*vectors[n], voters.neighbours) for n in range(len(batch))]
         odds = np.array([voters.odds(*votes) for votes in found]) ** slope * np.exp(intercept)
         nearest, cosines = map(np.concatenate, zip(*found))
         evidence = pa.record_batch(
