@@ -20,8 +20,9 @@ def plan_curriculum(
     The mix holds ``budget`` times the words of the corpus. Sources share that by the integrals of
     their schedules, but none gets over ``max_epochs`` times its own size; the excess goes to the
     others by weight. A source's documents queue up in a seeded order, epoch after epoch. One is
-    read, whole, at the moment when the source's cumulative demand reaches its middle, so a source
-    misses its target by at most half a document.
+    read, whole, at the moment when the source's cumulative demand reaches its middle. The last
+    place goes to the document that fits it best, so a source misses its target by at most half a
+    document, and usually by far less.
 
     The result has the document's key, ``source``, ``size`` in words, ``source_size``, the source's
     ``target`` and ``positions``, the ascending moments from 0 to 1 at which it is read.
@@ -36,32 +37,20 @@ def plan_curriculum(
         .agg(F.count("*").alias("copies")),
         "document-sizes",
     )
-    # A queue is cut into stretches by the leading bits of its order, so no task sorts a source.
-    bits = shuffle_partitions(docs.sparkSession).bit_length() + 2
-    load = F.col("size") * F.col("copies")
-    queued = sizes.withColumn("order", F.xxhash64(F.lit(seed), *KEY)).withColumn(
-        "stretch", F.shiftright("order", 64 - bits)
-    )
-    of_source = Window.partitionBy("source")
-    stretches = (
-        queued.groupBy("source", "stretch")
-        .agg(F.sum(load).alias("load"))
-        .withColumn("before", F.sum("load").over(of_source.orderBy("stretch")) - F.col("load"))
-    )
-    sources = sizes.groupBy("source").agg(F.sum(load).alias("source_size"))
+    sizes = sizes.withColumn("load", F.col("size") * F.col("copies"))
+    sources = sizes.groupBy("source").agg(F.sum("load").alias("source_size"))
     sources = lookup(sources, _integrated(schedule), ["source"], "left")
     sources = stage_table(_with_targets(sources, budget, max_epochs), "source-targets")
+    queued = lookup(stage_table(_queued(sizes, seed), "source-queues"), sources, ["source"])
 
-    so_far = Window.partitionBy("source", "stretch").orderBy("order", *KEY)
-    queued = queued.withColumn("middle", F.sum(load).over(so_far) - load / 2)
-    queued = lookup(lookup(queued, stretches, ["source", "stretch"]), sources, ["source"])
-    middles = F.transform(
-        F.sequence(F.lit(0), F.lit(max_epochs - 1)),
-        lambda epoch: epoch * F.col("source_size") + F.col("before") + F.col("middle"),
-    )
-    demanded = F.filter(middles, lambda middle: (F.col("size") > 0) & (middle < F.col("target")))
-    positions = F.transform(demanded, lambda middle: _moment(middle / F.col("target")))
-    return queued.select(
+    def middle(epoch: Column) -> Column:
+        start = F.when(epoch < F.col("epochs"), F.col("start"))
+        start = start.when(epoch == F.col("epochs"), F.col("last_start"))
+        return F.when(F.col("load") > 0, epoch * F.col("source_size") + start + F.col("load") / 2)
+
+    middles = F.array_compact(F.transform(F.sequence(F.lit(0), F.lit(max_epochs - 1)), middle))
+    positions = F.transform(middles, lambda words_read: _moment(words_read / F.col("target")))
+    return _with_last_epoch(queued).select(
         *KEY, "source", "size", "copies", "source_size", "target", positions.alias("positions")
     )
 
@@ -84,8 +73,49 @@ def in_training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
     )
 
 
+def _queued(sizes: DataFrame, seed: int) -> DataFrame:
+    """Add each document's ``order`` in its source's queue, and the words before it as ``start``.
+
+    A queue is cut into stretches by the leading bits of the order, so no task sorts a source.
+    """
+    bits = shuffle_partitions(sizes.sparkSession).bit_length() + 2
+    queued = sizes.withColumn("order", F.xxhash64(F.lit(seed), *KEY))
+    queued = queued.withColumn("stretch", F.shiftright("order", 64 - bits))
+    of_source = Window.partitionBy("source").orderBy("stretch")
+    stretches = (
+        queued.groupBy("source", "stretch")
+        .agg(F.sum("load").alias("words"))
+        .withColumn("before", F.sum("words").over(of_source) - F.col("words"))
+    )
+    of_stretch = Window.partitionBy("source", "stretch").orderBy("order", *KEY)
+    queued = queued.withColumn("start", F.sum("load").over(of_stretch) - F.col("load"))
+    return (
+        lookup(queued, stretches, ["source", "stretch"])
+        .withColumn("start", F.col("before") + F.col("start"))
+        .drop("stretch", "words", "before")
+    )
+
+
+def _with_last_epoch(queued: DataFrame) -> DataFrame:
+    """Add ``last_start``: the place in the unfinished last epoch, or null if it is not reached."""
+    start, load, room = F.col("start"), F.col("load"), F.col("room")
+    fits = start + load <= room
+    waiting = queued.where(~fits)
+    gaps = waiting.groupBy("source").agg(F.max(room - start).alias("gap"))
+    misfit = F.struct(F.abs(load - F.col("gap")), "order")
+    closers = (
+        lookup(waiting, stage_table(gaps, "source-gaps"), ["source"])
+        .where(load < 2 * F.col("gap"))
+        .groupBy("source", "gap")
+        .agg(F.min_by("order", misfit).alias("closer"))
+    )
+    last_start = F.when(fits, start).when(F.col("order") == F.col("closer"), room - F.col("gap"))
+    closed = lookup(queued, stage_table(closers, "source-closers"), ["source"], "left")
+    return closed.withColumn("last_start", last_start)
+
+
 def _integrated(schedule: DataFrame) -> DataFrame:
-    """Each source's ``rates``, its cumulative ``demand`` at each of them, and its mean ``weight``."""
+    """Each source's ``rates``, its cumulative ``demand`` at each, and its mean ``weight``."""
     given = F.transform(F.max("weights"), lambda rate: F.greatest(rate.cast("double"), F.lit(0.0)))
     rates = F.col("rates")
     steps = F.size(rates) - 1
@@ -106,7 +136,7 @@ def _integrated(schedule: DataFrame) -> DataFrame:
 
 
 def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
-    """Share the budget by weight, up to each source's cap.
+    """Share the budget by weight, up to each source's cap: whole ``epochs`` and some ``room``.
 
     Sources fill up in the order of cap over weight. Supposing that the first few are full gives a
     level of words per weight for the rest, and the true level is the highest of these.
@@ -118,7 +148,12 @@ def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFra
     open_weight = F.sum("weight").over(filling.rowsBetween(0, Window.unboundedFollowing))
     level = F.try_divide(budget * F.sum("source_size").over(everyone) - full, open_weight)
     share = F.max("level").over(everyone) * F.col("weight")
-    return sources.withColumn("level", level).withColumn("target", F.least(cap, share))
+    return (
+        sources.withColumn("level", level)
+        .withColumn("target", F.least(cap, share))
+        .withColumn("epochs", F.floor(F.try_divide("target", "source_size")))
+        .withColumn("room", F.col("target") - F.col("epochs") * F.col("source_size"))
+    )
 
 
 def _moment(progress: Column) -> Column:

@@ -47,7 +47,8 @@ def test_sources_meet_their_capped_targets(spark, rows):
 
     assert sum(row.copies for row in found) == len(rows)
     for row in found:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert len(row.positions) <= (3 if row.size else 0)
         assert all(0 < position < 1 for position in row.positions)
         taken[row.source] += row.size * row.copies * len(row.positions)
@@ -74,6 +75,13 @@ def test_words_read_follow_the_integral_of_the_schedule(spark):
         assert np.abs(read - own[0].target * demand / demand[-1]).max() < 5.2
 
 
+def test_the_last_place_goes_to_the_best_fit(spark):
+    sizes = [1000] * 9 + [100, 400, 500]
+    docs = documents(spark, [(n, "w " * size, None, "a") for n, size in enumerate(sizes)])
+    plan = plan_curriculum(docs, schedule_of(spark, a=[1.0]), budget=1.011)
+    assert sum(row.size * len(row.positions) for row in plan.collect()) == 10_100
+
+
 def test_documents_come_in_order_of_position(spark, rows):
     docs = documents(spark, rows)
     plan = plan_curriculum(docs, source_schedule(docs))
