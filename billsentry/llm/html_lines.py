@@ -55,6 +55,7 @@ class Element:
     parent: "Element | None"
     first: int
     stop: int = 0
+    classes: str | None = None
     furniture: bool = False
     unseen: bool = False
     in_link: bool = False
@@ -102,7 +103,8 @@ class _LineReader(HTMLParser):
         if tag in VOID:
             return
         parent, given = self._current, dict(attrs)
-        element = Element(tag, parent, len(self.lines), furniture=self._is_furniture(tag, given))
+        element = Element(tag, parent, len(self.lines), classes=given.get("class"))
+        element.furniture = self._is_furniture(tag, given)
         element.block = element if tag in BLOCKS else parent.block
         element.in_link = parent.in_link or (tag == "a" and "href" in given)
         element.unseen = (

@@ -1,5 +1,7 @@
 """The main text of web pages, by text-to-tag ratios (after Weninger et al., "CETR", 2010)."""
 
+from itertools import takewhile
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,6 +15,7 @@ _CONTAINERS = frozenset("article body center div form html main section td".spli
 _PROSE = HEADINGS | {"p", "pre", "blockquote"}
 # The share of all content that an element must hold to be taken for the article.
 _MAJORITY = 2 / 3
+_HEADLINE_LINES = 4
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
@@ -50,7 +53,7 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     ratios = smooth(prose / [line.tags for line in lines], sigma)
     # On a logarithmic scale one huge paragraph cannot push all others into the low cluster.
     content = high_cluster(np.log1p(ratios)) & (prose > 0)
-    region = _article(lines, elements, prose * content if content.any() else prose)
+    region = _article(lines, elements, eligible, prose * content if content.any() else prose)
     return " ".join(lines[number].text for number in region if eligible[number])
 
 
@@ -91,7 +94,9 @@ def _outside_furniture(lines: list[Line], elements: list[Element], prose: np.nda
     return np.cumsum(depth)[:-1] == 0
 
 
-def _article(lines: list[Line], elements: list[Element], content: np.ndarray) -> range:
+def _article(
+    lines: list[Line], elements: list[Element], eligible: np.ndarray, content: np.ndarray
+) -> range:
     """The lines of the article, given the characters of content in each line."""
     before = np.append(0, np.cumsum(content)).tolist()
     around = [
@@ -100,15 +105,24 @@ def _article(lines: list[Line], elements: list[Element], content: np.ndarray) ->
         if element.tag in _CONTAINERS
         and before[element.stop] - before[element.first] >= _MAJORITY * before[-1]
     ]
-    declared = [element for element in around if element.tag in ("article", "main")]
-    several_lines = [element for element in around if element.stop - element.first > 1]
-    holder = (declared or several_lines or elements[:1])[-1]
-    first, stop = holder.first, holder.stop
+    if declared := [element for element in around if element.tag in ("article", "main")]:
+        return range(declared[-1].first, declared[-1].stop)
+
+    holder = next((one for one in reversed(around) if one.stop - one.first > 1), elements[0])
     if holder.tag in ("", "html", "body"):
         first, stop = _content_regions(lines, content)
-    while not declared and first and lines[first - 1].block.tag in HEADINGS:
-        first -= 1
-    return range(first, stop)
+    else:
+        parts = [element for element in elements if _are_parts_alike(element, holder)]
+        first, stop = parts[0].first, parts[-1].stop
+    # The headline may stand a little above the element, with a byline or a lead in between.
+    above = takewhile(eligible.item, range(first, max(-1, first - _HEADLINE_LINES), -1))
+    return range(next((line for line in above if lines[line].block.tag == "h1"), first), stop)
+
+
+def _are_parts_alike(one: Element, other: Element) -> bool:
+    """Whether two elements are sections of one whole, as siblings of the same class are."""
+    alike = (one.parent, one.tag, one.classes) == (other.parent, other.tag, other.classes)
+    return one is other or (alike and (one.tag == "section" or bool(one.classes)))
 
 
 def _content_regions(lines: list[Line], content: np.ndarray) -> tuple[int, int]:

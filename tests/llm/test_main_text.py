@@ -30,6 +30,8 @@ LAYOUTS = {
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<td>Buy boots<tr><td>Imprint</table>",
     "flat": f"<body><div>The Daily Post</div>{MENU}{ARTICLE}<div>Imprint</div></body>",
     "headline apart": f"<div>{MENU}</div><div><h1>Flood</h1><div>{BODY}</div></div><div>Bye</div>",
+    "sections": f"""<div>{MENU}</div><div><h1>Flood</h1><div class="part"><p>{FIRST}<p>No.
+        <h2>Later</h2><p>{LAST}</div><div class="part"><p>The end.</div></div><div>Bye</div>""",
     "wrapped": f'<body class="has-sidebar"><form><div>{MENU}</div><div>{ARTICLE}</div></form>',
     "furniture within": f"""<article><header><h1>Flood</h1></header><div class="ad">{CHATTER}</div>
         <p hidden>Hidden</p><p style="display: none">Hidden</p><!-- note -->{BODY}{MENU}
@@ -55,8 +57,9 @@ def test_smoothing_keeps_the_total_and_clustering_splits_at_the_gap():
     assert high_cluster(np.array([5.0, 5.0])).all()
 
 
-FRAGMENTS = "<p> </p> <div> </div> <li> <td> <tr> <br> <b> <nav> </nav> <h1> <button> <article>".split()
-FRAGMENTS += ["<![", "]>", "<!--", "<script>", "<a href=x>", "</", "<", "&#", "9" * 5000, "word ", "<p/>"]
+TAGS = "<p> </p> <p/> <div> </div> <li> <td> <tr> <br> <b> <nav> </nav> <h1> <button> <article>"
+FRAGMENTS = [*TAGS.split(), *"<![ ]> <!-- <script> </ < &#".split()]
+FRAGMENTS += ["<a href=x>", "9" * 5000, "word "]
 
 
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=25))
