@@ -156,7 +156,8 @@ def _count_and_join(batches: Batches) -> Batches:
         ngrams, offsets = unpack(shard["ngrams"], np.uint64)
         entry = np.unique(ngrams, return_inverse=True)[1]
         table = np.bincount(entry, unpack(shard["counts"], np.int32)[0]).astype(np.int64)
-        joined = shard.select(["block", "shard"]).append_column("counts", pack(table[entry], offsets))
+        counts = pack(table[entry], offsets)
+        joined = shard.select(["block", "shard"]).append_column("counts", counts)
         yield joined.filter(shard["scored"])
 
 

@@ -69,7 +69,8 @@ def similar_pairs(left: CoverTree, right: CoverTree, threshold: float) -> Iterat
         if not settled.all():
             near = chord(cosines) <= reach + left.radius[mine, None] + right.radius[theirs]
             near &= ~settled
-            pending += [(mine[[row]], theirs[near[row]]) for row in np.flatnonzero(near.any(axis=1))]
+            for row in np.flatnonzero(near.any(axis=1)):
+                pending.append((mine[[row]], theirs[near[row]]))
 
 
 def _cover(points: np.ndarray) -> tuple[float, list[np.ndarray]]:

@@ -1,8 +1,8 @@
 """Exact near-duplicate detection among embeddings, by dual traversal of cover trees.
 
-Vectors are sorted into cells of bounded size, and each cell becomes a cover tree. Spark descends the
-levels above the trees' roots, dropping pairs by the same radius bound as the trees do, and every
-pair of cells that is left becomes the work of one traversal.
+Vectors are sorted into cells of bounded size, and each cell becomes a cover tree. Spark descends
+the levels above the trees' roots, dropping pairs by the same radius bound as the trees do, and
+every pair of cells that is left becomes the work of one traversal.
 """
 
 import io
@@ -41,7 +41,9 @@ def embedding_groups(
     """
     rows = _named(vectors, F.col(block) if block else F.lit(0))
     orthant = F.aggregate(
-        F.slice("vector", 1, 62), F.lit(0).cast("long"), lambda code, x: 2 * code + (x > 0).cast("int")
+        F.slice("vector", 1, 62),
+        F.lit(0).cast("long"),
+        lambda code, x: 2 * code + (x > 0).cast("int"),
     )
     points = (
         rows.where(F.col("name_low").isNotNull())
@@ -76,7 +78,7 @@ def embedding_groups(
 
 
 def _named(vectors: DataFrame, block: Column) -> DataFrame:
-    """Add the ``space`` in which a vector is compared, and its name unless it links with nothing."""
+    """Add the ``space`` in which a vector is compared, and its name unless it cannot link."""
     vector = F.col("embedding")
     finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     usable = block.isNotNull() & finite & F.exists(vector, lambda x: x != 0)
@@ -136,13 +138,14 @@ def _near_cells(trees: DataFrame, threshold: float) -> DataFrame:
             children = F.explode(F.sequence(first_child, first_child + _FANOUT - 1))
             described = nodes.toDF("space", side, f"{side}_centre", f"{side}_radius")
             pairs = pairs.withColumn(side, children).join(described, ["space", side])
-        near = (F.col("left") <= F.col("right")) & (_distance("left_centre", "right_centre") <= reach)
+        distance = _distance("left_centre", "right_centre")
+        near = (F.col("left") <= F.col("right")) & (distance <= reach)
         pairs = spread(pairs.where(near).select("space", "left", "right"), "space", "left", "right")
     return pairs
 
 
 def _parents(nodes: DataFrame) -> DataFrame:
-    """The level above: each run of nodes under the centre of its first, with a radius to cover it."""
+    """The level above: each run of nodes in one ball around the centre of its first."""
     children = nodes.withColumn("parent", F.expr(f"node div {_FANOUT}"))
     centres = children.groupBy("space", "parent").agg(F.min_by("centre", "node").alias("middle"))
     return (
@@ -171,7 +174,8 @@ def _traversals(trees: DataFrame, pairs: DataFrame, threshold: float) -> DataFra
 def _traverse(threshold: float, batches: Batches) -> Batches:
     for pair in whole_groups(batches, "pair"):
         cells = [dict(np.load(io.BytesIO(tree))) for tree in pair["tree"].to_pylist()]
-        ids, copies = (np.concatenate([cell.pop(key) for cell in cells]) for key in ("ids", "copies"))
+        ids = np.concatenate([cell.pop("ids") for cell in cells])
+        copies = np.concatenate([cell.pop("copies") for cell in cells])
         left, right = CoverTree(**cells[0]), CoverTree(**cells[-1])
         if found := list(similar_pairs(left, right, threshold)):
             ends = np.hstack(found)

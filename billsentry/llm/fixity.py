@@ -52,7 +52,9 @@ def audit_replicas(
         .where(F.size("held_by") < len(folders))
     )
     finding = (
-        F.when(~F.col("intact"), "corrupt").when(F.size("lacking") > 0, "missing").otherwise("moved")
+        F.when(~F.col("intact"), "corrupt")
+        .when(F.size("lacking") > 0, "missing")
+        .otherwise("moved")
     )
     lacking = F.when(F.col("intact"), F.array_except(F.lit(sorted(folders)), "found_in"))
     return (
@@ -79,7 +81,8 @@ def merkle_levels(records: DataFrame, range_bytes: int = 1 << 16) -> list[DataFr
     levels = [stage_table(leaves, "merkle-leaves")]
     for depth in range(len(PATH) - 1, 0, -1):
         children = F.to_json(F.sort_array(F.collect_list(F.struct(PATH[depth], "sha256"))))
-        parents = levels[0].groupBy("replica", *PATH[:depth]).agg(F.sha2(children, 256).alias("sha256"))
+        digest = F.sha2(children, 256).alias("sha256")
+        parents = levels[0].groupBy("replica", *PATH[:depth]).agg(digest)
         levels.insert(0, stage_table(parents, "merkle-level"))
     return levels
 

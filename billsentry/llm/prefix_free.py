@@ -1,9 +1,9 @@
 """Prefix-free parsing (Boucher et al., 2019), and the suffix order that follows from it.
 
 A *trigger* is a short string with a small rolling hash. Phrases run from one trigger through the
-next, so equal texts are cut alike, and no suffix of a phrase is a prefix of another. A suffix of the
-corpus is a phrase suffix followed by a suffix of the parse, and so sorts by the rank of the first in
-the dictionary's suffix array and then by the rank of the second in the parse's.
+next, so equal texts are cut alike, and no suffix of a phrase is a prefix of another. A suffix of
+the corpus is a phrase suffix followed by a suffix of the parse, and so sorts by the rank of the
+first in the dictionary's suffix array and then by the rank of the second in the parse's.
 
 Only the first ``window`` bytes of a suffix matter here. Their *core* is the run of whole phrases
 from their first trigger through their last. A window without any takes the string with its least

@@ -190,7 +190,7 @@ def _repeat_words(found: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["at"])
 
     def covered(starts: Column) -> Column:
-        fresh = F.transform(starts, lambda at, rank: F.least(F.get(starts, rank + 1) - at, F.lit(3)))
+        fresh = F.transform(starts, lambda at, n: F.least(F.get(starts, n + 1) - at, F.lit(3)))
         return F.aggregate(fresh, F.lit(0), lambda total, more: total + more)
 
     return let(let(F.sort_array(windows), repeated_starts), covered)

@@ -50,10 +50,11 @@ def write_warc(
 ) -> DataFrame:
     """Write one gzipped resource record per row of ``pages``, and return their index.
 
-    The index has ``page_id``, ``file``, ``offset`` and ``length``. Each task starts a new file after
-    ``file_bytes``. A file gets its name only when complete, and a retried task writes the same
-    names, so ``pages`` must give the same rows on a retry, as a stored table does. Null ``html`` is
-    an empty record and a null ``url`` is ``about:blank``. Fails if ``folder`` holds anything.
+    The index has ``page_id``, ``file``, ``offset`` and ``length``. Each task starts a new file
+    after ``file_bytes``. A file gets its name only when complete, and a retried task writes the
+    same names, so ``pages`` must give the same rows on a retry, as a stored table does. Null
+    ``html`` is an empty record, a null ``url`` is ``about:blank``, repeated rows are repeated
+    records, and other columns are ignored. Fails if ``folder`` holds anything.
     """
     store, root = file_system(folder)
     if store.get_file_info(FileSelector(root, allow_not_found=True)):
@@ -189,7 +190,8 @@ def _intact_record(file: BinaryIO, offset: int, size: int) -> tuple[int, dict[st
     try:
         record = _inflate(file) if zipped else file.read(_MAX_HEADER_BYTES)
         start = record.index(_BLANK_LINE) + len(_BLANK_LINE)
-        fields = (line.partition(":") for line in record[:start].decode("utf-8", "replace").split("\r\n"))
+        lines = record[:start].decode("utf-8", "replace").split("\r\n")
+        fields = (line.partition(":") for line in lines)
         headers = {name.lower(): value.strip() for name, _, value in fields}
         stop = start + int(headers["content-length"])
     except (zlib.error, KeyError, ValueError):

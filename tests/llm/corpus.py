@@ -2,12 +2,23 @@
 
 import re
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 from random import Random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
+TABLES = {
+    "documents": {"doc_id": pa.int64()}
+    | dict.fromkeys(["text", "lang", "source"], pa.string())
+    | {"n_chars": pa.int64()},
+    "labels": {"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()},
+    "embeddings": {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()},
+    "pages": {"page_id": pa.int64(), "url": pa.string(), "html": pa.string()},
+}
 ODD_TEXTS = [
     None,
     "",
@@ -56,3 +67,11 @@ def components(n_nodes: int, links: Iterable[Sequence[int]]) -> list[set[int]]:
 
 def smallest(ids: Iterable[int | None]) -> int | None:
     return min((value for value in ids if value is not None), default=None)
+
+
+def write_corpus(folder: Path, **tables: Sequence[Sequence]) -> str:
+    """A folder with all corpus tables, of which those not given are empty."""
+    for name, columns in TABLES.items():
+        rows = [dict(zip(columns, row)) for row in tables.get(name, [])]
+        pq.write_table(pa.Table.from_pylist(rows, pa.schema(columns)), folder / f"{name}.parquet")
+    return str(folder)

@@ -31,7 +31,9 @@ def plain_groups(rows: list[tuple], threshold: float) -> Counter:
     ]
     degree = Counter(end for link in links for end in link)
     leaders = [smallest(rows[n][0] for n in group) for group in components(len(rows), links)]
-    return Counter((row[0], degree[n], leaders[n], row[0] == leaders[n]) for n, row in enumerate(rows))
+    return Counter(
+        (row[0], degree[n], leaders[n], row[0] == leaders[n]) for n, row in enumerate(rows)
+    )
 
 
 @pytest.mark.parametrize("cell_rows", [6, 1024])
@@ -50,7 +52,8 @@ def test_groups_equal_brute_force(spark, cell_rows):
 
 def test_without_a_block_all_vectors_are_compared(spark):
     rows = [(1, [1.0, 0.0]), (2, [0.9301, 0.3673]), (3, [0.9299, -0.3679])]
-    found = embedding_groups(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), 0.93)
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = embedding_groups(vectors, 0.93)
     assert sorted(found.collect()) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
 
 

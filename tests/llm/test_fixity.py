@@ -102,7 +102,8 @@ def test_the_descent_reaches_only_the_range_that_differs(spark):
         "if(id = 1235, 'changed', string(id div 2)) AS sha256",
     )
     reached = mismatching_leaves(merkle_levels(leaves, range_bytes=3000), replicas=2)
-    assert bag(reached.select("file", "offset")) == {("3", at): 2 for at in (15_000, 16_000, 17_000)}
+    in_range = (15_000, 16_000, 17_000)
+    assert bag(reached.select("file", "offset")) == {("3", offset): 2 for offset in in_range}
 
 
 def plain_record(block: bytes) -> bytes:

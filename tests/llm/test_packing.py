@@ -23,7 +23,8 @@ def rows():
     random = Random(8)
     texts = [prose(random, random.randint(1, 150)) for _ in range(200)]
     texts += [*ODD_TEXTS, prose(random, 9000)]
-    rows = [(n, text, None, random.choice(["a", "a", "b", "c", None])) for n, text in enumerate(texts)]
+    sources = ["a", "a", "b", "c", None]
+    rows = [(n, text, None, random.choice(sources)) for n, text in enumerate(texts)]
     return [*rows, rows[0], (None, "no id", None, "b")]
 
 
@@ -39,7 +40,8 @@ def unpacked(sequences, window: int) -> tuple[dict, list[Counter]]:
             if piece.start == 0:
                 queues[piece.source].append((piece.doc_id, []))
             doc_id, so_far = queues[piece.source][-1]
-            assert (piece.doc_id, piece.start, piece.offset) == (doc_id, len(so_far), mixture.total())
+            assert (piece.doc_id, piece.start) == (doc_id, len(so_far))
+            assert piece.offset == mixture.total()
             assert 0 < piece.length <= piece.doc_tokens - piece.start
             so_far += ids[piece.offset : piece.offset + piece.length]
             mixture[piece.source] += piece.length
@@ -105,7 +107,8 @@ def test_one_large_step_leaves_the_deficits_of_many_small_ones(queues, window):
         assert min(turn) >= 0 and sum(turn) == min(window, sum(supply) - served.sum())
         served += turn
         leaping = DeficitRoundRobin(phases)
-        assert (leaping.fill(windows * window), leaping.deficits) == (list(served), stepping.deficits)
+        assert leaping.fill(windows * window) == list(served)
+        assert leaping.deficits == stepping.deficits
     assert tuple(served) == supply
 
 

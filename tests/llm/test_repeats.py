@@ -37,14 +37,16 @@ def repetitive_rows(window: int) -> list[tuple]:
     texts += [noise(random.randint(0, 200), "ab") + passage + noise(40, "ab") for _ in range(30)]
     for length in (window - 1, window, window + 1):
         shared = noise(length)
-        texts += [f"{noise(300)}<{shared}>{noise(9)}", f"[{shared}]", f"1{shared[::-1]}2{shared[::-1]}3"]
+        texts += [f"{noise(300)}<{shared}>{noise(9)}", f"[{shared}]"]
+        texts.append(f"1{shared[::-1]}2{shared[::-1]}3")
     halves = noise(window)
     texts += [halves, halves[: window // 2], halves[window // 2 :]]
     for _ in range(25):
         at = random.randrange(len(base))
         base = base[:at] + noise(random.randint(0, 3)) + base[at + 1 :]
         texts.append(base[random.randint(0, 4 * window) :][: random.randint(0, 2 * window)])
-    texts += [noise(50) + noise(period) * (3 * window // period) + noise(50) for period in (1, 3, 7, 37)]
+    for period in (1, 3, 7, 37):
+        texts.append(noise(50) + noise(period) * (3 * window // period) + noise(50))
     rows = list(enumerate(texts))
     twice = (900, noise(2 * window))
     return [*rows, twice, twice, (900, noise(window)), (None, passage), (None, noise(2 * window))]
@@ -71,7 +73,8 @@ def test_spans_equal_brute_force(spark, window, phrase_bytes, task_segments):
 def test_removal_leaves_whole_characters_and_other_rows_alone(spark):
     passage = prose(Random(5), 150)
     # The two accents before the passage share their last byte, those after it their first.
-    rows = [(1, f"oné{passage}àx"), (2, f"twoũ{passage}èy"), (3, passage), (4, None), (5, ""), (6, "ü")]
+    rows = [(1, f"oné{passage}àx"), (2, f"twoũ{passage}èy")]
+    rows += [(3, passage), (4, None), (5, ""), (6, "ü")]
     docs = documents(spark, rows).selectExpr("*", "-1 AS n_chars")
     found = remove_repeats(docs, length_column="n_chars")
     assert found.dtypes == docs.dtypes
@@ -87,7 +90,9 @@ def test_removal_leaves_whole_characters_and_other_rows_alone(spark):
 def test_segments_hold_every_window_once_and_phrases_have_their_length():
     texts = [prose(Random(6), 60_000), "short", prose(Random(7), 200)]
     parts = list(parse(pa.array(texts), 400, 128))
-    row, start, windows = (np.concatenate([p[name] for p in parts]) for name in ("row", "start", "windows"))
+    row, start, windows = (
+        np.concatenate([part[name] for part in parts]) for name in ("row", "start", "windows")
+    )
     for number, text in enumerate(texts):
         own = row == number
         assert windows[own].sum() == max(0, len(text) - 399)

@@ -33,7 +33,8 @@ def rows():
 def expected_groups(rows) -> list[set[int]]:
     prints = [plain_fingerprint(text) for _, text in rows]
     pairs = combinations(range(len(rows)), 2)
-    return components(len(rows), [(i, j) for i, j in pairs if (prints[i] ^ prints[j]).bit_count() <= 3])
+    links = [(i, j) for i, j in pairs if (prints[i] ^ prints[j]).bit_count() <= 3]
+    return components(len(rows), links)
 
 
 @pytest.mark.parametrize("tile_rows", [3, 8192])
@@ -66,7 +67,9 @@ def test_sliced_counters_find_exactly_the_close_pairs(radius, size):
     prints = [random.choice(centres) ^ sum(1 << bit for bit in bits) for bits in flips]
     found = np.hstack(list(close_pairs(np.array(prints, np.uint64), np.full(size, size), radius)))
     assert sorted(map(tuple, found.T.tolist())) == [
-        (i, j) for i, j in combinations(range(size), 2) if (prints[i] ^ prints[j]).bit_count() <= radius
+        (i, j)
+        for i, j in combinations(range(size), 2)
+        if (prints[i] ^ prints[j]).bit_count() <= radius
     ]
 
 
