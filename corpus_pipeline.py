@@ -2,8 +2,12 @@
 
 Each stage takes the session, the documents that the stage before kept, and the folder of tables.
 All but the last return documents with the columns that they were given.
+
+Run it as ``spark-submit corpus_pipeline.py INPUT_DIR OUTPUT_DIR``.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +17,8 @@ from billsentry.llm.documents import only
 from billsentry.llm.repeats import remove_repeats
 from billsentry.llm.simhash import drop_near_duplicates
 from billsentry.llm.toxicity import toxicity_scores
-from billsentry.session import stage_table
+from billsentry.session import build_session, stage_table
+from billsentry.sources.versions import publish_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +65,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stage_table(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Publish the packed pieces as the next version of the output folder, and print its path."""
+    parser = ArgumentParser(description="Turn raw documents into packed training windows.")
+    parser.add_argument("input_dir", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("output_dir")
+    args = parser.parse_args()
+    spark = build_session(config={"spark.app.name": "corpus pipeline"})
+    print(publish_table(run(spark, args.input_dir), args.output_dir, "windows"))
+
+
+if __name__ == "__main__":
+    main()
