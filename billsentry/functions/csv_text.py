@@ -1,9 +1,10 @@
 """Records and fields of CSV text held in a column.
 
 Records end in LF or CRLF. A field in double quotes may hold commas, line breaks and doubled
-quotes. A backslash is plain text and nothing is trimmed. A leading byte order mark and empty
-lines are skipped. ``from_csv`` does not serve here: it needs the column order in advance and
-cannot say how many fields a record has.
+quotes. A backslash is plain text, as is a quote inside an unquoted field, and nothing is trimmed.
+A leading byte order mark and empty lines are skipped. Spark's CSV parser does not serve here: it
+cannot say how many fields a record has or that a quote was left open, and it alters CRLF and NUL
+inside quotes.
 """
 
 from pyspark.sql import Column
@@ -28,15 +29,9 @@ def first_record(text: Column) -> Column:
     return F.nullif(F.regexp_extract(text, _NEXT_RECORD, 1), F.lit(""))
 
 
-def is_blank(line: Column) -> Column:
-    """Whether a line, cut at LF, is empty."""
-    return line.isin("", "\r")
-
-
-def has_odd_quotes(line: Column) -> Column:
-    """Whether a line is the first or last of a record that spans several."""
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    return line.contains('"') & (quotes % 2 == 1)
+def without_line_end(record: Column) -> Column:
+    """A record that was cut at LF, less the CR before that."""
+    return F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
 
 
 def ends_in_open_field(line: Column) -> Column:
@@ -51,9 +46,10 @@ def fields(record: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """The value of a field."""
+    """The value of a field. One that goes on after its closing quote is taken as it stands."""
     inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    is_quoted = field.startswith('"') & field.rlike(rf'\A{_OPENED}"\z')
+    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def once(value: Column) -> Column:

@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from billsentry.jobs.uploads import write_rejects
 from billsentry.rules.feed import numbered_feed
 from billsentry.rules.settings import DEFAULT_SETTINGS, RuleSettings
-from billsentry.schema import FEED_SCHEMA
-from billsentry.session import materialize
+from billsentry.schema import FEED_SCHEMA, VENDOR
 from billsentry.sources.csv_files import (
     INVOICE_CSV,
     LINE_ITEM_CSV,
@@ -17,6 +16,9 @@ from billsentry.sources.csv_files import (
 from billsentry.sources.uploads import UploadedRecords, rejected_files
 from billsentry.sources.versions import VersionedFolder
 
+_HEADER_INPUTS = ("invoice_id", VENDOR, "invoice_date", "period_end_date", "total_amount")
+_LINE_INPUTS = ("invoice_id", "period_end_date")
+
 
 def run_alert_job(
     spark: SparkSession, input_dir: str, output_dir: str, settings: RuleSettings = DEFAULT_SETTINGS
@@ -28,11 +30,10 @@ def run_alert_job(
 
     Raises:
         MissingColumnsError: If an input file lacks a needed column. Nothing is written then.
+        CsvFormatError: Likewise if a record has too many fields or a quote is left open.
     """
-    headers = read_export(spark, input_dir, INVOICE_CSV)
-    lines = read_export(spark, input_dir, LINE_ITEM_CSV)
-    # The rules pass over the headers three times, and CSV is slow to parse.
-    headers = materialize(headers.drop("due_date", "period_start_date"))
+    headers = read_export(spark, input_dir, INVOICE_CSV, columns=_HEADER_INPUTS)
+    lines = read_export(spark, input_dir, LINE_ITEM_CSV, columns=_LINE_INPUTS)
     with VersionedFolder(spark, output_dir).publishing("feed") as version:
         write_csv(numbered_feed(headers, lines, settings), f"{version.path}/alerts")
     return version.path

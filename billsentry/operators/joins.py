@@ -27,14 +27,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = 500_000) -> DataFrame:
-    """Count a narrow summary of a large table, and mark it for broadcast if it is small.
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Store a summary of a large table, and mark it for broadcast if it is measured to be small.
 
     Spark estimates a summary from its input, so on its own it would shuffle the other side of
-    the join before finding out.
+    the join before finding out. The limit is the session's own threshold for broadcasts.
     """
     table = materialize(table)
-    return F.broadcast(table) if table.count() <= max_rows else table
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    # A row in memory takes eight bytes per column, and about its text for what does not fit there.
+    row_bytes = 8 * (len(table.columns) + 1) + F.octet_length(F.struct("*").cast("string"))
+    size = table.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(table) if size <= limit else table
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:

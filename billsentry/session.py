@@ -4,14 +4,15 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -20,12 +21,17 @@ DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Above 2,000 shuffle partitions Spark averages block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Parquet skips pages by a longer list of values only as far as its extremes allow.
+    "spark.sql.parquet.pushdown.inFilterThreshold": "300",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One feed has more generated classes than the default of 100, and streams rerun the same plans.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_LOANS: Counter[tuple[SparkSession, str]] = Counter()
+_LENDING = Lock()
 
 
 def build_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
@@ -74,7 +80,7 @@ def stage_table(rows: DataFrame, purpose: str) -> DataFrame:
     path = work_folder(spark, purpose)
     # Parquet would buffer a hundred rows before it looks at their size, and one can be megabytes.
     writer = rows.write.option("parquet.page.size.row.check.min", 1)
-    with _setting(spark, _SHUFFLE_CLEANUP, "true"):
+    with lend_settings(spark, _SHUFFLE_CLEANUP):
         writer.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -102,13 +108,23 @@ def splits_hot_joins(spark: SparkSession) -> bool:
 
 
 @contextmanager
-def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
+def lend_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply the settings that the session lacks, until the last thread that needs them is done."""
+    with _LENDING:
+        lent = [key for key in settings if _LOANS[spark, key] or spark.conf.get(key, None) is None]
+        for key in lent:
+            _LOANS[spark, key] += 1
+            if _LOANS[spark, key] == 1:
+                spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        with _LENDING:
+            for key in lent:
+                _LOANS[spark, key] -= 1
+                if not _LOANS[spark, key]:
+                    del _LOANS[spark, key]
+                    spark.conf.unset(key)
 
 
 def _is_local(spark: SparkSession) -> bool:

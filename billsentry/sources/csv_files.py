@@ -1,19 +1,22 @@
-"""CSV files on a file system: the two inputs of the alert job, and its output."""
+"""CSV files on a file system: the two inputs of the alert job, and its output.
 
-import csv
-from collections import defaultdict
-from collections.abc import Iterator
+All files are read by the one grammar of :mod:`billsentry.functions.csv_text`, whatever their size
+and line ends.
+"""
+
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import count
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from billsentry.functions import csv_text
 from billsentry.functions.cells import typed
-from billsentry.schema import HEADER_CELLS, LINE_CELLS, text_schema
-from billsentry.sources.csv_stitching import stitch_records
+from billsentry.operators.joins import broadcast_if_small, lookup
+from billsentry.schema import HEADER_CELLS, LINE_CELLS
+from billsentry.session import materialize
+from billsentry.sources.csv_records import MAX_RECORD_BYTES, CsvFormatError, open_records
 
 _DIALECT = {
     "header": True,
@@ -42,52 +45,81 @@ class MissingColumnsError(ValueError):
     """A CSV file lacks columns that the job needs."""
 
 
-class _Reading(NamedTuple):
-    """A file's header, and the reader that it needs."""
+def read_export(
+    spark: SparkSession,
+    folder: str,
+    layout: CsvLayout,
+    dates: bool = True,
+    columns: Sequence[str] | None = None,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+) -> DataFrame:
+    """:func:`sift_export` for a job that must not run without all records.
 
-    names: tuple[str, ...]
-    multiline: bool
-    stitch: bool
+    Raises:
+        CsvFormatError: Also if a record has more fields than its header.
+    """
+    rows = sift_export(spark, folder, layout, dates, columns, max_record_bytes)
+    if found := rows.agg(F.min("overlong")).first()[0]:
+        raise CsvFormatError(f"Too many fields in {folder}/{layout.file_name}: {found.record:.200}")
+    return rows.drop("overlong")
 
 
-def read_export(
+def sift_export(
     spark: SparkSession,
     folder: str,
     layout: CsvLayout,
     dates: bool = True,
-    max_task_bytes: int = 1 << 30,
+    columns: Sequence[str] | None = None,
+    max_record_bytes: int = MAX_RECORD_BYTES,
 ) -> DataFrame:
     """The typed rows of ``<folder>/<file name>``, which is one CSV file or a folder of them.
 
-    Spark binds CSV columns by position, so files are grouped by their header and each group is
-    bound by name. Further columns are ignored, and of a repeated name the first counts. With
-    ``dates=False`` the dates stay text. No uncompressed file above ``max_task_bytes`` is left
-    to a single task. A record with more fields than its header fails the job that reads it, as
-    its values have probably shifted.
+    Each file is bound by its own header. Further columns are ignored, of a repeated name the first
+    counts, and a short record gets nulls. With ``dates=False`` the dates stay text. The files are
+    read at once, and only ``columns``, by default all of the layout, are kept.
+
+    A record with more fields than its header, even empty ones, has probably shifted its values.
+    Its ``file_path`` and ``record`` text are in ``overlong``, which is null for all others.
 
     Raises:
         MissingColumnsError: If any file lacks a required column, or all are empty.
+        CsvFormatError: If a quote is left open.
     """
-    path = f"{folder}/{layout.file_name}"
-    groups = _group_files(spark, path, layout, max_task_bytes)
-    table = spark.createDataFrame([], text_schema(layout.columns)).limit(0)
-    for (names, multiline, stitch), files in groups.items():
-        columns = [
-            name if name in layout.columns and names.index(name) == place else f"unused_{place}"
-            for place, name in enumerate(names)
-        ]
-        in_group = F.col("_metadata.file_path").isin(files) if len(groups) > 1 else F.lit(True)
-        if stitch:
-            rows = stitch_records(_read_lines(spark, path).where(in_group), [*columns, "surplus"])
-        else:
-            rows = _read_records(spark, path, columns, multiline).where(in_group)
-        table = table.union(_refuse_surplus(rows, path, layout))
-    return typed(table, dates)
+    path, columns = f"{folder}/{layout.file_name}", columns or layout.columns
+    with open_records(spark, path, max_record_bytes) as (records, headers):
+        names = F.transform(csv_text.fields(F.col("header")), csv_text.unquote)
+        places = [F.array_position("names", name).cast("int") - 1 for name in columns]
+        bindings = broadcast_if_small(
+            headers.withColumn("names", csv_text.once(names)).select(
+                "split",
+                "file_path",
+                F.size("names").alias("width"),
+                F.array(*places).alias("places"),
+                F.array_except(F.lit(sorted(layout.required)), "names").alias("absent"),
+            )
+        )
+        _require_columns(bindings, path, layout)
+
+        cells = (F.get("fields", F.col("places")[n]).alias(name) for n, name in enumerate(columns))
+        overlong = F.when(F.size("fields") > F.col("width"), F.struct("file_path", "record"))
+        rows = (
+            lookup(records, bindings, ["split"])
+            .withColumn("fields", csv_text.once(csv_text.fields(F.col("record"))))
+            .select(*cells, overlong.alias("overlong"))
+            .withColumns({name: csv_text.unquote(F.col(name)) for name in columns})
+        )
+        return materialize(typed(rows, dates))
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """CSV files whose columns are known to be in the order of ``schema``."""
-    return spark.read.options(multiLine=True, **_DIALECT).schema(schema).csv(path)
+    """Files from :func:`write_csv`, whose columns are known to be those of ``schema``."""
+    cells = (
+        csv_text.unquote(F.nullif(F.get("fields", n), F.lit(""))).cast(f.dataType).alias(f.name)
+        for n, f in enumerate(StructType.fromDDL(schema))
+    )
+    with open_records(spark, path) as (records, _):
+        fields = csv_text.once(csv_text.fields(F.col("record")))
+        return materialize(records.select(fields.alias("fields")).select(*cells))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -95,89 +127,9 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_DIALECT).csv(path)
 
 
-def _group_files(
-    spark: SparkSession, path: str, layout: CsvLayout, max_task_bytes: int
-) -> dict[_Reading, list[str]]:
-    """Check each file's header, and group the files that can be read in the same way."""
-    files = _describe_files(spark, path, layout).collect()
-    if not files:
+def _require_columns(bindings: DataFrame, path: str, layout: CsvLayout) -> None:
+    worst = bindings.orderBy(F.size("absent") == 0, "file_path").first()
+    if worst is None:
         raise MissingColumnsError(f"{path} has no header; it needs {', '.join(layout.required)}")
-    any_multiline = any("multiline" in file.traits for file in files)
-
-    groups = defaultdict(list)
-    for file in files:
-        names = _column_names(spark, path, file)
-        if absent := sorted(set(layout.required) - set(names)):
-            raise MissingColumnsError(f"{file.file_path} lacks the columns {', '.join(absent)}")
-        # Spark's multi-line mode leaves a file to one task, and rewrites CRLF in its fields if
-        # its lines end in that. Either mode drops NUL beside a quote.
-        suits_multiline = file.file_size <= max_task_bytes and "crlf" not in file.traits
-        stitch = "nul" in file.traits or ("multiline" in file.traits and not suits_multiline)
-        groups[_Reading(names, any_multiline and suits_multiline, stitch)].append(file.file_path)
-    return groups
-
-
-def _read_records(spark: SparkSession, path: str, columns: list[str], multiline: bool) -> DataFrame:
-    """The records as ``columns``, and as ``surplus`` the first field beyond those."""
-    # Spark keeps the text of a record with too few or too many fields, unless it skips fields.
-    reader = spark.read.options(columnNameOfCorruptRecord="ragged", columnPruning=False, **_DIALECT)
-    rows = reader.csv(path, text_schema([*columns, "ragged"]), multiLine=multiline)
-    return rows.withColumn("surplus", F.get(csv_text.fields(F.col("ragged")), len(columns)))
-
-
-def _refuse_surplus(rows: DataFrame, path: str, layout: CsvLayout) -> DataFrame:
-    """The layout's columns, with a check that no record has a value beyond its header."""
-    complaint = F.format_string("Too many fields in %s: %s", F.lit(path), layout.required[0])
-    is_sound = F.when(F.col("surplus").rlike(r"\S"), F.raise_error(complaint)).otherwise(True)
-    return rows.where(is_sound).select(
-        *(name if name in rows.columns else F.lit(None).alias(name) for name in layout.columns)
-    )
-
-
-def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path, lineSep="\n")
-
-
-def _describe_files(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
-    """Per non-empty file: its first line, and the ``traits`` that decide how it can be read.
-
-    Only lines that name the layout's first column are carried through the aggregate, which makes
-    it much faster. So ``first_line`` is null if it is not one of them.
-    """
-    line = F.col("value")
-    inner_return = line.contains("\r") & line.rlike(r"\r(?!\z)")
-    trait = (
-        F.when(line.contains("\0"), "nul")
-        .when(csv_text.ends_in_open_field(line) | inner_return, "multiline")
-        .when(line.endswith("\r"), "crlf")
-    )
-    heading = F.when(line.contains(layout.required[0]), line)
-    file = ("_metadata.file_path", "_metadata.file_size")
-    return (
-        _read_lines(spark, path)
-        .where(~csv_text.is_blank(line))
-        .withColumn("place", F.monotonically_increasing_id())
-        .groupBy(*file, "_metadata.file_block_start", trait.alias("trait"), heading.alias("line"))
-        .agg(F.min("place").alias("place"))
-        .groupBy("file_path", "file_size")
-        .agg(
-            F.min_by("line", F.struct("file_block_start", "place")).alias("first_line"),
-            F.collect_set("trait").alias("traits"),
-        )
-    )
-
-
-def _column_names(spark: SparkSession, path: str, file: Row) -> tuple[str, ...]:
-    """The file's header. Lines are fetched only if ``first_line`` does not hold all of it."""
-
-    def lines() -> Iterator[str]:
-        known = [file.first_line] if file.first_line else []
-        yield from known
-        rows = _read_lines(spark, path).where(F.col("_metadata.file_path") == file.file_path)
-        filled = rows.where(~csv_text.is_blank(F.col("value")))
-        for read in count(len(known)):
-            if not (row := filled.offset(read).first()):
-                return
-            yield row.value
-
-    return tuple(next(csv.reader(f"{line}\n" for line in lines())))
+    if worst.absent:
+        raise MissingColumnsError(f"{worst.file_path} lacks the columns {', '.join(worst.absent)}")

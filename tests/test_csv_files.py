@@ -1,18 +1,24 @@
 import csv
 import gzip
+import io
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 from itertools import product
+from random import Random
 
 import pytest
 
-from billsentry.schema import HEADER_CELLS, LINE_CELLS
+from billsentry.jobs import load
+from billsentry.plans import alerts
+from billsentry.schema import HEADER_CELLS, LINE_CELLS, VENDOR
 from billsentry.sources.csv_files import (
     INVOICE_CSV,
     LINE_ITEM_CSV,
     MissingColumnsError,
     read_export,
 )
+from billsentry.sources.csv_records import CsvFormatError
 from billsentry.sources.ledger import Ledger
 from tests.builders import bag, configured, write_tables
 
@@ -26,6 +32,17 @@ def write_parts(folder, *texts):
         (parts / f"part {number}.csv").write_bytes(text.encode())
 
 
+def read_in_splits(spark, folder, split_bytes, **options):
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        return read_export(spark, str(folder), LINE_ITEM_CSV, **options)
+
+
+def unlikely_ids(breaks: str) -> list[str]:
+    """Every short mix of troublesome characters, made up for the tests."""
+    signs = f'a ,"\\#\t\0\x85\u2028\N{BYTE ORDER MARK}{breaks}'
+    return ["".join(text) for length in (1, 2, 3) for text in product(signs, repeat=length)]
+
+
 def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     write_parts(
         tmp_path,
@@ -88,47 +105,92 @@ def test_export_and_read_is_an_exact_round_trip(spark, messy, tmp_path):
 
 @pytest.mark.parametrize("breaks", ["", "\r", "\r\n"])
 def test_any_text_survives_the_round_trip(spark, tmp_path, breaks):
-    # The unlikely ids are made up for the test.
-    signs = f'a ,"\\#\t\0\x85\u2028\N{BYTE ORDER MARK}{breaks}'
-    texts = ["".join(text) for length in (1, 2, 3) for text in product(signs, repeat=length)]
-    rows = [{"invoice_id": text, "description": text} for text in texts]
+    rows = [{"invoice_id": text, "description": text} for text in unlikely_ids(breaks)]
     ledger = Ledger(spark, write_tables(tmp_path, invoice_lines=rows))
     ledger.export_csv(str(tmp_path))
     found = read_export(spark, str(tmp_path), LINE_ITEM_CSV)
     assert bag(found) == bag(ledger.lines.select(*LINE_CELLS))
 
 
-@pytest.mark.parametrize("max_task_bytes", [5000, 1 << 30])
+def test_any_id_survives_the_whole_job_and_its_read_back(spark, tmp_path):
+    ids = unlikely_ids("\r\n")
+    year = {"invoice_date": "2020-01-01", "period_end_date": "2020-12-31"}
+    rows = [year | {"invoice_id": text, VENDOR: text} for text in ids]
+    upload = io.StringIO()
+    writer = csv.DictWriter(upload, HEADER_CELLS)
+    writer.writeheader()
+    writer.writerows(rows)
+    uploads = [{"upload_id": 1, "file_name": "invoice.csv", "file_text": upload.getvalue()}]
+    tables = write_tables(tmp_path, invoices=rows, csv_uploads=uploads)
+    expected = bag(alerts.numbered_alerts(spark, tables))
+    assert {row[4] for row in expected} == set(ids)
+    assert bag(alerts.all_alerts(spark, tables)) == expected
+    assert bag(alerts.alerts_from_uploads(spark, tables)) == expected
+
+
+@pytest.mark.parametrize("split_bytes", [20_000, 1 << 30])
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_multi_line_records_survive_in_a_file_of_any_size(
-    spark, messy, tmp_path, line_end, max_task_bytes
+    spark, messy, tmp_path, line_end, split_bytes
 ):
     with open(tmp_path / "line_item.csv", "w", newline="", encoding="utf-8-sig") as file:
         writer = csv.writer(file, lineterminator=line_end)
         writer.writerows([LINE_CELLS, *messy.raw("invoice_lines").select(*LINE_CELLS).collect()])
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
-        rows = read_export(spark, str(tmp_path), LINE_ITEM_CSV, max_task_bytes=max_task_bytes)
-        assert bag(rows) == bag(messy.lines.select(*LINE_CELLS))
+    assert bag(read_in_splits(spark, tmp_path, split_bytes)) == bag(messy.lines.select(*LINE_CELLS))
 
 
 def test_a_record_may_span_several_splits(spark, tmp_path):
     text = "a line\n\n" * 100
     write_parts(tmp_path, f'{NEEDED},description\na,,,"{text}"\nb,,,plain\n')
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
-        rows = read_export(spark, str(tmp_path), LINE_ITEM_CSV, max_task_bytes=100)
-        assert sorted(rows.select("description").collect()) == [(text,), ("plain",)]
-
-
-def test_a_stray_quote_in_a_large_file_is_plain_text_and_merges_no_records(spark, tmp_path):
-    write_parts(tmp_path, f'{NEEDED},description\na,,,5" disk\nb,,,plain\nc,,,3" disk\n')
-    rows = read_export(spark, str(tmp_path), LINE_ITEM_CSV, max_task_bytes=1)
-    assert [row.description for row in sorted(rows.collect())] == ['5" disk', "plain", '3" disk']
-
-
-def test_stray_quotes_among_multi_line_records_fail_instead_of_merging_them(spark, tmp_path):
-    write_parts(tmp_path, f'{NEEDED},description\na,,,5" disk\nb,,,"two\nlines"\nc,,,3" disk\n')
-    with pytest.raises(Exception, match="Broken quoting"):
-        read_export(spark, str(tmp_path), LINE_ITEM_CSV, max_task_bytes=1).collect()
+    rows = read_in_splits(spark, tmp_path, 100)
+    assert sorted(rows.select("description").collect()) == [(text,), ("plain",)]
+
+
+@pytest.mark.parametrize("split_bytes", [90, 700, 1 << 30])
+def test_stray_quotes_are_plain_text_at_any_size_and_line_end(spark, tmp_path, split_bytes):
+    meanings = {
+        '5" disk': '5" disk',
+        '27" x 3"': '27" x 3"',
+        '"Pro" plan': '"Pro" plan',
+        '"two\nlines"': "two\nlines",
+        '"\r\n"",""\n\n,"': '\r\n","\n\n,',
+        '""""': '"',
+        "plain": "plain",
+    }
+    random = Random(0)
+    files = [[random.choices(list(meanings), k=3) for _ in range(n)] for n in (40, 40, 1, 2)]
+    header = ['"a\nnote"', "invoice_id", "description,period_start_date,period_end_date"]
+    ends = ["\n", "\r\n"] * 2
+    write_parts(tmp_path, *(end.join(map(",".join, [header, *f])) for f, end in zip(files, ends)))
+    found = read_in_splits(spark, tmp_path, split_bytes).select("invoice_id", "description")
+    assert bag(found) == Counter((meanings[a], meanings[b]) for f in files for _, a, b in f)
+
+
+@pytest.mark.parametrize("split_bytes", [100, 1 << 30])
+def test_a_quote_left_open_fails_the_read(spark, tmp_path, split_bytes):
+    write_parts(tmp_path, f'{NEEDED}\na,,\n"b,,\n' + "c,,\n" * 100)
+    with pytest.raises(CsvFormatError, match=r"0\.csv ends while a quoted field is still open"):
+        read_in_splits(spark, tmp_path, split_bytes)
+
+
+@pytest.mark.parametrize("split_bytes", [100, 1 << 30])
+def test_no_record_can_swallow_the_rest_of_a_file(spark, tmp_path, split_bytes):
+    record = '"b,,\n' + "c,,\n" * 100 + '5" disk,,'
+    write_parts(tmp_path, f"{NEEDED}\na,,\n{record}\nd,,")
+    assert read_in_splits(spark, tmp_path, split_bytes, max_record_bytes=len(record)).count() == 3
+    with pytest.raises(CsvFormatError, match="has a record of over"):
+        read_in_splits(spark, tmp_path, split_bytes, max_record_bytes=len(record) - 1)
+
+
+def test_a_load_quarantines_every_record_with_too_many_fields(spark, tmp_path):
+    overlong = ["b,,,1,234.50,", "c,,,1,,,999", 'd,,,1,"x\r\ny",']
+    write_parts(tmp_path, "\r\n".join([f"{NEEDED},total_amount,note", "a,,,5,", *overlong, "e"]))
+    table = str(tmp_path / "table")
+    load.load_export(spark, str(tmp_path), LINE_ITEM_CSV, table)
+    loaded = load.read_loaded_rows(spark, table)
+    assert bag(loaded.select("invoice_id", "total_amount")) == {("a", 5): 1, ("e", None): 1}
+    quarantined = load.read_overlong_records(spark, table).collect()
+    assert sorted(row.record for row in quarantined) == overlong
 
 
 def test_compressed_parts(spark, tmp_path):
