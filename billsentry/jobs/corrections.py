@@ -4,7 +4,9 @@ Of an invoice's corrections the one made last decides, then the one with the gre
 correction outranks the delivered header. It either voids the invoice or replaces it whole.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billsentry.operators.current import current_headers
@@ -19,8 +21,17 @@ PRECEDENCE = ("corrected_at", "correction_id")
 
 def corrected_headers(headers: DataFrame, corrections: DataFrame) -> DataFrame:
     """One header per invoice that stands after all corrections."""
-    versions = _as_versions(headers).unionByName(corrections, allowMissingColumns=True)
-    return _standing(_deciding(versions, "received_at"))
+    return _standing(_deciding(all_versions(headers, corrections), "received_at"))
+
+
+def all_versions(headers: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Delivered headers and corrections as one table."""
+    return _as_versions(headers).unionByName(corrections, allowMissingColumns=True)
+
+
+def version_rank(*tie_breaks: str) -> Column:
+    """A version's values as a struct, which is greatest for the version that decides."""
+    return F.struct(*PRECEDENCE, *tie_breaks, "voided", *HEADER_CELLS[1:])
 
 
 class InvoiceTable:
@@ -34,26 +45,26 @@ class InvoiceTable:
         schema = (
             f"{HEADER_SCHEMA}, corrected_at timestamp_ntz, correction_id bigint, voided boolean"
         )
-        self._table = KeyedTable(spark, table_dir, schema, ["invoice_id"])
+        self._open = partial(KeyedTable, spark, table_dir, schema, ["invoice_id"])
 
     def load(self, headers: DataFrame) -> None:
         """Start the table with the current header of each invoice, unless that is done."""
-        self._table.upsert(_as_versions(current_headers(headers)), "headers")
+        self._open().upsert(_as_versions(current_headers(headers)), "headers")
 
     def is_loaded(self) -> bool:
-        return self._table.has("headers")
+        return self._open().has("headers")
 
     def merge(self, corrections: DataFrame, batch: str) -> None:
         """Apply the corrections that outrank what is stored. ``batch`` names this set of them."""
-        if not self.is_loaded():
+        table = self._open()
+        if not table.has("headers"):
             raise ValueError("Load the invoice headers before merging corrections.")
-        touched = corrections.select("invoice_id").distinct()
-        stored = lookup(self._table.read(), touched, ["invoice_id"], "semi")
-        self._table.upsert(_deciding(stored.unionByName(corrections)), f"corrections-{batch}")
+        stored = table.read(only=corrections)
+        table.upsert(_deciding(stored.unionByName(corrections)), f"corrections-{batch}")
 
     def read(self) -> DataFrame:
         """The invoices that are not voided."""
-        return _standing(self._table.read())
+        return _standing(self._open().read())
 
 
 def correction_history(headers: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -113,11 +124,10 @@ def _as_versions(headers: DataFrame) -> DataFrame:
 
 
 def _deciding(versions: DataFrame, *tie_breaks: str) -> DataFrame:
-    version = F.struct(*PRECEDENCE, *tie_breaks, "voided", *HEADER_CELLS[1:])
     return (
         versions.where(F.col("invoice_id").isNotNull())
         .groupBy("invoice_id")
-        .agg(F.max(version).alias("version"))
+        .agg(F.max(version_rank(*tie_breaks)).alias("version"))
         .select("invoice_id", "version.*")
     )
 

@@ -18,7 +18,6 @@ from billsentry.operators.activity import (
     vendor_days,
 )
 from billsentry.operators.calendars import Calendar
-from billsentry.operators.joins import lookup
 from billsentry.operators.service import prepaid_headers
 from billsentry.rules.accrual import accrual_columns
 from billsentry.rules.settings import RuleSettings
@@ -67,6 +66,7 @@ class VendorHistory:
 
     def __init__(self, spark: SparkSession, path: str, settings: RuleSettings):
         self._table = SummaryTable(spark, path, VENDOR_DAY_SCHEMA, merge_vendor_days)
+        self._extremes = SummaryTable(spark, f"{path}_span", "invoice_date date", _extreme_dates)
         self._settings = settings
 
     def latest_label(self) -> str | None:
@@ -77,13 +77,14 @@ class VendorHistory:
         """Take in a batch of typed headers, once per label.
 
         Affected are the vendors in the batch and, if it widens the calendar, those that billed
-        near the edge that moved. That is how a silent vendor gains overdue alerts.
+        near the edge that moved. That is how a silent vendor gains overdue alerts. Only then, about
+        once a month, are the dates of all vendors read.
         """
         earlier, added = self._table.add(vendor_days(headers), label)
-        before = Calendar.of(earlier)
-        now = before.widened(Calendar.of(added))
+        before, of_batch = map(Calendar.of, self._extremes.add(_extreme_dates(added), label))
+        now = before.widened(of_batch)
         at_edges = earlier.where(self._near_moved_edge(before, now))
-        vendors = attributed(added.unionByName(at_edges)).select(VENDOR).distinct()
+        vendors = materialize(attributed(added.unionByName(at_edges)).select(VENDOR).distinct())
         return AffectedVendors(vendors, self._table.read(only=vendors), now)
 
     def _near_moved_edge(self, before: Calendar, now: Calendar) -> Column:
@@ -112,9 +113,9 @@ class ServiceHistory:
 
     def absorb(self, facts: DataFrame, label: str) -> AffectedInvoices:
         """Take in a batch of :func:`service_facts`, once per label."""
-        earlier, added = self._table.add(_merge_service_facts(facts), label)
+        _, added = self._table.add(_merge_service_facts(facts), label)
         ids = added.select("invoice_id").distinct()
-        known = added.unionByName(materialize(lookup(earlier, ids, ["invoice_id"], "semi")))
+        known = materialize(self._table.read(only=ids))
         dated = F.col("invoice_date").isNotNull()
         alerts = (
             prepaid_headers(known.where(dated), known.where(~dated), self._settings.accrual_days)
@@ -136,6 +137,12 @@ def service_facts(headers: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def _extreme_dates(rows: DataFrame) -> DataFrame:
+    """The earliest and the latest date, which is all that the calendar depends on."""
+    extremes = rows.agg(F.array(F.min("invoice_date"), F.max("invoice_date")).alias("dates"))
+    return extremes.select(F.explode("dates").alias("invoice_date"))
+
+
 def _merge_service_facts(facts: DataFrame) -> DataFrame:
     """Count the headers that would give the same alert, and fold an id's lines into one row."""
     return facts.groupBy("invoice_id", VENDOR, "invoice_date").agg(

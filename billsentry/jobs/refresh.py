@@ -1,17 +1,18 @@
 """A stored alert feed that is brought up to date from new rows alone."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billsentry.jobs.history import ServiceHistory, VendorHistory, pin_settings, service_facts
-from billsentry.operators.joins import lookup
 from billsentry.rules.alert import AlertType, has_type
 from billsentry.rules.feed import vendor_history_alerts
 from billsentry.rules.settings import DEFAULT_SETTINGS, RuleSettings
 from billsentry.schema import ALERT_COLUMNS, ALERT_SCHEMA, VENDOR
 from billsentry.sources.tables import KeyedTable
 
-_SCHEMA = f"{ALERT_SCHEMA}, copies_before bigint, copies_after bigint, changed_by string"
+_SCHEMA = (
+    f"subject string, {ALERT_SCHEMA}, copies_before bigint, copies_after bigint, changed_by string"
+)
 
 
 class UnfinishedRefreshError(RuntimeError):
@@ -27,11 +28,9 @@ class AlertStore:
     def __init__(
         self, spark: SparkSession, store_dir: str, settings: RuleSettings = DEFAULT_SETTINGS
     ):
+        self._spark = spark
         self._store_dir = store_dir
         self._settings = settings
-        self._vendors = VendorHistory(spark, f"{store_dir}/vendor_days", settings)
-        self._services = ServiceHistory(spark, f"{store_dir}/service_ends", settings)
-        self._alerts = KeyedTable(spark, f"{store_dir}/alerts", _SCHEMA, ALERT_COLUMNS)
 
     def refresh(self, new_headers: DataFrame, new_lines: DataFrame, delivery: str) -> None:
         """Take in typed rows that no earlier refresh had, and store the alerts that change.
@@ -43,28 +42,30 @@ class AlertStore:
             SettingsChangedError: If the store was built with other settings.
             UnfinishedRefreshError: If the refresh of another delivery is still unfinished.
         """
-        label = f"delivery-{delivery}"
-        if self._alerts.has(label):
+        label, alerts = f"delivery-{delivery}", self._alerts()
+        if alerts.has(label):
             return
-        pin_settings(new_headers.sparkSession, self._store_dir, self._settings)
-        begun = self._vendors.latest_label()
-        if begun not in (label, self._alerts.latest_label()):
+        pin_settings(self._spark, self._store_dir, self._settings)
+        history = VendorHistory(self._spark, f"{self._store_dir}/vendor_days", self._settings)
+        services = ServiceHistory(self._spark, f"{self._store_dir}/service_ends", self._settings)
+        begun = history.latest_label()
+        if begun not in (label, alerts.latest_label()):
             raise UnfinishedRefreshError(f"Run {begun} again before {label}")
 
-        vendors = self._vendors.absorb(new_headers, label)
-        invoices = self._services.absorb(service_facts(new_headers, new_lines), label)
+        vendors = history.absorb(new_headers, label)
+        invoices = services.absorb(service_facts(new_headers, new_lines), label)
 
         by_vendor = vendor_history_alerts(vendors.days, vendors.calendar, self._settings)
         fresh = by_vendor.withColumn("copies", F.lit(1)).unionByName(invoices.alerts)
 
-        standing = self._alerts.read().where(F.col("copies_after") > 0)
-        by_invoice = has_type(AlertType.ACCRUAL_ALERT)
-        superseded = lookup(
-            standing.where(~by_invoice), vendors.vendors, [VENDOR], "semi"
-        ).unionByName(lookup(standing.where(by_invoice), invoices.ids, ["invoice_id"], "semi"))
+        assessed = vendors.vendors.select(_subject(VENDOR))
+        assessed = assessed.union(invoices.ids.select(_subject("invoice_id")))
+        superseded = alerts.read(only=assessed).where(F.col("copies_after") > 0)
 
-        changes = _changed_counts(superseded, fresh).withColumn("changed_by", F.lit(label))
-        self._alerts.upsert(changes, label)
+        by_invoice = has_type(AlertType.ACCRUAL_ALERT)
+        subject = F.when(by_invoice, _subject("invoice_id")).otherwise(_subject(VENDOR))
+        changes = _changed_counts(superseded, fresh)
+        alerts.upsert(changes.withColumns({"subject": subject, "changed_by": F.lit(label)}), label)
 
     def read(self) -> DataFrame:
         """Each alert with its copies before and after the latest refresh, and its ``status``.
@@ -72,14 +73,24 @@ class AlertStore:
         The status is ``withdrawn`` without copies, ``added`` if the latest refresh raised the
         alert, and ``kept`` otherwise.
         """
-        latest = self._alerts.latest_label()
+        alerts = self._alerts()
+        latest = alerts.latest_label()
         after = F.col("copies_after")
         before = F.when(F.col("changed_by") == latest, F.col("copies_before")).otherwise(after)
         status = F.when(after == 0, "withdrawn").when(before == 0, "added").otherwise("kept")
-        return self._alerts.read().select(
+        return alerts.read().select(
             *ALERT_COLUMNS, before.alias("copies_before"), after, status.alias("status")
         )
 
+    def _alerts(self) -> KeyedTable:
+        keys = ("subject", *ALERT_COLUMNS)
+        return KeyedTable(self._spark, f"{self._store_dir}/alerts", _SCHEMA, keys)
+
+
+def _subject(key: str) -> Column:
+    """The vendor or invoice whose assessment raises an alert, by which it is looked up."""
+    return F.concat(F.lit(f"{key}="), key).alias("subject")
+
 
 def _changed_counts(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """The distinct alerts whose number of copies differs between the store and a fresh run."""

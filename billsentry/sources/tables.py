@@ -4,6 +4,10 @@ Each batch is published as one version of a :class:`VersionedFolder` and holds o
 batch changes, so writing costs in proportion to the batch. A batch carries a label, and a label
 that is already published is skipped: that is what makes a stopped job safe to rerun.
 
+Files are sorted by a hash of the column by which rows are looked up, in small Parquet pages. A
+lookup pushes its hashes down to the scan, which skips all other files and pages, so reading too
+costs in proportion to the batch.
+
 Once enough batches have piled up, the recent ones are folded into a version such as
 ``000040-_since.7``, which stands for versions 7 to 39.
 """
@@ -12,25 +16,34 @@ import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billsentry.operators.joins import lookup
-from billsentry.sources.versions import Version, VersionedFolder
+from billsentry.sources.versions import ListedFolder, Version
 
 log = logging.getLogger(__name__)
 
 COMPACT_AFTER = 32
 _FOLD = "_since."
+_PAGE_ROWS = 256
+# Beyond this many hashes the list would burden the plan, and the join alone picks the rows.
+_MAX_PUSHED_HASHES = 1000
 
 
 class BatchedTable(ABC):
-    """The bookkeeping that :class:`KeyedTable` and :class:`SummaryTable` share."""
+    """The bookkeeping that :class:`KeyedTable` and :class:`SummaryTable` share.
+
+    An instance lists the folder only once. Take a new one to see what others have written since.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, compact_after: int):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, locator: str, compact_after: int
+    ):
         self.spark = spark
-        self.folder = VersionedFolder(spark, path)
-        self._stored_schema = f"{schema}, _version bigint, _cleared boolean"
+        self.folder = ListedFolder(spark, path)
+        self._stored_schema = f"{schema}, _hash int, _version bigint, _cleared boolean"
+        self._locator = locator
         self._compact_after = compact_after
 
     @abstractmethod
@@ -65,7 +78,15 @@ class BatchedTable(ABC):
     def _publish(self, rows: DataFrame, label: str) -> Version:
         with self.folder.publishing(label) as version:
             number = F.lit(version.number).cast("bigint")
-            rows.withColumn("_version", number).write.parquet(version.path)
+            (
+                rows.withColumns({"_hash": self._hash(), "_version": number})
+                .withColumn("_bucket", F.shiftright("_hash", 16))
+                .hint("rebalance", "_bucket")
+                .drop("_bucket")
+                .sortWithinPartitions("_hash")
+                .write.option("parquet.page.row.count.limit", _PAGE_ROWS)
+                .parquet(version.path)
+            )
         return version
 
     def _live_versions(self, before: Version | None = None) -> list[Version]:
@@ -78,15 +99,30 @@ class BatchedTable(ABC):
                 before = version
         return live
 
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
+    def _hash(self) -> Column:
+        return F.hash(self._locator)
+
+    def _scan(self, versions: Sequence[Version], only: DataFrame | None = None) -> DataFrame:
+        """The stored rows; with ``only``, those whose locator is among that frame's."""
         if not versions:
-            return self.spark.createDataFrame([], self._stored_schema).limit(0)
+            return self.spark.createDataFrame([], self._stored_schema).limit(0).drop("_hash")
         reader = self.spark.read.schema(self._stored_schema)
-        return reader.parquet(*(version.path for version in versions))
+        rows = reader.parquet(*(version.path for version in versions))
+        if only is not None:
+            wanted = only.select(self._locator).distinct()
+            hashes = wanted.select(self._hash()).take(_MAX_PUSHED_HASHES + 1)
+            if len(hashes) <= _MAX_PUSHED_HASHES:
+                listed = ", ".join(str(value) for (value,) in hashes)
+                rows = rows.where(f"_hash IN ({listed or 'NULL'})")
+            rows = lookup(rows, wanted, [self._locator], "semi")
+        return rows.drop("_hash")
 
 
 class KeyedTable(BatchedTable):
-    """A table in which a batch replaces all rows of the keys that it names."""
+    """A table in which a batch replaces all rows of the keys that it names.
+
+    Rows are looked up by the first of the ``keys``.
+    """
 
     def __init__(
         self,
@@ -96,7 +132,7 @@ class KeyedTable(BatchedTable):
         keys: Sequence[str],
         compact_after: int = COMPACT_AFTER,
     ):
-        super().__init__(spark, path, schema, compact_after)
+        super().__init__(spark, path, schema, keys[0], compact_after)
         self.keys = list(keys)
 
     def upsert(self, rows: DataFrame, label: str, clear: DataFrame | None = None) -> None:
@@ -106,14 +142,18 @@ class KeyedTable(BatchedTable):
             rows = rows.unionByName(markers, allowMissingColumns=True)
         self._add(rows, label)
 
-    def read(self) -> DataFrame:
-        """The table as it stands now. Later batches do not change the returned frame."""
-        return self._fold(self._live_versions()).where(F.col("_cleared").isNull()).drop("_cleared")
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The table as it stands now, or its rows whose first key occurs in ``only``.
 
-    def _fold(self, versions: Sequence[Version]) -> DataFrame:
-        rows = self._scan(versions)
+        Later batches do not change the returned frame.
+        """
+        rows = self._fold(self._live_versions(), only)
+        return rows.where(F.col("_cleared").isNull()).drop("_cleared")
+
+    def _fold(self, versions: Sequence[Version], only: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(versions, only)
         if len(versions) > 1:
-            rewritten = self._scan(versions[1:]).groupBy(self.keys)
+            rewritten = rows.where(F.col("_version") > versions[0].number).groupBy(self.keys)
             newest = rewritten.agg(F.max("_version").alias("_newest"))
             rows = lookup(rows, newest, self.keys, "left").where(
                 F.col("_version") == F.coalesce("_newest", "_version")
@@ -125,7 +165,7 @@ class SummaryTable(BatchedTable):
     """A table of partial aggregates, to which each batch adds its own.
 
     ``merge`` combines partial rows into final ones. It must give the same result however the
-    rows were grouped into batches.
+    rows were grouped into batches. Rows are looked up by the first column.
     """
 
     def __init__(
@@ -136,7 +176,7 @@ class SummaryTable(BatchedTable):
         merge: Callable[[DataFrame], DataFrame],
         compact_after: int = COMPACT_AFTER,
     ):
-        super().__init__(spark, path, schema, compact_after)
+        super().__init__(spark, path, schema, schema.split()[0], compact_after)
         self._merge = merge
 
     def add(self, partials: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
@@ -145,12 +185,11 @@ class SummaryTable(BatchedTable):
         return self._partials(self._live_versions(before=version)), self._partials([version])
 
     def read(self, only: DataFrame) -> DataFrame:
-        """The merged rows that match one of the distinct rows of ``only``."""
-        rows = self._partials(self._live_versions())
-        return self._merge(lookup(rows, only, only.columns, "semi"))
+        """The merged rows whose first column occurs in ``only``."""
+        return self._merge(self._partials(self._live_versions(), only))
 
-    def _partials(self, versions: Sequence[Version]) -> DataFrame:
-        return self._scan(versions).drop("_version", "_cleared")
+    def _partials(self, versions: Sequence[Version], only: DataFrame | None = None) -> DataFrame:
+        return self._scan(versions, only).drop("_version", "_cleared")
 
     def _fold(self, versions: Sequence[Version]) -> DataFrame:
         return self._merge(self._partials(versions))

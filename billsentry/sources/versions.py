@@ -11,6 +11,7 @@ import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -98,6 +99,22 @@ class VersionedFolder:
         return self._files.exists(self._hadoop_path(version.path, MARKER))
 
 
+class ListedFolder(VersionedFolder):
+    """A folder that is listed once, when first used, and afterwards sees only its own versions."""
+
+    def attempts(self) -> list[Version]:
+        return list(self._attempts)
+
+    def next_version(self, label: str) -> Version:
+        version = super().next_version(label)
+        self._attempts.insert(0, version)
+        return version
+
+    @cached_property
+    def _attempts(self) -> list[Version]:
+        return super().attempts()
+
+
 def publish_table(rows: DataFrame, table_dir: str, label: str) -> str:
     """Write ``rows`` as Parquet to the next version of ``table_dir``, and return its path."""
     with VersionedFolder(rows.sparkSession, table_dir).publishing(label) as version:

@@ -21,6 +21,7 @@ from billsentry.rules.increase import increase_alerts
 from billsentry.rules.overdue import overdue_alerts
 from billsentry.rules.silence import silence_alerts
 from billsentry.schema import ALERT_SCHEMA, VENDOR
+from billsentry.sources.tables import KeyedTable
 from billsentry.streaming.job import StreamingJob
 
 
@@ -45,11 +46,11 @@ class VendorAlerts(AlertStream):
     def transform(self, invoices: DataFrame) -> DataFrame:
         return typed(invoices.select("invoice_id", VENDOR, "invoice_date", "total_amount"))
 
-    def store(self, batch: DataFrame, label: str) -> None:
+    def store(self, table: KeyedTable, batch: DataFrame, label: str) -> None:
         history = VendorHistory(self.spark, f"{self.folder}/vendor_days", self.settings)
         affected = history.absorb(batch, label)
         alerts = self.rule(affected.days, affected.calendar)
-        self.table.upsert(alerts, label, clear=affected.vendors)
+        table.upsert(alerts, label, clear=affected.vendors)
 
 
 class SilenceAlerts(VendorAlerts):
@@ -95,9 +96,9 @@ class AccrualAlerts(AlertStream):
     def transform(self, invoices: DataFrame, lines: DataFrame) -> DataFrame:
         return service_facts(typed(invoices), typed(lines))
 
-    def store(self, batch: DataFrame, label: str) -> None:
+    def store(self, table: KeyedTable, batch: DataFrame, label: str) -> None:
         history = ServiceHistory(self.spark, f"{self.folder}/service_ends", self.settings)
-        self.table.upsert(history.absorb(batch, label).alerts, label)
+        table.upsert(history.absorb(batch, label).alerts, label)
 
     def read(self) -> DataFrame:
         return expand_copies(super().read()).drop("copy")

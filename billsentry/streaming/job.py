@@ -1,15 +1,12 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from billsentry.rules.settings import DEFAULT_SETTINGS, RuleSettings
-from billsentry.session import SHUFFLE_PARTITIONS, shuffle_partitions
+from billsentry.session import SHUFFLE_PARTITIONS, lend_settings, shuffle_partitions
 from billsentry.sources.tables import KeyedTable
 
 # No row is too late to count, so there is no watermark and state must be able to outgrow memory.
@@ -19,8 +16,6 @@ STATE_STORE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# Defaults are set on the shared session while a query starts, so jobs start one at a time.
-_STARTING = Lock()
 
 
 class StreamingJob(ABC):
@@ -39,21 +34,26 @@ class StreamingJob(ABC):
         self.spark = spark
         self.folder = folder
         self.settings = settings
-        self.table = KeyedTable(spark, f"{folder}/table", self.schema, self.keys)
+
+    @property
+    def table(self) -> KeyedTable:
+        """The stored table, as it is now."""
+        return KeyedTable(self.spark, f"{self.folder}/table", self.schema, self.keys)
 
     @abstractmethod
     def transform(self, *arrivals: DataFrame) -> DataFrame:
         """The streaming frame whose batches :meth:`store` receives."""
 
-    def store(self, batch: DataFrame, label: str) -> None:
+    def store(self, table: KeyedTable, batch: DataFrame, label: str) -> None:
         """Bring the table up to date with one batch."""
-        self.table.upsert(batch, label)
+        table.upsert(batch, label)
 
     def start(self, *arrivals: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start on raw streams: a batch ``every`` interval, or else until caught up."""
         writer = self.transform(*arrivals).writeStream.foreachBatch(self._take_batch)
         partitions = {SHUFFLE_PARTITIONS: str(shuffle_partitions(self.spark))}
-        with _STARTING, _defaults(self.spark, STATE_STORE_DEFAULTS | partitions):
+        # A query copies the session's settings when it starts.
+        with lend_settings(self.spark, STATE_STORE_DEFAULTS | partitions):
             query = writer.trigger(**trigger(every)).start(
                 outputMode="update", checkpointLocation=f"{self.folder}/checkpoint"
             )
@@ -74,27 +74,14 @@ class StreamingJob(ABC):
         return self.table.read()
 
     def _take_batch(self, batch: DataFrame, number: int) -> None:
-        label = f"batch-{number}"
-        if self.table.has(label):
+        label, table = f"batch-{number}", self.table
+        if table.has(label):
             # Spark commits a batch's state only once all its rows have been consumed.
             batch.write.format("noop").mode("append").save()
         else:
-            self.store(batch, label)
+            self.store(table, batch, label)
 
 
 def trigger(every: str | None) -> dict:
     """Arguments for ``DataStreamWriter.trigger``."""
     return {"processingTime": every} if every else {"availableNow": True}
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply settings that the session lacks while a query starts, which copies them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -1,4 +1,4 @@
-"""Streams that keep running aggregates in Spark's state store and upsert those that change."""
+"""Streams that keep running aggregates and upsert those that change."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,11 +7,16 @@ from pyspark.sql.streaming import StreamingQuery
 from billsentry.functions.cells import typed, typed_column
 from billsentry.operators.activity import attributed, vendor_periods
 from billsentry.schema import HEADER_CELLS, HEADER_SCHEMA, RAW_SCHEMAS, TOTAL, VENDOR
+from billsentry.sources.tables import KeyedTable
 from billsentry.streaming.job import StreamingJob, trigger
 
 
 class InvoiceIntake(StreamingJob):
-    """Typed invoices with redeliveries folded into one row. Rows without an id are set aside."""
+    """Typed invoices with redeliveries folded into one row. Rows without an id are set aside.
+
+    The stream holds no state. Each batch is merged into the stored rows of its ids, so a
+    redelivery is folded however late it comes.
+    """
 
     schema = (
         f"{HEADER_SCHEMA}, deliveries bigint, "
@@ -23,13 +28,25 @@ class InvoiceIntake(StreamingJob):
         return (
             typed(invoices)
             .where(F.col("invoice_id").isNotNull())
+            .select(
+                *HEADER_CELLS,
+                F.lit(1).alias("deliveries"),
+                F.col("received_at").alias("first_received_at"),
+                F.col("received_at").alias("last_received_at"),
+            )
+        )
+
+    def store(self, table: KeyedTable, batch: DataFrame, label: str) -> None:
+        merged = (
+            batch.unionByName(table.read(only=batch))
             .groupBy(*HEADER_CELLS)
             .agg(
-                F.count("*").alias("deliveries"),
-                F.min("received_at").alias("first_received_at"),
-                F.max("received_at").alias("last_received_at"),
+                F.sum("deliveries").alias("deliveries"),
+                F.min("first_received_at").alias("first_received_at"),
+                F.max("last_received_at").alias("last_received_at"),
             )
         )
+        table.upsert(merged, label)
 
     def start(self, invoices: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         quarantine = (
