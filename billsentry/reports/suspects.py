@@ -39,11 +39,14 @@ def duplicate_suspects(headers: DataFrame, within_days: int = 7) -> DataFrame:
 
 
 def credit_matches(headers: DataFrame) -> DataFrame:
-    """Each credit with the bill that it reverses, if there is one.
+    """Each credit with the bill that it reverses, or null if none is left for it.
 
-    That is the vendor's latest bill of the same amount up to the credit's date; of several on
-    one day, the greatest id. A bill that is reversed only in a later month still counts for its
-    own, and can raise a spend alert there. The search runs over distinct days, not over pairs.
+    That is the vendor's latest bill of the same amount, up to the credit's date, that no earlier
+    credit has reversed. Within a day bills come first, each kind by id. A bill that is reversed
+    only in a later month still counts for its own, and can raise a spend alert there.
+
+    Open bills form a stack, so a credit and its bill are neighbours among the entries at the same
+    height. Heights come from a running balance over days, and no task sorts a whole vendor.
     """
     amount, alike = F.col("total_amount"), [VENDOR, "size"]
     rows = materialize(
@@ -51,21 +54,34 @@ def credit_matches(headers: DataFrame) -> DataFrame:
             "invoice_id", VENDOR, "invoice_date", amount, F.abs(amount).alias("size")
         )
     )
-    credits = rows.where(amount < 0)
-    bill = F.when(amount > 0, F.struct("invoice_date", "invoice_id"))
-    latest_bills = (
-        lookup(rows, credits.select(alike).distinct(), alike, "semi")
-        .groupBy(*alike, "invoice_date")
-        .agg(F.max(bill).alias("bill"))
-        .withColumn("bill", F.max("bill").over(Window.partitionBy(alike).orderBy("invoice_date")))
+    entries = lookup(rows, rows.where(amount < 0).select(alike).distinct(), alike, "semi")
+    turn = [*alike, "invoice_date", "is_credit"]
+    entries = entries.withColumn("is_credit", amount < 0)
+    entries = number_rows(entries, [*turn, "invoice_id"], "place")
+
+    in_order = ("invoice_date", "is_credit")
+    change = F.when(F.col("is_credit"), -F.col("entries")).otherwise(F.col("entries"))
+    balance = F.sum(change).over(Window.partitionBy(alike).orderBy(*in_order))
+    turns = (
+        entries.groupBy(turn)
+        .agg(F.count("*").alias("entries"), F.min("place").alias("first_place"))
+        .withColumn("before", balance - change)
     )
-    return lookup(credits, latest_bills, [*alike, "invoice_date"]).select(
-        "invoice_id",
-        VENDOR,
-        "invoice_date",
-        amount,
-        F.col("bill.invoice_id").alias("reversed_invoice_id"),
-        F.col("bill.invoice_date").alias("reversed_invoice_date"),
+    rank = F.col("place") - F.col("first_place")
+    height = F.col("before") + F.when(F.col("is_credit"), -rank).otherwise(rank + 1)
+    at_height = Window.partitionBy(*alike, "height").orderBy(*in_order)
+    return (
+        lookup(entries, turns, turn)
+        .withColumn("height", height)
+        .select(
+            "invoice_id",
+            VENDOR,
+            "invoice_date",
+            amount,
+            F.lag("invoice_id").over(at_height).alias("reversed_invoice_id"),
+            F.lag("invoice_date").over(at_height).alias("reversed_invoice_date"),
+        )
+        .where(amount < 0)
     )
 
 

@@ -120,15 +120,14 @@ def clipped_spend_baseline(headers: DataFrame, deviations: Decimal = Decimal("2.
 
     @F.arrow_udf("first int, kept int, passes int, mean double")
     def clip_all(vendors: pa.Array) -> pa.Array:
-        return pa.array([clip(list(map(int, cents))) for cents in vendors.to_pylist()])
+        return pa.array([clip([int(100 * spend) for spend in own]) for own in vendors.to_pylist()])
 
     spends = F.col("spends")
-    cents = F.transform(spends, lambda spend: (spend * 100).cast("decimal(30,0)").cast("string"))
     return (
         vendor_periods(attributed(headers))
         .groupBy(VENDOR)
         .agg(F.sort_array(F.collect_list("spend")).alias("spends"))
-        .withColumn("clipped", clip_all(cents))
+        .withColumn("clipped", clip_all(spends))
         .select(
             VENDOR,
             F.size(spends).alias("billed_months"),
@@ -141,24 +140,38 @@ def clipped_spend_baseline(headers: DataFrame, deviations: Decimal = Decimal("2.
     )
 
 
-def spend_level_shifts(headers: DataFrame, significance: float = 0.05) -> DataFrame:
+def spend_level_shifts(
+    headers: DataFrame, significance: float = 0.05, min_change: float = 0.15, recent_months: int = 3
+) -> DataFrame:
     """Vendors whose monthly spend has moved to a new level for good, and since when.
 
-    This is the rank test of Pettitt, "A Non-Parametric Approach to the Change-Point Problem"
-    (1979), on the billed months of current headers. A single spike, which is enough for a spend
-    alert, hardly moves it. Of equally good splits the earliest counts.
+    A billed month's spend is spread over it and the idle months before it, so billing the same
+    amount less often is a fall. The split is found by the rank test of Pettitt, "A Non-Parametric
+    Approach to the Change-Point Problem" (1979), on these monthly rates of current headers. A
+    single spike, which is enough for a spend alert, hardly moves it. Of equally good splits the
+    earliest counts.
+
+    The medians before and since must differ by over ``min_change`` of the larger, and that of the
+    last ``recent_months`` billed months must still be on the new level's side of their midpoint.
     """
     vendor = Window.partitionBy(VENDOR)
+    in_order, month = vendor.orderBy("period_start"), month_index("period_start")
+    covered = F.coalesce(month - F.lag(month).over(in_order), F.lead(month).over(in_order) - month)
     # The vendor's months below this one, less those above it.
-    upwards, downwards = vendor.orderBy("spend"), vendor.orderBy(F.desc("spend"))
+    upwards, downwards = vendor.orderBy("rate"), vendor.orderBy(F.desc("rate"))
     standing = F.rank().over(upwards) - F.rank().over(downwards)
-    earlier = vendor.orderBy("period_start").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     split = F.struct((-F.abs("rise")).alias("order"), F.col("period_start").alias("month"), "rise")
     months = F.count("*").over(vendor)
     p_value = 2 * F.exp(-6 * F.col("split.rise") ** 2 / (months**3 + months**2))
     shifted = F.col("period_start") >= F.col("split.month")
+
+    before, since = F.col("median_before"), F.col("median_since")
+    sign = F.when(F.col("direction") == "up", 1).otherwise(-1)
     return (
         vendor_periods(attributed(current_headers(headers)))
+        .withColumn("rate", F.col("spend").cast("double") / covered)
+        .withColumn("is_recent", F.lead(month, recent_months).over(in_order).isNull())
         .withColumn("standing", standing)
         .withColumn("rise", F.zeroifnull(-F.sum("standing").over(earlier)))
         .withColumn("split", F.min(split).over(vendor))
@@ -173,7 +186,11 @@ def spend_level_shifts(headers: DataFrame, significance: float = 0.05) -> DataFr
         .agg(
             F.count_if(~shifted).alias("months_before"),
             F.count_if(shifted).alias("months_since"),
-            F.median(F.when(~shifted, F.col("spend"))).alias("median_before"),
-            F.median(F.when(shifted, F.col("spend"))).alias("median_since"),
+            F.median(F.when(~shifted, F.col("rate"))).alias("median_before"),
+            F.median(F.when(shifted, F.col("rate"))).alias("median_since"),
+            F.median(F.when(F.col("is_recent"), F.col("rate"))).alias("recent"),
         )
+        .where(sign * (since - before) > min_change * F.greatest(F.abs(before), F.abs(since)))
+        .where(sign * (F.col("recent") - (before + since) / 2) > 0)
+        .drop("recent")
     )
