@@ -98,22 +98,24 @@ def invoice_gaps(headers: DataFrame) -> DataFrame:
     vendor's first header gets null, as do headers without a vendor or date.
 
     The headers of a vendor's day are cut into slices. Only the leader of each slice can be the
-    day's first, so only leaders meet in the vendor's window; the rest stay in their slices.
+    day's first, so only leaders are shuffled on to the vendor's window.
     """
     by_id = F.col("invoice_id").asc_nulls_last()
     is_attributed = F.col(VENDOR).isNotNull() & F.col("invoice_date").isNotNull()
     slices = shuffle_partitions(headers.sparkSession)
     in_slice = Window.partitionBy(VENDOR, "invoice_date", "slice").orderBy(by_id)
-    lane = F.when(~F.col("leads"), F.hash("invoice_date", "slice"))
-    in_lane = Window.partitionBy(VENDOR, lane).orderBy("invoice_date", by_id)
-    gap = F.datediff("invoice_date", F.lag("invoice_date").over(in_lane))
-    return (
+    # A running count, unlike a row number, is not rewritten for one of the two branches below, so
+    # they share their scan and shuffle.
+    so_far = F.count_if(is_attributed).over(in_slice.rowsBetween(Window.unboundedPreceding, 0))
+    sliced = (
         headers.select("invoice_id", VENDOR, "invoice_date")
         .withColumn("slice", F.pmod(F.xxhash64("invoice_id", F.spark_partition_id()), slices))
-        .withColumn("leads", is_attributed & (F.row_number().over(in_slice) == 1))
-        .withColumn("gap_days", F.when(F.col("leads"), gap).when(is_attributed, 0))
-        .drop("slice", "leads")
+        .withColumn("leads", so_far == 1)
     )
+    previous = F.lag("invoice_date").over(Window.partitionBy(VENDOR).orderBy("invoice_date", by_id))
+    leaders = sliced.where("leads").withColumn("gap_days", F.datediff("invoice_date", previous))
+    followers = sliced.where("NOT leads").withColumn("gap_days", F.when(is_attributed, 0))
+    return leaders.union(followers).drop("slice", "leads")
 
 
 def usual_billing_day(headers: DataFrame, grain: Grain) -> DataFrame:

@@ -10,7 +10,7 @@ from billsentry import RuleSettings, alert_feed
 from billsentry.jobs.history import ServiceHistory, service_facts
 from billsentry.operators.activity import invoice_gaps
 from billsentry.operators.current import billed_lines
-from billsentry.operators.joins import count_copies, expand_copies, lookup
+from billsentry.operators.joins import broadcast_if_small, count_copies, expand_copies, lookup
 from billsentry.operators.ordering import number_rows
 from billsentry.plans.catalog import QUERIES
 from billsentry.reports.suspects import duplicate_suspects
@@ -83,6 +83,21 @@ def test_a_session_that_cannot_split_hot_keys_is_warned(spark):
             joined_to_own_counts(rows_with_hot(spark, VENDOR))
 
 
+def test_gaps_shuffle_all_headers_only_once(messy):
+    gaps = invoice_gaps(messy.headers)
+    gaps.collect()
+    plan = plan_of(gaps).split("== Initial Plan ==")[0]
+    assert (plan.count("FileScan"), plan.count("ReusedExchange")) == (1, 1)
+
+
+@pytest.mark.parametrize(("threshold", "expected"), [("-1", False), ("20k", False), ("1m", True)])
+def test_a_summary_is_broadcast_only_below_the_sessions_threshold(spark, threshold, expected):
+    summary = spark.range(10**4).groupBy(F.expr("id % 100 AS id")).agg(F.lit("x" * 500))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        joined = lookup(spark.range(10**9), broadcast_if_small(summary), ["id"])
+        assert ("BroadcastHashJoin" in plan_of(joined)) == expected
+
+
 def test_the_vendor_rules_share_one_scan_and_shuffle(messy):
     feed = alert_feed(messy.headers, messy.lines).where("alert_type != 2")
     feed.collect()
