@@ -1,65 +1,58 @@
 """The separate recurring charges within a vendor's bills."""
 
-from typing import NamedTuple
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billsentry.operators.activity import attributed, days_since_previous
+from billsentry.models.chains import STEP_CHANCES, Bills, find_chains
+from billsentry.operators.activity import attributed
 from billsentry.operators.calendars import latest_invoice_date
 from billsentry.operators.current import current_headers, current_lines
-from billsentry.operators.joins import lookup
+from billsentry.operators.joins import spread
 from billsentry.schema import AMOUNT, ITEM, VENDOR
 from billsentry.session import materialize
 
+# A day's bills whose amounts are this close, about two percent, count as one charge.
+BANDS_PER_DOUBLING = 32
 
-class Beat(NamedTuple):
-    """A billing interval, the days by which a bill may stray, and the bills that establish it."""
-
-    cadence: str
-    months: int
-    days: int
-    slack_days: int
-    min_bills: int
-
-
-BEATS = (
-    Beat("weekly", months=0, days=7, slack_days=2, min_bills=5),
-    Beat("fortnightly", months=0, days=14, slack_days=2, min_bills=4),
-    Beat("monthly", months=1, days=30, slack_days=6, min_bills=3),
-    Beat("quarterly", months=3, days=91, slack_days=10, min_bills=3),
-    Beat("half-yearly", months=6, days=182, slack_days=12, min_bills=3),
-    Beat("yearly", months=12, days=365, slack_days=15, min_bills=2),
+_SERIES = (
+    "array<struct<beat: struct<cadence: string, months: int, days: int, slack_days: int,"
+    " min_bills: int>, places: array<int>, missed: bigint, on_time: bigint, score: double>>"
 )
-# A series that misses more bills than this in a row has ended.
-MAX_MISSED = 2
-BANDS_PER_DOUBLING = 3
-# Amounts belong to different price levels when they lie more than about threefold apart.
-LEVEL_GAP_BANDS = 5
-
-_LEVEL = [VENDOR, "price_level"]
 
 
-def recurring_series(
-    headers: DataFrame, lines: DataFrame, min_regularity: float = 0.6
-) -> DataFrame:
+def recurring_series(headers: DataFrame, lines: DataFrame | None = None) -> DataFrame:
     """One row per recurring charge, with its cadence, usual amount and next expected date.
 
-    A vendor's bills are first split into price levels. Each level is then read in two ways, as
-    one series and as one series per item, and the reading that puts more bills on a beat wins.
-    ``regularity`` is the share of a series' gaps that span one beat or, as ``missed_bills``
-    counts, a few whole beats. The ``status`` is ``on_schedule``, ``overdue`` or ``ended``.
+    A vendor may run several series at once, even at one price or on one day: they are told apart
+    by amount, by item and by their place within the period (see :mod:`billsentry.models.chains`).
+    Bills that keep no beat belong to none. ``missed_bills`` counts the beats without a bill, and
+    ``regularity`` is the share of the other bills that came within half their beat's slack. The
+    ``status`` is ``on_schedule``, ``overdue`` or ``ended``.
+
+    A task sees a vendor's charges by day and price band, never its single bills.
     """
     charges = materialize(_daily_charges(headers, lines))
-    levelled = lookup(charges, _price_levels(charges), [VENDOR, "band"])
-    candidates = materialize(
-        _candidates(levelled)
-        .where(F.col("regularity") >= min_regularity)
-        .where(F.col("on_beat") + 1 >= F.col("beat.min_bills"))
-    )
-    by_item = F.col("split_item").isNotNull()
-    readings = candidates.groupBy(_LEVEL).agg(
-        (F.sum(F.when(by_item, 1).otherwise(-1) * F.col("on_beat")) > 0).alias("by_item")
+    charge = F.struct("invoice_date", F.log("amount").alias("price"), "amount", ITEM)
+    members = F.transform("series.places", lambda place: F.col("charges")[place])
+    series = (
+        spread(charges, VENDOR)
+        .groupBy(VENDOR)
+        .agg(F.sort_array(F.collect_list(charge)).alias("charges"))
+        .withColumn("series", F.explode(F.arrow_udf(_series_of_vendors, _SERIES)("charges")))
+        .select(VENDOR, "series.*", F.col("series.places")[0].alias("opener"), members.alias("own"))
+        .select("*", F.inline("own"))
+        .groupBy(VENDOR, "opener", "beat", "missed", "on_time")
+        .agg(
+            F.mode(ITEM, deterministic=True).alias(ITEM),
+            F.count("*").alias("bills"),
+            F.median("amount").try_cast(AMOUNT).alias("typical_amount"),
+            F.min(F.struct("invoice_date", "amount")).alias("first"),
+            F.max("invoice_date").alias("last_invoice_date"),
+        )
     )
 
     beat = F.col("beat")
@@ -69,92 +62,50 @@ def recurring_series(
     days_late = F.datediff(latest_invoice_date(charges), next_date)
     status = (
         F.when(days_late <= beat.slack_days, "on_schedule")
-        .when(days_late <= MAX_MISSED * beat.days + beat.slack_days, "overdue")
+        .when(days_late <= (len(STEP_CHANCES) - 1) * beat.days + beat.slack_days, "overdue")
         .otherwise("ended")
     )
-    return (
-        lookup(candidates, readings, _LEVEL)
-        .where(by_item == F.col("by_item"))
-        .select(
-            F.md5(F.to_json(F.struct(*_LEVEL, "split_item"))).alias("series_id"),
-            VENDOR,
-            ITEM,
-            beat.cadence.alias("cadence"),
-            "bills",
-            "missed_bills",
-            "regularity",
-            "typical_amount",
-            "first_invoice_date",
-            "last_invoice_date",
-            next_date.alias("next_expected_date"),
-            status.alias("status"),
-        )
-    )
-
-
-def _daily_charges(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Positive bills by vendor, date, amount band and the item of their largest line."""
-    main_items = (
-        current_lines(lines)
-        .dropna(subset=["invoice_id", ITEM])
-        .groupBy("invoice_id")
-        .agg(F.max(F.struct("total_amount", ITEM))[ITEM].alias(ITEM))
-    )
-    band = F.floor(F.log2("total_amount") * BANDS_PER_DOUBLING)
-    return (
-        attributed(current_headers(headers))
-        .where(F.col("total_amount") > 0)
-        .join(main_items, "invoice_id", "left")
-        .groupBy(VENDOR, "invoice_date", band.alias("band"), ITEM)
-        .agg(F.max("total_amount").alias("amount"))
+    return series.select(
+        F.md5(F.to_json(F.struct(VENDOR, "first"))).alias("series_id"),
+        VENDOR,
+        ITEM,
+        beat.cadence.alias("cadence"),
+        "bills",
+        F.col("missed").alias("missed_bills"),
+        (F.col("on_time") / (F.col("bills") - 1)).alias("regularity"),
+        "typical_amount",
+        F.col("first.invoice_date").alias("first_invoice_date"),
+        "last_invoice_date",
+        next_date.alias("next_expected_date"),
+        status.alias("status"),
     )
 
 
-def _price_levels(charges: DataFrame) -> DataFrame:
-    """Each vendor's amount bands, named after the lowest band of their cluster."""
-    ordered = Window.partitionBy(VENDOR).orderBy("band")
-    continues = F.col("band") - F.lag("band").over(ordered) < LEVEL_GAP_BANDS
+def _daily_charges(headers: DataFrame, lines: DataFrame | None) -> DataFrame:
+    """Positive bills by vendor, date and amount band, with the item of their largest line."""
+    bills = attributed(current_headers(headers)).where(F.col("total_amount") > 0)
+    if lines is None:
+        bills = bills.withColumn(ITEM, F.lit(None).cast("string"))
+    else:
+        main_items = (
+            current_lines(lines)
+            .dropna(subset=["invoice_id", ITEM])
+            .groupBy("invoice_id")
+            .agg(F.max(F.struct("total_amount", ITEM))[ITEM].alias(ITEM))
+        )
+        bills = bills.join(main_items, "invoice_id", "left")
     return (
-        charges.select(VENDOR, "band")
-        .distinct()
-        .withColumn("opens", F.when(continues, None).otherwise(F.col("band")))
-        .select(VENDOR, "band", F.max("opens").over(ordered).alias("price_level"))
+        bills.groupBy(VENDOR, "invoice_date", F.floor(F.log2("total_amount") * BANDS_PER_DOUBLING))
+        .agg(F.max(F.struct(F.col("total_amount").alias("amount"), ITEM)).alias("charge"))
+        .select(VENDOR, "invoice_date", "charge.*")
     )
 
 
-def _candidates(charges: DataFrame) -> DataFrame:
-    """The best beat of each price level, whole (null ``split_item``) and per item."""
-    series = [*_LEVEL, "split_item"]
-    readings = F.array_distinct(F.array(F.lit(None), ITEM))
-    return (
-        charges.withColumn("split_item", F.explode(readings))
-        .groupBy(*series, "invoice_date")
-        .agg(F.max(F.struct("amount", ITEM)).alias("charge"))
-        .withColumn("gap_days", days_since_previous(*series))
-        .groupBy(series)
-        .agg(
-            F.mode(F.col("charge")[ITEM], deterministic=True).alias(ITEM),
-            F.count("*").alias("bills"),
-            F.count("gap_days").alias("gaps"),
-            F.median("charge.amount").try_cast(AMOUNT).alias("typical_amount"),
-            F.min("invoice_date").alias("first_invoice_date"),
-            F.max("invoice_date").alias("last_invoice_date"),
-            F.greatest(*map(_fit, BEATS)).alias("best"),
-        )
-        .select("*", "best.*")
-        .withColumn("regularity", F.try_divide(F.col("on_beat") + F.col("skips"), "gaps"))
-    )
-
+def _series_of_vendors(vendors: pa.Array) -> pa.Array:
+    def series(charges: pa.StructArray) -> Iterator[dict]:
+        items = charges.field(ITEM).dictionary_encode(null_encoding="encode").indices
+        columns = (charges.field("invoice_date"), charges.field("price"), items)
+        for chain in find_chains(Bills(*map(np.array, columns))):
+            yield chain._asdict() | {"beat": chain.beat._asdict()}
 
-def _fit(beat: Beat) -> Column:
-    """Aggregate: how the gaps suit a beat. Skips get half the slack, as chance gives more."""
-    gap = F.col("gap_days")
-    beats = F.rint(gap / beat.days).cast("int")
-    error = F.abs(gap - beats * beat.days)
-    skips = beats.between(2, MAX_MISSED + 1) & (error <= beat.slack_days / 2)
-    return F.struct(
-        F.count_if((beats == 1) & (error <= beat.slack_days)).alias("on_beat"),
-        F.count_if(skips).alias("skips"),
-        F.sum(F.when(skips, beats - 1).otherwise(0)).alias("missed_bills"),
-        F.struct(*(F.lit(value).alias(key) for key, value in beat._asdict().items())).alias("beat"),
-    )
+    return pa.array([list(series(charges.values)) for charges in vendors])

@@ -17,6 +17,9 @@ MIN_VARIANCE = 0.04
 # Heavy tails, so that one extreme facet does not drown an invoice that is odd in several.
 TAIL_FREEDOM = 4
 
+_QUANTILES = 20
+# The standard deviation of a normal distribution whose median absolute deviation is one.
+_DEVIATIONS_PER_MAD = 1.4826
 _BILL = ("invoice_id", VENDOR, "invoice_date", "total_amount")
 
 
@@ -26,21 +29,11 @@ def rank_unusual_invoices(headers: DataFrame, lines: DataFrame) -> DataFrame:
     An invoice is measured on five facets: its amount, the time since the vendor's last bill, the
     days given to pay, the length of its service, and how rare its items are for the vendor. Each
     facet's score is the surprise (negative log density, 0 at best) under a Student t fitted to
-    the vendor's other invoices. ``score`` adds them and ``main_reason`` names the largest.
+    the vendor's median and median absolute deviation, which its oddities cannot inflate. ``score``
+    adds them and ``main_reason`` names the largest.
     """
     measured = materialize(_measure(headers, lines))
-    profiles = materialize(
-        measured.groupBy(VENDOR).agg(
-            *(
-                F.struct(
-                    F.count(facet).alias("n"),
-                    F.avg(facet).alias("mean"),
-                    (F.var_pop(facet) * F.count(facet)).alias("squares"),
-                ).alias(f"usual_{facet}")
-                for facet in FACETS
-            )
-        )
-    )
+    profiles = broadcast_if_small(_profiles(measured))
     typical = profiles.agg(*(_typical_variance(facet).alias(facet) for facet in FACETS)).first()
 
     scores = {f"{facet}_score": _surprise(facet, typical[facet]) for facet in FACETS}
@@ -48,8 +41,8 @@ def rank_unusual_invoices(headers: DataFrame, lines: DataFrame) -> DataFrame:
         F.struct(F.col(f"{facet}_score").alias("score"), F.lit(facet).alias("facet"))
         for facet in FACETS
     )
-    scored = materialize(
-        lookup(measured, broadcast_if_small(profiles), [VENDOR])
+    scored = (
+        lookup(measured, profiles, [VENDOR])
         .withColumns(scores)
         .withColumn("score", _rounded(sum(map(F.col, scores))))
         .withColumn("main_reason", F.when(F.col("score") > 0, F.greatest(*reasons)["facet"]))
@@ -60,10 +53,10 @@ def rank_unusual_invoices(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _measure(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """The facets of each invoice on a log scale, null where they cannot be told.
+    """The facets of each invoice, null where they cannot be told.
 
-    A credit counts by its size. With its sign it would widen the vendor's spread so much that no
-    bill could stand out.
+    Amounts and times are on a log scale, and a credit counts by its size. The rarity of an item
+    levels off once it has been bought a few times, as a vendor's second-best seller is no oddity.
     """
     bills = materialize(current_headers(headers).where(F.col(VENDOR).isNotNull()))
     gaps = (
@@ -75,12 +68,12 @@ def _measure(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
     owners = bills.select("invoice_id", VENDOR)
     purchases = current_lines(lines, through=ITEM).select("invoice_id", ITEM).dropna().distinct()
-    purchases = materialize(lookup(purchases, owners, ["invoice_id"]))
+    purchases = lookup(purchases, owners, ["invoice_id"])
     habits = purchases.groupBy(VENDOR, ITEM).agg(F.count("invoice_id").alias("times_bought"))
     rarity = (
         lookup(purchases, habits, [VENDOR, ITEM])
         .groupBy("invoice_id")
-        .agg(F.avg(-F.log("times_bought")).alias("items"))
+        .agg(F.avg(1 / F.sqrt("times_bought")).alias("items"))
     )
     return (
         lookup(bills, gaps, [VENDOR, "invoice_date"], "left")
@@ -101,22 +94,40 @@ def _log_months(days: Column) -> Column:
     return F.asinh(days / 30)
 
 
+def _profiles(measured: DataFrame) -> DataFrame:
+    """Per vendor and facet: the number of values, their median and a robust variance.
+
+    Values are rounded to hundredths first. That bounds the distinct ones, so the exact quantiles
+    of a vendor of any size come from partial aggregates in one pass.
+    """
+    levels = F.lit([step / _QUANTILES for step in range(_QUANTILES + 1)])
+
+    def usual(facet: str) -> Column:
+        quantiles = F.percentile(F.rint(F.col(facet) * 100) / 100, levels)
+        median = quantiles[_QUANTILES // 2]
+        distances = F.sort_array(F.transform(quantiles, lambda value: F.abs(value - median)))
+        variance = (_DEVIATIONS_PER_MAD * distances[_QUANTILES // 2]) ** 2
+        return F.struct(
+            F.count(facet).alias("n"), median.alias("median"), variance.alias("variance")
+        )
+
+    return measured.groupBy(VENDOR).agg(*(usual(facet).alias(f"usual_{facet}") for facet in FACETS))
+
+
 def _typical_variance(facet: str) -> Column:
     """Aggregate: the geometric mean over vendors, which no single large vendor can sway."""
     usual = F.col(f"usual_{facet}")
-    variance = F.when(usual["n"] > 1, usual["squares"] / (usual["n"] - 1))
-    return F.coalesce(F.exp(F.avg(F.log(variance + MIN_VARIANCE))), F.lit(MIN_VARIANCE))
+    variance = F.when(usual["n"] > 1, usual["variance"] + MIN_VARIANCE)
+    return F.coalesce(F.exp(F.avg(F.log(variance))), F.lit(MIN_VARIANCE))
 
 
 def _surprise(facet: str, prior_variance: float) -> Column:
-    """The invoice is taken out of its vendor's profile first, so it cannot mask itself."""
     usual = F.col(f"usual_{facet}")
-    n = usual["n"]
-    own_squares = (F.col(facet) - usual["mean"]) ** 2 * n / (n - 1)
-    other_squares = F.greatest(usual["squares"] - own_squares, F.lit(0.0))
-    variance = (other_squares + PRIOR_INVOICES * prior_variance) / (PRIOR_INVOICES + n - 2)
-    surprise = (TAIL_FREEDOM + 1) / 2 * F.log1p(own_squares / variance / TAIL_FREEDOM)
-    return F.coalesce(F.when(n > 1, _rounded(surprise)), F.lit(0.0))
+    others = usual["n"] - 1
+    squares = others * (usual["variance"] + MIN_VARIANCE) + PRIOR_INVOICES * prior_variance
+    distance = (F.col(facet) - usual["median"]) ** 2 * (others + PRIOR_INVOICES) / squares
+    surprise = (TAIL_FREEDOM + 1) / 2 * F.log1p(distance / TAIL_FREEDOM)
+    return F.coalesce(F.when(others > 0, _rounded(surprise)), F.lit(0.0))
 
 
 def _rounded(score: Column) -> Column:

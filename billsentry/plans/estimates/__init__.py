@@ -4,8 +4,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billsentry.models import forecast, item_mapping, missed_bills, recurring, segments, unusual
+from billsentry.models import (
+    forecast,
+    item_mapping,
+    missed_bills,
+    recurring,
+    segments,
+    unusual,
+    vendor_matches,
+)
 from billsentry.reports import sketches
+from billsentry.schema import ITEM
+from billsentry.session import materialize
 from billsentry.sources.ledger import Ledger
 
 # By default models learn from the time before these months and are held to account on them.
@@ -60,3 +70,15 @@ def recurring_charge_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The separate recurring charges of each vendor, and when each is next expected."""
     ledger = Ledger(spark, data_dir)
     return recurring.recurring_series(ledger.headers, ledger.lines)
+
+
+def subscription_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plans that run side by side in the subscription ledger, which has no lines to go by."""
+    return recurring.recurring_series(Ledger(spark, data_dir).subscriptions).drop(ITEM)
+
+
+def suggest_vendor_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vendor's likeliest twin under another id, beside whether it is known to have one."""
+    ledger = Ledger(spark, data_dir)
+    suggestions = vendor_matches.suggest_links(ledger.headers, ledger.lines)
+    return vendor_matches.mark_linked(materialize(suggestions), ledger.links)

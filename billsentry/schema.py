@@ -53,4 +53,7 @@ RAW_SCHEMAS = {
         + text_schema(HEADER_CELLS)
     ),
     "vendor_links": f"link_id bigint, {VENDOR} string, same_as_vendor_id string",
+    "subscription_invoices": (
+        f"delivery_id bigint, {text_schema(HEADER_CELLS)}, received_at timestamp_ntz"
+    ),
 }

@@ -36,6 +36,11 @@ class Ledger:
         """Typed line items, one row per delivery."""
         return typed(self.raw("invoice_lines"))
 
+    @cached_property
+    def subscriptions(self) -> DataFrame:
+        """Typed headers of the second ledger, which holds subscriptions; one row per delivery."""
+        return typed(self.raw("subscription_invoices"))
+
     @cached_property
     def items(self) -> DataFrame:
         """The catalogue of canonical items."""

@@ -42,6 +42,7 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
     return {
         "invoices": headers,
         "invoice_lines": lines,
+        "subscription_invoices": [row | {"delivery_id": n} for n, row in enumerate(headers)],
         "invoice_corrections": corrections + corrections[:10],
         "canonical_line_items": [
             {ITEM: item, "item_name": random.choice([item, "NA"]), "category": category}

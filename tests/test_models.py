@@ -1,5 +1,6 @@
 """The models: held-out accuracy, no look at the future, and planted patterns."""
 
+from collections import defaultdict
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from random import Random
@@ -16,6 +17,7 @@ from billsentry.models.missed_bills import missed_bill_risk
 from billsentry.models.recurring import recurring_series
 from billsentry.models.segments import FEATURES, segment_vendors
 from billsentry.models.unusual import rank_unusual_invoices
+from billsentry.models.vendor_matches import mark_linked, suggest_links
 from billsentry.schema import ITEM, VENDOR
 from tests.builders import bag, bills, headers_of, lines_of
 
@@ -201,11 +203,6 @@ def inflated_place(spark, sample_data) -> float:
     return median_rank / ranked.count()
 
 
-def test_credits_and_a_huge_vendor_do_not_hide_inflated_invoices(inflated_place):
-    assert inflated_place < 0.08
-
-
-@pytest.mark.xfail(strict=True, reason="A goal not yet met: four other facets share the top ranks")
 def test_inflated_invoices_rank_in_the_top_twentieth(inflated_place):
     assert inflated_place < 0.05
 
@@ -264,6 +261,96 @@ def test_a_series_with_many_skipped_bills_is_still_found(spark):
     ]
 
 
+def on_day(vendor, day, amount, months=range(42)):
+    """A bill with one line of the same item on this day of the months since January 2021."""
+    for month in months:
+        name = f"{vendor}-{day}-{amount}-{month}"
+        billed = {"invoice_date": f"{2021 + month // 12}-{month % 12 + 1}-{day}"}
+        ids = {"invoice_id": name, "line_item_id": name, VENDOR: vendor, ITEM: "fee"}
+        yield ids | billed | {"total_amount": str(amount)}
+
+
+@pytest.mark.parametrize("with_lines", [True, False])
+def test_series_of_one_item_at_near_prices_are_told_apart(spark, with_lines):
+    second_series = {
+        "eleventh": (11, 220),
+        "sixteenth": (16, 220),
+        "same price": (16, 100),
+        "same day": (1, 120),
+        "licence": (20, 250, range(2, 42, 12)),
+    }
+    rows = []
+    for vendor, second in second_series.items():
+        rows += [*on_day(vendor, 1, 100), *on_day(vendor, *second), *on_day(vendor, 7, 61, [9])]
+    lines = lines_of(spark, rows) if with_lines else None
+    series = recurring_series(headers_of(spark, rows), lines)
+    assert sorted(series.select(VENDOR, "cadence", "typical_amount", "bills").collect()) == sorted(
+        [(vendor, "monthly", 100, 42) for vendor in second_series]
+        + [(vendor, "monthly", second[1], 42) for vendor, second in list(second_series.items())[:4]]
+        + [("licence", "yearly", 250, 4)]
+    )
+
+
+def test_random_bills_make_almost_no_series(spark):
+    random = Random(0)
+    rows = [
+        {
+            "invoice_id": f"{vendor}-{number}",
+            VENDOR: str(vendor),
+            "invoice_date": str(date(2021, 1, 1) + timedelta(random.randrange(1280))),
+            "total_amount": f"{random.lognormvariate(5, vendor % 3 / 2):.2f}",
+        }
+        for vendor in range(200)
+        for number in range(random.randint(3, 80) if vendor else 3000)
+    ]
+    assert recurring_series(headers_of(spark, rows)).count() <= 6
+
+
+def test_plans_of_the_subscription_ledger_foretell_held_out_bills(ledger):
+    plans = recurring_series(ledger.subscriptions.where(F.col("invoice_date") < JANUARY))
+    due = plans.where(F.col("next_expected_date").between(JANUARY, JUNE)).collect()
+    billed = defaultdict(list)
+    for bill in ledger.subscriptions.where("total_amount > 0").collect():
+        billed[bill[VENDOR], bill.invoice_date].append(bill.total_amount)
+
+    def is_met(plan) -> bool:
+        days = (plan.next_expected_date + timedelta(slack) for slack in range(-3, 4))
+        amounts = (amount for day in days for amount in billed[plan[VENDOR], day])
+        return any(0.5 < amount / plan.typical_amount < 2 for amount in amounts)
+
+    assert len(due) > 1.5 * len({plan[VENDOR] for plan in due}) > 100
+    assert np.mean(list(map(is_met, due))) > 0.7
+
+
+def test_suggested_twins_are_the_linked_vendors(ledger):
+    found = mark_linked(suggest_links(ledger.headers, ledger.lines), ledger.links).collect()
+    links = {frozenset(link[1:]) for link in ledger.links.collect()}
+    assert all((row.score is None) == (row.suggested_vendor_id is None) for row in found)
+    found.sort(key=lambda row: (-(row.score or 0), row[VENDOR]))
+    hits = sum({r[VENDOR], r.suggested_vendor_id} in links for r in found[: len(found) // 3])
+    assert hits >= 0.7 * sum(row.linked for row in found) >= 56
+
+
+def test_a_refiled_vendor_is_suggested_and_repeats_change_nothing(spark):
+    def worded(vendor, wording, *schedule):
+        return [b | {"description": wording % b["invoice_date"]} for b in on_day(vendor, *schedule)]
+
+    rows = [
+        *worded("old", "Desk rent %s", 5, 300, range(6)),
+        *worded("new", "Desk rent %s", 5, 315, range(6, 9)),
+        *worded("too new", "Desk rent %s", 5, 315, range(9, 11)),
+        *worded("other", "Milk, %s", 5, 300, range(9)),
+    ]
+    found = suggest_links(headers_of(spark, rows), lines_of(spark, rows))
+    assert sorted(found.drop("score").collect()) == [
+        ("new", 3, "old"),
+        ("old", 6, "new"),
+        ("other", 9, None),
+    ]
+    again = rows + rows[::2]
+    assert bag(suggest_links(headers_of(spark, again), lines_of(spark, again))) == bag(found)
+
+
 def test_open_ended_models_cope_with_messy_rows(messy):
     ranked = rank_unusual_invoices(messy.headers, messy.lines).toPandas()
     assert ranked.invoice_id.is_unique and np.isfinite(ranked.score).all()
