@@ -11,6 +11,8 @@ from billsentry.jobs.backfill import MonthlyFeed, MonthRange
 from billsentry.jobs.corrections import InvoiceTable
 from billsentry.jobs.feed import run_alert_job, run_upload_job
 from billsentry.jobs.history import SettingsChangedError
+from billsentry.jobs.load import load_export
+from billsentry.jobs.notices import publish_notices
 from billsentry.jobs.publish import publish_alerts
 from billsentry.jobs.quarantine import quarantine_headers
 from billsentry.jobs.refresh import AlertStore, UnfinishedRefreshError
@@ -18,12 +20,20 @@ from billsentry.plans.catalog import QUERIES
 from billsentry.rules.feed import alert_feed
 from billsentry.rules.settings import DEFAULT_SETTINGS, RuleSettings
 from billsentry.session import build_session
-from billsentry.sources.csv_files import MissingColumnsError
+from billsentry.sources.csv_files import INVOICE_CSV, LINE_ITEM_CSV, MissingColumnsError
+from billsentry.sources.csv_records import CsvFormatError
 from billsentry.sources.ledger import Ledger
 from billsentry.sources.versions import publish_table
 from billsentry.streaming import alerts, totals
 from billsentry.streaming.arrivals import read_arrivals
 
+EXPECTED_ERRORS = (
+    CsvFormatError,
+    MissingColumnsError,
+    SettingsChangedError,
+    UnfinishedRefreshError,
+)
+EXPORTS = {layout.file_name: layout for layout in (INVOICE_CSV, LINE_ITEM_CSV)}
 STREAMS = {
     "intake": totals.InvoiceIntake,
     "monthly-spend": totals.MonthlySpend,
@@ -43,7 +53,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(config={"spark.app.name": f"billsentry {args.command}"})
     try:
         print(args.run(spark, args) or args.output_dir)
-    except (MissingColumnsError, SettingsChangedError, UnfinishedRefreshError) as error:
+    except EXPECTED_ERRORS as error:
         raise SystemExit(f"billsentry: {error}") from error
 
 
@@ -57,12 +67,23 @@ def _uploads(spark: SparkSession, args: Namespace) -> str:
     return run_upload_job(Ledger(spark, args.input_dir).uploads, args.output_dir, args.settings)
 
 
+def _load(spark: SparkSession, args: Namespace) -> str:
+    """Load one CSV export into a typed table, setting aside records with too many fields."""
+    return load_export(spark, args.input_dir, EXPORTS[args.file], args.output_dir)
+
+
 def _publish(spark: SparkSession, args: Namespace) -> str:
     """Publish the alerts as a table with stable UUIDs."""
     ledger = Ledger(spark, args.input_dir)
     return publish_alerts(alert_feed(ledger.headers, ledger.lines, args.settings), args.output_dir)
 
 
+def _notices(spark: SparkSession, args: Namespace) -> str:
+    """Gather the alerts into an outbox with at most one notice per vendor a week."""
+    ledger = Ledger(spark, args.input_dir)
+    return publish_notices(alert_feed(ledger.headers, ledger.lines, args.settings), args.output_dir)
+
+
 def _quarantine(spark: SparkSession, args: Namespace) -> str:
     """Split the invoice headers into sound and faulty ones."""
     return quarantine_headers(Ledger(spark, args.input_dir).raw("invoices"), args.output_dir)
@@ -126,7 +147,9 @@ def _parser() -> ArgumentParser:
     delivery = {"required": True, "help": "name of these rows; a name is applied only once"}
     add("alerts", _alerts)
     add("uploads", _uploads)
+    add("load", _load, uses_rules=False).add_argument("--file", required=True, choices=EXPORTS)
     add("publish", _publish)
+    add("notices", _notices)
     add("quarantine", _quarantine, uses_rules=False)
     add("refresh", _refresh).add_argument("--delivery", **delivery)
     add("correct", _correct, uses_rules=False).add_argument("--delivery", **delivery)

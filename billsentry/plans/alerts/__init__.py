@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from billsentry.functions.periods import MONTH, QUARTER
 from billsentry.jobs.feed import read_feed, run_alert_job, run_upload_job
+from billsentry.jobs.notices import publish_notices
 from billsentry.jobs.publish import publish_alerts, read_published_alerts
 from billsentry.operators import vendor_groups
 from billsentry.operators.activity import vendor_days
@@ -74,6 +75,12 @@ def publish_alert_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_published_alerts(spark, table_dir)
 
 
+def vendor_alert_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outbox, in which each vendor's alerts are gathered into at most one notice a week."""
+    ledger, outbox_dir = Ledger(spark, data_dir), work_folder(spark, "outbox")
+    return spark.read.parquet(publish_notices(alert_feed(ledger.headers, ledger.lines), outbox_dir))
+
+
 def linked_vendor_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vendor id with the group that chains of links put it in."""
     ledger = Ledger(spark, data_dir)

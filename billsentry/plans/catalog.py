@@ -28,19 +28,23 @@ QUERIES: dict[str, Query] = {
 
 
 def specifications() -> dict[str, str]:
-    """A self-contained DuckDB statement over the raw tables for each query that has one.
+    """The :func:`statement` of each query that has a SQL file."""
+    return {name: statement(_text(name)) for name in QUERIES if name in _SQL_FILES}
 
-    A file sees the typed relations of ``typed_tables.sql`` and includes another as ``${name}``.
+
+def statement(sql: str) -> str:
+    """A query as a self-contained DuckDB statement over the raw tables.
+
+    The query sees the typed relations of ``typed_tables.sql`` and includes a file as ``${name}``.
     """
-    return {
-        name: f"{_text('typed_tables')}SELECT * FROM {_subquery(name)}"
-        for name in QUERIES
-        if name in _SQL_FILES
-    }
+    return f"{_text('typed_tables')}SELECT * FROM (\n{_with_includes(sql)})"
 
 
 def _text(name: str) -> str:
-    sql = _SQL_FILES[name].read_text(encoding="utf-8")
+    return _with_includes(_SQL_FILES[name].read_text(encoding="utf-8"))
+
+
+def _with_includes(sql: str) -> str:
     return re.sub(r"\$\{(\w+)\}", lambda include: _subquery(include[1]), sql)
 
 

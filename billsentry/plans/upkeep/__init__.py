@@ -10,6 +10,7 @@ from billsentry.jobs.backfill import MonthlyFeed, MonthRange
 from billsentry.jobs.corrections import InvoiceTable, corrected_headers, publish_history
 from billsentry.jobs.refresh import AlertStore
 from billsentry.operators.current import received_before
+from billsentry.reports import restatements
 from billsentry.reports.alert_views import feed_difference
 from billsentry.rules.feed import alert_feed
 from billsentry.session import materialize, work_folder
@@ -50,6 +51,12 @@ def correction_alert_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def closed_month_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and by how much late invoices and corrections changed each vendor's closed months."""
+    ledger = Ledger(spark, data_dir)
+    return restatements.closed_month_restatements(ledger.headers, ledger.corrections)
+
+
 def incremental_alert_refresh(
     spark: SparkSession, data_dir: str, first_run: date = date(2024, 7, 1)
 ) -> DataFrame:
