@@ -28,6 +28,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample tables at several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

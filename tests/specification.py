@@ -15,12 +15,17 @@ SPECIFICATIONS = specifications()
 
 def specified(name: str, data_dir: str) -> pa.Table:
     """What the query's specification gives for the tables in ``data_dir``."""
+    return evaluated(SPECIFICATIONS[name], data_dir)
+
+
+def evaluated(sql: str, data_dir: str) -> pa.Table:
+    """The result of a statement over the raw tables in ``data_dir``."""
     with duckdb.connect() as database:
         for table in RAW_SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {table} AS FROM '{files}'")
-        return pa.table(database.sql(SPECIFICATIONS[name]))
+        return pa.table(database.sql(sql))
 
 
 def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
