@@ -7,7 +7,7 @@ hypothesis, tested on labelled documents, and only those that pass may be used.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from billsentry.llm.documents import KEY, WORD, keyed_texts, let, words
+from billsentry.llm.documents import WORD, keyed_texts, let, words
 from billsentry.operators.joins import lookup
 from billsentry.session import stage_table
 
