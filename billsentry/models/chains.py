@@ -75,7 +75,7 @@ def find_chains(bills: Bills) -> Iterator[Chain]:
     left, span = np.arange(len(bills.day)), np.ptp(bills.day).astype(int) + 1
     while len(left) >= min(beat.min_bills for beat in BEATS):
         rest = bills.take(left)
-        crowding = _likes(rest, rest) / span
+        crowding = _likes(rest, slice(None)) / span
         # Where like bills come almost daily, even a perfect link is what chance would give.
         telling = np.flatnonzero(crowding < 0.6 * PUNCTUAL * _PERFECT)
         chains = [
@@ -90,29 +90,25 @@ def find_chains(bills: Bills) -> Iterator[Chain]:
         left = np.delete(left, best.places)
 
 
-def _resemblance(price_change: np.ndarray, same_item: np.ndarray) -> np.ndarray:
-    density = sum(
-        share / spread * np.exp(-0.5 * (price_change / spread) ** 2)
-        for share, spread in PRICE_CHANGES
-    )
-    return np.where(same_item, 1, ITEM_CHANGE) * density + 1e-12
+def _price_likeness(change: np.ndarray) -> np.ndarray:
+    curves = (share / sd * np.exp(-0.5 * (change / sd) ** 2) for share, sd in PRICE_CHANGES)
+    return sum(curves) + 1e-12
 
 
-def _likes(bills: Bills, others: Bills) -> np.ndarray:
-    """For each bill, its resemblance to all ``others`` together. Prices count to one percent."""
-    kinds, kind = np.unique(np.rint(bills.price * 100) + 1j * bills.item, return_inverse=True)
-    known, sizes = np.unique(np.rint(others.price * 100) + 1j * others.item, return_counts=True)
-    sums = [
-        _resemblance((part.real - known.real) / 100, part.imag == known.imag) @ sizes
-        for part in np.array_split(kinds[:, None], len(kinds) // _CHUNK_BILLS + 1)
-    ]
-    return np.concatenate(sums)[kind]
+def _likes(bills: Bills, among: np.ndarray | slice) -> np.ndarray:
+    """For each bill, its summed likeness to those at these places. Prices count to one percent."""
+    prices, price = np.unique(np.round(bills.price, 2), return_inverse=True)
+    items, item = np.unique(bills.item, return_inverse=True)
+    counts = np.zeros((len(prices), len(items)))
+    np.add.at(counts, (price[among], item[among]), 1)
+    near = _price_likeness(prices[:, None] - prices) @ counts
+    return ITEM_CHANGE * near.sum(axis=1)[price] + (1 - ITEM_CHANGE) * near[price, item]
 
 
 def _evidence(bills: Bills, crowding: np.ndarray, span: int, chain: Chain) -> float:
     """The log odds of the chain among fewer random bills, against all bills being random."""
     others = np.delete(np.arange(len(crowding)), chain.places)
-    thinned = crowding - _likes(bills, bills.take(chain.places)) / span
+    thinned = crowding - _likes(bills, chain.places) / span
     return chain.score + len(chain.places) - 1 + np.log(thinned[others] / crowding[others]).sum()
 
 
@@ -137,9 +133,8 @@ def _links(bills: Bills, crowding: np.ndarray, sources: np.ndarray) -> Iterator[
     off = np.abs((bills.day[later] - due.ravel()[window]).astype(int))
     stray = _SLACK[kind] / 3
     timing = PUNCTUAL * (off == 0) + (1 - PUNCTUAL) * np.exp(-off / stray) * np.tanh(0.5 / stray)
-    likeness = _resemblance(
-        bills.price[later] - bills.price[earlier], bills.item[later] == bills.item[earlier]
-    )
+    likeness = _price_likeness(bills.price[later] - bills.price[earlier])
+    likeness[bills.item[later] != bills.item[earlier]] *= ITEM_CHANGE
     score = np.log(np.take(STEP_CHANCES, _STEPS[kind]) * timing * likeness / crowding[later])
     bonus = np.minimum(_PERFECT / (_DAYS[kind] * crowding[later]), 1) * np.where(off, 2, 1)
     columns = (earlier, later, kind, off, score, bonus)
