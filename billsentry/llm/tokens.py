@@ -1,7 +1,8 @@
 """Token ids of whole texts, from a vocabulary file of the ``tokenizers`` library."""
 
+import re
+from array import array
 from functools import cached_property
-from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,33 +11,40 @@ from tokenizers import Tokenizer
 from billsentry.llm.arrays import unpack
 from billsentry.llm.words import split_words
 
+# Letters that normalise the same whatever letters stand beside them, and marks that end a word.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_MARKS = '!"#$%&)*,.:;?'
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{re.escape(_MARKS)}]*)")
+
 
 class Encoder:
     """Gives the ids that the tokenizer gives, without added special tokens.
 
-    A tokenizer that drops white space treats each word alone. Its ids are then remembered for up
-    to ``cached_words`` words, which saves most of the work.
+    A tokenizer that drops white space treats each word alone. Its ids are then remembered for
+    about ``cached_words`` words, which saves most of the work.
     """
 
-    def __init__(self, definition: str, cached_words: int = 600_000):
+    def __init__(self, definition: str, cached_words: int = 700_000):
         self._definition = definition
         self._cached_words = cached_words
-        self._known: dict[bytes, bytes] = {}
         tokenizer = self._load()
-        self.dtype = np.dtype("<u2" if max(tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
+        self.dtype = np.dtype("H" if max(tokenizer.get_vocab().values()) < 1 << 16 else "I")
         self._by_word = _drops_white_space(tokenizer)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts among them."""
+        known = self._known
         if not self._by_word:
-            found = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-            return self._joined([np.array(text.ids, self.dtype).tobytes() for text in found])
+            return unpack(pa.array(map(known.encode, texts.to_pylist()), pa.binary()), self.dtype)
+        if len(known) > self._cached_words:
+            known.clear()
         words = split_words(texts)
-        return words.expand(*self._joined(self._ids_of(words.vocabulary.cast(pa.binary()))))
+        cells = list(map(known.__getitem__, words.vocabulary.to_numpy(zero_copy_only=False)))
+        return words.expand(*unpack(pa.array(cells, pa.binary()), self.dtype))
 
     @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        return self._load()
+    def _known(self) -> "_WordIds":
+        return _WordIds(self._load(), self.dtype.char)
 
     def _load(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
@@ -44,25 +52,46 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def _joined(self, cells: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        return unpack(pa.array(cells, pa.binary()), self.dtype)
-
-    def _ids_of(self, vocabulary: pa.Array) -> list[bytes]:
-        if len(self._known) > self._cached_words:
-            self._known.clear()
-        words = vocabulary.to_numpy(zero_copy_only=False).tolist()
-        cells = list(map(self._known.get, words))
-        for places in batched((place for place, ids in enumerate(cells) if ids is None), 256):
-            fresh = self._encode_words([words[place].decode() for place in places])
-            for place, ids in zip(places, fresh):
-                cells[place] = self._known[words[place]] = ids
-        return cells
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(found.ids, self.dtype).tobytes()
-        offsets = np.searchsorted(found.word_ids, np.arange(len(words) + 1)) * self.dtype.itemsize
-        return [ids[start:stop] for start, stop in pairwise(offsets.tolist())]
+
+class _WordIds(dict[str, bytes]):
+    """The packed ids of each word, worked out when first asked for.
+
+    Most of a tokenizer's time goes to normalising and splitting. If it proves to ignore case and to
+    split off final marks, a plain word goes straight to its model, once for all such variants.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, type_code: str):
+        self._tokenizer, self._model, self._type_code = tokenizer, tokenizer.model, type_code
+        self._spelling = {ord(letter): _as_model_sees(tokenizer, letter) for letter in _LETTERS}
+        probes = [_LETTERS + _MARKS, *_LETTERS, *(f"Thing{mark}" for mark in _MARKS)]
+        if any(self[word] != self.encode(word) for word in probes):
+            self._spelling.clear()
+            self.clear()
+
+    def __missing__(self, word: str) -> bytes:
+        plain = self._spelling and _PLAIN_WORD.fullmatch(word)
+        if not plain:
+            ids = self.encode(word)
+        elif plain[2] or not word.islower():
+            ids = self[plain[1].lower()] + self[plain[2]]
+        else:
+            tokens = self._model.tokenize(word.translate(self._spelling))
+            ids = array(self._type_code, [token.id for token in tokens]).tobytes()
+        self[word] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        """The packed ids of any text, by the tokenizer's whole pipeline."""
+        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        return array(self._type_code, ids).tobytes()
+
+
+def _as_model_sees(tokenizer: Tokenizer, text: str) -> str:
+    if tokenizer.normalizer is not None:
+        text = tokenizer.normalizer.normalize_str(text)
+    if tokenizer.pre_tokenizer is not None:
+        text = "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
+    return text
 
 
 def _drops_white_space(tokenizer: Tokenizer) -> bool:
