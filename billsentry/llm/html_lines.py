@@ -61,6 +61,10 @@ class Element:
     in_link: bool = False
     block: "Element | None" = None
 
+    @property
+    def lines(self) -> range:
+        return range(self.first, self.stop)
+
 
 @dataclass(frozen=True, slots=True)
 class Line:
@@ -164,7 +168,9 @@ class _LineReader(HTMLParser):
             self._parts, self._link_chars = [], 0
 
     def _is_furniture(self, tag: str, attrs: dict[str, str | None]) -> bool:
-        names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}" if attrs else ""
+        # The names of headings and of highlighted code tell their subject, not their role.
+        is_named = attrs and tag not in HEADINGS and not (self._open["pre"] or self._open["code"])
+        names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}" if is_named else ""
         words = {word.lower() for word in _NAME_WORD.findall(names)}
         # The header of an article holds its headline, that of a page its masthead.
         in_article = self._open["article"] or self._open["main"]

@@ -1,12 +1,13 @@
 """The main text of web pages, by text-to-tag ratios (after Weninger et al., "CETR", 2010)."""
 
+from collections.abc import Callable
 from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from billsentry.llm.arrays import Batches, run_offsets, text_portions
+from billsentry.llm.arrays import Batches, offsets_of, run_offsets, text_portions
 from billsentry.llm.documents import whole_text
 from billsentry.llm.html_lines import HEADINGS, Element, Line, read_lines
 
@@ -80,17 +81,15 @@ def _outside_furniture(lines: list[Line], elements: list[Element], prose: np.nda
 
     An element with most of the text and the page's headline is a wrapper, whatever it is called.
     """
-    before = np.append(0, np.cumsum(prose))
     landmarks = [element.first for element in elements if element.tag in ("h1", "main")]
-    headlines = np.searchsorted(landmarks, np.arange(len(lines) + 1))
+    prose_in, landmarks_in = _sums(prose), _sums(np.isin(np.arange(len(lines)), landmarks))
     depth = np.zeros(len(lines) + 1, np.int64)
     for element in elements:
         if element.furniture and element.tag not in ("html", "body", "main"):
-            first, stop = element.first, element.stop
-            most_text = 2 * (before[stop] - before[first]) > before[-1]
-            if not element.unseen and not (most_text and headlines[stop] > headlines[first]):
-                depth[first] += 1
-                depth[stop] -= 1
+            is_wrapper = landmarks_in(element) and 2 * prose_in(element) > prose_in(elements[0])
+            if not element.unseen and not is_wrapper:
+                depth[element.first] += 1
+                depth[element.stop] -= 1
     return np.cumsum(depth)[:-1] == 0
 
 
@@ -98,17 +97,22 @@ def _article(
     lines: list[Line], elements: list[Element], eligible: np.ndarray, content: np.ndarray
 ) -> range:
     """The lines of the article, given the characters of content in each line."""
-    before = np.append(0, np.cumsum(content)).tolist()
-    around = [
-        element
-        for element in elements
-        if element.tag in _CONTAINERS
-        and before[element.stop] - before[element.first] >= _MAJORITY * before[-1]
-    ]
-    if declared := [element for element in around if element.tag in ("article", "main")]:
-        return range(declared[-1].first, declared[-1].stop)
-
-    holder = next((one for one in reversed(around) if one.stop - one.first > 1), elements[0])
+    content_in = _sums(content)
+    headlines_in = _sums(eligible & [line.block.tag == "h1" for line in lines])
+    containers = [one for one in elements if one.tag in _CONTAINERS and content_in(one)]
+    around = [one for one in containers if content_in(one) >= _MAJORITY * content_in(elements[0])]
+    headlined = [one for one in containers if headlines_in(one) and len(one.lines) > 1]
+    declared = [one for one in headlined if one.tag == "article"]
+    declared = declared or [one for one in around if one.tag in ("article", "main")][-1:]
+    if declared:
+        return max(declared, key=content_in).lines
+
+    holder = next((one for one in reversed(around) if len(one.lines) > 1), elements[0])
+    # Content that is spread out may be a story and then, past a row of links, its readers' replies.
+    for story in reversed(headlined):
+        is_part = holder.first <= story.first and story.stop < holder.stop
+        if is_part and not eligible[story.stop] and content_in(story) > content_in(holder) / 4:
+            return story.lines
     if holder.tag in ("", "html", "body"):
         first, stop = _content_regions(lines, content)
     else:
@@ -119,6 +123,12 @@ def _article(
     return range(next((line for line in above if lines[line].block.tag == "h1"), first), stop)
 
 
+def _sums(by_line: np.ndarray) -> Callable[[Element], int]:
+    """A function that adds up these values over the lines of an element."""
+    before = offsets_of(by_line).tolist()
+    return lambda element: before[element.stop] - before[element.first]
+
+
 def _are_parts_alike(one: Element, other: Element) -> bool:
     """Whether two elements are sections of one whole, as siblings of the same class are."""
     alike = (one.parent, one.tag, one.classes) == (other.parent, other.tag, other.classes)

@@ -27,6 +27,8 @@ LAYOUTS = {
     "anonymous": f"""<div><div>The Daily Post</div><div>{MENU}</div><div>We use cookies.</div>
         <div><div>{ARTICLE}</div><div>{MENU}<p>Buy boots today.</p></div></div>
         <div><div><b>Ann</b><p>{CHATTER}</p></div></div><div>All rights reserved.</div></div>""",
+    "long thread": f"<article>{ARTICLE}</article><div>{f'<p>{CHATTER}</p>' * 20}</div>",
+    "replies": f"<div>{ARTICLE}</div>" + f'<div><a href="/">Ann</a><p>{CHATTER}</p></div>' * 3,
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<td>Buy boots<tr><td>Imprint</table>",
     "flat": f"<body><div>The Daily Post</div>{MENU}{ARTICLE}<div>Imprint</div></body>",
     "headline apart": f"<div>{MENU}</div><div><h1>Flood</h1><div>{BODY}</div></div><div>Bye</div>",
@@ -50,6 +52,11 @@ def test_text_is_decoded_and_spaced():
     assert main_text(html) == "A&B été bold link next <p>"
 
 
+def test_names_of_headings_and_code_are_not_taken_for_furniture():
+    html = f'<p>{FIRST}<h2 id="related-work">Others</h2><pre>x <i class="comment"># why</i></pre>'
+    assert main_text(html) == f"{FIRST}Others x # why"
+
+
 def test_smoothing_keeps_the_total_and_clustering_splits_at_the_gap():
     smoothed = smooth(np.array([0, 0, 0, 9.0, 0, 0, 0]), 1.0)
     assert smoothed.sum() == pytest.approx(9) and smoothed[2] == smoothed[4] < smoothed[3]
