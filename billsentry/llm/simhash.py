@@ -50,9 +50,10 @@ def simhash_groups(
     distinct = stage_table(
         prints.groupBy("fingerprint").agg(F.min(precedence).alias("first")), "distinct-fingerprints"
     )
+    # Which links a task keeps depends on its rows' order, and a retry must keep the same ones.
     links = (
         spread(_tiles(distinct, radius, tile_rows), "tile")
-        .sortWithinPartitions("tile")
+        .sortWithinPartitions("tile", "fingerprint")
         .mapInArrow(partial(_spanning_links, radius), "one long, other long")
     )
     members = component_members(links).toDF("fingerprint", "component")
