@@ -6,7 +6,7 @@ parse leaves a doubt: segments with a core of their own are unique, and equal se
 Neither needs its text, which is why the cost falls as a corpus gets more repetitive.
 """
 
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -45,8 +45,9 @@ def repeated_spans(
     segments of one core that a task sorts. Neither changes the result.
     """
     schema = ", ".join(f"{name} long" for name in (*KEY, *_PLACE, *_CONTENT))
-    segments = keyed_texts(docs).mapInArrow(partial(_segments, window, phrase_bytes), schema)
-    shared = stage_table(_recurring(stage_table(segments, "segments"), "core"), "shared-segments")
+    parsed = keyed_texts(docs).mapInArrow(partial(_segments, window, phrase_bytes), schema)
+    parsed, settled = stage_table(parsed, "segments"), F.col("core").isNull()
+    shared = stage_table(_recurring(parsed.where(~settled), "core"), "shared-segments")
     distinct = stage_table(
         shared.groupBy(*_CONTENT).agg(
             F.count("*").alias("copies"), *(F.first(name).alias(name) for name in (*KEY, *_PLACE))
@@ -66,7 +67,8 @@ def repeated_spans(
         .mapInArrow(_repeats_in_suffix_order, ", ".join(f"{name} long" for name in _RUN))
     )
     in_crowds = _recurring(_single_windows(doubtful.where(crowded)), *_CONTENT)
-    return _merged(copied.select(*_RUN).union(in_order).union(in_crowds.select(*_RUN)), window)
+    runs = (rows.select(*_RUN) for rows in (parsed.where(settled), copied, in_order, in_crowds))
+    return _merged(reduce(lambda some, more: some.union(more), runs), window)
 
 
 def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -114,11 +116,29 @@ def remove_repeats(
 
 
 def _segments(window: int, phrase_bytes: int, batches: Batches) -> Batches:
+    """The distinct segments of each batch, and without a core the runs that it repeats itself.
+
+    So periodic text and common passages reach the shuffle once per batch.
+    """
     for batch in text_portions(batches):
-        if parts := [pa.record_batch(part) for part in parse(batch["text"], window, phrase_bytes)]:
-            found = pa.concat_batches(parts)
-            keys = {name: batch[name].take(found["row"]) for name in KEY}
-            yield pa.record_batch(keys | {name: found[name] for name in (*_PLACE, *_CONTENT)})
+        parts = [pa.record_batch(part) for part in parse(batch["text"], window, phrase_bytes)]
+        if not parts:
+            continue
+        found = pa.concat_batches(parts)
+        row, windows, stretch = (found[name].to_numpy() for name in ("row", "windows", "stretch"))
+        for name in KEY:
+            found = found.append_column(name, batch[name].take(row))
+        _, first, kind, copies = np.unique_all(stretch)
+        yield found.take(np.sort(first)).select([*KEY, *_PLACE, *_CONTENT])
+
+        repeated = copies[kind] > 1
+        runs = run_offsets(row, repeated)
+        hit = repeated[runs[:-1]]
+        yield pa.record_batch(
+            {name: found[name].take(runs[:-1][hit]) for name in (*KEY, "start")}
+            | {"windows": np.diff(offsets_of(windows)[runs])[hit]}
+            | dict.fromkeys(("before", "within", *_CONTENT), pa.nulls(hit.sum(), pa.int64()))
+        )
 
 
 def _recurring(rows: DataFrame, *keys: str) -> DataFrame:
