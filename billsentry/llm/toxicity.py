@@ -12,14 +12,14 @@ from functools import cached_property, partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billsentry.llm.arrays import Batches, as_lists, offsets_of, owners, text_portions
 from billsentry.llm.block_max import BlockMaxIndex, SparseVectors
-from billsentry.llm.documents import KEY, keyed_texts
+from billsentry.llm.documents import KEY, keyed_texts, let, words
 from billsentry.llm.words import split_terms
-from billsentry.operators.joins import lookup, spread
+from billsentry.operators.joins import lookup
 from billsentry.session import stage_table
 
 # A term counts if it is this many times likelier in toxic examples, with this G statistic.
@@ -33,6 +33,7 @@ PRIOR_VOTE = 0.1
 CALIBRATION_SHARE = 4
 
 _CURVE_PULL = 0.05
+_SHINGLE_WORDS = 5
 # Examples fall in four kinds: clean or toxic, and not set aside or set aside.
 _KINDS = ("clean", "toxic", "clean_aside", "toxic_aside")
 _SCORES = (
@@ -59,8 +60,9 @@ def toxicity_scores(
     curve turns the vote into a probability. Ties go to the smaller digest. The evidence is these
     ``neighbours`` and the document's ``terms`` from the vocabulary.
 
-    A score depends on the text alone. A text without such terms, such as a null or empty one, gets
-    the calibrated overall rate. Without any toxic example every score is zero.
+    A score depends on the text alone. One without such terms, as a null or empty one is, gets the
+    rate of toxicity among examples without any. Repeated rows score alike, and other columns are
+    ignored. Without any toxic example every score is zero.
     """
     texts = keyed_texts(docs)
     examples = stage_table(_examples(texts, labels, max_examples), "toxicity-examples")
@@ -144,7 +146,11 @@ def logistic_curve(log_odds: np.ndarray, outcomes: np.ndarray) -> tuple[float, f
 
 
 def _examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """The chosen texts, each with the number of its ``kind``."""
+    """The chosen texts, each with the number of its ``kind``.
+
+    Of texts with the same label and the same least shingle hash, which are mostly near copies, one
+    is kept. Otherwise every rare word of a much-copied toxic text would seem telling.
+    """
     known = (
         labels.select("doc_id", F.col("toxic").cast("int"))
         .where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
@@ -159,16 +165,23 @@ def _examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFra
         .orderBy("digest")
         .limit(max_examples)
     )
-    examples = texts.join(F.broadcast(stage_table(chosen, "example-ids")), list(KEY))
-    return spread(examples.dropDuplicates(KEY), *KEY)
 
+    def least_shingle(found: Column) -> Column:
+        hashes = F.transform(found, lambda _, n: F.xxhash64(F.slice(found, n + 1, _SHINGLE_WORDS)))
+        return F.array_min(hashes)
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Table:
-    """The vocabulary, and whether each term would be in it ``without_aside`` examples.
+    alike = Window.partitionBy("family", F.col("kind") % 2).orderBy("digest")
+    return (
+        texts.join(F.broadcast(stage_table(chosen, "example-ids")), list(KEY))
+        .withColumn("family", let(words("text"), least_shingle))
+        .withColumn("rank", F.row_number().over(alike))
+        .where(F.col("rank") == 1)
+        .drop("family", "rank")
+    )
 
-    Toxic examples count once per context of the term. Otherwise every rare word of a toxic text
-    with many near copies would seem telling.
-    """
+
+def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Table:
+    """The vocabulary, and whether each term would be in it ``without_aside`` examples."""
     sizes = dict(examples.groupBy("kind").count().collect())
     n_clean, n_toxic, n_clean_aside, n_toxic_aside = (sizes.get(kind, 0) for kind in range(4))
     clean, toxic, clean_aside, toxic_aside = (F.sum(name) for name in _KINDS)
@@ -176,13 +189,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Table:
         toxic + toxic_aside, clean + clean_aside, n_toxic + n_toxic_aside, n_clean + n_clean_aside
     )
     return (
-        examples.mapInArrow(_tally, f"term string, context string, {' long, '.join(_KINDS)} long")
-        .groupBy("term", "context")
-        .agg(
-            *(F.sum(name).alias(name) for name in ("clean", "clean_aside")),
-            F.max("toxic").alias("toxic"),
-            (F.max("toxic_aside") * (1 - F.max("toxic"))).alias("toxic_aside"),
-        )
+        examples.mapInArrow(_tally, "term string, " + ", ".join(f"{kind} long" for kind in _KINDS))
         .groupBy("term")
         .agg(
             overall.alias("evidence"),
@@ -196,28 +203,15 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Table:
 
 
 def _tally(batches: Batches) -> Batches:
-    """The clean examples with each term, and one row per term of a toxic one with its context."""
+    """For each term of a batch, the examples of each kind that have it."""
     for batch in text_portions(batches):
         found = split_terms(batch["text"])
-        size, owner = len(found.vocabulary), owners(found.offsets)
-        first = np.unique(owner * size + found.codes, return_index=True)[1]
-        kinds = batch["kind"].to_numpy()[owner[first]]
-        is_toxic = kinds % 2 == 1
-        yield pa.record_batch(
-            {"term": found.vocabulary, "context": pa.nulls(size, pa.string())}
-            | {
-                name: np.bincount(found.codes[first[(kinds == kind) & ~is_toxic]], minlength=size)
-                for kind, name in enumerate(_KINDS)
-            }
-        )
-        first, kinds = first[is_toxic], kinds[is_toxic]
-        ends = found.offsets[owner[first]], found.offsets[owner[first] + 1] - 1
-        before, term, after = (
-            found.vocabulary.take(found.codes[np.clip(first + step, *ends)]) for step in (-1, 0, 1)
-        )
+        size = len(found.vocabulary)
+        row, term = np.divmod(np.unique_counts(owners(found.offsets) * size + found.codes)[0], size)
+        kinds = batch["kind"].to_numpy()[row]
         yield pa.record_batch(
-            {"term": term, "context": pc.binary_join_element_wise(before, after, " ")}
-            | {name: (kinds == kind).astype(np.int64) for kind, name in enumerate(_KINDS)}
+            {"term": found.vocabulary}
+            | {name: np.bincount(term[kinds == n], minlength=size) for n, name in enumerate(_KINDS)}
         )
 
 
