@@ -7,6 +7,7 @@ document. All n-grams between one block and one shard travel as a single row of
 """
 
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,7 @@ _BLOCK = (
     "n_terms long, content struct<keys: array<struct<doc_id: long, digest: long>>,"
     " offsets: binary, vocabulary: binary, codes: binary>"
 )
+_ROLE = ("block", "scored", "counted")
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -55,8 +57,8 @@ def backoff_scores(
     no text vouches for itself, though its repeated rows do. A null or empty text has the score 0
     and a null perplexity. Other columns are ignored.
 
-    A task holds about ``shard_ngrams`` n-grams at once. However frequent one is, it reaches its
-    shard only once per block.
+    A task holds one block, or a count table of about ``shard_ngrams`` n-grams. However frequent an
+    n-gram is, it reaches its shard only once per block, and those rows are streamed.
     """
     counted = corpus is None
     blocks = _blocks(docs).withColumns({"scored": F.lit(True), "counted": F.lit(counted)})
@@ -102,6 +104,34 @@ class _Block:
         return ends, hashes
 
 
+class _CountTable:
+    """The counts of one shard's n-grams."""
+
+    def __init__(self):
+        # The greatest hash is always listed, so that every search ends on an entry.
+        self._parts = [(~np.zeros(1, np.uint64), np.zeros(1, np.int64))]
+        self._unmerged = 0
+
+    def add(self, ngrams: np.ndarray, counts: np.ndarray) -> None:
+        self._parts.append((ngrams, counts))
+        self._unmerged += len(ngrams)
+        if self._unmerged > len(self._parts[0][0]):
+            self._merged()
+
+    def join(self, ngrams: np.ndarray) -> np.ndarray:
+        """The count of each of these n-grams; 0 for those never added."""
+        known, counts = self._merged()
+        entry = np.searchsorted(known, ngrams)
+        return np.where(known[entry] == ngrams, counts[entry], 0)
+
+    def _merged(self) -> tuple[np.ndarray, np.ndarray]:
+        if self._unmerged:
+            ngrams, counts = map(np.concatenate, zip(*self._parts))
+            known, entry = np.unique(ngrams, return_inverse=True)
+            self._parts, self._unmerged = [(known, np.bincount(entry, counts).astype(np.int64))], 0
+        return self._parts[0]
+
+
 def _blocks(docs: DataFrame) -> DataFrame:
     def encode(batches: Batches) -> Batches:
         for batch in text_portions(batches):
@@ -123,11 +153,14 @@ def _joined_counts(blocks: DataFrame, order: int, shards: int) -> DataFrame:
     """For each scored block and shard, the corpus counts of its distinct n-grams in hash order."""
     exploded = blocks.mapInArrow(
         partial(_explode, order, shards),
-        "block long, scored boolean, shard long, ngrams binary, counts binary",
+        "block long, scored boolean, counted boolean, shard long, ngrams binary, counts binary",
     )
+    # A row is shuffled once but read twice: all are counted before any is joined.
+    visits = F.array(F.when(F.col("counted"), False), F.when(F.col("scored"), True))
     joined = (
         spread(exploded, "shard")
-        .sortWithinPartitions("shard")
+        .withColumn("to_join", F.explode(F.array_compact(visits)))
+        .sortWithinPartitions("shard", "to_join")
         .mapInArrow(_count_and_join, "block long, shard long, counts binary")
     )
     return stage_table(joined, "ngram-counts").withColumn("order", F.lit(order))
@@ -141,24 +174,26 @@ def _explode(order: int, shards: int, batches: Batches) -> Batches:
             shard = ((ngrams >> 32) * np.uint64(shards) >> 32).astype(np.int64)
             offsets = run_offsets(shard)
             yield pa.record_batch(
-                {
-                    "block": pa.repeat(row["block"], len(offsets) - 1),
-                    "scored": pa.repeat(row["scored"], len(offsets) - 1),
-                    "shard": shard[offsets[:-1]],
-                    "ngrams": pack(ngrams, offsets),
-                    "counts": pack(counts.astype(np.int32) * row["counted"].as_py(), offsets),
-                }
+                {name: pa.repeat(row[name], len(offsets) - 1) for name in _ROLE}
+                | {"shard": shard[offsets[:-1]], "ngrams": pack(ngrams, offsets)}
+                | {"counts": pack(counts.astype(np.int32), offsets)}
             )
 
 
 def _count_and_join(batches: Batches) -> Batches:
-    for shard in whole_groups(batches, "shard"):
-        ngrams, offsets = unpack(shard["ngrams"], np.uint64)
-        entry = np.unique(ngrams, return_inverse=True)[1]
-        table = np.bincount(entry, unpack(shard["counts"], np.int32)[0]).astype(np.int64)
-        counts = pack(table[entry], offsets)
-        joined = shard.select(["block", "shard"]).append_column("counts", counts)
-        yield joined.filter(shard["scored"])
+    shard = table = None
+    for batch in batches:
+        shards, to_join = np.array(batch["shard"]), np.array(batch["to_join"])
+        for start, stop in pairwise(run_offsets(shards, to_join)):
+            if shards[start] != shard:
+                shard, table = shards[start], _CountTable()
+            rows = batch[start:stop]
+            ngrams, offsets = unpack(rows["ngrams"], np.uint64)
+            if to_join[start]:
+                counts = pack(table.join(ngrams), offsets)
+                yield rows.select(["block", "shard"]).append_column("counts", counts)
+            else:
+                table.add(ngrams, unpack(rows["counts"], np.int32)[0])
 
 
 def _sum_scores(

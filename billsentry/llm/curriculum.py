@@ -29,7 +29,8 @@ def plan_curriculum(
 
     Null is a source like any other. Sources without a schedule and null or empty texts are never
     read. Null or negative weights are zero. Repeated rows give one row with their number as
-    ``copies``, and are read together. Nothing depends on row order or partitioning.
+    ``copies``, and are read together. Other columns are ignored, and nothing depends on row order
+    or partitioning. Only the table of sources passes through a single task.
     """
     sizes = stage_table(
         keyed_texts(docs, "source")

@@ -232,9 +232,9 @@ def _fill_windows(
     """Deal a block's tokens, which arrive queue after queue, into its windows."""
     for parts in whole_groups(batches, "block"):
         first_window = parts["block"][0].as_py() * task_windows
-        rounds = DeficitRoundRobin(phases)
-        rounds.fill(first_window * window)
-        turns = np.array([rounds.fill(window) for _ in range(task_windows)])
+        queues = DeficitRoundRobin(phases)
+        queues.fill(first_window * window)
+        turns = np.array([queues.fill(window) for _ in range(task_windows)])
         taken_from = offsets_of(turns.T.ravel())
         put_at = offsets_of(turns.ravel())[:-1].reshape(turns.shape).T.ravel()
 
