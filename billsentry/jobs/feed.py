@@ -1,5 +1,7 @@
 """The alert job: CSV exports or uploads in, the numbered feed out as CSV."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from billsentry.jobs.uploads import write_rejects
@@ -32,10 +34,13 @@ def run_alert_job(
         MissingColumnsError: If an input file lacks a needed column. Nothing is written then.
         CsvFormatError: Likewise if a record has too many fields or a quote is left open.
     """
-    headers = read_export(spark, input_dir, INVOICE_CSV, columns=_HEADER_INPUTS)
-    lines = read_export(spark, input_dir, LINE_ITEM_CSV, columns=_LINE_INPUTS)
+    # Reading takes several short steps, during which the other input can use the cluster.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        headers = pool.submit(read_export, spark, input_dir, INVOICE_CSV, columns=_HEADER_INPUTS)
+        lines = pool.submit(read_export, spark, input_dir, LINE_ITEM_CSV, columns=_LINE_INPUTS)
+    feed = numbered_feed(headers.result(), lines.result(), settings)
     with VersionedFolder(spark, output_dir).publishing("feed") as version:
-        write_csv(numbered_feed(headers, lines, settings), f"{version.path}/alerts")
+        write_csv(feed, f"{version.path}/alerts")
     return version.path
 
 

@@ -31,7 +31,7 @@ DEFAULTS = {
 }
 _SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _LOANS: Counter[tuple[SparkSession, str]] = Counter()
-_LENDING = Lock()
+_SESSION_LOCK = Lock()
 
 
 def build_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
@@ -50,11 +50,12 @@ def shared_folder(spark: SparkSession) -> str:
     lost together with the executor that wrote them.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not _is_local(spark):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(configured or _temporary_folder())
+    with _SESSION_LOCK:
+        if context.getCheckpointDir() is None:
+            configured = spark.conf.get("spark.checkpoint.dir", None)
+            if not configured and not _is_local(spark):
+                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+            context.setCheckpointDir(configured or _temporary_folder())
     return context.getCheckpointDir()
 
 
@@ -110,7 +111,7 @@ def splits_hot_joins(spark: SparkSession) -> bool:
 @contextmanager
 def lend_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session lacks, until the last thread that needs them is done."""
-    with _LENDING:
+    with _SESSION_LOCK:
         lent = [key for key in settings if _LOANS[spark, key] or spark.conf.get(key, None) is None]
         for key in lent:
             _LOANS[spark, key] += 1
@@ -119,7 +120,7 @@ def lend_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[Non
     try:
         yield
     finally:
-        with _LENDING:
+        with _SESSION_LOCK:
             for key in lent:
                 _LOANS[spark, key] -= 1
                 if not _LOANS[spark, key]:

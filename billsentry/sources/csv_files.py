@@ -13,9 +13,9 @@ from pyspark.sql.types import StructType
 
 from billsentry.functions import csv_text
 from billsentry.functions.cells import typed
-from billsentry.operators.joins import broadcast_if_small, lookup
+from billsentry.operators.joins import lookup
 from billsentry.schema import HEADER_CELLS, LINE_CELLS
-from billsentry.session import materialize
+from billsentry.session import materialize, stage_table
 from billsentry.sources.csv_records import MAX_RECORD_BYTES, CsvFormatError, open_records
 
 _DIALECT = {
@@ -59,7 +59,7 @@ def read_export(
         CsvFormatError: Also if a record has more fields than its header.
     """
     rows = sift_export(spark, folder, layout, dates, columns, max_record_bytes)
-    if found := rows.agg(F.min("overlong")).first()[0]:
+    if found := rows.select("overlong.record").dropna().orderBy("record").first():
         raise CsvFormatError(f"Too many fields in {folder}/{layout.file_name}: {found.record:.200}")
     return rows.drop("overlong")
 
@@ -89,14 +89,15 @@ def sift_export(
     with open_records(spark, path, max_record_bytes) as (records, headers):
         names = F.transform(csv_text.fields(F.col("header")), csv_text.unquote)
         places = [F.array_position("names", name).cast("int") - 1 for name in columns]
-        bindings = broadcast_if_small(
+        bindings = stage_table(
             headers.withColumn("names", csv_text.once(names)).select(
                 "split",
                 "file_path",
                 F.size("names").alias("width"),
                 F.array(*places).alias("places"),
                 F.array_except(F.lit(sorted(layout.required)), "names").alias("absent"),
-            )
+            ),
+            "csv-headers",
         )
         _require_columns(bindings, path, layout)
 
