@@ -18,7 +18,7 @@ KIND_WEIGHTS = {"wording": 3.0, "terms": 1.0, "day": 1.0, "amount": 1.0, "servic
 # The users of a wording are lined up by their habits, and each meets this many on either side.
 NEIGHBOURS = 8
 # The least weighted agreement, from 0 to 1, that makes a suggestion plausible.
-MIN_AGREEMENT = 0.3
+MIN_AGREEMENT = 0.45
 
 
 def suggest_links(headers: DataFrame, lines: DataFrame) -> DataFrame:
