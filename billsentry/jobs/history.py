@@ -26,6 +26,9 @@ from billsentry.session import materialize
 from billsentry.sources.tables import SummaryTable
 from billsentry.sources.versions import VersionedFolder
 
+# Raised whenever the stored summaries change in a way that older stores cannot follow.
+_LAYOUT = 2
+
 
 class SettingsChangedError(ValueError):
     """Stored alerts were raised under other settings, so they cannot be brought up to date."""
@@ -36,12 +39,13 @@ def pin_settings(spark: SparkSession, store_dir: str, settings: RuleSettings) ->
 
     Only affected vendors are assessed again, so a change would leave a mix of old and new rules.
     """
-    folder, fingerprint = VersionedFolder(spark, f"{store_dir}/settings"), settings.fingerprint()
+    folder = VersionedFolder(spark, f"{store_dir}/settings")
+    fingerprint = f"{settings.fingerprint()}.{_LAYOUT}"
     pinned = next(folder.newest_first(), None)
     if pinned is None:
         folder.publish(folder.next_version(fingerprint))
     elif pinned.label != fingerprint:
-        raise SettingsChangedError(f"{store_dir} was built with other settings; use a new folder")
+        raise SettingsChangedError(f"{store_dir} has other settings or layout; use a new folder")
 
 
 @dataclass(frozen=True)

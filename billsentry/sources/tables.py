@@ -113,7 +113,8 @@ class BatchedTable(ABC):
             hashes = wanted.select(self._hash()).take(_MAX_PUSHED_HASHES + 1)
             if len(hashes) <= _MAX_PUSHED_HASHES:
                 listed = ", ".join(str(value) for (value,) in hashes)
-                rows = rows.where(f"_hash IN ({listed or 'NULL'})")
+                # Files from before rows had a hash cannot be skipped.
+                rows = rows.where(f"_hash IS NULL OR _hash IN ({listed or 'NULL'})")
             rows = lookup(rows, wanted, [self._locator], "semi")
         return rows.drop("_hash")
 

@@ -2,7 +2,13 @@ from unittest import mock
 
 import pytest
 
-from billsentry.session import SHUFFLE_PARTITIONS, shared_folder, shuffle_partitions, work_folder
+from billsentry.session import (
+    SHUFFLE_PARTITIONS,
+    lend_settings,
+    shared_folder,
+    shuffle_partitions,
+    work_folder,
+)
 
 
 def session_on(master: str, configured: str | None):
@@ -36,3 +42,14 @@ def test_a_local_session_spreads_over_its_cores_unless_told_otherwise(spark):
     assert shuffle_partitions(session) == 200
     session.conf.unset(SHUFFLE_PARTITIONS)
     assert shuffle_partitions(session) == spark.sparkContext.defaultParallelism
+
+
+def test_a_lent_setting_lasts_until_its_last_user_is_done_and_overrides_nothing(spark):
+    settings = {"spark.sql.files.minPartitionNum": "3", SHUFFLE_PARTITIONS: "99"}
+    before = spark.conf.getAll
+    first, second = lend_settings(spark, settings), lend_settings(spark, settings)
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.getAll == settings | before
+    assert spark.conf.getAll == before

@@ -61,6 +61,19 @@ def test_summaries_add_up_each_batch_once(spark, tmp_path, frame, compact_after)
     assert bag(table.read(only=frame(("a", 0)).select("key"))) == {("a", 3): 1}
 
 
+@pytest.mark.parametrize("n_keys", [0, 3, 200, 1500])
+def test_a_lookup_gives_the_current_rows_of_its_keys(spark, tmp_path, frame, n_keys):
+    rows = spark.range(3000).selectExpr("nullif(string(id), '0') AS key", "id AS value")
+    with VersionedFolder(spark, str(tmp_path)).publishing("without-hashes") as version:
+        rows.where("value % 2 = 1").selectExpr("*", "1L AS _version").write.parquet(version.path)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.upsert(rows.where("value % 2 = 0"), "even")
+    table.upsert(frame(("2", -2)), "later", clear=frame(("5", 0)))
+    found = table.read(only=rows.where(f"value < {n_keys}"))
+    expected = [-2 if value == 2 else value for value in range(n_keys) if value != 5]
+    assert sorted(row.value for row in found.collect()) == sorted(expected)
+
+
 def test_small_batches_are_folded_without_rewriting_a_large_one(spark, tmp_path, frame):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_after=2)
     table.upsert(spark.range(20_000).selectExpr("string(id) AS key", "id AS value"), "large")
