@@ -2,14 +2,17 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from math import ceil, log2
 
 import numpy as np
 
-from billsentry.llm.arrays import offsets_of, ranges
+from billsentry.llm.arrays import offsets_of, ranges, run_offsets
 
-# More than the rounding error of a distance, so that pruning never loses a pair.
+# More than the rounding error of a distance, so that no bound loses or invents a pair.
 SLACK = 1e-6
+# Nodes compared at once on either side. This bounds memory, however wide a level is.
+_SLAB = 512
 
 
 def chord(cosine: np.ndarray | float) -> np.ndarray:
@@ -19,73 +22,131 @@ def chord(cosine: np.ndarray | float) -> np.ndarray:
 
 @dataclass(frozen=True)
 class CoverTree:
-    """Nodes in breadth-first order, each with a point as ``centre``. A leaf is one point.
+    """Nodes in breadth-first order, each over the ``points`` from its ``start`` up to its ``stop``.
 
-    ``radius`` is the distance to the farthest point below a node, and the children of node ``i``
-    are the nodes from ``children[i]`` up to ``children[i + 1]``.
+    A node's centre is its first point, and ``radius`` the distance from there to its farthest. The
+    children of node ``i`` are the nodes from ``children[i]`` up to ``children[i + 1]``. A leaf is
+    one point. ``order`` gives each point's index among those that the tree was built from.
     """
 
     points: np.ndarray
-    centre: np.ndarray
+    order: np.ndarray
+    start: np.ndarray
+    stop: np.ndarray
     radius: np.ndarray
     children: np.ndarray
 
     @classmethod
     def build(cls, points: np.ndarray) -> "CoverTree":
         """Cover each node with balls of half its level's radius, skipping levels of one child."""
-        nodes, radius, fanout = [np.arange(len(points))], [], []
-        for members in nodes:
-            reach, balls = _cover(points[members]) if len(members) > 1 else (0.0, [])
+        order, nodes, radius, fanout = np.arange(len(points)), [(0, len(points))], [], []
+        for start, stop in nodes:
+            reach, balls = 0.0, []
+            if stop - start > 1:
+                reach, centres = _cover(points[order[start:stop]])
+                by_ball = np.argsort(centres, kind="stable")
+                order[start:stop] = order[start + by_ball]
+                balls = list(pairwise((start + run_offsets(centres[by_ball])).tolist()))
             radius.append(reach)
             fanout.append(len(balls))
-            nodes.extend(members[ball] for ball in balls)
-        centre = np.array([members[0] for members in nodes])
-        return cls(points, centre, np.array(radius), offsets_of(fanout) + 1)
+            nodes.extend(balls)
+        start, stop = np.array(nodes).T
+        return cls(points[order], order, start, stop, np.array(radius), offsets_of(fanout) + 1)
 
-    def below(self, nodes: np.ndarray) -> np.ndarray:
-        """The next level: the children of these nodes, with leaves standing for themselves."""
-        fanout = self.children[nodes + 1] - self.children[nodes]
-        return ranges(np.where(fanout, self.children[nodes], nodes), np.maximum(fanout, 1))
+    def centres(self, nodes: np.ndarray) -> np.ndarray:
+        return self.points[self.start[nodes]]
 
+    def is_leaf(self, nodes: np.ndarray) -> np.ndarray:
+        return self.stop[nodes] - self.start[nodes] == 1
 
-def similar_pairs(left: CoverTree, right: CoverTree, threshold: float) -> Iterator[np.ndarray]:
-    """Every pair of a left and a right point whose cosine reaches ``threshold``, once.
+    def below(
+        self, nodes: np.ndarray, wanted: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The children of the ``wanted`` nodes, and the index of each one's parent in ``nodes``.
 
-    Both trees are descended together. A pair of nodes is dropped when their centres are farther
-    apart than the threshold distance and both radii, since then no points below them can be near.
+        A leaf stands for itself. Children come in slabs of only leaves or only inner nodes.
+        """
+        fanout = self.children[nodes + 1] - self.children[nodes]
+        taken = np.maximum(fanout, 1) * wanted
+        children = ranges(np.where(fanout, self.children[nodes], nodes), taken)
+        parents = np.repeat(np.arange(len(nodes)), taken)
+        leaves = self.is_leaf(children)
+        for alike in (np.flatnonzero(leaves), np.flatnonzero(~leaves)):
+            for first in range(0, len(alike), _SLAB):
+                slab = alike[first : first + _SLAB]
+                yield children[slab], parents[slab]
+
+    def sums_below(self, by_point: np.ndarray) -> np.ndarray:
+        """For each node, the sum over its points."""
+        before = offsets_of(by_point)
+        return before[self.stop] - before[self.start]
+
+    def sums_above(self, by_node: np.ndarray) -> np.ndarray:
+        """For each point, the sum over the nodes that hold it."""
+        steps = np.zeros(len(self.points) + 1, np.int64)
+        np.add.at(steps, self.start, by_node)
+        np.subtract.at(steps, self.stop, by_node)
+        return np.cumsum(steps[:-1])
+
+    def spokes(self, nodes: np.ndarray) -> np.ndarray:
+        """Every point of these nodes, above the centre of its node."""
+        start, sizes = self.start[nodes], self.stop[nodes] - self.start[nodes]
+        return np.array([ranges(start, sizes), np.repeat(start, sizes)])
+
+
+def linked_nodes(left: CoverTree, right: CoverTree, threshold: float) -> Iterator[np.ndarray]:
+    """Pairs of a left and a right node between which every cosine reaches ``threshold``.
+
+    Each pair of points that reaches it lies below exactly one of them. Both trees are descended
+    together for as long as the radii leave a doubt. Nodes too far apart for any link are dropped,
+    and nodes too close for a miss are reported whole, so a crowd of near copies is a single pair.
     """
-    reach = chord(threshold) + SLACK
-    left_leaf, right_leaf = np.diff(left.children) == 0, np.diff(right.children) == 0
+
+    def descend(mine: np.ndarray, theirs: np.ndarray, asked: np.ndarray) -> Iterator[np.ndarray]:
+        certain, possible = _bounds(left, mine, right, theirs, threshold)
+        if (linked := asked & certain).any():
+            rows, columns = np.nonzero(linked)
+            yield np.array([mine[rows], theirs[columns]])
+        doubtful = asked & possible & ~certain
+        for my_children, rows in left.below(mine, doubtful.any(axis=1)):
+            inherited = doubtful[rows]
+            for their_children, columns in right.below(theirs, inherited.any(axis=0)):
+                yield from descend(my_children, their_children, inherited.take(columns, axis=1))
+
     root = np.zeros(1, np.int64)
-    pending = [(root, root)]
-    while pending:
-        mine, theirs = pending.pop()
-        mine, theirs = left.below(mine), right.below(theirs)
-        cosines = left.points[left.centre[mine]] @ right.points[right.centre[theirs]].T
-        settled = left_leaf[mine, None] & right_leaf[theirs]
-        rows, columns = np.nonzero(settled & (cosines >= threshold))
-        if len(rows):
-            yield np.array([left.centre[mine[rows]], right.centre[theirs[columns]]])
-        if not settled.all():
-            near = chord(cosines) <= reach + left.radius[mine, None] + right.radius[theirs]
-            near &= ~settled
-            for row in np.flatnonzero(near.any(axis=1)):
-                pending.append((mine[[row]], theirs[near[row]]))
-
-
-def _cover(points: np.ndarray) -> tuple[float, list[np.ndarray]]:
-    """The radius around the first point, and balls one level down that hold each point once.
+    return descend(root, root, np.ones((1, 1), bool))
+
+
+def _bounds(
+    left: CoverTree, mine: np.ndarray, right: CoverTree, theirs: np.ndarray, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each pair of these nodes, whether all their points link, and whether any might."""
+    cosines = left.centres(mine) @ right.centres(theirs).T
+    if left.is_leaf(mine).all() and right.is_leaf(theirs).all():
+        exact = cosines >= threshold
+        return exact, exact
+    excess = chord(cosines) - chord(threshold)
+    play = left.radius[mine, None] + right.radius[theirs] + SLACK
+    return excess <= -play, excess <= play
+
+
+def _cover(points: np.ndarray) -> tuple[float, np.ndarray]:
+    """The radius around the first point, and each point's centre one level down.
 
     A ball's centre is its first point. The first ball shares its parent's centre, and the centres
     are farther apart than the radius of the balls.
     """
-    reach = float(chord(points @ points[0]).max())
+    distances = chord(points @ points[0])
+    reach = float(distances.max())
     if reach < SLACK:
-        return reach, list(np.arange(len(points))[:, None])
+        return reach, np.arange(len(points))
     ball_radius = 2.0 ** (ceil(log2(reach)) - 1)
-    uncovered, balls = np.ones(len(points), bool), []
-    for centre, point in enumerate(points):
-        if uncovered[centre]:
-            balls.append(np.flatnonzero(uncovered & (chord(points @ point) <= ball_radius)))
-            uncovered[balls[-1]] = False
-    return reach, balls
+    centres, uncovered = np.zeros(len(points), np.int64), np.flatnonzero(distances > ball_radius)
+    while len(uncovered):
+        rest, free = points[uncovered], np.ones(len(uncovered), bool)
+        for candidate, within in enumerate(rest[:_SLAB] @ rest.T >= 1 - ball_radius**2 / 2):
+            if free[candidate]:
+                centres[uncovered[free & within]] = uncovered[candidate]
+                free &= ~within
+        uncovered = uncovered[free]
+    return reach, centres

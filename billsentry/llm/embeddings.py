@@ -7,6 +7,7 @@ every pair of cells that is left becomes the work of one traversal.
 
 import io
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,19 +15,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billsentry.llm.arrays import Batches, whole_groups
-from billsentry.llm.cover_tree import SLACK, CoverTree, chord, similar_pairs
+from billsentry.llm.cover_tree import SLACK, CoverTree, chord, linked_nodes
 from billsentry.operators.components import component_members, unite
 from billsentry.operators.joins import lookup, spread
 from billsentry.operators.ordering import number_rows
 from billsentry.session import stage_table
 
 _FANOUT = 32
+# A cell travels as one row, so it gets fewer vectors where they would exceed this many numbers.
+_CELL_NUMBERS = 1 << 21
 # Two independent hashes of a vector and its block; together they name it.
 _NAME = ("name_high", "name_low")
 
 
 def embedding_groups(
-    vectors: DataFrame, threshold: float, block: str | None = None, cell_rows: int = 1024
+    vectors: DataFrame, threshold: float, block: str | None = None, cell_rows: int = 16_384
 ) -> DataFrame:
     """One row per row of ``vectors``: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
@@ -37,7 +40,8 @@ def embedding_groups(
 
     A row links with nothing if its block is null, or if its vector is null, empty, zero or has a
     null or non-finite component. Vectors of different lengths never link. Other columns are
-    ignored. A task holds two cells of ``cell_rows`` distinct vectors at a time.
+    ignored. A task holds two cells of at most ``cell_rows`` distinct vectors at a time, and counts
+    their links without listing them.
     """
     rows = _named(vectors, F.col(block) if block else F.lit(0))
     orthant = F.aggregate(
@@ -77,6 +81,42 @@ def embedding_groups(
     )
 
 
+class _Cell(NamedTuple):
+    """A ``tree``, and in the order of its points their ``vectors``, ``ids`` and ``copies``."""
+
+    tree: CoverTree
+    vectors: np.ndarray
+    ids: np.ndarray
+    copies: np.ndarray
+
+    @classmethod
+    def build(cls, rows: pa.RecordBatch) -> "_Cell":
+        vectors = rows["vector"].flatten().to_numpy().reshape(len(rows), -1)
+        tree = CoverTree.build(_units(vectors))
+        columns = (vectors, rows["point"].to_numpy(), rows["copies"].to_numpy())
+        return cls(tree, *(column[tree.order] for column in columns))
+
+    @classmethod
+    def load(cls, stored: bytes) -> "_Cell":
+        arrays = dict(np.load(io.BytesIO(stored)))
+        vectors, ids, copies = map(arrays.pop, ("vectors", "ids", "copies"))
+        return cls(CoverTree(_units(vectors), **arrays), vectors, ids, copies)
+
+    def dump(self) -> bytes:
+        """The vectors are stored as given, which in single precision is half their unit form."""
+        nodes = {name: array for name, array in vars(self.tree).items() if name != "points"}
+        stored = io.BytesIO()
+        np.savez(stored, vectors=self.vectors, ids=self.ids, copies=self.copies, **nodes)
+        return stored.getvalue()
+
+
+def _units(vectors: np.ndarray) -> np.ndarray:
+    points = vectors.astype(np.float64)
+    # Scaling by a power of two is exact, and keeps the squares within the range of a double.
+    points = np.ldexp(points, -np.frexp(np.abs(points).max(axis=1, keepdims=True))[1])
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
+
+
 def _named(vectors: DataFrame, block: Column) -> DataFrame:
     """Add the ``space`` in which a vector is compared, and its name unless it cannot link."""
     vector = F.col("embedding")
@@ -92,7 +132,8 @@ def _named(vectors: DataFrame, block: Column) -> DataFrame:
 
 def _trees(points: DataFrame, cell_rows: int) -> DataFrame:
     """One row per cell, with its tree and the ``centre`` and ``radius`` of the root."""
-    cells = points.withColumn("cell", F.expr(f"point div {cell_rows}")).withColumn(
+    capacity = f"least({cell_rows}, greatest(1, {_CELL_NUMBERS} div size(vector)))"
+    cells = points.withColumn("cell", F.expr(f"point div {capacity}")).withColumn(
         "tree_id", F.xxhash64("space", "cell")
     )
     return (
@@ -105,16 +146,12 @@ def _trees(points: DataFrame, cell_rows: int) -> DataFrame:
 
 
 def _build(batches: Batches) -> Batches:
-    for cell in whole_groups(batches, "tree_id"):
-        points = cell["vector"].flatten().to_numpy().astype(np.float64).reshape(len(cell), -1)
-        # Scaling by a power of two is exact, and keeps the squares within the range of a double.
-        points = np.ldexp(points, -np.frexp(np.abs(points).max(axis=1, keepdims=True))[1])
-        tree = CoverTree.build(points / np.linalg.norm(points, axis=1, keepdims=True))
-        stored = io.BytesIO()
-        np.savez(stored, ids=cell["point"], copies=cell["copies"], **vars(tree))
+    for rows in whole_groups(batches, "tree_id"):
+        cell = _Cell.build(rows)
         yield pa.record_batch(
-            {"space": cell["space"][:1], "cell": cell["cell"][:1]}
-            | {"centre": [tree.points[0]], "radius": tree.radius[:1], "tree": [stored.getvalue()]}
+            {"space": rows["space"][:1], "cell": rows["cell"][:1]}
+            | {"centre": [cell.tree.points[0]], "radius": cell.tree.radius[:1]}
+            | {"tree": [cell.dump()]}
         )
 
 
@@ -173,14 +210,32 @@ def _traversals(trees: DataFrame, pairs: DataFrame, threshold: float) -> DataFra
 
 def _traverse(threshold: float, batches: Batches) -> Batches:
     for pair in whole_groups(batches, "pair"):
-        cells = [dict(np.load(io.BytesIO(tree))) for tree in pair["tree"].to_pylist()]
-        ids = np.concatenate([cell.pop("ids") for cell in cells])
-        copies = np.concatenate([cell.pop("copies") for cell in cells])
-        left, right = CoverTree(**cells[0]), CoverTree(**cells[-1])
-        if found := list(similar_pairs(left, right, threshold)):
-            ends = np.hstack(found)
-            ends[1] += len(ids) - len(right.points)
-            ends = ends[:, ends[0] < ends[1]]
-            links = np.bincount(ends.ravel(), copies[ends[::-1].ravel()], len(ids)).astype(np.int64)
-            peers = ids[unite(np.arange(len(ids)), ends)]
-            yield pa.record_batch({"point": ids, "links": links, "peer": peers}).filter(links > 0)
+        yield _links([_Cell.load(tree) for tree in pair["tree"].to_pylist()], threshold)
+
+
+def _links(cells: list[_Cell], threshold: float) -> pa.RecordBatch:
+    """The links within one cell, or between two, tallied by node and then handed down to points.
+
+    The points of both cells are numbered in one sequence. Those of two linked nodes are all
+    connected, so it is enough to join the two centres, and each point to the centre of its node.
+    """
+    left, right = cells[0], cells[-1]
+    ids = np.concatenate([cell.ids for cell in cells])
+    firsts = (0, len(ids) - len(right.ids))
+    left_rows, right_rows = (cell.tree.sums_below(cell.copies) for cell in (left, right))
+    tallies = np.zeros_like(left_rows), np.zeros_like(right_rows)
+    with_itself, root = np.zeros_like(left_rows), np.arange(len(ids))
+    for mine, theirs in linked_nodes(left.tree, right.tree, threshold):
+        np.add.at(tallies[0], mine, right_rows[theirs])
+        np.add.at(tallies[1], theirs, left_rows[mine])
+        root = unite(root, np.array([left.tree.start[mine], firsts[1] + right.tree.start[theirs]]))
+        if left is right:
+            with_itself[mine[mine == theirs]] = 1
+
+    by_cell = []
+    for cell, first, tally in zip(cells, firsts, tallies):
+        by_cell.append(cell.tree.sums_above(tally))
+        root = unite(root, first + cell.tree.spokes(np.flatnonzero(tally)))
+    by_cell[0] -= left.copies * left.tree.sums_above(with_itself)
+    links = np.concatenate(by_cell)
+    return pa.record_batch({"point": ids, "links": links, "peer": ids[root]}).filter(links > 0)

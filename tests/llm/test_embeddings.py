@@ -1,10 +1,10 @@
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
 
-from billsentry.llm.cover_tree import CoverTree, similar_pairs
+from billsentry.llm.cover_tree import CoverTree, linked_nodes
 from billsentry.llm.embeddings import embedding_groups
 from tests.builders import bag
 from tests.llm.corpus import components, smallest, with_clashes
@@ -36,6 +36,16 @@ def plain_groups(rows: list[tuple], threshold: float) -> Counter:
     )
 
 
+def similar_pairs(left: np.ndarray, right: np.ndarray, threshold: float) -> list[list[int]]:
+    """The pairs of points below the nodes that the traversal links."""
+    trees = CoverTree.build(left), CoverTree.build(right)
+    pairs = []
+    for nodes in np.hstack(list(linked_nodes(*trees, threshold))).T:
+        held = (tree.order[tree.start[n] : tree.stop[n]].tolist() for tree, n in zip(trees, nodes))
+        pairs.extend(map(list, product(*held)))
+    return sorted(pairs)
+
+
 @pytest.mark.parametrize("cell_rows", [6, 1024])
 def test_groups_equal_brute_force(spark, cell_rows):
     random = np.random.default_rng(10)
@@ -50,6 +60,17 @@ def test_groups_equal_brute_force(spark, cell_rows):
     assert bag(found) == plain_groups(rows, 0.93)
 
 
+@pytest.mark.parametrize("cell_rows", [50, 1024])
+def test_crowds_of_every_width_equal_brute_force(spark, cell_rows):
+    random = np.random.default_rng(12)
+    widths = (1e-9, 1e-3, 0.05, 0.15, 0.3)
+    crowds = [random.normal(size=8) + width * random.normal(size=(70, 8)) for width in widths]
+    vectors = np.vstack(crowds).tolist()
+    rows = [(n, vector, 0) for n, vector in enumerate(vectors + vectors[::3] + vectors[::7])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    assert bag(embedding_groups(table, 0.93, "label", cell_rows)) == plain_groups(rows, 0.93)
+
+
 def test_without_a_block_all_vectors_are_compared(spark):
     rows = [(1, [1.0, 0.0]), (2, [0.9301, 0.3673]), (3, [0.9299, -0.3679])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
@@ -63,22 +84,33 @@ def test_dual_traversal_finds_each_pair_once(dimensions, threshold):
     random = np.random.default_rng(dimensions)
     left, right = units(random.normal(size=(2, 300, dimensions)))
     left[:20] = right[:20] = left[0]
-    found = np.hstack(list(similar_pairs(CoverTree.build(left), CoverTree.build(right), threshold)))
-    assert sorted(found.T.tolist()) == np.argwhere(left @ right.T >= threshold).tolist()
+    expected = np.argwhere(left @ right.T >= threshold).tolist()
+    assert similar_pairs(left, right, threshold) == expected
+
+
+def test_levels_of_thousands_of_nodes_lose_no_pair():
+    random = np.random.default_rng(13)
+    origins = random.normal(size=(1500, 64))[np.arange(2200) % 1500]
+    left, right = units(origins + 0.27 * random.normal(size=(2, 2200, 64)))
+    assert similar_pairs(left, right, 0.93) == np.argwhere(left @ right.T >= 0.93).tolist()
+
+
+def test_a_crowd_of_near_copies_is_linked_at_its_root():
+    tree = CoverTree.build(units(1 + 0.01 * np.random.default_rng(14).normal(size=(3000, 16))))
+    assert [pairs.tolist() for pairs in linked_nodes(tree, tree, 0.93)] == [[[0], [0]]]
 
 
 def test_trees_are_nested_covering_and_separated():
-    tree = CoverTree.build(units(np.random.default_rng(11).normal(size=(500, 3))))
+    tree = CoverTree.build(units(np.random.default_rng(11).normal(size=(1500, 3))))
     leaves = np.diff(tree.children) == 0
-    assert sorted(tree.centre[leaves]) == list(range(500))
+    assert sorted(tree.order[tree.start[leaves]]) == list(range(1500))
     for node in np.flatnonzero(~leaves):
-        children = below = tree.below(np.array([node]))
+        children = np.arange(tree.children[node], tree.children[node + 1])
         half = 2 ** (np.ceil(np.log2(tree.radius[node])) - 1)
-        assert tree.centre[children[0]] == tree.centre[node]
+        assert [*tree.start[children], tree.stop[node]] == [tree.start[node], *tree.stop[children]]
         assert tree.radius[children].max() <= half
-        centres = tree.points[tree.centre[children]]
+        centres = tree.centres(children)
         assert all(np.linalg.norm(one - other) > half for one, other in combinations(centres, 2))
-        while not leaves[below].all():
-            below = tree.below(below)
-        reach = np.linalg.norm(tree.points[tree.centre[below]] - centres[0], axis=1).max()
+        held = tree.points[tree.start[node] : tree.stop[node]]
+        reach = np.linalg.norm(held - centres[0], axis=1).max()
         assert reach == pytest.approx(tree.radius[node], abs=1e-7)
