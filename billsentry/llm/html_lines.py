@@ -13,6 +13,8 @@ BLOCKS = HEADINGS | frozenset(
     " figcaption figure footer form header hgroup hr html legend li main menu nav ol p pre section"
     " summary table tbody td tfoot th thead tr ul".split()
 )
+# Elements that can hold a whole article, as opposed to a paragraph, list or quotation of one.
+CONTAINERS = frozenset("article body center div form html main section td".split())
 # Elements that have no end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text a reader does not see as prose.

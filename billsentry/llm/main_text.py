@@ -1,19 +1,16 @@
 """The main text of web pages, by text-to-tag ratios (after Weninger et al., "CETR", 2010)."""
 
-from collections.abc import Callable
 from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from billsentry.llm.arrays import Batches, offsets_of, run_offsets, text_portions
+from billsentry.llm.arrays import Batches, run_offsets, text_portions
 from billsentry.llm.documents import whole_text
-from billsentry.llm.html_lines import HEADINGS, Element, Line, read_lines
+from billsentry.llm.furniture import eligible_lines, likely_lines, line_sums
+from billsentry.llm.html_lines import CONTAINERS, Element, Line, read_lines
 
-# Elements that can hold a whole article, as opposed to a paragraph, list or quotation of one.
-_CONTAINERS = frozenset("article body center div form html main section td".split())
-_PROSE = HEADINGS | {"p", "pre", "blockquote"}
 # The share of all content that an element must hold to be taken for the article.
 _MAJORITY = 2 / 3
 _HEADLINE_LINES = 4
@@ -38,19 +35,18 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
 def main_text(html: str, sigma: float = 1.0) -> str:
     """The article of a page, its blocks joined by single spaces.
 
-    Each line gets the ratio of its unlinked characters to its tags, or zero where the page itself
-    calls it a menu, advert or the like. The ratios are smoothed by a Gaussian of ``sigma`` lines
-    and clustered into high and low. The high lines locate the article, which then extends over the
-    element around them, so that its headline and short paragraphs are not lost.
+    Each line gets the ratio of its unlinked characters to its tags, or zero where its markup or its
+    shape shows it to be a menu, advert, reply or the like. The ratios are smoothed by a Gaussian of
+    ``sigma`` lines and clustered into high and low. The high lines locate the article, which then
+    extends over the element around them, so that its headline and short paragraphs are not lost.
     """
     lines, elements = read_lines(html)
-    prose = np.array([len(line.text) - line.link_chars for line in lines])
-    eligible = _outside_furniture(lines, elements, prose) & np.array(
-        [2 * line.link_chars <= len(line.text) or line.block.tag in _PROSE for line in lines], bool
-    )
+    prose = np.array([len(line.text) - line.link_chars for line in lines], np.int64)
+    eligible = eligible_lines(lines, elements, prose)
     prose = prose * eligible
     if not prose.any():
         return ""
+    prose = prose * likely_lines(lines, elements, prose)
     ratios = smooth(prose / [line.tags for line in lines], sigma)
     # On a logarithmic scale one huge paragraph cannot push all others into the low cluster.
     content = high_cluster(np.log1p(ratios)) & (prose > 0)
@@ -76,30 +72,13 @@ def high_cluster(values: np.ndarray) -> np.ndarray:
     return values >= ordered[1 + np.argmax(sums * sums / (below * (len(ordered) - below)))]
 
 
-def _outside_furniture(lines: list[Line], elements: list[Element], prose: np.ndarray) -> np.ndarray:
-    """Which lines lie outside all furniture.
-
-    An element with most of the text and the page's headline is a wrapper, whatever it is called.
-    """
-    landmarks = [element.first for element in elements if element.tag in ("h1", "main")]
-    prose_in, landmarks_in = _sums(prose), _sums(np.isin(np.arange(len(lines)), landmarks))
-    depth = np.zeros(len(lines) + 1, np.int64)
-    for element in elements:
-        if element.furniture and element.tag not in ("html", "body", "main"):
-            is_wrapper = landmarks_in(element) and 2 * prose_in(element) > prose_in(elements[0])
-            if not element.unseen and not is_wrapper:
-                depth[element.first] += 1
-                depth[element.stop] -= 1
-    return np.cumsum(depth)[:-1] == 0
-
-
 def _article(
     lines: list[Line], elements: list[Element], eligible: np.ndarray, content: np.ndarray
 ) -> range:
     """The lines of the article, given the characters of content in each line."""
-    content_in = _sums(content)
-    headlines_in = _sums(eligible & [line.block.tag == "h1" for line in lines])
-    containers = [one for one in elements if one.tag in _CONTAINERS and content_in(one)]
+    content_in = line_sums(content)
+    headlines_in = line_sums(eligible & [line.block.tag == "h1" for line in lines])
+    containers = [one for one in elements if one.tag in CONTAINERS and content_in(one)]
     around = [one for one in containers if content_in(one) >= _MAJORITY * content_in(elements[0])]
     headlined = [one for one in containers if headlines_in(one) and len(one.lines) > 1]
     declared = [one for one in headlined if one.tag == "article"]
@@ -123,12 +102,6 @@ def _article(
     return range(next((line for line in above if lines[line].block.tag == "h1"), first), stop)
 
 
-def _sums(by_line: np.ndarray) -> Callable[[Element], int]:
-    """A function that adds up these values over the lines of an element."""
-    before = offsets_of(by_line).tolist()
-    return lambda element: before[element.stop] - before[element.first]
-
-
 def _are_parts_alike(one: Element, other: Element) -> bool:
     """Whether two elements are sections of one whole, as siblings of the same class are."""
     alike = (one.parent, one.tag, one.classes) == (other.parent, other.tag, other.classes)
@@ -140,7 +113,7 @@ def _content_regions(lines: list[Line], content: np.ndarray) -> tuple[int, int]:
 
     Smoothing lifts the lines beside the article too, so a run has to hold a fair part of it.
     """
-    parents = [line.block if line.block.tag in _CONTAINERS else line.block.parent for line in lines]
+    parents = [line.block if line.block.tag in CONTAINERS else line.block.parent for line in lines]
     runs = run_offsets(np.array([id(parent) for parent in parents]))
     held = np.add.reduceat(content, runs[:-1])
     filled = np.flatnonzero(held >= held.max() / 5)

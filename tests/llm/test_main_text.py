@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from billsentry.llm.main_text import extract_main_text, high_cluster, main_text, smooth
 from tests.builders import bag
 from tests.llm.corpus import with_clashes
+from tests.llm.pages import ARTICLE_WORD, PageBuilder
 
 FIRST = "The river rose through the night and by morning it had reached the mill. " * 5
 LAST = "Nobody in the village could remember a spring as wet as this one. " * 4
@@ -47,6 +48,30 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(LAYOUTS[layout]) == TEXT
 
 
+@pytest.mark.parametrize("marks", ["tags", "names", "numbers", "nothing"])
+def test_furniture_is_left_out_however_little_the_markup_tells(marks):
+    for seed in range(1000, 1100):
+        html = PageBuilder(seed, marks).page()
+        assert main_text(html).split() == ARTICLE_WORD.findall(html)
+
+
+def test_parts_of_an_article_that_look_like_replies_are_kept():
+    steps = "".join(f"<div><div><b>Day {n}</b></div><p>{LAST}</p></div>" for n in range(3))
+    html = f"<div>{MENU}</div><div><h1>Flood</h1><p>{FIRST}</p>{steps}</div><div>Imprint</div>"
+    assert main_text(html) == f"Flood {FIRST}Day 0 {LAST}Day 1 {LAST}Day 2 {LAST}".strip()
+
+
+def test_short_paragraphs_with_a_link_are_no_teasers():
+    for tag in ("p", "div"):
+        texts = (FIRST, 'See <a href="/">this</a> map.', LAST)
+        html = "".join(f"<{tag}>{text}</{tag}>" for text in texts)
+        assert main_text(f"<div>{html}</div>") == f"{FIRST}See this map. {LAST}".strip()
+
+
+def test_a_body_with_a_long_list_of_links_is_no_sidebar():
+    assert main_text(f"<div><h1>Flood</h1><div>{BODY}{MENU * 3}</div></div>") == TEXT
+
+
 def test_text_is_decoded_and_spaced():
     html = '<p> A&amp;B\n\t&#233;t&eacute; <b>bo</b>ld <a href="/">link</a><br>next</p><p>&lt;p&gt;'
     assert main_text(html) == "A&B été bold link next <p>"
