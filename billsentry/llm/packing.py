@@ -30,6 +30,7 @@ from billsentry.session import stage_table
 
 Phases = Sequence[Sequence[int]]
 
+_RUN = ("run", "task")
 _DOCUMENT = "doc_id long, source string, queue long, doc_tokens long"
 _SEQUENCE = (
     "sequence_id long, ids binary, pieces array<struct<doc_id: long, source: string,"
@@ -49,7 +50,7 @@ class DeficitRoundRobin:
     """
 
     def __init__(self, phases: Phases):
-        self._phases = iter(phases)
+        self._phases = filter(any, phases)
         self._weights: Sequence[int] = ()
         self._left_in_phase = 0
         self.deficits = [0] * len(phases[0])
@@ -104,6 +105,7 @@ def pack_sequences(
     order: Column | None = None,
     max_queues: int = 256,
     task_windows: int = 64,
+    stretches: int = 1,
 ) -> DataFrame:
     """One row per window: ``sequence_id``, its ``ids`` and the ``pieces`` that they come from.
 
@@ -118,8 +120,12 @@ def pack_sequences(
     weight or most documents, the others share one queue.
 
     Within a queue documents keep the order of their partitions, or of the runs of rows that share
-    a value of ``order``. A task fills ``task_windows`` windows at a time, which does not change the
-    result. Other columns are ignored.
+    a value of ``order``. In that order the corpus is cut, between documents, into ``stretches`` of
+    about equal length. All said above holds for one stretch after the other, with no padding in
+    between. So where the documents' mixture drifts, as in a curriculum, the windows follow it.
+
+    A task fills ``task_windows`` windows at a time, which does not change the result. Other columns
+    are ignored.
     """
     weights = weights or {}
     encoder = Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
@@ -134,29 +140,29 @@ def pack_sequences(
     tokenized = stage_table(
         texts.mapInArrow(
             partial(_tokenize, encoder, end_id, dtype, queues),
-            f"run {dict(texts.dtypes)['run']}, task int, {_DOCUMENT}, place long, ids binary",
+            f"run {dict(texts.dtypes)['run']}, task int, {_DOCUMENT},"
+            " place long, place_in_run long, ids binary",
         ),
         "tokenized",
     )
 
-    in_queue = Window.partitionBy("queue").orderBy("run", "task")
+    # The null queue counts the tokens of all queues together.
+    in_queue = Window.partitionBy("queue").orderBy(*_RUN)
     runs = stage_table(
-        tokenized.groupBy("queue", "run", "task")
+        tokenized.groupingSets([["queue", *_RUN], _RUN], "queue", *_RUN)
         .agg(F.sum("doc_tokens").alias("tokens"))
         .withColumn("before", F.sum("tokens").over(in_queue) - F.col("tokens")),
         "queue-runs",
     )
-    supply = dict(runs.groupBy("queue").sum("tokens").collect())
-    phases = mixture_phases(
-        [supply.get(queue, 0) for queue in range(len(queues) + 1)],
-        [weights.get(source, 0) for source in queues]
-        + [sum(weight for source, weight in weights.items() if source not in queues)],
-    )
+    shares = [weights.get(source, 0) for source in queues]
+    shares.append(sum(weight for source, weight in weights.items() if source not in queues))
+    supplies = _supplies(tokenized, runs.where("queue IS NULL"), stretches, len(shares))
+    phases = [phase for supply in supplies for phase in mixture_phases(supply, shares)]
 
     parts = (
-        lookup(tokenized, runs, ["queue", "run", "task"])
+        lookup(tokenized, runs, ["queue", *_RUN])
         .withColumn("place", F.col("before") + F.col("place"))
-        .drop("run", "task", "tokens", "before")
+        .drop(*_RUN, "place_in_run", "tokens", "before")
         .mapInArrow(
             partial(_cut_at_blocks, phases, window * task_windows, dtype),
             f"{_DOCUMENT}, block long, start long, place long, ids binary",
@@ -180,22 +186,39 @@ def _queues(
     return {source: queue for queue, source in enumerate(chosen)}
 
 
+def _supplies(tokenized: DataFrame, runs: DataFrame, stretches: int, n_queues: int) -> Phases:
+    """The tokens of each queue in each stretch. A document belongs to the stretch it starts in."""
+    stretch_tokens = (runs.agg(F.sum("tokens")).first()[0] or 0) // stretches + 1
+    totals = (
+        lookup(tokenized, runs.select(*_RUN, "before"), _RUN)
+        .groupBy(F.expr(f"(before + place_in_run) div {stretch_tokens}"), "queue")
+        .sum("doc_tokens")
+    )
+    supplies = [[0] * n_queues for _ in range(stretches)]
+    for stretch, queue, tokens in totals.collect():
+        supplies[stretch][queue] = tokens
+    return supplies
+
+
 def _tokenize(
     encoder: Encoder, end_id: int, dtype: np.dtype, queues: dict[str | None, int], batches: Batches
 ) -> Batches:
-    """Add each document's ``ids``, and its ``place`` among the tokens of its queue and run."""
-    queued = Counter()
+    """Add each document's ``ids``, and the tokens before it in its run: of its queue, and all."""
+    queued, read = Counter(), Counter()
     for batch in text_portions(batches, 2 << 20):
         ids, offsets = encoder.encode(batch["text"])
         lengths = np.diff(offsets) + 1
         numbers = [queues.get(source, len(queues)) for source in batch["source"].to_pylist()]
-        places = []
-        for line, length in zip(zip(numbers, batch["run"].to_pylist()), lengths.tolist()):
-            places.append(queued[line])
-            queued[line] += length
+        places, places_in_run = [], []
+        for queue, run, length in zip(numbers, batch["run"].to_pylist(), lengths.tolist()):
+            places.append(queued[queue, run])
+            places_in_run.append(read[run])
+            queued[queue, run] += length
+            read[run] += length
         yield pa.record_batch(
-            {name: batch[name] for name in ("run", "task", "doc_id", "source")}
-            | {"queue": numbers, "doc_tokens": lengths, "place": places}
+            {name: batch[name] for name in (*_RUN, "doc_id", "source")}
+            | {"queue": numbers, "doc_tokens": lengths}
+            | {"place": places, "place_in_run": places_in_run}
             | {"ids": pack(np.insert(ids.astype(dtype), offsets[1:], end_id), offsets_of(lengths))}
         )
 

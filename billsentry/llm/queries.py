@@ -19,6 +19,8 @@ from billsentry.llm.toxicity import toxicity_scores
 # Weights at the start, middle and end of training, which sources take in turn. Their means are 5, 2
 # and 1: the bulk sources lead early, and the scarce ones are saved for the end.
 SOURCE_SCHEDULES = ((6.0, 5.5, 3.0), (1.5, 2.5, 1.5), (0.5, 0.75, 2.0))
+# Packed windows follow the schedules in this many steps.
+CURRICULUM_STRETCHES = 32
 MIN_COSINE = 0.93
 REPEAT_BYTES = 400
 SHINGLE_WORDS = 3
@@ -52,13 +54,17 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "labels").where(~held_out())
 
 
-def training_windows(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Stored documents packed in their order, each window in the proportions of the whole.
+def training_windows(
+    docs: DataFrame, tokenizer_dir: str | None = None, stretches: int = 1
+) -> DataFrame:
+    """Stored documents packed in their order, each window in the proportions of its stretch.
 
     The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
     """
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return pack_sequences(docs, tokenizer_file, END_ID, WINDOW_TOKENS, order=file_order())
+    return pack_sequences(
+        docs, tokenizer_file, END_ID, WINDOW_TOKENS, order=file_order(), stretches=stretches
+    )
 
 
 def piece_manifest(windows: DataFrame, with_ids: bool = False) -> DataFrame:

@@ -93,6 +93,25 @@ def test_stored_order_is_kept_however_files_are_split(spark, rows, tokenizer_dir
     assert unpacked(packed, 4096)[0] == queued(rows, file)
 
 
+def test_windows_follow_a_mixture_that_drifts(spark, tokenizer_dir):
+    file = f"{tokenizer_dir}/{WORD_BPE}"
+    sources = [*"aaab" * 10, *"abbb" * 10, *"bc" * 20]
+    # Nine words and the end id make ten tokens. The last text is one short of that.
+    rows = [(n, "word " * (9 - n // 119), None, source) for n, source in enumerate(sources)]
+    packed = pack_sequences(documents(spark, rows), file, 2, 20, task_windows=7, stretches=3)
+    queues, mixtures = unpacked(packed, 20)
+    assert queues == queued(rows, file)
+    assert mixtures[:20] == [{"a": 15, "b": 5}] * 20
+    assert mixtures[20:40] == [{"a": 5, "b": 15}] * 20
+    assert mixtures[40:-1] == [{"b": 10, "c": 10}] * 19
+
+
+def test_a_long_document_may_leave_stretches_empty(spark, rows, tokenizer_dir):
+    file = f"{tokenizer_dir}/{WORD_BPE}"
+    packed = pack_sequences(documents(spark, rows), file, 2, 256, {"b": 1}, stretches=50)
+    assert unpacked(packed, 256)[0] == queued(rows, file)
+
+
 @given(
     st.lists(st.tuples(st.integers(0, 400), st.floats(0, 9)), min_size=1, max_size=6),
     st.integers(1, 50),
