@@ -46,8 +46,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into windows: one row per piece, with its place and its token ids."""
-    return queries.piece_manifest(queries.training_windows(docs), with_ids=True)
+    """Pack every row into windows: one row per piece, with its place and its token ids.
+
+    Each window has the mixture that the curriculum calls for at its point of training.
+    """
+    windows = queries.training_windows(docs, stretches=queries.CURRICULUM_STRETCHES)
+    return queries.piece_manifest(windows, with_ids=True)
 
 
 STAGES = [
