@@ -85,5 +85,15 @@ def test_every_reading_is_packed_whole(stages):
     assert len({row.sequence_id for row in pieces}) == -(-tokens // 4096)
 
 
+def test_the_windows_follow_the_curriculum(stages):
+    """Source "c" is scheduled for the end of training."""
+    pieces = stages["packing"].collect()
+    windows = max(row.sequence_id for row in pieces) + 1
+    early, _, late = thirds = [Counter(), Counter(), Counter()]
+    for row in pieces:
+        thirds[3 * row.sequence_id // windows][row.source] += row.length
+    assert late["c"] / late.total() > 2 * early["c"] / early.total()
+
+
 def test_the_whole_run_takes_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).isEmpty()
