@@ -2,7 +2,7 @@
 
 import re
 from array import array
-from functools import cached_property
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,37 +21,29 @@ class Encoder:
     """Gives the ids that the tokenizer gives, without added special tokens.
 
     A tokenizer that drops white space treats each word alone. Its ids are then remembered for
-    about ``cached_words`` words, which saves most of the work.
+    about ``cached_words`` words, which saves most of the work. Common words turn up early, so the
+    latest ones are forgotten to make room.
     """
 
     def __init__(self, definition: str, cached_words: int = 700_000):
         self._definition = definition
         self._cached_words = cached_words
-        tokenizer = self._load()
+        tokenizer = _load(definition)
         self.dtype = np.dtype("H" if max(tokenizer.get_vocab().values()) < 1 << 16 else "I")
         self._by_word = _drops_white_space(tokenizer)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts among them."""
-        known = self._known
+        known = _word_ids(self._definition, self.dtype.char)
         if not self._by_word:
             return unpack(pa.array(map(known.encode, texts.to_pylist()), pa.binary()), self.dtype)
         if len(known) > self._cached_words:
-            known.clear()
+            for _ in range(len(known) - self._cached_words * 3 // 4):
+                known.popitem()
         words = split_words(texts)
         cells = list(map(known.__getitem__, words.vocabulary.to_numpy(zero_copy_only=False)))
         return words.expand(*unpack(pa.array(cells, pa.binary()), self.dtype))
 
-    @cached_property
-    def _known(self) -> "_WordIds":
-        return _WordIds(self._load(), self.dtype.char)
-
-    def _load(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
 
 class _WordIds(dict[str, bytes]):
     """The packed ids of each word, worked out when first asked for.
@@ -86,6 +78,19 @@ class _WordIds(dict[str, bytes]):
         return array(self._type_code, ids).tobytes()
 
 
+@lru_cache(maxsize=1)
+def _word_ids(definition: str, type_code: str) -> _WordIds:
+    """One memory per worker process, so that a task starts with the words of those before it."""
+    return _WordIds(_load(definition), type_code)
+
+
+def _load(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def _as_model_sees(tokenizer: Tokenizer, text: str) -> str:
     if tokenizer.normalizer is not None:
         text = tokenizer.normalizer.normalize_str(text)
