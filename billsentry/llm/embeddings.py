@@ -53,8 +53,9 @@ def embedding_groups(
         rows.where(F.col("name_low").isNotNull())
         .groupBy(*_NAME, "space", "vector")
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
+        .withColumn("orthant", orthant)
     )
-    points = number_rows(stage_table(points, "vectors"), ["space", orthant, *_NAME], "point")
+    points = number_rows(stage_table(points, "vectors"), ["space", "orthant", *_NAME], "point")
     trees = stage_table(_trees(points, cell_rows), "cover-trees")
     found = stage_table(
         _traversals(trees, _near_cells(trees, threshold), threshold), "vector-links"
@@ -63,7 +64,7 @@ def embedding_groups(
     degrees = found.groupBy("point").agg(F.sum("links").alias("links"))
     members = component_members(found.select("point", "peer")).toDF("point", "component")
     points = (
-        points.drop("vector")
+        points.drop("vector", "orthant")
         .join(degrees, "point", "left")
         .join(members, "point", "left")
         .withColumn("component", F.coalesce("component", "point"))
@@ -137,7 +138,7 @@ def _trees(points: DataFrame, cell_rows: int) -> DataFrame:
         "tree_id", F.xxhash64("space", "cell")
     )
     return (
-        spread(cells.drop(*_NAME, "first_id"), "tree_id")
+        spread(cells.drop(*_NAME, "first_id", "orthant"), "tree_id")
         .sortWithinPartitions("tree_id", "point")
         .mapInArrow(
             _build, "space string, cell long, centre array<double>, radius double, tree binary"
