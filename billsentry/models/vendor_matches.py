@@ -1,27 +1,29 @@
 """Vendor ids that are probably one business, judged by how they bill and word their lines."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from billsentry.operators.activity import attributed
 from billsentry.operators.current import current_headers, current_lines
 from billsentry.operators.joins import lookup
-from billsentry.operators.ordering import number_rows
 from billsentry.schema import VENDOR
-from billsentry.session import stage_table
+from billsentry.session import materialize, shuffle_partitions, stage_table
 
 MIN_BILLING_DAYS = 3
-# A profile keeps a vendor's most telling traits of each kind, so its size has a fixed bound.
-TRAITS_PER_KIND = 12
 # How much agreement in each kind of trait counts. Wordings are the hardest to share by chance.
 KIND_WEIGHTS = {"wording": 3.0, "terms": 1.0, "day": 1.0, "amount": 1.0, "service": 0.5}
-# The users of a wording are lined up by their habits, and each meets this many on either side.
-NEIGHBOURS = 8
 # The least weighted agreement, from 0 to 1, that makes a suggestion plausible.
 MIN_AGREEMENT = 0.45
 
+# A trait that joins this share of a tile's pairs is added faster as a column of a matrix product.
+_CROWDED = 0.002
+
 
-def suggest_links(headers: DataFrame, lines: DataFrame) -> DataFrame:
+def suggest_links(headers: DataFrame, lines: DataFrame, block_vendors: int = 2048) -> DataFrame:
     """Each vendor with enough ``billing_days``, with its likeliest twin and a ``score``, or nulls.
 
     A vendor's profile holds its wordings with the digits masked, and its payment terms, days of the
@@ -30,8 +32,9 @@ def suggest_links(headers: DataFrame, lines: DataFrame) -> DataFrame:
     agreement with the best match plus the lead over the runner-up, so a vendor that resembles many
     ranks below one that resembles just one.
 
-    Only neighbours among the users of a wording are compared, so the work is linear however common
-    a wording is.
+    Match and runner-up are exact. Common habits alone can make either, so every pair is compared
+    and the work grows with the square of the vendors. A task compares two blocks of about
+    ``block_vendors`` at a time, which does not change the result.
     """
     bills = stage_table(attributed(current_headers(headers)), "bills")
     vendors = (
@@ -40,19 +43,17 @@ def suggest_links(headers: DataFrame, lines: DataFrame) -> DataFrame:
         .where(F.col("billing_days") >= MIN_BILLING_DAYS)
     )
     vendors = stage_table(vendors, "vendors")
-    profiles = stage_table(_profiles(_trait_uses(bills, lines), vendors), "vendor-profiles")
-
-    compared = (
-        _neighbours(profiles)
-        .join(profiles.select(VENDOR, "weights"), VENDOR)
-        .join(profiles.selectExpr(f"{VENDOR} AS other", "weights AS others"), "other")
-        .withColumn("agreement", _dot("weights", "others"))
-        .selectExpr(f"stack(2, {VENDOR}, other, other, {VENDOR}) AS ({VENDOR}, other)", "agreement")
+    profiles = _profiles(_trait_uses(bills, lines), vendors)
+
+    compared = _tiles(profiles, vendors.count() // block_vendors + 1).mapInArrow(
+        _closest_in_tiles, f"{VENDOR} string, other string, agreement double"
     )
     best_first = Window.partitionBy(VENDOR).orderBy(F.desc("agreement"), "other")
     lead = F.col("agreement") - F.lead("agreement", default=0.0).over(best_first)
     suggestions = (
-        compared.withColumns({"rank": F.row_number().over(best_first), "lead": lead})
+        compared.withColumn("rank", F.row_number().over(best_first))
+        .where(F.col("rank") <= 2)
+        .withColumn("lead", lead)
         .where((F.col("rank") == 1) & (F.col("agreement") >= MIN_AGREEMENT))
         .selectExpr(VENDOR, "other AS suggested_vendor_id", "agreement + lead AS score")
     )
@@ -103,49 +104,91 @@ def _trait_uses(bills: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _profiles(uses: DataFrame, vendors: DataFrame) -> DataFrame:
-    """Per vendor: its ``weights`` by trait, its ``wordings``, and its usual ``habits``."""
+    """Per vendor: the ``weights`` of the traits it shares. Its others count in the norms alone."""
     uses = stage_table(lookup(uses, vendors, [VENDOR], "semi"), "trait-uses")
     rarity = uses.groupBy("kind", "value").agg(
-        F.log1p(vendors.count() / F.count("*")).alias("rarity")
+        F.count("*").alias("users"), F.log1p(vendors.count() / F.count("*")).alias("rarity")
     )
     of_kind = Window.partitionBy(VENDOR, "kind")
     strength = F.sqrt("uses") * F.col("rarity")
-    rank = F.row_number().over(of_kind.orderBy(F.desc("uses"), F.desc("rarity"), "value"))
     importance = F.create_map(*(F.lit(part) for item in KIND_WEIGHTS.items() for part in item))
     share = importance[F.col("kind")] / sum(KIND_WEIGHTS.values())
-    usual = (
-        F.max(F.when((F.col("kind") == kind) & (F.col("rank") == 1), F.col("value"))).alias(kind)
-        for kind in ("terms", "day", "amount")
-    )
     entry = F.struct(F.xxhash64("kind", "value").alias("trait"), "weight")
     return (
         lookup(uses, rarity, ["kind", "value"])
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= TRAITS_PER_KIND)
         .withColumn("weight", strength * F.sqrt(share / F.sum(strength * strength).over(of_kind)))
+        .where(F.col("users") > 1)
         .groupBy(VENDOR)
-        .agg(
-            F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("weights"),
-            F.collect_list(F.when(F.col("kind") == "wording", F.col("value"))).alias("wordings"),
-            F.struct(*usual).alias("habits"),
-        )
+        .agg(F.collect_list(entry).alias("weights"))
     )
 
 
-def _neighbours(profiles: DataFrame) -> DataFrame:
-    """Each pair of vendors that stand near each other in the line of a wording, once."""
-    users = profiles.select(VENDOR, "habits", F.explode("wordings").alias("wording"))
-    lined_up = number_rows(users, ["wording", "habits", VENDOR], "place").drop("habits")
-    ahead = F.explode(F.sequence(F.col("place") + 1, F.col("place") + NEIGHBOURS))
-    return (
-        lined_up.withColumn("place", ahead)
-        .join(lined_up.withColumnRenamed(VENDOR, "other"), ["wording", "place"])
-        .select(F.least(VENDOR, "other").alias(VENDOR), F.greatest(VENDOR, "other").alias("other"))
-        .distinct()
+def _tiles(profiles: DataFrame, n_blocks: int) -> DataFrame:
+    """Each pair of blocks of profiles, once. Blocks are stored once and read for each pair."""
+    blocks = materialize(
+        profiles.groupBy(F.pmod(F.xxhash64(VENDOR), F.lit(n_blocks)).alias("block"))
+        .agg(F.sort_array(F.collect_list(F.struct(VENDOR, "weights"))).alias("profiles"))
+        .repartition(min(n_blocks, shuffle_partitions(profiles.sparkSession)))
     )
+    others = blocks.toDF("other_block", "others").hint("shuffle_replicate_nl")
+    return blocks.join(others, F.col("block") <= F.col("other_block"))
+
+
+class _Block:
+    """Vendors in order of their ids, indexed by trait."""
+
+    def __init__(self, profiles: pa.StructArray):
+        self.vendors, weights = profiles.flatten()
+        trait, weight = map(np.array, weights.flatten().flatten())
+        order = np.argsort(trait, kind="stable")
+        self.traits, starts = np.unique(trait[order], return_index=True)
+        self._offsets = np.append(starts, len(order))
+        self._users = np.repeat(np.arange(len(profiles)), weights.value_lengths())[order]
+        self._weights = weight[order]
+        self.shares = np.diff(self._offsets) / len(profiles)
+
+    def users(self, trait: int) -> tuple[np.ndarray, np.ndarray]:
+        """The vendors that have the trait at this place, and their weights for it."""
+        entries = slice(self._offsets[trait], self._offsets[trait + 1])
+        return self._users[entries], self._weights[entries]
+
+    def matrix(self, traits: np.ndarray) -> np.ndarray:
+        rows = np.zeros((len(traits), len(self.vendors)))
+        for row, (users, weights) in zip(rows, map(self.users, traits)):
+            row[users] = weights
+        return rows
 
 
-def _dot(one: str, other: str) -> Column:
+def _agreements(one: _Block, other: _Block) -> np.ndarray:
     """Rounded, so that the order of summation decides no match."""
-    products = F.transform(F.map_entries(one), lambda entry: entry.value * F.col(other)[entry.key])
-    return F.round(F.aggregate(products, F.lit(0.0), lambda total, x: total + F.zeroifnull(x)), 9)
+    _, ours, theirs = np.intersect1d(one.traits, other.traits, return_indices=True)
+    crowded = one.shares[ours] * other.shares[theirs] >= _CROWDED
+    agreements = one.matrix(ours[crowded]).T @ other.matrix(theirs[crowded])
+    rare = zip(map(one.users, ours[~crowded]), map(other.users, theirs[~crowded]))
+    for (rows, weights), (columns, other_weights) in rare:
+        agreements[rows[:, None], columns] += weights[:, None] * other_weights
+    return agreements.round(9, out=agreements)
+
+
+def _closest_in_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block, profiles, other_block, others in zip(*batch.columns):
+            one, other = _Block(profiles.values), _Block(others.values)
+            agreements = _agreements(one, other)
+            if block == other_block:
+                np.fill_diagonal(agreements, 0)
+            else:
+                yield from _take_best_two(agreements.T.copy(), other.vendors, one.vendors)
+            yield from _take_best_two(agreements, one.vendors, other.vendors)
+
+
+def _take_best_two(
+    agreements: np.ndarray, vendors: pa.Array, others: pa.Array
+) -> Iterator[pa.RecordBatch]:
+    """Take the two highest positive agreements out of each row. Ties go to the smaller id."""
+    rows = np.arange(len(vendors))
+    for _ in range(2):
+        best = agreements.argmax(axis=1)
+        found = {VENDOR: vendors, "other": others.take(best), "agreement": agreements[rows, best]}
+        yield pa.record_batch(found).filter(found["agreement"] > 0)
+        agreements[rows, best] = 0

@@ -17,7 +17,7 @@ from billsentry.models.missed_bills import missed_bill_risk
 from billsentry.models.recurring import recurring_series
 from billsentry.models.segments import FEATURES, segment_vendors
 from billsentry.models.unusual import rank_unusual_invoices
-from billsentry.models.vendor_matches import mark_linked, suggest_links
+from billsentry.models.vendor_matches import KIND_WEIGHTS, MIN_AGREEMENT, mark_linked, suggest_links
 from billsentry.schema import ITEM, VENDOR
 from tests.builders import bag, bills, headers_of, lines_of
 
@@ -351,6 +351,41 @@ def test_a_refiled_vendor_is_suggested_and_repeats_change_nothing(spark):
     assert bag(suggest_links(headers_of(spark, again), lines_of(spark, again))) == bag(found)
 
 
+@pytest.mark.parametrize("options", [{}, {"block_vendors": 70}])
+def test_twins_among_hundreds_on_one_wording_match_brute_force(spark, options):
+    random, rows, traits = Random(3), [], []
+    for vendor in map("{:03}".format, range(300)):
+        terms, amount = random.choice([0, 14, 30]), random.randint(20, 5000)
+        band = int(2 * np.log2(amount))
+        for number in range(random.choice([3, 5, 30])):
+            day = date(2021 + number // 12, number % 12 + 1, random.randint(1, 28))
+            wording = "".join(random.choices("abcdefgh", k=3)) if number > 1 else "Service fee"
+            name = f"{vendor}-{number}"
+            rows.append(
+                {"invoice_id": name, "line_item_id": name, VENDOR: vendor, "description": wording}
+                | {"invoice_date": str(day), "due_date": str(day + timedelta(terms))}
+                | {"total_amount": str(amount)}
+            )
+            used = [("wording", wording), ("terms", terms), ("day", day.day)]
+            used += [("amount", band), ("amount", band + 1)]
+            traits += [(vendor, kind, str(value)) for kind, value in used]
+
+    agreements = np.zeros((300, 300))
+    for kind, used in pd.DataFrame(traits, columns=["vendor", "kind", "value"]).groupby("kind"):
+        uses = used.groupby(["vendor", "value"]).size().unstack(fill_value=0).to_numpy()
+        weights = np.sqrt(uses) * np.log1p(300 / (uses > 0).sum(axis=0))
+        weights /= np.linalg.norm(weights, axis=1, keepdims=True)
+        agreements += weights @ weights.T * KIND_WEIGHTS[kind] / sum(KIND_WEIGHTS.values())
+    np.fill_diagonal(agreements, 0)
+
+    found = suggest_links(headers_of(spark, rows), lines_of(spark, rows), **options).collect()
+    assert 0 < sum(row.score is None for row in found) < 200
+    for row, others in zip(sorted(found), agreements.round(9), strict=True):
+        runner_up, best = np.sort(others)[-2:]
+        twin = (f"{others.argmax():03}", pytest.approx(2 * best - runner_up))
+        assert row[2:] == (twin if best >= MIN_AGREEMENT else (None, None))
+
+
 def test_open_ended_models_cope_with_messy_rows(messy):
     ranked = rank_unusual_invoices(messy.headers, messy.lines).toPandas()
     assert ranked.invoice_id.is_unique and np.isfinite(ranked.score).all()
