@@ -6,6 +6,7 @@ links is taken out, and the search is repeated on the bills that are left.
 """
 
 from collections.abc import Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -45,6 +46,10 @@ MIN_LINK_SCORE = -6.0
 _LAST_STEP = len(STEP_CHANCES)
 _BEAT, _STEPS = np.divmod(np.arange(len(BEATS) * _LAST_STEP), _LAST_STEP)
 _MONTHS, _DAYS, _SLACK = np.array([beat[1:4] for beat in BEATS])[_BEAT].T
+# Each kind of link with each number of days by which it may be early or late.
+_KINDS, _SHIFTS = np.array(
+    [(kind, shift) for kind, slack in enumerate(_SLACK) for shift in range(-slack, slack + 1)]
+).T
 _PERFECT = sum(share / spread for share, spread in PRICE_CHANGES)
 _CHUNK_BILLS = 128
 
@@ -76,12 +81,7 @@ def find_chains(bills: Bills) -> Iterator[Chain]:
     while len(left) >= min(beat.min_bills for beat in BEATS):
         rest = bills.take(left)
         crowding = _likes(rest, slice(None)) / span
-        # Where like bills come almost daily, even a perfect link is what chance would give.
-        telling = np.flatnonzero(crowding < 0.6 * PUNCTUAL * _PERFECT)
-        chains = [
-            chain._replace(places=telling[chain.places])
-            for chain in _best_chains(rest.take(telling), crowding[telling])
-        ]
+        chains = list(_best_chains(rest, crowding))
         evidence = [_evidence(rest, crowding, span, chain) for chain in chains]
         if max(evidence, default=0) < np.log(len(left) * len(BEATS)) + MIN_EVIDENCE:
             return
@@ -101,7 +101,8 @@ def _likes(bills: Bills, among: np.ndarray | slice) -> np.ndarray:
     items, item = np.unique(bills.item, return_inverse=True)
     counts = np.zeros((len(prices), len(items)))
     np.add.at(counts, (price[among], item[among]), 1)
-    near = _price_likeness(prices[:, None] - prices) @ counts
+    billed = counts.any(axis=1)
+    near = _price_likeness(prices[:, None] - prices[billed]) @ counts[billed]
     return ITEM_CHANGE * near.sum(axis=1)[price] + (1 - ITEM_CHANGE) * near[price, item]
 
 
@@ -112,48 +113,110 @@ def _evidence(bills: Bills, crowding: np.ndarray, span: int, chain: Chain) -> fl
     return chain.score + len(chain.places) - 1 + np.log(thinned[others] / crowding[others]).sum()
 
 
-def _links(bills: Bills, crowding: np.ndarray, sources: np.ndarray) -> Iterator[tuple]:
-    """Each link from these bills: both ends, its kind, its days off, its score and its bonus.
-
-    ``crowding`` is the daily rate of bills like each one. The bonus anticipates how much of that
-    rate a series on this beat would explain away. It doubles off the day, since one late bill
-    spoils two links and would otherwise be skipped.
-    """
-    day = bills.day[sources, None]
+def _due_days(days: np.ndarray) -> np.ndarray:
+    """For each day and kind of link, when the next bill is due."""
+    day = days[:, None]
     month = day.astype("datetime64[M]")
     then = month + _MONTHS * (_STEPS + 1)
     same_day = np.minimum(then + (day - month), (then + 1).astype(day.dtype) - 1)
-    due = np.where(_MONTHS > 0, same_day, day + _DAYS * (_STEPS + 1))
-    first = np.searchsorted(bills.day, due - _SLACK).ravel()
-    counts = np.searchsorted(bills.day, due + _SLACK, "right").ravel() - first
+    return np.where(_MONTHS > 0, same_day, day + _DAYS * (_STEPS + 1))
 
-    window = np.repeat(np.arange(len(counts)), counts)
-    later = first[window] + np.arange(len(window)) - (np.cumsum(counts) - counts)[window]
-    earlier, kind = sources[window // len(_BEAT)], window % len(_BEAT)
-    off = np.abs((bills.day[later] - due.ravel()[window]).astype(int))
+
+def _timing(kind: np.ndarray, off: np.ndarray) -> np.ndarray:
+    """How likely the next bill of a series is to come by this kind of link, so many days off."""
     stray = _SLACK[kind] / 3
-    timing = PUNCTUAL * (off == 0) + (1 - PUNCTUAL) * np.exp(-off / stray) * np.tanh(0.5 / stray)
-    likeness = _price_likeness(bills.price[later] - bills.price[earlier])
-    likeness[bills.item[later] != bills.item[earlier]] *= ITEM_CHANGE
-    score = np.log(np.take(STEP_CHANCES, _STEPS[kind]) * timing * likeness / crowding[later])
-    bonus = np.minimum(_PERFECT / (_DAYS[kind] * crowding[later]), 1) * np.where(off, 2, 1)
-    columns = (earlier, later, kind, off, score, bonus)
-    return zip(*(column[score > MIN_LINK_SCORE].tolist() for column in columns))
+    on_day = PUNCTUAL * (off == 0) + (1 - PUNCTUAL) * np.exp(-off / stray) * np.tanh(0.5 / stray)
+    return np.take(STEP_CHANCES, _STEPS[kind]) * on_day
+
+
+def _spanned(first: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Every place in a table of ranges, after the row and column of its range."""
+    counts = (stop - first).ravel()
+    window = np.repeat(np.arange(len(counts)), counts)
+    places = first.ravel()[window] + np.arange(len(window)) - (np.cumsum(counts) - counts)[window]
+    return *np.divmod(window, first.shape[1]), places
+
+
+class _Search:
+    """For each beat and bill, the ``best`` total of a chain that ends there, and its last link.
+
+    ``crowding`` is the daily rate of bills like each one.
+    """
+
+    def __init__(self, bills: Bills, crowding: np.ndarray):
+        self.bills, self.crowding, self.due = bills, crowding, _due_days(bills.day)
+        self.best = np.zeros((len(BEATS), len(crowding)))
+        self.reached_by = {}
+
+    def link_within(self, chunk: slice) -> None:
+        days, due = self.bills.day[chunk], self.due[chunk]
+        earlier, kind, later = _spanned(
+            np.searchsorted(days, due - _SLACK), np.searchsorted(days, due + _SLACK, "right")
+        )
+        self._follow(chunk.start + earlier, chunk.start + later, kind)
+
+    def link_onwards(self, chunk: slice) -> None:
+        """Link bills whose totals are final to all later ones.
+
+        A link is passed over only if its chain would stay below zero even at the same price and
+        item. Starting afresh is then better, so this changes no result.
+        """
+        hurdles, places = self._hurdles
+        due = (self.due[chunk, _KINDS] + _SHIFTS).astype(int) * len(BEATS) + _BEAT[_KINDS]
+        reach = self.best[_BEAT[_KINDS], chunk].T + np.log(_timing(_KINDS, np.abs(_SHIFTS))) + 1e-9
+        earlier, column, later = _spanned(
+            np.searchsorted(hurdles, due - 0.5), np.searchsorted(hurdles, due + 1j * reach)
+        )
+        past = places[later] >= chunk.stop
+        self._follow(chunk.start + earlier[past], places[later[past]], _KINDS[column[past]])
+
+    @cached_property
+    def _hurdles(self) -> tuple[np.ndarray, np.ndarray]:
+        """What a chain has to bring to gain from each bill, by day and beat, and the bills' places.
+
+        Complex numbers sort as pairs: day and beat are the real part, the hurdle the imaginary one.
+        """
+        days = np.array([[beat.days] for beat in BEATS])
+        odds = _PERFECT / self.crowding
+        when = self.bills.day.astype(int) * len(BEATS) + np.arange(len(BEATS))[:, None]
+        hurdles = (when - 1j * (np.log(odds) + 2 * np.minimum(odds / days, 1))).ravel()
+        order = np.argsort(hurdles)
+        return hurdles[order], order % len(odds)
+
+    def _follow(self, earlier: np.ndarray, later: np.ndarray, kind: np.ndarray) -> None:
+        """Score these links, which are in order of their earlier bills, and keep the best.
+
+        The bonus anticipates how much of the crowding a series on this beat would explain away. It
+        doubles off the day, since one late bill spoils two links and would otherwise be skipped.
+        """
+        bills, crowding, beat = self.bills, self.crowding[later], _BEAT[kind]
+        off = np.abs((bills.day[later] - self.due[earlier, kind]).astype(int))
+        likeness = _price_likeness(bills.price[later] - bills.price[earlier])
+        likeness[bills.item[later] != bills.item[earlier]] *= ITEM_CHANGE
+        score = np.log(_timing(kind, off) * likeness / crowding)
+        bonus = np.minimum(_PERFECT / (_DAYS[kind] * crowding), 1) * np.where(off, 2, 1)
+
+        may_rise = earlier >= later.min(initial=len(bills.day))
+        gains = self.best[beat, earlier] + score + bonus > self.best[beat, later]
+        useful = (score > MIN_LINK_SCORE) & (may_rise | gains)
+        columns = (beat, earlier, later, _STEPS[kind], off, score, bonus)
+        links, totals = zip(*(column[useful].tolist() for column in columns)), self.best.data
+        for beat, start, end, missed, off, score, bonus in links:
+            if totals[beat, start] + score + bonus > totals[beat, end]:
+                totals[beat, end] = totals[beat, start] + score + bonus
+                self.reached_by[beat, end] = (start, missed, off, score)
 
 
 def _best_chains(bills: Bills, crowding: np.ndarray) -> Iterator[Chain]:
     """For each beat, the chain whose links add up highest, if it is long enough."""
-    count = len(bills.day)
-    best = [[0.0] * count for _ in BEATS]
-    reached_by = {}
-    for start in range(0, count, _CHUNK_BILLS):
-        sources = np.arange(start, min(start + _CHUNK_BILLS, count))
-        for earlier, later, kind, off, score, bonus in _links(bills, crowding, sources):
-            totals = best[kind // _LAST_STEP]
-            if totals[earlier] + score + bonus > totals[later]:
-                totals[later] = totals[earlier] + score + bonus
-                reached_by[kind // _LAST_STEP, later] = (earlier, kind % _LAST_STEP, off, score)
-
+    search = _Search(bills, crowding)
+    for start in range(0, len(crowding), _CHUNK_BILLS):
+        chunk = slice(start, start + _CHUNK_BILLS)
+        search.link_within(chunk)
+        if chunk.stop < len(crowding):
+            search.link_onwards(chunk)
+
+    best, reached_by = search.best, search.reached_by
     for number in sorted({number for number, _ in reached_by}):
         beat, places, links = BEATS[number], [int(np.argmax(best[number]))], []
         while link := reached_by.get((number, places[-1])):

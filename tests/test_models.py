@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from billsentry import Ledger
+from billsentry.models import chains
 from billsentry.models.forecast import forecast_spend
 from billsentry.models.item_mapping import map_line_items
 from billsentry.models.missed_bills import missed_bill_risk
@@ -291,6 +292,32 @@ def test_series_of_one_item_at_near_prices_are_told_apart(spark, with_lines):
     )
 
 
+def test_two_weekly_plans_at_one_price_are_both_found(spark):
+    monday, thursday = date(2022, 1, 3), date(2022, 1, 6)
+    days = [first + timedelta(weeks=week) for first in (monday, thursday) for week in range(52)]
+    rows = [bill | {"total_amount": "50"} for bill in bills(A=" ".join(map(str, days)))]
+    series = recurring_series(headers_of(spark, rows))
+    assert sorted(series.select("first_invoice_date", "cadence", "bills").collect()) == [
+        (monday, "weekly", 52),
+        (thursday, "weekly", 52),
+    ]
+
+
+def test_a_crowded_vendor_gets_the_chains_of_a_search_that_scores_every_link(monkeypatch):
+    random = np.random.default_rng(5)
+    plans = [(day, 3.0 + first % 2) for first in range(5) for day in range(first, 500, 7)]
+    one_offs = zip(random.integers(0, 500, 600), random.normal(5, 1, 600))
+    day, price = np.array(sorted([*plans, *one_offs])).T
+    billed = chains.Bills(day.astype("datetime64[D]"), price, (price > 5).astype(int))
+
+    def found() -> list[chains.Chain]:
+        return [c._replace(places=c.places.tolist()) for c in chains.find_chains(billed)]
+
+    in_chunks = found()
+    monkeypatch.setattr(chains, "_CHUNK_BILLS", len(day))
+    assert len(in_chunks) >= 5 and in_chunks == found()
+
+
 def test_random_bills_make_almost_no_series(spark):
     random = Random(0)
     rows = [
