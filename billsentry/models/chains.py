@@ -55,11 +55,15 @@ _CHUNK_BILLS = 128
 
 
 class Bills(NamedTuple):
-    """Bills in order of ``day``, with the logarithm of their ``price`` and an ``item`` code."""
+    """Bills in order of ``day``, with the logarithm of their ``price`` and an ``item`` code.
+
+    A place stands for ``copies`` equal bills, and so can be in that many chains.
+    """
 
     day: np.ndarray
     price: np.ndarray
     item: np.ndarray
+    copies: np.ndarray
 
     def take(self, places: np.ndarray) -> "Bills":
         return Bills(*(column[places] for column in self))
@@ -78,16 +82,18 @@ class Chain(NamedTuple):
 def find_chains(bills: Bills) -> Iterator[Chain]:
     """The series among the bills, clearest first. No bill is in two."""
     left, span = np.arange(len(bills.day)), np.ptp(bills.day).astype(int) + 1
+    bills = bills._replace(copies=bills.copies.copy())
     while len(left) >= min(beat.min_bills for beat in BEATS):
         rest = bills.take(left)
-        crowding = _likes(rest, slice(None)) / span
+        crowding = _likes(rest, rest.copies) / span
         chains = list(_best_chains(rest, crowding))
         evidence = [_evidence(rest, crowding, span, chain) for chain in chains]
-        if max(evidence, default=0) < np.log(len(left) * len(BEATS)) + MIN_EVIDENCE:
+        if max(evidence, default=0) < np.log(rest.copies.sum() * len(BEATS)) + MIN_EVIDENCE:
             return
         best = chains[np.argmax(evidence)]
         yield best._replace(places=left[best.places])
-        left = np.delete(left, best.places)
+        bills.copies[left[best.places]] -= 1
+        left = np.flatnonzero(bills.copies)
 
 
 def _price_likeness(change: np.ndarray) -> np.ndarray:
@@ -95,12 +101,12 @@ def _price_likeness(change: np.ndarray) -> np.ndarray:
     return sum(curves) + 1e-12
 
 
-def _likes(bills: Bills, among: np.ndarray | slice) -> np.ndarray:
-    """For each bill, its summed likeness to those at these places. Prices count to one percent."""
+def _likes(bills: Bills, copies: np.ndarray) -> np.ndarray:
+    """For each bill, its summed likeness to so many copies of each. Prices count to one percent."""
     prices, price = np.unique(np.round(bills.price, 2), return_inverse=True)
     items, item = np.unique(bills.item, return_inverse=True)
     counts = np.zeros((len(prices), len(items)))
-    np.add.at(counts, (price[among], item[among]), 1)
+    np.add.at(counts, (price, item), copies)
     billed = counts.any(axis=1)
     near = _price_likeness(prices[:, None] - prices[billed]) @ counts[billed]
     return ITEM_CHANGE * near.sum(axis=1)[price] + (1 - ITEM_CHANGE) * near[price, item]
@@ -108,9 +114,10 @@ def _likes(bills: Bills, among: np.ndarray | slice) -> np.ndarray:
 
 def _evidence(bills: Bills, crowding: np.ndarray, span: int, chain: Chain) -> float:
     """The log odds of the chain among fewer random bills, against all bills being random."""
-    others = np.delete(np.arange(len(crowding)), chain.places)
-    thinned = crowding - _likes(bills, chain.places) / span
-    return chain.score + len(chain.places) - 1 + np.log(thinned[others] / crowding[others]).sum()
+    taken = np.bincount(chain.places, minlength=len(crowding))
+    others = np.flatnonzero(left := bills.copies - taken)
+    thinned = 1 - _likes(bills, taken) / span / crowding
+    return chain.score + len(chain.places) - 1 + left[others] @ np.log(thinned[others])
 
 
 def _due_days(days: np.ndarray) -> np.ndarray:

@@ -4,20 +4,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from billsentry.models.chains import STEP_CHANCES, Bills, find_chains
 from billsentry.operators.activity import attributed
 from billsentry.operators.calendars import latest_invoice_date
 from billsentry.operators.current import current_headers, current_lines
-from billsentry.operators.joins import spread
+from billsentry.operators.joins import count_copies, spread
 from billsentry.schema import AMOUNT, ITEM, VENDOR
 from billsentry.session import materialize
 
-# A day's bills whose amounts are this close, about two percent, count as one charge.
-BANDS_PER_DOUBLING = 32
-
 _SERIES = (
     "array<struct<beat: struct<cadence: string, months: int, days: int, slack_days: int,"
     " min_bills: int>, places: array<int>, missed: bigint, on_time: bigint, score: double>>"
@@ -33,19 +30,20 @@ def recurring_series(headers: DataFrame, lines: DataFrame | None = None) -> Data
     ``regularity`` is the share of the other bills that came within half their beat's slack. The
     ``status`` is ``on_schedule``, ``overdue`` or ``ended``.
 
-    A task sees a vendor's charges by day and price band, never its single bills.
+    One task searches all bills of a vendor. Those equal in day, amount and item reach it counted.
     """
     charges = materialize(_daily_charges(headers, lines))
-    charge = F.struct("invoice_date", F.log("amount").alias("price"), "amount", ITEM)
+    charge = F.struct("invoice_date", F.log("amount").alias("price"), "amount", ITEM, "copies")
+    found = F.arrow_udf(_series_of_vendors, _SERIES)("charges")
     members = F.transform("series.places", lambda place: F.col("charges")[place])
     series = (
         spread(charges, VENDOR)
         .groupBy(VENDOR)
         .agg(F.sort_array(F.collect_list(charge)).alias("charges"))
-        .withColumn("series", F.explode(F.arrow_udf(_series_of_vendors, _SERIES)("charges")))
-        .select(VENDOR, "series.*", F.col("series.places")[0].alias("opener"), members.alias("own"))
+        .select("*", F.posexplode(found).alias("number", "series"))
+        .select(VENDOR, "number", "series.*", members.alias("own"))
         .select("*", F.inline("own"))
-        .groupBy(VENDOR, "opener", "beat", "missed", "on_time")
+        .groupBy(VENDOR, "number", "beat", "missed", "on_time")
         .agg(
             F.mode(ITEM, deterministic=True).alias(ITEM),
             F.count("*").alias("bills"),
@@ -65,8 +63,11 @@ def recurring_series(headers: DataFrame, lines: DataFrame | None = None) -> Data
         .when(days_late <= (len(STEP_CHANCES) - 1) * beat.days + beat.slack_days, "overdue")
         .otherwise("ended")
     )
-    return series.select(
-        F.md5(F.to_json(F.struct(VENDOR, "first"))).alias("series_id"),
+    # Series that open alike are numbered. The first has a null, which JSON leaves out of its id.
+    alike = Window.partitionBy(VENDOR, "first").orderBy(ITEM, beat.days, "number")
+    repeat = F.nullifzero(F.row_number().over(alike) - 1)
+    return series.withColumn("repeat", repeat).select(
+        F.md5(F.to_json(F.struct(VENDOR, "first", "repeat"))).alias("series_id"),
         VENDOR,
         ITEM,
         beat.cadence.alias("cadence"),
@@ -82,7 +83,7 @@ def recurring_series(headers: DataFrame, lines: DataFrame | None = None) -> Data
 
 
 def _daily_charges(headers: DataFrame, lines: DataFrame | None) -> DataFrame:
-    """Positive bills by vendor, date and amount band, with the item of their largest line."""
+    """The ``copies`` of positive bills by vendor, date, amount and item of their largest line."""
     bills = attributed(current_headers(headers)).where(F.col("total_amount") > 0)
     if lines is None:
         bills = bills.withColumn(ITEM, F.lit(None).cast("string"))
@@ -94,18 +95,15 @@ def _daily_charges(headers: DataFrame, lines: DataFrame | None) -> DataFrame:
             .agg(F.max(F.struct("total_amount", ITEM))[ITEM].alias(ITEM))
         )
         bills = bills.join(main_items, "invoice_id", "left")
-    return (
-        bills.groupBy(VENDOR, "invoice_date", F.floor(F.log2("total_amount") * BANDS_PER_DOUBLING))
-        .agg(F.max(F.struct(F.col("total_amount").alias("amount"), ITEM)).alias("charge"))
-        .select(VENDOR, "invoice_date", "charge.*")
-    )
+    amount = F.col("total_amount").alias("amount")
+    return count_copies(bills.select(VENDOR, "invoice_date", amount, ITEM))
 
 
 def _series_of_vendors(vendors: pa.Array) -> pa.Array:
     def series(charges: pa.StructArray) -> Iterator[dict]:
         items = charges.field(ITEM).dictionary_encode(null_encoding="encode").indices
-        columns = (charges.field("invoice_date"), charges.field("price"), items)
-        for chain in find_chains(Bills(*map(np.array, columns))):
+        days, prices, copies = map(charges.field, ("invoice_date", "price", "copies"))
+        for chain in find_chains(Bills(*map(np.array, (days, prices, items, copies)))):
             yield chain._asdict() | {"beat": chain.beat._asdict()}
 
     return pa.array([list(series(charges.values)) for charges in vendors])

@@ -292,6 +292,28 @@ def test_series_of_one_item_at_near_prices_are_told_apart(spark, with_lines):
     )
 
 
+def test_like_bills_of_one_day_each_keep_their_series(spark):
+    def of_item(item, *schedule):
+        for bill in on_day(*schedule):
+            name = f"{item}-{bill['invoice_id']}"
+            yield bill | {"invoice_id": name, "line_item_id": name, ITEM: item}
+
+    rows = [bill for vendor in ("item", "equal", "near", "once") for bill in on_day(vendor, 1, 100)]
+    rows += [*of_item("rent", "item", 1, 100), *of_item("fee", "equal", 1, 100)]
+    rows += [*of_item("rent", "near", 1, 100.5), *of_item("repair", "once", 1, 100.5, [0])]
+    series = recurring_series(headers_of(spark, rows + rows), lines_of(spark, rows)).collect()
+    assert sorted((s[VENDOR], s[ITEM], s.typical_amount, s.cadence, s.bills) for s in series) == [
+        ("equal", "fee", 100, "monthly", 42),
+        ("equal", "fee", 100, "monthly", 42),
+        ("item", "fee", 100, "monthly", 42),
+        ("item", "rent", 100, "monthly", 42),
+        ("near", "fee", 100, "monthly", 42),
+        ("near", "rent", 100.5, "monthly", 42),
+        ("once", "fee", 100, "monthly", 42),
+    ]
+    assert len({s.series_id for s in series}) == len(series)
+
+
 def test_two_weekly_plans_at_one_price_are_both_found(spark):
     monday, thursday = date(2022, 1, 3), date(2022, 1, 6)
     days = [first + timedelta(weeks=week) for first in (monday, thursday) for week in range(52)]
@@ -308,7 +330,8 @@ def test_a_crowded_vendor_gets_the_chains_of_a_search_that_scores_every_link(mon
     plans = [(day, 3.0 + first % 2) for first in range(5) for day in range(first, 500, 7)]
     one_offs = zip(random.integers(0, 500, 600), random.normal(5, 1, 600))
     day, price = np.array(sorted([*plans, *one_offs])).T
-    billed = chains.Bills(day.astype("datetime64[D]"), price, (price > 5).astype(int))
+    item, copies = (price > 5).astype(int), np.ones(len(day), int)
+    billed = chains.Bills(day.astype("datetime64[D]"), price, item, copies)
 
     def found() -> list[chains.Chain]:
         return [c._replace(places=c.places.tolist()) for c in chains.find_chains(billed)]
