@@ -49,7 +49,8 @@ class BlockMaxIndex:
     """Postings by term, cut into blocks of examples, with the largest weight in each block.
 
     A query's weights times these maxima bound its cosine with anything in a block. Examples are
-    laid out by their heaviest term, which makes the bounds tight.
+    laid out by their heaviest term, which makes the bounds tight. A term has a cell only in the
+    blocks where it occurs, so the index grows with the postings however wide the vocabulary is.
     """
 
     def __init__(self, examples: SparseVectors, n_terms: int, block_size: int = 64):
@@ -64,12 +65,12 @@ class BlockMaxIndex:
         cell = examples.terms * n_blocks + slot_of[example] // block_size
         postings = np.argsort(cell, kind="stable")
         self._slots, self._weights = slot_of[example[postings]], examples.weights[postings]
-        sizes = np.bincount(cell, minlength=n_terms * n_blocks)
-        maxima = np.zeros(len(sizes))
-        np.maximum.at(maxima, cell, examples.weights)
-        self._starts, self._sizes, self._maxima = (
-            table.reshape(n_terms, n_blocks) for table in (offsets_of(sizes)[:-1], sizes, maxima)
+        cells, self._starts, self._sizes = np.unique(
+            cell[postings], return_index=True, return_counts=True
         )
+        self._maxima = np.maximum.reduceat(self._weights, self._starts)
+        self._blocks = cells % n_blocks
+        self._first_cell = np.searchsorted(cells, np.arange(n_terms + 1) * n_blocks)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
         """The ``k`` examples with the highest positive cosine, and those cosines.
@@ -77,11 +78,17 @@ class BlockMaxIndex:
         Ties go to the earlier example. Blocks are read best bound first, in growing waves, until
         no bound that is left reaches the ``k``-th cosine.
         """
-        bounds = weights @ self._maxima[terms]
-        waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
         best, cosines, wave = np.zeros(0, np.int64), np.zeros(0), 8
+        if not len(terms):
+            return best, cosines
+        n_cells = self._first_cell[terms + 1] - self._first_cell[terms]
+        cells, weights = ranges(self._first_cell[terms], n_cells), np.repeat(weights, n_cells)
+        blocks = self._blocks[cells]
+        bounds = np.bincount(blocks, weights * self._maxima[cells])
+        waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
         while len(waiting):
-            found, scores = self._score(terms, weights, waiting[:wave])
+            read = np.bincount(waiting[:wave], minlength=len(bounds))[blocks] > 0
+            found, scores = self._score(cells[read], weights[read])
             best, cosines = np.append(best, found), np.append(cosines, scores)
             top = np.lexsort([best, -cosines])[:k]
             best, cosines, waiting, wave = best[top], cosines[top], waiting[wave:], 4 * wave
@@ -89,9 +96,9 @@ class BlockMaxIndex:
                 waiting = waiting[bounds[waiting] >= cosines[-1] - 10.0**-_PLACES]
         return best, cosines
 
-    def _score(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> tuple:
-        sizes = self._sizes[terms[:, None], blocks]
-        postings = ranges(self._starts[terms[:, None], blocks].ravel(), sizes.ravel())
+    def _score(self, cells: np.ndarray, weights: np.ndarray) -> tuple:
+        sizes = self._sizes[cells]
+        postings = ranges(self._starts[cells], sizes)
         slots, place = np.unique(self._slots[postings], return_inverse=True)
-        products = self._weights[postings] * np.repeat(weights, sizes.sum(axis=1))
+        products = self._weights[postings] * np.repeat(weights, sizes)
         return self._example_in[slots], np.bincount(place, products).round(_PLACES)

@@ -47,14 +47,15 @@ def toxicity_scores(
     labels: DataFrame,
     neighbours: int = 15,
     max_examples: int = 50_000,
-    max_terms: int = 2_000,
+    max_terms: int | None = None,
 ) -> DataFrame:
     """One row per row of ``docs``: its key, a ``score`` from 0 to 1, and the evidence for it.
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1; rows with a null are ignored. The examples are
-    up to ``max_examples`` labelled texts, picked by hash, and the vocabulary up to ``max_terms`` of
-    their terms. These two bound the index that every task gets. Copies of a text are one example,
-    which is toxic if any label says so. Document frequencies cover all of ``docs``.
+    up to ``max_examples`` labelled texts, picked by hash, which bounds the index that every task
+    gets. The vocabulary is all their telling terms, unless the caller asks for only the best
+    ``max_terms``. Copies of a text are one example, which is toxic if any label says so. Document
+    frequencies cover all of ``docs``.
 
     The nearest ``neighbours`` examples by exact cosine vote with the square of it, and a logistic
     curve turns the vote into a probability. Ties go to the smaller digest. The evidence is these
@@ -180,7 +181,7 @@ def _examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFra
     )
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Table:
+def _telling_terms(examples: DataFrame, max_terms: int | None) -> pa.Table:
     """The vocabulary, and whether each term would be in it ``without_aside`` examples."""
     sizes = dict(examples.groupBy("kind").count().collect())
     n_clean, n_toxic, n_clean_aside, n_toxic_aside = (sizes.get(kind, 0) for kind in range(4))
@@ -188,7 +189,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Table:
     overall = _evidence(
         toxic + toxic_aside, clean + clean_aside, n_toxic + n_toxic_aside, n_clean + n_clean_aside
     )
-    return (
+    telling = (
         examples.mapInArrow(_tally, "term string, " + ", ".join(f"{kind} long" for kind in _KINDS))
         .groupBy("term")
         .agg(
@@ -196,10 +197,9 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Table:
             (_evidence(toxic, clean, n_toxic, n_clean) >= MIN_G_STATISTIC).alias("without_aside"),
         )
         .where(F.col("evidence") >= MIN_G_STATISTIC)
-        .orderBy(F.desc("evidence"), "term")
-        .limit(max_terms)
         .toArrow()
     )
+    return telling.sort_by([("evidence", "descending"), ("term", "ascending")])[:max_terms]
 
 
 def _tally(batches: Batches) -> Batches:
