@@ -103,7 +103,7 @@ def pack_sequences(
     window: int = 4096,
     weights: Mapping[str | None, float] | None = None,
     order: Column | None = None,
-    max_queues: int = 256,
+    max_queues: int | None = None,
     task_windows: int = 64,
     stretches: int = 1,
 ) -> DataFrame:
@@ -116,8 +116,9 @@ def pack_sequences(
 
     Each source, null included, is a queue, and every window holds the queues in proportion to
     ``weights`` to within a few tokens for as long as they last. Without weights the proportions are
-    those of the corpus, so all queues last to the end. Past the ``max_queues`` sources that have a
-    weight or most documents, the others share one queue.
+    those of the corpus, so all queues last to the end. The work for a window grows with the queues.
+    A caller may trade the mixture for speed by setting ``max_queues``: past that many sources that
+    have a weight or most documents, the others then share one queue.
 
     Within a queue documents keep the order of their partitions, or of the runs of rows that share
     a value of ``order``. In that order the corpus is cut, between documents, into ``stretches`` of
@@ -176,12 +177,13 @@ def pack_sequences(
 
 
 def _queues(
-    docs: DataFrame, weights: Mapping[str | None, float], max_queues: int
+    docs: DataFrame, weights: Mapping[str | None, float], max_queues: int | None
 ) -> dict[str | None, int]:
     """The number of each source that has a queue to itself."""
     counts = docs.groupBy(F.col("source").cast("string").alias("source")).count()
-    largest = [row.source for row in counts.orderBy(F.desc("count"), "source").take(max_queues)]
-    chosen = list(dict.fromkeys([*weights, *largest]))[:max_queues]
+    if max_queues is not None:
+        counts = counts.orderBy(F.desc("count"), "source").limit(max_queues)
+    chosen = list(dict.fromkeys([*weights, *(row.source for row in counts.collect())]))[:max_queues]
     chosen.sort(key=lambda source: (source is None, source))
     return {source: queue for queue, source in enumerate(chosen)}
 
@@ -227,7 +229,8 @@ def _cut_at_blocks(phases: Phases, block_tokens: int, dtype: np.dtype, batches:
     """Cut documents where their queue passes from one block of windows to the next."""
     blocks = range(sum(map(sum, phases)) // block_tokens + 1)
 
-    @lru_cache(4096)
+    # An entry has a number for each queue, so fewer are kept when the queues are many.
+    @lru_cache(max(32, (1 << 20) // len(phases[0])))
     def served_through(block: int) -> list[int]:
         return DeficitRoundRobin(phases).fill((block + 1) * block_tokens)
 

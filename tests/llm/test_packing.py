@@ -75,6 +75,19 @@ def test_every_id_is_packed_once_and_every_window_has_the_mixture(spark, rows, t
     assert sorted(in_one_task.collect()) == sorted(packed.collect())
 
 
+def test_each_of_hundreds_of_sources_keeps_its_share(spark, tokenizer_dir):
+    file = f"{tokenizer_dir}/{WORD_BPE}"
+    rows = [(n, "word " * (20 + n % 37), None, f"site {n // 2}") for n in range(600)]
+    rows.append((600, "word " * 20_000, None, "books"))
+    packed = pack_sequences(documents(spark, rows), file, 2, 2048, task_windows=5)
+    queues, mixtures = unpacked(packed, 2048)
+    assert queues == queued(rows, file)
+    totals = sum(mixtures, Counter())
+    shares = {source: 2048 * tokens / totals.total() for source, tokens in totals.items()}
+    worst = max(abs(mix[source] - shares[source]) for mix in mixtures[:-1] for source in shares)
+    assert worst < 4
+
+
 def test_weights_hold_until_a_queue_runs_dry(spark, rows, tokenizer_dir):
     file = f"{tokenizer_dir}/{BYTE_BPE}"
     weights = {"b": 3, None: 1, "absent": 9}
