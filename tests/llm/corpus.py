@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
 TABLES = {
@@ -32,6 +33,7 @@ ODD_TEXTS = [
 CLASHING = (
     "digest document size count score kept spans pieces rest position positions order block queue"
     " ids fingerprint component_id stratum toxic quality vector space point _doc_id"
+    " shard slot weight copy copies tier term item value rank hash leaf tree container note"
 ).split()
 
 
@@ -54,6 +56,17 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def spark_hash(*values: int | str | None) -> int:
+    """Spark's ``xxhash64`` of longs and strings."""
+    state = 42
+    for value in values:
+        if isinstance(value, int):
+            state = xxh64_intdigest(value.to_bytes(8, "little", signed=True), state)
+        elif value is not None:
+            state = xxh64_intdigest(value.encode(), state)
+    return state - (state >> 63 << 64)
+
+
 def components(n_nodes: int, links: Iterable[Sequence[int]]) -> list[set[int]]:
     """For each node, all nodes that the links lead to."""
     groups = [{node} for node in range(n_nodes)]
