@@ -1,18 +1,23 @@
 """The corpus operators with production settings, each over its whole table in a folder."""
 
 import os
+from importlib import resources
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from billsentry.llm.backoff import backoff_scores
 from billsentry.llm.curriculum import plan_curriculum
+from billsentry.llm.divergence import audit_sources
 from billsentry.llm.documents import let
 from billsentry.llm.embeddings import embedding_groups
 from billsentry.llm.main_text import extract_main_text
+from billsentry.llm.manifest import FIELDS, build_manifest, fold_proof, leaf_hash, proof_hash
 from billsentry.llm.packing import file_order, pack_sequences
 from billsentry.llm.quality import judge_quality
 from billsentry.llm.repeats import cut_spans, repeated_spans
+from billsentry.llm.sharding import plan_shards
 from billsentry.llm.simhash import simhash_groups
 from billsentry.llm.toxicity import toxicity_scores
 
@@ -29,6 +34,14 @@ TOXIC_SCORE = 0.5
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 WINDOW_TOKENS = 4096
+SHARDS = 40
+SHARD_BALANCE = "rows"
+MIN_TERM_DOCUMENTS = 3
+TOP_TERMS = 200
+MANIFEST_FAN_OUT = 16
+
+# What :func:`source_divergence` returns, as DuckDB states it over the view ``documents``.
+SOURCE_DIVERGENCE_SQL = (resources.files(__package__) / "source_divergence.sql").read_text("utf-8")
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,7 +59,7 @@ def source_schedule(docs: DataFrame) -> DataFrame:
 
 def held_out() -> Column:
     """The fifth of the documents whose labels are kept for measuring and never learned from."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    return _fifth_of_ids()
 
 
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,3 +188,49 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.concat_ws(" ", "terms").alias("terms"),
         F.get("neighbours", 0)["doc_id"].alias("nearest_example"),
     )
+
+
+def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in shards that have equally many rows and the same mixture."""
+    return plan_shards(table(spark, data_dir, "documents"), SHARDS, SHARD_BALANCE).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit(SHARD_BALANCE).alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "source",
+    )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source is from the others of its language, and the terms that mark it."""
+    return audit_sources(table(spark, data_dir, "documents"), MIN_TERM_DOCUMENTS, TOP_TERMS)
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's proof of inclusion, and whether it holds for the text that is presented.
+
+    A fifth of the texts are presented in lower case, which fails wherever it changes them.
+    """
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    presented = F.when(_fifth_of_ids(), lowered).otherwise(F.col("text"))
+    claim = leaf_hash(*(presented if name == "text" else name for name in FIELDS))
+    manifest = build_manifest(table(spark, data_dir, "documents"), FIELDS, MANIFEST_FAN_OUT, claim)
+    return (
+        manifest.proofs()
+        .select(
+            "doc_id",
+            "leaf",
+            "subroot",
+            "root",
+            proof_hash("proof").alias("proof_sha256"),
+            fold_proof("note", "proof").alias("folded_root"),
+        )
+        .withColumn("verified", F.col("folded_root") == F.col("root"))
+    )
+
+
+def _fifth_of_ids() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0

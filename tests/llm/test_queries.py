@@ -6,14 +6,18 @@ from hashlib import sha256
 from html import unescape
 from zlib import crc32
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
 from billsentry.llm import queries
+from billsentry.llm.manifest import FIELDS
 from tests.llm.corpus import write_corpus
+from tests.llm.test_manifest import hashed, plain_leaf, plain_proofs
 from tests.llm.test_repeats import plain_spans
+from tests.llm.test_sharding import plain_shards
 from tests.llm.test_simhash import plain_fingerprint
 
 # The columns with which each result begins. Those without a type are bigint.
@@ -28,7 +32,12 @@ COLUMNS = {
     "packed_pieces": "doc_id start length ids_crc32 doc_tokens sequence_id offset",
     "simhash_duplicates": "doc_id fingerprint:string component_id",
     "toxic_documents": "doc_id held_out:boolean score:double predicted:int",
+    "stratified_shards": "doc_id size text_crc32 law:string shard:int slot grown_shard:int",
+    "source_divergence": "lang:string source:string part:string item:string value rank:int",
+    "manifest_proofs": "doc_id leaf:string subroot:string root:string proof_sha256:string"
+    " folded_root:string verified:boolean",
 }
+LONE_LEAF = plain_leaf((7, None, None, None, None))
 ONLY_NULLS = {
     "curriculum_mix": (7, 0, 0, 0.0, 0),
     "embedding_duplicates": (7, 0, 7, True),
@@ -39,6 +48,8 @@ ONLY_NULLS = {
     "packed_pieces": (7, 0, 1, crc32(b"\x02\0\0\0"), 1, 0, 0),
     "simhash_duplicates": (7, "0" * 16, 7),
     "toxic_documents": (7, False, 0.0, 0),
+    "stratified_shards": (7, 16, 0, "rows", 20, 0, None),
+    "manifest_proofs": (7, LONE_LEAF, LONE_LEAF, LONE_LEAF, hashed(), LONE_LEAF, True),
 }
 
 
@@ -62,6 +73,7 @@ def test_empty_tables_give_empty_results_with_their_columns(spark, tmp_path):
 def test_a_row_of_nulls_has_a_defined_result(spark, tmp_path):
     tables = dict.fromkeys(["documents", "labels", "embeddings", "pages"], [(7,)])
     results = run_all(spark, write_corpus(tmp_path, **tables))
+    assert results.pop("source_divergence")[1] == []
     for name, (_, (row,)) in results.items():
         assert row[: len(ONLY_NULLS[name])] == ONLY_NULLS[name]
 
@@ -116,6 +128,29 @@ def test_sample_pages_give_their_article(results, sample):
     assert found == {page["page_id"]: article(page["html"]) for page in sample("pages")}
 
 
+def test_shard_places(results, sample):
+    rows = [(row["doc_id"], row["text"], None, row["source"]) for row in sample("documents")]
+    assert sorted(results["stratified_shards"]) == sorted(
+        (doc_id, size, checksum, "rows", shard, slot, None, source)
+        for doc_id, _, source, size, checksum, shard, slot in plain_shards(rows, 40, "rows", 0)
+    )
+
+
+def test_divergence_equals_its_sql(results, sample_data):
+    with duckdb.connect() as database:
+        database.register("documents", pq.read_table(sample_data / "sf0.001/documents.parquet"))
+        expected = database.sql(queries.SOURCE_DIVERGENCE_SQL).fetchall()
+    assert sorted(results["source_divergence"]) == sorted(expected) != []
+
+
+def test_proofs_fail_exactly_for_texts_that_were_changed(results, sample, texts):
+    rows = [tuple(row[name] for name in FIELDS) for row in sample("documents")]
+    assert sorted(row[:5] for row in results["manifest_proofs"]) == sorted(plain_proofs(rows))
+    chosen = (n for n in texts if crc32(str(n).encode()) % 5 == 0)
+    changed = {n for n in chosen if re.search("[A-Z]", texts[n])}
+    assert {row.doc_id for row in results["manifest_proofs"] if not row.verified} == changed
+
+
 def test_toxicity_holds_on_labels_that_it_never_saw(spark, sample_data):
     folder = str(sample_data / "sf0.1")
     scores = queries.toxic_documents(spark, folder).where("held_out")
