@@ -1,134 +1,92 @@
-"""Prefix-free parsing (Boucher et al., 2019), and the suffix order that follows from it.
+"""Prefix-free parsing (Boucher et al., 2019) with a bound on the length of a phrase.
 
-A *trigger* is a short string with a small rolling hash. Phrases run from one trigger through the
-next, so equal texts are cut alike, and no suffix of a phrase is a prefix of another. A suffix of
-the corpus is a phrase suffix followed by a suffix of the parse, and so sorts by the rank of the
-first in the dictionary's suffix array and then by the rank of the second in the parse's.
-
-Only the first ``window`` bytes of a suffix matter here. Their *core* is the run of whole phrases
-from their first trigger through their last. A window without any takes the string with its least
-hash for a trigger. Either way equal windows have equal cores.
+A *trigger* is a string of fixed length whose least rolling hash is its first or its last. Phrases
+run from one trigger through the next, so equal texts are cut alike, and no suffix of a phrase is a
+prefix of another. Triggers of this kind (closed syncmers; Edgar, 2021) are never far apart, so
+every repeat that is long enough to matter holds one.
 """
 
-from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from xxhash import xxh3_64_intdigest
+from numpy.lib.stride_tricks import sliding_window_view
 
-from billsentry.llm.arrays import offsets_of, owners, ranges, run_offsets, unpack
+from billsentry.llm.arrays import offsets_of, pack, ranges, unpack
 
-TRIGGER_BYTES = 32
 _HASH_BASE = 0x9E3779B1
-# Windows parsed at once: few enough to stay in the processor's cache, whatever a text's length.
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+# Bytes scanned at once: few enough to stay in the processor's cache, whatever a text's length.
 _STRIDE = 1 << 16
 
 
-def parse(texts: pa.Array, window: int, phrase_bytes: int) -> Iterator[dict[str, np.ndarray]]:
-    """The *segments* of the texts: runs of consecutive windows that have the same core.
-
-    A segment has the ``row`` of its text, its ``start`` there, its number of ``windows``, the
-    bytes ``before`` its core and ``within`` it, and fingerprints of the ``core`` and of the whole
-    ``stretch`` that its windows cover.
-    """
-    data, offsets = unpack(texts, np.uint8)
-    trigger_bytes = min(TRIGGER_BYTES, 1 << window.bit_length() - 1)
-    for origin in range(0, len(data) - window + 1, _STRIDE):
-        piece = data[origin : origin + _STRIDE + window - 1]
-        first, last = _outer_triggers(piece, window, trigger_bytes, phrase_bytes)
-        limits = np.concatenate([offsets, offsets - window + 1]) - origin
-        cuts = np.union1d(run_offsets(first, last), limits[(limits > 0) & (limits < len(first))])
-        row = np.searchsorted(offsets, origin + cuts[:-1], "right") - 1
-        inside = origin + cuts[:-1] + window <= offsets[row + 1]
-        row, start, windows = row[inside], cuts[:-1][inside], np.diff(cuts)[inside]
-        core_start, core_stop = first[start], last[start] + trigger_bytes
-        yield {
-            "row": row,
-            "start": origin + start - offsets[row],
-            "windows": windows,
-            "before": core_start - start,
-            "within": core_stop - core_start,
-            "core": _fingerprints(piece, core_start, core_stop),
-            "stretch": _fingerprints(piece, start, start + windows + window - 1),
-        }
-
-
-def repeated_windows(
-    cores: np.ndarray, heads: pa.Array, tails: pa.Array, windows: np.ndarray
-) -> np.ndarray:
-    """For every window of these segments, whether another one of them equals it.
-
-    ``heads`` and ``tails`` are the bytes of a segment before and after its core. The windows are
-    put in suffix order, where equal ones are neighbours.
-    """
-    core = np.unique(cores, return_inverse=True)[1]
-    phrases = heads.dictionary_encode()
-    _, example, entry = np.unique(
-        core * len(heads) + phrases.indices.to_numpy(), return_index=True, return_inverse=True
-    )
-    dictionary_ranks, entry_starts = suffix_ranks(heads.take(example), core[example])
-    parse_order = np.lexsort([pc.rank(tails).to_numpy(), core])
-    parse_rank = np.argsort(parse_order)
-
-    segment, step = owners(offsets_of(windows)), ranges(0, windows)
-    in_dictionary = dictionary_ranks[entry_starts[entry[segment]] + step]
-    in_parse = parse_rank[segment]
-    order = np.argsort(in_dictionary * len(cores) + in_parse)
-
-    alike = np.flatnonzero(np.diff(in_dictionary[order]) == 0)
-    lower, upper = order[alike], order[alike + 1]
-    common = _range_minima(
-        _neighbour_prefixes(tails.take(parse_order)), in_parse[lower], in_parse[upper]
-    )
-    first_tail = pc.binary_length(tails).to_numpy() - windows + 1
-    equal = common >= first_tail[segment[lower]] + step[lower]
-    repeated = np.zeros(len(segment), bool)
-    repeated[lower[equal]] = repeated[upper[equal]] = True
-    return repeated
-
-
-def suffix_ranks(phrases: pa.Array, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The inverse suffix array of a dictionary, and where each phrase starts in it.
-
-    A phrase is its bytes and then one symbol, from ``endings``, for the trigger that closes it.
-    Equal suffixes share a rank. This is prefix doubling, except that a pass joins as many ranks
-    as fit in a machine word.
-    """
-    data, offsets = unpack(phrases, np.uint8)
-    ranks = np.insert(data.astype(np.int64), offsets[1:], endings + 256)
-    lengths = np.diff(offsets) + 1
-    starts = offsets_of(lengths)
-    position, end = np.arange(len(ranks)), np.repeat(starts[1:] - 1, lengths)
-    depth = 1
-    while depth < lengths.max():
-        bits = max(1, int(ranks.max()).bit_length())
-        keys = ranks
-        for part in range(1, 63 // bits):
-            keys = keys << bits | ranks[np.minimum(position + part * depth, end)]
-        ranks = np.unique(keys, return_inverse=True)[1]
-        depth *= 63 // bits
-    return ranks, starts
-
-
-def _outer_triggers(
-    data: np.ndarray, window: int, trigger_bytes: int, phrase_bytes: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Where the first and the last trigger of every window start."""
-    hashes = _rolling_hashes(data, trigger_bytes)
-    triggers = np.flatnonzero(hashes <= 0xFFFFFFFF // phrase_bytes)
-    choices = window - trigger_bytes + 1
-    # With the hashes of triggers set to zero, the least key is the first trigger or its stand-in.
-    hashes[triggers] = 0
-    keys = (hashes >> 1).astype(np.int64) << 32 | np.arange(len(hashes))
-    covered = 1
-    while covered < choices:
-        shift = min(covered, choices - covered)
-        keys = np.minimum(keys[:-shift], keys[shift:])
-        covered += shift
-    first = keys & 0xFFFFFFFF
-    latest = np.repeat(np.append(0, triggers), np.diff(triggers, prepend=0, append=len(hashes)))
-    return first, np.maximum(first, latest[choices - 1 :])
+class Triggers(NamedTuple):
+    """The ``row`` of each trigger's text, its ``start`` there and a 64-bit ``fingerprint``."""
+
+    row: np.ndarray
+    start: np.ndarray
+    fingerprint: np.ndarray
+
+
+@dataclass(frozen=True)
+class Parser:
+    """Cuts texts as sparsely as it can while any ``min_bytes`` bytes hold a whole trigger."""
+
+    min_bytes: int
+
+    @property
+    def hashed_bytes(self) -> int:
+        """The width of the rolling hash, a power of two."""
+        return min(8, 1 << max(0, self.min_bytes.bit_length() - 3))
+
+    @property
+    def gap(self) -> int:
+        """The most bytes from one trigger to the next. On average they are half as many."""
+        return (self.min_bytes - self.hashed_bytes + 1) // 2
+
+    @property
+    def trigger_bytes(self) -> int:
+        return self.gap + self.hashed_bytes
+
+    def triggers(self, texts: pa.Array) -> Triggers:
+        """All triggers that lie wholly within a text, in order."""
+        data, offsets = unpack(texts, np.uint8)
+        starts, fingerprints = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for origin in range(0, len(data) - self.trigger_bytes + 1, _STRIDE):
+            piece = data[origin : origin + _STRIDE + self.trigger_bytes - 1]
+            hashes = _rolling_hashes(piece, self.hashed_bytes)
+            least = _sliding_minima(hashes, self.gap + 1)
+            found = np.flatnonzero(least == np.minimum(hashes[: len(least)], hashes[self.gap :]))
+            starts.append(origin + found)
+            fingerprints.append(_mixed(sliding_window_view(piece, self.trigger_bytes)[found]))
+        start, fingerprint = np.concatenate(starts), np.concatenate(fingerprints)
+        row = np.searchsorted(offsets, start, "right") - 1
+        inside = start + self.trigger_bytes <= offsets[row + 1]
+        return Triggers(row[inside], (start - offsets[row])[inside], fingerprint[inside])
+
+    def around(self, texts: pa.Array, triggers: Triggers, chosen: np.ndarray) -> list[pa.Array]:
+        """The head and the phrase of the triggers at the places ``chosen``.
+
+        A trigger's *head* is the bytes for which it is the next trigger to start. Its phrase runs
+        from it through the following trigger, or to the end of the text.
+        """
+        data, offsets = unpack(texts, np.uint8)
+        row, last = triggers.row[chosen], len(triggers.row) - 1
+        before, after = np.maximum(chosen - 1, 0), np.minimum(chosen + 1, last)
+        origin, start = offsets[row], triggers.start[chosen]
+        first = (triggers.start[before] + 1) * ((chosen > 0) & (triggers.row[before] == row))
+        stop = np.where(
+            (chosen < last) & (triggers.row[after] == row),
+            triggers.start[after] + self.trigger_bytes,
+            offsets[row + 1] - origin,
+        )
+        return [slices(data, origin + a, b - a) for a, b in ((first, start), (start, stop))]
+
+
+def slices(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Copies of these ranges of ``values``, as binary cells."""
+    return pack(values[ranges(starts, lengths)], offsets_of(lengths))
 
 
 def _rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
@@ -139,26 +97,21 @@ def _rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
-def _fingerprints(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    text = data.tobytes()
-    pieces = [text[start:stop] for start, stop in zip(starts.tolist(), stops.tolist())]
-    return np.fromiter(map(xxh3_64_intdigest, pieces), np.uint64).view(np.int64)
-
-
-def _neighbour_prefixes(strings: pa.Array) -> np.ndarray:
-    """The length of the common prefix of each string and the next."""
-    data, offsets = unpack(strings, np.uint8)
-    lengths = np.diff(offsets)
-    grid = np.full((len(strings), lengths.max() + 1), -1, np.int16)
-    grid[np.arange(grid.shape[1]) < lengths[:, None]] = data
-    return ((grid[:-1] != grid[1:]) | (grid[1:] < 0)).argmax(axis=1)
-
-
-def _range_minima(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """The least of each ``values[start:stop]``, from a table of minima over powers of two."""
-    table = [values]
-    for level in range(len(values).bit_length() - 1):
-        table.append(np.minimum(table[-1], np.roll(table[-1], -(1 << level))))
-    table = np.array(table)
-    level = np.log2(stops - starts).astype(np.int64)
-    return np.minimum(table[level, starts], table[level, stops - (1 << level)])
+def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
+    covered = 1
+    while covered < width:
+        shift = min(covered, width - covered)
+        values = np.minimum(values[:-shift], values[shift:])
+        covered += shift
+    return values
+
+
+def _mixed(strings: np.ndarray) -> np.ndarray:
+    """A hash of each row of bytes, taken eight at a time."""
+    padded = np.zeros((len(strings), -(-strings.shape[1] // 8) * 8), np.uint8)
+    padded[:, : strings.shape[1]] = strings
+    hashes = np.zeros(len(strings), np.uint64)
+    for word in padded.view(np.uint64).T:
+        hashes = (hashes ^ word) * _MIXER
+        hashes ^= hashes >> np.uint64(29)
+    return hashes.view(np.int64)

@@ -15,8 +15,9 @@ from billsentry.llm.embeddings import embedding_groups
 from billsentry.llm.main_text import extract_main_text
 from billsentry.llm.manifest import FIELDS, build_manifest, fold_proof, leaf_hash, proof_hash
 from billsentry.llm.packing import file_order, pack_sequences
+from billsentry.llm.passages import repeated_spans, search_bytes, span_bytes, with_repeats, without
 from billsentry.llm.quality import judge_quality
-from billsentry.llm.repeats import cut_spans, repeated_spans
+from billsentry.llm.repeats import find_repeats
 from billsentry.llm.sharding import plan_shards
 from billsentry.llm.simhash import simhash_groups
 from billsentry.llm.toxicity import toxicity_scores
@@ -28,6 +29,7 @@ SOURCE_SCHEDULES = ((6.0, 5.5, 3.0), (1.5, 2.5, 1.5), (0.5, 0.75, 2.0))
 CURRICULUM_STRETCHES = 32
 MIN_COSINE = 0.93
 REPEAT_BYTES = 400
+PASSAGE_WORDS = 51
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3
 TOXIC_SCORE = 0.5
@@ -125,21 +127,24 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document is repeated anywhere, and a digest of the rest."""
-    docs = table(spark, data_dir, "documents")
-    lengths = F.transform("spans", lambda span: span.stop - span.start)
-    cut = cut_spans(docs, repeated_spans(docs, REPEAT_BYTES)).select(
-        "doc_id",
-        F.aggregate(lengths, F.lit(0).cast("long"), lambda total, n: total + n).alias("n_removed"),
-        F.size("spans").cast("long").alias("n_spans"),
-        F.concat_ws("", F.col("pieces").cast("array<string>")).cast("binary").alias("kept"),
-    )
-    return cut.select(
-        "doc_id",
-        (F.length("kept") + F.col("n_removed")).alias("n_bytes"),
-        "n_removed",
-        "n_spans",
-        F.sha2("kept", 256).alias("kept_sha256"),
+    """How much of each document lies in repeats of ``REPEAT_BYTES``, and a digest of the rest.
+
+    ``n_passage_bytes`` also counts the shorter repeats that have ``PASSAGE_WORDS`` words.
+    """
+    docs, text, spans = table(spark, data_dir, "documents"), F.col("bytes"), F.col("spans")
+    repeats = find_repeats(docs, search_bytes(REPEAT_BYTES, PASSAGE_WORDS), REPEAT_BYTES)
+    passages = repeated_spans(text, F.col("repeats"), REPEAT_BYTES, PASSAGE_WORDS)
+    return (
+        with_repeats(docs, repeats)
+        .withColumn("spans", repeated_spans(text, F.col("repeats"), REPEAT_BYTES))
+        .select(
+            "doc_id",
+            F.length(text).cast("long").alias("n_bytes"),
+            span_bytes(spans).alias("n_removed"),
+            F.size(spans).cast("long").alias("n_spans"),
+            F.sha2(without(text, spans), 256).alias("kept_sha256"),
+            span_bytes(passages).alias("n_passage_bytes"),
+        )
     )
 
 

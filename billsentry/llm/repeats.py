@@ -1,238 +1,335 @@
-"""Removal of passages that occur twice in a corpus, found in the suffix order of its parse.
-
-The corpus is too large for one suffix array, but windows can only be equal if their cores are (see
-:mod:`billsentry.llm.prefix_free`). So the order is built one core at a time, and only where the
-parse leaves a doubt: segments with a core of their own are unique, and equal segments are repeats.
-Neither needs its text, which is why the cost falls as a corpus gets more repetitive.
+"""The repeats of a corpus, found as neighbours in the suffix order of its prefix-free parse.
+
+1. Texts are cut into phrases (:mod:`billsentry.llm.prefix_free`). A repeat holds only triggers that
+   occur twice, so the phrases of all others are left out.
+2. The distinct phrases are sorted into the dictionary, and a text becomes a parse of their ranks.
+3. The suffixes of the parse are range-sorted by these ranks. Equal ones are split by their place,
+   so a passage that is in every document spreads over all tasks.
+4. Tasks combine that order with the dictionary's (:mod:`billsentry.llm.suffix_order`). A second,
+   small pass compares the suffixes at the rims of their slices.
+5. The dictionary tells how far each match reaches into the first phrase that differs.
 """
 
-from functools import partial, reduce
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billsentry.llm.arrays import (
     Batches,
     offsets_of,
     owners,
+    portions,
     run_offsets,
     text_portions,
+    unpack,
     whole_groups,
 )
-from billsentry.llm.documents import KEY, keyed_texts, let, whole_text, with_results
-from billsentry.llm.prefix_free import parse, repeated_windows
+from billsentry.llm.documents import KEY, keyed_texts
+from billsentry.llm.prefix_free import Parser, slices
+from billsentry.llm.suffix_order import Alphabet, Slice, common_prefixes
 from billsentry.operators.joins import lookup, spread
-from billsentry.session import stage_table
-
-_PLACE = ("start", "windows", "before", "within")
-_CONTENT = ("core", "stretch")
-_RUN = (*KEY, "start", "windows")
+from billsentry.session import shuffle_partitions, stage_table
+
+_SPAN = "doc_id long, digest long, start long, stop long"
+_SUFFIX = "doc_id long, digest long, start long, trigger long, key binary, head binary"
+_FOUND = f"match struct<{_SPAN}, own long, other long>, rim struct<{_SUFFIX}>"
+_SUFFIX_ORDER = ("key", "digest", "doc_id", "start")
+# Phrases that a task spells out, or suffixes whose symbols it writes, at a time.
+_PORTION = 1 << 15
+
+
+def find_repeats(
+    docs: DataFrame,
+    min_bytes: int = 400,
+    depth: int | None = None,
+    keep_one: bool = False,
+    slice_rows: int = 20_000,
+    chunk_bytes: int = 1 << 16,
+) -> DataFrame:
+    """The key of each document that has any, and its ``repeats`` as byte ``start`` and ``stop``.
 
+    A repeat is a string of at least ``min_bytes`` UTF-8 bytes that also starts elsewhere, in any
+    document or the same one. Overlaps count, and matches never cross documents. Each is given at
+    its full length, so repeats may overlap. Suffixes are ordered to ``depth`` bytes, by default
+    ``min_bytes``; overlapping repeats of that length or more may come as one.
 
-def repeated_spans(
-    docs: DataFrame, window: int = 400, phrase_bytes: int = 128, task_segments: int = 10_000
-) -> DataFrame:
-    """The key of each document with a repeat, and its ``spans`` as byte ``start`` and ``stop``.
+    With ``keep_one``, one occurrence of every string is no repeat: the first in the document with
+    the smallest digest, and of equal texts the smallest id.
 
-    The spans are the maximal runs of UTF-8 bytes covered by a string of ``window`` bytes that also
-    starts elsewhere, in any document or the same one. Overlaps count, and the first occurrence is
-    no exception. Matches never cross documents. Null, empty and short texts have no repeats, and
-    repeated rows repeat each other. Whole phrases are compared by 64-bit fingerprints.
+    Null, empty and short texts have no repeats, and an empty table gives no rows. Repeated rows
+    give one row and repeat each other, except with ``keep_one``. Other columns are ignored. A very
+    long text is parsed whole and then handled in parts of ``chunk_bytes``. A task orders
+    ``slice_rows`` suffixes at a time. Neither changes the result. Phrases and triggers are looked
+    up by 64-bit fingerprints.
 
-    ``phrase_bytes`` is the mean length of a phrase, and ``task_segments`` the most different
-    segments of one core that a task sorts. Neither changes the result.
+    Raises:
+        ValueError: If ``min_bytes`` is under two or over ``depth``.
     """
-    schema = ", ".join(f"{name} long" for name in (*KEY, *_PLACE, *_CONTENT))
-    parsed = keyed_texts(docs).mapInArrow(partial(_segments, window, phrase_bytes), schema)
-    parsed, settled = stage_table(parsed, "segments"), F.col("core").isNull()
-    shared = stage_table(_recurring(parsed.where(~settled), "core"), "shared-segments")
-    distinct = stage_table(
-        shared.groupBy(*_CONTENT).agg(
-            F.count("*").alias("copies"), *(F.first(name).alias(name) for name in (*KEY, *_PLACE))
-        ),
-        "distinct-segments",
-    )
-    copied = lookup(shared, distinct.where("copies > 1").select(*_CONTENT), _CONTENT, "left_semi")
-
-    variants = distinct.groupBy("core").agg(F.count("*").alias("variants")).where("variants > 1")
-    doubtful = stage_table(
-        _with_flanks(lookup(distinct, variants, ["core"]), docs, window), "doubtful-segments"
+    parser, depth = Parser(min_bytes), depth or min_bytes
+    if not 2 <= min_bytes <= depth:
+        raise ValueError(f"Cannot find repeats of {min_bytes} bytes to a depth of {depth}.")
+    phrases = stage_table(_shared_phrases(docs, parser), "phrases")
+    dictionary, alphabet = _dictionary(phrases, parser)
+    parses = stage_table(_parses(phrases, dictionary, depth, chunk_bytes), "parses")
+
+    suffix_array = (
+        parses.mapInArrow(partial(_suffixes, alphabet, depth, keep_one), _SUFFIX)
+        .repartitionByRange(shuffle_partitions(docs.sparkSession), *_SUFFIX_ORDER)
+        .sortWithinPartitions(*_SUFFIX_ORDER)
     )
-    crowded = F.col("variants") > task_segments
-    in_order = (
-        spread(doubtful.where(~crowded), "core")
-        .sortWithinPartitions("core")
-        .mapInArrow(_repeats_in_suffix_order, ", ".join(f"{name} long" for name in _RUN))
+    in_slices = suffix_array.mapInArrow(partial(_in_slices, alphabet, keep_one, slice_rows), _FOUND)
+    in_slices = stage_table(in_slices, "slice-matches")
+    at_rims = (
+        in_slices.where("rim IS NOT NULL")
+        .select("rim.*")
+        .withColumn("trigger", F.xxhash64("trigger", "head"))
+        .transform(spread, "trigger")
+        .sortWithinPartitions("trigger", *_SUFFIX_ORDER)
+        .mapInArrow(partial(_at_rims, alphabet, keep_one), f"{_SPAN}, own long, other long")
     )
-    in_crowds = _recurring(_single_windows(doubtful.where(crowded)), *_CONTENT)
-    runs = (rows.select(*_RUN) for rows in (parsed.where(settled), copied, in_order, in_crowds))
-    return _merged(reduce(lambda some, more: some.union(more), runs), window)
-
-
-def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """Each row of ``docs`` as ``document``, with its ``spans`` and the ``pieces`` around them.
-
-    The pieces are binary, since a span can begin or end inside a character.
-    """
-
-    def pieces(text: Column) -> Column:
-        starts = F.array_prepend("spans.stop", F.lit(0).cast("long"))
-        stops = F.array_append("spans.start", F.length(text).cast("long"))
-        return F.zip_with(starts, stops, lambda start, stop: _bytes(text, start, stop))
+    matches = in_slices.where("match IS NOT NULL").select("match.*")
+    matches = matches.union(stage_table(at_rims, "rim-matches"))
+    periodic = parses.mapInArrow(partial(_periodic_runs, alphabet, depth, keep_one), _SPAN)
 
     return (
-        with_results(docs, spans, "left")
-        .withColumn("spans", F.coalesce("spans", F.array()))
-        .withColumn("pieces", let(whole_text("document.text").cast("binary"), pieces))
+        _with_differing_phrases(matches, dictionary)
+        .unionByName(periodic, allowMissingColumns=True)
+        .withColumn("document", F.xxhash64(*KEY))
+        .transform(spread, "document")
+        .sortWithinPartitions("document", "start", F.desc("stop"))
+        .mapInArrow(partial(_longest, min_bytes, depth), _SPAN)
+        .transform(stage_table, "repeats")
+        .groupBy(*KEY)
+        .agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("repeats"))
     )
 
 
-def remove_repeats(
-    docs: DataFrame, window: int = 400, length_column: str | None = None
-) -> DataFrame:
-    """``docs`` with the :func:`repeated_spans` cut from ``text``, and emptied documents dropped.
+def _shared_phrases(docs: DataFrame, parser: Parser) -> DataFrame:
+    """Each place of a trigger that occurs twice, with its ``head`` and the id of its ``phrase``.
 
-    A character that loses some of its bytes goes altogether. If ``docs`` has ``length_column``, a
-    cut text gets its new number of characters there. Rows without a repeat stay as they are, null
-    and empty texts included.
+    The phrase's ``text`` comes once per batch, so a common one is no hot key.
     """
-
-    def rewritten(rest: Column) -> Column:
-        document = F.col("document").withField("text", rest)
-        if length_column in docs.columns:
-            length = F.length(rest).cast(docs.schema[length_column].dataType)
-            document = document.withField(length_column, length)
-        return F.when(rest != "", F.array(document))
-
-    whole_characters = F.transform(
-        "pieces", lambda piece: F.btrim(F.make_valid_utf8(piece.cast("string")), F.lit("\ufffd"))
+    texts = keyed_texts(docs).withColumn("document", F.xxhash64(*KEY))
+    triggers = stage_table(
+        texts.select("document", "text").mapInArrow(
+            partial(_triggers, parser), "document long, trigger long, settled boolean"
+        ),
+        "triggers",
     )
-    remains = F.when(F.size("spans") == 0, F.array("document")).otherwise(
-        let(F.concat_ws("", whole_characters), rewritten)
+    recurring = (
+        spread(triggers.where("NOT settled").drop("settled"), "trigger")
+        .sortWithinPartitions("trigger")
+        .mapInArrow(_recurring, "document long, trigger long")
     )
-    return cut_spans(docs, repeated_spans(docs, window)).select(F.inline(remains))
-
-
-def _segments(window: int, phrase_bytes: int, batches: Batches) -> Batches:
-    """The distinct segments of each batch, and without a core the runs that it repeats itself.
-
-    So periodic text and common passages reach the shuffle once per batch.
-    """
-    for batch in text_portions(batches):
-        parts = [pa.record_batch(part) for part in parse(batch["text"], window, phrase_bytes)]
-        if not parts:
-            continue
-        found = pa.concat_batches(parts)
-        row, windows, stretch = (found[name].to_numpy() for name in ("row", "windows", "stretch"))
-        for name in KEY:
-            found = found.append_column(name, batch[name].take(row))
-        _, first, kind, copies = np.unique_all(stretch)
-        yield found.take(np.sort(first)).select([*KEY, *_PLACE, *_CONTENT])
-
-        repeated = copies[kind] > 1
-        runs = run_offsets(row, repeated)
-        hit = repeated[runs[:-1]]
-        yield pa.record_batch(
-            {name: found[name].take(runs[:-1][hit]) for name in (*KEY, "start")}
-            | {"windows": np.diff(offsets_of(windows)[runs])[hit]}
-            | dict.fromkeys(("before", "within", *_CONTENT), pa.nulls(hit.sum(), pa.int64()))
+    shared = (
+        recurring.union(triggers.where("settled").drop("settled"))
+        .groupBy("document")
+        .agg(F.collect_set("trigger").alias("shared"))
+    )
+    return (
+        lookup(texts, stage_table(shared, "shared-triggers"), ["document"])
+        .mapInArrow(
+            partial(_phrases, parser),
+            "doc_id long, digest long, start long, head binary, text binary, first boolean",
         )
+        .withColumn("phrase", F.xxhash64("text"))
+        .selectExpr(*KEY, "start", "head", "phrase", "if(first, text, NULL) AS text")
+    )
 
 
-def _recurring(rows: DataFrame, *keys: str) -> DataFrame:
-    """The rows that share their ``keys`` with another."""
-    frequent = rows.groupBy(*keys).count().where(F.col("count") > 1).drop("count")
-    return lookup(rows, frequent, keys, "left_semi")
-
-
-def _bytes(text: Column, start: Column, stop: Column) -> Column:
-    return F.substring(text, (start + 1).cast("int"), (stop - start).cast("int"))
-
-
-def _with_flanks(segments: DataFrame, docs: DataFrame, window: int) -> DataFrame:
-    """Fetch the ``head`` and ``tail`` of each segment: its bytes on either side of the core.
+def _dictionary(phrases: DataFrame, parser: Parser) -> tuple[DataFrame, Alphabet]:
+    """Each ``phrase`` with its ``symbol``, its first ``trigger`` and the bytes that it ``adds``.
 
-    A document's segments go to its text together, so a long text is not copied for each of them.
+    Ranks need not be gapless, so every block of the sorted phrases gets equally many.
     """
+    text, width = F.col("text"), parser.trigger_bytes
+    blocks = stage_table(
+        phrases.select(text)
+        .dropna()
+        .repartitionByRange(shuffle_partitions(phrases.sparkSession), text)
+        .distinct()
+        .sortWithinPartitions(text)
+        .select(
+            F.xxhash64(text).alias("phrase"),
+            F.xxhash64(F.substring(text, 1, width)).alias("trigger"),
+            F.substring(text, width + 1, parser.gap).alias("adds"),
+            F.spark_partition_id().cast("long").alias("block"),
+            (F.monotonically_increasing_id() % (1 << 33)).alias("place"),
+        ),
+        "dictionary",
+    )
+    n_blocks, places = ((last or 0) + 1 for last in blocks.groupBy().max("block", "place").first())
+    alphabet = Alphabet(parser, n_blocks * places)
+    symbol = (F.col("block") * places + F.col("place")) * alphabet.radix + F.length("adds")
+    return blocks.select("phrase", symbol.alias("symbol"), "trigger", "adds"), alphabet
 
-    def flanked(text: Column, segment: Column) -> Column:
-        core_start = segment.start + segment.before
-        stop = segment.start + segment.windows + window - 1
-        return (
-            segment.withField("head", _bytes(text, segment.start, core_start))
-            .withField("tail", _bytes(text, core_start + segment.within, stop))
-            .dropFields("before", "within")
-        )
 
-    wanted = segments.groupBy(*KEY).agg(
-        F.collect_list(F.struct("core", "variants", *_PLACE)).alias("wanted")
-    )
-    fetched = let(
-        F.col("text").cast("binary"),
-        lambda text: F.transform("wanted", lambda segment: flanked(text, segment)),
-    )
+def _parses(phrases: DataFrame, dictionary: DataFrame, depth: int, chunk_bytes: int) -> DataFrame:
+    """The ``parse`` of each chunk of a text, which runs ``depth`` bytes past its ``limit``."""
+    chunks = F.expr(f"sequence((start - {depth}) div {chunk_bytes}, start div {chunk_bytes})")
+    parse = F.sort_array(F.collect_set(F.struct("start", "symbol", "trigger", "head")))
     return (
-        lookup(keyed_texts(docs), wanted, KEY)
-        .select(*KEY, fetched.alias("fetched"))
-        .dropDuplicates(KEY)
-        .select(*KEY, F.inline("fetched"))
+        lookup(phrases.drop("text"), dictionary.drop("adds"), ["phrase"])
+        .withColumn("chunk", F.explode(chunks))
+        .groupBy(*KEY, ((F.col("chunk") + 1) * chunk_bytes).alias("limit"))
+        .agg(parse.alias("parse"), (F.count("*") > F.size(parse)).alias("is_repeated"))
     )
 
 
-def _repeats_in_suffix_order(batches: Batches) -> Batches:
-    for segments in whole_groups(batches, "core", rows=300):
-        windows = segments["windows"].to_numpy()
-        repeated = repeated_windows(
-            segments["core"].to_numpy(), segments["head"], segments["tail"], windows
-        )
-        offsets = offsets_of(windows)
-        segment = owners(offsets)
-        runs = run_offsets(segment, repeated)
-        hit = repeated[runs[:-1]]
-        first, row = runs[:-1][hit], segment[runs[:-1][hit]]
-        yield pa.record_batch(
-            {name: segments[name].take(row) for name in KEY}
-            | {
-                "start": segments["start"].to_numpy()[row] + first - offsets[row],
-                "windows": np.diff(runs)[hit],
-            }
-        )
-
-
-def _single_windows(segments: DataFrame) -> DataFrame:
-    """Each window as a segment of its own, which spreads a crowded core over all tasks."""
-    step, head, tail = F.col("step"), F.col("head"), F.col("tail")
-    stretch = F.xxhash64(
-        _bytes(head, step, F.length(head)),
-        _bytes(tail, F.lit(0), F.length(tail) - F.col("windows") + 1 + step),
+def _with_differing_phrases(matches: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Replace the symbols ``own`` and ``other`` by the bytes that their phrases add."""
+    unfinished = (
+        matches.where("own IS NOT NULL")
+        .groupBy(*KEY, "stop", "own", "other")
+        .agg(F.min("start").alias("start"))
     )
-    return segments.withColumn(
-        "step", F.explode(F.sequence(F.lit(0), F.col("windows") - 1))
-    ).withColumns({"start": F.col("start") + step, "windows": F.lit(1), "stretch": stretch})
+    for side in ("own", "other"):
+        spelled = dictionary.select(F.col("symbol").alias(side), "adds")
+        unfinished = lookup(unfinished, spelled, [side]).drop(side).withColumnRenamed("adds", side)
+    finished = matches.where("own IS NULL").drop("own", "other")
+    return unfinished.unionByName(finished, allowMissingColumns=True)
+
 
+def _triggers(parser: Parser, batches: Batches) -> Batches:
+    """Each trigger of a batch once, and as ``settled`` the documents of those that it repeats."""
+    for batch in text_portions(batches):
+        row, _, fingerprint = parser.triggers(batch["text"])
+        _, first, kind, copies = np.unique_all(fingerprint)
+        repeated = np.flatnonzero(copies[kind] > 1)
+        repeated = repeated[np.unique_all(row[repeated] * len(first) + kind[repeated]).indices]
+        for places, settled in ((np.sort(first), False), (repeated, True)):
+            yield pa.record_batch(
+                {"document": batch["document"].take(row[places]), "trigger": fingerprint[places]}
+                | {"settled": np.full(len(places), settled)}
+            )
 
-def _merged(runs: DataFrame, window: int) -> DataFrame:
-    """Unite the bytes under each document's runs of windows.
 
-    With starts and stops sorted apart, there is a gap wherever a start is past the stop before it.
-    """
-    covered = F.struct("start", (F.col("start") + F.col("windows") + window - 1).alias("stop"))
+def _recurring(batches: Batches) -> Batches:
+    for triggers in whole_groups(batches, "trigger", _PORTION):
+        copies = np.diff(run_offsets(triggers["trigger"].to_numpy()))
+        yield triggers.filter(np.repeat(copies > 1, copies))
 
-    def spans(ends: Column) -> Column:
-        def gap_before(rank: Column) -> Column:
-            return F.coalesce(F.get(ends.starts, rank) > F.get(ends.stops, rank - 1), F.lit(True))
 
-        return F.zip_with(
-            F.filter(ends.starts, lambda _, rank: gap_before(rank)),
-            F.filter(ends.stops, lambda _, rank: gap_before(rank + 1)),
-            lambda start, stop: F.struct(start.alias("start"), stop.alias("stop")),
+def _phrases(parser: Parser, batches: Batches) -> Batches:
+    for batch in text_portions(batches):
+        triggers = parser.triggers(batch["text"])
+        shared = np.flatnonzero(np.isin(triggers.fingerprint, batch["shared"].flatten()))
+        for first in range(0, len(shared), _PORTION):
+            chosen = shared[first : first + _PORTION]
+            head, text = parser.around(batch["text"], triggers, chosen)
+            seen = np.maximum.accumulate(text.dictionary_encode().indices.to_numpy())
+            yield pa.record_batch(
+                {name: batch[name].take(triggers.row[chosen]) for name in KEY}
+                | {"start": triggers.start[chosen], "head": head, "text": text}
+                | {"first": np.diff(seen, prepend=-1) > 0}
+            )
+
+
+class _Parses:
+    """The phrases of some chunks, and the extent of the suffix that starts with each."""
+
+    def __init__(self, chunks: pa.RecordBatch, alphabet: Alphabet, depth: int):
+        self.chunks, self.phrases = chunks, chunks["parse"].flatten()
+        self.chunk = owners(offsets_of(chunks["parse"].value_lengths().to_numpy()))
+        self.symbols, start = (self.phrases.field(name).to_numpy() for name in ("symbol", "start"))
+        place, added = np.arange(len(start)), offsets_of(self.symbols % alphabet.radix)
+
+        # A suffix ends at the depth, or where the next phrase was left out.
+        width, runs = alphabet.parser.trigger_bytes, run_offsets(self.chunk, start - added[:-1])
+        deep_enough = np.maximum(np.searchsorted(added, added[:-1] + depth - width), place + 1)
+        end = np.minimum(deep_enough, runs[owners(runs) + 1])
+        self.lengths = end - place
+        self.first_byte = start - np.diff(unpack(self.phrases.field("head"), np.uint8)[1])
+        self.stop = start + width + added[end] - added[:-1]
+        self.is_own = start < chunks["limit"].to_numpy()[self.chunk]
+
+        # A periodic suffix equals, head and all, one that overlaps it ``lag`` phrases earlier.
+        order = np.lexsort([self.symbols, self.chunk])
+        again = (np.diff(self.symbols[order]) == 0) & (np.diff(self.chunk[order]) == 0)
+        self.lag = np.zeros(len(start), np.int64)
+        self.lag[order[1:]] = np.diff(order) * again
+        self.steady = owners(run_offsets(owners(runs), self.lag))
+        overlaps = (self.lag > 0) & (self.lag < self.lengths) & (self.stop - start >= depth)
+        self.is_periodic = overlaps & (self.steady[place - 1] == self.steady[end - 1])
+
+    @classmethod
+    def of(cls, batches: Batches, alphabet: Alphabet, depth: int) -> Iterator["_Parses"]:
+        for batch in filter(len, batches):
+            for rows in portions(batch["parse"].value_lengths().to_numpy(), _PORTION):
+                yield cls(batch[rows], alphabet, depth)
+
+    def keys(self, places: np.ndarray) -> dict[str, pa.Array]:
+        return {name: self.chunks[name].take(self.chunk[places]) for name in KEY}
+
+
+def _suffixes(alphabet: Alphabet, depth: int, keep_one: bool, batches: Batches) -> Batches:
+    """The suffixes to be sorted. Periodic text has a phrase at every step, but only few of them."""
+    for parses in _Parses.of(batches, alphabet, depth):
+        long_enough = parses.stop - parses.first_byte >= alphabet.parser.min_bytes
+        twice = np.array(parses.chunks["is_repeated"])[parses.chunk] & (not keep_one)
+        wanted = (parses.is_own & long_enough & ~parses.is_periodic) * (1 + twice)
+        places = np.repeat(np.arange(len(wanted)), wanted)
+        start, _, trigger, head = parses.phrases.take(places).flatten()
+        key = slices(alphabet.encode(parses.symbols), places, parses.lengths[places])
+        yield pa.record_batch(
+            parses.keys(places) | {"start": start, "trigger": trigger, "key": key, "head": head}
         )
 
-    ends = F.struct(*(F.sort_array(f"covered.{end}").alias(f"{end}s") for end in ("start", "stop")))
-    return (
-        runs.groupBy(*KEY)
-        .agg(F.collect_set(covered).alias("covered"))
-        .select(*KEY, let(ends, spans).alias("spans"))
-    )
+
+def _periodic_runs(alphabet: Alphabet, depth: int, keep_one: bool, batches: Batches) -> Batches:
+    """The bytes under each run of the periodic suffixes that were spared the sort."""
+    for parses in _Parses.of(batches, alphabet, depth):
+        runs = run_offsets(parses.steady, parses.is_periodic)
+        first, last = (ends[parses.is_periodic[runs[:-1]]] for ends in (runs[:-1], runs[1:] - 1))
+        start = parses.first_byte[first if keep_one else first - parses.lag[first]]
+        yield pa.record_batch(parses.keys(first) | {"start": start, "stop": parses.stop[last]})
+
+
+def _in_slices(alphabet: Alphabet, keep_one: bool, slice_rows: int, batches: Batches) -> Batches:
+    for rows in _recut(batches, slice_rows):
+        ordered = Slice(rows, alphabet, keep_one)
+        match, rim = ordered.matches().to_struct_array(), ordered.rim().to_struct_array()
+        yield pa.record_batch({"match": match, "rim": pa.nulls(len(match), rim.type)})
+        yield pa.record_batch({"match": pa.nulls(len(rim), match.type), "rim": rim})
+
+
+def _recut(batches: Batches, rows: int) -> Batches:
+    held = []
+    for batch in filter(len, batches):
+        held.append(batch)
+        while sum(map(len, held)) > rows:
+            joined = pa.concat_batches(held)
+            held = [joined[rows:]]
+            yield joined[:rows]
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _at_rims(alphabet: Alphabet, keep_one: bool, batches: Batches) -> Batches:
+    for rows in whole_groups(batches, "trigger", _PORTION):
+        yield Slice(rows, alphabet, keep_one).matches()
+
+
+def _longest(min_bytes: int, depth: int, batches: Batches) -> Batches:
+    """Finish the matches, which come by document and start, and drop those within another."""
+    for batch in filter(len, batches):
+        own, other = (batch[side].fill_null(b"") for side in ("own", "other"))
+        start, stop = batch["start"].to_numpy(), batch["stop"].to_numpy()
+        stop = stop + common_prefixes(own, other)
+        shift = owners(run_offsets(batch["document"].to_numpy())) * (stop.max() + 1)
+        goes_farther = np.diff(np.maximum.accumulate(stop + shift), prepend=-1) > 0
+        kept = np.flatnonzero(goes_farther & (stop - start >= min_bytes))
+
+        deep = (stop - start >= depth)[kept]
+        overlap = (start + shift)[kept[1:]] <= (stop + shift)[kept[:-1]]
+        apart = np.ones(len(kept) + 1, bool)
+        apart[1:-1] = ~(deep[1:] & deep[:-1] & overlap)
+        first, last = kept[apart[:-1]], kept[apart[1:]]
+        yield pa.record_batch(
+            {name: batch[name].take(first) for name in KEY}
+            | {"start": start[first], "stop": stop[last]}
+        )

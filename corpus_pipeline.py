@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from billsentry.llm import queries
 from billsentry.llm.curriculum import in_training_order, plan_curriculum
 from billsentry.llm.documents import only
-from billsentry.llm.repeats import remove_repeats
+from billsentry.llm.passages import remove_repeats
 from billsentry.llm.simhash import drop_near_duplicates
 from billsentry.llm.toxicity import toxicity_scores
 from billsentry.session import build_session, stage_table
@@ -22,25 +22,43 @@ from billsentry.sources.versions import publish_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are more likely toxic than not. Without labels all stay."""
+    """Drop the documents that are at least as likely toxic as not. Without labels all stay.
+
+    Texts are scored whole, however long, and null or empty ones by the rate among the examples.
+    Repeated rows stay or go together, and tied neighbours count in order of their digests. Other
+    columns pass through under any name, and an empty table stays empty.
+    """
     scores = toxicity_scores(docs, queries.training_labels(spark, sf_dir))
     return only(docs, scores.where(F.col("score") < queries.TOXIC_SCORE))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies. Null and empty texts are one group."""
+    """Keep the smallest id of each group of near copies.
+
+    Null and empty texts are one group, and a very long text has one fingerprint like any other. Of
+    repeated rows, or rows of a group that tie in their id, one stays. Other columns pass through
+    under any name, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every passage that occurs twice, and drop the documents of which nothing is left."""
-    return remove_repeats(docs, queries.REPEAT_BYTES, length_column="n_chars")
+    """Cut every repeat of over 50 words or of 400 bytes, and drop documents with nothing left.
+
+    All occurrences go, so there are no ties, and repeated rows that are long enough go altogether.
+    Null and empty texts stay, and very long ones are searched whole. Other columns pass through
+    under any name, but ``n_chars`` follows a cut text. An empty table stays empty.
+    """
+    window, words = queries.REPEAT_BYTES, queries.PASSAGE_WORDS
+    return remove_repeats(docs, window, words, length_column="n_chars")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents to meet the sources' weights, in training order.
 
-    A repeated document keeps its id. Texts without a word are left out.
+    A document is taken whole, however long, and keeps its id. Null is a source, and texts without
+    a word are left out. Repeated rows are read together, and tied positions go to the smaller id.
+    Other columns pass through under any name, and an empty table stays empty.
     """
     return in_training_order(docs, plan_curriculum(docs, queries.source_schedule(docs)))
 
@@ -48,7 +66,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row into windows: one row per piece, with its place and its token ids.
 
-    Each window has the mixture that the curriculum calls for at its point of training.
+    Each window has the mixture that the curriculum calls for at its point of training. A null or
+    empty text is the end token alone, and a very long one spans many windows. Repeated rows are
+    each packed, and rows keep their stored order, so there are no ties. Other columns are ignored,
+    and an empty table gives no pieces.
     """
     windows = queries.training_windows(docs, stretches=queries.CURRICULUM_STRETCHES)
     return queries.piece_manifest(windows, with_ids=True)

@@ -12,6 +12,7 @@ from tests.llm.corpus import ODD_TEXTS, prose, with_clashes, write_corpus
 
 TOXIC = set(range(0, 240, 8))
 PASSAGE = prose(Random(0), 150)
+SHORT_PASSAGE = prose(Random(1), 51)
 
 
 @pytest.fixture(scope="module")
@@ -23,6 +24,7 @@ def corpus(tmp_path_factory) -> str:
     texts[300] = texts[301] = prose(random, 20_000)
     texts[302] = texts[300] + " more"
     texts |= {303: f"{texts[1]} {texts[2]}", 304: f"first<{PASSAGE}>part", 305: f"[{PASSAGE}]"}
+    texts |= {306: f"a({SHORT_PASSAGE})", 307: f"b[{SHORT_PASSAGE}]"}
     texts |= dict(enumerate(ODD_TEXTS, 400))
     rows = [(n, text, None, ["a", "b", "c", None][n % 4], -1) for n, text in texts.items()]
     rows += [rows[3], (None, "a text without an id", "en", "a", None)]
@@ -63,11 +65,14 @@ def test_one_document_of_each_group_stays(stages):
 
 def test_repeated_passages_are_cut_and_nothing_else_changes(stages):
     before, after = (bag(stages[name]) for name in ("simhash_near_dedup", "suffix_array_dedup"))
-    assert {row[0] for row in before - after} == {1, 2, 303, 304, 305}
+    assert {row[0] for row in before - after} == {1, 2, 303, 304, 305, 306, 307}
+    assert len(SHORT_PASSAGE) < 250
     assert {(row[0], row[1], row[4]) for row in after - before} == {
         (303, " ", 1),
         (304, "first<>part", 11),
         (305, "[]", 2),
+        (306, "a()", 3),
+        (307, "b[]", 3),
     }
 
 

@@ -101,7 +101,8 @@ def test_passage_digests(results, texts):
             del kept[start:stop]
         size = len(text.encode())
         expected.append((doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest()))
-    assert sorted(results["repeated_passages"]) == sorted(expected)
+    assert sorted(row[:5] for row in results["repeated_passages"]) == sorted(expected)
+    assert all(r.n_removed <= r.n_passage_bytes <= r.n_bytes for r in results["repeated_passages"])
 
 
 def test_fingerprints_in_hex(results, texts):

@@ -7,25 +7,41 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from billsentry.llm.prefix_free import parse, suffix_ranks
-from billsentry.llm.repeats import cut_spans, remove_repeats, repeated_spans
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from billsentry.llm.passages import remove_repeats, repeated_spans, with_repeats
+from billsentry.llm.prefix_free import Parser
+from billsentry.llm.repeats import find_repeats
+from billsentry.llm.suffix_order import suffix_ranks
+from tests.llm.corpus import ODD_TEXTS, documents, prose, spark_hash
 
 
-def plain_spans(texts: list[str | None], window: int) -> list[tuple]:
+def plain_spans(texts: list[str | None], window: int, keep_first: bool = False) -> list[tuple]:
     encoded = [(text or "").encode() for text in texts]
     seen = Counter(t[at : at + window] for t in encoded for at in range(len(t) - window + 1))
-    spans = []
+    spans, earlier = [], set()
     for text in encoded:
         covered = bytearray(len(text))
         for at in range(len(text) - window + 1):
-            if seen[text[at : at + window]] > 1:
+            string = text[at : at + window]
+            if string in earlier if keep_first else seen[string] > 1:
                 covered[at : at + window] = b"x" * window
+            elif keep_first:
+                earlier.add(string)
         spans.append(tuple(run.span() for run in re.finditer(b"x+", covered)))
     return spans
 
 
+def found_spans(docs, repeats, windows: list[int]) -> list[Counter]:
+    """For each window, the id and spans of every row."""
+    spans = (repeated_spans(F.col("bytes"), F.col("repeats"), window) for window in windows)
+    rows = with_repeats(docs, repeats).select("doc_id", F.array(*spans).alias("spans")).collect()
+    return [
+        Counter((row.doc_id, tuple(map(tuple, row.spans[n]))) for row in rows)
+        for n in range(len(windows))
+    ]
+
+
 def repetitive_rows(window: int) -> list[tuple]:
     random = Random(window)
 
@@ -53,51 +69,74 @@ def repetitive_rows(window: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    ("window", "phrase_bytes", "task_segments"),
-    [(400, 128, 10_000), (400, 5000, 10_000), (60, 8, 4), (12, 1, 10_000)],
+    ("min_bytes", "depth", "slice_rows", "chunk_bytes"),
+    [(400, 400, 20_000, 1 << 16), (152, 400, 50, 1 << 16), (25, 60, 7, 50), (12, 12, 999, 4000)],
 )
-def test_spans_equal_brute_force(spark, window, phrase_bytes, task_segments):
-    rows = repetitive_rows(window)
-    docs = documents(spark, rows)
-    found = cut_spans(docs, repeated_spans(docs, window, phrase_bytes, task_segments)).collect()
-    expected = plain_spans([text for _, text in rows], window)
-    assert Counter((r.doc_id, tuple(map(tuple, r.spans))) for r in found) == Counter(
-        (doc_id, spans) for (doc_id, _), spans in zip(rows, expected)
-    )
-    for row in found:
-        text = (row.document.text or "").encode()
-        removed = [text[start:stop] for start, stop in row.spans]
-        assert b"".join(piece + cut for piece, cut in zip(row.pieces, [*removed, b""])) == text
-
-
-def test_removal_leaves_whole_characters_and_other_rows_alone(spark):
-    passage = prose(Random(5), 150)
+def test_spans_equal_brute_force_at_every_length(spark, min_bytes, depth, slice_rows, chunk_bytes):
+    rows = repetitive_rows(depth)
+    docs, (ids, texts) = documents(spark, rows), zip(*rows)
+    repeats = find_repeats(docs, min_bytes, depth, slice_rows=slice_rows, chunk_bytes=chunk_bytes)
+    windows = sorted({min_bytes, max(min_bytes, depth - 1), depth})
+    assert found_spans(docs, repeats, windows) == [
+        Counter(zip(ids, plain_spans(texts, window))) for window in windows
+    ]
+
+
+@pytest.mark.parametrize("slice_rows", [11, 20_000])
+def test_one_occurrence_can_stay(spark, slice_rows):
+    rows = [row for row in dict.fromkeys(repetitive_rows(60)) if row[0] is not None]
+    rows += [(1000 + n, rows[20][1]) for n in range(40)]
+    rows.sort(key=lambda row: (spark_hash(row[1] or ""), row[0]))
+    docs, (ids, texts) = documents(spark, rows), zip(*rows)
+    repeats = find_repeats(docs, 25, 60, keep_one=True, slice_rows=slice_rows, chunk_bytes=500)
+    assert found_spans(docs, repeats, [25, 60]) == [
+        Counter(zip(ids, plain_spans(texts, window, keep_first=True))) for window in (25, 60)
+    ]
+
+
+def test_removal_takes_passages_and_broken_characters_and_nothing_else(spark):
+    passage, over, under = (prose(Random(n), n) for n in (150, 51, 50))
     # The two accents before the passage share their last byte, those after it their first.
-    rows = [(1, f"oné{passage}àx"), (2, f"twoũ{passage}èy")]
-    rows += [(3, passage), (4, None), (5, ""), (6, "ü")]
+    rows = [(1, f"on\ufffdé{passage}à\ufffdx"), (2, f"twoũ{passage}èy")]
+    rows += [(3, passage), (4, None), (5, ""), (6, "ü"), (7, "<" + "a" * 300_000 + ">")]
+    rows += [(8, f"({over})[{under}]"), (9, f"[{over}]({under})")]
     docs = documents(spark, rows).selectExpr("*", "-1 AS n_chars")
-    found = remove_repeats(docs, length_column="n_chars")
-    assert found.dtypes == docs.dtypes
+    found = remove_repeats(docs, passage_words=51, length_column="n_chars")
+    assert found.dtypes == docs.dtypes and max(len(over), len(under)) < 250
     assert sorted((row.doc_id, row.text, row.n_chars) for row in found.collect()) == [
-        (1, "onx", 3),
+        (1, "on\ufffd\ufffdx", 5),
         (2, "twoy", 4),
         (4, None, -1),
         (5, "", -1),
         (6, "ü", -1),
+        (7, "<>", 2),
+        (8, f"()[{under}]", len(under) + 4),
+        (9, f"[]({under})", len(under) + 4),
     ]
 
 
-def test_segments_hold_every_window_once_and_phrases_have_their_length():
-    texts = [prose(Random(6), 60_000), "short", prose(Random(7), 200)]
-    parts = list(parse(pa.array(texts), 400, 128))
-    row, start, windows = (
-        np.concatenate([part[name] for part in parts]) for name in ("row", "start", "windows")
-    )
-    for number, text in enumerate(texts):
-        own = row == number
-        assert windows[own].sum() == max(0, len(text) - 399)
-        assert (start[own] == np.cumsum(windows[own]) - windows[own]).all()
-    assert 50 < windows.mean() < 80
+def test_a_search_deeper_than_the_order_is_refused(spark):
+    with pytest.raises(ValueError, match="Cannot find repeats"):
+        find_repeats(documents(spark, []), 400, depth=100)
+
+
+@given(st.lists(st.text("ab é", max_size=300), max_size=4), st.integers(2, 70))
+@settings(deadline=None)
+def test_every_window_holds_a_trigger_and_triggers_depend_on_their_bytes_alone(texts, min_bytes):
+    parser = Parser(min_bytes)
+    found, width = parser.triggers(pa.array(texts, pa.string())), parser.trigger_bytes
+    triggers = {texts[row].encode()[at : at + width] for row, at in zip(found.row, found.start)}
+    assert len(triggers) == len(set(found.fingerprint))
+    for row, text in enumerate(map(str.encode, texts)):
+        starts = [at for at in range(len(text)) if text[at : at + width] in triggers]
+        assert starts == found.start[found.row == row].tolist()
+        for first in range(len(text) - min_bytes + 1):
+            assert any(first <= at <= first + min_bytes - width for at in starts)
+
+
+def test_phrases_are_a_quarter_of_the_shortest_repeat_apart():
+    text = prose(Random(6), 60_000)
+    assert 85 < len(text) / len(Parser(400).triggers(pa.array([text])).row) < 110
 
 
 @given(st.lists(st.tuples(st.text("ab\0", max_size=70), st.integers(0, 2)), min_size=1))
