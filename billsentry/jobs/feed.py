@@ -1,6 +1,7 @@
 """The alert job: CSV exports or uploads in, the numbered feed out as CSV."""
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from billsentry.sources.csv_files import (
     read_export,
     write_csv,
 )
+from billsentry.sources.csv_records import MAX_RECORD_BYTES
 from billsentry.sources.uploads import UploadedRecords, rejected_files
 from billsentry.sources.versions import VersionedFolder
 
@@ -23,7 +25,11 @@ _LINE_INPUTS = ("invoice_id", "period_end_date")
 
 
 def run_alert_job(
-    spark: SparkSession, input_dir: str, output_dir: str, settings: RuleSettings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    settings: RuleSettings = DEFAULT_SETTINGS,
+    max_record_bytes: int = MAX_RECORD_BYTES,
 ) -> str:
     """Publish the feed for ``invoice.csv`` and ``line_item.csv`` in ``input_dir``.
 
@@ -32,12 +38,14 @@ def run_alert_job(
 
     Raises:
         MissingColumnsError: If an input file lacks a needed column. Nothing is written then.
-        CsvFormatError: Likewise if a record has too many fields or a quote is left open.
+        CsvFormatError: Likewise if a record has too many fields, a quote is left open, or a record
+            of several lines is over ``max_record_bytes``.
     """
+    read = partial(read_export, spark, input_dir, max_record_bytes=max_record_bytes)
     # Reading takes several short steps, during which the other input can use the cluster.
     with ThreadPoolExecutor(max_workers=2) as pool:
-        headers = pool.submit(read_export, spark, input_dir, INVOICE_CSV, columns=_HEADER_INPUTS)
-        lines = pool.submit(read_export, spark, input_dir, LINE_ITEM_CSV, columns=_LINE_INPUTS)
+        headers = pool.submit(read, INVOICE_CSV, columns=_HEADER_INPUTS)
+        lines = pool.submit(read, LINE_ITEM_CSV, columns=_LINE_INPUTS)
     feed = numbered_feed(headers.result(), lines.result(), settings)
     with VersionedFolder(spark, output_dir).publishing("feed") as version:
         write_csv(feed, f"{version.path}/alerts")

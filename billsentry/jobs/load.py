@@ -4,10 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billsentry.sources.csv_files import CsvLayout, sift_export
+from billsentry.sources.csv_records import MAX_RECORD_BYTES
 from billsentry.sources.versions import VersionedFolder
 
 
-def load_export(spark: SparkSession, input_dir: str, layout: CsvLayout, table_dir: str) -> str:
+def load_export(
+    spark: SparkSession,
+    input_dir: str,
+    layout: CsvLayout,
+    table_dir: str,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+) -> str:
     """Publish the export's records as the new version of ``table_dir``, and return its path.
 
     Every record ends up in one of two Parquet folders: typed in ``rows``, or, if it has more
@@ -15,9 +22,10 @@ def load_export(spark: SparkSession, input_dir: str, layout: CsvLayout, table_di
 
     Raises:
         MissingColumnsError: If a file lacks a required column. Nothing is written then.
-        CsvFormatError: Likewise if a quoted field is still open at the end of a file.
+        CsvFormatError: Likewise if a quoted field is still open at the end of a file, or a record
+            of several lines is over ``max_record_bytes``.
     """
-    records = sift_export(spark, input_dir, layout)
+    records = sift_export(spark, input_dir, layout, max_record_bytes=max_record_bytes)
     sound = F.col("overlong").isNull()
     with VersionedFolder(spark, table_dir).publishing("export") as version:
         records.where(sound).drop("overlong").write.parquet(f"{version.path}/rows")

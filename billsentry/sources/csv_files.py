@@ -4,6 +4,7 @@ All files are read by the one grammar of :mod:`billsentry.functions.csv_text`, w
 and line ends.
 """
 
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,8 +16,8 @@ from billsentry.functions import csv_text
 from billsentry.functions.cells import typed
 from billsentry.operators.joins import lookup
 from billsentry.schema import HEADER_CELLS, LINE_CELLS
-from billsentry.session import materialize, stage_table
-from billsentry.sources.csv_records import MAX_RECORD_BYTES, CsvFormatError, open_records
+from billsentry.session import materialize
+from billsentry.sources.csv_records import MAX_RECORD_BYTES, CsvFormatError, read_records
 
 _DIALECT = {
     "header": True,
@@ -83,33 +84,31 @@ def sift_export(
 
     Raises:
         MissingColumnsError: If any file lacks a required column, or all are empty.
-        CsvFormatError: If a quote is left open.
+        CsvFormatError: If a quote is left open, or a record of several lines is over
+            ``max_record_bytes``.
     """
     path, columns = f"{folder}/{layout.file_name}", columns or layout.columns
-    with open_records(spark, path, max_record_bytes) as (records, headers):
-        names = F.transform(csv_text.fields(F.col("header")), csv_text.unquote)
-        places = [F.array_position("names", name).cast("int") - 1 for name in columns]
-        bindings = stage_table(
-            headers.withColumn("names", csv_text.once(names)).select(
-                "split",
-                "file_path",
-                F.size("names").alias("width"),
-                F.array(*places).alias("places"),
-                F.array_except(F.lit(sorted(layout.required)), "names").alias("absent"),
-            ),
-            "csv-headers",
-        )
-        _require_columns(bindings, path, layout)
-
-        cells = (F.get("fields", F.col("places")[n]).alias(name) for n, name in enumerate(columns))
-        overlong = F.when(F.size("fields") > F.col("width"), F.struct("file_path", "record"))
-        rows = (
-            lookup(records, bindings, ["split"])
-            .withColumn("fields", csv_text.once(csv_text.fields(F.col("record"))))
-            .select(*cells, overlong.alias("overlong"))
-            .withColumns({name: csv_text.unquote(F.col(name)) for name in columns})
-        )
-        return materialize(typed(rows, dates))
+    records, headers = read_records(spark, path, max_record_bytes)
+    names = F.transform(csv_text.fields(F.col("header")), csv_text.unquote)
+    places = [F.array_position("names", name).cast("int") - 1 for name in columns]
+    bindings = headers.withColumn("names", csv_text.once(names)).select(
+        "file",
+        "file_path",
+        F.size("names").alias("width"),
+        F.array(*places).alias("places"),
+        F.array_except(F.lit(sorted(layout.required)), "names").alias("absent"),
+    )
+    _require_columns(bindings, path, layout)
+
+    cells = (F.get("fields", F.col("places")[n]).alias(name) for n, name in enumerate(columns))
+    overlong = F.when(F.size("fields") > F.col("width"), F.struct("file_path", "record"))
+    rows = (
+        lookup(records, bindings, ["file"])
+        .withColumn("fields", csv_text.once(csv_text.fields(F.col("record"))))
+        .select(*cells, overlong.alias("overlong"))
+        .withColumns({name: csv_text.unquote(F.col(name)) for name in columns})
+    )
+    return materialize(typed(rows, dates))
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -118,9 +117,9 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
         csv_text.unquote(F.nullif(F.get("fields", n), F.lit(""))).cast(f.dataType).alias(f.name)
         for n, f in enumerate(StructType.fromDDL(schema))
     )
-    with open_records(spark, path) as (records, _):
-        fields = csv_text.once(csv_text.fields(F.col("record")))
-        return materialize(records.select(fields.alias("fields")).select(*cells))
+    fields = csv_text.once(csv_text.fields(F.col("record")))
+    records = read_records(spark, path, max_record_bytes=sys.maxsize).records
+    return records.select(fields.alias("fields")).select(*cells)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

@@ -1,32 +1,23 @@
 """The records of CSV files, put together from the lines that Spark's text source reads.
 
-Whether a line break ends a record depends on whether it is inside quotes, which a task in the
-middle of a file cannot know. So a first scan works out how each split ends in either case, and a
-window over these few rows settles which case holds. The second scan then needs no shuffle. Only
-the first record of each split, which may have begun in an earlier one, is assembled apart.
+Whether a line break ends a record depends on whether it is inside quotes. A line either decides
+that state whatever it was, or turns it over, or leaves it alone, so the state is a prefix scan:
+one window over the lines of each split, and one over the splits of each file. The files are read
+once. The scan sees only flags, and only records of several lines are regrouped.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from functools import partial
-from itertools import groupby, pairwise
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from billsentry.functions import csv_text
-from billsentry.session import lend_settings, materialize
+from billsentry.operators.joins import lookup
+from billsentry.session import stage_table
 
 MAX_RECORD_BYTES = 16 << 20
 
-_ENDS = (
-    "split long, file_path string, file_block_start long, entered boolean, inside boolean,"
-    " oversized boolean, head string, tail string"
-)
+_SPLIT = ("file", "split")
 
 
 class CsvFormatError(ValueError):
@@ -34,180 +25,151 @@ class CsvFormatError(ValueError):
 
 
 class CsvRecords(NamedTuple):
-    """The ``split`` and text of each data ``record``, and each split's ``header`` and file."""
+    """The ``file`` and text of each data ``record``; each file's ``file_path`` and ``header``."""
 
     records: DataFrame
     headers: DataFrame
 
 
-@contextmanager
-def open_records(
+def read_records(
     spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_BYTES
-) -> Iterator[CsvRecords]:
-    """The records of the file or folder at ``path``, to be stored or written within the block.
-
-    Outside it Spark might cut other splits, if executors have come or gone.
+) -> CsvRecords:
+    """The records of the file or folder at ``path``, without their line ends.
 
     Raises:
-        CsvFormatError: If a file ends inside a quoted field, or a record is over
+        CsvFormatError: If a file ends inside a quoted field, or a record of several lines is over
             ``max_record_bytes``, as happens when a quote is left open.
     """
-    fixed_splits = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
-    with lend_settings(spark, fixed_splits):
-        lines = _lines(spark, path)
-        ends = materialize(lines.mapInArrow(partial(_split_ends, max_record_bytes), _ENDS))
-        splits = materialize(_settled(ends, max_record_bytes))
-        entered_inside = set()
-        for split in splits.where(F.col("entered") | F.col("problem").isNotNull()).collect():
-            if split.problem:
-                raise CsvFormatError(f"{split.file_path} {split.problem}")
-            entered_inside.add(split.split)
-
-        seams = _seams(ends.join(splits.drop("file_path"), ["split", "entered"]))
-        inner = lines.drop("file_path", "file_block_start").mapInArrow(
-            partial(_inner_records, entered_inside, max_record_bytes), "split long, record string"
-        )
-        records = inner.union(seams.where("seam > 0").select("split", "record"))
-        headers = splits.join(seams.where("seam = 0").drop("split"), "file_path")
-        text = csv_text.without_line_end(F.col("record"))
-        yield CsvRecords(
-            records.select("split", text.alias("record")),
-            headers.select("split", "file_path", text.alias("header")),
-        )
+    seen = Observation()
+    lines = _lines(spark, path).observe(seen, F.count_if("opens").alias("openings"))
+    lines = stage_table(lines, "csv-lines")
+    whole = lines.where("filled AND NOT opens").select("file", "file_path", "position", "text")
+    candidates = records = whole
+    if seen.get["openings"]:
+        members = stage_table(_lines_of_long_records(lines), "csv-long-records")
+        _require_closed_quotes(members, lines, max_record_bytes)
+        regrouped = _regrouped(lines, members)
+        candidates = whole.unionByName(regrouped)
+        records = whole.join(members, "position", "left_anti").unionByName(regrouped)
+
+    headers = candidates.join(_header_positions(lines), "position")
+    text = csv_text.without_line_end(F.col("text"))
+    headers = stage_table(headers.withColumn("header", text).drop("text"), "csv-headers")
+    records = records.join(headers.select("position"), "position", "left_anti")
+    return CsvRecords(records.select("file", text.alias("record")), headers.drop("position"))
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each line, and whether it ends inside quotes when it begins outside or inside them."""
+    """Each line, and whether it ends inside quotes when it begins outside or inside them.
+
+    A ``position`` names one line, and rises within a split.
+    """
     line = F.col("value")
     stays_open = ~line.contains('"') | csv_text.ends_in_open_field(F.concat(F.lit('"'), line))
-    place = ("_metadata.file_path", "_metadata.file_block_start")
     return spark.read.text(path, lineSep="\n").select(
-        F.xxhash64(*place).alias("split"),
-        *place,
-        line.alias("line"),
+        F.xxhash64("_metadata.file_path").alias("file"),
+        "_metadata.file_path",
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("position"),
+        line.alias("text"),
+        F.octet_length(line).alias("bytes"),
+        (~line.isin("", "\r")).alias("filled"),
         csv_text.ends_in_open_field(line).alias("opens"),
         stays_open.alias("stays_open"),
     )
 
 
-class _Joiner:
-    """Joins the lines of one split into records, holding back the first and any unfinished one."""
-
-    def __init__(self, entered: bool, max_record_bytes: int):
-        self.entered = self.inside = entered
-        self.oversized = False
-        self.head = self.unfinished = pa.array([], pa.string())
-        self._max_record_bytes = max_record_bytes
-
-    def feed(self, batch: pa.RecordBatch) -> pa.Array:
-        # A line either decides the state whatever it was, or turns it over, or leaves it alone.
-        opens, stays_open = (np.array(batch[name]) for name in ("opens", "stays_open"))
-        turned = np.logical_xor.accumulate(opens & ~stays_open)
-        decider = np.maximum.accumulate(np.where(opens == stays_open, np.arange(len(batch)), -1))
-        inside = np.where(decider < 0, self.inside, (opens ^ turned)[decider]) ^ turned
-
-        lines = pa.concat_arrays([self.unfinished, batch["line"]])
-        stops = np.append(0, np.flatnonzero(~inside) + 1 + len(self.unfinished))
-        records = _joined(lines, stops)
-        records = records.filter(pc.invert(pc.is_in(records, pa.array(["", "\r"]))))
-        self.inside, self.unfinished = bool(inside[-1]), lines[stops[-1] :]
-        sizes = pc.binary_length(pa.chunked_array([records, self.tail]))
-        if (pc.max(sizes).as_py() or 0) > self._max_record_bytes:
-            self.oversized = True
-        if self.oversized:
-            self.unfinished = records = lines[:0]
-        if not len(self.head):
-            self.head, records = records[:1], records[1:]
-        return records
-
-    @property
-    def tail(self) -> pa.Array:
-        return _joined(self.unfinished, sorted({0, len(self.unfinished)}))
-
-
-def _joined(lines: pa.Array, stops: np.ndarray | list[int]) -> pa.Array:
-    return pc.binary_join(pa.ListArray.from_arrays(pa.array(stops, pa.int32()), lines), "\n")
-
-
-def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
-    parts = (
-        batch[start:stop]
-        for batch in batches
-        for start, stop in pairwise([0, *pc.run_end_encode(batch["split"]).run_ends.to_pylist()])
+def _header_positions(lines: DataFrame) -> DataFrame:
+    """The first line of each file that is not empty."""
+    return (
+        lines.where("filled")
+        .groupBy(*_SPLIT)
+        .agg(F.min("position").alias("position"))
+        .groupBy("file")
+        .agg(F.min_by("position", "split").alias("position"))
+        .drop("file")
+    )
+
+
+def _regrouped(lines: DataFrame, members: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("split", "position", "text")))
+    return (
+        lines.join(members.select("position", "first"), "position")
+        .groupBy("file", "file_path", "first")
+        .agg(F.array_join(in_order["text"], "\n").alias("text"))
+        .withColumnRenamed("first", "position")
     )
-    return groupby(parts, lambda part: part["split"][0].as_py())
-
-
-def _split_ends(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, parts in _by_split(batches):
-        joiners = [_Joiner(False, limit), _Joiner(True, limit)]
-        for part in parts:
-            if part["file_block_start"][0].as_py() == 0:
-                del joiners[1:]
-            for joiner in joiners:
-                joiner.feed(part)
-        for joiner in joiners:
-            texts = {"head": joiner.head, "tail": joiner.tail}
-            yield pa.record_batch(
-                {name: part[name][:1] for name in ("split", "file_path", "file_block_start")}
-                | {name: [getattr(joiner, name)] for name in ("entered", "inside", "oversized")}
-                | {name: text or pa.nulls(1, pa.string()) for name, text in texts.items()}
-            )
-
-
-def _inner_records(
-    entered_inside: set[int], limit: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for split, parts in _by_split(batches):
-        for records in map(_Joiner(split in entered_inside, limit).feed, parts):
-            yield pa.record_batch({"split": pa.repeat(split, len(records)), "record": records})
-
-
-def _settled(ends: DataFrame, max_record_bytes: int) -> DataFrame:
-    """How each split is ``entered``, the ``next_seam`` after its head, and any ``problem``.
-
-    Splits act on the state just as lines do. Seams are numbered from 0, the header, in each file.
+
+
+def _lines_of_long_records(lines: DataFrame) -> DataFrame:
+    """The lines that begin or end ``inside`` quotes, with the ``first`` position of their record.
+
+    Within a split both cases are followed: that it is entered outside quotes, and inside them.
     """
-    so_far = Window.partitionBy("file_path").orderBy("file_block_start")
-    in_split = so_far.rangeBetween(0, 0)
-    opens = F.min_by("inside", "entered").over(in_split)
-    stays_open = F.max_by("inside", "entered").over(in_split)
-    turns = ~F.col("entered") & F.col("opens") & ~F.col("stays_open")
-    decided = F.when(F.col("opens") == F.col("stays_open"), F.col("opens") != F.col("turned"))
-    after = F.last(decided, ignorenulls=True).over(so_far) != F.col("turned")
-    before = F.last("after").over(so_far.rangeBetween(Window.unboundedPreceding, -1))
-
-    carried = Window.partitionBy("file_path", "next_seam")
-    seam_bytes = F.lag("carried_bytes").over(so_far) + F.col("head_bytes")
-    is_last = F.lead("split").over(so_far).isNull()
-    problem = F.when(F.col("inside") & is_last, "ends while a quoted field is still open").when(
-        F.col("oversized") | (seam_bytes > max_record_bytes),
-        f"has a record of over {max_record_bytes} bytes; is a quoted field left open?",
+    in_split = Window.partitionBy(*_SPLIT).orderBy("position")
+    in_file = Window.partitionBy("file").orderBy("split")
+    entered = F.col("entered")
+
+    def last_start(state: str, at_first: bool) -> Column:
+        begins_outside = ~F.lag(state, default=at_first).over(in_split)
+        return F.max(F.when(begins_outside, F.col("position"))).over(in_split)
+
+    def as_entered(outside: str, inside: str) -> Column:
+        return F.when(entered, F.col(inside)).otherwise(F.col(outside))
+
+    scanned = _scan(lines.drop("file_path", "text", "filled"), in_split).withColumns(
+        {
+            "first_if_outside": last_start("opens", False),
+            "first_if_inside": last_start("stays_open", True),
+            "is_last": F.lead("position").over(in_split).isNull(),
+        }
+    )
+    first = as_entered("first_if_outside", "first_if_inside")
+    earlier_splits = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    splits = (
+        _scan(scanned.where("is_last"), in_file)
+        .withColumn("entered", F.lag("opens", default=False).over(in_file))
+        .select(*_SPLIT, entered, F.last(first, True).over(earlier_splits).alias("carried"))
     )
     return (
-        ends.withColumns({f"{end}_bytes": F.octet_length(end) for end in ("head", "tail")})
-        .withColumns({"opens": opens, "stays_open": stays_open})
-        .withColumn("turned", F.count_if(turns).over(so_far) % 2 == 1)
-        .withColumn("after", after)
-        .withColumn("before", F.coalesce(before, F.lit(False)))
-        .where(F.col("entered") == F.col("before"))
-        .withColumn("next_seam", F.count("head_bytes").over(so_far))
-        .withColumn("carried_bytes", F.sum(F.col("tail_bytes") + 1).over(carried))
-        .select("split", "file_path", "entered", "next_seam", problem.alias("problem"))
+        lookup(scanned, splits, _SPLIT)
+        .withColumn("first", F.coalesce(first, "carried"))
+        .withColumn("inside", as_entered("opens", "stays_open"))
+        .where(F.col("inside") | (F.col("first") != F.col("position")))
+        .select("position", "first", "bytes", "inside")
     )
 
 
-def _seams(ends: DataFrame) -> DataFrame:
-    """Each record that is the ``head`` of a split, after the tails of the splits it began in."""
-    pieces = ends.selectExpr(
-        "file_path",
-        "file_block_start",
-        "split",
-        "stack(2, next_seam - 1, head, next_seam, tail) AS (seam, text)",
-    )
-    ordered = F.sort_array(F.collect_list(F.struct("file_block_start", "text")))
+def _scan(steps: DataFrame, so_far: WindowSpec) -> DataFrame:
+    """Make ``opens`` and ``stays_open`` the effect of all steps up to each one, in their order.
+
+    That is the state after the last step that decided it, turned over by those since.
+    """
+    opens, stays_open, turned = F.col("opens"), F.col("stays_open"), F.col("turned")
+    decided = F.last(F.when(opens == stays_open, opens != turned), ignorenulls=True)
     return (
-        pieces.where(F.col("text").isNotNull())
-        .groupBy("file_path", "seam")
-        .agg(F.min("split").alias("split"), F.array_join(ordered["text"], "\n").alias("record"))
+        steps.withColumn("turned", F.count_if(opens & ~stays_open).over(so_far) % 2 == 1)
+        .withColumn("decided", decided.over(so_far))
+        .withColumn("opens", F.coalesce("decided", F.lit(False)) != turned)
+        .withColumn("stays_open", F.coalesce("decided", F.lit(True)) != turned)
+        .drop("turned", "decided")
+    )
+
+
+def _require_closed_quotes(members: DataFrame, lines: DataFrame, max_record_bytes: int) -> None:
+    """Check the records by their flags and sizes, before any is put together."""
+    faulty = (
+        members.groupBy("first")
+        .agg(F.bool_and("inside").alias("unclosed"), F.sum(F.col("bytes") + 1).alias("size"))
+        .where(F.col("unclosed") | (F.col("size") - 1 > max_record_bytes))
+        .orderBy(F.desc("unclosed"), "first")
+        .first()
+    )
+    if faulty is None:
+        return
+    path = lines.where(F.col("position") == faulty.first).first().file_path
+    if faulty.unclosed:
+        raise CsvFormatError(f"{path} ends while a quoted field is still open")
+    raise CsvFormatError(
+        f"{path} has a record of over {max_record_bytes} bytes; is a quoted field left open?"
     )
