@@ -1,40 +1,58 @@
 """Vendor ids that are probably one business, judged by how they bill and word their lines."""
 
-from collections.abc import Iterator
+from math import sqrt
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billsentry.operators.activity import attributed
 from billsentry.operators.current import current_headers, current_lines
 from billsentry.operators.joins import lookup
+from billsentry.operators.similarity import BLOCK_VECTORS, best_matches
 from billsentry.schema import VENDOR
-from billsentry.session import materialize, shuffle_partitions, stage_table
+from billsentry.session import stage_table
 
 MIN_BILLING_DAYS = 3
 # How much agreement in each kind of trait counts. Wordings are the hardest to share by chance.
 KIND_WEIGHTS = {"wording": 3.0, "terms": 1.0, "day": 1.0, "amount": 1.0, "service": 0.5}
-# The least weighted agreement, from 0 to 1, that makes a suggestion plausible.
-MIN_AGREEMENT = 0.45
+KIND_NORMS = [sqrt(weight / sum(KIND_WEIGHTS.values())) for weight in KIND_WEIGHTS.values()]
+# The least weighted agreement, from 0 to 1, that makes a match plausible. Neither wordings nor
+# habits can reach it alone.
+MIN_AGREEMENT = 0.6
+
+
+def suggest_links(
+    headers: DataFrame,
+    lines: DataFrame,
+    min_agreement: float = MIN_AGREEMENT,
+    block_vendors: int = BLOCK_VECTORS,
+) -> DataFrame:
+    """Each vendor with enough ``billing_days``, with its likeliest twin and a ``score``, or nulls.
+
+    Two vendors agree by the weighted mean of the cosines of their :func:`vendor_profiles` in each
+    kind of trait. The score is the agreement with the best match plus its lead over the runner-up,
+    or over ``min_agreement`` if no other reaches that. So a vendor that resembles many ranks below
+    one that resembles just one.
 
-# A trait that joins this share of a tile's pairs is added faster as a column of a matrix product.
-_CROWDED = 0.002
+    Match and runner-up are exact, though only vendors that share a telling trait are compared.
+    Those of a common one meet in blocks of ``block_vendors``, which does not change the result.
+    """
+    vendors, profiles = vendor_profiles(headers, lines)
+    matches = best_matches(profiles, KIND_NORMS, min_agreement, 2, block_vendors)
+    runner_up = F.max(F.when(F.col("rank") > 1, F.col("similarity")).otherwise(min_agreement))
+    suggestions = matches.groupBy(F.col("id").alias(VENDOR)).agg(
+        F.min_by("other", "rank").alias("suggested_vendor_id"),
+        (2 * F.max("similarity") - runner_up).alias("score"),
+    )
+    return vendors.join(suggestions, VENDOR, "left")
 
 
-def suggest_links(headers: DataFrame, lines: DataFrame, block_vendors: int = 2048) -> DataFrame:
-    """Each vendor with enough ``billing_days``, with its likeliest twin and a ``score``, or nulls.
+def vendor_profiles(headers: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The vendors with enough ``billing_days``, and their profiles as sparse vectors.
 
-    A vendor's profile holds its wordings with the digits masked, and its payment terms, days of the
+    A profile holds the vendor's wordings with the digits masked, and its payment terms, days of the
     month, amounts and service periods, each weighted by how often it uses them and how few others
-    do. Two vendors agree by the weighted mean of their cosines in these kinds. The score is the
-    agreement with the best match plus the lead over the runner-up, so a vendor that resembles many
-    ranks below one that resembles just one.
-
-    Match and runner-up are exact. Common habits alone can make either, so every pair is compared
-    and the work grows with the square of the vendors. A task compares two blocks of about
-    ``block_vendors`` at a time, which does not change the result.
+    do. Traits that no other vendor has count for its length alone.
     """
     bills = stage_table(attributed(current_headers(headers)), "bills")
     vendors = (
@@ -43,21 +61,19 @@ def suggest_links(headers: DataFrame, lines: DataFrame, block_vendors: int = 204
         .where(F.col("billing_days") >= MIN_BILLING_DAYS)
     )
     vendors = stage_table(vendors, "vendors")
-    profiles = _profiles(_trait_uses(bills, lines), vendors)
-
-    compared = _tiles(profiles, vendors.count() // block_vendors + 1).mapInArrow(
-        _closest_in_tiles, f"{VENDOR} string, other string, agreement double"
+    uses = stage_table(lookup(_trait_uses(bills, lines), vendors, [VENDOR], "semi"), "trait-uses")
+    users = uses.groupBy("kind", "value").agg(F.count("*").alias("users"))
+    strength = F.sqrt("uses") * F.log1p(vendors.count() / F.col("users"))
+    uses = lookup(uses, users, ["kind", "value"]).withColumn("strength", strength)
+    lengths = uses.groupBy(VENDOR, "kind").agg(F.sqrt(F.sum(F.pow("strength", 2))).alias("length"))
+    kind = F.array_position(F.lit(list(KIND_WEIGHTS)), F.col("kind")).cast("int") - 1
+    profiles = lookup(uses.where("users > 1"), lengths, [VENDOR, "kind"]).select(
+        F.col(VENDOR).alias("id"),
+        kind.alias("kind"),
+        F.xxhash64("kind", "value").alias("trait"),
+        (F.lit(KIND_NORMS)[kind] * F.col("strength") / F.col("length")).alias("weight"),
     )
-    best_first = Window.partitionBy(VENDOR).orderBy(F.desc("agreement"), "other")
-    lead = F.col("agreement") - F.lead("agreement", default=0.0).over(best_first)
-    suggestions = (
-        compared.withColumn("rank", F.row_number().over(best_first))
-        .where(F.col("rank") <= 2)
-        .withColumn("lead", lead)
-        .where((F.col("rank") == 1) & (F.col("agreement") >= MIN_AGREEMENT))
-        .selectExpr(VENDOR, "other AS suggested_vendor_id", "agreement + lead AS score")
-    )
-    return vendors.join(suggestions, VENDOR, "left")
+    return vendors, stage_table(profiles, "vendor-profiles")
 
 
 def mark_linked(vendors: DataFrame, links: DataFrame) -> DataFrame:
@@ -101,94 +117,3 @@ def _trait_uses(bills: DataFrame, lines: DataFrame) -> DataFrame:
         .groupBy(VENDOR, "kind", "value")
         .agg(F.count("*").alias("uses"))
     )
-
-
-def _profiles(uses: DataFrame, vendors: DataFrame) -> DataFrame:
-    """Per vendor: the ``weights`` of the traits it shares. Its others count in the norms alone."""
-    uses = stage_table(lookup(uses, vendors, [VENDOR], "semi"), "trait-uses")
-    rarity = uses.groupBy("kind", "value").agg(
-        F.count("*").alias("users"), F.log1p(vendors.count() / F.count("*")).alias("rarity")
-    )
-    of_kind = Window.partitionBy(VENDOR, "kind")
-    strength = F.sqrt("uses") * F.col("rarity")
-    importance = F.create_map(*(F.lit(part) for item in KIND_WEIGHTS.items() for part in item))
-    share = importance[F.col("kind")] / sum(KIND_WEIGHTS.values())
-    entry = F.struct(F.xxhash64("kind", "value").alias("trait"), "weight")
-    return (
-        lookup(uses, rarity, ["kind", "value"])
-        .withColumn("weight", strength * F.sqrt(share / F.sum(strength * strength).over(of_kind)))
-        .where(F.col("users") > 1)
-        .groupBy(VENDOR)
-        .agg(F.collect_list(entry).alias("weights"))
-    )
-
-
-def _tiles(profiles: DataFrame, n_blocks: int) -> DataFrame:
-    """Each pair of blocks of profiles, once. Blocks are stored once and read for each pair."""
-    blocks = materialize(
-        profiles.groupBy(F.pmod(F.xxhash64(VENDOR), F.lit(n_blocks)).alias("block"))
-        .agg(F.sort_array(F.collect_list(F.struct(VENDOR, "weights"))).alias("profiles"))
-        .repartition(min(n_blocks, shuffle_partitions(profiles.sparkSession)))
-    )
-    others = blocks.toDF("other_block", "others").hint("shuffle_replicate_nl")
-    return blocks.join(others, F.col("block") <= F.col("other_block"))
-
-
-class _Block:
-    """Vendors in order of their ids, indexed by trait."""
-
-    def __init__(self, profiles: pa.StructArray):
-        self.vendors, weights = profiles.flatten()
-        trait, weight = map(np.array, weights.flatten().flatten())
-        order = np.argsort(trait, kind="stable")
-        self.traits, starts = np.unique(trait[order], return_index=True)
-        self._offsets = np.append(starts, len(order))
-        self._users = np.repeat(np.arange(len(profiles)), weights.value_lengths())[order]
-        self._weights = weight[order]
-        self.shares = np.diff(self._offsets) / len(profiles)
-
-    def users(self, trait: int) -> tuple[np.ndarray, np.ndarray]:
-        """The vendors that have the trait at this place, and their weights for it."""
-        entries = slice(self._offsets[trait], self._offsets[trait + 1])
-        return self._users[entries], self._weights[entries]
-
-    def matrix(self, traits: np.ndarray) -> np.ndarray:
-        rows = np.zeros((len(traits), len(self.vendors)))
-        for row, (users, weights) in zip(rows, map(self.users, traits)):
-            row[users] = weights
-        return rows
-
-
-def _agreements(one: _Block, other: _Block) -> np.ndarray:
-    """Rounded, so that the order of summation decides no match."""
-    _, ours, theirs = np.intersect1d(one.traits, other.traits, return_indices=True)
-    crowded = one.shares[ours] * other.shares[theirs] >= _CROWDED
-    agreements = one.matrix(ours[crowded]).T @ other.matrix(theirs[crowded])
-    rare = zip(map(one.users, ours[~crowded]), map(other.users, theirs[~crowded]))
-    for (rows, weights), (columns, other_weights) in rare:
-        agreements[rows[:, None], columns] += weights[:, None] * other_weights
-    return agreements.round(9, out=agreements)
-
-
-def _closest_in_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block, profiles, other_block, others in zip(*batch.columns):
-            one, other = _Block(profiles.values), _Block(others.values)
-            agreements = _agreements(one, other)
-            if block == other_block:
-                np.fill_diagonal(agreements, 0)
-            else:
-                yield from _take_best_two(agreements.T.copy(), other.vendors, one.vendors)
-            yield from _take_best_two(agreements, one.vendors, other.vendors)
-
-
-def _take_best_two(
-    agreements: np.ndarray, vendors: pa.Array, others: pa.Array
-) -> Iterator[pa.RecordBatch]:
-    """Take the two highest positive agreements out of each row. Ties go to the smaller id."""
-    rows = np.arange(len(vendors))
-    for _ in range(2):
-        best = agreements.argmax(axis=1)
-        found = {VENDOR: vendors, "other": others.take(best), "agreement": agreements[rows, best]}
-        yield pa.record_batch(found).filter(found["agreement"] > 0)
-        agreements[rows, best] = 0
