@@ -1,235 +1,153 @@
-"""Finding chains of bills that keep a beat, among the bills of one vendor.
+"""Chains of bills that keep a beat, found by joins, windows and connected components.
 
-A link between two bills is scored by how much likelier the later one is as the next of a series
-than as one of the vendor's bills at random: by its date, its amount and its item. The best chain of
-links is taken out, and the search is repeated on the bills that are left.
+On every beat the links of :mod:`billsentry.models.beats` are matched, best first, so that a bill
+has at most one before it and one after it. The paths that result are the chains. One that chance
+cannot explain becomes a series, unless clearer chains on other beats claim its bills. No step sees
+more of a vendor than the links of one bill or the bills of one chain.
 """
 
-from collections.abc import Iterator
-from functools import cached_property
-from typing import NamedTuple
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-import numpy as np
+from billsentry.models.beats import BEATS, BILL, of_beat, scored_links, with_crowding
+from billsentry.operators.components import component_members
+from billsentry.session import stage_table
 
-
-class Beat(NamedTuple):
-    """A billing interval, the days by which a bill may stray, and the bills that establish it."""
-
-    cadence: str
-    months: int
-    days: int
-    slack_days: int
-    min_bills: int
-
-
-BEATS = (
-    Beat("weekly", months=0, days=7, slack_days=2, min_bills=5),
-    Beat("fortnightly", months=0, days=14, slack_days=3, min_bills=4),
-    Beat("monthly", months=1, days=30, slack_days=6, min_bills=3),
-    Beat("quarterly", months=3, days=91, slack_days=10, min_bills=3),
-    Beat("half-yearly", months=6, days=182, slack_days=12, min_bills=3),
-    Beat("yearly", months=12, days=365, slack_days=15, min_bills=3),
-)
 # How likely the next bill is to come after one, two or three beats. A longer pause ends a series.
 STEP_CHANCES = (0.88, 0.09, 0.03)
-# The share of bills that come on the very day; the others stray by a third of the slack on average.
-PUNCTUAL = 0.4
-# Changes of the logarithm of the amount, as share and spread: flat, drifting and metered prices.
-PRICE_CHANGES = ((0.5, 0.02), (0.33, 0.1), (0.15, 0.4), (0.02, 1.5))
-# How much less likely a series is to change its main item than to keep it.
-ITEM_CHANGE = 0.3
 # Log odds that a chain must have beyond the number of chains that chance has to choose from.
 MIN_EVIDENCE = 1.0
-# Links that score less are not worth following.
-MIN_LINK_SCORE = -6.0
+# What a bill is worth to a chain beyond its scores, since one that strays spoils two links.
+BILL_ALLOWANCE = 1.5
+# The share of its bills that a chain must keep against clearer ones.
+MIN_KEPT = 2 / 3
 
-_LAST_STEP = len(STEP_CHANCES)
-_BEAT, _STEPS = np.divmod(np.arange(len(BEATS) * _LAST_STEP), _LAST_STEP)
-_MONTHS, _DAYS, _SLACK = np.array([beat[1:4] for beat in BEATS])[_BEAT].T
-# Each kind of link with each number of days by which it may be early or late.
-_KINDS, _SHIFTS = np.array(
-    [(kind, shift) for kind, slack in enumerate(_SLACK) for shift in range(-slack, slack + 1)]
-).T
-_PERFECT = sum(share / spread for share, spread in PRICE_CHANGES)
-_CHUNK_BILLS = 128
+_MATCHING_PASSES = 3
 
 
-class Bills(NamedTuple):
-    """Bills in order of ``day``, with the logarithm of their ``price`` and an ``item`` code.
+def series_members(bills: DataFrame, searches: int = 2) -> DataFrame:
+    """The ``bills`` that are in a series, each with the number of its ``series`` and ``beat``.
 
-    A place stands for ``copies`` equal bills, and so can be in that many chains.
+    Each search looks at the bills that are left, among which a sparse series stands out better.
     """
-
-    day: np.ndarray
-    price: np.ndarray
-    item: np.ndarray
-    copies: np.ndarray
-
-    def take(self, places: np.ndarray) -> "Bills":
-        return Bills(*(column[places] for column in self))
-
-
-class Chain(NamedTuple):
-    """A series: the places of its bills, its beats without one, those on time, and its score."""
-
-    beat: Beat
-    places: np.ndarray
-    missed: int
-    on_time: int
-    score: float
-
-
-def find_chains(bills: Bills) -> Iterator[Chain]:
-    """The series among the bills, clearest first. No bill is in two."""
-    left, span = np.arange(len(bills.day)), np.ptp(bills.day).astype(int) + 1
-    bills = bills._replace(copies=bills.copies.copy())
-    while len(left) >= min(beat.min_bills for beat in BEATS):
-        rest = bills.take(left)
-        crowding = _likes(rest, rest.copies) / span
-        chains = list(_best_chains(rest, crowding))
-        evidence = [_evidence(rest, crowding, span, chain) for chain in chains]
-        if max(evidence, default=0) < np.log(rest.copies.sum() * len(BEATS)) + MIN_EVIDENCE:
-            return
-        best = chains[np.argmax(evidence)]
-        yield best._replace(places=left[best.places])
-        bills.copies[left[best.places]] -= 1
-        left = np.flatnonzero(bills.copies)
-
-
-def _price_likeness(change: np.ndarray) -> np.ndarray:
-    curves = (share / sd * np.exp(-0.5 * (change / sd) ** 2) for share, sd in PRICE_CHANGES)
-    return sum(curves) + 1e-12
-
-
-def _likes(bills: Bills, copies: np.ndarray) -> np.ndarray:
-    """For each bill, its summed likeness to so many copies of each. Prices count to one percent."""
-    prices, price = np.unique(np.round(bills.price, 2), return_inverse=True)
-    items, item = np.unique(bills.item, return_inverse=True)
-    counts = np.zeros((len(prices), len(items)))
-    np.add.at(counts, (price, item), copies)
-    billed = counts.any(axis=1)
-    near = _price_likeness(prices[:, None] - prices[billed]) @ counts[billed]
-    return ITEM_CHANGE * near.sum(axis=1)[price] + (1 - ITEM_CHANGE) * near[price, item]
-
-
-def _evidence(bills: Bills, crowding: np.ndarray, span: int, chain: Chain) -> float:
-    """The log odds of the chain among fewer random bills, against all bills being random."""
-    taken = np.bincount(chain.places, minlength=len(crowding))
-    others = np.flatnonzero(left := bills.copies - taken)
-    thinned = 1 - _likes(bills, taken) / span / crowding
-    return chain.score + len(chain.places) - 1 + left[others] @ np.log(thinned[others])
-
-
-def _due_days(days: np.ndarray) -> np.ndarray:
-    """For each day and kind of link, when the next bill is due."""
-    day = days[:, None]
-    month = day.astype("datetime64[M]")
-    then = month + _MONTHS * (_STEPS + 1)
-    same_day = np.minimum(then + (day - month), (then + 1).astype(day.dtype) - 1)
-    return np.where(_MONTHS > 0, same_day, day + _DAYS * (_STEPS + 1))
-
-
-def _timing(kind: np.ndarray, off: np.ndarray) -> np.ndarray:
-    """How likely the next bill of a series is to come by this kind of link, so many days off."""
-    stray = _SLACK[kind] / 3
-    on_day = PUNCTUAL * (off == 0) + (1 - PUNCTUAL) * np.exp(-off / stray) * np.tanh(0.5 / stray)
-    return np.take(STEP_CHANCES, _STEPS[kind]) * on_day
-
-
-def _spanned(first: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Every place in a table of ranges, after the row and column of its range."""
-    counts = (stop - first).ravel()
-    window = np.repeat(np.arange(len(counts)), counts)
-    places = first.ravel()[window] + np.arange(len(window)) - (np.cumsum(counts) - counts)[window]
-    return *np.divmod(window, first.shape[1]), places
-
-
-class _Search:
-    """For each beat and bill, the ``best`` total of a chain that ends there, and its last link.
-
-    ``crowding`` is the daily rate of bills like each one.
+    members, left = None, stage_table(with_crowding(bills), "unchained-bills")
+    for _ in range(searches):
+        found = stage_table(_standing(_trimmed(_chains(left))), "chained-bills")
+        members = found if members is None else members.union(found)
+        left = bills.join(members, "bill", "left_anti")
+        left = stage_table(with_crowding(left), "unchained-bills")
+        strays = stage_table(_strays(members, left), "stray-bills")
+        members, left = members.union(strays), left.join(strays, "bill", "left_anti")
+    return members
+
+
+def next_bills() -> Column:
+    """What a search expects of any bill: a next one on each beat, after each number of steps."""
+    kinds = (
+        f"({number} AS beat, {steps} AS steps, {chance}D AS chance, {beat.slack_days} AS reach)"
+        for number, beat in enumerate(BEATS)
+        for steps, chance in enumerate(STEP_CHANCES, 1)
+    )
+    return F.expr(f"array({', '.join(kinds)})")
+
+
+def _chains(bills: DataFrame) -> DataFrame:
+    """The bills of each ``series`` that links form, with the link that leads to each."""
+    links = scored_links(bills.select(*BILL), next_bills(), bills)
+    # A bill is a node of its own on every beat.
+    nodes = {end: F.col(end) * len(BEATS) + F.col("beat") for end in ("earlier", "later")}
+    links = links.withColumns(nodes | {"merit": F.col("score") - BILL_ALLOWANCE * F.col("steps")})
+    links = stage_table(_matched(links, ["earlier"], _MATCHING_PASSES), "bill-links")
+
+    # Bills are numbered by date, so the smallest node of a path is its first.
+    paths = component_members(links.select("earlier", "later")).toDF("later", "series")
+    following = links.join(paths, "later").select("series", "later", "score", "likes")
+    firsts = paths.select("series", F.col("series").alias("later")).distinct()
+    return (
+        following.unionByName(firsts, allowMissingColumns=True)
+        .selectExpr("*", f"later div {len(BEATS)} AS bill", f"int(later % {len(BEATS)}) AS beat")
+        .join(bills.select(*BILL, F.element_at("likes", -1).alias("vendor_bills")), "bill")
+    )
+
+
+def _matched(links: DataFrame, start: list[str], passes: int) -> DataFrame:
+    """The links that are the best at both ends, of those that earlier passes have left open."""
+    best_first = (F.desc("merit"), "change", F.xxhash64(*start, "later"))
+    at_start, at_end = Window.partitionBy(*start), Window.partitionBy("later")
+    for number in range(passes):
+        if number:
+            links = (
+                links.withColumn("is_open", ~F.max("is_best").over(at_start))
+                .where("is_best OR is_open")
+                .withColumn("is_open", ~F.max("is_best").over(at_end))
+                .where("is_best OR is_open")
+            )
+        links = links.withColumn("is_best", F.row_number().over(at_end.orderBy(*best_first)) == 1)
+        leads = F.row_number().over(at_start.orderBy(*best_first)) == 1
+        links = links.withColumn("is_best", F.col("is_best") & leads)
+    return links.where("is_best").drop("is_best", "is_open", "merit", "change")
+
+
+def _trimmed(chains: DataFrame) -> DataFrame:
+    """The stretch of each chain whose links add up highest, each with its ``evidence``.
+
+    Beside its score a link gains from the share of like bills that the chain itself explains.
     """
-
-    def __init__(self, bills: Bills, crowding: np.ndarray):
-        self.bills, self.crowding, self.due = bills, crowding, _due_days(bills.day)
-        self.best = np.zeros((len(BEATS), len(crowding)))
-        self.reached_by = {}
-
-    def link_within(self, chunk: slice) -> None:
-        days, due = self.bills.day[chunk], self.due[chunk]
-        earlier, kind, later = _spanned(
-            np.searchsorted(days, due - _SLACK), np.searchsorted(days, due + _SLACK, "right")
-        )
-        self._follow(chunk.start + earlier, chunk.start + later, kind)
-
-    def link_onwards(self, chunk: slice) -> None:
-        """Link bills whose totals are final to all later ones.
-
-        A link is passed over only if its chain would stay below zero even at the same price and
-        item. Starting afresh is then better, so this changes no result.
-        """
-        hurdles, places = self._hurdles
-        due = (self.due[chunk, _KINDS] + _SHIFTS).astype(int) * len(BEATS) + _BEAT[_KINDS]
-        reach = self.best[_BEAT[_KINDS], chunk].T + np.log(_timing(_KINDS, np.abs(_SHIFTS))) + 1e-9
-        earlier, column, later = _spanned(
-            np.searchsorted(hurdles, due - 0.5), np.searchsorted(hurdles, due + 1j * reach)
-        )
-        past = places[later] >= chunk.stop
-        self._follow(chunk.start + earlier[past], places[later[past]], _KINDS[column[past]])
-
-    @cached_property
-    def _hurdles(self) -> tuple[np.ndarray, np.ndarray]:
-        """What a chain has to bring to gain from each bill, by day and beat, and the bills' places.
-
-        Complex numbers sort as pairs: day and beat are the real part, the hurdle the imaginary one.
-        """
-        days = np.array([[beat.days] for beat in BEATS])
-        odds = _PERFECT / self.crowding
-        when = self.bills.day.astype(int) * len(BEATS) + np.arange(len(BEATS))[:, None]
-        hurdles = (when - 1j * (np.log(odds) + 2 * np.minimum(odds / days, 1))).ravel()
-        order = np.argsort(hurdles)
-        return hurdles[order], order % len(odds)
-
-    def _follow(self, earlier: np.ndarray, later: np.ndarray, kind: np.ndarray) -> None:
-        """Score these links, which are in order of their earlier bills, and keep the best.
-
-        The bonus anticipates how much of the crowding a series on this beat would explain away. It
-        doubles off the day, since one late bill spoils two links and would otherwise be skipped.
-        """
-        bills, crowding, beat = self.bills, self.crowding[later], _BEAT[kind]
-        off = np.abs((bills.day[later] - self.due[earlier, kind]).astype(int))
-        likeness = _price_likeness(bills.price[later] - bills.price[earlier])
-        likeness[bills.item[later] != bills.item[earlier]] *= ITEM_CHANGE
-        score = np.log(_timing(kind, off) * likeness / crowding)
-        bonus = np.minimum(_PERFECT / (_DAYS[kind] * crowding), 1) * np.where(off, 2, 1)
-
-        may_rise = earlier >= later.min(initial=len(bills.day))
-        gains = self.best[beat, earlier] + score + bonus > self.best[beat, later]
-        useful = (score > MIN_LINK_SCORE) & (may_rise | gains)
-        columns = (beat, earlier, later, _STEPS[kind], off, score, bonus)
-        links, totals = zip(*(column[useful].tolist() for column in columns)), self.best.data
-        for beat, start, end, missed, off, score, bonus in links:
-            if totals[beat, start] + score + bonus > totals[beat, end]:
-                totals[beat, end] = totals[beat, start] + score + bonus
-                self.reached_by[beat, end] = (start, missed, off, score)
-
-
-def _best_chains(bills: Bills, crowding: np.ndarray) -> Iterator[Chain]:
-    """For each beat, the chain whose links add up highest, if it is long enough."""
-    search = _Search(bills, crowding)
-    for start in range(0, len(crowding), _CHUNK_BILLS):
-        chunk = slice(start, start + _CHUNK_BILLS)
-        search.link_within(chunk)
-        if chunk.stop < len(crowding):
-            search.link_onwards(chunk)
-
-    best, reached_by = search.best, search.reached_by
-    for number in sorted({number for number, _ in reached_by}):
-        beat, places, links = BEATS[number], [int(np.argmax(best[number]))], []
-        while link := reached_by.get((number, places[-1])):
-            places.append(link[0])
-            links.append(link)
-        if len(places) >= beat.min_bills:
-            _, missed, off, score = zip(*links)
-            on_time = sum(2 * days <= beat.slack_days for days in off)
-            yield Chain(beat, np.array(places[::-1]), sum(missed), on_time, sum(score))
+    whole = Window.partitionBy("series")
+    so_far = whole.orderBy("bill")
+    explained = F.least(F.count("score").over(whole) / F.col("likes"), F.lit(1.0))
+    total = F.coalesce(F.sum(F.col("evidence") + BILL_ALLOWANCE).over(so_far), F.lit(0.0))
+    stretch = F.expr("(total - low.total AS gain, low.bill AS first, bill)")
+    return (
+        chains.withColumn("evidence", F.col("score") + explained / (2 - explained))
+        .withColumn("total", total)
+        .withColumn("low", F.min(F.struct("total", "bill")).over(so_far))
+        .withColumn("best", F.max(stretch).over(whole))
+        .where(F.col("bill").between(F.col("best.first"), F.col("best.bill")))
+        .withColumn("evidence", F.when(F.col("bill") > F.col("best.first"), F.col("evidence")))
+    )
+
+
+def _standing(chains: DataFrame) -> DataFrame:
+    """The chains with enough evidence, each bill in the clearest of those that claim it.
+
+    By total evidence two monthly series would pass for a fortnightly one, and by evidence per bill
+    the luckiest third of a monthly one for a quarterly one. Clarity lies between the two.
+    """
+    whole = Window.partitionBy("series")
+    needed = F.log((F.col("vendor_bills") + 1) * len(BEATS)) + MIN_EVIDENCE
+    clearest = Window.partitionBy("bill").orderBy(F.desc("clarity"), "series")
+    return (
+        chains.withColumn("bills", F.count("*").over(whole))
+        .withColumn("clarity", (F.sum("evidence").over(whole) - needed) / F.sqrt("bills"))
+        .where((F.col("clarity") >= 0) & (F.col("bills") >= of_beat("min_bills")))
+        .withColumn("claim", F.row_number().over(clearest))
+        .where("claim = 1")
+        .withColumn("kept", F.count("*").over(whole))
+        .where(F.col("kept") >= F.greatest(MIN_KEPT * F.col("bills"), of_beat("min_bills")))
+        .select("series", "beat", *BILL)
+    )
+
+
+def _strays(members: DataFrame, left: DataFrame) -> DataFrame:
+    """The bills ``left`` that fill a beat of a series, though very late or at an odd price.
+
+    That has to be likelier than that the series skipped the beat and the bill came by chance.
+    """
+    in_order, days = Window.partitionBy("series").orderBy("bill"), of_beat("days")
+    pause = F.round(F.datediff(F.lead("invoice_date").over(in_order), "invoice_date") / days)
+    before_holes = members.withColumn("pause", F.coalesce(pause.cast("int"), F.lit(2)))
+    reach = F.least(3 * of_beat("slack_days"), (days / 2).cast("int")).alias("reach")
+    holes = F.transform(
+        F.sequence(F.lit(1), F.col("pause") - 1),
+        lambda steps: F.struct("beat", steps.alias("steps"), F.lit(1.0).alias("chance"), reach),
+    )
+    links = scored_links(before_holes.where("pause > 1"), holes, left)
+    links = links.where(F.exp("score") * STEP_CHANCES[0] > 1 - STEP_CHANCES[0])
+    return (
+        _matched(links.withColumn("merit", F.col("score")), ["earlier", "steps"], passes=1)
+        .join(members.select(F.col("bill").alias("earlier"), "series"), "earlier")
+        .select("series", "beat", F.col("later").alias("bill"))
+        .join(left, "bill")
+        .select("series", "beat", *BILL)
+    )

@@ -1,89 +1,114 @@
-"""The separate recurring charges within a vendor's bills."""
+"""The separate recurring charges within a vendor's bills, and the bills that they miss."""
 
-from collections.abc import Iterator
+from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from billsentry.models.chains import STEP_CHANCES, Bills, find_chains
+from billsentry.models.beats import BILL, beats_after, of_beat
+from billsentry.models.chains import STEP_CHANCES, series_members
 from billsentry.operators.activity import attributed
 from billsentry.operators.calendars import latest_invoice_date
 from billsentry.operators.current import current_headers, current_lines
-from billsentry.operators.joins import count_copies, spread
+from billsentry.operators.joins import lookup
+from billsentry.operators.ordering import number_rows
 from billsentry.schema import AMOUNT, ITEM, VENDOR
-from billsentry.session import materialize
+from billsentry.session import stage_table
 
-_SERIES = (
-    "array<struct<beat: struct<cadence: string, months: int, days: int, slack_days: int,"
-    " min_bills: int>, places: array<int>, missed: bigint, on_time: bigint, score: double>>"
-)
+# A bill is missed once this many steps of its series have passed since the one before.
+SILENT_STEPS = 1.5
 
 
-def recurring_series(headers: DataFrame, lines: DataFrame | None = None) -> DataFrame:
-    """One row per recurring charge, with its cadence, usual amount and next expected date.
-
-    A vendor may run several series at once, even at one price or on one day: they are told apart
-    by amount, by item and by their place within the period (see :mod:`billsentry.models.chains`).
-    Bills that keep no beat belong to none. ``missed_bills`` counts the beats without a bill, and
-    ``regularity`` is the share of the other bills that came within half their beat's slack. The
-    ``status`` is ``on_schedule``, ``overdue`` or ``ended``.
+@dataclass(frozen=True)
+class RecurringCharges:
+    """All ``bills``, and the ``members`` of a series among them, with ``series_id`` and ``beat``.
 
-    One task searches all bills of a vendor. Those equal in day, amount and item reach it counted.
+    A bill is a current header with a vendor, a date and a positive amount. A vendor may run several
+    series at once, even at one price or on one day: they are told apart by amount, by item and by
+    their place within the period (see :mod:`billsentry.models.chains`). Service periods play no
+    part. A bill is in at most one series, and one that keeps no beat is in none.
     """
-    charges = materialize(_daily_charges(headers, lines))
-    charge = F.struct("invoice_date", F.log("amount").alias("price"), "amount", ITEM, "copies")
-    found = F.arrow_udf(_series_of_vendors, _SERIES)("charges")
-    members = F.transform("series.places", lambda place: F.col("charges")[place])
-    series = (
-        spread(charges, VENDOR)
-        .groupBy(VENDOR)
-        .agg(F.sort_array(F.collect_list(charge)).alias("charges"))
-        .select("*", F.posexplode(found).alias("number", "series"))
-        .select(VENDOR, "number", "series.*", members.alias("own"))
-        .select("*", F.inline("own"))
-        .groupBy(VENDOR, "number", "beat", "missed", "on_time")
-        .agg(
-            F.mode(ITEM, deterministic=True).alias(ITEM),
-            F.count("*").alias("bills"),
-            F.median("amount").try_cast(AMOUNT).alias("typical_amount"),
-            F.min(F.struct("invoice_date", "amount")).alias("first"),
-            F.max("invoice_date").alias("last_invoice_date"),
+
+    bills: DataFrame
+    members: DataFrame
+
+    @classmethod
+    def find(cls, headers: DataFrame, lines: DataFrame | None = None) -> "RecurringCharges":
+        """Search all bills. With ``lines``, a bill's item is that of its largest line."""
+        bills = stage_table(_numbered_bills(headers, lines), "bills")
+        first_invoice = F.min_by("invoice_id", "bill").over(Window.partitionBy("series"))
+        members = (
+            series_members(bills.drop("invoice_id"))
+            .join(bills.select("bill", "invoice_id"), "bill")
+            .select(F.md5(first_invoice).alias("series_id"), "beat", "invoice_id", *BILL)
         )
-    )
+        return cls(bills, stage_table(members, "series-bills"))
 
-    beat = F.col("beat")
-    next_date = F.when(beat.months > 0, F.add_months("last_invoice_date", beat.months)).otherwise(
-        F.date_add("last_invoice_date", beat.days)
-    )
-    days_late = F.datediff(latest_invoice_date(charges), next_date)
-    status = (
-        F.when(days_late <= beat.slack_days, "on_schedule")
-        .when(days_late <= (len(STEP_CHANCES) - 1) * beat.days + beat.slack_days, "overdue")
-        .otherwise("ended")
-    )
-    # Series that open alike are numbered. The first has a null, which JSON leaves out of its id.
-    alike = Window.partitionBy(VENDOR, "first").orderBy(ITEM, beat.days, "number")
-    repeat = F.nullifzero(F.row_number().over(alike) - 1)
-    return series.withColumn("repeat", repeat).select(
-        F.md5(F.to_json(F.struct(VENDOR, "first", "repeat"))).alias("series_id"),
-        VENDOR,
-        ITEM,
-        beat.cadence.alias("cadence"),
-        "bills",
-        F.col("missed").alias("missed_bills"),
-        (F.col("on_time") / (F.col("bills") - 1)).alias("regularity"),
-        "typical_amount",
-        F.col("first.invoice_date").alias("first_invoice_date"),
-        "last_invoice_date",
-        next_date.alias("next_expected_date"),
-        status.alias("status"),
-    )
+    def series(self) -> DataFrame:
+        """One row per series, with its cadence, median amount and next expected date.
+
+        ``missed_bills`` counts the beats without a bill, and ``regularity`` is the share of the
+        other bills that came within half their beat's slack. The ``status`` is ``on_schedule``,
+        ``overdue`` or ``ended``, as of the latest of all bills.
+        """
+        days, slack = of_beat("days"), of_beat("slack_days")
+        steps = F.round(F.datediff("next_date", "invoice_date") / days).cast("int")
+        off = F.abs(F.datediff("next_date", beats_after("invoice_date", steps)))
+        next_date = beats_after("last_invoice_date", 1)
+        days_late = F.datediff(latest_invoice_date(self.bills), next_date)
+        status = (
+            F.when(days_late <= slack, "on_schedule")
+            .when(days_late <= (len(STEP_CHANCES) - 1) * days + slack, "overdue")
+            .otherwise("ended")
+        )
+        return (
+            self._with_next_date()
+            .groupBy("series_id", VENDOR, "beat")
+            .agg(
+                F.mode(ITEM, deterministic=True).alias(ITEM),
+                of_beat("cadence").alias("cadence"),
+                F.count("*").alias("bills"),
+                F.sum(F.greatest(steps - 1, F.lit(0))).alias("missed_bills"),
+                F.avg((2 * off <= slack).cast("int")).alias("regularity"),
+                F.median("amount").try_cast(AMOUNT).alias("typical_amount"),
+                F.min("invoice_date").alias("first_invoice_date"),
+                F.max("invoice_date").alias("last_invoice_date"),
+            )
+            .withColumns({"next_expected_date": next_date, "status": status})
+            .drop("beat")
+        )
 
+    def silences(self) -> DataFrame:
+        """Each bill after which its series was silent for over ``SILENT_STEPS``, with that series.
 
-def _daily_charges(headers: DataFrame, lines: DataFrame | None) -> DataFrame:
-    """The ``copies`` of positive bills by vendor, date, amount and item of their largest line."""
+        The next bill's ``expected_date`` is one step on. The silence lasts until the day that the
+        series ``resumed_on``, or, where that is null, until the latest of all bills.
+        """
+        until = F.coalesce("next_date", latest_invoice_date(self.bills))
+        return (
+            self._with_next_date()
+            .where(F.datediff(until, "invoice_date") > SILENT_STEPS * of_beat("days"))
+            .select(
+                "series_id",
+                "invoice_id",
+                beats_after("invoice_date", 1).alias("expected_date"),
+                F.col("next_date").alias("resumed_on"),
+            )
+            .join(self.series(), "series_id")
+        )
+
+    def _with_next_date(self) -> DataFrame:
+        in_order = Window.partitionBy("series_id").orderBy("bill")
+        return self.members.withColumn("next_date", F.lead("invoice_date").over(in_order))
+
+
+def recurring_series(headers: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+    """The :meth:`RecurringCharges.series` among these headers."""
+    return RecurringCharges.find(headers, lines).series()
+
+
+def _numbered_bills(headers: DataFrame, lines: DataFrame | None) -> DataFrame:
+    """The bills in order of vendor and date, with the ``span`` of their vendor's dates in days."""
     bills = attributed(current_headers(headers)).where(F.col("total_amount") > 0)
     if lines is None:
         bills = bills.withColumn(ITEM, F.lit(None).cast("string"))
@@ -95,15 +120,14 @@ def _daily_charges(headers: DataFrame, lines: DataFrame | None) -> DataFrame:
             .agg(F.max(F.struct("total_amount", ITEM))[ITEM].alias(ITEM))
         )
         bills = bills.join(main_items, "invoice_id", "left")
-    amount = F.col("total_amount").alias("amount")
-    return count_copies(bills.select(VENDOR, "invoice_date", amount, ITEM))
-
-
-def _series_of_vendors(vendors: pa.Array) -> pa.Array:
-    def series(charges: pa.StructArray) -> Iterator[dict]:
-        items = charges.field(ITEM).dictionary_encode(null_encoding="encode").indices
-        days, prices, copies = map(charges.field, ("invoice_date", "price", "copies"))
-        for chain in find_chains(Bills(*map(np.array, (days, prices, items, copies)))):
-            yield chain._asdict() | {"beat": chain.beat._asdict()}
-
-    return pa.array([list(series(charges.values)) for charges in vendors])
+    alike = [VENDOR, "invoice_date", "amount", ITEM]
+    bills = bills.withColumnRenamed("total_amount", "amount").select(*alike, "invoice_id")
+    bills = number_rows(bills, bills.columns, "bill")
+    firsts = bills.groupBy(*alike).agg(F.min("bill").alias("first"))
+    span = F.datediff(F.max("invoice_date"), F.min("invoice_date")) + 1
+    spans = bills.groupBy(VENDOR).agg(span.alias("span"))
+    return (
+        lookup(lookup(bills, firsts, alike), spans, [VENDOR])
+        .withColumn("copy", F.col("bill") - F.col("first"))
+        .select(*BILL, "span", "invoice_id")
+    )

@@ -1,4 +1,4 @@
-"""Queries answered by sketches and learned models. No SQL can state their exact results."""
+"""Queries answered by sketches and learned models. SQL can state few of their results."""
 
 from datetime import date
 
@@ -14,7 +14,7 @@ from billsentry.models import (
     vendor_matches,
 )
 from billsentry.reports import sketches
-from billsentry.schema import ITEM
+from billsentry.schema import ITEM, VENDOR
 from billsentry.session import materialize
 from billsentry.sources.ledger import Ledger
 
@@ -74,7 +74,15 @@ def recurring_charge_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subscription_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plans that run side by side in the subscription ledger, which has no lines to go by."""
-    return recurring.recurring_series(Ledger(spark, data_dir).subscriptions).drop(ITEM)
+    return _as_plans(recurring.recurring_series(Ledger(spark, data_dir).subscriptions))
+
+
+def missed_plan_bills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each silence of a plan, which no overdue rule sees while its vendor's other plans bill."""
+    plans = recurring.RecurringCharges.find(Ledger(spark, data_dir).subscriptions)
+    return _as_plans(plans.silences()).select(
+        "invoice_id", VENDOR, "plan_id", "cadence", "usual_amount", "expected_date", "resumed_on"
+    )
 
 
 def suggest_vendor_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,3 +90,8 @@ def suggest_vendor_links(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = Ledger(spark, data_dir)
     suggestions = vendor_matches.suggest_links(ledger.headers, ledger.lines)
     return vendor_matches.mark_linked(materialize(suggestions), ledger.links)
+
+
+def _as_plans(series: DataFrame) -> DataFrame:
+    plans = series.withColumn("typical_amount", series["typical_amount"].cast("double")).drop(ITEM)
+    return plans.withColumnsRenamed({"series_id": "plan_id", "typical_amount": "usual_amount"})

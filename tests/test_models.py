@@ -11,14 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from billsentry import Ledger
-from billsentry.models import chains
 from billsentry.models.forecast import forecast_spend
 from billsentry.models.item_mapping import map_line_items
 from billsentry.models.missed_bills import missed_bill_risk
 from billsentry.models.recurring import recurring_series
 from billsentry.models.segments import FEATURES, segment_vendors
 from billsentry.models.unusual import rank_unusual_invoices
-from billsentry.models.vendor_matches import KIND_WEIGHTS, MIN_AGREEMENT, mark_linked, suggest_links
+from billsentry.models.vendor_matches import KIND_WEIGHTS, mark_linked, suggest_links
 from billsentry.schema import ITEM, VENDOR
 from tests.builders import bag, bills, headers_of, lines_of
 
@@ -325,22 +324,6 @@ def test_two_weekly_plans_at_one_price_are_both_found(spark):
     ]
 
 
-def test_a_crowded_vendor_gets_the_chains_of_a_search_that_scores_every_link(monkeypatch):
-    random = np.random.default_rng(5)
-    plans = [(day, 3.0 + first % 2) for first in range(5) for day in range(first, 500, 7)]
-    one_offs = zip(random.integers(0, 500, 600), random.normal(5, 1, 600))
-    day, price = np.array(sorted([*plans, *one_offs])).T
-    item, copies = (price > 5).astype(int), np.ones(len(day), int)
-    billed = chains.Bills(day.astype("datetime64[D]"), price, item, copies)
-
-    def found() -> list[chains.Chain]:
-        return [c._replace(places=c.places.tolist()) for c in chains.find_chains(billed)]
-
-    in_chunks = found()
-    monkeypatch.setattr(chains, "_CHUNK_BILLS", len(day))
-    assert len(in_chunks) >= 5 and in_chunks == found()
-
-
 def test_random_bills_make_almost_no_series(spark):
     random = Random(0)
     rows = [
@@ -428,12 +411,13 @@ def test_twins_among_hundreds_on_one_wording_match_brute_force(spark, options):
         agreements += weights @ weights.T * KIND_WEIGHTS[kind] / sum(KIND_WEIGHTS.values())
     np.fill_diagonal(agreements, 0)
 
-    found = suggest_links(headers_of(spark, rows), lines_of(spark, rows), **options).collect()
+    headers, floor = headers_of(spark, rows), 0.45
+    found = suggest_links(headers, lines_of(spark, rows), floor, **options).collect()
     assert 0 < sum(row.score is None for row in found) < 200
     for row, others in zip(sorted(found), agreements.round(9), strict=True):
         runner_up, best = np.sort(others)[-2:]
-        twin = (f"{others.argmax():03}", pytest.approx(2 * best - runner_up))
-        assert row[2:] == (twin if best >= MIN_AGREEMENT else (None, None))
+        twin = (f"{others.argmax():03}", pytest.approx(2 * best - max(runner_up, floor)))
+        assert row[2:] == (twin if best >= floor else (None, None))
 
 
 def test_open_ended_models_cope_with_messy_rows(messy):
