@@ -16,12 +16,13 @@ from billsentry.jobs.notices import publish_notices
 from billsentry.jobs.publish import publish_alerts
 from billsentry.jobs.quarantine import quarantine_headers
 from billsentry.jobs.refresh import AlertStore, UnfinishedRefreshError
+from billsentry.jobs.repair import repair_ledger
 from billsentry.plans.catalog import QUERIES
 from billsentry.rules.feed import alert_feed
 from billsentry.rules.settings import DEFAULT_SETTINGS, RuleSettings
 from billsentry.session import build_session
 from billsentry.sources.csv_files import INVOICE_CSV, LINE_ITEM_CSV, MissingColumnsError
-from billsentry.sources.csv_records import CsvFormatError
+from billsentry.sources.csv_records import MAX_RECORD_BYTES, CsvFormatError
 from billsentry.sources.ledger import Ledger
 from billsentry.sources.versions import publish_table
 from billsentry.streaming import alerts, totals
@@ -59,7 +60,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _alerts(spark: SparkSession, args: Namespace) -> str:
     """Read invoice.csv and line_item.csv, and write the numbered feed as CSV."""
-    return run_alert_job(spark, args.input_dir, args.output_dir, args.settings)
+    return run_alert_job(spark, args.input_dir, args.output_dir, args.settings, args.record_bytes)
 
 
 def _uploads(spark: SparkSession, args: Namespace) -> str:
@@ -69,7 +70,8 @@ def _uploads(spark: SparkSession, args: Namespace) -> str:
 
 def _load(spark: SparkSession, args: Namespace) -> str:
     """Load one CSV export into a typed table, setting aside records with too many fields."""
-    return load_export(spark, args.input_dir, EXPORTS[args.file], args.output_dir)
+    layout = EXPORTS[args.file]
+    return load_export(spark, args.input_dir, layout, args.output_dir, args.record_bytes)
 
 
 def _publish(spark: SparkSession, args: Namespace) -> str:
@@ -89,6 +91,12 @@ def _quarantine(spark: SparkSession, args: Namespace) -> str:
     return quarantine_headers(Ledger(spark, args.input_dir).raw("invoices"), args.output_dir)
 
 
+def _repair(spark: SparkSession, args: Namespace) -> str:
+    """Store the current headers with lost dates and amounts restored."""
+    ledger = Ledger(spark, args.input_dir)
+    return repair_ledger(ledger.headers, ledger.lines, args.output_dir)
+
+
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Bring a stored feed up to date with tables that hold only new rows."""
     ledger = Ledger(spark, args.input_dir)
@@ -145,12 +153,16 @@ def _parser() -> ArgumentParser:
         return command
 
     delivery = {"required": True, "help": "name of these rows; a name is applied only once"}
-    add("alerts", _alerts)
+    limit = {"type": int, "default": MAX_RECORD_BYTES, "help": "most for a record of several lines"}
+    add("alerts", _alerts).add_argument("--record-bytes", **limit)
     add("uploads", _uploads)
-    add("load", _load, uses_rules=False).add_argument("--file", required=True, choices=EXPORTS)
+    load = add("load", _load, uses_rules=False)
+    load.add_argument("--file", required=True, choices=EXPORTS)
+    load.add_argument("--record-bytes", **limit)
     add("publish", _publish)
     add("notices", _notices)
     add("quarantine", _quarantine, uses_rules=False)
+    add("repair", _repair, uses_rules=False)
     add("refresh", _refresh).add_argument("--delivery", **delivery)
     add("correct", _correct, uses_rules=False).add_argument("--delivery", **delivery)
     add("backfill", _backfill).add_argument(

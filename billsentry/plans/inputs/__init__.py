@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from billsentry.functions import cells
 from billsentry.jobs.quarantine import quarantine_headers, read_quarantined_headers
+from billsentry.jobs.repair import repair_ledger
 from billsentry.jobs.uploads import load_uploads
 from billsentry.reports import quality
 from billsentry.schema import HEADER_CELLS, LINE_CELLS
@@ -74,6 +75,12 @@ def invoice_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_quarantined_headers(spark, table_dir)
 
 
+def repair_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the current headers with lost dates and amounts restored, and return that table."""
+    ledger, table_dir = Ledger(spark, data_dir), work_folder(spark, "repaired")
+    return spark.read.parquet(repair_ledger(ledger.headers, ledger.lines, table_dir))
+
+
 def invoice_line_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each invoice's lines add up to its header, and which lack a header or lines."""
     ledger = Ledger(spark, data_dir)

@@ -15,6 +15,43 @@ def monthly(vendor: str, amounts: list) -> str:
 
 
 EXAMPLES = [
+    # A's terms of 10 and 30 days tie. The date of e would be too early, the amount of f too large.
+    Example(
+        "repair_invoices",
+        given(
+            invoices="""
+            id,vendor,date,due,amount
+            a,A,2021-01-01,2021-01-11,1
+            b,A,2021-02-01,2021-03-03,2
+            b,A,2021-02-01,2021-03-03,2
+            c,A,junk,2021-03-15,
+            d,,,2021-03-15,
+            e,A,,1677-09-25,
+            f,B,,2021-03-15,
+            g,,2021-01-01,2021-01-11,3
+            """,
+            invoice_lines="""
+            id,line,amount
+            a,1,99
+            c,2,10
+            c,2,10
+            c,3,-2.5
+            d,4,7
+            d,5,
+            f,6,9e15
+            f,7,9e15
+            """,
+        ),
+        """
+        a,A,2021-01-01,2021-01-11,,,1.00,given,given
+        b,A,2021-02-01,2021-03-03,,,2.00,given,given
+        c,A,2021-03-05,2021-03-15,,,7.50,repaired,repaired
+        d,,,2021-03-15,,,,missing,missing
+        e,A,,1677-09-25,,,,missing,missing
+        f,B,,2021-03-15,,,,missing,missing
+        g,,2021-01-01,2021-01-11,,,3.00,given,given
+        """,
+    ),
     # Line 1 runs 91 days: 30, 31 and 30 of them. Line 2 ends only 90 days after the invoice.
     Example(
         "accrual_schedule",
