@@ -1,4 +1,4 @@
-"""The lines of a page that are furniture, by what its markup declares or by their shape."""
+"""Signs that lines of a page are furniture. Each only lowers their text-to-tag ratios."""
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
@@ -7,37 +7,32 @@ import numpy as np
 
 from billsentry.llm.arrays import offsets_of
 from billsentry.llm.html_lines import CONTAINERS, HEADINGS, Element, Line
+from billsentry.llm.html_names import heads_furniture
 
 _PROSE = HEADINGS | {"p", "pre", "blockquote"}
+_ENTRIES = frozenset("dd dt li td th".split())
 # A box with a link, set among paragraphs, is a teaser if it has fewer characters per tag than this.
 _TEASER_RATIO = 20
 # A byline is shorter than this, and a paragraph that opens an article is not.
 _PARAGRAPH_CHARS = 80
 
 
-def eligible_lines(lines: list[Line], elements: list[Element], prose: np.ndarray) -> np.ndarray:
-    """Which lines may be part of an article, given the unlinked characters of each."""
-    links = _link_lines(lines, elements)
-    eligible = ~links & _outside(_declared(elements, prose), len(lines))
-    if eligible.any():
-        story = prose * eligible * likely_lines(lines, elements, prose * eligible)
-        eligible &= _outside(_link_boxes(lines, elements, links, story), len(lines))
-    return eligible
-
-
-def likely_lines(lines: list[Line], elements: list[Element], prose: np.ndarray) -> np.ndarray:
-    """Which lines count in locating the article: not those above its headline, nor replies to it.
+def furniture_signs(lines: list[Line], elements: list[Element]) -> np.ndarray:
+    """How many signs there are against each line.
 
-    This is a guess from shape alone, so such lines are still kept if they lie within the article.
+    It may be named as furniture, be there for its links, stand apart from the page's story, look
+    like a reply to it, or lie in a box of links.
     """
-    headline = next((n for n, line in enumerate(lines) if line.block.tag == "h1" and prose[n]), 0)
-    paragraphs = headline + np.flatnonzero(prose[headline:] >= _PARAGRAPH_CHARS)
-    if not len(paragraphs):
-        return np.ones(len(lines), bool)
-    likely = _outside(_replies(lines, elements, int(paragraphs[0])), len(lines))
-    if prose[:headline].sum() < 2 * (prose * likely)[headline:].sum():
-        likely[:headline] = False
-    return likely
+    prose = np.array([len(line.text) - line.link_chars for line in lines], np.int64)
+    links = _link_lines(lines, elements)
+    signs = _within(_named(lines, elements, prose), len(lines)).astype(np.int64) + links
+    plain = np.flatnonzero(signs == 0)
+    headline = next((n for n in plain if lines[n].block.tag == "h1" and prose[n]), 0)
+    opening = next((n for n in plain if n >= headline and prose[n] >= _PARAGRAPH_CHARS), None)
+    if opening is not None:
+        signs += _within(_replies(lines, elements, opening), len(lines))
+    signs += _apart(lines, elements, prose * (signs == 0), headline if opening is not None else 0)
+    return signs + _within(_link_boxes(lines, elements, links, prose * (signs == 0)), len(lines))
 
 
 def line_sums(by_line: np.ndarray) -> Callable[[Element], int]:
@@ -46,33 +41,42 @@ def line_sums(by_line: np.ndarray) -> Callable[[Element], int]:
     return lambda element: before[element.stop] - before[element.first]
 
 
-def _outside(elements: Iterable[Element], n_lines: int) -> np.ndarray:
+def box_of(line: Line) -> Element:
+    """The element whose lines are this one's siblings."""
+    return line.block if line.block.tag in CONTAINERS else line.block.parent or line.block
+
+
+def _within(elements: Iterable[Element], n_lines: int) -> np.ndarray:
     depth = np.zeros(n_lines + 1, np.int64)
     for element in elements:
         depth[element.first] += 1
         depth[element.stop] -= 1
-    return np.cumsum(depth)[:-1] == 0
+    return np.cumsum(depth)[:-1] > 0
 
 
 def _link_lines(lines: list[Line], elements: list[Element]) -> np.ndarray:
-    """Which lines are there for their links, as menu entries and teasers are."""
+    """Which lines are there for their links, as menu entries and teasers are.
+
+    An entry of a list or table is one only if most of its neighbours are.
+    """
     linking = {element.block for element in elements if element.in_link}
     with_paragraphs = {line.block.parent for line in lines if line.block.tag == "p"}
+    bare_links_in = line_sums(np.array([line.only_links for line in lines], bool))
 
-    def is_teaser(line: Line) -> bool:
+    def is_link(line: Line) -> bool:
         box = line.block
+        if box.tag in _ENTRIES:
+            is_menu = any(2 * bare_links_in(one) > len(one.lines) > 1 for one in (box, box.parent))
+            return line.only_links and is_menu
         is_inset = box.tag == "div" and len(box.lines) == 1 and box.parent in with_paragraphs
-        return is_inset and box in linking and len(line.text) < _TEASER_RATIO * line.tags
-
-    def is_link(line: Line) -> bool:
-        mostly_linked = 2 * line.link_chars > len(line.text) and line.block.tag not in _PROSE
-        return mostly_linked or is_teaser(line)
+        is_teaser = is_inset and box in linking and len(line.text) < _TEASER_RATIO * line.tags
+        return is_teaser or (line.only_links and box.tag not in _PROSE)
 
     return np.fromiter(map(is_link, lines), bool)
 
 
-def _declared(elements: list[Element], prose: np.ndarray) -> Iterator[Element]:
-    """The elements that the page calls furniture.
+def _named(lines: list[Line], elements: list[Element], prose: np.ndarray) -> Iterator[Element]:
+    """The blocks that the page calls furniture, by their markup or their heading.
 
     An element with most of the text and the page's headline is a wrapper, whatever it is called.
     """
@@ -80,37 +84,61 @@ def _declared(elements: list[Element], prose: np.ndarray) -> Iterator[Element]:
     prose_in = line_sums(prose)
     landmarks_in = line_sums(np.bincount(np.array(landmarks, int), minlength=len(prose)))
     for element in elements:
-        if element.furniture and element.tag not in ("html", "body", "main"):
-            is_wrapper = landmarks_in(element) and 2 * prose_in(element) > prose_in(elements[0])
-            if not element.unseen and not is_wrapper:
-                yield element
-
+        if element.block is element and element.lines and element.tag not in ("html", "body"):
+            first = lines[element.first]
+            is_titled = first.block.parent is element and first.block.tag in HEADINGS - {"h1"}
+            if element.furniture or (is_titled and heads_furniture(first.text)):
+                if not (landmarks_in(element) and 2 * prose_in(element) > prose_in(elements[0])):
+                    yield element
 
-def _link_boxes(
-    lines: list[Line], elements: list[Element], links: np.ndarray, prose: np.ndarray
-) -> Iterator[Element]:
-    """Unnamed sidebars and footers: mostly links, with no headline and a minority of the text."""
-    links_in, prose_in = line_sums(links), line_sums(prose)
-    headlines_in = line_sums(np.array([line.block.tag == "h1" for line in lines]))
-    for element in elements:
-        if element.tag in CONTAINERS and 2 * links_in(element) > len(element.lines):
-            if not headlines_in(element) and 2 * prose_in(element) < prose_in(elements[0]):
-                yield element
 
+def _replies(lines: list[Line], elements: list[Element], opening: int) -> Iterator[Element]:
+    """What follows the story's ``opening`` line as a reply does.
 
-def _replies(lines: list[Line], elements: list[Element], opening: int) -> list[Element]:
-    """Siblings below the line ``opening`` that are built alike and each begin with a byline."""
+    In HTML an article within an article is a comment on it. Outside the story's own box, replies
+    are siblings that are built alike and each begin with a byline.
+    """
     titles_in = line_sums(np.array([line.block.tag in ("h1", "h2") for line in lines]))
-    threads = defaultdict(list)
+    story, threads = box_of(lines[opening]), defaultdict(list)
+    stop = opening + 1 if story.tag in ("", "html", "body") else story.stop
+    articles = [element for element in elements if element.tag == "article"]
+    outer = next((article for article in reversed(articles) if opening in article.lines), None)
+    yield from (one for one in articles if outer and opening < one.first and one.stop <= outer.stop)
     for number, element in enumerate(elements):
         is_box = element.tag in CONTAINERS or element.tag == "li"
-        if is_box and element.first > opening and len(element.lines) > 1:
+        if is_box and element.first >= stop and len(element.lines) > 1:
             if _is_byline(lines[element.first]) and not titles_in(element):
                 build = tuple(inner.tag for inner in elements[number : number + 3])
                 threads[element.parent, build].append(element)
-    return [reply for thread in threads.values() if len(thread) > 1 for reply in thread]
+    for (holder, _), thread in threads.items():
+        if len(thread) > 1:
+            yield from [holder] if holder.first >= stop else thread
 
 
 def _is_byline(line: Line) -> bool:
     is_sentence = line.text.endswith((".", "!", "?"))
     return len(line.text) < _PARAGRAPH_CHARS and not is_sentence and line.block.tag != "h3"
+
+
+def _apart(
+    lines: list[Line], elements: list[Element], prose: np.ndarray, headline: int
+) -> np.ndarray:
+    """The lines outside the articles that have a headline and more, or else above the headline."""
+    headlines_in = line_sums(np.array([line.block.tag == "h1" for line in lines]) & (prose > 0))
+    stories = [one for one in elements if one.tag == "article" and headlines_in(one)]
+    if any(len(story.lines) > 1 for story in stories):
+        return ~_within(stories, len(lines))
+    leads_story = prose[:headline].sum() < 2 * prose[headline:].sum()
+    return leads_story & (np.arange(len(lines)) < headline)
+
+
+def _link_boxes(
+    lines: list[Line], elements: list[Element], links: np.ndarray, prose: np.ndarray
+) -> Iterator[Element]:
+    """Unnamed sidebars and footers: mostly links, with no headline and a minority of the text."""
+    links_in, prose_in = line_sums(links), line_sums(prose)
+    headlines_in = line_sums(np.array([line.block.tag == "h1" for line in lines]))
+    for element in elements:
+        if element.tag in CONTAINERS and 2 * links_in(element) > len(element.lines):
+            if not headlines_in(element) and 2 * prose_in(element) < prose_in(elements[0]):
+                yield element

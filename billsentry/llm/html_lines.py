@@ -6,6 +6,8 @@ from contextlib import suppress
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
+from billsentry.llm.html_names import FURNITURE_WORDS, role_of
+
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that begin and end a line.
 BLOCKS = HEADINGS | frozenset(
@@ -22,17 +24,12 @@ UNSEEN = frozenset(
     "audio button canvas datalist iframe noembed noframes noscript object script select style svg"
     " template textarea title video".split()
 )
-# Elements, ARIA roles, and words of a class or id, by which pages declare their own furniture.
+# Elements and ARIA roles by which pages declare their own furniture.
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation"
     " search".split()
 )
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent"
-    " cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination"
-    " popup promo related replies share sidebar social sponsor sponsored subscribe widget".split()
-)
 # For elements whose end tag may be left out, the start tags that end them.
 _ENDED_BY = {
     "p": BLOCKS - {"br"},
@@ -46,7 +43,6 @@ _ENDED_BY = {
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses numbers of thousands of digits, and eight are already beyond any character.
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 @dataclass(eq=False, slots=True)
@@ -70,11 +66,15 @@ class Element:
 
 @dataclass(frozen=True, slots=True)
 class Line:
-    """The text between two block boundaries, and the tags opened since the line before."""
+    """The text between two block boundaries, and the tags opened since the line before.
+
+    Inline furniture, such as a button to share the page, counts as a link.
+    """
 
     text: str
     tags: int
     link_chars: int
+    only_links: bool
     block: Element
 
 
@@ -99,6 +99,7 @@ class _LineReader(HTMLParser):
         self._open = Counter()
         self._parts: list[str] = []
         self._tags = self._link_chars = 0
+        self._has_own_words = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -112,11 +113,11 @@ class _LineReader(HTMLParser):
         element = Element(tag, parent, len(self.lines), classes=given.get("class"))
         element.furniture = self._is_furniture(tag, given)
         element.block = element if tag in BLOCKS else parent.block
-        element.in_link = parent.in_link or (tag == "a" and "href" in given)
+        is_link = (tag == "a" and "href" in given) or (element.furniture and tag not in BLOCKS)
+        element.in_link = parent.in_link or is_link
         element.unseen = (
             parent.unseen
             or tag in UNSEEN
-            or (element.furniture and tag not in BLOCKS)
             or (bool(given) and tag not in ("html", "body") and _is_hidden(given))
         )
         self.elements.append(element)
@@ -135,6 +136,8 @@ class _LineReader(HTMLParser):
             self._parts.append(data)
             if self._current.in_link:
                 self._link_chars += len(data.strip())
+            elif not self._has_own_words:
+                self._has_own_words = any(map(str.isalpha, data))
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers read an unknown ``<![...]>`` as a comment, where the base class gives up."""
@@ -164,16 +167,17 @@ class _LineReader(HTMLParser):
     def _end_line(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
-                links = min(self._link_chars, len(text))
-                self.lines.append(Line(text, max(1, self._tags), links, self._current.block))
+                links, block = min(self._link_chars, len(text)), self._current.block
+                only_links = links > 0 and not self._has_own_words
+                self.lines.append(Line(text, max(1, self._tags), links, only_links, block))
                 self._tags = 0
-            self._parts, self._link_chars = [], 0
+            self._parts, self._link_chars, self._has_own_words = [], 0, False
 
     def _is_furniture(self, tag: str, attrs: dict[str, str | None]) -> bool:
         # The names of headings and of highlighted code tell their subject, not their role.
         is_named = attrs and tag not in HEADINGS and not (self._open["pre"] or self._open["code"])
         names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}" if is_named else ""
-        words = {word.lower() for word in _NAME_WORD.findall(names)}
+        words = set(map(role_of, names.split()))
         # The header of an article holds its headline, that of a page its masthead.
         in_article = self._open["article"] or self._open["main"]
         return (

@@ -1,26 +1,32 @@
 """The main text of web pages, by text-to-tag ratios (after Weninger et al., "CETR", 2010)."""
 
+from collections.abc import Iterator
 from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from billsentry.llm.arrays import Batches, run_offsets, text_portions
+from billsentry.llm.arrays import Batches, text_portions
 from billsentry.llm.documents import whole_text
-from billsentry.llm.furniture import eligible_lines, likely_lines, line_sums
+from billsentry.llm.furniture import box_of, furniture_signs
 from billsentry.llm.html_lines import CONTAINERS, Element, Line, read_lines
 
-# The share of all content that an element must hold to be taken for the article.
-_MAJORITY = 2 / 3
+# A line with this many characters per tag is prose. More say nothing further.
+PROSE_RATIO = 120
+# Each sign that a line is furniture divides its ratio by this.
+SIGN_DIVISOR = 25
+
 _HEADLINE_LINES = 4
+_PAGE = ("", "html", "body")
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
     """One row per row of ``pages``: its ``page_id``, ``url`` and the :func:`main_text` as ``text``.
 
     Null or empty ``html`` gives an empty text, null ids and URLs stay null, and repeated rows stay
-    repeated. Other columns are ignored. Pages are read whole, however long.
+    repeated. Of regions that tie, the first is the article. Pages are read whole, however long.
+    Other columns are ignored, and an empty table gives no rows.
     """
 
     def extract(batches: Batches) -> Batches:
@@ -35,23 +41,38 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
 def main_text(html: str, sigma: float = 1.0) -> str:
     """The article of a page, its blocks joined by single spaces.
 
-    Each line gets the ratio of its unlinked characters to its tags, or zero where its markup or its
-    shape shows it to be a menu, advert, reply or the like. The ratios are smoothed by a Gaussian of
-    ``sigma`` lines and clustered into high and low. The high lines locate the article, which then
-    extends over the element around them, so that its headline and short paragraphs are not lost.
+    Each line gets the ratio of its unlinked characters to its tags, lowered for every sign that it
+    is furniture. The ratios are smoothed by a Gaussian of ``sigma`` lines and clustered into high
+    and low. Low furniture parts the page into regions, and the one with most text in high lines is
+    the article. It extends over the element around those lines, so that its headline and short
+    paragraphs stay. A line with more signs than most of the article stays only if it is high.
     """
     lines, elements = read_lines(html)
-    prose = np.array([len(line.text) - line.link_chars for line in lines], np.int64)
-    eligible = eligible_lines(lines, elements, prose)
-    prose = prose * eligible
-    if not prose.any():
+    if not lines:
+        return ""
+    signs = furniture_signs(lines, elements)
+    prose = np.array([len(line.text) - line.link_chars for line in lines])
+    ratios = np.minimum(prose / [line.tags for line in lines], PROSE_RATIO) / SIGN_DIVISOR**signs
+    if not ratios.any():
         return ""
-    prose = prose * likely_lines(lines, elements, prose)
-    ratios = smooth(prose / [line.tags for line in lines], sigma)
-    # On a logarithmic scale one huge paragraph cannot push all others into the low cluster.
-    content = high_cluster(np.log1p(ratios)) & (prose > 0)
-    region = _article(lines, elements, eligible, prose * content if content.any() else prose)
-    return " ".join(lines[number].text for number in region if eligible[number])
+    in_region, content = content_lines(ratios, sigma)
+    region = np.cumsum(~in_region & (signs > 0))
+    chosen = np.flatnonzero(content & (region == np.bincount(region, prose * content).argmax()))
+    kept = content | (signs <= np.bincount(signs[chosen], prose[chosen]).argmax())
+    article = _article(lines, elements, kept, chosen[0], chosen[-1] + 1)
+    return " ".join(lines[number].text for number in article if kept[number])
+
+
+def content_lines(ratios: np.ndarray, sigma: float) -> tuple[np.ndarray, np.ndarray]:
+    """Which lines are high once smoothed, and which of these are not just lifted by a neighbour.
+
+    Square roots are clustered, so that long paragraphs do not push ordinary ones into the low
+    cluster. The densest line is always content.
+    """
+    smoothed = smooth(ratios, sigma)
+    high = high_cluster(np.sqrt(smoothed))
+    threshold = (smoothed[high].min() + smoothed[~high].max(initial=-smoothed[high].min())) / 2
+    return high, high & (ratios >= threshold) | (ratios == ratios.max())
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -73,48 +94,39 @@ def high_cluster(values: np.ndarray) -> np.ndarray:
 
 
 def _article(
-    lines: list[Line], elements: list[Element], eligible: np.ndarray, content: np.ndarray
+    lines: list[Line], elements: list[Element], kept: np.ndarray, first: int, stop: int
 ) -> range:
-    """The lines of the article, given the characters of content in each line."""
-    content_in = line_sums(content)
-    headlines_in = line_sums(eligible & [line.block.tag == "h1" for line in lines])
-    containers = [one for one in elements if one.tag in CONTAINERS and content_in(one)]
-    around = [one for one in containers if content_in(one) >= _MAJORITY * content_in(elements[0])]
-    headlined = [one for one in containers if headlines_in(one) and len(one.lines) > 1]
-    declared = [one for one in headlined if one.tag == "article"]
-    declared = declared or [one for one in around if one.tag in ("article", "main")][-1:]
-    if declared:
-        return max(declared, key=content_in).lines
-
-    holder = next((one for one in reversed(around) if len(one.lines) > 1), elements[0])
-    # Content that is spread out may be a story and then, past a row of links, its readers' replies.
-    for story in reversed(headlined):
-        is_part = holder.first <= story.first and story.stop < holder.stop
-        if is_part and not eligible[story.stop] and content_in(story) > content_in(holder) / 4:
-            return story.lines
-    if holder.tag in ("", "html", "body"):
-        first, stop = _content_regions(lines, content)
+    """The lines from ``first`` to ``stop``, widened to the element that they are the content of."""
+    around = [
+        element
+        for element in _ancestors(lines[first].block)
+        if element.tag in CONTAINERS and element.stop >= stop and len(element.lines) > 1
+    ]
+    holder = next((one for one in around if one.tag == "article"), [*around, elements[0]][0])
+    if holder.tag in _PAGE:
+        first -= _siblings(lines[first::-1])
+        stop += _siblings(lines[stop - 1 :])
     else:
         parts = [element for element in elements if _are_parts_alike(element, holder)]
         first, stop = parts[0].first, parts[-1].stop
     # The headline may stand a little above the element, with a byline or a lead in between.
-    above = takewhile(eligible.item, range(first, max(-1, first - _HEADLINE_LINES), -1))
+    above = takewhile(kept.item, range(first, max(-1, first - _HEADLINE_LINES), -1))
     return range(next((line for line in above if lines[line].block.tag == "h1"), first), stop)
 
 
+def _ancestors(element: Element | None) -> Iterator[Element]:
+    while element:
+        yield element
+        element = element.parent
+
+
 def _are_parts_alike(one: Element, other: Element) -> bool:
     """Whether two elements are sections of one whole, as siblings of the same class are."""
     alike = (one.parent, one.tag, one.classes) == (other.parent, other.tag, other.classes)
-    return one is other or (alike and (one.tag == "section" or bool(one.classes)))
+    is_part = one.tag == "section" or (one.tag != "article" and bool(one.classes))
+    return one is other or (alike and is_part)
 
 
-def _content_regions(lines: list[Line], content: np.ndarray) -> tuple[int, int]:
-    """For pages with no element around the article: the runs of sibling blocks that hold content.
-
-    Smoothing lifts the lines beside the article too, so a run has to hold a fair part of it.
-    """
-    parents = [line.block if line.block.tag in CONTAINERS else line.block.parent for line in lines]
-    runs = run_offsets(np.array([id(parent) for parent in parents]))
-    held = np.add.reduceat(content, runs[:-1])
-    filled = np.flatnonzero(held >= held.max() / 5)
-    return int(runs[filled[0]]), int(runs[filled[-1] + 1])
+def _siblings(lines: list[Line]) -> int:
+    """How many lines in a row share the box of the first."""
+    return len(list(takewhile(lambda line: box_of(line) is box_of(lines[0]), lines))) - 1

@@ -1,11 +1,20 @@
 """All pages here are made up."""
 
+from math import exp, sqrt
+from statistics import pvariance
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from billsentry.llm.main_text import extract_main_text, high_cluster, main_text, smooth
+from billsentry.llm.main_text import (
+    content_lines,
+    extract_main_text,
+    high_cluster,
+    main_text,
+    smooth,
+)
 from tests.builders import bag
 from tests.llm.corpus import with_clashes
 from tests.llm.pages import ARTICLE_WORD, PageBuilder
@@ -40,6 +49,14 @@ LAYOUTS = {
         <p hidden>Hidden</p><p style="display: none">Hidden</p><!-- note -->{BODY}{MENU}
         <form><label>Your mail</label><button>Send</button></form></article>""",
     "left open": f"<nav>{MENU}</nav><article>{ARTICLE.replace('</p>', '<b>')}</i></span>",
+    "tagged": f'<h1>Flood</h1><article class="post tag-social-media">{BODY}</article>',
+    "qualified": f'<div class="content has-sidebar"><article><h2>Flood</h2>{BODY}</article></div>',
+    "misnamed": f'<div>{MENU}</div><h1>Flood</h1><div class="widget">{BODY}</div>',
+    "related work": f"""<article><h1>Flood</h1><p>{FIRST}<p>No.</p><section id="related-work">
+        <h2>Later</h2><p>{LAST}<p>The end.</section></article>""",
+    "headed comments": f"""<article>{ARTICLE}<section><h3>Comments</h3>
+        <article><p>{CHATTER}</p></article></section></article>""",
+    "nested comments": f"<article>{ARTICLE}{f'<article><p>{CHATTER}</p></article>' * 9}</article>",
 }
 
 
@@ -68,6 +85,49 @@ def test_short_paragraphs_with_a_link_are_no_teasers():
         assert main_text(f"<div>{html}</div>") == f"{FIRST}See this map. {LAST}".strip()
 
 
+def test_named_words_and_linked_entries_of_an_article_stay():
+    price = '<p>It closed at <span class="share-price">ten dollars</span> today.</p>'
+    entries = '<li>See <a href="/">the report</a><li><a href="/">Maps</a><li>Notes'
+    html = f"{MENU}<article>{ARTICLE}{price}<ul>{entries}</ul></article>"
+    assert main_text(html) == f"{TEXT} It closed at ten dollars today. See the report Maps Notes"
+
+
+def test_without_any_sign_the_clusters_decide(monkeypatch):
+    chrome = "<div><div><b>Home</b></div><div><b>News</b><i>Sport</i></div></div>" * 3
+    html = f"<div>{chrome}<div>{ARTICLE}</div>{chrome}</div>"
+    assert main_text(html) == TEXT
+    monkeypatch.setattr("billsentry.llm.main_text.high_cluster", lambda values: values >= 0)
+    assert "Home" in main_text(html) and "Section" in main_text(LAYOUTS["semantic"])
+
+
+def test_of_regions_that_tie_the_first_is_the_article():
+    one, other = (f"<div><p>{text}</p><p>{text}</p></div>" for text in (LAST, LAST.upper()))
+    assert main_text(one + MENU + other) == (LAST * 2).strip()
+    assert main_text(other + MENU + one) == (LAST * 2).strip().upper()
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_content_lines_are_those_of_plain_smoothing_and_clustering(seed):
+    random = np.random.default_rng(seed)
+    ratios = random.uniform(0, np.repeat(random.choice([3, 120], 8), 5))
+    bell = {step: exp(-(step**2) / 2) for step in range(-3, 4)}
+    smoothed = [
+        sum(bell.get(other - line, 0) * ratio for other, ratio in enumerate(ratios))
+        / sum(bell.values())
+        for line in range(40)
+    ]
+    ordered = sorted([0, *smoothed])
+
+    def spread(cut: int) -> float:
+        return sum(len(p) * pvariance(map(sqrt, p)) for p in (ordered[:cut], ordered[cut:]))
+
+    cut = min(range(1, 41), key=spread)
+    threshold = (ordered[cut - 1] + ordered[cut]) / 2 if cut > 1 else 0
+    high, content = content_lines(ratios, 1.0)
+    assert high.tolist() == [value >= threshold for value in smoothed]
+    assert content.tolist() == [min(pair) >= threshold for pair in zip(ratios, smoothed)]
+
+
 def test_a_body_with_a_long_list_of_links_is_no_sidebar():
     assert main_text(f"<div><h1>Flood</h1><div>{BODY}{MENU * 3}</div></div>") == TEXT
 
