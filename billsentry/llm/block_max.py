@@ -1,14 +1,19 @@
-"""Exact nearest neighbours by TF-IDF cosine, from a block-max inverted index (Ding, Suel 2011)."""
+"""Exact nearest neighbours by cosine, from a block-max inverted index (Ding and Suel, 2011)."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
-from billsentry.llm.arrays import offsets_of, owners, ranges
+from billsentry.llm.arrays import offsets_of, owners, portions, ranges
 
 # Cosines are rounded to this many places, so that the order of additions cannot break a tie.
-_PLACES = 12
+PLACES = 12
+
+# Postings that fill this share of their block are stored as a row of a matrix.
+_DENSE_SHARE = 1 / 16
+# Numbers that a search holds at a time, about.
+_WORKING_CELLS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -19,86 +24,126 @@ class SparseVectors:
     weights: np.ndarray
     offsets: np.ndarray
 
-    @classmethod
-    def tf_idf(
-        cls, terms: pa.ListArray, counts: pa.ListArray, idf: np.ndarray, rest: float
-    ) -> "SparseVectors":
-        """Unit vectors of ``(1 + ln count) * idf``. Terms whose ``idf`` is zero are left out.
-
-        Each vector also has the weight ``rest`` in a dimension of its own, which counts for its
-        length but need not be stored, as no other vector shares it.
-        """
-        offsets = offsets_of(terms.value_lengths().to_numpy())
-        terms = terms.flatten().to_numpy().astype(np.int64)
-        weights = (1 + np.log(counts.flatten().to_numpy())) * idf[terms]
-        used = weights > 0
-        terms, weights, offsets = terms[used], weights[used], offsets_of(used)[offsets]
-        row = owners(offsets)
-        lengths = np.sqrt(np.bincount(row, weights * weights) + rest * rest)
-        return cls(terms, weights / lengths[row], offsets)
-
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
-    def __getitem__(self, row: int) -> tuple[np.ndarray, np.ndarray]:
-        entries = slice(self.offsets[row], self.offsets[row + 1])
-        return self.terms[entries], self.weights[entries]
+    def take(self, rows: np.ndarray | slice) -> "SparseVectors":
+        sizes = np.diff(self.offsets)[rows]
+        entries = ranges(self.offsets[:-1][rows], sizes)
+        return SparseVectors(self.terms[entries], self.weights[entries], offsets_of(sizes))
+
+    def lengths(self) -> np.ndarray:
+        return np.sqrt(np.bincount(owners(self.offsets), self.weights**2, len(self)))
+
+    def unit(self) -> "SparseVectors":
+        lengths = np.repeat(self.lengths(), np.diff(self.offsets))
+        return SparseVectors(self.terms, self.weights / lengths, self.offsets)
+
+
+class Neighbours(NamedTuple):
+    """Pairs of a ``query`` and an ``example`` with their ``cosine``, by query and nearest first."""
+
+    query: np.ndarray
+    example: np.ndarray
+    cosine: np.ndarray
 
 
 class BlockMaxIndex:
     """Postings by term, cut into blocks of examples, with the largest weight in each block.
 
     A query's weights times these maxima bound its cosine with anything in a block. Examples are
-    laid out by their heaviest term, which makes the bounds tight. A term has a cell only in the
-    blocks where it occurs, so the index grows with the postings however wide the vocabulary is.
+    laid out by their commonest and their heaviest term, so a block is mostly of one language and
+    the bounds rule out the others. A term has a cell only in the blocks where it occurs, so the
+    index grows with the postings however wide the vocabulary is.
     """
 
-    def __init__(self, examples: SparseVectors, n_terms: int, block_size: int = 64):
-        example = owners(examples.offsets)
+    def __init__(self, examples: SparseVectors, n_terms: int, block_size: int = 512):
+        example, terms = owners(examples.offsets), examples.terms
         filled = np.flatnonzero(np.diff(examples.offsets))
-        heaviest = np.lexsort([-examples.weights, example])[examples.offsets[filled]]
-        self._example_in = filled[np.argsort(examples.terms[heaviest], kind="stable")]
-        slot_of = np.zeros(len(examples), np.int64)
-        slot_of[self._example_in] = np.arange(len(filled))
-
-        n_blocks = len(filled) // block_size + 1
-        cell = examples.terms * n_blocks + slot_of[example] // block_size
-        postings = np.argsort(cell, kind="stable")
-        self._slots, self._weights = slot_of[example[postings]], examples.weights[postings]
-        cells, self._starts, self._sizes = np.unique(
-            cell[postings], return_index=True, return_counts=True
+        leading = [
+            terms[np.lexsort([-merit, example])[examples.offsets[filled]]]
+            for merit in (examples.weights, np.bincount(terms)[terms])
+        ]
+        self._example_in = filled[np.lexsort(leading)]
+        self._shape = n_blocks, _ = len(filled) // block_size + 1, block_size
+        slot = np.zeros(len(examples), np.int32)
+        slot[self._example_in] = np.arange(len(filled))
+
+        order = np.lexsort([slot[example], terms])
+        slot, weights = slot[example[order]], examples.weights[order]
+        cells, starts, sizes = np.unique(
+            terms[order] * n_blocks + slot // block_size, return_index=True, return_counts=True
         )
-        self._maxima = np.maximum.reduceat(self._weights, self._starts)
-        self._blocks = cells % n_blocks
-        self._first_cell = np.searchsorted(cells, np.arange(n_terms + 1) * n_blocks)
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-        """The ``k`` examples with the highest positive cosine, and those cosines.
-
-        Ties go to the earlier example. Blocks are read best bound first, in growing waves, until
-        no bound that is left reaches the ``k``-th cosine.
+        (term, block), maxima = np.divmod(cells, n_blocks), np.maximum.reduceat(weights, starts)
+        dense = sizes > max(1, _DENSE_SHARE * block_size)
+
+        listed = np.repeat(~dense, sizes)
+        self._slots, self._weights = slot[listed], weights[listed]
+        self._postings = offsets_of(sizes[~dense]).astype(np.int32)
+        self._blocks, self._maxima = block[~dense].astype(np.int32), maxima[~dense]
+        self._first_cell = np.searchsorted(term[~dense], np.arange(n_terms + 1)).astype(np.int32)
+
+        # Terms without a dense cell share the last column, whose maxima are zero.
+        common = np.unique(term[dense])
+        self._column = np.full(n_terms, len(common), np.int32)
+        self._column[common] = np.arange(len(common))
+        self._dense_maxima = np.zeros((len(common) + 1, n_blocks))
+        self._dense_maxima[self._column[term[dense]], block[dense]] = maxima[dense]
+        self._matrices = []
+        for own in (np.flatnonzero(dense & (block == number)) for number in range(n_blocks)):
+            postings, matrix = ranges(starts[own], sizes[own]), np.zeros((len(own), block_size))
+            matrix[owners(offsets_of(sizes[own])), slot[postings] % block_size] = weights[postings]
+            self._matrices.append((self._column[term[own]], matrix))
+
+    def nearest(self, queries: SparseVectors, k: int) -> Neighbours:
+        """The ``k`` examples with the highest positive cosine for each unit vector.
+
+        Ties go to the earlier example. The block with the best bound is read first, and then only
+        those whose bound reaches its ``k``-th cosine.
         """
-        best, cosines, wave = np.zeros(0, np.int64), np.zeros(0), 8
-        if not len(terms):
-            return best, cosines
+        cells = np.prod(self._shape) + len(self._dense_maxima) + np.diff(queries.offsets)
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        for rows in portions(cells, _WORKING_CELLS):
+            scores = self._scores(queries.take(rows), k)
+            query, slot = np.nonzero(scores >= _floor(scores, k))
+            example, cosine = self._example_in[slot], scores[query, slot].round(PLACES)
+            order = np.lexsort([example, -cosine, query])
+            best = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
+            found.append((rows.start + query[best], example[best], cosine[best]))
+        return Neighbours(*map(np.concatenate, zip(*found)))
+
+    def _scores(self, queries: SparseVectors, k: int) -> np.ndarray:
+        """The cosine of each query with each slot, or zero where its block is ruled out."""
+        n, (n_blocks, block_size), terms = len(queries), self._shape, queries.terms
+        query, common = owners(queries.offsets), np.zeros((len(self._dense_maxima), n))
+        common[self._column[terms], query] = queries.weights
         n_cells = self._first_cell[terms + 1] - self._first_cell[terms]
-        cells, weights = ranges(self._first_cell[terms], n_cells), np.repeat(weights, n_cells)
-        blocks = self._blocks[cells]
-        bounds = np.bincount(blocks, weights * self._maxima[cells])
-        waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
-        while len(waiting):
-            read = np.bincount(waiting[:wave], minlength=len(bounds))[blocks] > 0
-            found, scores = self._score(cells[read], weights[read])
-            best, cosines = np.append(best, found), np.append(cosines, scores)
-            top = np.lexsort([best, -cosines])[:k]
-            best, cosines, waiting, wave = best[top], cosines[top], waiting[wave:], 4 * wave
-            if len(best) == k:
-                waiting = waiting[bounds[waiting] >= cosines[-1] - 10.0**-_PLACES]
-        return best, cosines
-
-    def _score(self, cells: np.ndarray, weights: np.ndarray) -> tuple:
-        sizes = self._sizes[cells]
-        postings = ranges(self._starts[cells], sizes)
-        slots, place = np.unique(self._slots[postings], return_inverse=True)
-        products = self._weights[postings] * np.repeat(weights, sizes)
-        return self._example_in[slots], np.bincount(place, products).round(_PLACES)
+        cell = ranges(self._first_cell[terms], n_cells)
+        query, weight = np.repeat(query, n_cells), np.repeat(queries.weights, n_cells)
+        place = query * n_blocks + self._blocks[cell]
+        bounds = np.bincount(place, weight * self._maxima[cell], n * n_blocks).reshape(n, -1)
+        bounds = bounds + common.T @ self._dense_maxima
+        scores = np.zeros((n, *self._shape))
+
+        def read(wanted: np.ndarray) -> None:
+            for block in np.flatnonzero(wanted.any(axis=0)):
+                rows, (columns, matrix) = np.flatnonzero(wanted[:, block]), self._matrices[block]
+                scores[rows, block] = common[columns].take(rows, axis=1).T @ matrix
+            chosen = np.flatnonzero(wanted.ravel()[place])
+            starts = self._postings[cell[chosen]]
+            sizes = self._postings[cell[chosen] + 1] - starts
+            postings = ranges(starts, sizes)
+            slots = np.repeat(query[chosen] * n_blocks * block_size, sizes) + self._slots[postings]
+            products = np.repeat(weight[chosen], sizes) * self._weights[postings]
+            np.add.at(scores.ravel(), slots, products)
+
+        first = np.arange(n_blocks) == bounds.argmax(axis=1, keepdims=True)
+        read(first)
+        read(~first & (bounds >= _floor(scores[first], k)))
+        return scores.reshape(n, -1)
+
+
+def _floor(scores: np.ndarray, k: int) -> np.ndarray:
+    """For each row, the least positive score that may still tie with its ``k``-th best."""
+    kth = np.partition(scores, -k)[:, [-k]] if k <= scores.shape[1] else np.zeros((len(scores), 1))
+    return np.maximum(kth - 10.0**-PLACES, 10.0**-PLACES)

@@ -1,32 +1,31 @@
 """Toxicity scores from the votes of a document's nearest labelled examples.
 
-A few words make a long text toxic, so over the whole vocabulary its neighbours would be texts on
-the same topic. Vectors therefore share only the terms that the examples show to go with toxicity.
-All other words of a text count as one term that is its alone. So a single stray match is a weak
-one, and as that term's weight is fixed, padding a text hides nothing.
+Texts are compared whole, by the exact cosine of their vectors of ``(1 + ln count) * idf``. A few
+words make a long text toxic, so by these weights alone its neighbours are mostly texts on the same
+topic. The terms that the examples show to go with toxicity can therefore be given more weight.
 """
 
-from dataclasses import dataclass, replace
-from functools import cached_property, partial
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from billsentry.llm.arrays import Batches, as_lists, offsets_of, owners, text_portions
-from billsentry.llm.block_max import BlockMaxIndex, SparseVectors
+from billsentry.llm.arrays import Batches, as_lists, offsets_of, owners, pack, text_portions, unpack
+from billsentry.llm.block_max import PLACES, BlockMaxIndex, SparseVectors
 from billsentry.llm.documents import KEY, keyed_texts, let, words
 from billsentry.llm.words import split_terms
 from billsentry.operators.joins import lookup
 from billsentry.session import stage_table
 
-# A term counts if it is this many times likelier in toxic examples, with this G statistic.
+Numbers = Column | np.ndarray
+
+# A term is telling if it is this many times likelier in toxic examples, with this G statistic.
 MIN_LIKELIHOOD_RATIO = 8.0
 MIN_G_STATISTIC = 16.0
-# The weight of the term that stands for the rest of a text: about that of five telling terms added.
-REST_WEIGHT = 25.0
 # The weight of the vote that the overall share of toxic examples casts for every document.
 PRIOR_VOTE = 0.1
 # One example in this many is set aside to calibrate the scores.
@@ -36,8 +35,9 @@ _CURVE_PULL = 0.05
 _SHINGLE_WORDS = 5
 # Examples fall in four kinds: clean or toxic, and not set aside or set aside.
 _KINDS = ("clean", "toxic", "clean_aside", "toxic_aside")
-_SCORES = (
-    "doc_id long, digest long, score double, terms array<string>,"
+_BAGS = "doc_id long, digest long, kind int, postings long, terms binary, counts binary"
+_FOUND = (
+    "doc_id long, digest long, length double, terms array<string>,"
     " neighbours array<struct<doc_id: long, toxic: boolean, cosine: double>>"
 )
 
@@ -46,88 +46,126 @@ def toxicity_scores(
     docs: DataFrame,
     labels: DataFrame,
     neighbours: int = 15,
+    emphasis: bool = True,
     max_examples: int = 50_000,
-    max_terms: int | None = None,
+    max_postings: int = 1_500_000,
 ) -> DataFrame:
     """One row per row of ``docs``: its key, a ``score`` from 0 to 1, and the evidence for it.
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1; rows with a null are ignored. The examples are
-    up to ``max_examples`` labelled texts, picked by hash, which bounds the index that every task
-    gets. The vocabulary is all their telling terms, unless the caller asks for only the best
-    ``max_terms``. Copies of a text are one example, which is toxic if any label says so. Document
-    frequencies cover all of ``docs``.
-
-    The nearest ``neighbours`` examples by exact cosine vote with the square of it, and a logistic
-    curve turns the vote into a probability. Ties go to the smaller digest. The evidence is these
-    ``neighbours`` and the document's ``terms`` from the vocabulary.
-
-    A score depends on the text alone. One without such terms, as a null or empty one is, gets the
-    rate of toxicity among examples without any. Repeated rows score alike, and other columns are
-    ignored. Without any toxic example every score is zero.
+    up to ``max_examples`` labelled texts, picked by hash. Copies of a text are one example, which
+    is toxic if any label says so. With ``emphasis``, the weight of a telling term is multiplied by
+    the log likelihood ratio of its going with toxicity; without, vectors are plain TF-IDF.
+    Document frequencies cover all of ``docs``, and a vector's length all its terms.
+
+    The index, which every task gets, takes examples in the same order up to ``max_postings``
+    distinct terms summed over them, except any that has a tenth of that alone.
+
+    The nearest ``neighbours`` examples each cast a :func:`vote`, and a logistic curve turns the
+    outcome into a probability. Ties go to the smaller digest. The evidence is these ``neighbours``
+    and the document's telling ``terms``.
+
+    A score depends on the text alone, which counts whole however long. One that shares no term with
+    an example, as a null or empty one, is scored by the share of toxic examples. Repeated rows
+    score alike, other columns are ignored, and an empty table gives no rows. Without any toxic
+    example every score is zero.
     """
     texts = keyed_texts(docs)
-    examples = stage_table(_examples(texts, labels, max_examples), "toxicity-examples")
-    terms = _telling_terms(examples, max_terms)
-    vocabulary = terms["term"].combine_chunks()
+    examples = _examples(texts, labels, max_examples).mapInArrow(_example_bags, _BAGS)
+    examples = _with_indexed(stage_table(examples, "toxicity-examples"), max_postings)
+    indexed = examples.where("indexed").toArrow().sort_by("digest")
+    hashes, offsets = unpack(indexed["terms"].combine_chunks(), np.int64)
+    vocabulary, terms = np.unique(hashes, return_inverse=True)
+    counted = SparseVectors(terms, unpack(indexed["counts"].combine_chunks(), np.int32)[0], offsets)
 
-    counts = stage_table(_term_counts(texts, vocabulary), "term-counts")
-    frequency = np.zeros(len(vocabulary))
-    for term, documents in counts.select(F.explode("terms")).groupBy("col").count().collect():
-        frequency[term] = documents
-    idf = np.log((1 + counts.count()) / (1 + frequency)) + 1
+    idf, rests = _corpus_weights(texts, vocabulary)
+    evidence, evidence_without_aside = _telling_terms(examples, vocabulary)
+    kinds, ids = indexed["kind"].to_numpy(), indexed["doc_id"].combine_chunks()
 
-    indexed = _term_counts(examples, vocabulary).toArrow().sort_by("digest")
-    voters = _Voters(indexed, idf, neighbours)
-    curve = replace(voters, idf=idf * terms["without_aside"].to_numpy()).calibration()
-    return counts.mapInArrow(partial(_scores, voters, curve, vocabulary), _SCORES)
+    def voters(statistics: np.ndarray) -> _Voters:
+        weights = idf * np.maximum(emphasis * statistics / 2, 1)
+        index = BlockMaxIndex(_weighted(counted, weights).unit(), len(vocabulary))
+        return _Voters(index, ids, kinds % 2 == 1, vocabulary, weights, statistics > 0, neighbours)
 
+    curve = voters(evidence_without_aside).calibration(counted, np.flatnonzero(kinds >= 2))
+    electorate = voters(evidence)
+    found = texts.mapInArrow(electorate.search, _FOUND).withColumn("document", F.xxhash64(*KEY))
+    return _scored(lookup(found, rests, ["document"], "left"), electorate.prior, *curve)
 
-@dataclass(frozen=True)
-class _Voters:
-    """The examples as an index that votes."""
 
-    examples: pa.Table
-    idf: np.ndarray
-    neighbours: int
+def vote(cosine: Numbers) -> Numbers:
+    """The weight of a neighbour, which falls with the square of its distance. A copy's is 100."""
+    return cosine * cosine / (1.01 - cosine * cosine)
 
-    @cached_property
-    def toxic(self) -> np.ndarray:
-        return self.examples["kind"].to_numpy() % 2 == 1
 
-    @cached_property
-    def prior(self) -> float:
-        return self.toxic.sum() / (len(self.toxic) + 1)
+class _Bags:
+    """The distinct terms of each text of a batch, with their ``counts``."""
 
-    @cached_property
-    def vectors(self) -> SparseVectors:
-        return self.vectors_of(self.examples)
+    def __init__(self, texts: pa.Array):
+        found = split_terms(texts)
+        size = max(1, len(found.vocabulary))
+        pairs, self.counts = np.unique_counts(owners(found.offsets) * size + found.codes)
+        self.offsets = np.searchsorted(pairs, np.arange(len(texts) + 1) * size)
+        self.spellings, self.codes = found.vocabulary, pairs % size
+        spelled = found.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        self.hashes = np.fromiter(map(xxh3_64_intdigest, spelled), np.uint64).view(np.int64)
 
-    @cached_property
-    def index(self) -> BlockMaxIndex:
-        return BlockMaxIndex(self.vectors, len(self.idf))
+    def numbers_in(self, vocabulary: np.ndarray) -> np.ndarray:
+        """The place of each entry's term among these sorted hashes, or -1."""
+        places = np.searchsorted(vocabulary, self.hashes)
+        return np.where(np.append(vocabulary, 0)[places] == self.hashes, places, -1)[self.codes]
 
-    def vectors_of(self, counted: pa.Table) -> SparseVectors:
-        terms, counts = (counted[name].combine_chunks() for name in ("terms", "counts"))
-        return SparseVectors.tf_idf(terms, counts, self.idf, REST_WEIGHT)
 
-    def odds(self, nearest: np.ndarray, cosines: np.ndarray) -> float:
-        """The weight of the votes for toxic over that of the votes for clean."""
-        weights, toxic = cosines * cosines, self.toxic[nearest]
-        in_favour = weights[toxic].sum() + PRIOR_VOTE * self.prior
-        return in_favour / (weights[~toxic].sum() + PRIOR_VOTE * (1 - self.prior))
+@dataclass(frozen=True)
+class _Voters:
+    """The indexed examples, and the ``weights`` of the terms in their ``vocabulary``."""
+
+    index: BlockMaxIndex
+    ids: pa.Array
+    toxic: np.ndarray
+    vocabulary: np.ndarray
+    weights: np.ndarray
+    is_telling: np.ndarray
+    neighbours: int
 
-    def calibration(self) -> tuple[float, float]:
+    @property
+    def prior(self) -> float:
+        return float(self.toxic.sum() / (len(self.toxic) + 1))
+
+    def calibration(self, counted: SparseVectors, aside: np.ndarray) -> tuple[float, float]:
         """The curve that best maps the odds of the examples set aside to their labels.
 
         Each is voted on by all examples but itself.
         """
-        aside = np.flatnonzero(self.examples["kind"].to_numpy() >= 2) if self.prior else []
-        odds = []
-        for example in aside:
-            nearest, cosines = self.index.nearest(*self.vectors[example], self.neighbours + 1)
-            others = np.flatnonzero(nearest != example)[: self.neighbours]
-            odds.append(self.odds(nearest[others], cosines[others]))
-        return logistic_curve(np.log(odds), self.toxic[aside])
+        aside = aside if self.prior else aside[:0]
+        queries = _weighted(counted.take(aside), self.weights).unit()
+        found = self.index.nearest(queries, self.neighbours + 1)
+        query, example, cosine = (part[found.example != aside[found.query]] for part in found)
+        counts = np.arange(len(query)) - np.searchsorted(query, query) < self.neighbours
+        votes = np.bincount(2 * query + self.toxic[example], vote(cosine) * counts, 2 * len(aside))
+        return logistic_curve(np.log(_odds(votes[1::2], votes[::2], self.prior)), self.toxic[aside])
+
+    def search(self, batches: Batches) -> Batches:
+        """Each text's neighbours, as if it had only the ``length`` of its indexed terms."""
+        for batch in text_portions(batches):
+            bags = _Bags(batch["text"])
+            terms = bags.numbers_in(self.vocabulary)
+            known, telling = terms >= 0, np.append(self.is_telling, False)[terms]
+            offsets = offsets_of(known)[bags.offsets]
+            counted = SparseVectors(terms[known], bags.counts[known], offsets)
+            vectors = _weighted(counted, self.weights)
+            query, example, cosine = self.index.nearest(vectors.unit(), self.neighbours)
+            evidence = pa.record_batch(
+                {"doc_id": self.ids.take(example), "toxic": self.toxic[example], "cosine": cosine}
+            )
+            spelled = bags.spellings.take(bags.codes[telling])
+            firsts = np.searchsorted(query, np.arange(len(batch) + 1))
+            yield pa.record_batch(
+                {name: batch[name] for name in KEY}
+                | {"length": vectors.lengths()}
+                | {"terms": as_lists(spelled, offsets_of(telling)[bags.offsets])}
+                | {"neighbours": as_lists(evidence.to_struct_array(), firsts)}
+            )
 
 
 def logistic_curve(log_odds: np.ndarray, outcomes: np.ndarray) -> tuple[float, float]:
@@ -181,42 +219,69 @@ def _examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFra
     )
 
 
-def _telling_terms(examples: DataFrame, max_terms: int | None) -> pa.Table:
-    """The vocabulary, and whether each term would be in it ``without_aside`` examples."""
+def _example_bags(batches: Batches) -> Batches:
+    for batch in text_portions(batches):
+        bags = _Bags(batch["text"])
+        yield pa.record_batch(
+            {name: batch[name] for name in (*KEY, "kind")}
+            | {"postings": np.diff(bags.offsets)}
+            | {"terms": pack(bags.hashes[bags.codes], bags.offsets)}
+            | {"counts": pack(bags.counts.astype(np.int32), bags.offsets)}
+        )
+
+
+def _with_indexed(examples: DataFrame, max_postings: int) -> DataFrame:
+    """Add whether each example is ``indexed``. The window sees at most ``max_examples`` sizes."""
+    fits = F.col("postings") <= max_postings // 10
+    last = (
+        examples.where(fits)
+        .select("digest", F.sum("postings").over(Window.orderBy("digest")).alias("total"))
+        .agg(F.max(F.when(F.col("total") <= max_postings, F.col("digest"))))
+        .first()[0]
+    )
+    is_early = F.coalesce(F.col("digest") <= F.lit(last), F.lit(False))
+    return examples.withColumn("indexed", fits & is_early)
+
+
+def _telling_terms(examples: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
+    """The :func:`_evidence` of each indexed term: by all examples, and without those set aside."""
     sizes = dict(examples.groupBy("kind").count().collect())
     n_clean, n_toxic, n_clean_aside, n_toxic_aside = (sizes.get(kind, 0) for kind in range(4))
     clean, toxic, clean_aside, toxic_aside = (F.sum(name) for name in _KINDS)
     overall = _evidence(
         toxic + toxic_aside, clean + clean_aside, n_toxic + n_toxic_aside, n_clean + n_clean_aside
     )
+    tallies = ", ".join(f"{name} long" for name in ("term", *_KINDS, "indexed"))
     telling = (
-        examples.mapInArrow(_tally, "term string, " + ", ".join(f"{kind} long" for kind in _KINDS))
+        examples.mapInArrow(_tally, tallies)
         .groupBy("term")
         .agg(
-            overall.alias("evidence"),
-            (_evidence(toxic, clean, n_toxic, n_clean) >= MIN_G_STATISTIC).alias("without_aside"),
+            overall.alias("overall"),
+            _evidence(toxic, clean, n_toxic, n_clean).alias("without_aside"),
+            F.sum("indexed").alias("postings"),
         )
-        .where(F.col("evidence") >= MIN_G_STATISTIC)
+        .where("overall + without_aside > 0 AND postings > 0")
         .toArrow()
     )
-    return telling.sort_by([("evidence", "descending"), ("term", "ascending")])[:max_terms]
+    statistics = np.zeros((2, len(vocabulary)))
+    places = np.searchsorted(vocabulary, telling["term"])
+    statistics[:, places] = telling["overall"].to_numpy(), telling["without_aside"].to_numpy()
+    return statistics
 
 
 def _tally(batches: Batches) -> Batches:
-    """For each term of a batch, the examples of each kind that have it."""
-    for batch in text_portions(batches):
-        found = split_terms(batch["text"])
-        size = len(found.vocabulary)
-        row, term = np.divmod(np.unique_counts(owners(found.offsets) * size + found.codes)[0], size)
-        kinds = batch["kind"].to_numpy()[row]
-        yield pa.record_batch(
-            {"term": found.vocabulary}
-            | {name: np.bincount(term[kinds == n], minlength=size) for n, name in enumerate(_KINDS)}
-        )
+    """For each term of a batch, the examples of each kind, and the indexed ones, that have it."""
+    for batch in filter(len, batches):
+        hashes, offsets = unpack(batch["terms"], np.int64)
+        (terms, term), example = np.unique(hashes, return_inverse=True), owners(offsets)
+        chosen = {name: batch["kind"].to_numpy() == kind for kind, name in enumerate(_KINDS)}
+        chosen["indexed"] = np.array(batch["indexed"])
+        tallies = (np.bincount(term[own[example]], minlength=len(terms)) for own in chosen.values())
+        yield pa.record_batch([terms, *tallies], ["term", *chosen])
 
 
 def _evidence(toxic: Column, clean: Column, n_toxic: int, n_clean: int) -> Column:
-    """The G statistic of a term in so many toxic and clean examples; 0 unless it leans toxic."""
+    """The G statistic of a term in so many toxic and clean examples; 0 unless it is telling."""
 
     def entropy(*counts: Column) -> Column:
         total = sum(counts)
@@ -224,48 +289,74 @@ def _evidence(toxic: Column, clean: Column, n_toxic: int, n_clean: int) -> Colum
 
     apart = entropy(toxic, clean) + entropy(n_toxic - toxic, n_clean - clean)
     leans_toxic = toxic * n_clean > MIN_LIKELIHOOD_RATIO * clean * n_toxic
-    return F.when(leans_toxic, 2 * (entropy(F.lit(n_toxic), F.lit(n_clean)) - apart)).otherwise(0.0)
+    statistic = 2 * (entropy(F.lit(n_toxic), F.lit(n_clean)) - apart)
+    return F.when(leans_toxic & (statistic >= MIN_G_STATISTIC), statistic).otherwise(0.0)
 
 
-def _term_counts(texts: DataFrame, vocabulary: pa.Array) -> DataFrame:
-    """Each text replaced by its ``terms`` from the vocabulary and their ``counts``."""
-    size = max(1, len(vocabulary))
+def _corpus_weights(texts: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, DataFrame]:
+    """The idf of the indexed terms, and each ``document``'s squared length in the ``rest``.
 
-    def count(batches: Batches) -> Batches:
-        for batch in text_portions(batches):
-            found = split_terms(batch["text"])
-            term = pc.index_in(found.vocabulary, vocabulary).fill_null(-1).to_numpy()[found.codes]
-            pairs, counts = np.unique_counts((owners(found.offsets) * size + term)[term >= 0])
-            offsets = np.searchsorted(pairs, np.arange(len(batch) + 1) * size)
-            yield (
-                batch.drop_columns("text")
-                .append_column("terms", as_lists((pairs % size).astype(np.int32), offsets))
-                .append_column("counts", as_lists(counts.astype(np.int32), offsets))
-            )
+    Those other terms are as many as the corpus has, so their frequencies stay distributed.
+    """
+    occurrences = stage_table(
+        texts.withColumn("document", F.xxhash64(*KEY)).mapInArrow(
+            partial(_occurrences, vocabulary), "document long, term long, count long, terms long"
+        ),
+        "term-occurrences",
+    )
+    n_documents, is_indexed = texts.count(), F.col("document").isNull()
+    totals = occurrences.where(is_indexed).groupBy("term").sum("count").toArrow().sort_by("term")
+    idf = np.log((1 + n_documents) / (1 + totals[1].to_numpy())) + 1
+
+    others = occurrences.where(~is_indexed)
+    frequencies = others.groupBy("term").agg(F.count("*").alias("documents"))
+    weight = (1 + F.log("count")) * (F.log((1 + n_documents) / (1 + F.col("documents"))) + 1)
+    # A mean times the number of terms, since a sum would count those of repeated rows again.
+    rest = (F.avg(weight * weight) * F.max("terms")).alias("rest")
+    rests = lookup(others, frequencies, ["term"]).groupBy("document").agg(rest)
+    return idf, stage_table(rests, "vector-rests")
+
+
+def _occurrences(vocabulary: np.ndarray, batches: Batches) -> Batches:
+    """Each document's count of its other terms, and a task's documents with each indexed one."""
+    documents = np.zeros(len(vocabulary), np.int64)
+    for batch in text_portions(batches):
+        bags = _Bags(batch["text"])
+        terms = bags.numbers_in(vocabulary)
+        other = terms < 0
+        documents += np.bincount(terms[~other], minlength=len(vocabulary))
+        row = owners(bags.offsets)[other]
+        yield pa.record_batch(
+            {"document": batch["document"].take(row), "term": bags.hashes[bags.codes[other]]}
+            | {"count": bags.counts[other], "terms": np.bincount(row)[row]}
+        )
+    seen = np.flatnonzero(documents)
+    nulls = pa.nulls(len(seen), pa.int64())
+    yield pa.record_batch(
+        {"document": nulls, "term": vocabulary[seen], "count": documents[seen], "terms": nulls}
+    )
 
-    kept = texts.drop("text").schema.toDDL()
-    return texts.mapInArrow(count, f"{kept}, terms array<int>, counts array<int>")
 
+def _weighted(counted: SparseVectors, weights: np.ndarray) -> SparseVectors:
+    tf_idf = (1 + np.log(counted.weights)) * weights[counted.terms]
+    return SparseVectors(counted.terms, tf_idf, counted.offsets)
 
-def _scores(
-    voters: _Voters, curve: tuple[float, float], vocabulary: pa.Array, batches: Batches
-) -> Batches:
-    slope, intercept = curve
-    ids = voters.examples["doc_id"].combine_chunks()
-    for batch in filter(len, batches):
-        vectors = voters.vectors_of(pa.table(batch))
-        found = [voters.index.nearest(*vectors[n], voters.neighbours) for n in range(len(batch))]
-        odds = np.array([voters.odds(*votes) for votes in found]) ** slope * np.exp(intercept)
-        nearest, cosines = map(np.concatenate, zip(*found))
-        evidence = pa.record_batch(
-            {"doc_id": ids.take(nearest), "toxic": voters.toxic[nearest], "cosine": cosines}
-        )
-        offsets = offsets_of([len(examples) for examples, _ in found])
-        yield pa.record_batch(
-            {name: batch[name] for name in KEY}
-            | {
-                "score": odds / (1 + odds),
-                "terms": as_lists(vocabulary.take(vectors.terms), vectors.offsets),
-                "neighbours": as_lists(evidence.to_struct_array(), offsets),
-            }
-        )
+
+def _odds(toxic: Numbers, clean: Numbers, prior: float) -> Numbers:
+    return (toxic + PRIOR_VOTE * prior) / (clean + PRIOR_VOTE * (1 - prior))
+
+
+def _scored(found: DataFrame, prior: float, slope: float, intercept: float) -> DataFrame:
+    """Scale the cosines to each text's whole length, which keeps their order, and let them vote."""
+    scale = F.col("length") / F.hypot("length", F.sqrt(F.coalesce("rest", F.lit(0.0))))
+    scaled = F.transform(
+        "neighbours", lambda one: one.withField("cosine", F.round(one.cosine * scale, PLACES))
+    )
+
+    def votes(toxic: bool) -> Column:
+        side = F.filter("neighbours", lambda one: one.toxic == toxic)
+        return F.aggregate(side, F.lit(0.0), lambda total, one: total + vote(one.cosine))
+
+    odds = _odds(votes(True), votes(False), prior) ** float(slope) * float(np.exp(intercept))
+    score = (1 - 1 / (1 + odds)).alias("score")
+    return found.withColumn("neighbours", scaled).select(*KEY, score, "terms", "neighbours")
