@@ -8,9 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billsentry.llm.documents import KEY, keyed_texts, let, words
+from billsentry.llm.prefix_sums import tier_bits, with_totals_before
 from billsentry.operators.joins import lookup
 from billsentry.session import shuffle_partitions, stage_table
 
+# About this many of a source's last places are given by size instead of by turn.
+_CLOSING_DOCUMENTS = 6
+_QUEUE_ORDER = ("order", *KEY)
+
 
 def plan_curriculum(
     docs: DataFrame, schedule: DataFrame, budget: float = 1.0, max_epochs: int = 3, seed: int = 0
@@ -21,16 +26,18 @@ def plan_curriculum(
     their schedules, but none gets over ``max_epochs`` times its own size; the excess goes to the
     others by weight. A source's documents queue up in a seeded order, epoch after epoch. One is
     read, whole, at the moment when the source's cumulative demand reaches its middle. The last
-    place goes to the document that fits it best, so a source misses its target by at most half a
-    document, and usually by far less.
+    few places go to the documents that fill them best, so a source misses its target by at most
+    half a document, and by under a word if it has many.
 
     The result has the document's key, ``source``, ``size`` in words, ``source_size``, the source's
     ``target`` and ``positions``, the ascending moments from 0 to 1 at which it is read.
 
     Null is a source like any other. Sources without a schedule and null or empty texts are never
     read. Null or negative weights are zero. Repeated rows give one row with their number as
-    ``copies``, and are read together. Other columns are ignored, and nothing depends on row order
-    or partitioning. Only the table of sources passes through a single task.
+    ``copies``, and are read together. A very long text is read whole or not at all, and holds up
+    no other. Ties in the queue go to the smaller key. Other columns are ignored, an empty table
+    gives no rows, and nothing depends on row order or partitioning. Only the table of sources
+    passes through a single task.
     """
     sizes = stage_table(
         keyed_texts(docs, "source")
@@ -39,7 +46,9 @@ def plan_curriculum(
         "document-sizes",
     )
     sizes = sizes.withColumn("load", F.col("size") * F.col("copies"))
-    sources = sizes.groupBy("source").agg(F.sum("load").alias("source_size"))
+    sources = sizes.groupBy("source").agg(
+        F.sum("load").alias("source_size"), F.avg("load").alias("mean_load")
+    )
     sources = lookup(sources, _integrated(schedule), ["source"], "left")
     sources = stage_table(_with_targets(sources, budget, max_epochs), "source-targets")
     queued = lookup(stage_table(_queued(sizes, seed), "source-queues"), sources, ["source"])
@@ -79,40 +88,75 @@ def _queued(sizes: DataFrame, seed: int) -> DataFrame:
 
     A queue is cut into stretches by the leading bits of the order, so no task sorts a source.
     """
-    bits = shuffle_partitions(sizes.sparkSession).bit_length() + 2
     queued = sizes.withColumn("order", F.xxhash64(F.lit(seed), *KEY))
-    queued = queued.withColumn("stretch", F.shiftright("order", 64 - bits))
-    of_source = Window.partitionBy("source").orderBy("stretch")
-    stretches = (
-        queued.groupBy("source", "stretch")
-        .agg(F.sum("load").alias("words"))
-        .withColumn("before", F.sum("words").over(of_source) - F.col("words"))
-    )
-    of_stretch = Window.partitionBy("source", "stretch").orderBy("order", *KEY)
-    queued = queued.withColumn("start", F.sum("load").over(of_stretch) - F.col("load"))
-    return (
-        lookup(queued, stretches, ["source", "stretch"])
-        .withColumn("start", F.col("before") + F.col("start"))
-        .drop("stretch", "words", "before")
-    )
+    queued = queued.withColumn("stretch", F.shiftright("order", 64 - tier_bits(sizes.sparkSession)))
+    queued = with_totals_before(queued, ["load"], ["source"], ["stretch"], _QUEUE_ORDER)
+    return queued.withColumnRenamed("load_before", "start")
 
 
 def _with_last_epoch(queued: DataFrame) -> DataFrame:
-    """Add ``last_start``: the place in the unfinished last epoch, or null if it is not reached."""
+    """Add ``last_start``: the place in the unfinished last epoch, or null if it is not reached.
+
+    The queue is followed until a few documents before the target. The gap that is left is filled
+    by size, each size with the first documents in the queue that have it.
+    """
     start, load, room = F.col("start"), F.col("load"), F.col("room")
-    fits = start + load <= room
-    waiting = queued.where(~fits)
-    gaps = waiting.groupBy("source").agg(F.max(room - start).alias("gap"))
-    misfit = F.struct(F.abs(load - F.col("gap")), "order")
-    closers = (
-        lookup(waiting, stage_table(gaps, "source-gaps"), ["source"])
+    in_turn = start + load <= room - _CLOSING_DOCUMENTS * F.col("mean_load")
+    waiting = queued.where(~in_turn & (load > 0) & (room > 0))
+    sizes = waiting.groupBy("source", "load").agg(
+        F.count("*").alias("documents"), F.max(room - start).alias("gap")
+    )
+    picks = (
+        sizes.withColumn("gap", F.max("gap").over(Window.partitionBy("source")))
         .where(load < 2 * F.col("gap"))
         .groupBy("source", "gap")
-        .agg(F.min_by("order", misfit).alias("closer"))
+        .agg(F.sort_array(F.collect_list(F.struct("load", "documents")), asc=False).alias("sizes"))
+        .withColumn("picks", _closest_fill(F.col("sizes"), F.col("gap")))
+        .select("source", F.inline("picks"))
+    )
+    picked = lookup(waiting, stage_table(picks, "closing-sizes"), ["source", "load"])
+    picked = stage_table(picked.withColumn("peers", F.lit(1)), "closing-candidates")
+    place = room - F.col("gap") + F.col("peers_before") * load
+    closers = (
+        with_totals_before(picked, ["peers"], ["source", "load"], ["stretch"], _QUEUE_ORDER)
+        .where(F.col("peers_before") < F.col("wanted"))
+        .select(*KEY, "source", place.alias("place"))
     )
-    last_start = F.when(fits, start).when(F.col("order") == F.col("closer"), room - F.col("gap"))
-    closed = lookup(queued, stage_table(closers, "source-closers"), ["source"], "left")
-    return closed.withColumn("last_start", last_start)
+    closed = lookup(queued, stage_table(closers, "source-closers"), [*KEY, "source"], "left")
+    return closed.withColumn("last_start", F.when(in_turn, start).otherwise(F.col("place")))
+
+
+def _closest_fill(sizes: Column, gap: Column) -> Column:
+    """The documents ``wanted`` of each ``load``, and the ``gap`` that is open before them.
+
+    A fill takes what fits, largest first, and may end with one document too many. Fills that pass
+    over the largest few are tried too, and the one that misses by least wins.
+    """
+
+    def outcome(miss: Column, picks: Column) -> Column:
+        return F.struct(miss.alias("miss"), picks.alias("picks"))
+
+    def step(fill: Column, size: Column) -> Column:
+        def taking(wanted: Column) -> Column:
+            parts = {"load": size.load, "wanted": wanted, "gap": fill.open.miss}
+            pick = F.struct(*(value.alias(name) for name, value in parts.items()))
+            miss = F.abs(fill.open.miss - wanted * size.load)
+            taken = outcome(miss, F.array_append(fill.open.picks, pick))
+            return F.when(wanted.between(1, size.documents), taken).otherwise(fill.open)
+
+        fitting = F.least(size.documents, F.floor(fill.open.miss / size.load))
+        best = F.least(fill.best, taking(fitting), taking(fitting + 1))
+        return F.struct(taking(fitting).alias("open"), best.alias("best"))
+
+    def without_largest(skipped: Column) -> Column:
+        nothing = outcome(gap, F.array().cast("array<struct<load:long, wanted:long, gap:double>>"))
+        fitting = F.filter(sizes, lambda size: size.load <= gap)
+        offered = F.when(skipped > 0, F.slice(fitting, skipped + 1, F.size(sizes))).otherwise(sizes)
+        empty = F.struct(nothing.alias("open"), nothing.alias("best"))
+        return F.aggregate(offered, empty, step, lambda fill: fill.best)
+
+    skips = F.sequence(F.lit(0), F.lit(_CLOSING_DOCUMENTS))
+    return F.array_min(F.transform(skips, without_largest)).picks
 
 
 def _integrated(schedule: DataFrame) -> DataFrame:

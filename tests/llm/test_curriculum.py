@@ -82,6 +82,14 @@ def test_the_last_place_goes_to_the_best_fit(spark):
     assert sum(row.size * len(row.positions) for row in plan.collect()) == 10_100
 
 
+def test_a_long_document_does_not_block_the_short_ones_behind_it(spark):
+    sizes = [5000] * 8 + [10] * 60
+    docs = documents(spark, [(n, "w " * size, None, "a") for n, size in enumerate(sizes)])
+    plan = plan_curriculum(docs, schedule_of(spark, a=[1.0]), budget=500 / sum(sizes))
+    positions = sorted(position for row in plan.collect() for position in row.positions)
+    assert positions == pytest.approx((np.arange(50) + 0.5) / 50)
+
+
 def test_documents_come_in_order_of_position(spark, rows):
     docs = documents(spark, rows)
     plan = plan_curriculum(docs, source_schedule(docs))

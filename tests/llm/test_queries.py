@@ -1,6 +1,7 @@
 """The corpus queries on empty, odd and sample tables."""
 
 import re
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from hashlib import sha256
 from html import unescape
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 
 from billsentry.llm import queries
 from billsentry.llm.manifest import FIELDS
-from tests.llm.corpus import write_corpus
+from tests.llm.corpus import words_of, write_corpus
 from tests.llm.test_manifest import hashed, plain_leaf, plain_proofs
 from tests.llm.test_repeats import plain_spans
 from tests.llm.test_sharding import plain_shards
@@ -93,6 +94,21 @@ def results(spark, sample_data) -> dict[str, list]:
     return {name: rows for name, (_, rows) in run_all(spark, str(sample_data / "sf0.001")).items()}
 
 
+def test_each_source_is_about_as_near_its_target_as_any_choice_of_documents(results, texts):
+    sources = defaultdict(list)
+    for row in results["curriculum_mix"]:
+        assert row.size == len(words_of(texts[row.doc_id]))
+        sources[row.source, row.source_size, row.target].append(row)
+    for (_, source_size, target), own in sources.items():
+        epochs = int(target // source_size)
+        assert all(row.taken in (epochs * row.size, (epochs + 1) * row.size) for row in own)
+        totals = {epochs * source_size}
+        for row in own:
+            totals |= {total + row.size for total in totals if total < target}
+        least_miss = min(abs(total - target) for total in totals)
+        assert abs(sum(row.taken for row in own) - target) <= least_miss + 0.03 * target
+
+
 def test_passage_digests(results, texts):
     expected = []
     for (doc_id, text), spans in zip(texts.items(), plain_spans(list(texts.values()), 400)):
