@@ -42,39 +42,51 @@ class DeficitRoundRobin:
     """Shares out the room in one window after another among queues of tokens.
 
     Each queue in turn is credited its weight's share of the room that is left. It is served the
-    whole tokens of its credit, and keeps the fraction as its deficit for the next window. A phase
-    lists the tokens that the queues give until the next one runs dry; these are also its weights.
+    whole multiples of ``quantum`` in its credit, and keeps the rest as its deficit for the next
+    window. A phase lists the tokens that the queues give until the next one runs dry; these are
+    also its weights. What is under a quantum at the end of a phase is served queue by queue.
 
     Deficits are exact, so filling a large room leaves the same deficits as filling it window by
     window. That is how a task takes over the deficits of all windows before its own in one step.
     """
 
-    def __init__(self, phases: Phases):
-        self._phases = filter(any, phases)
-        self._weights: Sequence[int] = ()
-        self._left_in_phase = 0
+    def __init__(self, phases: Phases, quantum: int = 1):
+        self._phases, self._quantum = filter(any, phases), quantum
+        self._quanta_left = 0
+        self._weights = self._remainders = self._granted = ()
         self.deficits = [0] * len(phases[0])
 
     def fill(self, room: int) -> list[int]:
         """The tokens that each queue gives to the next ``room`` places; fewer once all are dry."""
         served = [0] * len(self.deficits)
-        while room and self._has_tokens():
-            free = min(room, self._left_in_phase)
-            room, self._left_in_phase = room - free, self._left_in_phase - free
-            waiting = sum(self._weights)
-            for queue, weight in enumerate(self._weights):
-                if weight:
-                    credit = self.deficits[queue] + free * weight
-                    tokens, self.deficits[queue] = divmod(credit, waiting)
-                    served[queue] += tokens
-                    free, waiting = free - tokens, waiting - weight
+        while room and (any(self._granted) or self._grant(room)):
+            for queue, granted in enumerate(self._granted):
+                tokens = min(granted, room)
+                served[queue] += tokens
+                self._granted[queue] -= tokens
+                room -= tokens
         return served
 
-    def _has_tokens(self) -> bool:
-        if not self._left_in_phase:
-            self._weights = next(self._phases, ())
-            self._left_in_phase = sum(self._weights)
-        return self._left_in_phase > 0
+    def _grant(self, room: int) -> bool:
+        """Deal the quanta that fit in ``room``, or one that a later window finishes."""
+        if not self._quanta_left and not any(self._remainders):
+            phase = next(self._phases, ())
+            self._weights = [tokens // self._quantum for tokens in phase]
+            self._remainders = [tokens % self._quantum for tokens in phase]
+            self._quanta_left = sum(self._weights)
+        if not self._quanta_left:
+            self._granted, self._remainders = self._remainders, ()
+            return any(self._granted)
+
+        free, waiting = min(max(1, room // self._quantum), self._quanta_left), sum(self._weights)
+        self._quanta_left -= free
+        self._granted = [0] * len(self.deficits)
+        for queue, weight in enumerate(self._weights):
+            if weight:
+                quanta, self.deficits[queue] = divmod(self.deficits[queue] + free * weight, waiting)
+                self._granted[queue] = quanta * self._quantum
+                free, waiting = free - quanta, waiting - weight
+        return True
 
 
 def mixture_phases(supply: Sequence[int], weights: Sequence[float]) -> Phases:
@@ -103,7 +115,7 @@ def pack_sequences(
     window: int = 4096,
     weights: Mapping[str | None, float] | None = None,
     order: Column | None = None,
-    max_queues: int | None = None,
+    quantum: int = 1,
     task_windows: int = 64,
     stretches: int = 1,
 ) -> DataFrame:
@@ -117,16 +129,17 @@ def pack_sequences(
     Each source, null included, is a queue, and every window holds the queues in proportion to
     ``weights`` to within a few tokens for as long as they last. Without weights the proportions are
     those of the corpus, so all queues last to the end. The work for a window grows with the queues.
-    A caller may trade the mixture for speed by setting ``max_queues``: past that many sources that
-    have a weight or most documents, the others then share one queue.
+    A queue is served ``quantum`` tokens at a time, so that many sources do not shred each other's
+    documents; a window then holds the proportions to within a few quanta.
 
     Within a queue documents keep the order of their partitions, or of the runs of rows that share
     a value of ``order``. In that order the corpus is cut, between documents, into ``stretches`` of
     about equal length. All said above holds for one stretch after the other, with no padding in
     between. So where the documents' mixture drifts, as in a curriculum, the windows follow it.
 
-    A task fills ``task_windows`` windows at a time, which does not change the result. Other columns
-    are ignored.
+    A task fills ``task_windows`` windows at a time, which does not change the result. A very long
+    text spans many windows, and the order leaves no ties. Other columns are ignored, and an empty
+    table gives no windows.
     """
     weights = weights or {}
     encoder = Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
@@ -137,7 +150,7 @@ def pack_sequences(
         (F.lit("") if order is None else order).alias("run"),
         F.spark_partition_id().alias("task"),
     ).drop("digest")
-    queues = _queues(docs, weights, max_queues)
+    queues = _queues(docs)
     tokenized = stage_table(
         texts.mapInArrow(
             partial(_tokenize, encoder, end_id, dtype, queues),
@@ -156,7 +169,6 @@ def pack_sequences(
         "queue-runs",
     )
     shares = [weights.get(source, 0) for source in queues]
-    shares.append(sum(weight for source, weight in weights.items() if source not in queues))
     supplies = _supplies(tokenized, runs.where("queue IS NULL"), stretches, len(shares))
     phases = [phase for supply in supplies for phase in mixture_phases(supply, shares)]
 
@@ -165,27 +177,21 @@ def pack_sequences(
         .withColumn("place", F.col("before") + F.col("place"))
         .drop(*_RUN, "place_in_run", "tokens", "before")
         .mapInArrow(
-            partial(_cut_at_blocks, phases, window * task_windows, dtype),
+            partial(_cut_at_blocks, phases, quantum, window * task_windows, dtype),
             f"{_DOCUMENT}, block long, start long, place long, ids binary",
         )
     )
     return (
         spread(parts, "block")
         .sortWithinPartitions("block", "queue", "place")
-        .mapInArrow(partial(_fill_windows, phases, window, task_windows, dtype), _SEQUENCE)
+        .mapInArrow(partial(_fill_windows, phases, quantum, window, task_windows, dtype), _SEQUENCE)
     )
 
 
-def _queues(
-    docs: DataFrame, weights: Mapping[str | None, float], max_queues: int | None
-) -> dict[str | None, int]:
-    """The number of each source that has a queue to itself."""
-    counts = docs.groupBy(F.col("source").cast("string").alias("source")).count()
-    if max_queues is not None:
-        counts = counts.orderBy(F.desc("count"), "source").limit(max_queues)
-    chosen = list(dict.fromkeys([*weights, *(row.source for row in counts.collect())]))[:max_queues]
-    chosen.sort(key=lambda source: (source is None, source))
-    return {source: queue for queue, source in enumerate(chosen)}
+def _queues(docs: DataFrame) -> dict[str | None, int]:
+    """The number of each source's queue. That of null is the last, and is there even if empty."""
+    named = docs.select(F.col("source").cast("string")).dropna().distinct().collect()
+    return {source: queue for queue, source in enumerate([*sorted(row[0] for row in named), None])}
 
 
 def _supplies(tokenized: DataFrame, runs: DataFrame, stretches: int, n_queues: int) -> Phases:
@@ -210,7 +216,7 @@ def _tokenize(
     for batch in text_portions(batches, 2 << 20):
         ids, offsets = encoder.encode(batch["text"])
         lengths = np.diff(offsets) + 1
-        numbers = [queues.get(source, len(queues)) for source in batch["source"].to_pylist()]
+        numbers = [queues[source] for source in batch["source"].to_pylist()]
         places, places_in_run = [], []
         for queue, run, length in zip(numbers, batch["run"].to_pylist(), lengths.tolist()):
             places.append(queued[queue, run])
@@ -225,14 +231,16 @@ def _tokenize(
         )
 
 
-def _cut_at_blocks(phases: Phases, block_tokens: int, dtype: np.dtype, batches: Batches) -> Batches:
+def _cut_at_blocks(
+    phases: Phases, quantum: int, block_tokens: int, dtype: np.dtype, batches: Batches
+) -> Batches:
     """Cut documents where their queue passes from one block of windows to the next."""
     blocks = range(sum(map(sum, phases)) // block_tokens + 1)
 
     # An entry has a number for each queue, so fewer are kept when the queues are many.
     @lru_cache(max(32, (1 << 20) // len(phases[0])))
     def served_through(block: int) -> list[int]:
-        return DeficitRoundRobin(phases).fill((block + 1) * block_tokens)
+        return DeficitRoundRobin(phases, quantum).fill((block + 1) * block_tokens)
 
     for batch in filter(len, batches):
         ids, offsets = unpack(batch["ids"], dtype)
@@ -253,12 +261,12 @@ def _cut_at_blocks(phases: Phases, block_tokens: int, dtype: np.dtype, batches:
 
 
 def _fill_windows(
-    phases: Phases, window: int, task_windows: int, dtype: np.dtype, batches: Batches
+    phases: Phases, quantum: int, window: int, task_windows: int, dtype: np.dtype, batches: Batches
 ) -> Batches:
     """Deal a block's tokens, which arrive queue after queue, into its windows."""
     for parts in whole_groups(batches, "block"):
         first_window = parts["block"][0].as_py() * task_windows
-        queues = DeficitRoundRobin(phases)
+        queues = DeficitRoundRobin(phases, quantum)
         queues.fill(first_window * window)
         turns = np.array([queues.fill(window) for _ in range(task_windows)])
         taken_from = offsets_of(turns.T.ravel())

@@ -36,6 +36,7 @@ TOXIC_SCORE = 0.5
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 WINDOW_TOKENS = 4096
+QUANTUM_TOKENS = 32
 SHARDS = 40
 SHARD_BALANCE = "rows"
 MIN_TERM_DOCUMENTS = 3
@@ -77,9 +78,8 @@ def training_windows(
     The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
     """
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return pack_sequences(
-        docs, tokenizer_file, END_ID, WINDOW_TOKENS, order=file_order(), stretches=stretches
-    )
+    layout = {"order": file_order(), "quantum": QUANTUM_TOKENS, "stretches": stretches}
+    return pack_sequences(docs, tokenizer_file, END_ID, WINDOW_TOKENS, **layout)
 
 
 def piece_manifest(windows: DataFrame, with_ids: bool = False) -> DataFrame:

@@ -1,5 +1,5 @@
 from collections import Counter, defaultdict
-from itertools import pairwise
+from itertools import batched, pairwise
 from pathlib import Path
 from random import Random
 
@@ -88,10 +88,40 @@ def test_each_of_hundreds_of_sources_keeps_its_share(spark, tokenizer_dir):
     assert worst < 4
 
 
+def plain_round_robin(queues: list[list[int]], window: int, quantum: int) -> list[list[int]]:
+    """Offer each quantum to the queues in turn, until one has saved up enough to take it."""
+    weights, deficits, turns = [len(ids) // quantum for ids in queues], [0] * len(queues), []
+    for _ in range(sum(weights)):
+        for queue, weight in enumerate(weights):
+            deficits[queue] += weight
+            if deficits[queue] >= sum(weights[queue:]):
+                deficits[queue] -= sum(weights[queue:])
+                turns += [queue] * quantum
+                break
+    turns += [queue for queue, ids in enumerate(queues) for _ in range(len(ids) % quantum)]
+    waiting = list(map(iter, queues))
+    return [[next(waiting[queue]) for queue in sorted(own)] for own in batched(turns, window)]
+
+
+@pytest.mark.parametrize("quantum", [1, 24])
+def test_windows_equal_a_plain_round_robin(spark, rows, tokenizer_dir, quantum):
+    file = f"{tokenizer_dir}/{WORD_BPE}"
+    packed = pack_sequences(documents(spark, rows), file, 2, 256, quantum=quantum, task_windows=3)
+    by_source = queued(rows, file)
+    queues = [[n for _, ids in by_source[source] for n in ids] for source in ("a", "b", "c", None)]
+    found = [np.frombuffer(row.ids, "<u4").tolist() for row in sorted(packed.collect())]
+    assert found == plain_round_robin(queues, 256, quantum)
+
+
+def test_a_quantum_keeps_the_turns_of_a_thousand_sources_long():
+    queues = DeficitRoundRobin([[100_000 + n for n in range(1000)]], quantum=32)
+    assert min(filter(None, (tokens for _ in range(50) for tokens in queues.fill(4096)))) == 32
+
+
 def test_weights_hold_until_a_queue_runs_dry(spark, rows, tokenizer_dir):
     file = f"{tokenizer_dir}/{BYTE_BPE}"
     weights = {"b": 3, None: 1, "absent": 9}
-    packed = pack_sequences(documents(spark, rows), file, 70_000, 100, weights, max_queues=3)
+    packed = pack_sequences(documents(spark, rows), file, 70_000, 100, weights)
     queues, mixtures = unpacked(packed, 100)
     assert queues == queued(rows, file, 70_000)
     assert mixtures[:20] == [{"b": 75, None: 25}] * 20
@@ -128,17 +158,18 @@ def test_a_long_document_may_leave_stretches_empty(spark, rows, tokenizer_dir):
 @given(
     st.lists(st.tuples(st.integers(0, 400), st.floats(0, 9)), min_size=1, max_size=6),
     st.integers(1, 50),
+    st.sampled_from([1, 7, 64]),
 )
 @settings(deadline=None)
-def test_one_large_step_leaves_the_deficits_of_many_small_ones(queues, window):
+def test_one_large_step_leaves_the_deficits_of_many_small_ones(queues, window, quantum):
     supply, weights = zip(*queues)
     phases = mixture_phases(supply, weights)
-    stepping, served = DeficitRoundRobin(phases), np.zeros(len(supply), int)
+    stepping, served = DeficitRoundRobin(phases, quantum), np.zeros(len(supply), int)
     for windows in range(1, sum(supply) // window + 2):
         turn = stepping.fill(window)
         assert min(turn) >= 0 and sum(turn) == min(window, sum(supply) - served.sum())
         served += turn
-        leaping = DeficitRoundRobin(phases)
+        leaping = DeficitRoundRobin(phases, quantum)
         assert leaping.fill(windows * window) == list(served)
         assert leaping.deficits == stepping.deficits
     assert tuple(served) == supply
