@@ -68,7 +68,8 @@ def audit_replicas(
 def merkle_levels(records: DataFrame, range_bytes: int = 1 << 16) -> list[DataFrame]:
     """The trees of each ``replica`` of scanned records: one stored table per level, roots first.
 
-    Nodes are named by offsets and not by counting, so a lost record disturbs no other branch.
+    Nodes are named by offsets and not by counting, so a lost record disturbs no other branch. The
+    nodes of a shelf are stored together, so a descent skips the pages of all shelves that agree.
     """
     leaves = records.withColumns(
         {
@@ -83,19 +84,21 @@ def merkle_levels(records: DataFrame, range_bytes: int = 1 << 16) -> list[DataFr
         children = F.to_json(F.sort_array(F.collect_list(F.struct(PATH[depth], "sha256"))))
         digest = F.sha2(children, 256).alias("sha256")
         parents = levels[0].groupBy("replica", *PATH[:depth]).agg(digest)
-        levels.insert(0, stage_table(parents, "merkle-level"))
+        levels.insert(0, stage_table(parents.sortWithinPartitions(*PATH[:depth]), "merkle-level"))
     return levels
 
 
 def mismatching_leaves(levels: list[DataFrame], replicas: int) -> DataFrame:
     """The leaves that can be reached from the root through nodes on which replicas disagree."""
     disagree = (F.count("*") < replicas) | (F.min("sha256") != F.max("sha256"))
-    nodes = levels[0]
+    nodes, on_damaged_shelf = levels[0], F.lit(True)
     for depth, children in enumerate(levels[1:], 1):
         path = list(PATH[:depth])
         branches = nodes.groupBy(path).agg(disagree.alias("differs")).where("differs").select(path)
         branches = stage_table(branches, "merkle-branches")
         if depth == 1 and branches.isEmpty():
             return levels[-1].where(F.lit(False))
-        nodes = children.join(branches, path, "left_semi")
+        if path[-1] == "shelf":
+            on_damaged_shelf = F.col("shelf").isin([row.shelf for row in branches.collect()])
+        nodes = children.where(on_damaged_shelf).join(branches, path, "left_semi")
     return nodes

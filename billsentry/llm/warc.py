@@ -1,7 +1,8 @@
 """Writing pages as WARC 1.1 files, and listing the records of such files, damaged or not.
 
 Tasks stream the files, so a file of any size needs memory for one record. A folder is a path or URI
-that all executors reach and that Arrow has a file system for.
+that all executors reach and that Arrow has a file system for. Arrow takes credentials from the
+executors' environment, not from the session's Hadoop settings.
 """
 
 import base64
@@ -87,12 +88,18 @@ def scan_warc(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def file_system(location: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a location as Spark writes it, without percent escapes."""
-    has_scheme = re.match(r"\w+:/", location)
-    store, path = FileSystem.from_uri(quote(location, ":/@") if has_scheme else location)
+    """Arrow's file system and path for a location as Spark writes it."""
+    store, path = FileSystem.from_uri(arrow_uri(location))
     return store, path.rstrip("/")
 
 
+def arrow_uri(location: str) -> str:
+    """A location with percent escapes, and with Hadoop's schemes for S3 under Arrow's name."""
+    if not re.match(r"\w+:/", location):
+        return location
+    return quote(re.sub(r"^s3[an]:", "s3:", location), ":/@")
+
+
 def split_records(file: BinaryIO, size: int) -> Iterator[tuple[int, int, dict[str, str] | None]]:
     """The offset, length and headers of each record; the headers are None for damaged bytes."""
     offset = 0

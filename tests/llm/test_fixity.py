@@ -4,15 +4,17 @@ import base64
 import gzip
 import hashlib
 import io
+import re
 import shutil
+from collections import defaultdict
 from datetime import UTC, datetime
 from random import Random
 
 import pytest
 
 from billsentry.llm.fixity import audit_replicas, merkle_levels, mismatching_leaves
-from billsentry.llm.warc import scan_warc, split_records, write_warc
-from tests.builders import bag
+from billsentry.llm.warc import arrow_uri, scan_warc, split_records, write_warc
+from tests.builders import bag, plan_of
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashes
 
 CAPTURED_AT = datetime(2020, 2, 29, tzinfo=UTC)
@@ -89,6 +91,23 @@ def test_every_kind_of_damage_is_located(spark, archive, tmp_path):
     )
 
 
+def test_the_descent_finds_what_a_flat_comparison_does(spark, archive, tmp_path):
+    random, holders = Random(7), defaultdict(list)
+    folders = {name: shutil.copytree(archive[0], tmp_path / name) for name in "abc"}
+    for name, folder in folders.items():
+        for path in sorted(folder.iterdir()):
+            data = path.read_bytes()
+            if random.random() < 0.3:
+                at, lost, added = random.randrange(len(data)), *random.choices([0, 1, 900], k=2)
+                path.write_bytes(data := data[:at] + random.randbytes(added) + data[at + lost :])
+            for offset, length, _ in split_records(io.BytesIO(data), len(data)):
+                digest = hashlib.sha256(data[offset : offset + length]).hexdigest()
+                holders[path.name, offset, length, digest].append(name)
+    found = audit_replicas(spark, {name: str(folder) for name, folder in folders.items()}, 2000)
+    expected = {record: names for record, names in holders.items() if len(names) < 3}
+    assert {row[:4]: row.held_by for row in found.collect()} == expected != {}
+
+
 def test_an_empty_replica_lacks_everything(spark, archive, tmp_path):
     found = audit_replicas(spark, {"full": str(archive[0]), "empty": str(tmp_path)})
     assert bag(found.select("finding")) == {("missing",): archive[1].count()}
@@ -104,6 +123,12 @@ def test_the_descent_reaches_only_the_range_that_differs(spark):
     reached = mismatching_leaves(merkle_levels(leaves, range_bytes=3000), replicas=2)
     in_range = (15_000, 16_000, 17_000)
     assert bag(reached.select("file", "offset")) == {("3", offset): 2 for offset in in_range}
+    assert re.search(r"PushedFilters: [^\n]*(EqualTo|In)\(shelf", plan_of(reached))
+
+
+def test_locations_are_named_as_spark_names_them():
+    assert arrow_uri("s3a://archive/first copy") == "s3://archive/first%20copy"
+    assert arrow_uri("/archive/first copy") == "/archive/first copy"
 
 
 def plain_record(block: bytes) -> bytes:
