@@ -55,7 +55,8 @@ def backoff_scores(
 
     Counts come from all of ``corpus``. Without one they come from all *other* rows of ``docs``, so
     no text vouches for itself, though its repeated rows do. A null or empty text has the score 0
-    and a null perplexity. Other columns are ignored.
+    and a null perplexity, and a very long one is scored whole. Other columns are ignored, and an
+    empty table gives no rows.
 
     A task holds one block, or a count table of about ``shard_ngrams`` n-grams. However frequent an
     n-gram is, it reaches its shard only once per block, and those rows are streamed.

@@ -40,8 +40,8 @@ def embedding_groups(
 
     A row links with nothing if its block is null, or if its vector is null, empty, zero or has a
     null or non-finite component. Vectors of different lengths never link. Other columns are
-    ignored. A task holds two cells of at most ``cell_rows`` distinct vectors at a time, and counts
-    their links without listing them.
+    ignored, and an empty table gives no rows. A task holds two cells of at most ``cell_rows``
+    distinct vectors at a time, and counts their links without listing them.
     """
     rows = _named(vectors, F.col(block) if block else F.lit(0))
     orthant = F.aggregate(

@@ -110,7 +110,9 @@ def judge_quality(
 
     A document is kept if it passes the base rules and the :func:`certified_cutoffs` of its
     stratum. Null is a stratum like any other. Where labels are too few to certify anything, only
-    the base rules apply. Repeated rows each get the same verdict, and other columns are ignored.
+    the base rules apply. Null and empty texts fail those, and very long ones are counted whole.
+    Repeated rows each get the same verdict, other columns are ignored, and an empty table gives no
+    rows.
     """
     statistics = stage_table(
         text_statistics(docs, F.col(stratum).alias("stratum")), "text-statistics"

@@ -37,8 +37,9 @@ def simhash_groups(
     ``component_id`` is the smallest id that links lead to, and that document is the one ``kept``.
     Null ids come last; among equal ids the smaller digest is kept, with all rows that repeat it.
 
-    Null and empty texts have the fingerprint zero and link like any other. Other columns are
-    ignored. No task compares more than about twice ``tile_rows`` fingerprints of a bucket.
+    Null and empty texts have the fingerprint zero and link like any other. Every shingle of a very
+    long text votes. Other columns are ignored, and an empty table gives no rows. No task compares
+    more than about twice ``tile_rows`` fingerprints of a bucket.
     """
     prints = stage_table(
         keyed_texts(docs).mapInArrow(

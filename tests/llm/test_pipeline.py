@@ -13,6 +13,7 @@ from tests.llm.corpus import ODD_TEXTS, prose, with_clashes, write_corpus
 TOXIC = set(range(0, 240, 8))
 PASSAGE = prose(Random(0), 150)
 SHORT_PASSAGE = prose(Random(1), 51)
+LEADS = prose(Random(2), 100), prose(Random(3), 100)
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +25,7 @@ def corpus(tmp_path_factory) -> str:
     texts[300] = texts[301] = prose(random, 20_000)
     texts[302] = texts[300] + " more"
     texts |= {303: f"{texts[1]} {texts[2]}", 304: f"first<{PASSAGE}>part", 305: f"[{PASSAGE}]"}
-    texts |= {306: f"a({SHORT_PASSAGE})", 307: f"b[{SHORT_PASSAGE}]"}
+    texts |= {306: f"{LEADS[0]}({SHORT_PASSAGE})", 307: f"{LEADS[1]}[{SHORT_PASSAGE}]"}
     texts |= dict(enumerate(ODD_TEXTS, 400))
     rows = [(n, text, None, ["a", "b", "c", None][n % 4], -1) for n, text in texts.items()]
     rows += [rows[3], (None, "a text without an id", "en", "a", None)]
@@ -71,8 +72,8 @@ def test_repeated_passages_are_cut_and_nothing_else_changes(stages):
         (303, " ", 1),
         (304, "first<>part", 11),
         (305, "[]", 2),
-        (306, "a()", 3),
-        (307, "b[]", 3),
+        (306, f"{LEADS[0]}()", len(LEADS[0]) + 2),
+        (307, f"{LEADS[1]}[]", len(LEADS[1]) + 2),
     }
 
 
