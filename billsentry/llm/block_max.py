@@ -1,6 +1,7 @@
 """Exact nearest neighbours by cosine, from a block-max inverted index (Ding and Suel, 2011)."""
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -12,8 +13,10 @@ PLACES = 12
 
 # Postings that fill this share of their block are stored as a row of a matrix.
 _DENSE_SHARE = 1 / 16
-# Numbers that a search holds at a time, about.
+# About how many numbers a search holds at a time, and how many postings it adds up at once.
 _WORKING_CELLS = 1 << 20
+_CACHED_POSTINGS = 1 << 14
+_CELL = [("term", "i4"), ("block", "i4"), ("start", "i4"), ("size", "i2"), ("maximum", "f4")]
 
 
 @dataclass(frozen=True)
@@ -58,42 +61,49 @@ class BlockMaxIndex:
     """
 
     def __init__(self, examples: SparseVectors, n_terms: int, block_size: int = 512):
-        example, terms = owners(examples.offsets), examples.terms
-        filled = np.flatnonzero(np.diff(examples.offsets))
-        leading = [
-            terms[np.lexsort([-merit, example])[examples.offsets[filled]]]
-            for merit in (examples.weights, np.bincount(terms)[terms])
-        ]
-        self._example_in = filled[np.lexsort(leading)]
-        self._shape = n_blocks, _ = len(filled) // block_size + 1, block_size
-        slot = np.zeros(len(examples), np.int32)
-        slot[self._example_in] = np.arange(len(filled))
-
-        order = np.lexsort([slot[example], terms])
-        slot, weights = slot[example[order]], examples.weights[order]
-        cells, starts, sizes = np.unique(
-            terms[order] * n_blocks + slot // block_size, return_index=True, return_counts=True
+        self._example_in = _layout(examples, block_size)
+        self._shape = n_blocks, _ = len(self._example_in) // block_size + 1, block_size
+        self._slots = np.zeros(len(examples.terms), np.min_scalar_type(n_blocks * block_size))
+        self._weights = np.zeros(len(examples.terms))
+        parts, filled = [], 0
+        for block in range(n_blocks):
+            own = examples.take(self._example_in[block * block_size :][:block_size])
+            order, postings = np.argsort(own.terms), slice(filled, filled + len(own.terms))
+            self._slots[postings] = block * block_size + owners(own.offsets)[order]
+            self._weights[postings] = own.weights[order]
+            terms, starts, _, sizes = np.unique_all(own.terms[order])
+            # Rounded up, a maximum in single precision is still a bound.
+            maxima = np.maximum.reduceat(self._weights[postings], starts) * (1 + 1e-6)
+            columns = [terms, np.full(len(terms), block), filled + starts, sizes, maxima]
+            parts.append(np.rec.fromarrays(columns, _CELL))
+            filled = postings.stop
+
+        cells = np.concatenate(parts)
+        is_dense = cells["size"] > max(1, _DENSE_SHARE * block_size)
+        self._dense, listed = cells[is_dense], np.flatnonzero(~is_dense)
+        listed = listed[np.argsort(cells["term"][listed], kind="stable")]
+        self._first_cell = offsets_of(np.bincount(cells["term"][listed], minlength=n_terms))
+        self._blocks, self._starts, self._sizes, self._maxima = (
+            cells[name][listed] for name in ("block", "start", "size", "maximum")
         )
-        (term, block), maxima = np.divmod(cells, n_blocks), np.maximum.reduceat(weights, starts)
-        dense = sizes > max(1, _DENSE_SHARE * block_size)
-
-        listed = np.repeat(~dense, sizes)
-        self._slots, self._weights = slot[listed], weights[listed]
-        self._postings = offsets_of(sizes[~dense]).astype(np.int32)
-        self._blocks, self._maxima = block[~dense].astype(np.int32), maxima[~dense]
-        self._first_cell = np.searchsorted(term[~dense], np.arange(n_terms + 1)).astype(np.int32)
 
         # Terms without a dense cell share the last column, whose maxima are zero.
-        common = np.unique(term[dense])
+        common, column = np.unique(self._dense["term"], return_inverse=True)
         self._column = np.full(n_terms, len(common), np.int32)
         self._column[common] = np.arange(len(common))
         self._dense_maxima = np.zeros((len(common) + 1, n_blocks))
-        self._dense_maxima[self._column[term[dense]], block[dense]] = maxima[dense]
-        self._matrices = []
-        for own in (np.flatnonzero(dense & (block == number)) for number in range(n_blocks)):
-            postings, matrix = ranges(starts[own], sizes[own]), np.zeros((len(own), block_size))
-            matrix[owners(offsets_of(sizes[own])), slot[postings] % block_size] = weights[postings]
-            self._matrices.append((self._column[term[own]], matrix))
+        self._dense_maxima[column, self._dense["block"]] = self._dense["maximum"]
+
+    @cached_property
+    def _matrices(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The columns and weights of each block's dense cells, spelled out where they are used."""
+        (n_blocks, block_size), matrices = self._shape, []
+        for cells in (self._dense[self._dense["block"] == block] for block in range(n_blocks)):
+            postings, row = ranges(cells["start"], cells["size"]), owners(offsets_of(cells["size"]))
+            matrix = np.zeros((len(cells), block_size))
+            matrix[row, self._slots[postings] % block_size] = self._weights[postings]
+            matrices.append((self._column[cells["term"]], matrix))
+        return matrices
 
     def nearest(self, queries: SparseVectors, k: int) -> Neighbours:
         """The ``k`` examples with the highest positive cosine for each unit vector.
@@ -114,7 +124,7 @@ class BlockMaxIndex:
 
     def _scores(self, queries: SparseVectors, k: int) -> np.ndarray:
         """The cosine of each query with each slot, or zero where its block is ruled out."""
-        n, (n_blocks, block_size), terms = len(queries), self._shape, queries.terms
+        n, n_blocks, terms = len(queries), self._shape[0], queries.terms
         query, common = owners(queries.offsets), np.zeros((len(self._dense_maxima), n))
         common[self._column[terms], query] = queries.weights
         n_cells = self._first_cell[terms + 1] - self._first_cell[terms]
@@ -129,13 +139,14 @@ class BlockMaxIndex:
             for block in np.flatnonzero(wanted.any(axis=0)):
                 rows, (columns, matrix) = np.flatnonzero(wanted[:, block]), self._matrices[block]
                 scores[rows, block] = common[columns].take(rows, axis=1).T @ matrix
-            chosen = np.flatnonzero(wanted.ravel()[place])
-            starts = self._postings[cell[chosen]]
-            sizes = self._postings[cell[chosen] + 1] - starts
-            postings = ranges(starts, sizes)
-            slots = np.repeat(query[chosen] * n_blocks * block_size, sizes) + self._slots[postings]
-            products = np.repeat(weight[chosen], sizes) * self._weights[postings]
-            np.add.at(scores.ravel(), slots, products)
+            listed = np.flatnonzero(wanted.ravel()[place])
+            all_sizes = self._sizes[cell[listed]].astype(np.int64)
+            for part in portions(all_sizes, _CACHED_POSTINGS):
+                chosen, sizes = listed[part], all_sizes[part]
+                postings = ranges(self._starts[cell[chosen]], sizes)
+                slots = np.repeat(query[chosen] * scores[0].size, sizes) + self._slots[postings]
+                products = np.repeat(weight[chosen], sizes) * self._weights[postings]
+                np.add.at(scores.ravel(), slots, products)
 
         first = np.arange(n_blocks) == bounds.argmax(axis=1, keepdims=True)
         read(first)
@@ -143,6 +154,18 @@ class BlockMaxIndex:
         return scores.reshape(n, -1)
 
 
+def _layout(examples: SparseVectors, at_once: int) -> np.ndarray:
+    """The examples that have any term, by their commonest and then by their heaviest."""
+    filled, frequency = np.flatnonzero(np.diff(examples.offsets)), np.bincount(examples.terms)
+    keys = np.zeros((2, len(filled)), np.int64)
+    for first in range(0, len(filled), at_once):
+        some = examples.take(filled[first : first + at_once])
+        for key, merit in zip(keys, (some.weights, frequency[some.terms])):
+            is_best = merit == np.maximum.reduceat(merit, some.offsets[:-1])[owners(some.offsets)]
+            key[first:][:at_once] = np.maximum.reduceat(some.terms * is_best, some.offsets[:-1])
+    return filled[np.lexsort(keys)]
+
+
 def _floor(scores: np.ndarray, k: int) -> np.ndarray:
     """For each row, the least positive score that may still tie with its ``k``-th best."""
     kth = np.partition(scores, -k)[:, [-k]] if k <= scores.shape[1] else np.zeros((len(scores), 1))

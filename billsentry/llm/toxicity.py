@@ -14,7 +14,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from billsentry.llm.arrays import Batches, as_lists, offsets_of, owners, pack, text_portions, unpack
+from billsentry.llm.arrays import (
+    Batches,
+    as_lists,
+    offsets_of,
+    owners,
+    pack,
+    portions,
+    text_portions,
+    unpack,
+)
 from billsentry.llm.block_max import PLACES, BlockMaxIndex, SparseVectors
 from billsentry.llm.documents import KEY, keyed_texts, let, words
 from billsentry.llm.words import split_terms
@@ -73,14 +82,9 @@ def toxicity_scores(
     texts = keyed_texts(docs)
     examples = _examples(texts, labels, max_examples).mapInArrow(_example_bags, _BAGS)
     examples = _with_indexed(stage_table(examples, "toxicity-examples"), max_postings)
-    indexed = examples.where("indexed").toArrow().sort_by("digest")
-    hashes, offsets = unpack(indexed["terms"].combine_chunks(), np.int64)
-    vocabulary, terms = np.unique(hashes, return_inverse=True)
-    counted = SparseVectors(terms, unpack(indexed["counts"].combine_chunks(), np.int32)[0], offsets)
-
+    ids, kinds, vocabulary, counted = _collect_indexed(examples)
     idf, rests = _corpus_weights(texts, vocabulary)
     evidence, evidence_without_aside = _telling_terms(examples, vocabulary)
-    kinds, ids = indexed["kind"].to_numpy(), indexed["doc_id"].combine_chunks()
 
     def voters(statistics: np.ndarray) -> _Voters:
         weights = idf * np.maximum(emphasis * statistics / 2, 1)
@@ -112,7 +116,8 @@ class _Bags:
 
     def numbers_in(self, vocabulary: np.ndarray) -> np.ndarray:
         """The place of each entry's term among these sorted hashes, or -1."""
-        places = np.searchsorted(vocabulary, self.hashes)
+        order, places = np.argsort(self.hashes), np.zeros(len(self.hashes), np.int64)
+        places[order] = np.searchsorted(vocabulary, self.hashes[order])
         return np.where(np.append(vocabulary, 0)[places] == self.hashes, places, -1)[self.codes]
 
 
@@ -147,7 +152,7 @@ class _Voters:
 
     def search(self, batches: Batches) -> Batches:
         """Each text's neighbours, as if it had only the ``length`` of its indexed terms."""
-        for batch in text_portions(batches):
+        for batch in text_portions(batches, 2 << 20):
             bags = _Bags(batch["text"])
             terms = bags.numbers_in(self.vocabulary)
             known, telling = terms >= 0, np.append(self.is_telling, False)[terms]
@@ -243,6 +248,18 @@ def _with_indexed(examples: DataFrame, max_postings: int) -> DataFrame:
     return examples.withColumn("indexed", fits & is_early)
 
 
+def _collect_indexed(examples: DataFrame) -> tuple[pa.Array, np.ndarray, np.ndarray, SparseVectors]:
+    """The indexed examples by digest: their ids, kinds, sorted term hashes and counts of these."""
+    rows = sorted(examples.where("indexed").collect(), key=lambda row: row.digest)
+    hashes = np.frombuffer(b"".join(row.terms for row in rows), np.int64)
+    counts = np.frombuffer(b"".join(row.counts for row in rows), np.int32)
+    vocabulary = np.unique_counts(hashes).values
+    terms = np.searchsorted(vocabulary, hashes).astype(np.int32)
+    kinds, sizes = (np.array([row[name] for row in rows], int) for name in ("kind", "postings"))
+    ids = pa.array([row.doc_id for row in rows], pa.int64())
+    return ids, kinds, vocabulary, SparseVectors(terms, counts, offsets_of(sizes))
+
+
 def _telling_terms(examples: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     """The :func:`_evidence` of each indexed term: by all examples, and without those set aside."""
     sizes = dict(examples.groupBy("kind").count().collect())
@@ -271,7 +288,8 @@ def _telling_terms(examples: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
 
 def _tally(batches: Batches) -> Batches:
     """For each term of a batch, the examples of each kind, and the indexed ones, that have it."""
-    for batch in filter(len, batches):
+    parts = (one[rows] for one in batches for rows in portions(one["postings"].to_numpy(), 1 << 19))
+    for batch in parts:
         hashes, offsets = unpack(batch["terms"], np.int64)
         (terms, term), example = np.unique(hashes, return_inverse=True), owners(offsets)
         chosen = {name: batch["kind"].to_numpy() == kind for kind, name in enumerate(_KINDS)}
