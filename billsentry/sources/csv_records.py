@@ -46,9 +46,9 @@ def read_records(
     whole = lines.where("filled AND NOT opens").select("file", "file_path", "position", "text")
     candidates = records = whole
     if seen.get["openings"]:
-        members = stage_table(_lines_of_long_records(lines), "csv-long-records")
-        _require_closed_quotes(members, lines, max_record_bytes)
-        regrouped = _regrouped(lines, members)
+        members = stage_table(lines.join(_long_record_positions(lines), "position"), "csv-members")
+        _require_closed_quotes(members, max_record_bytes)
+        regrouped = _regrouped(members)
         candidates = whole.unionByName(regrouped)
         records = whole.join(members, "position", "left_anti").unionByName(regrouped)
 
@@ -72,7 +72,6 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),
         line.alias("text"),
-        F.octet_length(line).alias("bytes"),
         (~line.isin("", "\r")).alias("filled"),
         csv_text.ends_in_open_field(line).alias("opens"),
         stays_open.alias("stays_open"),
@@ -91,52 +90,63 @@ def _header_positions(lines: DataFrame) -> DataFrame:
     )
 
 
-def _regrouped(lines: DataFrame, members: DataFrame) -> DataFrame:
+def _regrouped(members: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("split", "position", "text")))
     return (
-        lines.join(members.select("position", "first"), "position")
-        .groupBy("file", "file_path", "first")
+        members.groupBy("file", "file_path", "first")
         .agg(F.array_join(in_order["text"], "\n").alias("text"))
         .withColumnRenamed("first", "position")
     )
 
 
-def _lines_of_long_records(lines: DataFrame) -> DataFrame:
-    """The lines that begin or end ``inside`` quotes, with the ``first`` position of their record.
+def _long_record_positions(lines: DataFrame) -> DataFrame:
+    """Each ``position`` in a record of several lines, with the record's ``first``.
 
+    Only lines that can change the state are scanned, after a neutral step before each split.
     Within a split both cases are followed: that it is entered outside quotes, and inside them.
     """
     in_split = Window.partitionBy(*_SPLIT).orderBy("position")
     in_file = Window.partitionBy("file").orderBy("split")
-    entered = F.col("entered")
+    position, entered = F.col("position"), F.col("entered")
 
     def last_start(state: str, at_first: bool) -> Column:
         begins_outside = ~F.lag(state, default=at_first).over(in_split)
-        return F.max(F.when(begins_outside, F.col("position"))).over(in_split)
+        return F.max(F.when(begins_outside, position)).over(in_split)
 
-    def as_entered(outside: str, inside: str) -> Column:
-        return F.when(entered, F.col(inside)).otherwise(F.col(outside))
-
-    scanned = _scan(lines.drop("file_path", "text", "filled"), in_split).withColumns(
+    entries = lines.groupBy(*_SPLIT).agg(
+        (F.min(position) - 1).alias("position"),
+        F.max(position).alias("last"),
+        F.lit(False).alias("opens"),
+        F.lit(True).alias("stays_open"),
+    )
+    steps = lines.where("opens OR NOT stays_open").select(*entries.drop("last").columns)
+    scanned = _scan(entries.unionByName(steps, allowMissingColumns=True), in_split).withColumns(
         {
             "first_if_outside": last_start("opens", False),
             "first_if_inside": last_start("stays_open", True),
-            "is_last": F.lead("position").over(in_split).isNull(),
+            "until": F.coalesce(F.lead(position).over(in_split), F.max("last").over(in_split)),
         }
     )
-    first = as_entered("first_if_outside", "first_if_inside")
-    earlier_splits = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    first = F.expr("if(entered, first_if_inside, first_if_outside)")
+    so_far = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    effects = ("opens", "stays_open", "first_if_outside", "first_if_inside")
+    at_exit = (F.max_by(name, position).alias(name) for name in effects)
     splits = (
-        _scan(scanned.where("is_last"), in_file)
+        _scan(scanned.groupBy(*_SPLIT).agg(*at_exit), in_file)
         .withColumn("entered", F.lag("opens", default=False).over(in_file))
-        .select(*_SPLIT, entered, F.last(first, True).over(earlier_splits).alias("carried"))
+        .select(*_SPLIT, entered, F.last(first, ignorenulls=True).over(so_far).alias("carried"))
     )
+    # A step that ends inside quotes takes along the lines through the next step.
     return (
-        lookup(scanned, splits, _SPLIT)
-        .withColumn("first", F.coalesce(first, "carried"))
-        .withColumn("inside", as_entered("opens", "stays_open"))
-        .where(F.col("inside") | (F.col("first") != F.col("position")))
-        .select("position", "first", "bytes", "inside")
+        lookup(scanned.where("opens OR stays_open"), splits, _SPLIT)
+        .where("if(entered, stays_open, opens)")
+        .select(
+            F.coalesce(first, "carried").alias("first"),
+            F.when(first == position, position).otherwise(position + 1).alias("since"),
+            "until",
+        )
+        .where("since <= until")
+        .selectExpr("first", "explode(sequence(since, until)) AS position")
     )
 
 
@@ -156,20 +166,20 @@ def _scan(steps: DataFrame, so_far: WindowSpec) -> DataFrame:
     )
 
 
-def _require_closed_quotes(members: DataFrame, lines: DataFrame, max_record_bytes: int) -> None:
+def _require_closed_quotes(members: DataFrame, max_record_bytes: int) -> None:
     """Check the records by their flags and sizes, before any is put together."""
     faulty = (
-        members.groupBy("first")
-        .agg(F.bool_and("inside").alias("unclosed"), F.sum(F.col("bytes") + 1).alias("size"))
-        .where(F.col("unclosed") | (F.col("size") - 1 > max_record_bytes))
-        .orderBy(F.desc("unclosed"), "first")
+        members.groupBy("file_path", "first")
+        .agg(
+            F.expr("bool_and(position = first OR stays_open) AS unclosed"),
+            F.expr("sum(octet_length(text) + 1) - 1 AS size"),
+        )
+        .where(F.col("unclosed") | (F.col("size") > max_record_bytes))
+        .orderBy(F.desc("unclosed"), "file_path")
         .first()
     )
-    if faulty is None:
-        return
-    path = lines.where(F.col("position") == faulty.first).first().file_path
-    if faulty.unclosed:
-        raise CsvFormatError(f"{path} ends while a quoted field is still open")
-    raise CsvFormatError(
-        f"{path} has a record of over {max_record_bytes} bytes; is a quoted field left open?"
-    )
+    if faulty and faulty.unclosed:
+        raise CsvFormatError(f"{faulty.file_path} ends while a quoted field is still open")
+    if faulty:
+        problem = f"has a record of over {max_record_bytes} bytes; is a quoted field left open?"
+        raise CsvFormatError(f"{faulty.file_path} {problem}")

@@ -1,5 +1,6 @@
 """A folder of exported Parquet tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from billsentry.functions.cells import typed
 from billsentry.schema import RAW_SCHEMAS
-from billsentry.sources.csv_files import INVOICE_CSV, LINE_ITEM_CSV, write_csv
+from billsentry.sources.csv_files import INVOICE_CSV, LINE_ITEM_CSV, CsvLayout, write_csv
 
 
 @dataclass(frozen=True)
@@ -23,9 +24,13 @@ class Ledger:
 
     def export_csv(self, folder: str) -> None:
         """Write the headers and lines, values unchanged, as the CSV input of the alert job."""
-        for name, layout in (("invoices", INVOICE_CSV), ("invoice_lines", LINE_ITEM_CSV)):
+
+        def export(name: str, layout: CsvLayout) -> None:
             write_csv(self.raw(name).select(*layout.columns), f"{folder}/{layout.file_name}")
 
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            list(pool.map(export, ("invoices", "invoice_lines"), (INVOICE_CSV, LINE_ITEM_CSV)))
+
     @cached_property
     def headers(self) -> DataFrame:
         """Typed invoice headers, one row per delivery."""

@@ -1,6 +1,7 @@
 import csv
 import gzip
 import io
+import re
 from collections import Counter
 from datetime import date
 from decimal import Decimal
@@ -18,9 +19,9 @@ from billsentry.sources.csv_files import (
     MissingColumnsError,
     read_export,
 )
-from billsentry.sources.csv_records import CsvFormatError
+from billsentry.sources.csv_records import CsvFormatError, read_records
 from billsentry.sources.ledger import Ledger
-from tests.builders import bag, configured, write_tables
+from tests.builders import bag, configured, plan_of, write_tables
 
 NEEDED = "invoice_id,period_start_date,period_end_date"
 
@@ -193,6 +194,13 @@ def test_a_load_quarantines_every_record_with_too_many_fields(spark, tmp_path):
     assert sorted(row.record for row in quarantined) == overlong
 
 
+def test_records_come_from_stored_lines_without_python(spark, tmp_path):
+    write_parts(tmp_path, f'{NEEDED}\n"a\nb",,\nc,,\n')
+    records = read_records(spark, str(tmp_path / "line_item.csv")).records
+    assert sorted(row.record for row in records.collect()) == ['"a\nb",,', "c,,"]
+    assert not re.search("Arrow|Python|FileScan text", plan_of(records))
+
+
 def test_compressed_parts(spark, tmp_path):
     write_parts(tmp_path)
     (tmp_path / "line_item.csv/part.csv.gz").write_bytes(gzip.compress(f"{NEEDED}\na,,\n".encode()))
