@@ -8,7 +8,6 @@ from random import Random
 
 import numpy as np
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from billsentry import Ledger
