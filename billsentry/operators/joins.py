@@ -3,7 +3,7 @@
 import warnings
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billsentry.session import materialize, shuffle_partitions, splits_hot_joins
@@ -34,11 +34,20 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     the join before finding out. The limit is the session's own threshold for broadcasts.
     """
     table = materialize(table)
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    is_small = measured_bytes(table) <= broadcast_limit(table.sparkSession)
+    return F.broadcast(table) if is_small else table
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session lets a join broadcast."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def measured_bytes(table: DataFrame) -> int:
+    """About how much memory the rows take, found by reading them all."""
     # A row in memory takes eight bytes per column, and about its text for what does not fit there.
     row_bytes = 8 * (len(table.columns) + 1) + F.octet_length(F.struct("*").cast("string"))
-    size = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(table) if size <= limit else table
+    return table.agg(F.sum(row_bytes)).first()[0] or 0
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:

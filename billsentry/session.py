@@ -64,6 +64,13 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with the file system and working folder that Spark's readers assume for it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return files.makeQualified(location).toString()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they survive the loss of executors."""
     shared_folder(rows.sparkSession)

@@ -5,28 +5,42 @@ batch changes, so writing costs in proportion to the batch. A batch carries a la
 that is already published is skipped: that is what makes a stopped job safe to rerun.
 
 Files are sorted by a hash of the column by which rows are looked up, in small Parquet pages. A
-lookup pushes its hashes down to the scan, which skips all other files and pages, so reading too
-costs in proportion to the batch.
+lookup of few keys pushes their hashes down to the scan, which skips all other pages. More keys are
+broadcast if they are measured to be small, and otherwise sent to the buckets that hold their rows.
 
 Once enough batches have piled up, the recent ones are folded into a version such as
-``000040-_since.7``, which stands for versions 7 to 39.
+``000040-_since.7``, which stands for versions 7 to 39. They are also folded as soon as they outgrow
+one bucket, into a version such as ``000040-_since.7-buckets.64``. Its folder ``buckets`` has most
+rows, and ``crowded`` those of keys that would overfill a bucket, which any number of tasks can read.
 """
 
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import dropwhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billsentry.operators.joins import lookup
+from billsentry.operators.joins import broadcast_limit, lookup, measured_bytes
+from billsentry.session import materialize
+from billsentry.sources.buckets import (
+    HASH,
+    buckets_for,
+    crowded_hashes,
+    read_buckets,
+    rows_in_buckets,
+    write_buckets,
+    write_sorted,
+)
 from billsentry.sources.versions import ListedFolder, Version
 
 log = logging.getLogger(__name__)
 
 COMPACT_AFTER = 32
 _FOLD = "_since."
-_PAGE_ROWS = 256
+_BUCKETS = "-buckets."
 # Beyond this many hashes the list would burden the plan, and the join alone picks the rows.
 _MAX_PUSHED_HASHES = 1000
 
@@ -42,7 +56,7 @@ class BatchedTable(ABC):
     ):
         self.spark = spark
         self.folder = ListedFolder(spark, path)
-        self._stored_schema = f"{schema}, _hash int, _version bigint, _cleared boolean"
+        self._stored_schema = f"{schema}, {HASH} int, _version bigint, _cleared boolean"
         self._locator = locator
         self._compact_after = compact_after
 
@@ -65,7 +79,12 @@ class BatchedTable(ABC):
             return done
         if len(live := self._live_versions()) > self._compact_after:
             self._compact(live)
-        return self._publish(rows, label)
+        with self.folder.publishing(label) as version:
+            write_sorted(self._stamped(rows, version), version.path)
+        loose = list(dropwhile(_bucket_count, self._live_versions()))
+        if buckets_for(self.spark, size := sum(map(self.folder.size, loose))) > 1:
+            self._replace(loose, size)
+        return version
 
     def _compact(self, live: Sequence[Version]) -> None:
         """A version larger than all later ones together is left alone, so rewrites are rare."""
@@ -73,21 +92,24 @@ class BatchedTable(ABC):
         first = 0
         while first < len(live) - 2 and sizes[first] > sum(sizes[first + 1 :]):
             first += 1
-        self._publish(self._fold(live[first:]), f"{_FOLD}{_covers_from(live[first])}")
-
-    def _publish(self, rows: DataFrame, label: str) -> Version:
-        with self.folder.publishing(label) as version:
-            number = F.lit(version.number).cast("bigint")
-            (
-                rows.withColumns({"_hash": self._hash(), "_version": number})
-                .withColumn("_bucket", F.shiftright("_hash", 16))
-                .hint("rebalance", "_bucket")
-                .drop("_bucket")
-                .sortWithinPartitions("_hash")
-                .write.option("parquet.page.row.count.limit", _PAGE_ROWS)
-                .parquet(version.path)
-            )
-        return version
+        self._replace(live[first:], sum(sizes[first:]))
+
+    def _replace(self, versions: Sequence[Version], size: int) -> None:
+        """Publish the fold of the newest versions, which take ``size`` bytes together."""
+        buckets = buckets_for(self.spark, size)
+        suffix = f"{_BUCKETS}{buckets}" if buckets > 1 else ""
+        with self.folder.publishing(f"{_FOLD}{_covers_from(versions[0])}{suffix}") as fold:
+            rows = self._stamped(self._fold(versions), fold)
+            if buckets > 1:
+                hashes = self._scan(versions).select(self._hash().alias(HASH))
+                is_crowded = _has_hash(crowded_hashes(hashes, buckets))
+                write_buckets(rows.where(~is_crowded), _bucket_folder(fold), buckets)
+                rows = rows.where(is_crowded)
+            write_sorted(rows, _loose_folder(fold))
+
+    def _stamped(self, rows: DataFrame, version: Version) -> DataFrame:
+        number = F.lit(version.number).cast("bigint")
+        return rows.withColumns({HASH: self._hash(), "_version": number})
 
     def _live_versions(self, before: Version | None = None) -> list[Version]:
         """The versions that no fold has replaced, oldest first."""
@@ -105,18 +127,46 @@ class BatchedTable(ABC):
     def _scan(self, versions: Sequence[Version], only: DataFrame | None = None) -> DataFrame:
         """The stored rows; with ``only``, those whose locator is among that frame's."""
         if not versions:
-            return self.spark.createDataFrame([], self._stored_schema).limit(0).drop("_hash")
-        reader = self.spark.read.schema(self._stored_schema)
-        rows = reader.parquet(*(version.path for version in versions))
-        if only is not None:
-            wanted = only.select(self._locator).distinct()
-            hashes = wanted.select(self._hash()).take(_MAX_PUSHED_HASHES + 1)
-            if len(hashes) <= _MAX_PUSHED_HASHES:
-                listed = ", ".join(str(value) for (value,) in hashes)
-                # Files from before rows had a hash cannot be skipped.
-                rows = rows.where(f"_hash IS NULL OR _hash IN ({listed or 'NULL'})")
-            rows = lookup(rows, wanted, [self._locator], "semi")
-        return rows.drop("_hash")
+            return self.spark.createDataFrame([], self._stored_schema).limit(0).drop(HASH)
+        if only is None:
+            bucketed = map(_bucket_folder, filter(_bucket_count, versions))
+            return self._files(*map(_loose_folder, versions), *bucketed).drop(HASH)
+        return self._look_up(versions, only.select(self._locator).distinct()).drop(HASH)
+
+    def _look_up(self, versions: Sequence[Version], wanted: DataFrame) -> DataFrame:
+        keys = [self._locator]
+        loose = self._files(*map(_loose_folder, versions))
+        bucketed = [
+            (count, read_buckets(self.spark, _bucket_folder(version), self._stored_schema, count))
+            for version in versions
+            if (count := _bucket_count(version))
+        ]
+
+        hashes = [value for (value,) in wanted.select(self._hash()).take(_MAX_PUSHED_HASHES + 1)]
+        if len(hashes) <= _MAX_PUSHED_HASHES:
+            is_listed = _has_hash(hashes)
+            # Files from before rows had a hash cannot be skipped.
+            loose = loose.where(F.col(HASH).isNull() | is_listed)
+            candidates = _union(loose, *(rows.where(is_listed) for _, rows in bucketed))
+            return lookup(candidates, wanted, keys, "semi")
+
+        wanted = materialize(wanted)
+        if (size := measured_bytes(wanted)) <= broadcast_limit(self.spark):
+            stored = _union(loose, *(rows for _, rows in bucketed))
+            return lookup(stored, F.broadcast(wanted), keys, "semi")
+
+        # A version with fewer buckets than the keys would fill is the cheaper side to move.
+        least = buckets_for(self.spark, size)
+        moved = _union(loose, *(rows for count, rows in bucketed if count < least))
+        in_place = (
+            rows_in_buckets(rows, wanted, self._locator, count)
+            for count, rows in bucketed
+            if count >= least
+        )
+        return _union(lookup(moved, wanted, keys, "semi"), *in_place)
+
+    def _files(self, *folders: str) -> DataFrame:
+        return self.spark.read.schema(self._stored_schema).parquet(*folders)
 
 
 class KeyedTable(BatchedTable):
@@ -199,4 +249,29 @@ class SummaryTable(BatchedTable):
 def _covers_from(version: Version) -> int:
     """The number of the oldest version that this one stands for."""
     is_fold = version.label.startswith(_FOLD)
-    return int(version.label.removeprefix(_FOLD)) if is_fold else version.number
+    first = version.label.removeprefix(_FOLD).partition(_BUCKETS)[0]
+    return int(first) if is_fold else version.number
+
+
+def _bucket_count(version: Version) -> int:
+    """The number of a version's buckets, or 0 if it has none."""
+    is_fold = version.label.startswith(_FOLD)
+    return int(version.label.partition(_BUCKETS)[2] or 0) if is_fold else 0
+
+
+def _bucket_folder(version: Version) -> str:
+    return f"{version.path}/buckets"
+
+
+def _loose_folder(version: Version) -> str:
+    """Where a version has the rows that are in no bucket."""
+    return f"{version.path}/crowded" if _bucket_count(version) else version.path
+
+
+def _has_hash(hashes: Sequence[int]) -> Column:
+    # One text is much faster to hand to the JVM than as many literals.
+    return F.expr(f"{HASH} IN ({', '.join(map(str, hashes))})") if hashes else F.lit(False)
+
+
+def _union(*frames: DataFrame) -> DataFrame:
+    return reduce(lambda some, more: some.unionByName(more), frames)
