@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billsentry.llm.warc import scan_warc
+from billsentry.llm.warc import WHOLE_FILE_BYTES, scan_warc
 from billsentry.operators.joins import lookup
 from billsentry.session import stage_table
 
@@ -22,7 +22,10 @@ _RANGES_PER_SPAN = 128
 
 
 def audit_replicas(
-    spark: SparkSession, folders: Mapping[str, str], range_bytes: int = 1 << 16
+    spark: SparkSession,
+    folders: Mapping[str, str],
+    range_bytes: int = 1 << 16,
+    whole_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """Every stretch of bytes that not all replicas hold at the same place in the same file.
 
@@ -35,10 +38,10 @@ def audit_replicas(
     - ``moved``: all replicas have the record, but at different offsets.
 
     Equal replicas give no rows, even if all are damaged alike; :func:`scan_warc` shows that. An
-    empty folder lacks everything.
+    empty folder lacks everything. ``whole_bytes`` is passed on to that scan.
     """
     scans = [
-        scan_warc(spark, folder).withColumn("replica", F.lit(name))
+        scan_warc(spark, folder, whole_bytes).withColumn("replica", F.lit(name))
         for name, folder in folders.items()
     ]
     records = reduce(lambda some, more: some.unionByName(more), scans)

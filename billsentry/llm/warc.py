@@ -1,8 +1,9 @@
 """Writing pages as WARC 1.1 files, and listing the records of such files, damaged or not.
 
-Tasks stream the files, so a file of any size needs memory for one record. A folder is a path or URI
-that all executors reach and that Arrow has a file system for. Arrow takes credentials from the
-executors' environment, not from the session's Hadoop settings.
+Spark reads the files, so a folder may be anywhere that the session can open. As it hands over a
+file whole, very large ones are streamed through Arrow instead, which needs memory for one record.
+Writing always streams. Arrow takes credentials from the executors' environment, not from the
+session's Hadoop settings.
 """
 
 import base64
@@ -27,8 +28,12 @@ from pyspark.sql import functions as F
 
 from billsentry.llm.arrays import Batches, text_portions
 from billsentry.llm.documents import whole_text
-from billsentry.session import stage_table
+from billsentry.session import qualified_path, stage_table
 
+WHOLE_FILE_BYTES = 128 << 20
+
+# The schemes, as Spark names them, for which Arrow has a file system.
+_STREAMED_SCHEMES = ("abfs", "abfss", "file", "gs", "hdfs", "s3", "s3a", "s3n")
 _GZIP_START = b"\x1f\x8b\x08"
 _RECORD_START = b"WARC/1."
 _BLANK_LINE = b"\r\n\r\n"
@@ -70,19 +75,27 @@ def write_warc(
     return stage_table(index, "warc-index")
 
 
-def scan_warc(spark: SparkSession, folder: str) -> DataFrame:
+def scan_warc(spark: SparkSession, folder: str, whole_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """Cut every ``.warc`` and ``.warc.gz`` file under ``folder`` into its records, and hash them.
 
     Every byte is in exactly one row, with its ``file`` relative to the folder, ``offset``,
     ``length`` and ``sha256``. A record is ``intact`` if its framing, gzip checksum and block digest
     hold. All bytes from a damaged record up to the next intact one make one row that is not, and
     has no ``target_uri``. Empty files and folders give no rows.
+
+    Files of over ``whole_bytes`` are streamed if Arrow knows their scheme, with the same result.
+    Raise it where only the session has the credentials. Spark refuses a whole file of over 2 GB.
     """
     files = spark.read.load(
         folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
     )
-    return files.select("path").mapInArrow(
-        partial(_scan_files, file_system(folder)[1]),
+    root = qualified_path(spark, folder).rstrip("/")
+    if root.partition(":")[0] in _STREAMED_SCHEMES:
+        large = files.where(F.col("length") > whole_bytes).drop("content")
+        small = files.where(F.col("length") <= whole_bytes)
+        files = small.unionByName(large, allowMissingColumns=True)
+    return files.select("path", "content").mapInArrow(
+        partial(_scan_files, root),
         "file string, offset long, length long, sha256 string, intact boolean, target_uri string",
     )
 
@@ -156,10 +169,9 @@ def _resource_record(url: str | None, html: str, date: str, place: str) -> bytes
 
 
 def _scan_files(root: str, batches: Batches) -> Batches:
-    for location in (path for batch in batches for path in batch["path"].to_pylist()):
-        store, path = file_system(location)
-        name, rows = path.removeprefix(f"{root}/"), []
-        with store.open_input_file(path) as stored, io.BufferedReader(stored, _READ_BYTES) as file:
+    for path, content in (row for batch in batches for row in zip(*batch.columns)):
+        name, rows = path.as_py().removeprefix(f"{root}/"), []
+        with _open(path.as_py(), content) as stored, io.BufferedReader(stored, _READ_BYTES) as file:
             for offset, length, headers in split_records(file, stored.size()):
                 target = (headers or {}).get("warc-target-uri")
                 cells = (name, offset, length, _sha256(file, offset, length), bool(headers), target)
@@ -170,6 +182,13 @@ def _scan_files(root: str, batches: Batches) -> Batches:
         yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
 
+def _open(location: str, content: pa.BinaryScalar) -> pa.NativeFile:
+    if content.is_valid:
+        return pa.BufferReader(content.as_buffer())
+    store, path = file_system(location)
+    return store.open_input_file(path)
+
+
 def _sha256(file: BinaryIO, offset: int, length: int) -> str:
     file.seek(offset)
     digest = hashlib.sha256()

@@ -126,6 +126,24 @@ def test_the_descent_reaches_only_the_range_that_differs(spark):
     assert re.search(r"PushedFilters: [^\n]*(EqualTo|In)\(shelf", plan_of(reached))
 
 
+@pytest.mark.parametrize("whole_bytes", [0, 20_200])
+def test_streamed_files_give_the_same_records(spark, archive, whole_bytes):
+    folder = str(archive[0])
+    assert bag(scan_warc(spark, folder, whole_bytes)) == bag(scan_warc(spark, folder))
+
+
+def test_a_replica_that_only_the_session_can_open(spark, archive, tmp_path):
+    folder, index = archive
+    copy = shutil.copytree(folder, tmp_path / "a copy")
+    last = index.orderBy("file", "offset").tail(1)[0]
+    (copy / last.file).write_bytes((copy / last.file).read_bytes()[: last.offset])
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.vault.link./shelf", tmp_path.as_uri())
+    folders = {"local": str(folder), "mounted": "viewfs://vault/shelf/a copy"}
+    (found,) = audit_replicas(session, folders, whole_bytes=0).collect()
+    assert (found.file, found.offset, found.lacking) == (last.file, last.offset, ["mounted"])
+
+
 def test_locations_are_named_as_spark_names_them():
     assert arrow_uri("s3a://archive/first copy") == "s3://archive/first%20copy"
     assert arrow_uri("/archive/first copy") == "/archive/first copy"
