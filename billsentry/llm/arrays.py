@@ -72,21 +72,19 @@ def text_portions(batches: Iterable[pa.RecordBatch], max_bytes: int = 4 << 20) -
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int = 1) -> Batches:
     """Batches sorted by a numeric ``key``, recut to about ``rows`` without splitting a group.
 
-    With the default every batch is one group. The caller must have bounded the groups.
+    A batch exceeds ``rows`` by less than its last group, so with the default it is one group. The
+    caller must have bounded the groups.
     """
     held: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
         keys = batch[key].to_numpy()
         offsets = run_offsets(keys)
+        if held and held[-1][key][-1].as_py() == keys[0]:
+            held.append(batch[: offsets[1]])
+            offsets = offsets[1:]
         for groups in portions(np.diff(offsets), rows):
-            start, stop = offsets[groups.start], offsets[groups.stop]
-            if held and held[-1][key][-1].as_py() != keys[start]:
+            if held:
                 yield pa.concat_batches(held)
-                held = []
-            held.append(batch[start:stop])
-            if keys[start] != keys[stop - 1] and len(held) > 1:
-                last = offsets[groups.stop - 1]
-                yield pa.concat_batches([*held[:-1], batch[start:last]])
-                held = [batch[last:stop]]
+            held = [batch[offsets[groups.start] : offsets[groups.stop]]]
     if held:
         yield pa.concat_batches(held)

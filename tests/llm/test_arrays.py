@@ -3,7 +3,7 @@ from itertools import batched, groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import regex
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from billsentry.llm.arrays import offsets_of, pack, text_portions, unpack, whole_groups
@@ -12,6 +12,7 @@ from tests.llm.corpus import ODD_TEXTS, words_of
 
 
 @given(st.lists(st.integers(0, 12)), st.integers(1, 9), st.integers(1, 9))
+@example(keys=[0, 0, 1, 1, 2, 3, 3, 4, 4, 5, 6], batch_rows=6, rows=6)
 @settings(deadline=None, max_examples=300)
 def test_groups_stay_whole_and_batches_bounded(keys, batch_rows, rows):
     keys.sort()
@@ -20,7 +21,7 @@ def test_groups_stay_whole_and_batches_bounded(keys, batch_rows, rows):
     groups = [list(group) for _, group in groupby(keys)]
     assert sum(found, []) == keys
     assert all(earlier[-1] != later[0] for earlier, later in pairwise(found))
-    assert all(len(batch) < rows + 2 * max(map(len, groups)) for batch in found)
+    assert all(len(batch) < rows + batch.count(batch[-1]) for batch in found)
     assert rows > 1 or found == groups
 
 
