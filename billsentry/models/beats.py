@@ -5,15 +5,23 @@ of the vendor's bills at random: by its date, its amount and its item. The more
 the nearer in price a bill must be to reach a given score. So each bill is offered only within the
 band of prices where a link can count, and has a bounded number of candidates however busy its
 vendor is.
+
+Bills meet in tiles of a vendor and a price cell. The calendar bounds a tile, since a band is only
+used while it has few bills a day.
 """
 
+from collections.abc import Iterator
 from math import exp
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billsentry.operators.joins import lookup, spread
+from billsentry.operators.joins import lookup
+from billsentry.operators.tiles import by_tile, range_pairs, whole_tiles
 from billsentry.schema import ITEM, VENDOR
 
 
@@ -49,9 +57,14 @@ MIN_LINK_SCORE = -5.0
 
 # A bill's ``copy`` numbers it among the vendor's bills of that date, amount and item.
 BILL = ("bill", VENDOR, "invoice_date", "amount", ITEM, "copy")
+LINK_SCHEMA = (
+    "earlier long, later long, beat int, steps int, score double, change double, likes long"
+)
 
 _BANDS = range(len(BAND_SHARES))
-_STRETCH_DAYS = 32
+_WIDEST = _BANDS[-1]
+# More days than lie between any two dates, so that a cell and a day make one sort key.
+_CELL_DAYS = 1 << 33
 
 
 def of_beat(field: str) -> Column:
@@ -96,54 +109,102 @@ def scored_links(earlier: DataFrame, expected: Column, later: DataFrame) -> Data
 
     ``expected`` lists, for an earlier bill, each ``beat`` and number of ``steps`` after which the
     next may be due, with the ``chance`` of that and the days of its ``reach``. ``later`` comes from
-    :func:`with_crowding`. The two meet in an equi-join on vendor, price cell and stretch of days.
+    :func:`with_crowding`. The two meet in the price cell of the later bill's widest useful band.
 
     A link has both bills, ``beat``, ``steps``, ``score``, the ``change`` of price, and the later
     bill's ``likes`` in the narrowest band that holds both.
     """
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_tiles(batches):
+            yield from tile_links(batch)
+
+    return price_tiles(earlier, expected, later).mapInArrow(link, LINK_SCHEMA)
+
+
+def price_tiles(earlier: DataFrame, expected: Column, later: DataFrame, *carried: str) -> DataFrame:
+    """The tiles of :func:`scored_links`. A later bill is in one, an earlier one in all near it."""
     worthwhile = F.filter("odds", lambda odds: odds >= exp(MIN_LINK_SCORE))
     later = later.withColumn("band", F.size(worthwhile) - 1).where(F.col("band") >= 0)
-    offers = (
-        later.withColumns({"cell": _cells()[F.col("band")], "later": _traits()})
-        .withColumns({"cell": _each_near_cell(), "stretch": _stretch(F.col("invoice_date"))})
-        .select(VENDOR, "band", "cell", "stretch", "invoice_date", "odds", "likes", "later")
-    )
+    cell = _cells()[F.col("band")]
+    offers = later.select(*BILL, *carried, "odds", "likes", "band", cell.alias("cell"))
     bands = later.groupBy(VENDOR).agg(F.collect_set("band").alias("bands"))
-    due, reach = F.col("due"), F.col("reach")
-    stretches = F.sequence(_stretch(F.date_sub(due, reach)), _stretch(F.date_add(due, reach)))
     requests = (
-        spread(lookup(earlier, bands, [VENDOR]), "bill")
+        lookup(earlier.drop("odds", "likes"), bands, [VENDOR])
         .withColumn("band", F.explode("bands"))
-        .withColumns({"cell": _cells()[F.col("band")], "earlier": _traits(), "expected": expected})
-        .select(VENDOR, "band", "cell", "invoice_date", "earlier", F.inline("expected"))
-        .withColumn("due", beats_after("invoice_date", F.col("steps")))
-        .withColumn("stretch", F.explode(stretches))
-        .drop("invoice_date")
+        .withColumn("cell", cell)
+        .withColumn("cell", _each_near_cell())
     )
-
-    ours, theirs = F.col("earlier"), F.col("later")
-    off, narrowest = F.abs(F.datediff("invoice_date", due)), F.col("narrowest")
-    near = [ours.cells[0] == theirs.cells[0]]
-    near += [F.abs(ours.cells[band] - theirs.cells[band]) <= 1 for band in _BANDS[1:]]
-    by_item = F.when(ours.item == theirs.item, 1.0).otherwise(ITEM_CHANGE)
-    score = F.log(F.col("chance") * _timing(off) * F.col("odds")[narrowest] * by_item)
-    return (
-        requests.join(offers, [VENDOR, "band", "cell", "stretch"])
-        .where(off <= reach)
-        .withColumn("narrowest", F.coalesce(*map(F.when, near, _BANDS)))
-        .select(
-            ours.bill.alias("earlier"),
-            theirs.bill.alias("later"),
-            "beat",
-            "steps",
-            score.alias("score"),
-            F.abs(ours.price - theirs.price).alias("change"),
-            F.col("likes")[narrowest].alias("likes"),
-        )
-        .where(F.col("score") >= MIN_LINK_SCORE)
+    both = requests.unionByName(offers, allowMissingColumns=True)
+    expected = F.when(F.col("odds").isNull(), expected)
+    return bill_tiles(both, [VENDOR, "band", "cell"], expected, *carried)
+
+
+def bill_tiles(bills: DataFrame, keys: list[str], expected: Column, *carried: str) -> DataFrame:
+    """The input of :func:`tile_links`, with one tile for each value of ``keys``."""
+    return by_tile(bills.withColumn("tile", F.xxhash64(*keys)), "bill").select(
+        "tile",
+        "bill",
+        F.unix_date("invoice_date").cast("long").alias("day"),
+        F.log("amount").alias("price"),
+        F.xxhash64(ITEM).alias("item"),
+        _cells().alias("cells"),
+        "odds",
+        "likes",
+        expected.alias("expected"),
+        *carried,
     )
 
 
+def tile_links(bills: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The links within whole tiles, from the bills with ``expected`` to those with ``odds``.
+
+    The further a bill is from a due date, the nearer in price it must be. So each band, from the
+    widest on, is searched only on the further days on which its best odds can make a link count.
+    """
+    later = bills.filter(bills["odds"].is_valid())
+    earlier = bills.filter(pc.is_in(bills["tile"], later["tile"]))
+    asker = earlier["expected"].value_parent_indices().to_numpy()
+    if not len(asker):
+        return
+    ours, theirs = _traits(earlier), _traits(later, "odds", "likes")
+    asked = map(earlier["expected"].flatten().field, ("beat", "steps", "chance", "reach"))
+    beat, steps, chance, reach = (field.to_numpy() for field in asked)
+    due, timing = _due_days(ours["day"][asker], beat, steps), _timings(reach.max())
+    searched = np.full(len(asker), -1)
+    for band in reversed(_BANDS):
+        offered, places, cell, best_odds = _offers(ours, theirs, band)
+        useful = np.minimum(reach, _useful_reach(timing, beat, chance * best_odds[asker]))
+        unsettled = np.flatnonzero(useful > searched)
+        centre = cell[asker[unsettled]] * _CELL_DAYS + due[unsettled]
+        starts = np.searchsorted(places, centre - useful[unsettled])
+        stops = np.searchsorted(places, centre + useful[unsettled], side="right")
+        for number, place in range_pairs(starts, stops):
+            ask, other = unsettled[number], offered[place]
+            one, off = asker[ask], np.abs(theirs["day"][other] - due[ask])
+            # Bands are nested, so the narrowest that holds both follows those that do not.
+            narrowest = (ours["cells"][0][one] != theirs["cells"][0][other]).astype(np.int8)
+            for own, others in zip(ours["cells"][1:_WIDEST], theirs["cells"][1:_WIDEST]):
+                narrowest += np.abs(own[one] - others[other]) > 1
+            by_item = np.where(ours["item"][one] == theirs["item"][other], 1.0, ITEM_CHANGE)
+            odds = theirs["odds"][narrowest, other]
+            score = np.log(chance[ask] * timing[beat[ask], off] * odds * by_item)
+            kept = np.flatnonzero((score >= MIN_LINK_SCORE) & (off > searched[ask]))
+            ask, one, other = ask[kept], one[kept], other[kept]
+            yield pa.record_batch(
+                {
+                    "earlier": ours["bill"][one],
+                    "later": theirs["bill"][other],
+                    "beat": beat[ask],
+                    "steps": steps[ask],
+                    "score": score[kept],
+                    "change": np.abs(ours["price"][one] - theirs["price"][other]),
+                    "likes": theirs["likes"][narrowest[kept], other],
+                }
+            )
+        searched = np.maximum(searched, useful)
+
+
 def _cells() -> Column:
     """A bill's cell in each band. Equal bills of a day differ in the first, to keep them apart."""
     rounded = (F.floor(F.log("amount") / width) for width in CELL_WIDTHS)
@@ -155,17 +216,58 @@ def _each_near_cell() -> Column:
     return F.explode(F.sequence(F.col("cell") - beside, F.col("cell") + beside))
 
 
-def _traits() -> Column:
-    traits = {"price": F.log("amount"), "cells": _cells(), "item": F.xxhash64(ITEM)}
-    return F.struct("bill", *(value.alias(key) for key, value in traits.items()))
+def _traits(bills: pa.RecordBatch, *by_band: str) -> dict[str, np.ndarray]:
+    """The columns as arrays, the cells and those in ``by_band`` with one row for each band."""
+    traits = {name: bills[name].to_numpy() for name in ("tile", "bill", "day", "price", "item")}
+    for name in ("cells", *by_band):
+        traits[name] = bills[name].flatten().to_numpy().reshape(-1, len(_BANDS)).T.copy()
+    return traits
 
 
-def _stretch(day: Column) -> Column:
-    return F.floor(F.unix_date(day) / _STRETCH_DAYS)
+def _offers(ours: dict, theirs: dict, band: int) -> tuple[np.ndarray, ...]:
+    """Their bills in each near cell of a band, and the places by cell and day that order these.
 
-
-def _timing(off: Column) -> Column:
-    """How likely a bill of a series is to come on a day that is so far off its due date."""
-    stray = of_beat("slack_days") / 3
-    straying = (1 - PUNCTUAL - ERRATIC) * F.exp(-off / stray) * F.tanh(0.5 / stray)
-    return PUNCTUAL * (off == 0).cast("int") + straying + ERRATIC / of_beat("days")
+    With them come the number of the cell of each of our bills, and the best odds offered there.
+    """
+    beside = np.array([-1, 0, 1] if 0 < band < _WIDEST else [0])
+    offered = np.repeat(np.arange(len(theirs["bill"])), len(beside))
+    cells = np.append(theirs["cells"][band][:, None] + beside, ours["cells"][band])
+    tiles = np.append(theirs["tile"][offered], ours["tile"])
+    cells = _ranks(_ranks(tiles) * len(cells) + _ranks(cells))
+    their_cell, our_cell = np.split(cells, [len(offered)])
+    best_odds = np.zeros(len(cells))
+    np.maximum.at(best_odds, their_cell, theirs["odds"][band][offered])
+    places = their_cell * _CELL_DAYS + theirs["day"][offered]
+    order = np.argsort(places)
+    return offered[order], places[order], our_cell, best_odds[our_cell]
+
+
+def _ranks(values: np.ndarray) -> np.ndarray:
+    return np.unique(values, return_inverse=True)[1]
+
+
+def _due_days(day: np.ndarray, beat: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """:func:`beats_after` for days since 1970."""
+    months, days = np.array([(each.months, each.days) for each in BEATS])[beat].T * steps
+    month = day.astype("datetime64[D]").astype("datetime64[M]").astype(np.int64)
+    calendar = np.arange(month.min(), (month + months).max() + 2).astype("datetime64[M]")
+    firsts, month = calendar.astype("datetime64[D]").astype(np.int64), month - month.min()
+    same_day = firsts[month + months] + day - firsts[month]
+    return np.where(months > 0, np.minimum(same_day, firsts[month + months + 1] - 1), day + days)
+
+
+def _timings(reach: int) -> np.ndarray:
+    """By beat, how likely a bill of a series is to come 0 to ``reach`` days off its due date."""
+    off = np.arange(reach + 1)
+    stray, days = np.array([(beat.slack_days / 3, beat.days) for beat in BEATS]).T[:, :, None]
+    straying = (1 - PUNCTUAL - ERRATIC) * np.exp(-off / stray) * np.tanh(0.5 / stray)
+    return PUNCTUAL * (off == 0) + straying + ERRATIC / days
+
+
+def _useful_reach(timing: np.ndarray, beat: np.ndarray, odds: np.ndarray) -> np.ndarray:
+    """The most days off at which a link of these odds can count, or -1. Rounding errs upwards."""
+    reach = np.empty(len(beat), np.int64)
+    for number, needed in enumerate(exp(MIN_LINK_SCORE - 1e-9) / timing):
+        own = beat == number
+        reach[own] = np.searchsorted(needed, odds[own], side="right") - 1
+    return reach

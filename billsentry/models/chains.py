@@ -2,15 +2,34 @@
 
 On every beat the links of :mod:`billsentry.models.beats` are matched, best first, so that a bill
 has at most one before it and one after it. The paths that result are the chains. One that chance
-cannot explain becomes a series, unless clearer chains on other beats claim its bills. No step sees
-more of a vendor than the links of one bill or the bills of one chain.
+cannot explain becomes a series, unless clearer chains on other beats claim its bills.
+
+A bill has dozens of links, and few of them are matched. So a vendor with few bills is chained in
+the task that scores its links. A busier one is scored in many tiles, which pass on only their best
+links. No step sees more of it than a tile, the links of one bill or the bills of one chain.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from billsentry.models.beats import BEATS, BILL, of_beat, scored_links, with_crowding
-from billsentry.operators.components import component_members
+from billsentry.models.beats import (
+    BEATS,
+    BILL,
+    LINK_SCHEMA,
+    bill_tiles,
+    of_beat,
+    price_tiles,
+    scored_links,
+    tile_links,
+    with_crowding,
+)
+from billsentry.operators.components import component_members, unite
+from billsentry.operators.tiles import whole_tiles
+from billsentry.schema import VENDOR
 from billsentry.session import stage_table
 
 # How likely the next bill is to come after one, two or three beats. A longer pause ends a series.
@@ -21,18 +40,29 @@ MIN_EVIDENCE = 1.0
 BILL_ALLOWANCE = 1.5
 # The share of its bills that a chain must keep against clearer ones.
 MIN_KEPT = 2 / 3
+# A vendor with more bills is chained by many tasks.
+TASK_BILLS = 4096
 
 _MATCHING_PASSES = 3
+_XXH64_PRIMES = (
+    0x9E3779B185EBCA87,
+    0xC2B2AE3D27D4EB4F,
+    0x165667B19E3779F9,
+    0x85EBCA77C2B2AE63,
+    0x27D4EB2F165667C5,
+)
 
 
-def series_members(bills: DataFrame, searches: int = 2) -> DataFrame:
+def series_members(bills: DataFrame, searches: int = 2, task_bills: int = TASK_BILLS) -> DataFrame:
     """The ``bills`` that are in a series, each with the number of its ``series`` and ``beat``.
 
     Each search looks at the bills that are left, among which a sparse series stands out better.
+    ``task_bills`` does not change the result.
     """
     members, left = None, stage_table(with_crowding(bills), "unchained-bills")
     for _ in range(searches):
-        found = stage_table(_standing(_trimmed(_chains(left))), "chained-bills")
+        found = _standing(_trimmed(_chains(left, task_bills))).join(bills, "bill")
+        found = stage_table(found.select("series", "beat", *BILL), "chained-bills")
         members = found if members is None else members.union(found)
         left = bills.join(members, "bill", "left_anti")
         left = stage_table(with_crowding(left), "unchained-bills")
@@ -51,13 +81,29 @@ def next_bills() -> Column:
     return F.expr(f"array({', '.join(kinds)})")
 
 
-def _chains(bills: DataFrame) -> DataFrame:
+def _chains(bills: DataFrame, task_bills: int) -> DataFrame:
     """The bills of each ``series`` that links form, with the link that leads to each."""
-    links = scored_links(bills.select(*BILL), next_bills(), bills)
-    # A bill is a node of its own on every beat.
-    nodes = {end: F.col(end) * len(BEATS) + F.col("beat") for end in ("earlier", "later")}
-    links = links.withColumns(nodes | {"merit": F.col("score") - BILL_ALLOWANCE * F.col("steps")})
-    links = stage_table(_matched(links, ["earlier"], _MATCHING_PASSES), "bill-links")
+    bills = bills.withColumn("vendor_bills", F.element_at("likes", -1))
+    is_busy = F.col("vendor_bills") >= task_bills
+    chains = bill_tiles(bills.where(~is_busy), [VENDOR], next_bills()).mapInArrow(
+        _chain_vendors, "series long, bill long, score double, likes long, vendor_bills long"
+    )
+    if not bills.where(is_busy).isEmpty():
+        chains = chains.unionByName(_busy_chains(bills.where(is_busy)))
+    return chains.withColumn("beat", (F.col("series") % len(BEATS)).cast("int"))
+
+
+def _busy_chains(bills: DataFrame) -> DataFrame:
+    """:func:`_chains` by windows and connected components, for vendors of any size."""
+    links = stage_table(_mutual_links(bills.withColumn("taken", F.lit(0))), "bill-links")
+    for _ in range(1, _MATCHING_PASSES):
+        taken = (
+            links.select(F.posexplode(F.array("earlier", "later")).alias("side", "node"))
+            .groupBy(F.expr(f"node div {len(BEATS)} AS bill"))
+            .agg(F.expr(f"bit_or(shiftleft(1, int(2 * (node % {len(BEATS)}) + side))) AS taken"))
+        )
+        marked = bills.join(taken, "bill", "left").fillna({"taken": 0})
+        links = links.union(stage_table(_mutual_links(marked), "bill-links"))
 
     # Bills are numbered by date, so the smallest node of a path is its first.
     paths = component_members(links.select("earlier", "later")).toDF("later", "series")
@@ -65,27 +111,118 @@ def _chains(bills: DataFrame) -> DataFrame:
     firsts = paths.select("series", F.col("series").alias("later")).distinct()
     return (
         following.unionByName(firsts, allowMissingColumns=True)
-        .selectExpr("*", f"later div {len(BEATS)} AS bill", f"int(later % {len(BEATS)}) AS beat")
-        .join(bills.select(*BILL, F.element_at("likes", -1).alias("vendor_bills")), "bill")
+        .selectExpr("series", f"later div {len(BEATS)} AS bill", "score", "likes")
+        .join(bills.select("bill", "vendor_bills"), "bill")
     )
 
 
-def _matched(links: DataFrame, start: list[str], passes: int) -> DataFrame:
-    """The links that are the best at both ends, of those that earlier passes have left open."""
+def _mutual_links(bills: DataFrame) -> DataFrame:
+    """One pass of matching. A bill's bits in ``taken`` close each of its two ends on each beat.
+
+    Scoring the links anew in each pass costs less than shuffling them once.
+    """
+    tiles = price_tiles(bills, next_bills(), bills, "taken")
+    # A bill is a node of its own on every beat.
+    nodes = {end: F.col(end) * len(BEATS) + F.col("beat") for end in ("earlier", "later")}
+    merit = F.col("score") - BILL_ALLOWANCE * F.col("steps")
+    links = tiles.mapInArrow(_leading_links, LINK_SCHEMA).withColumns(nodes | {"merit": merit})
+    return _matched(links, ["earlier"]).select("earlier", "later", "score", "likes")
+
+
+class _TaskLinks:
+    """Links among the bills that a task holds. Their two rows of ``ends`` point into ``nodes``."""
+
+    def __init__(self, numbers: np.ndarray, links: pa.RecordBatch):
+        own = {name: links[name].to_numpy() for name in links.column_names}
+        self.nodes = (numbers[:, None] * len(BEATS) + np.arange(len(BEATS))).ravel()
+        self.ends = numbers.searchsorted([own["earlier"], own["later"]]) * len(BEATS) + own["beat"]
+        self._merit = own["score"] - BILL_ALLOWANCE * own["steps"]
+        self._change = own["change"]
+
+    def best(self, is_taken: np.ndarray) -> Iterator[np.ndarray]:
+        """For either end, the open links that are best there in the order of :func:`_matched`."""
+        is_open = ~is_taken[self.ends[0], 0] & ~is_taken[self.ends[1], 1]
+        for end in self.ends:
+            links = np.flatnonzero(is_open)
+            links = self._least(links, end, -self._merit[links])
+            links = self._least(links, end, self._change[links])
+            yield self._least(links, end, _xxhash64(self.nodes[self.ends[:, links]]))
+
+    def _least(self, links: np.ndarray, end: np.ndarray, values: np.ndarray) -> np.ndarray:
+        lowest = np.full(len(self.nodes), values.max(initial=0))
+        np.minimum.at(lowest, end[links], values)
+        return links[values == lowest[end[links]]]
+
+
+def _leading_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The open links that are the best of their tile at either end. No other can be so overall."""
+
+    def leading(links: pa.RecordBatch, numbers: np.ndarray, taken: np.ndarray) -> pa.RecordBatch:
+        return links.take(np.union1d(*_TaskLinks(numbers, links).best(taken)))
+
+    for bills in whole_tiles(batches):
+        numbers, rows = np.unique(bills["bill"].to_numpy(), return_index=True)
+        bits = bills["taken"].to_numpy()[rows, None] >> np.arange(2 * len(BEATS))
+        is_taken = (bits & 1).astype(bool).reshape(-1, 2)
+        if found := [leading(links, numbers, is_taken) for links in tile_links(bills)]:
+            yield leading(pa.concat_batches(found), numbers, is_taken)
+
+
+def _chain_vendors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """:func:`_chains` where each tile is a whole vendor, less those too short for their beat."""
+    for bills in whole_tiles(batches):
+        numbers, rows = np.unique(bills["bill"].to_numpy(), return_index=True)
+        scored = pa.concat_batches(list(tile_links(bills)))
+        links = _TaskLinks(numbers, scored)
+        nodes, ends = links.nodes, links.ends
+        is_taken, leading = np.zeros((len(nodes), 2), bool), np.full(len(nodes), -1)
+        for _ in range(_MATCHING_PASSES):
+            matched = np.intersect1d(*links.best(is_taken), assume_unique=True)
+            is_taken[ends[0, matched], 0] = is_taken[ends[1, matched], 1] = True
+            leading[ends[1, matched]] = matched
+
+        first = unite(np.arange(len(nodes)), ends[:, leading[leading >= 0]])
+        min_bills = np.tile([beat.min_bills for beat in BEATS], len(numbers))
+        kept = np.flatnonzero(np.bincount(first)[first] >= min_bills)
+        link, row = pa.array(leading[kept], mask=leading[kept] < 0), rows[kept // len(BEATS)]
+        likes = bills["likes"].flatten().to_numpy().reshape(len(bills), -1)
+        yield pa.record_batch(
+            {
+                "series": nodes[first[kept]],
+                "bill": bills["bill"].take(row),
+                "score": scored["score"].take(link),
+                "likes": scored["likes"].take(link),
+                "vendor_bills": likes[row, -1],
+            }
+        )
+
+
+def _xxhash64(columns: np.ndarray) -> np.ndarray:
+    """``F.xxhash64`` of columns of longs, so that ties fall alike in a task and in a window."""
+
+    def rotated(bits: np.ndarray, by: int) -> np.ndarray:
+        return (bits << by) | (bits >> (64 - by))
+
+    p1, p2, p3, p4, p5 = _XXH64_PRIMES
+    state = np.full(columns.shape[1], 42, np.uint64)
+    for column in columns.astype(np.uint64):
+        state = rotated((state + p5 + 8) ^ (rotated(column * p2, 31) * p1), 27) * p1 + p4
+        state = (state ^ (state >> 33)) * p2
+        state = (state ^ (state >> 29)) * p3
+        state ^= state >> 32
+    return state.astype(np.int64)
+
+
+def _matched(links: DataFrame, start: list[str]) -> DataFrame:
+    """The links that are the best at both ends."""
     best_first = (F.desc("merit"), "change", F.xxhash64(*start, "later"))
-    at_start, at_end = Window.partitionBy(*start), Window.partitionBy("later")
-    for number in range(passes):
-        if number:
-            links = (
-                links.withColumn("is_open", ~F.max("is_best").over(at_start))
-                .where("is_best OR is_open")
-                .withColumn("is_open", ~F.max("is_best").over(at_end))
-                .where("is_best OR is_open")
-            )
-        links = links.withColumn("is_best", F.row_number().over(at_end.orderBy(*best_first)) == 1)
-        leads = F.row_number().over(at_start.orderBy(*best_first)) == 1
-        links = links.withColumn("is_best", F.col("is_best") & leads)
-    return links.where("is_best").drop("is_best", "is_open", "merit", "change")
+    at_start, at_end = (Window.partitionBy(*end).orderBy(*best_first) for end in (start, ["later"]))
+    return (
+        links.withColumn("at_end", F.row_number().over(at_end))
+        .withColumn("at_start", F.row_number().over(at_start))
+        .where("at_start = 1 AND at_end = 1")
+        .drop("at_start", "at_end", "merit", "change")
+    )
 
 
 def _trimmed(chains: DataFrame) -> DataFrame:
@@ -125,7 +262,7 @@ def _standing(chains: DataFrame) -> DataFrame:
         .where("claim = 1")
         .withColumn("kept", F.count("*").over(whole))
         .where(F.col("kept") >= F.greatest(MIN_KEPT * F.col("bills"), of_beat("min_bills")))
-        .select("series", "beat", *BILL)
+        .select("series", "beat", "bill")
     )
 
 
@@ -145,7 +282,7 @@ def _strays(members: DataFrame, left: DataFrame) -> DataFrame:
     links = scored_links(before_holes.where("pause > 1"), holes, left)
     links = links.where(F.exp("score") * STEP_CHANCES[0] > 1 - STEP_CHANCES[0])
     return (
-        _matched(links.withColumn("merit", F.col("score")), ["earlier", "steps"], passes=1)
+        _matched(links.withColumn("merit", F.col("score")), ["earlier", "steps"])
         .join(members.select(F.col("bill").alias("earlier"), "series"), "earlier")
         .select("series", "beat", F.col("later").alias("bill"))
         .join(left, "bill")

@@ -3,7 +3,7 @@
 import csv
 import textwrap
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -73,6 +73,19 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffle_volume(spark: SparkSession, action: Callable[[], object]) -> Counter:
+    """The ``rows`` and ``bytes`` that an action shuffles."""
+    context, volume = spark.sparkContext._jsc.sc(), Counter()
+    first_stage = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first_stage, context.dagScheduler().nextStageId())
+    for number in filter(spark.sparkContext.statusTracker().getStageInfo, stages):
+        stage = context.statusStore().lastStageAttempt(number)
+        volume.update(rows=stage.shuffleWriteRecords(), bytes=stage.shuffleWriteBytes())
+    return volume
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Run the block under other session settings."""
