@@ -5,20 +5,30 @@ the dot product. Kinds are numbered from 0, a trait is a hash that belongs to on
 vector's length within a kind is at most that kind's entry in ``norms``.
 
 With traits in order of rarity, a pair cannot reach the threshold on its common traits alone. So it
-has to share one of the rare traits in both *prefixes*, and only those are joined.
+has to share one of the rare traits in both *prefixes*, and only those are joined. The vectors of a
+trait are multiplied where they meet, so the pairs that fall short are never shuffled or stored.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billsentry.operators.joins import lookup, spread
+from billsentry.operators.tiles import by_tile, range_pairs, whole_tiles
 from billsentry.session import stage_table
 
 # Similarities are rounded to this many places, so that the order of summation decides nothing.
 PLACES = 9
 BLOCK_VECTORS = 2048
+# A vector with more traits is not copied to each of them, but joined trait by trait.
+PACKED_TRAITS = 1024
+
+# A trait that more than this share of a tile's pairs have is cheaper as a dense column.
+_DENSE_SHARE = 1 / 400
 
 
 def best_matches(
@@ -38,7 +48,7 @@ def best_matches(
     stand_ins = stage_table(stand_ins, "stand-ins")
 
     searched = lookup(vectors, stand_ins.where("id = one"), ["id"], "semi")
-    pairs = similar_pairs(searched, norms, threshold, block).selectExpr(
+    pairs = similar_pairs(searched, norms, threshold, block, best=n).selectExpr(
         "stack(2, one, other, other, one) AS (one, other)", "similarity"
     )
     rank = F.row_number().over(Window.partitionBy("one").orderBy(F.desc("similarity"), "other"))
@@ -47,38 +57,60 @@ def best_matches(
 
 
 def similar_pairs(
-    vectors: DataFrame, norms: Sequence[float], threshold: float, block: int = BLOCK_VECTORS
+    vectors: DataFrame,
+    norms: Sequence[float],
+    threshold: float,
+    block: int = BLOCK_VECTORS,
+    best: int | None = None,
+    packed_traits: int = PACKED_TRAITS,
 ) -> DataFrame:
-    """Each unordered pair, ``one`` and ``other``, whose ``similarity`` reaches ``threshold``."""
+    """Each unordered pair, ``one`` and ``other``, whose ``similarity`` reaches ``threshold``.
+
+    With ``best``, a pair may be left out if both its vectors have that many better ones. Neither
+    ``block`` nor ``packed_traits`` changes anything else.
+    """
     vectors = stage_table(vectors, "vectors")
-    ours = vectors.selectExpr("id AS one", "trait", "weight")
-    theirs = vectors.selectExpr("id AS other", "trait", "weight AS other_weight")
-    candidates = stage_table(candidate_pairs(vectors, norms, threshold, block), "candidate-pairs")
+    long = vectors.groupBy("id").count().where(F.col("count") > packed_traits)
+    long = stage_table(long.select("id"), "long-vectors")
+    entries = prefixes(vectors, norms, threshold).select("id", "trait")
+    pairs = _tiled_pairs(lookup(vectors, long, ["id"], "anti"), entries, threshold, block, best)
+    if not long.isEmpty():
+        candidates = candidate_pairs(vectors, norms, threshold, block, longer_than=packed_traits)
+        pairs = pairs.union(_joined_pairs(vectors, stage_table(candidates, "candidate-pairs")))
     return (
-        lookup(candidates.join(ours, "one"), theirs, ["other", "trait"])
-        .groupBy("one", "other")
-        .agg(F.round(F.sum(F.col("weight") * F.col("other_weight")), PLACES).alias("similarity"))
+        pairs.groupBy("one", "other")
+        .agg(F.max("similarity").alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
 
 
 def candidate_pairs(
-    vectors: DataFrame, norms: Sequence[float], threshold: float, block: int = BLOCK_VECTORS
+    vectors: DataFrame,
+    norms: Sequence[float],
+    threshold: float,
+    block: int = BLOCK_VECTORS,
+    longer_than: int = 0,
 ) -> DataFrame:
     """The pairs that no bound rules out, the vector with fewer traits as ``one``.
 
-    The vectors of a crowded trait meet in tiles of about ``block`` by ``block``. Within a kind, a
-    pair's product is at most that of its remaining lengths, and at most that of its peaks times
-    the buckets that both fill.
+    The ``other`` has more than ``longer_than`` traits. The vectors of a crowded trait meet in tiles
+    of about ``block`` by ``block``. Within a kind, a pair's product is at most that of its
+    remaining lengths, and at most that of its peaks times the buckets that both fill.
     """
-    entries = stage_table(prefixes(vectors, norms, threshold), "prefixes")
-    blocks = entries.groupBy("trait").agg(F.ceil(F.count("*") / block).alias("blocks"))
-    entries = lookup(lookup(entries, _outlines(vectors, len(norms)), ["id"]), blocks, ["trait"])
-    entries = entries.withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-
-    def side(name: str, own: str, facing: str, first: Column, last: Column) -> DataFrame:
-        packed = entries.withColumn(name, F.struct("size", "id", "rest", "masks", "peaks"))
-        tiles = (F.col("block").alias(own), F.explode(F.sequence(first, last)).alias(facing))
+    entries = lookup(prefixes(vectors, norms, threshold), _outlines(vectors, len(norms)), ["id"])
+    entries, is_long = stage_table(entries, "prefixes"), F.col("size") > longer_than
+    blocks = entries.groupBy("trait").agg(
+        F.ceil(F.count("*") / block).alias("rows"),
+        F.ceil(F.count_if(is_long) / block).alias("columns"),
+    )
+    entries = lookup(entries, blocks.where(F.col("columns") > 0), ["trait"])
+
+    def side(members: DataFrame, name: str, own: str, facing: str) -> DataFrame:
+        packed = members.withColumn(name, F.struct("size", "id", "rest", "masks", "peaks"))
+        tiles = (
+            F.pmod(F.xxhash64("id"), f"{own}s").alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(f"{facing}s") - 1)).alias(facing),
+        )
         return spread(packed.select("trait", name, *tiles), "trait", "row", "column")
 
     a, b = F.col("a"), F.col("b")
@@ -89,13 +121,13 @@ def candidate_pairs(
         )
         for kind in range(len(norms))
     )
-    ends = [F.struct(end.size, end.id.alias("id")) for end in (a, b)]
-    rows = side("a", "row", "column", F.col("block"), F.col("blocks") - 1)
-    columns = side("b", "column", "row", F.lit(0), F.col("block"))
+    is_shorter = (a.size < b.size) | ((a.size == b.size) & (a.id < b.id))
+    rows = side(entries, "a", "row", "column")
+    columns = side(entries.where(is_long), "b", "column", "row")
     return (
         rows.join(columns.hint("merge"), ["trait", "row", "column"])
-        .where(((F.col("row") < F.col("column")) | (a.id < b.id)) & _reaches(bound, threshold))
-        .select(F.least(*ends).id.alias("one"), F.greatest(*ends).id.alias("other"))
+        .where(is_shorter & _reaches(bound, threshold))
+        .select(a.id.alias("one"), b.id.alias("other"))
         .distinct()
     )
 
@@ -121,6 +153,100 @@ def prefixes(vectors: DataFrame, norms: Sequence[float], threshold: float) -> Da
     return lookup(shared, rests, ["id", "tier"]).select("id", "trait", "rest")
 
 
+def _joined_pairs(vectors: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The given pairs with their ``similarity``, for vectors of any length."""
+    ours = vectors.selectExpr("id AS one", "trait", "weight")
+    theirs = vectors.selectExpr("id AS other", "trait", "weight AS other_weight")
+    return (
+        lookup(pairs.join(ours, "one"), theirs, ["other", "trait"])
+        .groupBy("one", "other")
+        .agg(F.round(F.sum(F.col("weight") * F.col("other_weight")), PLACES).alias("similarity"))
+    )
+
+
+def _tiled_pairs(
+    vectors: DataFrame, entries: DataFrame, threshold: float, block: int, best: int | None
+) -> DataFrame:
+    """The similar pairs, the smaller id as ``one``, once for each trait of ``entries`` they share.
+
+    The vectors of a trait are dealt into blocks of about ``block``, and every two make a tile.
+    """
+    entries = stage_table(entries, "prefixes")
+    blocks = entries.groupBy("trait").count().where("count > 1")
+    blocks = blocks.select("trait", F.ceil(F.col("count") / block).alias("blocks"))
+    packed = (
+        spread(vectors, "id")
+        .groupBy("id")
+        .agg(F.collect_list(F.struct("trait", "weight")).alias("cells"))
+        .selectExpr("id", "cells.trait AS traits", "cells.weight AS weights")
+    )
+    own, facing = F.pmod(F.xxhash64("id"), "blocks"), F.col("facing")
+    tiles = (
+        lookup(lookup(entries, blocks, ["trait"]), packed, ["id"])
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("tile", F.xxhash64("trait", F.least(own, facing), F.greatest(own, facing)))
+        .select("tile", F.signum(own - facing).alias("side"), "id", "traits", "weights")
+    )
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_tiles(batches):
+            starts, found = np.unique(batch["tile"].to_numpy(), return_index=True)[1], []
+            for start, stop in pairwise([*starts, len(batch)]):
+                one, other, similarity = _pairs_in_tile(batch[start:stop], threshold, best)
+                found.append((start + one, start + other, similarity))
+            one, other, similarity = map(np.concatenate, zip(*found))
+            ids = {"one": batch["id"].take(one), "other": batch["id"].take(other)}
+            yield pa.record_batch(ids | {"similarity": similarity})
+
+    kind = vectors.schema["id"].dataType.simpleString()
+    return by_tile(tiles, "id").mapInArrow(multiply, f"one {kind}, other {kind}, similarity double")
+
+
+def _pairs_in_tile(
+    tile: pa.RecordBatch, threshold: float, best: int | None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The lower and higher row and the similarity of each pair, in a tile that is sorted by id."""
+    side = tile["side"].to_numpy()
+    ours, theirs = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
+    products = _products(tile.take(ours), tile.take(theirs))
+    row, column = np.nonzero(products > max(threshold - 10.0**-PLACES, 0))
+    one, other, similarity = ours[row], theirs[column], products[row, column].round(PLACES)
+    kept = np.flatnonzero((similarity >= threshold) & ((side[one] != 0) | (one < other)))
+    if best is not None:
+        ends, facing = np.append(one[kept], other[kept]), np.append(other[kept], one[kept])
+        kept = np.tile(kept, 2)
+        order = np.lexsort((facing, -similarity[kept], ends))
+        place = np.arange(len(order)) - np.searchsorted(ends[order], ends[order])
+        kept = np.unique(kept[order[place < best]])
+    return np.minimum(one, other)[kept], np.maximum(one, other)[kept], similarity[kept]
+
+
+def _products(ours: pa.RecordBatch, theirs: pa.RecordBatch) -> np.ndarray:
+    """All dot products of two blocks: common traits by a matrix product, rare ones pair by pair."""
+
+    def cells(block: pa.RecordBatch) -> list[np.ndarray]:
+        traits = block["traits"]
+        columns = (traits.flatten(), traits.value_parent_indices(), block["weights"].flatten())
+        order = np.argsort(columns[0].to_numpy())
+        return [column.to_numpy()[order] for column in columns]
+
+    def dense(n: int, trait: np.ndarray, row: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        matrix, own = np.zeros((n, len(common))), np.isin(trait, common)
+        matrix[row[own], np.searchsorted(common, trait[own])] = weight[own]
+        return matrix
+
+    (trait, row, weight), (their_trait, column, their_weight) = a, b = cells(ours), cells(theirs)
+    starts, stops = (np.searchsorted(their_trait, trait, side) for side in ("left", "right"))
+    users = np.searchsorted(trait, trait, "right") - np.searchsorted(trait, trait)
+    is_common = users * (stops - starts) > _DENSE_SHARE * len(ours) * len(theirs)
+    common = np.unique(trait[is_common])
+    products = dense(len(ours), *a) @ dense(len(theirs), *b).T
+    for one, other in range_pairs(starts, np.where(is_common, starts, stops)):
+        places = row[one] * len(theirs) + column[other]
+        np.add.at(products.reshape(-1), places, weight[one] * their_weight[other])
+    return products
+
+
 def _outlines(vectors: DataFrame, n_kinds: int) -> DataFrame:
     """Each vector's ``size``, and per kind the buckets that it fills and their peak length."""
 

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from billsentry.operators.similarity import best_matches, candidate_pairs, similar_pairs
-from tests.builders import plan_of
+from tests.builders import plan_of, shuffle_volume
 
 NORMS = [0.8, 0.6]
 SCHEMA = "id long, kind int, trait long, weight double"
@@ -53,3 +53,24 @@ def test_best_matches_equal_brute_force_among_a_crowd_of_equals(spark, dense):
         for rank, other in enumerate(np.argsort(-own, kind="stable")[:2], 1)
         if own[other] >= 0.5
     ]
+
+
+def test_vectors_too_long_to_pack_lose_no_pair(spark, dense):
+    sizes = np.count_nonzero(dense[:300], axis=1)
+    products = np.triu(dense[:300] @ dense[:300].T, 1).round(9)
+    vectors = sparse(spark, dense[:300])
+    found = similar_pairs(vectors, NORMS, 0.4, 20, packed_traits=int(np.median(sizes))).collect()
+    assert sorted(sorted(row[:2]) for row in found) == np.argwhere(products >= 0.4).tolist()
+
+
+def test_the_pairs_of_a_crowd_of_near_equals_are_not_shuffled(spark):
+    crowd = np.random.default_rng(1).uniform(0.5, 1, (600, 3))
+    crowd *= NORMS[0] / np.linalg.norm(crowd, axis=1, keepdims=True)
+    vectors, found = sparse(spark, crowd), []
+    moved = shuffle_volume(
+        spark, lambda: found.extend(best_matches(vectors, NORMS, 0.5, 1, block=250).collect())
+    )
+    products = (crowd @ crowd.T).round(9)
+    np.fill_diagonal(products, 0)
+    assert sorted((row.id, row.other) for row in found) == list(enumerate(products.argmax(axis=1)))
+    assert moved["rows"] < 600 * 599 / 4
