@@ -8,6 +8,7 @@ from billsentry.rules.alert import AlertType, has_type
 from billsentry.rules.feed import vendor_history_alerts
 from billsentry.rules.settings import DEFAULT_SETTINGS, RuleSettings
 from billsentry.schema import ALERT_COLUMNS, ALERT_SCHEMA, VENDOR
+from billsentry.session import shuffle_partitions
 from billsentry.sources.tables import KeyedTable
 
 _SCHEMA = (
@@ -64,7 +65,7 @@ class AlertStore:
 
         by_invoice = has_type(AlertType.ACCRUAL_ALERT)
         subject = F.when(by_invoice, _subject("invoice_id")).otherwise(_subject(VENDOR))
-        changes = _changed_counts(superseded, fresh)
+        changes = _changed_counts(superseded, fresh, alerts.sorting_tasks())
         alerts.upsert(changes.withColumns({"subject": subject, "changed_by": F.lit(label)}), label)
 
     def read(self) -> DataFrame:
@@ -92,14 +93,19 @@ def _subject(key: str) -> Column:
     return F.concat(F.lit(f"{key}="), key).alias("subject")
 
 
-def _changed_counts(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+def _changed_counts(stored: DataFrame, fresh: DataFrame, tasks: int) -> DataFrame:
     """The distinct alerts whose number of copies differs between the store and a fresh run."""
     alert = F.struct(*ALERT_COLUMNS).alias("alert")
     # The hash leads the join key because a number sorts much faster than a struct.
     keys = [F.xxhash64(*ALERT_COLUMNS).alias("hash"), alert]
+    before = stored.select(*keys, F.col("copies_after").alias("copies_before"))
+    after = fresh.select(*keys, F.col("copies").alias("copies_after"))
+    if tasks > 1:
+        # The explicit count stops adaptive execution from merging texts that only look small.
+        tasks = max(tasks, shuffle_partitions(stored.sparkSession))
+        before, after = (side.repartition(tasks, "hash", "alert") for side in (before, after))
     return (
-        stored.select(*keys, F.col("copies_after").alias("copies_before"))
-        .join(fresh.select(*keys, F.col("copies").alias("copies_after")), ["hash", "alert"], "full")
+        before.join(after, ["hash", "alert"], "full")
         .select("alert.*", *(F.zeroifnull(n).alias(n) for n in ("copies_before", "copies_after")))
         .where(F.col("copies_before") != F.col("copies_after"))
     )

@@ -11,11 +11,13 @@ current database.
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billsentry.session import qualified_path
+from billsentry.operators.joins import measured_bytes
+from billsentry.session import qualified_path, stage_table
 
 HASH = "_hash"
 
@@ -40,16 +42,24 @@ def crowded_hashes(rows: DataFrame, buckets: int) -> list[int]:
     return [row[HASH] for row in counts.where(F.col("count") * buckets > rows.count()).collect()]
 
 
+def in_task_ranges(rows: DataFrame, key: str) -> DataFrame:
+    """The rows in ranges of ``key`` that each take about :func:`bucket_bytes` of memory to sort.
+
+    Adaptive execution sizes tasks by compressed bytes, and repetitive text takes many times that in
+    memory. So the rows are stored and measured first. A key with many rows spans several ranges.
+    """
+    rows = stage_table(rows, "unsorted")
+    tasks = ceil(measured_bytes(rows) / bucket_bytes(rows.sparkSession))
+    if tasks <= 1:
+        return rows.coalesce(1)
+    places = {"_file": F.xxhash64("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
+    return rows.withColumns(places).repartitionByRange(tasks, key, *places).drop(*places)
+
+
 def write_sorted(rows: DataFrame, path: str) -> None:
     """Write as few files as the rows need, each sorted by hash."""
-    (
-        rows.withColumn("_range", F.shiftright(HASH, 16))
-        .hint("rebalance", "_range")
-        .drop("_range")
-        .sortWithinPartitions(HASH)
-        .write.options(**_SMALL_PAGES)
-        .parquet(path)
-    )
+    in_order = in_task_ranges(rows, HASH).sortWithinPartitions(HASH)
+    in_order.write.options(**_SMALL_PAGES).parquet(path)
 
 
 def write_buckets(rows: DataFrame, path: str, buckets: int) -> None:

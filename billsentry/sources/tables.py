@@ -20,13 +20,14 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import dropwhile
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from billsentry.operators.joins import broadcast_limit, lookup, measured_bytes
 from billsentry.session import materialize
 from billsentry.sources.buckets import (
     HASH,
+    bucket_bytes,
     buckets_for,
     crowded_hashes,
     read_buckets,
@@ -73,6 +74,10 @@ class BatchedTable(ABC):
         labels = (version.label for version in self.folder.newest_first())
         return next((label for label in labels if not label.startswith(_FOLD)), None)
 
+    def sorting_tasks(self) -> int:
+        """About how many tasks can sort all stored rows in memory: one for each file."""
+        return len(self._scan(self._live_versions()).inputFiles())
+
     def _add(self, rows: DataFrame, label: str) -> Version:
         if done := self.folder.find(label):
             log.info("%s is already published", done.path)
@@ -97,6 +102,9 @@ class BatchedTable(ABC):
     def _replace(self, versions: Sequence[Version], size: int) -> None:
         """Publish the fold of the newest versions, which take ``size`` bytes together."""
         buckets = buckets_for(self.spark, size)
+        if buckets > 1:
+            # One task sorts a bucket, in which the rows take many times their size on disk.
+            buckets = buckets_for(self.spark, max(size, measured_bytes(self._scan(versions))))
         suffix = f"{_BUCKETS}{buckets}" if buckets > 1 else ""
         with self.folder.publishing(f"{_FOLD}{_covers_from(versions[0])}{suffix}") as fold:
             rows = self._stamped(self._fold(versions), fold)
@@ -204,13 +212,28 @@ class KeyedTable(BatchedTable):
     def _fold(self, versions: Sequence[Version], only: DataFrame | None = None) -> DataFrame:
         rows = self._scan(versions, only)
         if len(versions) > 1:
-            rewritten = rows.where(F.col("_version") > versions[0].number).groupBy(self.keys)
-            newest = rewritten.agg(F.max("_version").alias("_newest"))
-            rows = lookup(rows, newest, self.keys, "left").where(
+            rewritten = rows.where(F.col("_version") > versions[0].number)
+            limit = broadcast_limit(self.spark)
+            is_large = only is None and sum(map(self.folder.size, versions)) > limit
+            rows = self._with_newest(rows, rewritten, is_large).where(
                 F.col("_version") == F.coalesce("_newest", "_version")
             )
         return rows.drop("_version", "_newest")
 
+    def _with_newest(self, rows: DataFrame, rewritten: DataFrame, is_large: bool) -> DataFrame:
+        """Add the ``_newest`` version of each key that is among the ``rewritten`` rows.
+
+        A merge join would sort a large table in tasks that are sized by its compressed bytes.
+        """
+        newest = rewritten.groupBy(self.keys).agg(F.max("_version").alias("_newest"))
+        size = _distinct_bytes(rewritten.select(self.keys)) if is_large else 0
+        if size > bucket_bytes(self.spark):
+            tasks = len(rows.inputFiles())
+            if not crowded_hashes(rows.select(F.hash(*self.keys).alias(HASH)), tasks):
+                latest = F.max("_version").over(Window.partitionBy(self.keys))
+                return rows.repartition(tasks, *self.keys).withColumn("_newest", latest)
+        return lookup(rows, newest, self.keys, "left")
+
 
 class SummaryTable(BatchedTable):
     """A table of partial aggregates, to which each batch adds its own.
@@ -268,6 +291,12 @@ def _loose_folder(version: Version) -> str:
     return f"{version.path}/crowded" if _bucket_count(version) else version.path
 
 
+def _distinct_bytes(rows: DataFrame) -> float:
+    """About how much memory the distinct rows take, found without shuffling them."""
+    share = F.try_divide(F.approx_count_distinct(F.xxhash64(*rows.columns)), F.count("*"))
+    return measured_bytes(rows) * (rows.agg(share).first()[0] or 0)
+
+
 def _has_hash(hashes: Sequence[int]) -> Column:
     # One text is much faster to hand to the JVM than as many literals.
     return F.expr(f"{HASH} IN ({', '.join(map(str, hashes))})") if hashes else F.lit(False)
