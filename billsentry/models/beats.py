@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billsentry.operators.joins import lookup
@@ -86,21 +86,22 @@ def with_crowding(bills: DataFrame) -> DataFrame:
     The odds are those of a link whose narrowest band that is, before its timing counts. ``bills``
     also has the ``span`` of its vendor's history in days.
     """
-    cells = bills.select("*", F.posexplode(_cells()).alias("band", "cell"))
+    cells = {f"cell_{band}": _cells()[band] for band in _BANDS[1:]}
+    bills = bills.withColumns(cells)
+    near = (Window.partitionBy(VENDOR).orderBy(cell).rangeBetween(-1, 1) for cell in cells)
     crowds = (
-        cells.groupBy(VENDOR, "band", "cell")
+        bills.groupBy(VENDOR, *cells)
         .count()
-        .withColumn("cell", _each_near_cell())
-        .groupBy(VENDOR, "band", "cell")
-        .agg(F.greatest(F.sum("count") - 1, F.lit(1)).alias("others"))
+        .select(VENDOR, *cells, F.array(*map(F.sum("count").over, near)).alias("crowds"))
     )
-    likes = (F.max(F.when(F.col("band") == band, F.col("others"))) for band in _BANDS)
+    sizes = [F.col("equals"), *(F.col("crowds")[band - 1] for band in _BANDS[1:])]
     parts = [share * F.col("span") / F.col("likes")[band] for band, share in enumerate(BAND_SHARES)]
     return (
-        lookup(cells, crowds, [VENDOR, "band", "cell"])
-        .groupBy(*bills.columns)
-        .agg(F.array(*likes).alias("likes"))
+        lookup(bills, crowds, [VENDOR, *cells])
+        .withColumn("equals", F.count("*").over(Window.partitionBy(VENDOR, "amount", "copy")))
+        .withColumn("likes", F.array(*(F.greatest(size - 1, F.lit(1)) for size in sizes)))
         .withColumn("odds", F.array(*(sum(parts[band:]) for band in _BANDS)))
+        .drop(*cells, "crowds", "equals")
     )
 
 

@@ -35,3 +35,10 @@ def test_one_task_and_many_tiles_find_the_same_series_among_tied_links(spark):
     assert in_task[0].total() >= 400
     assert moved["rows"] < 40 * len(billed)
     assert bag(series_members(frame, searches=1, task_bills=1)) == in_task[0]
+
+
+def test_like_bills_are_counted_without_a_row_for_each_band(spark):
+    frame, found = numbered(spark, {("A", day, 50 + day % 2) for day in range(700)}), []
+    moved = shuffle_volume(spark, lambda: found.extend(with_crowding(frame).collect()))
+    assert {tuple(bill.likes) for bill in found} == {(349, 699, 699, 699, 699)}
+    assert moved["rows"] < 3 * 700
