@@ -42,3 +42,12 @@ def test_like_bills_are_counted_without_a_row_for_each_band(spark):
     moved = shuffle_volume(spark, lambda: found.extend(with_crowding(frame).collect()))
     assert {tuple(bill.likes) for bill in found} == {(349, 699, 699, 699, 699)}
     assert moved["rows"] < 3 * 700
+
+
+def test_plans_shuffle_fewer_rows_than_their_bills_have_links(spark, tmp_path):
+    days = " ".join(str(START + timedelta(day)) for day in range(700) if day % 7 < 4)
+    rows = [bill | {"total_amount": str(10 ** (1 + n % 4))} for n, bill in enumerate(bills(A=days))]
+    folder, found = write_tables(tmp_path, subscription_invoices=rows), []
+    moved = shuffle_volume(spark, lambda: found.extend(subscription_plans(spark, folder).collect()))
+    assert [(plan.cadence, plan.bills) for plan in found] == [("weekly", 100)] * 4
+    assert moved["rows"] < 50 * len(rows)
