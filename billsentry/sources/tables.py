@@ -232,6 +232,10 @@ class KeyedTable(BatchedTable):
             if not crowded_hashes(rows.select(F.hash(*self.keys).alias(HASH)), tasks):
                 latest = F.max("_version").over(Window.partitionBy(self.keys))
                 return rows.repartition(tasks, *self.keys).withColumn("_newest", latest)
+        elif is_large:
+            # Any task can hold these keys, so the stored rows stream past them unsorted.
+            is_small = size <= broadcast_limit(self.spark)
+            newest = newest.hint("broadcast" if is_small else "shuffle_hash")
         return lookup(rows, newest, self.keys, "left")
 
 

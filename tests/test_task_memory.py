@@ -42,3 +42,16 @@ def test_many_rewritten_keys_are_read_by_as_many_tasks_as_their_rows_need(spark,
         found = table.read().withColumn("task", F.spark_partition_id()).toPandas()
     assert found.key.is_unique and len(found) == 2000
     assert found.text.str.len().groupby(found.task).sum().max() < TASK_BYTES
+
+
+def test_superseded_rows_are_dropped_without_sorting_the_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.upsert(wordy(spark, 2000), "first")
+    table.upsert(wordy(spark, 2000, "amended"), "second")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "0",
+    }
+    with configured(spark, settings):
+        assert "SortMergeJoin" not in plan_of(table.read())
+        assert bag(table.read()) == bag(wordy(spark, 2000, "amended"))
