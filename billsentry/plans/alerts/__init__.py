@@ -56,7 +56,7 @@ def numbered_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def all_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole alert job, from a CSV export of the tables to the feed it writes as CSV."""
     export_dir, output_dir = work_folder(spark, "export"), work_folder(spark, "feed")
-    Ledger(spark, data_dir).export_csv(export_dir)
+    Ledger(spark, data_dir).export_csv(export_dir, compression="gzip")
     run_alert_job(spark, export_dir, output_dir)
     return read_feed(spark, output_dir)
 

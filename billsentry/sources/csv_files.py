@@ -122,9 +122,9 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return records.select(fields.alias("fields")).select(*cells)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, compression: str | None = None) -> None:
     """Write CSV parts with headers to a new folder. All text survives, outer spaces included."""
-    rows.write.options(**_DIALECT).csv(path)
+    rows.write.options(**_DIALECT).csv(path, compression=compression)
 
 
 def _require_columns(bindings: DataFrame, path: str, layout: CsvLayout) -> None:

@@ -18,6 +18,8 @@ from billsentry.session import stage_table
 MAX_RECORD_BYTES = 16 << 20
 
 _SPLIT = ("file", "split")
+# Whether a line can change the quote state.
+_IS_STEP = "opens OR NOT stays_open"
 
 
 class CsvFormatError(ValueError):
@@ -43,16 +45,16 @@ def read_records(
     seen = Observation()
     lines = _lines(spark, path).observe(seen, F.count_if("opens").alias("openings"))
     lines = stage_table(lines, "csv-lines")
-    whole = lines.where("filled AND NOT opens").select("file", "file_path", "position", "text")
-    candidates = records = whole
+    candidates = records = _whole(lines)
     if seen.get["openings"]:
-        members = stage_table(lines.join(_long_record_positions(lines), "position"), "csv-members")
+        members, others = _split_off_long_records(lines)
         _require_closed_quotes(members, max_record_bytes)
         regrouped = _regrouped(members)
-        candidates = whole.unionByName(regrouped)
-        records = whole.join(members, "position", "left_anti").unionByName(regrouped)
+        candidates = candidates.unionByName(regrouped)
+        records = _whole(others).unionByName(regrouped)
 
-    headers = candidates.join(_header_positions(lines), "position")
+    # Stored, the positions are known to be few, so no text is shuffled to meet them.
+    headers = candidates.join(stage_table(_header_positions(lines), "csv-positions"), "position")
     text = csv_text.without_line_end(F.col("text"))
     headers = stage_table(headers.withColumn("header", text).drop("text"), "csv-headers")
     records = records.join(headers.select("position"), "position", "left_anti")
@@ -78,6 +80,28 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _whole(lines: DataFrame) -> DataFrame:
+    """The lines that are a record by themselves if they begin outside quotes."""
+    return lines.where("filled AND NOT opens").select("file", "file_path", "position", "text")
+
+
+def _split_off_long_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines in records of several lines, with their record's ``first``, and all other lines.
+
+    Most lines cannot change the quote state, and so can only be in the middle of a record. They
+    meet just those positions, which can still be broadcast when the others are too many.
+    """
+    positions = stage_table(_long_record_positions(lines), "csv-positions")
+    steps, plain = lines.where(_IS_STEP), lines.where(f"NOT ({_IS_STEP})")
+    middles = positions.join(steps.select("position"), "position", "left_anti")
+    middles = stage_table(middles, "csv-positions")
+
+    def joined(how: str) -> DataFrame:
+        return steps.join(positions, "position", how).union(plain.join(middles, "position", how))
+
+    return stage_table(joined("inner"), "csv-members"), joined("left_anti")
+
+
 def _header_positions(lines: DataFrame) -> DataFrame:
     """The first line of each file that is not empty."""
     return (
@@ -119,7 +143,7 @@ def _long_record_positions(lines: DataFrame) -> DataFrame:
         F.lit(False).alias("opens"),
         F.lit(True).alias("stays_open"),
     )
-    steps = lines.where("opens OR NOT stays_open").select(*entries.drop("last").columns)
+    steps = lines.where(_IS_STEP).select(*entries.drop("last").columns)
     scanned = _scan(entries.unionByName(steps, allowMissingColumns=True), in_split).withColumns(
         {
             "first_if_outside": last_start("opens", False),

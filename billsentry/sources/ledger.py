@@ -22,11 +22,12 @@ class Ledger:
         """A table as it was exported, read with its declared schema."""
         return self.spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
-    def export_csv(self, folder: str) -> None:
+    def export_csv(self, folder: str, compression: str | None = None) -> None:
         """Write the headers and lines, values unchanged, as the CSV input of the alert job."""
 
         def export(name: str, layout: CsvLayout) -> None:
-            write_csv(self.raw(name).select(*layout.columns), f"{folder}/{layout.file_name}")
+            rows = self.raw(name).select(*layout.columns)
+            write_csv(rows, f"{folder}/{layout.file_name}", compression)
 
         with ThreadPoolExecutor(max_workers=2) as pool:
             list(pool.map(export, ("invoices", "invoice_lines"), (INVOICE_CSV, LINE_ITEM_CSV)))
