@@ -55,3 +55,13 @@ def test_superseded_rows_are_dropped_without_sorting_the_table(spark, tmp_path):
     with configured(spark, settings):
         assert "SortMergeJoin" not in plan_of(table.read())
         assert bag(table.read()) == bag(wordy(spark, 2000, "amended"))
+
+
+def test_a_month_of_many_equal_alerts_is_written_by_several_tasks(spark, tmp_path):
+    rows = wordy(spark, 5000).withColumns({"day": F.lit(date(2024, 1, 5)), VENDOR: F.lit("A")})
+    alerts = rows.select(alert_columns(AlertType.NO_INVOICE_RECEIVED, "day", F.col("text")))
+    feed = MonthlyFeed(spark, str(tmp_path))
+    with configured(spark, SMALL_TASKS):
+        feed.store(alerts)
+    assert largest_file_in_memory(tmp_path) < 1.5 * TASK_BYTES
+    assert bag(feed.read().drop("backfilled")) == bag(alerts)
