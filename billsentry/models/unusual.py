@@ -8,7 +8,7 @@ from billsentry.operators.current import current_headers, current_lines
 from billsentry.operators.joins import broadcast_if_small, lookup
 from billsentry.operators.ordering import number_rows
 from billsentry.schema import ITEM, VENDOR
-from billsentry.session import materialize
+from billsentry.session import stage_table
 
 FACETS = ("amount", "timing", "terms", "service", "items")
 # A vendor's own spread is blended with a typical vendor's, which weighs this many invoices.
@@ -32,7 +32,7 @@ def rank_unusual_invoices(headers: DataFrame, lines: DataFrame) -> DataFrame:
     the vendor's median and median absolute deviation, which its oddities cannot inflate. ``score``
     adds them and ``main_reason`` names the largest.
     """
-    measured = materialize(_measure(headers, lines))
+    measured = stage_table(_measure(headers, lines), "facets")
     profiles = broadcast_if_small(_profiles(measured))
     typical = profiles.agg(*(_typical_variance(facet).alias(facet) for facet in FACETS)).first()
 
@@ -58,26 +58,28 @@ def _measure(headers: DataFrame, lines: DataFrame) -> DataFrame:
     Amounts and times are on a log scale, and a credit counts by its size. The rarity of an item
     levels off once it has been bought a few times, as a vendor's second-best seller is no oddity.
     """
-    bills = materialize(current_headers(headers).where(F.col(VENDOR).isNotNull()))
-    gaps = (
-        attributed(bills)
-        .select(VENDOR, "invoice_date")
-        .distinct()
-        .withColumn("gap_days", days_since_previous(VENDOR))
-    )
-
-    owners = bills.select("invoice_id", VENDOR)
-    purchases = current_lines(lines, through=ITEM).select("invoice_id", ITEM).dropna().distinct()
-    purchases = lookup(purchases, owners, ["invoice_id"])
-    habits = purchases.groupBy(VENDOR, ITEM).agg(F.count("invoice_id").alias("times_bought"))
+    # Numbers stand in for the long ids until the facets are joined back to their invoice.
+    keys = {"bill": F.monotonically_increasing_id(), "vendor": F.xxhash64(VENDOR)}
+    bills = current_headers(headers).where(F.col(VENDOR).isNotNull())
+    bills = stage_table(bills.sortWithinPartitions("invoice_id").withColumns(keys), "bills")
+    dated = attributed(bills).select("bill", "vendor", "invoice_date")
+    gaps = dated.drop("bill").distinct().withColumn("gap_days", days_since_previous("vendor"))
+    gaps = lookup(dated, gaps, ["vendor", "invoice_date"]).select("bill", "gap_days")
+
+    items = current_lines(lines, through=ITEM).select("invoice_id", ITEM).dropna()
+    items = items.withColumn(ITEM, F.xxhash64(ITEM))
+    purchases = lookup(items, bills.select("invoice_id", *keys), ["invoice_id"])
+    purchases = purchases.select("bill", F.xxhash64("vendor", ITEM).alias("habit")).distinct()
+    purchases = stage_table(purchases, "purchases")
+    habits = purchases.groupBy("habit").agg(F.count("*").alias("times_bought"))
     rarity = (
-        lookup(purchases, habits, [VENDOR, ITEM])
-        .groupBy("invoice_id")
+        lookup(purchases, habits, ["habit"])
+        .groupBy("bill")
         .agg(F.avg(1 / F.sqrt("times_bought")).alias("items"))
     )
     return (
-        lookup(bills, gaps, [VENDOR, "invoice_date"], "left")
-        .join(rarity, "invoice_id", "left")
+        bills.join(gaps, "bill", "left")
+        .join(rarity, "bill", "left")
         .select(
             *_BILL,
             F.asinh(F.abs("total_amount")).alias("amount"),
