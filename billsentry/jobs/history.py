@@ -22,7 +22,7 @@ from billsentry.operators.service import prepaid_headers
 from billsentry.rules.accrual import accrual_columns
 from billsentry.rules.settings import RuleSettings
 from billsentry.schema import ALERT_COLUMNS, VENDOR
-from billsentry.session import materialize
+from billsentry.session import materialize, stage_table
 from billsentry.sources.tables import SummaryTable
 from billsentry.sources.versions import VersionedFolder
 
@@ -119,7 +119,7 @@ class ServiceHistory:
         """Take in a batch of :func:`service_facts`, once per label."""
         _, added = self._table.add(_merge_service_facts(facts), label)
         ids = added.select("invoice_id").distinct()
-        known = materialize(self._table.read(only=ids))
+        known = stage_table(self._table.read_partials(only=ids), "service-facts")
         dated = F.col("invoice_date").isNotNull()
         alerts = (
             prepaid_headers(known.where(dated), known.where(~dated), self._settings.accrual_days)

@@ -21,7 +21,7 @@ from billsentry.session import qualified_path, stage_table
 
 HASH = "_hash"
 
-_SMALL_PAGES = {"parquet.page.row.count.limit": "256"}
+_FILE_OPTIONS = {"parquet.page.row.count.limit": "256", "compression": "zstd"}
 # The greatest power of two that Spark accepts by default.
 _MAX_BUCKETS = 1 << 16
 
@@ -59,7 +59,7 @@ def in_task_ranges(rows: DataFrame, key: str) -> DataFrame:
 def write_sorted(rows: DataFrame, path: str) -> None:
     """Write as few files as the rows need, each sorted by hash."""
     in_order = in_task_ranges(rows, HASH).sortWithinPartitions(HASH)
-    in_order.write.options(**_SMALL_PAGES).parquet(path)
+    in_order.write.options(**_FILE_OPTIONS).parquet(path)
 
 
 def write_buckets(rows: DataFrame, path: str, buckets: int) -> None:
@@ -67,7 +67,7 @@ def write_buckets(rows: DataFrame, path: str, buckets: int) -> None:
     spark = rows.sparkSession
     writer = rows.repartition(buckets, HASH).write.bucketBy(buckets, HASH).sortBy(HASH)
     with _catalog_entry(spark) as name:
-        writer.saveAsTable(name, "parquet", path=qualified_path(spark, path), **_SMALL_PAGES)
+        writer.saveAsTable(name, "parquet", path=qualified_path(spark, path), **_FILE_OPTIONS)
 
 
 def read_buckets(spark: SparkSession, path: str, schema: str, buckets: int) -> DataFrame:

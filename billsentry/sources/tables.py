@@ -264,13 +264,18 @@ class SummaryTable(BatchedTable):
 
     def read(self, only: DataFrame) -> DataFrame:
         """The merged rows whose first column occurs in ``only``."""
-        return self._merge(self._partials(self._live_versions(), only))
+        return self._merge(self.read_partials(only))
+
+    def read_partials(self, only: DataFrame) -> DataFrame:
+        """The rows of :meth:`read` unmerged, which saves a shuffle if they are summed up anyway."""
+        return self._partials(self._live_versions(), only)
 
     def _partials(self, versions: Sequence[Version], only: DataFrame | None = None) -> DataFrame:
         return self._scan(versions, only).drop("_version", "_cleared")
 
     def _fold(self, versions: Sequence[Version]) -> DataFrame:
-        return self._merge(self._partials(versions))
+        partials = self._partials(versions)
+        return self._merge(partials) if len(versions) > 1 else partials
 
 
 def _covers_from(version: Version) -> int:

@@ -32,6 +32,7 @@ def replay(ledger: Ledger, table: str, batches: int = 3) -> DataFrame:
     rows = ledger.raw(table)
     folder = work_folder(ledger.spark, f"{table}-arrivals")
     deal = F.pmod(F.xxhash64("invoice_id", "received_at"), batches)
-    rows.withColumn("delivery", deal).write.partitionBy("delivery").parquet(folder)
+    writer = rows.withColumn("delivery", deal).write.partitionBy("delivery")
+    writer.parquet(folder, compression="zstd")
     files = len(ledger.spark.read.schema(rows.schema).parquet(folder).inputFiles())
     return read_arrivals(ledger.spark, folder, table, max(1, math.ceil(files / batches)))
