@@ -3,7 +3,7 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,8 +37,11 @@ def missed_bill_risk(headers: DataFrame, first_month: date, last_month: date) ->
     if len(outcomes) == 2:
         learner = LogisticRegression(weightCol="count", regParam=1e-3)
         model = learner.fit(training.withColumn("features", features))
-        wanted = model.transform(wanted.withColumn("features", features))
-        risk = F.round(vector_to_array(F.col("probability"))[1], 6)
+        # ``model.transform`` would send the training summary to the tasks, and with it the session,
+        # which cannot be serialised once it has observed a query.
+        weights = model.coefficients.toArray().tolist()
+        terms = (F.col("traits")[n] * weight for n, weight in enumerate(weights))
+        risk = F.round(1 / (1 + F.exp(-(sum(terms) + model.intercept))), 6)
     return wanted.select(VENDOR, month, (F.col("label") == 1).alias("missed"), risk.alias("risk"))
 
 

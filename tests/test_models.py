@@ -8,6 +8,7 @@ from random import Random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from billsentry import Ledger
@@ -78,6 +79,11 @@ def test_risk_cases_match_brute_force(messy, messy_bills):
     assert all(0 <= row.risk <= 1 for row in rows)
 
 
+def test_risks_are_scored_in_a_session_that_has_observed_a_query(spark, messy):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    assert len({row.risk for row in missed_bill_risk(messy.headers, JANUARY, JUNE).collect()}) > 1
+
+
 @pytest.mark.parametrize("model", [forecast_spend, missed_bill_risk])
 def test_a_prediction_does_not_see_its_own_month(messy, model):
     def for_march(headers):
