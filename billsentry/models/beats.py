@@ -65,6 +65,8 @@ _BANDS = range(len(BAND_SHARES))
 _WIDEST = _BANDS[-1]
 # More days than lie between any two dates, so that a cell and a day make one sort key.
 _CELL_DAYS = 1 << 33
+# The cells of a region differ only in this many of their lowest bits.
+_REGION_BITS = 4
 
 
 def of_beat(field: str) -> Column:
@@ -125,8 +127,7 @@ def scored_links(earlier: DataFrame, expected: Column, later: DataFrame) -> Data
 
 def price_tiles(earlier: DataFrame, expected: Column, later: DataFrame, *carried: str) -> DataFrame:
     """The tiles of :func:`scored_links`. A later bill is in one, an earlier one in all near it."""
-    worthwhile = F.filter("odds", lambda odds: odds >= exp(MIN_LINK_SCORE))
-    later = later.withColumn("band", F.size(worthwhile) - 1).where(F.col("band") >= 0)
+    later = later.withColumn("band", _widest_useful_band()).where(F.col("band") >= 0)
     cell = _cells()[F.col("band")]
     offers = later.select(*BILL, *carried, "odds", "likes", "band", cell.alias("cell"))
     bands = later.groupBy(VENDOR).agg(F.collect_set("band").alias("bands"))
@@ -141,6 +142,12 @@ def price_tiles(earlier: DataFrame, expected: Column, later: DataFrame, *carried
     return bill_tiles(both, [VENDOR, "band", "cell"], expected, *carried)
 
 
+def price_region() -> Column:
+    """A key that the later bills of a few adjoining tiles share. Few links leave their region."""
+    band = _widest_useful_band()
+    return F.xxhash64(VENDOR, band, F.shiftright(F.get(_cells(), band), _REGION_BITS))
+
+
 def bill_tiles(bills: DataFrame, keys: list[str], expected: Column, *carried: str) -> DataFrame:
     """The input of :func:`tile_links`, with one tile for each value of ``keys``."""
     return by_tile(bills.withColumn("tile", F.xxhash64(*keys)), "bill").select(
@@ -212,6 +219,11 @@ def _cells() -> Column:
     return F.array(F.xxhash64("amount", "copy"), *rounded, F.lit(0).cast("long"))
 
 
+def _widest_useful_band() -> Column:
+    """The widest band in which a link to a bill with these ``odds`` can count, or -1."""
+    return F.size(F.filter("odds", lambda odds: odds >= exp(MIN_LINK_SCORE))) - 1
+
+
 def _each_near_cell() -> Column:
     beside = F.col("band").between(1, len(CELL_WIDTHS)).cast("int")
     return F.explode(F.sequence(F.col("cell") - beside, F.col("cell") + beside))

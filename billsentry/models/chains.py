@@ -6,7 +6,8 @@ cannot explain becomes a series, unless clearer chains on other beats claim its
 
 A bill has dozens of links, and few of them are matched. So a vendor with few bills is chained in
 the task that scores its links. A busier one is scored in many tiles, which pass on only their best
-links. No step sees more of it than a tile, the links of one bill or the bills of one chain.
+links. Its chains are put together in pieces, by regions of price, and only the ends of these pieces
+are connected across tasks. No step sees more of it than a region or the bills of one chain.
 """
 
 from collections.abc import Iterator
@@ -19,16 +20,17 @@ from pyspark.sql import functions as F
 from billsentry.models.beats import (
     BEATS,
     BILL,
-    LINK_SCHEMA,
     bill_tiles,
     of_beat,
+    price_region,
     price_tiles,
     scored_links,
     tile_links,
     with_crowding,
 )
 from billsentry.operators.components import component_members, unite
-from billsentry.operators.tiles import whole_tiles
+from billsentry.operators.joins import lookup
+from billsentry.operators.tiles import by_tile, whole_tiles
 from billsentry.schema import VENDOR
 from billsentry.session import stage_table
 
@@ -44,6 +46,14 @@ MIN_KEPT = 2 / 3
 TASK_BILLS = 4096
 
 _MATCHING_PASSES = 3
+_LEADING_SCHEMA = (
+    "earlier long, later long, steps int, score double, change double, "
+    "likes long, vendor_bills long, region long"
+)
+_PIECE_SCHEMA = (
+    "start long, later long, score double, likes long, vendor_bills long, "
+    "is_first boolean, is_last boolean"
+)
 _XXH64_PRIMES = (
     0x9E3779B185EBCA87,
     0xC2B2AE3D27D4EB4F,
@@ -57,14 +67,20 @@ def series_members(bills: DataFrame, searches: int = 2, task_bills: int = TASK_B
     """The ``bills`` that are in a series, each with the number of its ``series`` and ``beat``.
 
     Each search looks at the bills that are left, among which a sparse series stands out better.
+    A vendor without any series is searched once, as the same bills would yield none again.
     ``task_bills`` does not change the result.
     """
     members, left = None, stage_table(with_crowding(bills), "unchained-bills")
     for _ in range(searches):
-        found = _standing(_trimmed(_chains(left, task_bills))).join(bills, "bill")
-        found = stage_table(found.select("series", "beat", *BILL), "chained-bills")
-        members = found if members is None else members.union(found)
-        left = bills.join(members, "bill", "left_anti")
+        claims = _standing(_trimmed(_chains(left, task_bills)))
+        judged = left.select(bills.columns).join(claims, "bill", "left")
+        judged = stage_table(judged, "judged-bills")
+        found = judged.where("series IS NOT NULL").select("series", "beat", *BILL)
+        left = judged.where("series IS NULL").select(bills.columns)
+        if members is None:
+            members, left = found, lookup(left, found.select(VENDOR).distinct(), [VENDOR])
+        else:
+            members = members.union(found)
         left = stage_table(with_crowding(left), "unchained-bills")
         strays = stage_table(_strays(members, left), "stray-bills")
         members, left = members.union(strays), left.join(strays, "bill", "left_anti")
@@ -95,6 +111,7 @@ def _chains(bills: DataFrame, task_bills: int) -> DataFrame:
 
 def _busy_chains(bills: DataFrame) -> DataFrame:
     """:func:`_chains` by windows and connected components, for vendors of any size."""
+    bills = bills.withColumn("region", price_region())
     links = stage_table(_mutual_links(bills.withColumn("taken", F.lit(0))), "bill-links")
     for _ in range(1, _MATCHING_PASSES):
         taken = (
@@ -104,29 +121,68 @@ def _busy_chains(bills: DataFrame) -> DataFrame:
         )
         marked = bills.join(taken, "bill", "left").fillna({"taken": 0})
         links = links.union(stage_table(_mutual_links(marked), "bill-links"))
+    return _paths(links)
+
 
-    # Bills are numbered by date, so the smallest node of a path is its first.
-    paths = component_members(links.select("earlier", "later")).toDF("later", "series")
-    following = links.join(paths, "later").select("series", "later", "score", "likes")
-    firsts = paths.select("series", F.col("series").alias("later")).distinct()
+def _paths(links: DataFrame) -> DataFrame:
+    """The bills on each path of matched links, whose first node numbers their ``series``.
+
+    Connected components shuffle their edges many times over. So each region first joins its own
+    links into pieces, and an edge is needed only where one piece ends on the start of another.
+    """
+    tile = F.xxhash64("region", F.col("later") % len(BEATS))
+    regions = by_tile(links.withColumn("tile", tile).drop("region"))
+    pieces = stage_table(regions.mapInArrow(_pieces, _PIECE_SCHEMA), "chain-pieces")
+    starts = pieces.where("is_first").select(F.col("start").alias("later"))
+    joints = pieces.where("is_last").select("start", "later").join(starts, "later", "left_semi")
+    continued = component_members(joints).toDF("start", "origin")
+    opens_path = F.col("is_first") & F.col("origin").isNull()
+    nodes = F.when(opens_path, F.array("start", "later")).otherwise(F.array("later"))
+    is_led_to = F.col("node") == F.col("later")
     return (
-        following.unionByName(firsts, allowMissingColumns=True)
-        .selectExpr("series", f"later div {len(BEATS)} AS bill", "score", "likes")
-        .join(bills.select("bill", "vendor_bills"), "bill")
+        pieces.join(continued, "start", "left")
+        .withColumn("node", F.explode(nodes))
+        .select(
+            F.coalesce("origin", "start").alias("series"),
+            F.expr(f"node div {len(BEATS)} AS bill"),
+            *(F.when(is_led_to, F.col(name)).alias(name) for name in ("score", "likes")),
+            "vendor_bills",
+        )
     )
 
 
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each link with the ``start`` of its path within these tiles, and whether it is at an end."""
+    for links in whole_tiles(batches):
+        earlier, later = links["earlier"].to_numpy(), links["later"].to_numpy()
+        nodes, ends = np.unique([earlier, later], return_inverse=True)
+        # Bills are numbered by date, so the smallest node of a path is its first.
+        start = nodes[unite(np.arange(len(nodes)), ends)[ends[0]]]
+        yield pa.record_batch(
+            {"start": start}
+            | {name: links[name] for name in ("later", "score", "likes", "vendor_bills")}
+            | {"is_first": earlier == start, "is_last": ~np.isin(ends[1], ends[0])}
+        )
+
+
 def _mutual_links(bills: DataFrame) -> DataFrame:
     """One pass of matching. A bill's bits in ``taken`` close each of its two ends on each beat.
 
-    Scoring the links anew in each pass costs less than shuffling them once.
+    Scoring the links anew in each pass costs less than shuffling them once. All links to a bill
+    lie in one tile, so only those from a bill have to be compared between tiles.
     """
-    tiles = price_tiles(bills, next_bills(), bills, "taken")
-    # A bill is a node of its own on every beat.
-    nodes = {end: F.col(end) * len(BEATS) + F.col("beat") for end in ("earlier", "later")}
-    merit = F.col("score") - BILL_ALLOWANCE * F.col("steps")
-    links = tiles.mapInArrow(_leading_links, LINK_SCHEMA).withColumns(nodes | {"merit": merit})
-    return _matched(links, ["earlier"]).select("earlier", "later", "score", "likes")
+    still_open = F.filter(next_bills(), lambda kind: F.getbit("taken", 2 * kind["beat"]) == 0)
+    tiles = price_tiles(bills, still_open, bills, "taken", "vendor_bills", "region")
+    at_start = Window.partitionBy("earlier").orderBy(*_best_first(["earlier"]))
+    return (
+        tiles.mapInArrow(_leading_links, _LEADING_SCHEMA)
+        # The window's own shuffle would carry its sort keys too, which do not compress.
+        .repartition("earlier")
+        .withColumn("merit", F.col("score") - BILL_ALLOWANCE * F.col("steps"))
+        .withColumn("at_start", F.row_number().over(at_start))
+        .where("at_start = 1 AND likes IS NOT NULL")
+        .select("earlier", "later", "score", "likes", "vendor_bills", "region")
+    )
 
 
 class _TaskLinks:
@@ -140,7 +196,7 @@ class _TaskLinks:
         self._change = own["change"]
 
     def best(self, is_taken: np.ndarray) -> Iterator[np.ndarray]:
-        """For either end, the open links that are best there in the order of :func:`_matched`."""
+        """For either end, the open links that are best there by :func:`_best_first`."""
         is_open = ~is_taken[self.ends[0], 0] & ~is_taken[self.ends[1], 1]
         for end in self.ends:
             links = np.flatnonzero(is_open)
@@ -155,7 +211,10 @@ class _TaskLinks:
 
 
 def _leading_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The open links that are the best of their tile at either end. No other can be so overall."""
+    """The best open link from each node within its tiles. A bill is a node on every beat.
+
+    A link that is not also the best to its later node can only defeat others, and has no ``likes``.
+    """
 
     def leading(links: pa.RecordBatch, numbers: np.ndarray, taken: np.ndarray) -> pa.RecordBatch:
         return links.take(np.union1d(*_TaskLinks(numbers, links).best(taken)))
@@ -164,8 +223,20 @@ def _leading_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         numbers, rows = np.unique(bills["bill"].to_numpy(), return_index=True)
         bits = bills["taken"].to_numpy()[rows, None] >> np.arange(2 * len(BEATS))
         is_taken = (bits & 1).astype(bool).reshape(-1, 2)
-        if found := [leading(links, numbers, is_taken) for links in tile_links(bills)]:
-            yield leading(pa.concat_batches(found), numbers, is_taken)
+        found = [leading(links, numbers, is_taken) for links in tile_links(bills)]
+        if not found:
+            continue
+        scored = pa.concat_batches(found)
+        links = _TaskLinks(numbers, scored)
+        at_start, at_end = links.best(is_taken)
+        (earlier, later), best = links.ends[:, at_start], scored.take(at_start)
+        is_beaten, row = ~np.isin(at_start, at_end), rows[later // len(BEATS)]
+        yield pa.record_batch(
+            {"earlier": links.nodes[earlier], "later": links.nodes[later]}
+            | {name: best[name] for name in ("steps", "score", "change")}
+            | {"likes": pa.array(best["likes"].to_numpy(), mask=is_beaten)}
+            | {name: bills[name].take(row) for name in ("vendor_bills", "region")}
+        )
 
 
 def _chain_vendors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,9 +284,14 @@ def _xxhash64(columns: np.ndarray) -> np.ndarray:
     return state.astype(np.int64)
 
 
+def _best_first(start: list[str]) -> tuple[Column, ...]:
+    """The order of links that compete for one end."""
+    return F.desc("merit"), F.col("change"), F.xxhash64(*start, "later")
+
+
 def _matched(links: DataFrame, start: list[str]) -> DataFrame:
     """The links that are the best at both ends."""
-    best_first = (F.desc("merit"), "change", F.xxhash64(*start, "later"))
+    best_first = _best_first(start)
     at_start, at_end = (Window.partitionBy(*end).orderBy(*best_first) for end in (start, ["later"]))
     return (
         links.withColumn("at_end", F.row_number().over(at_end))

@@ -10,7 +10,7 @@ from billsentry.models.chains import STEP_CHANCES, series_members
 from billsentry.operators.activity import attributed
 from billsentry.operators.calendars import latest_invoice_date
 from billsentry.operators.current import current_headers, current_lines
-from billsentry.operators.joins import lookup
+from billsentry.operators.joins import broadcast_if_small, lookup
 from billsentry.operators.ordering import number_rows
 from billsentry.schema import AMOUNT, ITEM, VENDOR
 from billsentry.session import stage_table
@@ -123,11 +123,12 @@ def _numbered_bills(headers: DataFrame, lines: DataFrame | None) -> DataFrame:
     alike = [VENDOR, "invoice_date", "amount", ITEM]
     bills = bills.withColumnRenamed("total_amount", "amount").select(*alike, "invoice_id")
     bills = number_rows(bills, bills.columns, "bill")
-    firsts = bills.groupBy(*alike).agg(F.min("bill").alias("first"))
+    firsts = bills.groupBy(*alike).agg(F.min("bill").alias("first"), F.count("*").alias("copies"))
+    repeated = broadcast_if_small(firsts.where("copies > 1").drop("copies"))
     span = F.datediff(F.max("invoice_date"), F.min("invoice_date")) + 1
-    spans = bills.groupBy(VENDOR).agg(span.alias("span"))
+    spans = broadcast_if_small(bills.groupBy(VENDOR).agg(span.alias("span")))
     return (
-        lookup(lookup(bills, firsts, alike), spans, [VENDOR])
-        .withColumn("copy", F.col("bill") - F.col("first"))
+        lookup(lookup(bills, spans, [VENDOR]), repeated, alike, "left")
+        .withColumn("copy", F.col("bill") - F.coalesce("first", "bill"))
         .select(*BILL, "span", "invoice_id")
     )

@@ -3,9 +3,11 @@
 from datetime import date, timedelta
 from decimal import Decimal
 from random import Random
+from unittest import mock
 
 from billsentry.models.beats import with_crowding
 from billsentry.models.chains import series_members
+from billsentry.operators.components import component_members
 from billsentry.plans.estimates import subscription_plans
 from billsentry.schema import ITEM, VENDOR
 from tests.builders import bag, bills, shuffle_volume, write_tables
@@ -26,6 +28,12 @@ def numbered(spark, billed: set[tuple[str, int, int]]):
     return spark.createDataFrame(rows, SCHEMA)
 
 
+def one_off_bills(count: int) -> set[tuple[str, int, int]]:
+    """Bills of one vendor on random days, over a wide range of amounts."""
+    random = Random(3)
+    return {("A", random.randrange(700), int(random.lognormvariate(10, 1))) for _ in range(count)}
+
+
 def test_one_task_and_many_tiles_find_the_same_series_among_tied_links(spark):
     random = Random(2)
     billed = {("A", random.randrange(700), random.randrange(900, 990)) for _ in range(300)}
@@ -51,3 +59,25 @@ def test_plans_shuffle_fewer_rows_than_their_bills_have_links(spark, tmp_path):
     moved = shuffle_volume(spark, lambda: found.extend(subscription_plans(spark, folder).collect()))
     assert [(plan.cadence, plan.bills) for plan in found] == [("weekly", 100)] * 4
     assert moved["rows"] < 50 * len(rows)
+
+
+def test_only_links_between_price_regions_are_connected_across_tasks(spark):
+    # Two regions meet at 14,765. One plan crosses there with every bill, the other once.
+    swinging = {("A", 7 * week, 14_760 + 10 * (week % 2)) for week in range(100)}
+    stepping = {("A", 7 * week + 3, 14_700 + 100 * (week // 50)) for week in range(100)}
+    billed = one_off_bills(6000) | swinging | stepping
+    frame = numbered(spark, billed)
+    with mock.patch("billsentry.models.chains.component_members", wraps=component_members) as spy:
+        tiled = series_members(frame, searches=1)
+    crossing = tiled.where("amount < 14765").join(tiled.where("amount > 14765"), "series", "semi")
+    assert crossing.count() >= 50
+    assert bag(tiled) == bag(series_members(frame, searches=1, task_bills=len(billed)))
+    assert 0 < spy.call_args.args[0].count() < len(billed) / 2
+
+
+def test_a_busy_vendor_without_series_is_searched_once_and_shuffles_few_links(spark):
+    billed = one_off_bills(6000)
+    frame, found = numbered(spark, billed), []
+    moved = shuffle_volume(spark, lambda: found.extend(series_members(frame).collect()))
+    assert not found
+    assert moved["rows"] < 70 * len(billed)
