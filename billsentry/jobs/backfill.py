@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from billsentry.functions.periods import MONTH
 from billsentry.schema import ALERT_COLUMNS, ALERT_SCHEMA
-from billsentry.sources.buckets import in_task_ranges
+from billsentry.sources.buckets import in_task_ranges, stage_measured
 from billsentry.sources.versions import VersionedFolder
 
 WHOLE_FEED = "all"
@@ -76,5 +76,5 @@ class MonthlyFeed:
         by_month = alerts.withColumn("alert_month", MONTH.start("alert_date"))
         with self._folder.publishing(label) as version:
             # Ranges give each month few files and split a month too large for one task.
-            writer = in_task_ranges(by_month, "alert_month").write
+            writer = in_task_ranges(stage_measured(by_month), "alert_month").write
             writer.partitionBy("alert_month").parquet(version.path)

incremental_alert_refresh: stop going over a new batch again and again

Symptom: A refresh of 2.1 million invoice and line rows read 44.1 million rows, most of them rows that it had just written.
Evidence: A large batch was scanned seven times to be measured, sorted and then rewritten into buckets. It was then looked up in itself, lookup keys were computed twice, and fresh alerts were shuffled twice for one join.
Fix: Batches and lookup keys are measured while they are written, a large batch goes straight into buckets, only earlier history is looked up, and fresh alerts meet the stored ones after one shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2152 -> 1522 s, shuffle 10.64 -> 6.71 GB, spill 0.00 -> 0.00 GB, read 8.04 -> 4.15 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 185 -> 168 MB; at 6 GB of input CPU 8414 -> 6034 s, shuffle 68.54 -> 43.82 GB, spill 13.00 -> 10.50 GB, read 49.87 -> 25.40 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 1644 -> 1711 MB; with hot keys, at 1 GB of input CPU 2074 -> 1634 s, shuffle 10.73 -> 6.82 GB, spill 0.00 -> 0.00 GB, read 7.51 -> 4.06 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 268 -> 168 MB.

@@ -89,7 +89,9 @@ class VendorHistory:
         now = before.widened(of_batch)
         at_edges = earlier.where(self._near_moved_edge(before, now))
         vendors = materialize(attributed(added.unionByName(at_edges)).select(VENDOR).distinct())
-        return AffectedVendors(vendors, self._table.read(only=vendors), now)
+        # The first batch is the whole history, so there is nothing to look up or to merge.
+        days = self._table.read(only=vendors) if earlier.inputFiles() else attributed(added)
+        return AffectedVendors(vendors, days, now)
 
     def _near_moved_edge(self, before: Calendar, now: Calendar) -> Column:
         # An earlier start completes averaging windows and the first quarter. A later horizon
@@ -119,10 +121,11 @@ class ServiceHistory:
         """Take in a batch of :func:`service_facts`, once per label."""
         _, added = self._table.add(_merge_service_facts(facts), label)
         ids = added.select("invoice_id").distinct()
-        known = stage_table(self._table.read_partials(only=ids), "service-facts")
-        dated = F.col("invoice_date").isNotNull()
+        earlier = stage_table(self._table.read_partials(only=ids, before=label), "service-facts")
+        known = added.unionByName(earlier)
+        # Lines pass as headers without a date, which extend the service but raise no alert.
         alerts = (
-            prepaid_headers(known.where(dated), known.where(~dated), self._settings.accrual_days)
+            prepaid_headers(known, known.limit(0), self._settings.accrual_days)
             .select(*accrual_columns(), "copies")
             .groupBy(*ALERT_COLUMNS)
             .agg(F.sum("copies").alias("copies"))

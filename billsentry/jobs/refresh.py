@@ -95,7 +95,12 @@ def _subject(key: str) -> Column:
 
 def _changed_counts(stored: DataFrame, fresh: DataFrame, tasks: int) -> DataFrame:
     """The distinct alerts whose number of copies differs between the store and a fresh run."""
-    alert = F.struct(*ALERT_COLUMNS).alias("alert")
+    if not tasks:
+        # A join to the empty store would leave a filter that stops the rules sharing their shuffle.
+        no_copies = F.lit(0).cast("bigint").alias("copies_before")
+        return fresh.select(*ALERT_COLUMNS, no_copies, F.col("copies").alias("copies_after"))
+    # If the two sides differed in what may be null, the join would cast one and shuffle it again.
+    alert = F.struct(*ALERT_COLUMNS).cast(f"struct<{ALERT_SCHEMA}>").alias("alert")
     # The hash leads the join key because a number sorts much faster than a struct.
     keys = [F.xxhash64(*ALERT_COLUMNS).alias("hash"), alert]
     before = stored.select(*keys, F.col("copies_after").alias("copies_before"))

@@ -45,9 +45,14 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def measured_bytes(table: DataFrame) -> int:
     """About how much memory the rows take, found by reading them all."""
+    return table.agg(bytes_in_memory(table)).first()[0]
+
+
+def bytes_in_memory(table: DataFrame) -> Column:
+    """Aggregate: :func:`measured_bytes`, for a pass over the rows that is made anyway."""
     # A row in memory takes eight bytes per column, and about its text for what does not fit there.
     row_bytes = 8 * (len(table.columns) + 1) + F.octet_length(F.struct("*").cast("string"))
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes")
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:

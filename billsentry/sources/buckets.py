@@ -12,11 +12,12 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from math import ceil
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from billsentry.operators.joins import measured_bytes
+from billsentry.operators.joins import bytes_in_memory
 from billsentry.session import qualified_path, stage_table
 
 HASH = "_hash"
@@ -26,6 +27,20 @@ _FILE_OPTIONS = {"parquet.page.row.count.limit": "256", "compression": "zstd"}
 _MAX_BUCKETS = 1 << 16
 
 
+class Staged(NamedTuple):
+    """Rows that wait in the shared folder to be laid out, and their size."""
+
+    rows: DataFrame
+    memory_bytes: int
+
+
+def stage_measured(rows: DataFrame) -> Staged:
+    """Compute ``rows`` once, and measure them while they are written."""
+    seen = Observation()
+    stored = stage_table(rows.observe(seen, bytes_in_memory(rows)), "unsorted")
+    return Staged(stored, seen.get["bytes"])
+
+
 def bucket_bytes(spark: SparkSession) -> int:
     """The size that a bucket aims at, which is what the session gives one task to read."""
     return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
@@ -38,27 +53,32 @@ def buckets_for(spark: SparkSession, size: int) -> int:
 
 def crowded_hashes(rows: DataFrame, buckets: int) -> list[int]:
     """The hashes with more rows than an average bucket. There are fewer than ``buckets``."""
+    # Such a hash also crowds its quarter of a bucket, and quarters are far fewer to count.
+    quarters = rows.groupBy(F.pmod(HASH, F.lit(4 * buckets))).count()
+    total, most = quarters.agg(F.sum("count"), F.max("count")).first()
+    if not total or most * buckets <= total:
+        return []
     counts = rows.groupBy(HASH).count()
-    return [row[HASH] for row in counts.where(F.col("count") * buckets > rows.count()).collect()]
+    return [row[HASH] for row in counts.where(F.col("count") * buckets > total).collect()]
 
 
-def in_task_ranges(rows: DataFrame, key: str) -> DataFrame:
+def in_task_ranges(staged: Staged, key: str) -> DataFrame:
     """The rows in ranges of ``key`` that each take about :func:`bucket_bytes` of memory to sort.
 
     Adaptive execution sizes tasks by compressed bytes, and repetitive text takes many times that in
     memory. So the rows are stored and measured first. A key with many rows spans several ranges.
     """
-    rows = stage_table(rows, "unsorted")
-    tasks = ceil(measured_bytes(rows) / bucket_bytes(rows.sparkSession))
+    rows = staged.rows
+    tasks = ceil(staged.memory_bytes / bucket_bytes(rows.sparkSession))
     if tasks <= 1:
         return rows.coalesce(1)
     places = {"_file": F.xxhash64("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
     return rows.withColumns(places).repartitionByRange(tasks, key, *places).drop(*places)
 
 
-def write_sorted(rows: DataFrame, path: str) -> None:
+def write_sorted(staged: Staged, path: str) -> None:
     """Write as few files as the rows need, each sorted by hash."""
-    in_order = in_task_ranges(rows, HASH).sortWithinPartitions(HASH)
+    in_order = in_task_ranges(staged, HASH).sortWithinPartitions(HASH)
     in_order.write.options(**_FILE_OPTIONS).parquet(path)
 
 

@@ -12,18 +12,20 @@ Once enough batches have piled up, the recent ones are folded into a version suc
 ``000040-_since.7``, which stands for versions 7 to 39. They are also folded as soon as they outgrow
 one bucket, into a version such as ``000040-_since.7-buckets.64``. Its folder ``buckets`` has most
 rows, and ``crowded`` those of keys that would overfill a bucket, which any number of tasks can read.
+A batch that fills many buckets gets that layout at once, as ``000041-_buckets.64-<label>``.
 """
 
 import logging
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from functools import reduce
-from itertools import dropwhile
+from itertools import takewhile
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from billsentry.operators.joins import broadcast_limit, lookup, measured_bytes
+from billsentry.operators.joins import broadcast_limit, bytes_in_memory, lookup, measured_bytes
 from billsentry.session import materialize
 from billsentry.sources.buckets import (
     HASH,
@@ -32,6 +34,7 @@ from billsentry.sources.buckets import (
     crowded_hashes,
     read_buckets,
     rows_in_buckets,
+    stage_measured,
     write_buckets,
     write_sorted,
 )
@@ -42,6 +45,9 @@ log = logging.getLogger(__name__)
 COMPACT_AFTER = 32
 _FOLD = "_since."
 _BUCKETS = "-buckets."
+_BUCKETED_BATCH = re.compile(r"^_buckets\.(\d+)-")
+# Lookups join each bucketed version separately, so batches up to this size wait for a fold.
+_FEW_BUCKETS = 4
 # Beyond this many hashes the list would burden the plan, and the join alone picks the rows.
 _MAX_PUSHED_HASHES = 1000
 
@@ -67,26 +73,38 @@ class BatchedTable(ABC):
 
     def has(self, label: str) -> bool:
         """Whether the batch with this label is already in the table."""
-        return self.folder.find(label) is not None
+        return self._find(label) is not None
 
     def latest_label(self) -> str | None:
         """The label of the last batch, if there was one."""
-        labels = (version.label for version in self.folder.newest_first())
+        labels = map(_batch_label, self.folder.newest_first())
         return next((label for label in labels if not label.startswith(_FOLD)), None)
 
     def sorting_tasks(self) -> int:
         """About how many tasks can sort all stored rows in memory: one for each file."""
         return len(self._scan(self._live_versions()).inputFiles())
 
+    def _find(self, label: str) -> Version | None:
+        """The published version of a batch, in buckets or not."""
+        tried = (version for version in self.folder.attempts() if _batch_label(version) == label)
+        return next(filter(None, (self.folder.find(version.label) for version in tried)), None)
+
     def _add(self, rows: DataFrame, label: str) -> Version:
-        if done := self.folder.find(label):
+        if done := self._find(label):
             log.info("%s is already published", done.path)
             return done
         if len(live := self._live_versions()) > self._compact_after:
             self._compact(live)
+        batch = stage_measured(self._stamped(rows, self.folder.next_number()))
+        if (buckets := buckets_for(self.spark, batch.memory_bytes)) > _FEW_BUCKETS:
+            with self.folder.publishing(f"_buckets.{buckets}-{label}") as version:
+                _write_in_buckets(batch.rows, version, crowded_hashes(batch.rows, buckets))
+            return version
+
         with self.folder.publishing(label) as version:
-            write_sorted(self._stamped(rows, version), version.path)
-        loose = list(dropwhile(_bucket_count, self._live_versions()))
+            write_sorted(batch, version.path)
+        newest_first = reversed(self._live_versions())
+        loose = sorted(takewhile(lambda recent: not _bucket_count(recent), newest_first))
         if buckets_for(self.spark, size := sum(map(self.folder.size, loose))) > 1:
             self._replace(loose, size)
         return version
@@ -107,17 +125,15 @@ class BatchedTable(ABC):
             buckets = buckets_for(self.spark, max(size, measured_bytes(self._scan(versions))))
         suffix = f"{_BUCKETS}{buckets}" if buckets > 1 else ""
         with self.folder.publishing(f"{_FOLD}{_covers_from(versions[0])}{suffix}") as fold:
-            rows = self._stamped(self._fold(versions), fold)
+            rows = self._stamped(self._fold(versions), fold.number)
             if buckets > 1:
                 hashes = self._scan(versions).select(self._hash().alias(HASH))
-                is_crowded = _has_hash(crowded_hashes(hashes, buckets))
-                write_buckets(rows.where(~is_crowded), _bucket_folder(fold), buckets)
-                rows = rows.where(is_crowded)
-            write_sorted(rows, _loose_folder(fold))
+                _write_in_buckets(rows, fold, crowded_hashes(hashes, buckets))
+            else:
+                write_sorted(stage_measured(rows), fold.path)
 
-    def _stamped(self, rows: DataFrame, version: Version) -> DataFrame:
-        number = F.lit(version.number).cast("bigint")
-        return rows.withColumns({HASH: self._hash(), "_version": number})
+    def _stamped(self, rows: DataFrame, number: int) -> DataFrame:
+        return rows.withColumns({HASH: self._hash(), "_version": F.lit(number).cast("bigint")})
 
     def _live_versions(self, before: Version | None = None) -> list[Version]:
         """The versions that no fold has replaced, oldest first."""
@@ -150,16 +166,16 @@ class BatchedTable(ABC):
             if (count := _bucket_count(version))
         ]
 
-        hashes = [value for (value,) in wanted.select(self._hash()).take(_MAX_PUSHED_HASHES + 1)]
-        if len(hashes) <= _MAX_PUSHED_HASHES:
-            is_listed = _has_hash(hashes)
+        seen, count_keys = Observation(), F.count("*").alias("keys")
+        wanted = materialize(wanted.observe(seen, count_keys, bytes_in_memory(wanted)))
+        if seen.get["keys"] <= _MAX_PUSHED_HASHES:
+            is_listed = _has_hash([value for (value,) in wanted.select(self._hash()).collect()])
             # Files from before rows had a hash cannot be skipped.
             loose = loose.where(F.col(HASH).isNull() | is_listed)
             candidates = _union(loose, *(rows.where(is_listed) for _, rows in bucketed))
             return lookup(candidates, wanted, keys, "semi")
 
-        wanted = materialize(wanted)
-        if (size := measured_bytes(wanted)) <= broadcast_limit(self.spark):
+        if (size := seen.get["bytes"]) <= broadcast_limit(self.spark):
             stored = _union(loose, *(rows for _, rows in bucketed))
             return lookup(stored, F.broadcast(wanted), keys, "semi")
 
@@ -266,9 +282,12 @@ class SummaryTable(BatchedTable):
         """The merged rows whose first column occurs in ``only``."""
         return self._merge(self.read_partials(only))
 
-    def read_partials(self, only: DataFrame) -> DataFrame:
-        """The rows of :meth:`read` unmerged, which saves a shuffle if they are summed up anyway."""
-        return self._partials(self._live_versions(), only)
+    def read_partials(self, only: DataFrame, before: str | None = None) -> DataFrame:
+        """The rows of :meth:`read` unmerged, which saves a shuffle if they are summed up anyway.
+
+        With ``before``, the label of a stored batch, only the rows of earlier batches are read.
+        """
+        return self._partials(self._live_versions(self._find(before) if before else None), only)
 
     def _partials(self, versions: Sequence[Version], only: DataFrame | None = None) -> DataFrame:
         return self._scan(versions, only).drop("_version", "_cleared")
@@ -285,8 +304,14 @@ def _covers_from(version: Version) -> int:
     return int(first) if is_fold else version.number
 
 
+def _batch_label(version: Version) -> str:
+    return _BUCKETED_BATCH.sub("", version.label)
+
+
 def _bucket_count(version: Version) -> int:
     """The number of a version's buckets, or 0 if it has none."""
+    if batch := _BUCKETED_BATCH.match(version.label):
+        return int(batch[1])
     is_fold = version.label.startswith(_FOLD)
     return int(version.label.partition(_BUCKETS)[2] or 0) if is_fold else 0
 
@@ -300,6 +325,13 @@ def _loose_folder(version: Version) -> str:
     return f"{version.path}/crowded" if _bucket_count(version) else version.path
 
 
+def _write_in_buckets(rows: DataFrame, version: Version, crowded: Sequence[int]) -> None:
+    """Fill a version's buckets, and keep the rows with the ``crowded`` hashes beside them."""
+    is_crowded = _has_hash(crowded)
+    write_buckets(rows.where(~is_crowded), _bucket_folder(version), _bucket_count(version))
+    write_sorted(stage_measured(rows.where(is_crowded)), _loose_folder(version))
+
+
 def _distinct_bytes(rows: DataFrame) -> float:
     """About how much memory the distinct rows take, found without shuffling them."""
     share = F.try_divide(F.approx_count_distinct(F.xxhash64(*rows.columns)), F.count("*"))

@@ -69,9 +69,13 @@ class VersionedFolder:
         """A version that no run has written to yet."""
         if not _LABEL.fullmatch(label):
             raise ValueError(f"A label has only letters, digits, '.', '-' and '_': {label!r}")
-        number = max((version.number for version in self.attempts()), default=0) + 1
+        number = self.next_number()
         return Version(number, label, f"{self.path}/{number:06d}-{label}")
 
+    def next_number(self) -> int:
+        """The number that the next version will get."""
+        return max((version.number for version in self.attempts()), default=0) + 1
+
     def publish(self, version: Version) -> None:
         """Put a version in force."""
         self._files.create(self._hadoop_path(version.path, MARKER), False).close()

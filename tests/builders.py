@@ -86,6 +86,17 @@ def shuffle_volume(spark: SparkSession, action: Callable[[], object]) -> Counter
     return volume
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that an action reads from files."""
+    context = spark.sparkContext._jsc.sc()
+    first_stage = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first_stage, context.dagScheduler().nextStageId())
+    run = filter(spark.sparkContext.statusTracker().getStageInfo, stages)
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in run)
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Run the block under other session settings."""
