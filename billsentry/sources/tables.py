stream_no_invoice_received: find the rewritten vendors in one scan

Symptom: Nearly half of all rows read, 10.9 of 22.7 million, went into reading the standing alerts back.
Evidence: The later batches were scanned three times to learn which vendors they rewrote: for the size of their keys, for the share of distinct ones, and for the list itself.
Fix: The overdue stream lists those vendors once and measures the list as it is stored. Tables with about one row per key still estimate first, now in one pass instead of two.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1963 -> 1240 s, shuffle 4.51 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 2.06 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 185 -> 168 MB; at 6 GB of input CPU 5933 -> 4156 s, shuffle 21.01 -> 14.53 GB, spill 4.98 -> 2.55 GB, read 18.10 -> 8.13 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 1711 -> 1208 MB; with hot keys, at 1 GB of input CPU 1430 -> 1605 s, shuffle 3.42 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 1.91 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 185 -> 168 MB.

@@ -196,7 +196,8 @@ class BatchedTable(ABC):
 class KeyedTable(BatchedTable):
     """A table in which a batch replaces all rows of the keys that it names.
 
-    Rows are looked up by the first of the ``keys``.
+    Rows are looked up by the first of the ``keys``. Set ``few_keys`` if a key usually has many rows:
+    reading the table then lists the rewritten keys at once, instead of first estimating their size.
     """
 
     def __init__(
@@ -206,9 +207,11 @@ class KeyedTable(BatchedTable):
         schema: str,
         keys: Sequence[str],
         compact_after: int = COMPACT_AFTER,
+        few_keys: bool = False,
     ):
         super().__init__(spark, path, schema, keys[0], compact_after)
         self.keys = list(keys)
+        self._few_keys = few_keys
 
     def upsert(self, rows: DataFrame, label: str, clear: DataFrame | None = None) -> None:
         """Replace the rows of every key in ``rows`` or ``clear`` with those in ``rows``."""
@@ -242,7 +245,12 @@ class KeyedTable(BatchedTable):
         A merge join would sort a large table in tasks that are sized by its compressed bytes.
         """
         newest = rewritten.groupBy(self.keys).agg(F.max("_version").alias("_newest"))
-        size = _distinct_bytes(rewritten.select(self.keys)) if is_large else 0
+        if is_large and self._few_keys:
+            seen = Observation()
+            newest = materialize(newest.observe(seen, bytes_in_memory(newest)))
+            size = seen.get["bytes"]
+        else:
+            size = _distinct_bytes(rewritten.select(self.keys)) if is_large else 0
         if size > bucket_bytes(self.spark):
             tasks = len(rows.inputFiles())
             if not crowded_hashes(rows.select(F.hash(*self.keys).alias(HASH)), tasks):
@@ -335,7 +343,7 @@ def _write_in_buckets(rows: DataFrame, version: Version, crowded: Sequence[int])
 def _distinct_bytes(rows: DataFrame) -> float:
     """About how much memory the distinct rows take, found without shuffling them."""
     share = F.try_divide(F.approx_count_distinct(F.xxhash64(*rows.columns)), F.count("*"))
-    return measured_bytes(rows) * (rows.agg(share).first()[0] or 0)
+    return rows.agg(bytes_in_memory(rows) * share).first()[0] or 0
 
 
 def _has_hash(hashes: Sequence[int]) -> Column:

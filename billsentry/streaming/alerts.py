@@ -71,6 +71,8 @@ class OverdueAlerts(VendorAlerts):
     """Overdue monthly and quarterly bills. Time advances with anyone's latest invoice date."""
 
     schema = f"{ALERT_SCHEMA}, grain string"
+    # A vendor has one alert for every day on which it is overdue.
+    few_keys = True
 
     def rule(self, days: DataFrame, calendar: Calendar) -> DataFrame:
         monthly, quarterly = (

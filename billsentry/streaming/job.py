@@ -29,6 +29,7 @@ class StreamingJob(ABC):
     inputs: tuple[str, ...] = ("invoices",)
     schema: str
     keys: tuple[str, ...]
+    few_keys = False
 
     def __init__(self, spark: SparkSession, folder: str, settings: RuleSettings = DEFAULT_SETTINGS):
         self.spark = spark
@@ -38,7 +39,8 @@ class StreamingJob(ABC):
     @property
     def table(self) -> KeyedTable:
         """The stored table, as it is now."""
-        return KeyedTable(self.spark, f"{self.folder}/table", self.schema, self.keys)
+        path = f"{self.folder}/table"
+        return KeyedTable(self.spark, path, self.schema, self.keys, few_keys=self.few_keys)
 
     @abstractmethod
     def transform(self, *arrivals: DataFrame) -> DataFrame:

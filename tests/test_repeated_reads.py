@@ -13,6 +13,7 @@ from billsentry.rules.feed import alert_feed
 from billsentry.schema import ALERT_SCHEMA, VENDOR
 from billsentry.sources.buckets import HASH, crowded_hashes
 from billsentry.sources.tables import KeyedTable
+from billsentry.streaming.alerts import OverdueAlerts
 from tests.builders import (
     bag,
     bills,
@@ -104,3 +105,35 @@ def test_refreshes_with_null_keys_and_repeated_ids_equal_one_run(spark, tmp_path
     after = Counter({row[:6]: row.copies_after for row in stored})
     assert before == bag(alert_feed(headers_of(spark, first), lines_of(spark)))
     assert after == bag(alert_feed(headers_of(spark, first + late), lines_of(spark, lines)))
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "1000"])
+def test_standing_overdue_alerts_need_one_look_at_later_batches(spark, tmp_path, broadcast_bytes):
+    def overdue(first_vendor: int, last_vendor: int, text: str):
+        """A hundred alerts for each vendor, of which number 1 is null."""
+        days = spark.range(100 * first_vendor, 100 * (last_vendor + 1)).selectExpr(
+            f"nullif(string(id div 100), '1') AS {VENDOR}", "date_from_unix_date(id) AS day"
+        )
+        alert = alert_columns(AlertType.NO_INVOICE_RECEIVED, "day", F.lit(text))
+        return days.select(*alert, F.lit("month").alias("grain"))
+
+    job, found = OverdueAlerts(spark, str(tmp_path)), Counter()
+    amended, withdrawn = overdue(1, 2, "amended"), overdue(3, 3, "first").limit(1)
+    job.table.upsert(overdue(0, 3, "first"), "first")
+    job.table.upsert(amended.limit(0), "empty")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        assert bag(job.read()) == bag(overdue(0, 3, "first"))
+        job.table.upsert(amended.union(amended), "late", clear=withdrawn)
+        read = rows_read(spark, lambda: found.update(bag(job.read())))
+    assert found == bag(overdue(0, 0, "first").union(amended).union(amended))
+    assert read <= 400 + 2 * 401
+
+
+def test_rewritten_keys_are_sized_in_one_pass(spark, tmp_path):
+    table, found = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"]), Counter()
+    table.upsert(numbered(spark, 1000), "first")
+    table.upsert(numbered(spark, 500), "second")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        read = rows_read(spark, lambda: found.update(bag(table.read())))
+    assert found == bag(numbered(spark, 1000))
+    assert read <= 1000 + 3 * 500
