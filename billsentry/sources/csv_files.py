@@ -16,7 +16,7 @@ from billsentry.functions import csv_text
 from billsentry.functions.cells import typed
 from billsentry.operators.joins import lookup
 from billsentry.schema import HEADER_CELLS, LINE_CELLS
-from billsentry.session import materialize
+from billsentry.session import materialize, stage_table
 from billsentry.sources.csv_records import MAX_RECORD_BYTES, CsvFormatError, read_records
 
 _DIALECT = {
@@ -89,6 +89,7 @@ def sift_export(
     """
     path, columns = f"{folder}/{layout.file_name}", columns or layout.columns
     records, headers = read_records(spark, path, max_record_bytes)
+    headers = stage_table(headers, "csv-headers")
     names = F.transform(csv_text.fields(F.col("header")), csv_text.unquote)
     places = [F.array_position("names", name).cast("int") - 1 for name in columns]
     bindings = headers.withColumn("names", csv_text.once(names)).select(

@@ -6,13 +6,14 @@ one window over the lines of each split, and one over the splits of each file. T
 once. The scan sees only flags, and only records of several lines are regrouped.
 """
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from billsentry.functions import csv_text
-from billsentry.operators.joins import lookup
+from billsentry.operators.joins import broadcast_limit, lookup
 from billsentry.session import stage_table
 
 MAX_RECORD_BYTES = 16 << 20
@@ -45,20 +46,25 @@ def read_records(
     seen = Observation()
     lines = _lines(spark, path).observe(seen, F.count_if("opens").alias("openings"))
     lines = stage_table(lines, "csv-lines")
+    bounds = stage_table(_split_bounds(lines), "csv-splits")
+    # Stored, the positions are known to be few, so no text is shuffled to meet them.
+    header_positions = stage_table(_header_positions(bounds), "csv-positions")
     candidates = records = _whole(lines)
     if seen.get["openings"]:
-        members, others = _split_off_long_records(lines)
+        picked, others = _split_off_long_records(lines, bounds, header_positions)
+        members = picked.where("first IS NOT NULL")
         _require_closed_quotes(members, max_record_bytes)
         regrouped = _regrouped(members)
-        candidates = candidates.unionByName(regrouped)
+        candidates = _whole(picked.where("first IS NULL")).unionByName(regrouped)
         records = _whole(others).unionByName(regrouped)
 
-    # Stored, the positions are known to be few, so no text is shuffled to meet them.
-    headers = candidates.join(stage_table(_header_positions(lines), "csv-positions"), "position")
+    headers = candidates.join(header_positions, "position")
+    records = records.join(header_positions, "position", "left_anti")
     text = csv_text.without_line_end(F.col("text"))
-    headers = stage_table(headers.withColumn("header", text).drop("text"), "csv-headers")
-    records = records.join(headers.select("position"), "position", "left_anti")
-    return CsvRecords(records.select("file", text.alias("record")), headers.drop("position"))
+    return CsvRecords(
+        records.select("file", text.alias("record")),
+        headers.select("file", "file_path", text.alias("header")),
+    )
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
@@ -85,31 +91,52 @@ def _whole(lines: DataFrame) -> DataFrame:
     return lines.where("filled AND NOT opens").select("file", "file_path", "position", "text")
 
 
-def _split_off_long_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _split_off_long_records(
+    lines: DataFrame, bounds: DataFrame, header_positions: DataFrame
+) -> tuple[DataFrame, DataFrame]:
     """The lines in records of several lines, with their record's ``first``, and all other lines.
 
-    Most lines cannot change the quote state, and so can only be in the middle of a record. They
-    meet just those positions, which can still be broadcast when the others are too many.
+    The same pass picks the lines at ``header_positions``, which get no ``first``.
+
+    Most lines cannot change the quote state, and so can only be in the middle of a record. When
+    the positions are too many to broadcast, these lines meet just those that concern them.
     """
-    positions = stage_table(_long_record_positions(lines), "csv-positions")
-    steps, plain = lines.where(_IS_STEP), lines.where(f"NOT ({_IS_STEP})")
-    middles = positions.join(steps.select("position"), "position", "left_anti")
-    middles = stage_table(middles, "csv-positions")
+    headers = header_positions.withColumn("may_be_plain", F.lit(True))
+    positions = _long_record_positions(lines, bounds).unionByName(headers, allowMissingColumns=True)
+    positions = stage_table(positions, "csv-positions")
+    pairs = [(lines, positions)]
+    if not _fits_broadcast(positions):
+        middles = stage_table(positions.where("may_be_plain"), "csv-positions")
+        pairs = [(lines.where(_IS_STEP), positions), (lines.where(f"NOT ({_IS_STEP})"), middles)]
 
     def joined(how: str) -> DataFrame:
-        return steps.join(positions, "position", how).union(plain.join(middles, "position", how))
+        parts = (part.join(wanted.drop("may_be_plain"), "position", how) for part, wanted in pairs)
+        return reduce(DataFrame.union, parts)
 
     return stage_table(joined("inner"), "csv-members"), joined("left_anti")
 
 
-def _header_positions(lines: DataFrame) -> DataFrame:
+def _fits_broadcast(stored: DataFrame) -> bool:
+    """Whether Spark broadcasts this table by itself, which it decides by the size of its files."""
+    size = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= broadcast_limit(stored.sparkSession)
+
+
+def _split_bounds(lines: DataFrame) -> DataFrame:
+    """The positions of each split's first and last line, and of its first that is not empty."""
+    return lines.groupBy(*_SPLIT).agg(
+        F.min("position").alias("start"),
+        F.max("position").alias("last"),
+        F.expr("min(if(filled, position, NULL)) AS first_filled"),
+    )
+
+
+def _header_positions(bounds: DataFrame) -> DataFrame:
     """The first line of each file that is not empty."""
     return (
-        lines.where("filled")
-        .groupBy(*_SPLIT)
-        .agg(F.min("position").alias("position"))
+        bounds.where("first_filled IS NOT NULL")
         .groupBy("file")
-        .agg(F.min_by("position", "split").alias("position"))
+        .agg(F.min_by("first_filled", "split").alias("position"))
         .drop("file")
     )
 
@@ -123,9 +150,11 @@ def _regrouped(members: DataFrame) -> DataFrame:
     )
 
 
-def _long_record_positions(lines: DataFrame) -> DataFrame:
+def _long_record_positions(lines: DataFrame, bounds: DataFrame) -> DataFrame:
     """Each ``position`` in a record of several lines, with the record's ``first``.
 
+    ``may_be_plain`` is false for the lines that can change the quote state.
+
     Only lines that can change the state are scanned, after a neutral step before each split.
     Within a split both cases are followed: that it is entered outside quotes, and inside them.
     """
@@ -137,9 +166,10 @@ def _long_record_positions(lines: DataFrame) -> DataFrame:
         begins_outside = ~F.lag(state, default=at_first).over(in_split)
         return F.max(F.when(begins_outside, position)).over(in_split)
 
-    entries = lines.groupBy(*_SPLIT).agg(
-        (F.min(position) - 1).alias("position"),
-        F.max(position).alias("last"),
+    entries = bounds.select(
+        *_SPLIT,
+        (F.col("start") - 1).alias("position"),
+        "last",
         F.lit(False).alias("opens"),
         F.lit(True).alias("stays_open"),
     )
@@ -148,9 +178,11 @@ def _long_record_positions(lines: DataFrame) -> DataFrame:
         {
             "first_if_outside": last_start("opens", False),
             "first_if_inside": last_start("stays_open", True),
-            "until": F.coalesce(F.lead(position).over(in_split), F.max("last").over(in_split)),
+            "next_step": F.lead(position).over(in_split),
+            "last": F.max("last").over(in_split),
         }
     )
+    scanned = stage_table(scanned, "csv-steps")
     first = F.expr("if(entered, first_if_inside, first_if_outside)")
     so_far = in_file.rowsBetween(Window.unboundedPreceding, -1)
     effects = ("opens", "stays_open", "first_if_outside", "first_if_inside")
@@ -167,10 +199,15 @@ def _long_record_positions(lines: DataFrame) -> DataFrame:
         .select(
             F.coalesce(first, "carried").alias("first"),
             F.when(first == position, position).otherwise(position + 1).alias("since"),
-            "until",
+            F.coalesce("next_step", "last").alias("until"),
+            position.alias("step"),
+            "next_step",
         )
         .where("since <= until")
-        .selectExpr("first", "explode(sequence(since, until)) AS position")
+        .withColumn("position", F.explode(F.sequence("since", "until")))
+        .selectExpr(
+            "first", "position", "position != step AND NOT position <=> next_step AS may_be_plain"
+        )
     )
 
 

@@ -12,6 +12,8 @@ from billsentry.rules.alert import AlertType, alert_columns
 from billsentry.rules.feed import alert_feed
 from billsentry.schema import ALERT_SCHEMA, VENDOR
 from billsentry.sources.buckets import HASH, crowded_hashes
+from billsentry.sources.csv_files import read_csv
+from billsentry.sources.csv_records import read_records
 from billsentry.sources.tables import KeyedTable
 from billsentry.streaming.alerts import OverdueAlerts
 from tests.builders import (
@@ -137,3 +139,31 @@ def test_rewritten_keys_are_sized_in_one_pass(spark, tmp_path):
         read = rows_read(spark, lambda: found.update(bag(table.read())))
     assert found == bag(numbered(spark, 1000))
     assert read <= 1000 + 3 * 500
+
+
+@pytest.mark.parametrize("broadcast_bytes, passes", [("10m", 5), ("-1", 7)])
+def test_records_of_several_lines_add_few_passes(spark, tmp_path, broadcast_bytes, passes):
+    # Made-up records: empty cells, a repeated id, and empty, plain and quoted middle lines.
+    odd = [",", '7,"a\n\nplain\n""b""\nc"', '7,"a\n\nplain\n""b""\nc"', '8,5" disk']
+    plain = [f"{number},plain" for number in range(5000)]
+    files = {"id,note": plain + odd, '"id","note"': odd, '"wrapped\nid",note': odd, "alone": []}
+    for number, (header, rows) in enumerate(files.items()):
+        (tmp_path / f"{number}.csv").write_text("\n".join(["", header, *rows]))
+    (tmp_path / "blank.csv").write_text("\n\n")
+    found = []
+
+    def read():
+        records, headers = read_records(spark, str(tmp_path))
+        found.extend([bag(records.select("record")), bag(headers.select("header"))])
+
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        assert rows_read(spark, read) < (passes + 0.5) * len(plain)
+    assert found == [Counter(zip(plain + 3 * odd)), Counter(zip(files))]
+
+
+def test_files_of_a_known_schema_are_not_searched_for_their_header_text(spark, tmp_path):
+    (tmp_path / "part.csv").write_text("key,value\n" + ",1\n" * 1000)
+    found = Counter()
+    read = rows_read(spark, lambda: found.update(bag(read_csv(spark, str(tmp_path), SCHEMA))))
+    assert found == {(None, 1): 1000}
+    assert read < 3.5 * 1000
